@@ -1,0 +1,70 @@
+"""Finding the rows that a batch refers to in a table that is far larger than the batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
+
+from rowtide.functions.columns import any_of
+from rowtide.storage.versions import Segment
+
+BROADCAST_LIMIT_BYTES = 32 << 20
+_MAX_RANGES = 16
+_WORD_BYTES = 8
+
+
+class Probe:
+    """The key values that a batch wants, with one small pass over them to plan the search.
+
+    The wanted values of one whole-number column are summarized in a few ranges. These skip whole
+    segments and are pushed down to Parquet. What remains is matched by a semi join, for which the
+    keys are broadcast only if their measured size allows it.
+    """
+
+    def __init__(self, wanted: DataFrame, range_by: str | None, segments: Sequence[Segment]):
+        self.columns = wanted.columns
+        self._wanted = wanted
+        self._skips_segments = range_by in self.columns
+        whole = [field.name for field in wanted.schema if field.dataType == LongType()]
+        self._ranged = range_by if self._skips_segments else next(iter(whole), None)
+
+        value = F.col(self._ranged) if self._ranged else F.lit(0)
+        cell = _cell_of(value, segments) if self._skips_segments else F.lit(0)
+        cells = (
+            wanted.groupBy(cell.alias("cell"))
+            .agg(F.min(value).alias("low"), F.max(value).alias("high"), _bytes_of(wanted))
+            .collect()
+        )
+        self._ranges = [(cell.low, cell.high) for cell in cells if cell.low is not None]
+        self._bytes = sum(cell.bytes for cell in cells)
+
+    def may_match(self, segment: Segment) -> bool:
+        """False if the segment's bounds show that it has no wanted row."""
+        if not self._skips_segments or segment.low is None:
+            return bool(self._ranges)
+        return any(low <= segment.high and segment.low <= high for low, high in self._ranges)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that have a wanted key."""
+        if self._ranged:
+            rows = rows.where(any_of(F.col(self._ranged).between(*span) for span in self._ranges))
+        small = self._bytes <= BROADCAST_LIMIT_BYTES
+        keys = F.broadcast(self._wanted) if small else self._wanted.distinct()
+        return rows.join(keys, self.columns, "left_semi")
+
+
+def _cell_of(value: Column, segments: Sequence[Segment]) -> Column:
+    """Cut the table's range into equal cells; values outside it share one cell at either end."""
+    bounded = [segment for segment in segments if segment.low is not None]
+    low = min((segment.low for segment in bounded), default=0)
+    high = max((segment.high for segment in bounded), default=0)
+    return F.width_bucket(value.cast("double"), F.lit(low - 0.5), F.lit(high + 0.5), _MAX_RANGES)
+
+
+def _bytes_of(keys: DataFrame) -> Column:
+    size = F.lit(_WORD_BYTES * (len(keys.columns) + 1))
+    for field in keys.schema:
+        if field.dataType == StringType():
+            size += F.zeroifnull(F.octet_length(field.name))
+    return F.sum(size).alias("bytes")
