@@ -1,40 +1,101 @@
 """Strict JSON parsing, and conforming of JSON values to declared types.
 
-Values are parsed into Spark's variant type, which remembers whether a value was text or a number.
-That lets one misfit spoil only its own field, and lets audits see what was really delivered.
+Spark's parsers stop after the first value and ignore whatever follows it. So every text is parsed
+together with a mark that comes after it; finding the mark proves that the text was one whole value.
 """
 
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from rowtide.functions.columns import as_column
 
-# Spark's parsers stop after the first value and ignore what follows. Parsing ``[text, mark]`` and
-# finding the mark in second place proves that the text was exactly one value.
-_END_MARK = "rowtide:end-of-text"
+_MARK = "rowtide:end-of-text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _SPELLS_WHOLE = r"^[+-]?\d+\z"
 _SPELLS_REAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly ``value`` once, however often ``body`` refers to it."""
+    return F.transform(F.array(value), lambda item: body(item))[0]
+
+
+@cache
+def decode_object(column: str, schema: StructType) -> Column:
+    """Text that is exactly one JSON object as a struct of ``schema``; null for any other text.
+
+    Numbers written as text convert, any other misfit makes only its own field null, and unknown
+    fields are ignored. Spark's typed reader takes the records that fit, which are nearly all. Only
+    the rest are conformed field by field, which is several times slower.
+    """
+    text = F.col(column)
+    marked = F.concat(F.lit('{"values":['), text, F.lit(f'],"mark":"{_MARK}"}}'))
+    layout = StructType().add("values", ArrayType(schema)).add("mark", "string").add("bad", "string")
+    typed = F.from_json(marked, layout, {**_STRICT, "columnNameOfCorruptRecord": "bad"})
+
+    def only_value(read: Column) -> Column:
+        whole = read["bad"].isNull() & (read["mark"] == _MARK) & (F.size(read["values"]) == 1)
+        return F.when(whole, read["values"][0])
+
+    fitting = _using(typed, only_value)
+    # The typed reader would take any value for a text field, so those misfits are looked for here.
+    if names := "|".join(map(re.escape, dict.fromkeys(_text_fields(schema)))):
+        fitting = F.when(~text.rlike(rf'"(?:{names})"\s*:\s*[^"n\s]'), fitting)
+    return F.coalesce(fitting, _using(parse_object(text), lambda value: conform(value, schema)))
+
+
+def _text_fields(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _text_fields(field.dataType)
+        elif isinstance(field.dataType, StringType):
+            yield field.name
+
+
 def parse_object(text: Column | str) -> Column:
-    """Parse text that is exactly one JSON object; anything else gives null."""
+    """Text that is exactly one JSON object as a variant, which keeps every field and its type."""
     text = as_column(text)
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.filter(F.array(marked), lambda pair: text_at(pair, "$[1]") == _END_MARK)
-    return F.when(text.rlike(r"^\s*\{"), value_at(F.get(whole, 0), "$[0]"))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
 
+    def first(pair: Column) -> Column:
+        return F.when(value_at(pair, "$[1]").try_cast("string") == _MARK, value_at(pair, "$[0]"))
+
+    return F.when(text.rlike(r"^\s*\{"), _using(marked, first))
 
-def parse_array(text: Column | str) -> Column:
-    """Parse text that is exactly one JSON array into its elements; anything else gives null."""
-    marked = F.concat(F.lit("["), as_column(text), F.lit(f',["{_END_MARK}"]]'))
-    whole = F.filter(
-        F.array(F.from_json(marked, "array<array<variant>>", _STRICT)),
-        lambda pair: text_at(F.get(F.get(pair, 1), 0), "$") == _END_MARK,
-    )
-    return F.get(F.get(whole, 0), 0)
+
+def array_elements(text: Column | str) -> Column:
+    """Split text that is exactly one JSON array; null for any other text.
+
+    An element that is an object becomes its JSON text, and any other element null.
+    """
+    text = as_column(text)
+    marked = F.concat(F.lit("["), text, F.lit(f',["{_MARK}"]]'))
+
+    def elements(kind: str) -> Column:
+        def first(pair: Column) -> Column:
+            return F.when(F.get(F.get(pair, 1), 0).try_cast("string") == _MARK, F.get(pair, 0))
+
+        return _using(F.from_json(marked, f"array<array<{kind}>>", _STRICT), first)
+
+    # Read as strings, a text element loses its quotes and could pass for the object that it spells.
+    may_spell_object = text.contains('"{') | text.contains(r'"\u007')
+    quoted = F.transform(elements("variant"), lambda element: F.to_json(element))
+    texts = F.when(may_spell_object, quoted).otherwise(elements("string"))
+    return F.transform(texts, lambda element: F.when(element.startswith("{"), element))
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -47,37 +108,31 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 
 
 def value_at(value: Column | str, path: str) -> Column:
-    """The JSON value at a path such as ``$.source.lsn``; null if there is none."""
+    """The part of a variant at a path such as ``$.source.lsn``; null if there is none."""
     return F.try_variant_get(value, path, "variant")
 
 
-def text_at(value: Column | str, path: str) -> Column:
-    """The value at a path written as text, whatever its type; null if missing or JSON null."""
-    return F.try_variant_get(value, path, "string")
-
-
 def fields_at(value: Column | str, path: str = "$") -> Column:
-    """The object at a path as a map from field names to values; null if it is no object."""
+    """The object at a path of a variant as a map of variants; null if it is no object."""
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
 def is_object(value: Column | str, path: str = "$") -> Column:
-    """Whether there is a JSON object at a path."""
+    """Whether a variant has an object at a path."""
     return F.try_variant_get(value, path, "struct<>").isNotNull()
 
 
 def is_present(value: Column) -> Column:
-    """Whether a JSON value is neither missing nor null."""
+    """Whether a variant is neither missing nor JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
 def json_type(value: Column) -> Column:
-    """Name a value's type: string, integer, decimal, boolean, object or array. Null has none."""
+    """Name a present variant's type: string, integer, decimal, boolean, object or array."""
     spark_type = F.schema_of_variant(value)
     beyond_64_bits = spark_type.rlike(r"^DECIMAL\((?:19|[23]\d),0\)")
     return (
-        F.when(~is_present(value), None)
-        .when(is_object(value), "object")
+        F.when(is_object(value), "object")
         .when(spark_type == "STRING", "string")
         .when(spark_type == "BIGINT", "integer")
         .when(spark_type == "BOOLEAN", "boolean")
@@ -87,27 +142,23 @@ def json_type(value: Column) -> Column:
     )
 
 
-def conform(record: Column | str, path: str, declared: DataType) -> Column:
-    """The value at a path in its declared type.
-
-    Numbers written as text convert; any other misfit becomes null. A struct takes its declared
-    fields from an object and ignores the rest.
-    """
+def conform(value: Column, declared: DataType) -> Column:
+    """A variant in its declared type: numbers written as text convert, other misfits are null."""
     if isinstance(declared, StructType):
         fields = (
-            conform(record, f"{path}.{field.name}", field.dataType).alias(field.name)
+            conform(value_at(value, f"$.{field.name}"), field.dataType).alias(field.name)
             for field in declared
         )
-        return F.when(is_object(record, path), F.struct(*fields))
+        return F.when(is_object(value), F.struct(*fields))
+    if isinstance(declared, VariantType):
+        return value
 
-    spark_type = F.schema_of_variant(value_at(record, path))
-    text = text_at(record, path)
+    spark_type, text = F.schema_of_variant(value), value.try_cast("string")
     if isinstance(declared, StringType):
         return F.when(spark_type == "STRING", text)
     if isinstance(declared, LongType):
-        return F.when(spark_type == "BIGINT", F.try_variant_get(record, path, "bigint")).when(
-            (spark_type == "STRING") & text.rlike(_SPELLS_WHOLE), text.try_cast(declared)
-        )
+        spelled = spark_type.isin("BIGINT", "STRING") & text.rlike(_SPELLS_WHOLE)
+        return F.when(spelled, text.try_cast("bigint"))
     if isinstance(declared, DoubleType):
-        return F.when(text.rlike(_SPELLS_REAL), text.try_cast(declared))
-    raise TypeError(f"Cannot conform JSON to {declared.simpleString()} at {path}.")
+        return F.when(text.rlike(_SPELLS_REAL), text.try_cast("double"))
+    raise TypeError(f"Cannot conform JSON to {declared.simpleString()}.")

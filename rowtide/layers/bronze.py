@@ -88,7 +88,7 @@ def load_cached(table: Table, rows: DataFrame, batch: Batch | None = None) -> Ve
     return table.append(rows.where(F.col("fault").isNull()), batch, counts.first().asDict())
 
 
-def backfill(table: Table, zone: LandingZone) -> Version:
+def backfill(table: Table, zone: LandingZone, after_only: bool = False) -> Version:
     """Load a whole landing folder in one commit, leaving out files whose rows bronze already has."""
     loaded = table.read().select("path").distinct()
     if zone.file_format == "json":
@@ -96,7 +96,7 @@ def backfill(table: Table, zone: LandingZone) -> Version:
         envelopes = landing.json_envelopes(new_files)
     else:
         envelopes = zone.envelopes(table.spark).join(loaded, "path", "left_anti")
-    return load(table, bronze_rows(envelopes))
+    return load(table, bronze_rows(envelopes, after_only=after_only))
 
 
 def partition_counts(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from rowtide.storage.versions import Batch
 
 LAYERS = ("bronze", "silver", "gold")
 
+_DECLARED = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 _LOGGED_COUNTS = ("read", "dropped", "upserted", "deleted", "written")
 
 
@@ -58,14 +59,24 @@ class Warehouse:
         files also hold tombstones and superseded rows that a plain reader would show.
         """
         catalog.create_database(self.spark, database, f"{self.root}/_catalog")
-        columns = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
         published = {}
         for layer in layers:
             table = self._export_silver() if layer == "silver" else self.tables[layer]
             name = getattr(self.names, layer)
-            published[layer] = catalog.register(table, database, name, columns[layer])
+            published[layer] = catalog.register(table, database, name, _DECLARED[layer])
         return published
 
+    def publish_views(self, database: str) -> None:
+        """Register the layers as views of their current versions, cheaply enough for every batch.
+
+        Unlike the tables of ``publish``, views do not tell the catalog how they are partitioned.
+        """
+        catalog.create_database(self.spark, database, f"{self.root}/_catalog")
+        for layer, table in self.tables.items():
+            visible = f"({silver.ORDER.delete_when}) IS NOT TRUE" if layer == "silver" else "true"
+            name = getattr(self.names, layer)
+            catalog.register_view(table, database, name, _DECLARED[layer], visible)
+
     def row_counts(self) -> DataFrame:
         """The number of visible ``rows`` in each ``layer`` as it is now."""
         contents = (self.bronze.read(), self.silver.read(), self.gold.read())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.clock import DAY_MS, order_day, utc_day
 from rowtide.layers import silver
+from rowtide.operators.joins import lookup
 
 HORIZON_MS = 7 * DAY_MS
 
@@ -20,9 +21,9 @@ def examples(envelopes: DataFrame, horizon_ms: int = HORIZON_MS) -> DataFrame:
     insert = F.struct(inserted_ms, "date", "price", "quantity", "customerno", "country")
     inserts = changes.where(F.col("op") == "c").groupBy("id").agg(F.min(insert).alias("first"))
     inserts = inserts.select("id", "first.*")
-    deletes = changes.where(silver.ORDER.is_delete()).select("id", "source_ts_ms").distinct()
+    deletes = changes.where(silver.ORDER.is_delete()).select("id", "source_ts_ms")
     soon = (F.col("source_ts_ms") - F.col("inserted_ms")).between(0, horizon_ms)
-    deleted = deletes.join(inserts, "id").where(soon).select("id").distinct()
+    deleted = lookup(deletes, inserts, "id").where(soon).select("id").distinct()
     labelled = inserts.join(deleted.withColumn("deleted", F.lit(True)), "id", "left")
     return labelled.fillna({"deleted": False})
 

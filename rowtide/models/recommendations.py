@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.clock import order_day
+from rowtide.operators.joins import lookup
 from rowtide.operators.ordered import magnitude, running_sum, total, with_measures
 from rowtide.reports.baskets import pairs_with_baskets
 from rowtide.session import cut_lineage
@@ -36,14 +37,14 @@ def recommend(purchases: DataFrame, count: int = 10, neighbours: int = NEIGHBOUR
     )
     popularity = cut_lineage(_popularity(owned))
 
-    related = owned.join(_neighbours(purchases, neighbours), "productno").select(
+    related = lookup(owned, _neighbours(purchases, neighbours), "productno").select(
         "customerno",
         F.col("neighbour").alias("productno"),
         (F.col("trips") * F.col("chance")).alias("evidence"),
     )
     # However many popular products a customer owns, this many places hold enough others.
     places = F.explode(F.sequence(F.lit(1), F.col("products") + count))
-    popular = customers.select("customerno", places.alias("place")).join(popularity, "place")
+    popular = lookup(customers.select("customerno", places.alias("place")), popularity, "place")
     candidates = (
         related.union(popular.select("customerno", "productno", F.lit(0.0)))
         .groupBy("customerno", "productno")
@@ -53,7 +54,7 @@ def recommend(purchases: DataFrame, count: int = 10, neighbours: int = NEIGHBOUR
 
     affinity = F.col("evidence") / (F.col("purchases") + _CUSTOMER_PRIOR_PURCHASES)
     score = F.round(affinity + _POPULARITY_WEIGHT * F.col("share"), 12)
-    scored = candidates.join(popularity, "productno").join(customers, "customerno")
+    scored = lookup(lookup(candidates, popularity, "productno"), customers, "customerno")
     best_first = Window.partitionBy("customerno").orderBy(F.desc("score"), "productno")
     ranked = scored.withColumn("score", score).withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= count).select("customerno", "rank", "productno", "score")

@@ -8,6 +8,7 @@ so no component is ever gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.joins import lookup
 from rowtide.session import cut_lineage
 
 
@@ -28,13 +29,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
     least = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    joined = lookup(links, least, "low", "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = links.join(_least_neighbours(links), "high")
+    joined = lookup(links, _least_neighbours(links), "high")
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 

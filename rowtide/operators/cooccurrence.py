@@ -7,9 +7,10 @@ pair that another basket has proposed. What is left of an oversized basket is cu
 different tasks work on.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.operators.joins import lookup
 from rowtide.session import cut_lineage
 
 TILE_ITEMS = 256
@@ -23,11 +24,8 @@ def pair_counts(members: DataFrame, min_together: int, tile_items: int = TILE_IT
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_together)
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    members = cut_lineage(
-        members.join(frequent, "item", "left_semi").join(
-            sizes.where(F.col("size") > tile_items), "basket", "left"
-        )
-    )
+    members = lookup(members, frequent, "item", "left_semi")
+    members = cut_lineage(lookup(members, sizes.where(F.col("size") > tile_items), "basket", "left"))
 
     oversized = members.where(F.col("size").isNotNull())
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
@@ -52,7 +50,7 @@ def pair_counts(members: DataFrame, min_together: int, tile_items: int = TILE_IT
     )
 
 
-def _sorted_items():
+def _sorted_items() -> Column:
     return F.sort_array(F.collect_list("item")).alias("items")
 
 
@@ -90,6 +88,6 @@ def _confirmations(
     candidates: DataFrame, aside: DataFrame, members: DataFrame, owner: str, partner: str
 ) -> DataFrame:
     """One row per candidate and basket that its ``owner`` set aside and its ``partner`` is in."""
-    asked = candidates.join(aside.withColumnRenamed("item", owner), owner)
-    held = asked.join(members.withColumnRenamed("item", partner), ["basket", partner], "left_semi")
-    return held.select("item_a", "item_b")
+    asked = lookup(candidates, aside.withColumnRenamed("item", owner), owner)
+    partners = members.withColumnRenamed("item", partner)
+    return lookup(asked, partners, ["basket", partner], "left_semi").select("item_a", "item_b")

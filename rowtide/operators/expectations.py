@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import any_of, names_where
+from rowtide.functions.columns import names_where
 
 
 @dataclass(frozen=True)
@@ -16,13 +16,18 @@ class Rule:
     expects: str
     applies_to: str = "true"
 
+    @property
+    def satisfied_sql(self) -> str:
+        """True for a row that meets the rule or is exempt; false or null for one that breaks it."""
+        return f"(({self.expects}) OR ({self.applies_to}) IS NOT TRUE)"
+
     def checks(self) -> Column:
         """Whether the rule applies to a row."""
-        return F.expr(self.applies_to).eqNullSafe(True)
+        return F.expr(f"({self.applies_to}) IS TRUE")
 
     def fails(self) -> Column:
         """Whether a row breaks the rule. An expectation that is null counts as broken."""
-        return self.checks() & ~F.expr(self.expects).eqNullSafe(True)
+        return F.expr(f"{self.satisfied_sql} IS NOT TRUE")
 
 
 @dataclass(frozen=True)
@@ -33,11 +38,11 @@ class Gate:
 
     def passes(self) -> Column:
         """Whether a row breaks no rule."""
-        return ~any_of(rule.fails() for rule in self.rules)
+        return F.expr(f"({self._satisfied_sql()}) IS TRUE")
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows of a table or stream that pass."""
-        return rows.where(self.passes())
+        """The rows of a table or stream that pass. Simple rules are pushed down to the scan."""
+        return rows.where(self._satisfied_sql())
 
     def quarantine(self, rows: DataFrame) -> DataFrame:
         """The rows that do not pass, with the names of the rules they break in ``failed_rules``."""
@@ -65,3 +70,6 @@ class Gate:
             *(F.count_if(rule.fails()).alias(rule.name) for rule in self.rules),
         )
         return totals.first().asDict()
+
+    def _satisfied_sql(self) -> str:
+        return " AND ".join(rule.satisfied_sql for rule in self.rules) or "true"

@@ -37,9 +37,10 @@ def _land(envelopes: DataFrame, flow: Medallion) -> None:
 
 def medallion_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow from the JSON landing files to the gold report until the files are used up."""
-    flow = Medallion(Archive(spark, data_dir).json_landing(), new_warehouse(spark))
-    flow.run()
-    return flow.warehouse.gold.read()
+    warehouse = new_warehouse(spark)
+    with Archive(spark, data_dir).json_landing() as zone:
+        Medallion(zone, warehouse).run()
+    return warehouse.gold.read()
 
 
 def medallion_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:

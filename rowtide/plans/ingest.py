@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.layers import bronze, quality
+from rowtide.layers import bronze
 from rowtide.schemas import BRONZE
 from rowtide.session import new_workspace
 from rowtide.sources.archive import Archive
@@ -25,8 +25,8 @@ def _streamed_bronze(spark: SparkSession, zone: LandingZone) -> Table:
 
 def bronze_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON landing files into bronze, counting what is not a record."""
-    table = _streamed_bronze(spark, Archive(spark, data_dir).json_landing())
-    return bronze.as_declared(table.read())
+    with Archive(spark, data_dir).json_landing() as zone:
+        return bronze.as_declared(_streamed_bronze(spark, zone).read())
 
 
 def bronze_ingest_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def bronze_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole JSON landing folder in one batch, noting each row's file for safe reruns."""
     table = _new_bronze(spark)
-    bronze.backfill(table, Archive(spark, data_dir).json_landing())
+    with Archive(spark, data_dir).json_landing() as zone:
+        bronze.backfill(table, zone)
     return bronze.as_declared(table.read(), "path")
 
 
@@ -69,7 +70,8 @@ def bronze_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON files into a bronze table that learns new columns, and show three of them."""
     evolving = EvolvingBronze(spark, new_workspace(spark, "bronze"))
-    evolving.start(Archive(spark, data_dir).json_landing()).awaitTermination()
+    with Archive(spark, data_dir).json_landing() as zone:
+        evolving.start(zone).awaitTermination()
     shown = {"discount": "double", "channel": "string", "giftwrap": "boolean"}
     rows = evolving.table.read().where(F.col("has_after"))
     rows = rows.withColumns({name: evolving.column(name, kind) for name, kind in shown.items()})

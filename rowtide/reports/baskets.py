@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import filled
 from rowtide.operators.components import connected_components
 from rowtide.operators.cooccurrence import pair_counts
+from rowtide.operators.joins import lookup
 from rowtide.session import cut_lineage
 
 MIN_TOGETHER = 3
@@ -30,7 +31,7 @@ def pairs_with_baskets(members: DataFrame, min_together: int = MIN_TOGETHER) ->
     pairs = pair_counts(members, min_together).toDF("product_a", "product_b", "together")
     baskets = members.groupBy("item").count()
     for side in "ab":
-        pairs = pairs.join(baskets.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+        pairs = lookup(pairs, baskets.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     return pairs.select("product_a", "product_b", "together", "baskets_a", "baskets_b")
 
 
@@ -58,7 +59,7 @@ def affinity_groups(
         .select("productno", F.coalesce("family", "productno").alias("group_id"))
     )
     sizes = products.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return products.join(sizes, "group_id").select("productno", "group_id", "group_size")
+    return lookup(products, sizes, "group_id").select("productno", "group_id", "group_size")
 
 
 def frequent_sets(
@@ -74,7 +75,7 @@ def frequent_sets(
     needed = max(min_baskets, math.ceil(min_support * all_baskets))
     frequent = members.groupBy("item").count().where(F.col("count") >= needed)
     baskets = cut_lineage(
-        members.join(frequent, "item", "left_semi")
+        lookup(members, frequent, "item", "left_semi")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
     )

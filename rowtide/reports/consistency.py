@@ -10,6 +10,7 @@ from rowtide.layers.silver import ORDER
 from rowtide.layers.timeline import along_timeline
 from rowtide.operators.changes import ChangeOrder, latest_changes
 from rowtide.operators.components import connected_components
+from rowtide.operators.joins import lookup
 from rowtide.operators.ordered import previous
 from rowtide.schemas import ROW_FIELDS, VALUE_FIELDS
 from rowtide.session import cut_lineage
@@ -94,4 +95,4 @@ def key_lineage(envelopes: DataFrame) -> DataFrame:
         .groupBy("lineage_id")
         .agg(F.count("*").alias("lineage_size"), F.max_by("id", "arrival").alias("latest_id"))
     )
-    return members.join(lineages, "lineage_id").select("id", *lineages.columns)
+    return lookup(members, lineages, "lineage_id").select("id", *lineages.columns)

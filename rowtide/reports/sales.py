@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.clock import order_day
 from rowtide.functions.columns import filled
 from rowtide.functions.money import line_value, to_cents
+from rowtide.operators.joins import lookup
 from rowtide.operators.ordered import magnitude, running_sum, total, with_measures
 from rowtide.session import cut_lineage
 
@@ -114,7 +115,7 @@ def customer_value(lines: DataFrame) -> DataFrame:
     )
     quintile = F.expr("CAST(1 + (5 * (reached - count)) DIV everyone AS int)")
     quintiles = values.select("net_value", quintile.alias("value_quintile"))
-    return customers.join(quintiles, "net_value").select(*customers.columns, "value_quintile")
+    return lookup(customers, quintiles, "net_value").select(*customers.columns, "value_quintile")
 
 
 def matched_returns(lines: DataFrame) -> DataFrame:
@@ -138,16 +139,12 @@ def matched_returns(lines: DataFrame) -> DataFrame:
     calendar = Window.partitionBy("customerno", "productno").orderBy("day")
     purchase = F.max(F.when(filled("id"), F.struct("day", "id", "bought"))).over(calendar)
     latest = days.withColumn("purchase", purchase).where("has_return").select(*keys, "purchase")
-    return (
-        dated.where(quantity < 0)
-        .join(latest, keys, "left")
-        .select(
-            F.col("id").alias("return_id"),
-            "customerno",
-            "productno",
-            (-quantity).alias("returned_quantity"),
-            F.col("purchase.id").alias("purchase_id"),
-            F.col("purchase.bought").alias("purchased_quantity"),
-            F.datediff("day", "purchase.day").alias("days_between"),
-        )
+    return lookup(dated.where(quantity < 0), latest, keys, "left").select(
+        F.col("id").alias("return_id"),
+        "customerno",
+        "productno",
+        (-quantity).alias("returned_quantity"),
+        F.col("purchase.id").alias("purchase_id"),
+        F.col("purchase.bought").alias("purchased_quantity"),
+        F.datediff("day", "purchase.day").alias("days_between"),
     )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import json_values
 from rowtide.functions.clock import DAY_MS, floor_to, utc_time
-from rowtide.functions.columns import filled
+from rowtide.functions.columns import all_of, filled
 from rowtide.layers import bronze, quality
 from rowtide.operators.changes import ChangeOrder, apply_changes, latest_changes
 from rowtide.operators.ordered import previous, with_measures
-from rowtide.schemas import ROW_FIELDS, STOCK_ENVELOPE
-from rowtide.sources import landing, topic
+from rowtide.schemas import ENVELOPE, ROW_FIELDS, STOCK_ENVELOPE
+from rowtide.sources import topic
 
 HEARTBEAT_INTERVAL_MS = 5000
 
@@ -22,7 +22,7 @@ _STOCK_ORDER = ChangeOrder(("warehouse", "productno"), ("source_ts_ms", "lsn"),
 def _values_of(records: DataFrame, name: str) -> DataFrame:
     """One topic's distinct records without the tombstones, parsed and typed."""
     values = records.where((F.col("topic") == name) & filled("record_value"))
-    return topic.parsed(values.distinct()).select("*", *landing.envelope_columns())
+    return topic.decoded(values.distinct(), ENVELOPE).select("*", "record.*")
 
 
 def decode(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> DataFrame:
@@ -36,8 +36,8 @@ def decode(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> DataFrame
         "source.lsn",
         F.col("source.txId").alias("tx_id"),
         "source.snapshot",
-        json_values.is_object("record", "$.before").alias("has_before"),
-        json_values.is_object("record", "$.after").alias("has_after"),
+        filled("before").alias("has_before"),
+        filled("after").alias("has_after"),
         *(bronze.row_field(field) for field in ROW_FIELDS),
         filled("record").alias("readable"),
     )
@@ -45,8 +45,11 @@ def decode(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> DataFrame
 
 def dead_letters(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> DataFrame:
     """The messages that cannot be applied, each with the first reason that fits."""
-    op, source = (json_values.value_at("record", path) for path in ("$.op", "$.source"))
-    heartbeat = ~json_values.is_present(op) & ~json_values.is_present(source)
+    # A misfit is null once typed, so only the raw value can confirm that a field is missing.
+    heartbeat = all_of(
+        F.col(field).isNull() & F.get_json_object("record_value", f"$.{field}").isNull()
+        for field in ("op", "source")
+    )
     reason = (
         F.when(F.col("record").isNull(), "unreadable")
         .when(heartbeat, None)
@@ -95,11 +98,11 @@ def stalls(
     records: DataFrame, name: str = topic.HEARTBEAT_TOPIC, interval_ms: int = HEARTBEAT_INTERVAL_MS
 ) -> DataFrame:
     """The pauses of more than twice the interval between the heartbeats of each partition."""
-    beat = json_values.value_at("record", "$.ts_ms")
+    beat = json_values.value_at(json_values.parse_object("record_value"), "$.ts_ms")
     beats = (
-        topic.parsed(records.where(F.col("topic") == name))
-        .where(F.schema_of_variant(beat) == "BIGINT")
-        .select("partition_id", beat.cast("bigint").alias("beat_ms"))
+        json_values.with_parsed(records.where(F.col("topic") == name), "beat", beat)
+        .where(F.schema_of_variant("beat") == "BIGINT")
+        .select("partition_id", F.col("beat").cast("bigint").alias("beat_ms"))
         .distinct()
     )
     neighbours = with_measures(
@@ -117,8 +120,8 @@ def stalls(
 
 def stock_levels(records: DataFrame) -> DataFrame:
     """The replica of the stock table, whose key is the pair of warehouse and product."""
-    stock = topic.parsed(records).where(topic.source_table() == topic.STOCK_LEVELS)
-    rows = stock.select(landing.envelope_columns(STOCK_ENVELOPE)).select(
+    stock = topic.decoded(records, STOCK_ENVELOPE).where(topic.source_table() == topic.STOCK_LEVELS)
+    rows = stock.select("record.*").select(
         *(bronze.row_field(name) for name in (*_STOCK_ORDER.keys, "on_hand")),
         "op",
         F.col("source.ts_ms").alias("source_ts_ms"),

@@ -8,9 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Left at its default, Spark starts one task per file just to list the files of a batch.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Results never depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
+    LISTING_TASKS: "64",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -29,6 +32,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Use a setting for the length of a ``with`` block, unless the session has chosen its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

@@ -2,6 +2,8 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.schemas import ENVELOPE, ROW, TOPIC_RECORD
-from rowtide.session import new_workspace
+from rowtide.session import LISTING_TASKS, default_setting, new_workspace
 from rowtide.sources.file_stream import file_stream
 from rowtide.sources.landing import LandingZone
 from rowtide.storage.files import Folder
@@ -18,7 +20,8 @@ from rowtide.storage.files import Folder
 REPLAY_BATCHES = 3
 
 _MAX_FILES_PER_BATCH = 10_000
-_STAGED_FILE_BYTES = 8 << 20
+_MIN_FILES_PER_BATCH = 2
+_MAX_FILE_ROWS = 250_000
 _LANDING_FILE = "path string, modified_at timestamp_ntz, content string"
 
 
@@ -58,23 +61,25 @@ class Archive:
     def parquet_landing(self, batches: int = REPLAY_BATCHES) -> LandingZone:
         """The archived envelopes as a landing zone that a stream takes in several batches."""
         rows, path = self.envelopes(), self._path("change_envelopes")
-        folder, files = _in_several_files(rows, path, "EventEnqueuedUtcTime", batches)
+        folder, files = _in_several_files(rows, path, batches)
         return LandingZone(folder, "parquet", _files_per_batch(files, batches))
 
     def envelope_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """The archived envelopes as a stream of several batches."""
         return self.parquet_landing(batches).envelopes(self.spark, stream=True)
 
-    def json_landing(self, batches: int = REPLAY_BATCHES) -> LandingZone:
-        """The archived JSON files, restored to a new landing zone."""
+    @contextmanager
+    def json_landing(self, batches: int = REPLAY_BATCHES) -> Iterator[LandingZone]:
+        """Restore the archived JSON files to a new landing zone, to be read inside the block."""
         folder = new_workspace(self.spark, "landing")
         files = restore_files(self.landing_files(), folder)
-        return LandingZone(folder, "json", _files_per_batch(files, batches))
+        with default_setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            yield LandingZone(folder, "json", _files_per_batch(files, batches))
 
     def topic_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """The archived topic records as a stream of several batches."""
         rows, path = self.topic_records(), self._path("topic_records")
-        folder, files = _in_several_files(rows, path, "enqueued_at", batches)
+        folder, files = _in_several_files(rows, path, batches)
         reader = file_stream(self.spark, TOPIC_RECORD, _files_per_batch(files, batches))
         return reader.parquet(folder)
 
@@ -89,21 +94,18 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
-def _in_several_files(rows: DataFrame, path: str, arrival: str, batches: int) -> tuple[str, int]:
+def _in_several_files(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
     """A folder that has the rows in at least ``batches`` files, and the number of those files.
 
-    An archive that already has enough files is streamed where it lies. Any other is cut into
-    files by time of arrival.
+    An archive that already has enough files is streamed where it lies. Any other is copied into
+    smaller files, which are dated so that a stream takes them in the archive's order.
     """
     spark = rows.sparkSession
     if (files := len(rows.inputFiles())) >= max(batches, 2):
         return path, files
-    per_batch = math.ceil(Folder(spark, path).size_bytes() / (batches * _STAGED_FILE_BYTES))
+    rows_per_file = min(math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH)), _MAX_FILE_ROWS)
     staged = Folder(spark, new_workspace(spark, "replay"))
-    # The row's place in its file splits a flood of records that arrived in the same instant.
-    placed = rows.withColumn("_place", F.col("_metadata.row_index"))
-    in_order = placed.repartitionByRange(batches * max(per_batch, 1), arrival, "_place")
-    in_order.drop("_place").write.parquet(staged.path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staged.path)
     names = [name for name in staged.children() if name.endswith(".parquet")]
     for second, name in enumerate(names, start=1):
         staged.set_modified(name, 1000 * second)

@@ -5,10 +5,12 @@ Spark's JSON reader needs to know the layout in advance, so files are read whole
 A file is thus one task's work and must fit in its memory; the topic relay bounds the files it writes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.functions import json_values
 from rowtide.functions.clock import utc_time
@@ -71,65 +73,52 @@ def _without_scheme(uri: Column) -> Column:
     return F.regexp_replace(uri, r"^[^:/]+:/+", "")
 
 
-def envelope_columns(schema=ENVELOPE) -> list[Column]:
-    """The typed columns of a change record, from the parsed JSON in the column ``record``."""
-    return [
-        json_values.conform("record", f"$.{field.name}", field.dataType).alias(field.name)
-        for field in schema
-    ]
-
-
 def layout() -> Column:
     """How a file's ``content`` is laid out, by its first non-blank character."""
     first = F.regexp_extract("content", r"\S", 0)
     return F.when(first == "", "empty").when(first == "[", "array").otherwise("lines")
 
 
-def entries(files: DataFrame, keep_blank: bool = False) -> DataFrame:
+def entries(
+    files: DataFrame, parse: Callable[[str], Column], keep_blank: bool = False
+) -> DataFrame:
     """Split each file's ``content`` into its array elements or non-blank lines.
 
-    Every entry keeps the file's other columns and has a ``position`` counted from 1. It has either
-    a parsed ``record`` or a ``fault``, the latter with the offending ``raw_text`` where there is
-    any. An array that does not parse is a single entry at position 0.
+    Every entry keeps the file's other columns, and has its ``text`` and a ``position`` counted from
+    1. ``parse`` turns the text into a ``record``; where that is null, ``fault`` says what the entry
+    is instead. An array that does not parse is a single entry at position 0.
 
     With ``keep_blank``, blank lines and empty arrays give entries with neither, so no file is lost.
     """
     kept = [name for name in files.columns if name != "content"]
-    in_array, elements = F.col("in_array"), F.col("elements")
-    files = files.withColumn("in_array", layout() == "array")
-    files = files.withColumn("elements", F.when(in_array, json_values.parse_array("content")))
-    texts = (
-        F.when(~in_array, F.split("content", r"\r?\n"))
-        .when(elements.isNull(), F.array("content"))
-        .otherwise(F.array())
+    in_array, broken, text = F.col("in_array"), F.col("broken"), F.col("text")
+    parts = F.when(in_array, json_values.array_elements("content"))
+    split = (
+        files.withColumn("in_array", layout() == "array")
+        .withColumn("parts", parts.otherwise(F.split("content", r"\r?\n")))
+        .withColumns(
+            {"broken": F.col("parts").isNull(), "parts": F.coalesce("parts", F.array("content"))}
+        )
+        .select(*kept, in_array, broken, F.posexplode_outer("parts").alias("index", "text"))
     )
-    parts = F.arrays_zip(texts.alias("text"), F.coalesce(elements, F.array()).alias("element"))
-    split = files.select(*kept, "in_array", F.posexplode_outer(parts).alias("index", "part"))
-
-    text, element = F.col("part.text"), F.col("part.element")
-    filled = element.isNotNull() | text.rlike(r"\S")
+    filled = F.when(in_array, F.col("index").isNotNull()).otherwise(text.rlike(r"\S"))
     if not keep_blank:
         split = split.where(filled)
-    record = F.when(~in_array, json_values.parse_object(text)).when(
-        json_values.is_object(element), element
-    )
-    broken = in_array & text.isNotNull()
     fault = F.when(broken, "broken_array").when(in_array, "bad_element").otherwise("bad_line")
-    faulty = F.col("record").isNull() & filled
-    return json_values.with_parsed(split, "record", record).select(
+    return json_values.with_parsed(split, "record", parse("text")).select(
         *kept,
         F.when(broken, 0).otherwise(F.col("index") + 1).cast("bigint").alias("position"),
+        "text",
         "record",
-        F.when(faulty, fault).alias("fault"),
-        F.when(faulty, text).alias("raw_text"),
+        F.when(F.col("record").isNull() & filled, fault).alias("fault"),
     )
 
 
-def records(files: DataFrame) -> DataFrame:
-    """The entries that are records."""
-    return entries(files).where(F.col("record").isNotNull()).drop("fault", "raw_text")
+def typed_entries(files: DataFrame, schema: StructType, keep_blank: bool = False) -> DataFrame:
+    """``entries`` whose records are conformed to a schema. An empty schema only checks the syntax."""
+    return entries(files, lambda text: json_values.decode_object(text, schema), keep_blank)
 
 
 def json_envelopes(files: DataFrame) -> DataFrame:
     """One row per entry: the typed record, or nulls and a ``fault``, and the file's ``path``."""
-    return entries(files).select(*envelope_columns(), "path", "fault")
+    return typed_entries(files, ENVELOPE).select("record.*", "path", "fault")

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.functions import json_values
 from rowtide.functions.clock import utc_time
@@ -20,6 +21,9 @@ SIGNAL_TABLE = "public.capture_signals"
 
 ROUTES = ("tombstone", "unreadable", "heartbeat", "signal", "included", "excluded")
 
+# As much of a record as routing needs.
+ORIGIN = StructType().add("source", StructType().add("schema", TEXT).add("table", TEXT))
+
 
 def read_broker(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Stream topic records from a Kafka broker.
@@ -43,21 +47,19 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def parsed(records: DataFrame) -> DataFrame:
-    """Add the ``record`` that each value holds; null unless the value is one JSON object."""
-    return json_values.with_parsed(records, "record", json_values.parse_object("record_value"))
+def decoded(records: DataFrame, schema: StructType) -> DataFrame:
+    """Add the typed ``record`` that each value holds; null unless the value is one JSON object."""
+    record = json_values.decode_object("record_value", schema)
+    return json_values.with_parsed(records, "record", record)
 
 
 def source_table() -> Column:
-    """The ``schema.table`` that a parsed record comes from; null if it does not say."""
-    schema, table = (
-        json_values.conform("record", f"$.source.{part}", TEXT) for part in ("schema", "table")
-    )
-    return F.concat(schema, F.lit("."), table)
+    """The ``schema.table`` that a decoded record comes from; null if it does not say."""
+    return F.concat("record.source.schema", F.lit("."), "record.source.table")
 
 
 def routed(records: DataFrame, included: Sequence[str], signals: str = SIGNAL_TABLE) -> DataFrame:
-    """Parse records and add their ``source_table`` and the first ``route`` that fits."""
+    """Add the ``source_table`` of decoded records and the first ``route`` that fits them."""
     table = F.col("source_table")
     route = (
         F.when(F.col("record_value").isNull(), "tombstone")
@@ -67,7 +69,7 @@ def routed(records: DataFrame, included: Sequence[str], signals: str = SIGNAL_TA
         .when(table.isin(*included), "included")
         .otherwise("excluded")
     )
-    return parsed(records).withColumn("source_table", source_table()).withColumn("route", route)
+    return records.withColumn("source_table", source_table()).withColumn("route", route)
 
 
 def route_counts() -> dict[str, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from rowtide.storage.table import Table
+from rowtide.storage.versions import Version
 
 COMMENT = "comment"
 
@@ -48,16 +49,13 @@ def register(table: Table, database: str, name: str, columns: StructType) -> str
         spark.sql(f"DROP TABLE {target}")
 
     helpers = table.folder_columns()
-    properties = {**version.properties, "version": str(version.number)}
-    comment = properties.pop(COMMENT, "")
     spark.sql(
         f"""
         CREATE TABLE {target} ({", ".join(map(_declaration, [*columns, *helpers]))})
         USING parquet
         PARTITIONED BY ({", ".join(quoted(helper.name) for helper in helpers)})
         LOCATION {_literal(table.folder.path)}
-        COMMENT {_literal(comment)}
-        TBLPROPERTIES ({", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())})
+        {_described(version)}
         """
     )
 
@@ -75,6 +73,32 @@ def register(table: Table, database: str, name: str, columns: StructType) -> str
     return target
 
 
+def register_view(
+    table: Table, database: str, name: str, columns: StructType, visible: str = "true"
+) -> str:
+    """Point a view at the ``visible`` rows of the table's current version, in one atomic step.
+
+    This reads and copies no rows, so a running flow can do it after every batch.
+    """
+    version, target = table.current(), quoted(database, name)
+    commented = (f"{quoted(f.name)} COMMENT {_literal(f.metadata[COMMENT])}" for f in columns)
+    typed = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in columns)
+    table.spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {target} ({", ".join(commented)}) {_described(version)}
+        AS SELECT {", ".join(typed)} FROM ({table.select_sql(version)}) WHERE {visible}
+        """
+    )
+    return target
+
+
+def _described(version: Version) -> str:
+    properties = {**version.properties, "version": str(version.number)}
+    comment = _literal(properties.pop(COMMENT, ""))
+    pairs = (f"{_literal(name)} = {_literal(value)}" for name, value in properties.items())
+    return f"COMMENT {comment} TBLPROPERTIES ({', '.join(pairs)})"
+
+
 def _partitions(table: Table, folders: Sequence[str]) -> str:
     clauses = []
     for folder in folders:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from rowtide.functions.columns import all_of
 from rowtide.session import cached
 from rowtide.storage.probe import Probe
 from rowtide.storage.table import COMPACT_BELOW_ROWS, Counts, Table
@@ -93,6 +92,17 @@ class KeyedTable(Table):
     def _rows(self, version: Version, probe: Probe | None = None) -> DataFrame:
         return _present(self._merged(version, version.segments, probe))
 
+    def _rows_sql(self, version: Version) -> str:
+        return f"""
+            SELECT * FROM ({self._scan_sql(version, version.segments)}) AS older
+            LEFT ANTI JOIN ({self._scan_sql(version, version.segments[1:])}) AS newer
+            ON {self._hidden_sql()} WHERE {REMOVED} IS NOT TRUE
+        """
+
+    def _hidden_sql(self) -> str:
+        same_key = " AND ".join(f"older.`{key}` = newer.`{key}`" for key in self.keys)
+        return f"{same_key} AND older._version < newer._version"
+
     def _merged(
         self, version: Version, segments: Sequence[Segment], probe: Probe | None = None
     ) -> DataFrame:
@@ -103,9 +113,7 @@ class KeyedTable(Table):
         # A newer row hides an older one even if it no longer has the value that was looked for.
         by_key = probe if probe and set(probe.columns) <= set(self.keys) else None
         newer = self._scan(version, segments[1:], by_key).select(*self.keys, "_version")
-        hidden = all_of(F.col(f"row.{key}") == F.col(f"newer.{key}") for key in self.keys)
-        hidden &= F.col("row._version") < F.col("newer._version")
-        return rows.alias("row").join(newer.alias("newer"), hidden, "left_anti")
+        return rows.alias("older").join(newer.alias("newer"), F.expr(self._hidden_sql()), "anti")
 
 
 def _present(rows: DataFrame) -> DataFrame:

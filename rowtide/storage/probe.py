@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from rowtide.functions.columns import any_of
+from rowtide.operators.joins import lookup
 from rowtide.storage.versions import Segment
 
 BROADCAST_LIMIT_BYTES = 32 << 20
@@ -47,11 +47,12 @@ class Probe:
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have a wanted key."""
-        if self._ranged:
-            rows = rows.where(any_of(F.col(self._ranged).between(*span) for span in self._ranges))
-        small = self._bytes <= BROADCAST_LIMIT_BYTES
-        keys = F.broadcast(self._wanted) if small else self._wanted.distinct()
-        return rows.join(keys, self.columns, "left_semi")
+        if self._ranged and self._ranges:
+            spans = (f"`{self._ranged}` BETWEEN {low}L AND {high}L" for low, high in self._ranges)
+            rows = rows.where(" OR ".join(spans))
+        if self._bytes <= BROADCAST_LIMIT_BYTES:
+            return rows.join(F.broadcast(self._wanted), self.columns, "left_semi")
+        return lookup(rows, self._wanted.distinct(), self.columns, "left_semi")
 
 
 def _cell_of(value: Column, segments: Sequence[Segment]) -> Column:

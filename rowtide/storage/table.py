@@ -12,7 +12,7 @@ system has to rename folders atomically, as HDFS and hierarchical object stores
 """
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from rowtide.functions.columns import all_of
 from rowtide.sources.file_stream import file_stream
 from rowtide.storage.files import Folder
 from rowtide.storage.probe import Probe
@@ -148,6 +147,12 @@ class Table:
         version = version or self.current()
         return self._rows(version).select(self.schema(version).names)
 
+    def select_sql(self, version: Version | None = None) -> str:
+        """``read`` as a SQL query over the files, for use in a catalog view."""
+        version = version or self.current()
+        names = ", ".join(f"`{name}`" for name in self.schema(version).names)
+        return f"SELECT {names} FROM ({self._rows_sql(version)})"
+
     def read_partition(self, value: str) -> DataFrame:
         """The rows with one value of ``partition_by``, read from its folders alone."""
         version = self.current()
@@ -167,15 +172,6 @@ class Table:
         probe = Probe(wanted, self.range_by, version.segments) if version.segments else None
         return self._rows(version, probe).select(self.schema(version).names)
 
-    def unseen(self, rows: DataFrame, identity: Sequence[str], near: Sequence[str]) -> DataFrame:
-        """One copy of each of ``rows`` whose ``identity`` is not stored yet; null matches null.
-
-        ``near`` names some filled identity columns by which to look for stored copies.
-        """
-        stored = self.matching(rows.select(*near)).alias("stored")
-        same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in identity)
-        return rows.dropDuplicates(list(identity)).alias("new").join(stored, same, "left_anti")
-
     def create(self) -> Version:
         """Store the empty table with its schema and properties, unless it exists."""
         base = self.current()
@@ -201,10 +197,7 @@ class Table:
     def compact(self, below_rows: int = COMPACT_BELOW_ROWS) -> Version:
         """Rewrite the small segments as one, while appends and streams carry on."""
         base = self.current()
-        small = [segment for segment in base.segments if segment.rows < below_rows]
-        if len(small) < 2:
-            return base
-        return self._commit("compact", base, self._scan(base, small), small, alone=False)
+        return self._compact(base, [s for s in base.segments if s.rows < below_rows])
 
     def alter(self, schema: StructType) -> Version:
         """Add or widen columns. No file is rewritten; older rows are adapted when read."""
@@ -229,12 +222,30 @@ class Table:
             "reset", base, replaced=base.segments, amend=lambda new: replace(new, **fresh)
         )
 
+    def _compact(self, base: Version, segments: Sequence[Segment]) -> Version:
+        if len(segments) < 2:
+            return base
+        return self._commit("compact", base, self._scan(base, segments), segments, alone=False)
+
     def _stored_fields(self, schema: StructType) -> list[StructField]:
         return schema.fields
 
     def _rows(self, version: Version, probe: Probe | None = None) -> DataFrame:
         return self._scan(version, version.segments, probe)
 
+    def _rows_sql(self, version: Version) -> str:
+        return self._scan_sql(version, version.segments)
+
+    def _scan_sql(self, version: Version, segments: Sequence[Segment]) -> str:
+        schemas = [StructType(self._stored_fields(schema)) for schema in version.struct_types()]
+        parts = [
+            f"SELECT {', '.join(_casts(schemas[segment.schema_index].names, schemas[-1]))}, "
+            f"{segment.number} AS _version FROM parquet.`{self.folder.path}/{segment.folder}`"
+            for segment in segments
+        ]
+        nothing = f"SELECT {', '.join(_casts([], schemas[-1]))}, 0 AS _version WHERE false"
+        return " UNION ALL ".join(parts) or nothing
+
     def _scan(
         self, version: Version, segments: Sequence[Segment], probe: Probe | None = None
     ) -> DataFrame:
@@ -357,14 +368,14 @@ def _interferes(
     )
 
 
-def _aligned(rows: DataFrame, fields: Sequence[StructField], *also: str) -> DataFrame:
-    """Give rows the named fields in their types, with nulls for those they lack."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in fields
-        ),
-        *also,
-    )
+def _casts(present: Sequence[str], fields: Iterable[StructField]) -> list[str]:
+    """SQL for the named fields in their types, with nulls for those that are not ``present``."""
+    return [
+        f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
+        f"AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for field in fields
+    ]
+
+
+def _aligned(rows: DataFrame, fields: Iterable[StructField], *also: str) -> DataFrame:
+    return rows.selectExpr(*_casts(rows.columns, fields), *also)

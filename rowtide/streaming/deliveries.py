@@ -8,6 +8,7 @@ from rowtide.functions.clock import utc_time
 from rowtide.functions.money import line_value, to_cents
 from rowtide.layers import bronze, quality, silver
 from rowtide.session import cached
+from rowtide.storage.ledger import Ledger
 from rowtide.storage.table import Table
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
@@ -21,7 +22,7 @@ class DistinctChanges:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, silver.CHANGE, range_by="source_ts_ms")
+        self.table = Ledger(spark, path, silver.CHANGE, range_by="source_ts_ms")
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append the changes of a stream that have not been seen before."""

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.functions.clock import MINUTE_MS, floor_to, utc_time
 from rowtide.functions.columns import filled
 from rowtide.layers import bronze
+from rowtide.operators.joins import lookup
 from rowtide.session import cached
 from rowtide.storage.keyed import KeyedTable
-from rowtide.storage.table import Table
+from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
@@ -43,7 +44,7 @@ def sessions_of(edits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         _ORDER, "slot", F.max("starts").over(in_sequence).alias("first_ms")
     )
     return (
-        slotted.join(session_of_slot, [_ORDER, "slot"])
+        lookup(slotted, session_of_slot, [_ORDER, "slot"])
         .groupBy(_ORDER, "first_ms")
         .agg(
             F.max("source_ts_ms").alias("last_ms"),
@@ -61,7 +62,7 @@ class EditSessions:
 
     def __init__(self, spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS):
         edit = ", ".join(f"{name} bigint" for name in _EDIT)
-        self._edits = Table(spark, f"{root}/edits", edit, range_by=_ORDER)
+        self._edits = Ledger(spark, f"{root}/edits", edit, range_by=_ORDER)
         self._sessions = KeyedTable(
             spark, f"{root}/sessions", _SESSION, [_ORDER, "first_ms"], range_by=_ORDER
         )
@@ -90,12 +91,12 @@ class EditSessions:
         touched = edits.groupBy(_ORDER).agg(F.min("source_ts_ms").alias("since_ms"))
         with cached(touched), cached(self._reachable(touched)) as reopened:
             starts = touched.union(reopened).groupBy(_ORDER).agg(F.min("since_ms").alias("since_ms"))
-            regrouped = self._edits.matching(touched.select(_ORDER)).join(starts, _ORDER)
+            regrouped = lookup(self._edits.matching(touched.select(_ORDER)), starts, _ORDER)
             regrouped = regrouped.where(F.col("source_ts_ms") >= F.col("since_ms"))
             self._sessions.exchange(reopened, sessions_of(regrouped, self._gap_ms), batch)
 
     def _reachable(self, touched: DataFrame) -> DataFrame:
         """The keys of the sessions that had not timed out at their order's earliest new edit."""
-        sessions = self._sessions.matching(touched.select(_ORDER)).join(touched, _ORDER)
+        sessions = lookup(self._sessions.matching(touched.select(_ORDER)), touched, _ORDER)
         open_then = F.col("last_ms") >= F.col("since_ms") - self._gap_ms
         return sessions.where(open_then).select(_ORDER, "first_ms")

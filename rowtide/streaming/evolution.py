@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
 from rowtide.functions import json_values
 from rowtide.layers import bronze
-from rowtide.schemas import REAL, ROW_FIELDS, TEXT, WHOLE
+from rowtide.schemas import ENVELOPE, REAL, ROW_FIELDS, TEXT, WHOLE
 from rowtide.session import cached
 from rowtide.sources import landing
 from rowtide.sources.landing import LandingZone
@@ -72,14 +72,12 @@ class EvolvingBronze:
 
     def start(self, zone: LandingZone, interval: str | None = None) -> StreamingQuery:
         """Load a JSON landing zone as its files arrive."""
-        entries = landing.entries(zone.files(self.table.spark, stream=True))
+        entries = landing.typed_entries(zone.files(self.table.spark, stream=True), ENVELOPE)
         undeclared = F.map_filter(
-            json_values.fields_at("record", "$.after"),
+            json_values.fields_at(json_values.parse_object("text"), "$.after"),
             lambda name, value: ~name.isin(*ROW_FIELDS) & json_values.is_present(value),
         )
-        envelopes = entries.select(
-            *landing.envelope_columns(), "path", "fault", undeclared.alias(_UNDECLARED)
-        )
+        envelopes = entries.select("record.*", "path", "fault", undeclared.alias(_UNDECLARED))
         has_after = F.col("after").isNotNull().alias("has_after")
         rows = bronze.bronze_rows(envelopes, has_after, _UNDECLARED)
         return runner.start(rows, self.table.checkpoint("landing"), self._load, interval)

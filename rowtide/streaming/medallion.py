@@ -11,6 +11,7 @@ from rowtide.layers.warehouse import LAYERS, Warehouse
 from rowtide.operators.expectations import Gate
 from rowtide.sources.landing import LandingZone
 from rowtide.sources.topic import ORDER_LINES
+from rowtide.storage.ledger import Ledger
 from rowtide.storage.replica import Effect, Replica
 from rowtide.storage.table import Table
 from rowtide.storage.versions import Batch
@@ -68,7 +69,8 @@ class Medallion:
 
     With a ``topic`` stream, the flow first writes the changes of ``source_table`` to the landing
     zone. With ``after_only``, bronze reads only each record's new row and all rules apply to every
-    op, so ordinary deletes are dropped; use it to match a system that behaves so.
+    op, so ordinary deletes are dropped; use it to match a system that behaves so. With a
+    ``database``, the catalog gets a view of each layer, which moves on with every batch.
     """
 
     zone: LandingZone
@@ -76,6 +78,7 @@ class Medallion:
     topic: DataFrame | None = None
     source_table: str = ORDER_LINES
     after_only: bool = False
+    database: str | None = None
     bronze_files_per_batch: int | None = None
 
     def run(self) -> None:
@@ -83,12 +86,12 @@ class Medallion:
         self.warehouse.create()
         for start in self._stages():
             start(None).awaitTermination()
-        self.warehouse.gold.refresh()
+        self._update_gold()
 
     def start(self, interval: str) -> list[StreamingQuery]:
         """Start all stages side by side, each looking for new input once per ``interval``."""
         self.warehouse.create()
-        self.warehouse.gold.refresh()
+        self._update_gold()
         return [start(interval) for start in self._stages()]
 
     def run_continuously(self, interval: str) -> None:
@@ -117,7 +120,7 @@ class Medallion:
                 self.warehouse.tables[layer].reset()
                 start(None).awaitTermination()
 
-    def topic_log(self) -> Table:
+    def topic_log(self) -> Ledger:
         """The log of the topic records taken so far and of the route that each took."""
         return relay.topic_log(self.warehouse.spark, f"{self.warehouse.root}/topic_log")
 
@@ -134,7 +137,15 @@ class Medallion:
         return start_bronze(self.zone, self.warehouse.bronze, interval, self.after_only)
 
     def _start_silver_and_gold(self, interval: str | None) -> StreamingQuery:
-        return self._start_silver(interval, self.warehouse.gold.follow)
+        return self._start_silver(interval, self._update_gold)
+
+    def _update_gold(self, effect: Effect | None = None) -> None:
+        if effect:
+            self.warehouse.gold.follow(effect)
+        else:
+            self.warehouse.gold.refresh()
+        if self.database:
+            self.warehouse.publish_views(self.database)
 
     def _start_silver(
         self, interval: str | None, then: Callable[[Effect], object] | None = None

@@ -1,6 +1,6 @@
 """A type 2 history of each line's product and price, repaired when changes arrive late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 from rowtide.functions.clock import utc_time
 from rowtide.layers import silver
 from rowtide.layers.timeline import along_timeline
+from rowtide.operators.joins import lookup
 from rowtide.operators.ordered import following, previous, running_sum
 from rowtide.session import cached
 from rowtide.storage.keyed import KeyedTable
-from rowtide.storage.table import Table
+from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
@@ -24,18 +25,23 @@ _PERIOD = (
 )
 
 
-def price_periods(changes: DataFrame) -> DataFrame:
-    """The runs of each id's changes with one product and price, numbered from 1."""
-    offer = F.when(~silver.ORDER.is_delete(), F.struct("productno", "price"))
-    compared = along_timeline(changes.distinct(), earlier=previous(offer))
-    turns = compared.where(~F.col("earlier").eqNullSafe(offer)).drop("earlier")
+def _offer() -> Column:
+    return F.when(~silver.ORDER.is_delete(), F.struct("productno", "price"))
+
+
+def _turns(changes: DataFrame) -> DataFrame:
+    """The distinct changes that start or end a run of one product and price."""
+    compared = along_timeline(changes, earlier=previous(_offer()))
+    return compared.where(~F.col("earlier").eqNullSafe(_offer())).drop("earlier")
+
+
+def _periods(turns: DataFrame) -> DataFrame:
+    """The runs between an id's turns, numbered from 1."""
+    opens = _offer().isNotNull()
     periods = along_timeline(
-        turns,
-        sized_by=changes,
-        period_no=running_sum(offer.isNotNull().cast("bigint")),
-        to_ms=following("source_ts_ms"),
+        turns, period_no=running_sum(opens.cast("bigint")), to_ms=following("source_ts_ms")
     )
-    return periods.where(offer.isNotNull()).select(
+    return periods.where(opens).select(
         "id", "period_no", "productno", "price", F.col("source_ts_ms").alias("from_ms"), "to_ms"
     )
 
@@ -49,7 +55,7 @@ class PriceHistory:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._changes = Table(spark, f"{root}/changes", _POINT, range_by="id")
+        self._changes = Ledger(spark, f"{root}/changes", _POINT, range_by="id")
         self._periods = KeyedTable(
             spark, f"{root}/periods", _PERIOD, ["id", "period_no"], range_by="id"
         )
@@ -72,19 +78,26 @@ class PriceHistory:
         if self._periods.current().includes(batch):
             return
         touched = changes.groupBy("id").agg(F.min("source_ts_ms").alias("since_ms"))
-        with cached(touched), cached(self._resume_points(touched)) as resume:
-            since = self._changes.matching(touched.select("id")).join(touched, "id")
-            since = since.where(F.col("source_ts_ms") >= F.col("since_ms")).drop("since_ms")
-            # The period that was running stands in for all the changes that it began with.
-            running = resume.where(F.col("running").isNotNull()).select("id", "running.*")
-            with cached(since.unionByName(running, allowMissingColumns=True)) as replayed:
-                redrawn = price_periods(replayed).join(resume.select("id", "closed"), "id", "left")
-                numbered = F.col("period_no") + F.zeroifnull("closed")
-                self._periods.upsert(redrawn.withColumn("period_no", numbered), batch)
+        with (
+            cached(touched),
+            cached(self._resume_points(touched)) as resume,
+            cached(self._changes_to_replay(touched, resume)) as replayed,
+            cached(_turns(replayed)) as turns,
+        ):
+            redrawn = lookup(_periods(turns), resume.select("id", "closed"), "id", "left")
+            numbered = F.col("period_no") + F.zeroifnull("closed")
+            self._periods.upsert(redrawn.withColumn("period_no", numbered), batch, size=turns.count())
+
+    def _changes_to_replay(self, touched: DataFrame, resume: DataFrame) -> DataFrame:
+        """Each id's changes since the batch's earliest; the running period stands for the rest."""
+        changes = lookup(self._changes.matching(touched.select("id")), touched, "id")
+        since = changes.where(F.col("source_ts_ms") >= F.col("since_ms")).drop("since_ms")
+        running = resume.where(F.col("running").isNotNull()).select("id", "running.*")
+        return since.unionByName(running, allowMissingColumns=True).distinct()
 
     def _resume_points(self, touched: DataFrame) -> DataFrame:
         """Per id, the number of periods ``closed`` before the batch, and the one then ``running``."""
-        earlier = self._periods.matching(touched.select("id")).join(touched, "id")
+        earlier = lookup(self._periods.matching(touched.select("id")), touched, "id")
         earlier = earlier.where(F.col("from_ms") < F.col("since_ms"))
         closed = F.coalesce(F.col("to_ms") < F.col("since_ms"), F.lit(False))
         start = F.struct(F.col("from_ms").alias("source_ts_ms"), "productno", "price")

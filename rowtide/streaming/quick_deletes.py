@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.functions.clock import DAY_MS, floor_to, utc_time
 from rowtide.layers import silver
 from rowtide.session import cached
-from rowtide.storage.table import Table
+from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
@@ -25,8 +25,8 @@ class QuickDeletes:
 
     def __init__(self, spark: SparkSession, root: str, within_ms: int = DAY_MS):
         mark = "id bigint, slot bigint, op string, source_ts_ms bigint"
-        self._marks = Table(spark, f"{root}/marks-{within_ms}", mark, range_by="slot")
-        self.table = Table(spark, f"{root}/pairs-{within_ms}", _PAIR)
+        self._marks = Ledger(spark, f"{root}/marks-{within_ms}", mark, range_by="slot")
+        self.table = Ledger(spark, f"{root}/pairs-{within_ms}", _PAIR)
         self._within_ms = within_ms
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -10,16 +10,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rowtide.functions import json_values
 from rowtide.functions.clock import iso_text, utc_time
 from rowtide.functions.columns import any_of
-from rowtide.schemas import TOPIC_RECORD
+from rowtide.schemas import ENVELOPE, TOPIC_RECORD
 from rowtide.session import cached
-from rowtide.sources import landing, topic
+from rowtide.sources import topic
 from rowtide.sources.landing import LandingZone
 from rowtide.storage.files import Folder
-from rowtide.storage.table import Table
+from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
@@ -29,15 +30,15 @@ RECORDS_PER_JSON_FILE = 50_000
 _LOG = "topic string, partition_id bigint, log_offset bigint, route string, source_table string"
 
 
-def topic_log(spark: SparkSession, path: str) -> Table:
+def topic_log(spark: SparkSession, path: str) -> Ledger:
     """The log of one job's topic records: their position, route and source table."""
-    return Table(spark, path, _LOG, range_by="log_offset")
+    return Ledger(spark, path, _LOG, range_by="log_offset")
 
 
 def start_landing(
     records: DataFrame,
     zone: LandingZone,
-    log: Table,
+    log: Ledger,
     source_table: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -51,26 +52,27 @@ def start_landing(
         "PartitionId": F.col("partition_id"),
         "EventEnqueuedUtcTime": iso_text("enqueued_at"),
     }
-    typed = landing.envelope_columns() if zone.file_format == "parquet" else None
+    typed = zone.file_format == "parquet"
 
     def land(fresh: DataFrame, batch: Batch) -> None:
         landed = fresh.where(lands)
         if typed:
-            rows = landed.select(*typed, "partition_id", "enqueued_at").withColumns(added)
+            rows = landed.select("record.*", "partition_id", "enqueued_at").withColumns(added)
             writer = rows.drop("partition_id", "enqueued_at").write.format("parquet")
         else:
             lines = landed.select(_json_line(added))
             writer = lines.write.format("text").option("maxRecordsPerFile", RECORDS_PER_JSON_FILE)
         _write_once(Folder(log.spark, zone.folder), batch, writer.save)
 
-    return _start(records, log, [source_table or topic.ORDER_LINES], land, interval)
+    schema = ENVELOPE if typed else topic.ORIGIN
+    return _start(records, schema, log, [source_table or topic.ORDER_LINES], land, interval)
 
 
 def start_routing(
     records: DataFrame,
     included: Sequence[str],
     folder: str,
-    log: Table,
+    log: Ledger,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Write the records of each included source table to ``<folder>/<source table>``."""
@@ -81,12 +83,13 @@ def start_routing(
             writer = rows.select(TOPIC_RECORD.names).write
             _write_once(Folder(log.spark, f"{folder}/{table}"), batch, writer.parquet)
 
-    return _start(records, log, included, split, interval)
+    return _start(records, topic.ORIGIN, log, included, split, interval)
 
 
 def _start(
     records: DataFrame,
-    log: Table,
+    schema: StructType,
+    log: Ledger,
     included: Sequence[str],
     deliver: Callable[[DataFrame, Batch], None],
     interval: str | None,
@@ -96,7 +99,7 @@ def _start(
             return
         unseen = log.unseen(batch_records, topic.POSITION, near=topic.POSITION)
         # The log is written last: after a stop in between, the same records are unseen again.
-        with cached(topic.routed(unseen, included)) as fresh:
+        with cached(topic.routed(topic.decoded(unseen, schema), included)) as fresh:
             deliver(fresh, batch)
             log.append(fresh, batch, topic.route_counts())
 
@@ -114,9 +117,11 @@ def _write_once(folder: Folder, batch: Batch, save: Callable[[str], None]) -> No
 
 def _json_line(added: dict[str, Column]) -> Column:
     """The value's own text with the ``added`` fields, so unknown fields and misfits survive."""
-    clashes = any_of(json_values.value_at("record", f"$.{name}").isNotNull() for name in added)
-    others = F.map_filter(json_values.fields_at("record"), lambda name, _: ~name.isin(*added))
-    value = F.when(clashes, F.to_json(others)).otherwise(F.col("record_value"))
+    value = F.col("record_value")
+    fields = json_values.fields_at(json_values.parse_object(value))
+    others = F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(*added)))
+    may_clash = any_of(value.contains(f'"{name}"') for name in added)
+    value = F.coalesce(F.when(may_clash, others), value)
     # Valid JSON has line breaks and tabs only between its tokens.
     value = F.trim(F.regexp_replace(value, r"[\r\n\t]", " "))
     own_fields = F.ltrim(F.substr(value, F.lit(2)))

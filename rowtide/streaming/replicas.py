@@ -6,17 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType, VariantType
 
 from rowtide.functions.columns import filled
-from rowtide.functions.json_values import conform, is_present, value_at
+from rowtide.functions.json_values import is_present
 from rowtide.operators.changes import ChangeOrder
-from rowtide.schemas import OPERATIONS, TEXT, WHOLE
+from rowtide.schemas import OPERATIONS, SOURCE, TEXT
 from rowtide.session import cached
 from rowtide.sources import topic
 from rowtide.storage.replica import Replica
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
+_RECORD = StructType().add("op", TEXT).add("source", SOURCE).add("after", VariantType())
 _ORDER = ChangeOrder(("record_key",), ("source_ts_ms", "lsn"), delete_when="op = 'd'")
 
 # The position comes before the payload, so that it settles ties.
@@ -48,14 +50,14 @@ class TableReplicas:
         return reduce(DataFrame.unionByName, tables)
 
     def _changes(self, records: DataFrame) -> DataFrame:
-        after = value_at("record", "$.after")
-        changes = topic.parsed(records.where(filled("record_key"))).select(
+        after = F.col("record.after")
+        changes = topic.decoded(records.where(filled("record_key")), _RECORD).select(
             *topic.POSITION,
             "record_key",
             topic.source_table().alias("source_table"),
-            conform("record", "$.op", TEXT).alias("op"),
-            conform("record", "$.source.ts_ms", WHOLE).alias("source_ts_ms"),
-            conform("record", "$.source.lsn", WHOLE).alias("lsn"),
+            "record.op",
+            F.col("record.source.ts_ms").alias("source_ts_ms"),
+            "record.source.lsn",
             F.when(is_present(after), F.to_json(after)).alias("row_json"),
         )
         included = F.col("source_table").isin(*self.replicas)
