@@ -37,6 +37,12 @@ def utc_day(ms: Column | str) -> Column:
     return utc_time(ms).cast("date")
 
 
+def epoch_seconds(time: Column | str) -> Column:
+    """A UTC ``timestamp_ntz`` as whole seconds since 1970."""
+    clock = 3600 * F.hour(time) + 60 * F.minute(time) + F.second(time)
+    return F.unix_date(as_column(time).cast("date")).cast("bigint") * (DAY_MS // 1000) + clock
+
+
 def parse_iso_ms(text: Column | str) -> Column:
     """ISO-8601 text as epoch milliseconds, null if unreadable. Text without a zone is UTC."""
     text = as_column(text)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.clock import utc_time
+from rowtide.operators.tally import Tally
 from rowtide.schemas import BRONZE, ROW_FIELDS, TEXT, WHOLE, commented
-from rowtide.session import cached
 from rowtide.sources import landing
 from rowtide.sources.landing import LandingZone
 from rowtide.storage.table import Table
@@ -73,23 +73,14 @@ def as_declared(rows: DataFrame, *extra: str) -> DataFrame:
 def load(table: Table, rows: DataFrame, batch: Batch | None = None) -> Version:
     """Append bronze rows. Rows that stand for a fault are counted in the commit instead."""
     if "fault" not in rows.columns:
-        return table.append(rows, batch, {"read": F.count("*"), "dropped": 0})
-    with cached(rows):
-        return load_cached(table, rows, batch)
-
-
-def load_cached(table: Table, rows: DataFrame, batch: Batch | None = None) -> Version:
-    """``load`` for rows that have a ``fault`` column and are cheap to read twice."""
-    counts = rows.agg(
-        F.count("*").alias("read"),
-        F.count("fault").alias("dropped"),
-        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in landing.FAULTS),
-    )
-    return table.append(rows.where(F.col("fault").isNull()), batch, counts.first().asDict())
+        return table.append(rows, batch, measures={"read": F.count("*"), "dropped": F.lit(0)})
+    faults = {fault: F.count_if(F.col("fault") == fault) for fault in landing.FAULTS}
+    tally = Tally(rows, {"read": F.count("*"), "dropped": F.count("fault"), **faults})
+    return table.append(tally.rows.where(F.col("fault").isNull()), batch, tally=tally)
 
 
 def backfill(table: Table, zone: LandingZone, after_only: bool = False) -> Version:
-    """Load a whole landing folder in one commit, leaving out files whose rows bronze already has."""
+    """Load a whole landing folder in one commit, leaving out the files that bronze already has."""
     loaded = table.read().select("path").distinct()
     if zone.file_format == "json":
         new_files = zone.files(table.spark).join(loaded, "path", "left_anti")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.money import VALUE, checked_sum, line_value
+from rowtide.operators.tally import Tally
 from rowtide.schemas import GOLD, WHOLE, commented
-from rowtide.storage.replica import Effect, Replica
+from rowtide.storage.replica import Replica
 from rowtide.storage.table import RESET_ALLOWED, Table
 from rowtide.storage.versions import Batch, Version
 
@@ -51,7 +52,7 @@ class SalesReport:
     """The stored report on one silver replica. Each update replaces it as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, silver: Replica):
-        self.table = Table(spark, path, STORED, range_by="productno", properties=_PROPERTIES)
+        self.table = Table(spark, path, STORED, sort_by="productno", properties=_PROPERTIES)
         self._silver = silver
 
     def read(self, *extra: str) -> DataFrame:
@@ -60,32 +61,29 @@ class SalesReport:
 
     def refresh(self) -> Version:
         """Recompute the report from all of silver, unless it already reflects silver."""
-        silver_version, base = self._silver.table.current(), self.table.current()
-        reflects = Batch(_SILVER, silver_version.number)
-        if base.includes(reflects):
-            return base
+        silver_version = self._silver.table.current()
         lines = self._silver.read(silver_version)
-        counts = {"read": F.zeroifnull(F.sum("line_count"))}
-        return self.table.replace(product_sales(lines), reflects, counts, base)
+        return self.table.replace(
+            product_sales(lines),
+            Batch(_SILVER, silver_version.number),
+            measures={"read": F.zeroifnull(F.sum("line_count"))},
+        )
 
-    def follow(self, effect: Effect) -> Version:
-        """Correct the stored totals by one merge's effect, without reading silver.
+    def update(self) -> Version:
+        """Correct the stored totals by the lines that came and went since they were written.
 
-        If silver has also changed in some other way, as by a rebuild, the report is recomputed.
+        The report notes which version of silver it reflects, so nothing counts twice and nothing
+        is missed after a stop. If there is no report yet or silver was rebuilt, it is recomputed.
         """
-        base = self.table.current()
-        if not self._is_just_before(effect.version, base):
+        silver_version, base = self._silver.table.current(), self.table.current()
+        reflects = Batch(_SILVER, silver_version.number)
+        if base.includes(reflects):
+            return base
+        changes = self._silver.changes_between(base.progress.get(_SILVER, 0), silver_version)
+        if changes is None or not base.parts:
             return self.refresh()
-        corrections = _contributions(effect.rows)
+        tally = Tally(changes, {"read": F.count("*")})
+        corrections = _contributions(tally.rows)
         stored = self.table.read(base).select(corrections.columns)
-        totals = _totals(stored.unionByName(corrections))
-        counts = {"read": effect.version.counts["upserted"] + effect.version.counts["deleted"]}
-        return self.table.replace(totals, Batch(_SILVER, effect.version.number), counts, base)
-
-    def _is_just_before(self, silver_version: Version, base: Version) -> bool:
-        """Whether the rows that ``base`` reflects are those that ``silver_version`` changed."""
-        reflected = base.progress.get(_SILVER, 0)
-        between = map(self._silver.table.version, range(reflected + 1, silver_version.number))
-        return reflected < silver_version.number and all(
-            version.operation in ("create", "compact") for version in between
-        )
+        totals = _totals(corrections.unionByName(stored))
+        return self.table.replace(totals, reflects, base, tally=tally)

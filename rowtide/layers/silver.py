@@ -1,7 +1,5 @@
 """Silver: the replica of the source's order-line table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from rowtide.layers import bronze, quality
 from rowtide.operators.changes import ChangeOrder, apply_changes
 from rowtide.operators.expectations import Gate
 from rowtide.schemas import ROW, SILVER, TEXT, WHOLE, commented
-from rowtide.storage.replica import Effect, Replica
+from rowtide.storage.replica import Replica
+from rowtide.storage.table import casts
 from rowtide.storage.versions import Batch, Version
 
 ORDER = ChangeOrder(keys=("id",), sequence_by=("source_ts_ms", "lsn"), delete_when="op = 'd'")
@@ -28,7 +27,7 @@ PROPERTIES = {
 def silver_replica(spark: SparkSession, path: str) -> Replica:
     """The stored silver table at a path, partitioned by country."""
     return Replica(
-        spark, path, CHANGE, ORDER, partition_by="country", range_by="id", properties=PROPERTIES
+        spark, path, CHANGE, ORDER, partition_by="country", sort_by="id", properties=PROPERTIES
     )
 
 
@@ -53,17 +52,12 @@ def as_declared(rows: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def merge(
-    replica: Replica,
-    rows: DataFrame,
-    batch: Batch | None = None,
-    gate: Gate = quality.VALID_CHANGE,
-    then: Callable[[Effect], object] | None = None,
+    replica: Replica, rows: DataFrame, batch: Batch | None = None, gate: Gate = quality.VALID_CHANGE
 ) -> Version:
     """Merge flattened or bronze rows that pass the gate; the commit counts those that do not."""
-    changes = gate.keep(rows).selectExpr(
-        *(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in CHANGE)
-    )
-    return replica.merge(changes, batch, gate.count(rows), then)
+    tally = gate.tally(rows)
+    changes = gate.keep(tally.rows).selectExpr(*casts(CHANGE.names, CHANGE))
+    return replica.merge(changes, batch, tally)
 
 
 def seed(replica: Replica, export: DataFrame, exported_ms: int) -> Version:

@@ -66,16 +66,19 @@ class Warehouse:
             published[layer] = catalog.register(table, database, name, _DECLARED[layer])
         return published
 
-    def publish_views(self, database: str) -> None:
+    def publish_views(self, database: str, layers: Sequence[str] = LAYERS) -> dict[str, str]:
         """Register the layers as views of their current versions, cheaply enough for every batch.
 
         Unlike the tables of ``publish``, views do not tell the catalog how they are partitioned.
         """
         catalog.create_database(self.spark, database, f"{self.root}/_catalog")
-        for layer, table in self.tables.items():
-            visible = f"({silver.ORDER.delete_when}) IS NOT TRUE" if layer == "silver" else "true"
-            name = getattr(self.names, layer)
-            catalog.register_view(table, database, name, _DECLARED[layer], visible)
+        sources = {**self.tables, "silver": self.silver}
+        return {
+            layer: catalog.register_view(
+                sources[layer], database, getattr(self.names, layer), _DECLARED[layer]
+            )
+            for layer in layers
+        }
 
     def row_counts(self) -> DataFrame:
         """The number of visible ``rows`` in each ``layer`` as it is now."""
@@ -111,5 +114,6 @@ class Warehouse:
             self.spark, path, SILVER, partition_by="country", properties=silver.PROPERTIES
         )
         version = self.silver.table.current()
-        export.replace(silver.as_declared(self.silver.read(version)), Batch("silver", version.number))
+        rows = silver.as_declared(self.silver.read(version))
+        export.replace(rows, Batch("silver", version.number))
         return export

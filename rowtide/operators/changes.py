@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DELETED = "_deleted"
 
+_PLACE = "_place"
+
 
 @dataclass(frozen=True)
 class ChangeOrder:
@@ -24,14 +26,22 @@ class ChangeOrder:
     sequence_by: tuple[str, ...]
     delete_when: str = "false"
 
+    @property
+    def is_delete_sql(self) -> str:
+        """``is_delete`` as SQL."""
+        return f"(({self.delete_when}) IS TRUE)"
+
     def is_delete(self) -> Column:
         """Whether a change removes its key."""
-        return F.coalesce(F.expr(self.delete_when), F.lit(False))
+        return F.expr(self.is_delete_sql)
+
+    def tie_breakers(self, columns: Sequence[str]) -> list[str]:
+        """The columns that are neither key nor sequence."""
+        return [name for name in columns if name not in (*self.keys, *self.sequence_by)]
 
     def sort_columns(self, columns: Sequence[str]) -> list[Column | str]:
         """What sorts a key's changes: the sequence, the ``_deleted`` flag, then all the rest."""
-        rest = [name for name in columns if name not in (*self.keys, *self.sequence_by)]
-        return [*self.sequence_by, self.is_delete().alias(DELETED), *rest]
+        return [*self.sequence_by, self.is_delete().alias(DELETED), *self.tie_breakers(columns)]
 
     def ranked(self, columns: Sequence[str]) -> Column:
         """A change without its key, packed into a struct that compares in the order of changes."""
@@ -45,11 +55,12 @@ class ChangeOrder:
 def latest_changes(changes: DataFrame, order: ChangeOrder) -> DataFrame:
     """Keep the last change of every key, deletes included.
 
-    This is an aggregate, so every task reduces its own rows first and a key that holds most of
-    the log sends only one row per task into the shuffle.
+    Spark applies the limit of one row per key in every task before the shuffle (the plan shows a
+    partial ``WindowGroupLimit``), so a key that holds most of the log sends one row per task.
     """
-    latest = changes.groupBy(*order.keys).agg(F.max(order.ranked(changes.columns)).alias("_last"))
-    return latest.select(order.unpacked(F.col("_last"), changes.columns))
+    newest_first = [F.desc(column) for column in order.sort_columns(changes.columns)]
+    place = F.row_number().over(Window.partitionBy(*order.keys).orderBy(*newest_first))
+    return changes.withColumn(_PLACE, place).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
 def apply_changes(
@@ -60,7 +71,7 @@ def apply_changes(
 
 
 def last_and_last_where(changes: DataFrame, order: ChangeOrder, condition: Column) -> DataFrame:
-    """Per key, its ``last`` change and the ``last_where`` the condition holds, as ranked structs."""
+    """Per key, as ranked structs, its ``last`` change and the ``last_where`` a condition holds."""
     ranked = order.ranked(changes.columns)
     return changes.groupBy(*order.keys).agg(
         F.max(ranked).alias("last"), F.max(F.when(condition, ranked)).alias("last_where")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import names_where
+from rowtide.operators.tally import Tally
 
 
 @dataclass(frozen=True)
@@ -62,14 +63,10 @@ class Gate:
         totals = rows.groupBy(*by).agg(F.array(*results).alias("results"))
         return totals.select(*by, F.inline("results"))
 
-    def count(self, rows: DataFrame) -> dict[str, int]:
-        """Count the rows ``read`` and ``dropped``, and the violations under each rule's name."""
-        totals = rows.agg(
-            F.count("*").alias("read"),
-            F.count_if(~self.passes()).alias("dropped"),
-            *(F.count_if(rule.fails()).alias(rule.name) for rule in self.rules),
-        )
-        return totals.first().asDict()
+    def tally(self, rows: DataFrame) -> Tally:
+        """Count in passing the rows ``read`` and ``dropped``, and each rule's violations."""
+        totals = {"read": F.count("*"), "dropped": F.count_if(~self.passes())}
+        return Tally(rows, totals | {rule.name: F.count_if(rule.fails()) for rule in self.rules})
 
     def _satisfied_sql(self) -> str:
         return " AND ".join(rule.satisfied_sql for rule in self.rules) or "true"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rowtide.layers import bronze
 from rowtide.layers.warehouse import LAYERS, Warehouse
 from rowtide.plans.results import new_warehouse
-from rowtide.schemas import GOLD, SILVER
 from rowtide.session import new_workspace
 from rowtide.sources.archive import Archive
 from rowtide.sources.landing import LandingZone
@@ -38,8 +37,7 @@ def _land(envelopes: DataFrame, flow: Medallion) -> None:
 def medallion_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow from the JSON landing files to the gold report until the files are used up."""
     warehouse = new_warehouse(spark)
-    with Archive(spark, data_dir).json_landing() as zone:
-        Medallion(zone, warehouse).run()
+    Medallion(Archive(spark, data_dir).json_landing(), warehouse).run()
     return warehouse.gold.read()
 
 
@@ -92,8 +90,8 @@ def medallion_run_log(spark: SparkSession, data_dir: str, day: str = INTERRUPTED
     return flow.warehouse.run_log()
 
 
-def _published(spark: SparkSession, data_dir: str, *layers: str) -> dict[str, str]:
-    """Build the layers in one batch, register them in a new database and return their names."""
+def _built(spark: SparkSession, data_dir: str, *layers: str) -> Warehouse:
+    """Build silver, and any of bronze and gold that are named, in one batch."""
     envelopes = Archive(spark, data_dir).envelopes()
     warehouse = new_warehouse(spark)
     if "bronze" in layers:
@@ -101,21 +99,28 @@ def _published(spark: SparkSession, data_dir: str, *layers: str) -> dict[str, st
     warehouse.merge_log(envelopes)
     if "gold" in layers:
         warehouse.gold.refresh()
-    return warehouse.publish(f"shop_{uuid.uuid4().hex}", layers)
+    return warehouse
+
+
+def _new_database() -> str:
+    return f"shop_{uuid.uuid4().hex}"
+
+
+def _catalogued(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+    names = _built(spark, data_dir, layer).publish_views(_new_database(), [layer])
+    return spark.table(names[layer])
 
 
 def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the three layers in the catalog and read back their columns, comments and tags."""
-    return catalog.describe(spark, _published(spark, data_dir, *LAYERS))
+    return catalog.describe(spark, _built(spark, data_dir, *LAYERS).publish(_new_database()))
 
 
 def silver_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the catalogued silver table's rows with the smallest ids."""
-    table = spark.table(_published(spark, data_dir, "silver")["silver"])
-    return table.select(SILVER.names).orderBy(F.col("id").cast("bigint")).limit(rows)
+    return _catalogued(spark, data_dir, "silver").orderBy(F.col("id").cast("bigint")).limit(rows)
 
 
 def gold_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the catalogued gold report's rows with the smallest product numbers."""
-    table = spark.table(_published(spark, data_dir, "gold")["gold"])
-    return table.select(GOLD.names).orderBy("productno").limit(rows)
+    return _catalogued(spark, data_dir, "gold").orderBy("productno").limit(rows)

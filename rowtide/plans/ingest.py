@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.layers import bronze
 from rowtide.schemas import BRONZE
 from rowtide.session import new_workspace
-from rowtide.sources.archive import Archive
+from rowtide.sources.archive import SEVERAL_BATCHES, Archive
 from rowtide.sources.landing import LandingZone
 from rowtide.storage.table import Table
 from rowtide.streaming.evolution import EvolvingBronze
@@ -25,8 +25,8 @@ def _streamed_bronze(spark: SparkSession, zone: LandingZone) -> Table:
 
 def bronze_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON landing files into bronze, counting what is not a record."""
-    with Archive(spark, data_dir).json_landing() as zone:
-        return bronze.as_declared(_streamed_bronze(spark, zone).read())
+    table = _streamed_bronze(spark, Archive(spark, data_dir).json_landing())
+    return bronze.as_declared(table.read())
 
 
 def bronze_ingest_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,7 @@ def bronze_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole JSON landing folder in one batch, noting each row's file for safe reruns."""
     table = _new_bronze(spark)
-    with Archive(spark, data_dir).json_landing() as zone:
-        bronze.backfill(table, zone)
+    bronze.backfill(table, Archive(spark, data_dir).json_landing())
     return bronze.as_declared(table.read(), "path")
 
 
@@ -61,7 +60,7 @@ def bronze_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the small files of a streamed bronze table, and compare each country before and after."""
-    table = _streamed_bronze(spark, Archive(spark, data_dir).parquet_landing())
+    table = _streamed_bronze(spark, Archive(spark, data_dir).parquet_landing(SEVERAL_BATCHES))
     before = table.current()
     after = table.compact()
     return bronze.compaction_report(table.read(before), table.read(after))
@@ -70,8 +69,7 @@ def bronze_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON files into a bronze table that learns new columns, and show three of them."""
     evolving = EvolvingBronze(spark, new_workspace(spark, "bronze"))
-    with Archive(spark, data_dir).json_landing() as zone:
-        evolving.start(zone).awaitTermination()
+    evolving.start(Archive(spark, data_dir).json_landing(SEVERAL_BATCHES)).awaitTermination()
     shown = {"discount": "double", "channel": "string", "giftwrap": "boolean"}
     rows = evolving.table.read().where(F.col("has_after"))
     rows = rows.withColumns({name: evolving.column(name, kind) for name, kind in shown.items()})

@@ -17,7 +17,7 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def expectation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bronze rows that the gate drops, with the names of all the rules they broke."""
     dropped = VALID_CHANGE.quarantine(bronze.bronze_rows(Archive(spark, data_dir).envelopes()))
-    return bronze.as_declared(stored(dropped, "quarantine"), "failed_rules")
+    return bronze.as_declared(stored(dropped.hint("rebalance"), "quarantine"), "failed_rules")
 
 
 def layer_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:

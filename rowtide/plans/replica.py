@@ -78,7 +78,7 @@ def silver_tombstone_purge(spark: SparkSession, data_dir: str, retention_days: i
 def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last change of each id, deletes as tombstones, for replicas to rebuild from."""
     log = history.compacted_log(Archive(spark, data_dir).envelopes())
-    return stored(log, "compacted_log", range_by="id")
+    return stored(log, "compacted_log", sort_by="id")
 
 
 def silver_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Where jobs keep what they write."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowtide.layers.warehouse import Warehouse
 from rowtide.session import new_workspace
-from rowtide.storage.table import Counts, Table
+from rowtide.storage.table import Table
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -12,8 +14,10 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_workspace(spark, "warehouse"))
 
 
-def stored(rows: DataFrame, name: str, counts: Counts | None = None, **layout) -> DataFrame:
+def stored(
+    rows: DataFrame, name: str, measures: Mapping[str, Column] | None = None, **layout
+) -> DataFrame:
     """Write rows as a table in a new workspace and return them as read back."""
     spark = rows.sparkSession
     table = Table(spark, new_workspace(spark, name), rows.schema, **layout)
-    return table.read(table.replace(rows, counts=counts))
+    return table.read(table.replace(rows, measures=measures))

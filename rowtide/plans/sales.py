@@ -25,7 +25,7 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sales report current from each streamed batch's effect on silver alone."""
     warehouse = new_warehouse(spark)
     changes = bronze.flatten(Archive(spark, data_dir).envelope_stream())
-    start_silver(changes, warehouse.silver, then=warehouse.gold.follow).awaitTermination()
+    start_silver(changes, warehouse.silver, then=warehouse.gold.update).awaitTermination()
     return warehouse.gold.read("line_count")
 
 

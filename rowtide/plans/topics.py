@@ -7,7 +7,7 @@ from rowtide.layers import bronze
 from rowtide.plans.results import stored
 from rowtide.reports import topics
 from rowtide.session import new_workspace
-from rowtide.sources.archive import Archive
+from rowtide.sources.archive import SEVERAL_BATCHES, Archive
 from rowtide.sources.landing import LandingZone
 from rowtide.sources.topic import ORDER_LINES, ORDER_LINES_TOPIC, STOCK_LEVELS
 from rowtide.streaming import relay
@@ -43,7 +43,7 @@ def multi_table_replicas(
 ) -> DataFrame:
     """Replicate each included table from the mixed stream by message key, rows kept as JSON."""
     replicas = TableReplicas(spark, new_workspace(spark, "replicas"), included)
-    replicas.start(Archive(spark, data_dir).topic_stream()).awaitTermination()
+    replicas.start(Archive(spark, data_dir).topic_stream(SEVERAL_BATCHES)).awaitTermination()
     return replicas.read().select(
         "source_table", "record_key", "op", "source_ts_ms", "partition_id", "log_offset", "row_json"
     )

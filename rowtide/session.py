@@ -7,18 +7,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.storage.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Left at its default, Spark starts one task per file just to list the files of a batch.
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Results never depend on these settings; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
-    LISTING_TASKS: "64",
-    "spark.sql.adaptive.enabled": "true",
+_RECOMMENDED = {
+    # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch is often a few megabytes, and should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Listing a table's few dozen country folders is not worth a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+}
+# Left at its default, Spark starts one task per file just to list the files of a batch.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 8
+
+# These can only be chosen when a session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Lets successive streams and batches share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -29,20 +42,17 @@ def build_session(
     builder = SparkSession.builder.appName("rowtide")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    tune(spark)
+    return spark
 
 
-@contextmanager
-def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Use a setting for the length of a ``with`` block, unless the session has chosen its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+def tune(spark: SparkSession) -> None:
+    """Fill in the recommended settings that a running session has not chosen for itself."""
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    for name, value in {**_RECOMMENDED, _LISTING_TASKS: str(listing_tasks)}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,10 +76,24 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so lost executors cost no rework."""
-    folder = new_workspace(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Write ``rows`` to the shared folder and read them back, so lost executors cost no rework.
+
+    Spark then also knows their size, and broadcasts them in a join only if they are small.
+    """
+    return _written(rows, new_workspace(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cut_lineage`` for the length of a ``with`` block, so that a stream leaves nothing behind."""
+    folder = Folder(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/rowtide")
+    with folder.staging() as staged:
+        yield _written(rows, f"{folder.path}/{staged}/rows")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

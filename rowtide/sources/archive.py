@@ -2,8 +2,6 @@
 
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.schemas import ENVELOPE, ROW, TOPIC_RECORD
-from rowtide.session import LISTING_TASKS, default_setting, new_workspace
-from rowtide.sources.file_stream import file_stream
+from rowtide.session import new_workspace, tune
+from rowtide.sources.file_stream import as_glob, file_stream
 from rowtide.sources.landing import LandingZone
 from rowtide.storage.files import Folder
 
-REPLAY_BATCHES = 3
+# A replay that is to show a job carrying its state from batch to batch asks for this many.
+SEVERAL_BATCHES = 3
 
 _MAX_FILES_PER_BATCH = 10_000
 _MIN_FILES_PER_BATCH = 2
@@ -27,11 +26,17 @@ _LANDING_FILE = "path string, modified_at timestamp_ntz, content string"
 
 @dataclass(frozen=True)
 class Archive:
-    """The tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
+    """The tables of a data folder, each a Parquet file or folder called ``<name>.parquet``.
+
+    The replays take the least number of ``batches`` in which a stream is to get the rows.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
@@ -58,34 +63,34 @@ class Archive:
         """The full export before the latest one."""
         return self._read("source_dump_prior", ROW)
 
-    def parquet_landing(self, batches: int = REPLAY_BATCHES) -> LandingZone:
-        """The archived envelopes as a landing zone that a stream takes in several batches."""
-        rows, path = self.envelopes(), self._path("change_envelopes")
-        folder, files = _in_several_files(rows, path, batches)
-        return LandingZone(folder, "parquet", _files_per_batch(files, batches))
+    def parquet_landing(self, batches: int = 1) -> LandingZone:
+        """The archived envelopes as a landing zone."""
+        path, files = _replayable(self.envelopes(), self._path("change_envelopes"), batches)
+        return LandingZone(path, "parquet", _files_per_batch(files, batches))
 
-    def envelope_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """The archived envelopes as a stream of several batches."""
+    def envelope_stream(self, batches: int = SEVERAL_BATCHES) -> DataFrame:
+        """The archived envelopes as a stream."""
         return self.parquet_landing(batches).envelopes(self.spark, stream=True)
 
-    @contextmanager
-    def json_landing(self, batches: int = REPLAY_BATCHES) -> Iterator[LandingZone]:
-        """Restore the archived JSON files to a new landing zone, to be read inside the block."""
+    def json_landing(self, batches: int = 1) -> LandingZone:
+        """Restore the archived JSON files to a new landing zone."""
         folder = new_workspace(self.spark, "landing")
         files = restore_files(self.landing_files(), folder)
-        with default_setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            yield LandingZone(folder, "json", _files_per_batch(files, batches))
+        return LandingZone(folder, "json", _files_per_batch(files, batches))
 
-    def topic_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """The archived topic records as a stream of several batches."""
-        rows, path = self.topic_records(), self._path("topic_records")
-        folder, files = _in_several_files(rows, path, batches)
+    def topic_stream(self, batches: int = 1) -> DataFrame:
+        """The archived topic records as a stream."""
+        path, files = _replayable(self.topic_records(), self._path("topic_records"), batches)
         reader = file_stream(self.spark, TOPIC_RECORD, _files_per_batch(files, batches))
-        return reader.parquet(folder)
+        return reader.parquet(as_glob(path))
 
 
 def _files_per_batch(files: int, batches: int) -> int:
-    return min(max(math.ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
+    """The most files per batch that still give the wanted number of batches."""
+    most = math.ceil(files / batches)
+    if most * (batches - 1) >= files:
+        most -= 1
+    return min(max(most, 1), _MAX_FILES_PER_BATCH)
 
 
 def _spread(rows: DataFrame) -> DataFrame:
@@ -94,14 +99,14 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
-def _in_several_files(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
-    """A folder that has the rows in at least ``batches`` files, and the number of those files.
+def _replayable(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
+    """A path that has the rows in at least ``batches`` files, and the number of those files.
 
-    An archive that already has enough files is streamed where it lies. Any other is copied into
-    smaller files, which are dated so that a stream takes them in the archive's order.
+    An archive that has enough files is streamed where it lies. Any other is copied into smaller
+    files, which are dated so that a stream takes them in the archive's order.
     """
     spark = rows.sparkSession
-    if (files := len(rows.inputFiles())) >= max(batches, 2):
+    if (files := len(rows.inputFiles())) >= batches:
         return path, files
     rows_per_file = min(math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH)), _MAX_FILE_ROWS)
     staged = Folder(spark, new_workspace(spark, "replay"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from rowtide.functions import json_values
 from rowtide.functions.clock import utc_time
 from rowtide.schemas import ENVELOPE
-from rowtide.sources.file_stream import file_stream
+from rowtide.sources.file_stream import as_glob, file_stream
 from rowtide.storage.files import Folder
 
 FORMATS = ("json", "parquet")
@@ -59,9 +59,8 @@ class LandingZone:
         Folder(spark, self.folder).create()
         if stream:
             reader = file_stream(spark, schema, self.files_per_batch)
-        else:
-            reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.load(self.folder, file_format)
+            return reader.load(as_glob(self.folder), file_format)
+        return spark.read.load(self.folder, file_format, schema, recursiveFileLookup=True)
 
     def _relative_path(self, spark: SparkSession) -> Column:
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

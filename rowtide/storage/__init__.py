@@ -1 +1,5 @@
-"""Parquet tables that change in whole batches, and their registration in the catalog."""
+"""Parquet folders that change in whole batches, and their registration in the catalog.
+
+Open-source Spark can neither merge into Parquet nor hide a half-written batch. These classes add
+the folder conventions that make up for it. Spark does all reading, writing and merging of rows.
+"""

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from rowtide.storage.table import Table
-from rowtide.storage.versions import Version
+from rowtide.storage.replica import Replica, by_size
+from rowtide.storage.table import Table, casts
+from rowtide.storage.versions import Part, Version
 
 COMMENT = "comment"
 
@@ -59,7 +60,7 @@ def register(table: Table, database: str, name: str, columns: StructType) -> str
         """
     )
 
-    folders = [segment.folder for segment in version.segments]
+    folders = [part.folder for part in version.parts]
     if table.partition_by:
         folders = [
             f"{folder}/{child}"
@@ -73,25 +74,66 @@ def register(table: Table, database: str, name: str, columns: StructType) -> str
     return target
 
 
-def register_view(
-    table: Table, database: str, name: str, columns: StructType, visible: str = "true"
-) -> str:
-    """Point a view at the ``visible`` rows of the table's current version, in one atomic step.
+def register_view(source: Table | Replica, database: str, name: str, columns: StructType) -> str:
+    """Point a view at the current version of a table or replica, in one atomic step.
 
     This reads and copies no rows, so a running flow can do it after every batch.
     """
+    table = source.table if isinstance(source, Replica) else source
     version, target = table.current(), quoted(database, name)
+    if isinstance(source, Replica):
+        query = _replica_sql(source, version)
+    else:
+        query = _parts_sql(table, version, version.parts)
     commented = (f"{quoted(f.name)} COMMENT {_literal(f.metadata[COMMENT])}" for f in columns)
-    typed = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in columns)
     table.spark.sql(
         f"""
         CREATE OR REPLACE VIEW {target} ({", ".join(commented)}) {_described(version)}
-        AS SELECT {", ".join(typed)} FROM ({table.select_sql(version)}) WHERE {visible}
+        AS SELECT {", ".join(casts(columns.names, columns))} FROM ({query})
         """
     )
     return target
 
 
+def _parts_sql(table: Table, version: Version, parts: Sequence[Part]) -> str:
+    """``Table.read`` as a query over the files."""
+    schema = version.schema()
+    queries = [
+        f"SELECT {', '.join(casts(version.schema(part.schema_index).names, schema))} "
+        f"FROM parquet.{quoted(f'{table.folder.path}/{part.folder}')}"
+        for part in parts
+    ]
+    return " UNION ALL ".join(queries) or f"SELECT {', '.join(casts([], schema))} WHERE false"
+
+
+def _replica_sql(replica: Replica, version: Version) -> str:
+    """``Replica.read`` as a query over the files."""
+    order, parts = replica.order, by_size(version.parts)
+    keys = ", ".join(map(quoted, order.keys))
+    sort_terms = [
+        *map(quoted, order.sequence_by),
+        order.is_delete_sql,
+        *map(quoted, order.tie_breakers(replica.columns)),
+    ]
+    return f"""
+        WITH bulk AS ({_parts_sql(replica.table, version, parts[:1])}),
+        rest AS ({_parts_sql(replica.table, version, parts[1:])}),
+        contested AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY {keys} ORDER BY {", ".join(f"{term} DESC" for term in sort_terms)}
+            ) AS _place
+            FROM (
+                SELECT * FROM bulk LEFT SEMI JOIN rest USING ({keys}) UNION ALL SELECT * FROM rest
+            )
+        )
+        SELECT * FROM (
+            SELECT * FROM bulk LEFT ANTI JOIN rest USING ({keys})
+            UNION ALL SELECT * EXCEPT (_place) FROM contested WHERE _place = 1
+        )
+        WHERE NOT {order.is_delete_sql}
+    """
+
+
 def _described(version: Version) -> str:
     properties = {**version.properties, "version": str(version.number)}
     comment = _literal(properties.pop(COMMENT, ""))

@@ -1,120 +1,40 @@
-"""A table whose rows are upserted and removed by key, at a cost that follows the batch."""
+"""A derived table whose rows are upserted and removed by key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
-from rowtide.session import cached
-from rowtide.storage.probe import Probe
-from rowtide.storage.table import COMPACT_BELOW_ROWS, Counts, Table
-from rowtide.storage.versions import Batch, Segment, Version
+from rowtide.operators.changes import ChangeOrder
+from rowtide.storage.replica import MERGED_IN, Replica
+from rowtide.storage.versions import Batch, Part, Version
 
-REMOVED = "_removed"
+_KEPT = "_kept"
 
-# A segment is rewritten only together with at least a quarter as many newer rows.
-_SIZE_RATIO = 4
 
+class KeyedTable(Replica):
+    """A replica whose changes are ordered by nothing but their batch: the last write wins."""
 
-class KeyedTable(Table):
-    """A table that is unique on filled ``keys``, where a newer segment's row hides an older one.
-
-    Changes scatter over all files of a large table, so rewriting the files that a batch touches
-    soon means rewriting everything. An upsert instead merges the batch with only those recent
-    segments that are not much larger than itself. Segment sizes then fall geometrically: there
-    are few of them, and each row is rewritten a logarithmic number of times.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], **layout
-    ):
-        super().__init__(spark, path, schema, **layout)
-        self.keys = list(keys)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout):
+        order = ChangeOrder(tuple(keys), (MERGED_IN, _KEPT), delete_when=f"NOT {_KEPT}")
+        super().__init__(spark, path, f"{schema}, {_KEPT} boolean", order, **layout)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        batch: Batch | None = None,
-        counts: Counts | None = None,
-        *,
-        size: int | None = None,
-        base: Version | None = None,
+        self, rows: DataFrame, batch: Batch | None = None, keep: Column | bool = True
     ) -> Version:
-        """Set one row per key. A row whose optional ``_removed`` column is true removes its key.
-
-        Give the ``size`` of rows that are already cached, and the ``base`` they were derived from.
-        """
-        if size is None:
-            with cached(rows):
-                return self.upsert(rows, batch, counts, size=rows.count(), base=base)
-        base = base or self.current()
-        kept = list(base.segments)
-        while kept and kept[-1].rows <= _SIZE_RATIO * size:
-            size += kept.pop().rows
-        absorbed = base.segments[len(kept) :]
-
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        if absorbed:
-            untouched = self._merged(base, absorbed).join(rows, self.keys, "left_anti")
-            rows = rows.unionByName(untouched, allowMissingColumns=True)
-        if not kept:
-            rows = _present(rows)
-        return self._commit("upsert", base, rows, absorbed, batch=batch, counts=counts)
+        """Set one row per key, but remove the keys of the rows for which ``keep`` is false."""
+        return self.merge(rows.withColumn(_KEPT, F.lit(keep)), batch)
 
     def exchange(self, old: DataFrame, new: DataFrame, batch: Batch | None = None) -> Version:
         """Upsert the ``new`` rows and remove the keys of ``old`` that are not among them."""
-        rows = new.withColumn(REMOVED, F.lit(False)).join(old.select(self.keys), self.keys, "full")
-        return self.upsert(rows.fillna({REMOVED: True}), batch)
-
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, counts: Counts | None = None
-    ) -> Version:
-        """Not offered: appending could store a key twice."""
-        raise TypeError("A keyed table takes upserts, not appends.")
-
-    def compact(self, below_rows: int = COMPACT_BELOW_ROWS) -> Version:
-        """Merge the newest segments that each have fewer than ``below_rows`` rows."""
-        base = self.current()
-        kept = list(base.segments)
-        while kept and kept[-1].rows < below_rows:
-            kept.pop()
-        small = base.segments[len(kept) :]
-        if len(small) < 2:
-            return base
-        rows = self._merged(base, small)
-        return self._commit("compact", base, rows if kept else _present(rows), small)
-
-    def _stored_fields(self, schema: StructType) -> list[StructField]:
-        return [*schema, StructField(REMOVED, BooleanType())]
-
-    def _rows(self, version: Version, probe: Probe | None = None) -> DataFrame:
-        return _present(self._merged(version, version.segments, probe))
-
-    def _rows_sql(self, version: Version) -> str:
-        return f"""
-            SELECT * FROM ({self._scan_sql(version, version.segments)}) AS older
-            LEFT ANTI JOIN ({self._scan_sql(version, version.segments[1:])}) AS newer
-            ON {self._hidden_sql()} WHERE {REMOVED} IS NOT TRUE
-        """
-
-    def _hidden_sql(self) -> str:
-        same_key = " AND ".join(f"older.`{key}` = newer.`{key}`" for key in self.keys)
-        return f"{same_key} AND older._version < newer._version"
-
-    def _merged(
-        self, version: Version, segments: Sequence[Segment], probe: Probe | None = None
-    ) -> DataFrame:
-        """Each key's newest row among the segments, removals included."""
-        rows = self._scan(version, segments, probe)
-        if len(segments) < 2:
-            return rows
-        # A newer row hides an older one even if it no longer has the value that was looked for.
-        by_key = probe if probe and set(probe.columns) <= set(self.keys) else None
-        newer = self._scan(version, segments[1:], by_key).select(*self.keys, "_version")
-        return rows.alias("older").join(newer.alias("newer"), F.expr(self._hidden_sql()), "anti")
+        removals = old.select(*self.order.keys, F.lit(False).alias(_KEPT))
+        rows = new.withColumn(_KEPT, F.lit(True)).unionByName(removals, allowMissingColumns=True)
+        return self.merge(rows, batch)
 
+    def _visible(self, state: DataFrame) -> DataFrame:
+        return super()._visible(state).drop(_KEPT)
 
-def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(REMOVED).eqNullSafe(True))
+    def _reduce(self, rows: DataFrame, base: Version, replaced: Sequence[Part]) -> DataFrame:
+        """No write comes late, so a removal is kept only while it may hide another part's row."""
+        latest = super()._reduce(rows, base, replaced)
+        return latest.where(_KEPT) if len(replaced) == len(base.parts) else latest

@@ -1,42 +1,55 @@
 """An append-only table in which a stream remembers what it has seen."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import all_of
-from rowtide.storage.table import Counts, Table
-from rowtide.storage.versions import Batch, Segment, Version
+from rowtide.operators.joins import lookup
+from rowtide.storage.table import Table
+from rowtide.storage.versions import Batch, Version
 
-SEGMENTS_PER_SIZE = 16
+MAX_SMALL_PARTS = 16
+
+_NEW = "_new"
 
 
 class Ledger(Table):
     """Memory for streams whose records may be late by any amount.
 
     A state store would have to keep such a stream's whole past on the executors. A ledger keeps it
-    in Parquet, and each batch reads only the part that its keys can lie in. Whenever enough segments
-    of a similar size have gathered they are merged, so their number stays small.
+    in Parquet. If it is sorted by a time, each batch reads only the stretch that its rows fall in.
     """
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, counts: Counts | None = None
-    ) -> Version:
-        """Add rows. A batch that is already in the ledger changes nothing."""
-        version = super().append(rows, batch, counts)
-        by_size: dict[int, list[Segment]] = {}
-        for segment in version.segments:
-            by_size.setdefault(int(math.log(segment.rows, SEGMENTS_PER_SIZE)), []).append(segment)
-        alike = max(by_size.values(), key=len, default=[])
-        return self._compact(version, alike) if len(alike) >= SEGMENTS_PER_SIZE else version
+    def append(self, rows: DataFrame, batch: Batch | None = None, **counting) -> Version:
+        """Add rows, and compact whenever enough small batches have gathered."""
+        super().append(rows, batch, **counting)
+        return self.compact(min_parts=MAX_SMALL_PARTS)
+
+    def since(self, rows: DataFrame, start: str) -> DataFrame:
+        """The stored rows from the least value that the column ``start`` has in ``rows``."""
+        earliest = rows.agg(F.min(start)).scalar()
+        return self.read().where(F.col(self.sort_by) >= earliest)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``keys``, whose columns include the sort column."""
+        version = self.current()
+        if not version.parts:
+            return self.read(version)
+        low, high = keys.agg(F.min(self.sort_by), F.max(self.sort_by)).first()
+        if low is None:
+            return self.read(version, ())
+        near = [part for part in version.parts if part.low <= high and low <= part.high]
+        rows = self.read(version, near).where(F.col(self.sort_by).between(low, high))
+        return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], near: Sequence[str]) -> DataFrame:
         """One copy of each of ``rows`` whose ``identity`` is not stored yet; null matches null.
 
         ``near`` names some filled identity columns by which to look for stored copies.
         """
-        stored = self.matching(rows.select(*near)).alias("stored")
-        same = all_of(F.expr(f"new.`{name}` <=> stored.`{name}`") for name in identity)
-        return rows.dropDuplicates(list(identity)).alias("new").join(stored, same, "left_anti")
+        stored = self.matching(rows.select(*near)).select(*identity, F.lit(False).alias(_NEW))
+        both = rows.withColumn(_NEW, F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        payload = (F.first(name).alias(name) for name in rows.columns if name not in identity)
+        copies = both.groupBy(*identity).agg(F.bool_and(_NEW).alias(_NEW), *payload)
+        return copies.where(_NEW).select(rows.columns)

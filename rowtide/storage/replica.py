@@ -1,25 +1,27 @@
 """A stored replica of a source table, kept current by merging batches of its changes."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
-from rowtide.operators.changes import DELETED, ChangeOrder, latest_changes
-from rowtide.session import cached
-from rowtide.storage.keyed import KeyedTable
-from rowtide.storage.versions import Batch, Version
+from rowtide.operators.changes import DELETED, ChangeOrder, last_and_last_where, latest_changes
+from rowtide.operators.joins import lookup
+from rowtide.operators.tally import Tally
+from rowtide.storage.table import Table
+from rowtide.storage.versions import Batch, Part, Version
 
+# The number of the commit that brought a stored change.
+MERGED_IN = "_merged_in"
 
-@dataclass(frozen=True)
-class Effect:
-    """What one merge did to the replica's visible rows."""
+REWRITE_BELOW_ROWS = 1_000_000
+MAX_PARTS = 12
+# Whole-number keys are broadcast only if the commit records prove that there are no more values.
+MAX_BROADCAST_VALUES = 2_000_000
 
-    version: Version
-    # The rows that came, with ``sign`` 1, and those that they replaced or deleted, with -1.
-    rows: DataFrame
+# A part is worth rewriting together with at least a quarter as many other rows.
+_SIZE_RATIO = 4
 
 
 class Replica:
@@ -27,57 +29,94 @@ class Replica:
 
     Deletes stay as tombstones with their sequence, so an older change never overwrites or revives
     a row, however late it comes. Keys are matched across partitions: a row that moves to another
-    partition leaves no copy behind.
+    partition is shown only there.
+
+    Changes scatter over all files of a large table, so rewriting the files that a batch touches
+    would mean rewriting everything. A merge therefore rewrites only the part of the table that has
+    fewer than ``rewrite_below_rows`` rows, and its cost does not grow with the table. Where a key
+    is in several parts, reading takes its last change, and the parts are folded from time to time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, order: ChangeOrder, **layout
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        order: ChangeOrder,
+        rewrite_below_rows: int = REWRITE_BELOW_ROWS,
+        **layout,
     ):
-        self.table = KeyedTable(spark, path, schema, order.keys, **layout)
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        stored = StructType([*declared, StructField(MERGED_IN, IntegerType())])
+        self.table = Table(spark, path, stored, **layout)
         self.order = order
+        self.columns = declared.names
+        self._rewrite_below_rows = rewrite_below_rows
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The visible rows."""
-        return self.table.read(version).where(~self.order.is_delete())
+        return self._visible(self._state(version))
 
-    def matching(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
-        """The visible rows that agree with some row of ``wanted``."""
-        return self.table.matching(wanted, version).where(~self.order.is_delete())
+    def joined(self, wanted: DataFrame, on: str, version: Version | None = None) -> DataFrame:
+        """The visible rows joined to ``wanted``, which is unique on the key column ``on``.
+
+        The join comes first, so only the wanted keys are searched for their last change.
+        """
+        version = version or self.table.current()
+        rows = lookup(self.table.read(version), wanted, on)
+        return self._visible(latest_changes(rows, self.order) if len(version.parts) > 1 else rows)
 
     def tombstones(self, version: Version | None = None) -> DataFrame:
         """The remembered deletes."""
-        return self.table.read(version).where(self.order.is_delete())
+        return self._state(version).where(self.order.is_delete()).select(self.columns)
 
     def merge(
-        self,
-        changes: DataFrame,
-        batch: Batch | None = None,
-        counts: Mapping[str, int] | None = None,
-        then: Callable[[Effect], object] | None = None,
+        self, changes: DataFrame, batch: Batch | None = None, tally: Tally | None = None
     ) -> Version:
-        """Merge changes as one commit and pass their effect to ``then``.
+        """Merge changes as one commit. A batch that is already merged changes nothing.
 
-        A batch that is already merged changes nothing, but ``then`` gets its original effect again.
-        A dependent table can so catch up after a stop that fell between the two writes.
+        The commit counts the keys for which it stored an upsert or a delete.
         """
-        columns = self.table.schema().names
-        latest = latest_changes(changes.select(columns), self.order)
-        base, done = self._versions_around(batch)
-        if done and not then:
-            return done
-        if not base.segments:
-            counts = {**(counts or {}), **_tally(self.order.is_delete())}
-            version = done or self.table.replace(latest, batch, counts, base)
-            if then:
-                then(Effect(version, self.read(version).withColumn("sign", F.lit(1))))
-            return version
-
-        with cached(latest), cached(self._winners(latest, base)) as winners:
-            version = done or self._store(winners, base, batch, counts or {})
-            if then:
-                then(Effect(version, self._signed(winners, columns)))
+        base = self.table.current()
+        small = [part for part in base.parts if part.rows < self._rewrite_below_rows]
+        rows = changes.select(*self.columns, F.lit(base.number + 1).alias(MERGED_IN))
+        merged = self._reduce(rows.unionByName(self.table.read(base, small)), base, small)
+        new, deletes = F.col(MERGED_IN) > base.number, self.order.is_delete()
+        measures = {"upserted": F.count_if(new & ~deletes), "deleted": F.count_if(new & deletes)}
+        version = self.table.rewrite(
+            "merge", base, small, merged, batch, measures=measures, tally=tally
+        )
+        if len(version.parts) > MAX_PARTS:
+            return self._fold(version, _outgrown(version.parts))
         return version
 
+    def compact(self) -> Version:
+        """Fold all parts into one, so that the files hold each key once."""
+        base = self.table.current()
+        return self._fold(base, base.parts)
+
+    def changes_between(self, earlier: int, version: Version) -> DataFrame | None:
+        """How the visible rows changed since an earlier version, for tables derived from them.
+
+        Rows that came have ``sign`` 1, and those that they replaced or deleted -1. Only the keys
+        that were merged since are looked at. None if the table was reset or purged in between.
+        """
+        if version.replaced_in > earlier:
+            return None
+        keys, is_old = list(self.order.keys), F.col(MERGED_IN) <= earlier
+        recent = [part for part in version.parts if part.number > earlier]
+        merged = self.table.read(version, recent).where(~is_old)
+        before = self.table.read(self.table.version(earlier))
+        merged_keys = merged.select(keys)
+        if self._has_few_keys(recent):
+            merged_keys = F.broadcast(merged_keys)
+        candidates = merged.unionByName(before.join(merged_keys, keys, "left_semi"))
+        winners = last_and_last_where(candidates, self.order, is_old)
+        sides = F.stack(F.lit(2), F.lit(1), "last", F.lit(-1), "last_where").alias("sign", "side")
+        signed = winners.where(F.col("last")[MERGED_IN] > earlier).select(*keys, sides)
+        visible = signed.where(~F.col("side")[DELETED])
+        return visible.select(*self.order.unpacked(F.col("side"), self.columns), "sign")
+
     def purge_tombstones(self, retention: int) -> Version:
         """Forget the deletes that lie more than ``retention`` behind the newest change.
 
@@ -85,43 +124,53 @@ class Replica:
         than that can revive a purged key, so choose it well above the worst delay seen.
         """
         base = self.table.current()
-        rows = self.table.read(base)
         time = F.col(self.order.sequence_by[0])
-        newest = rows.agg(F.max(time)).first()[0]
-        if newest is None:
-            return base
+        newest = self.table.read(base).agg(F.max(time)).scalar()
         expired = self.order.is_delete() & (time < newest - retention)
-        return self.table.replace(rows.where(~expired), base=base)
-
-    def _versions_around(self, batch: Batch | None) -> tuple[Version, Version | None]:
-        """The version that the batch applies to and, if it was merged before, the one it made."""
-        base, done = self.table.current(), None
-        while base.includes(batch):
-            base, done = self.table.version(base.number - 1), base
-        return base, done
-
-    def _winners(self, latest: DataFrame, base: Version) -> DataFrame:
-        """The keys whose ``new`` change beats the ``old`` stored one, with both as structs."""
-        keys, ranked = list(self.order.keys), self.order.ranked(latest.columns)
-        stored = self.table.matching(latest.select(keys), base).select(*keys, ranked.alias("old"))
-        paired = latest.select(*keys, ranked.alias("new")).join(stored, keys, "left")
-        return paired.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-
-    def _store(
-        self, winners: DataFrame, base: Version, batch: Batch | None, counts: Mapping[str, int]
-    ) -> Version:
-        tally = _tally(F.col("new")[DELETED])
-        totals = winners.agg(*(count.alias(name) for name, count in tally.items())).first().asDict()
-        rows = winners.select(self.order.unpacked(F.col("new"), self.table.schema(base).names))
-        size = sum(totals.values())
-        return self.table.upsert(rows, batch, {**counts, **totals}, size=size, base=base)
-
-    def _signed(self, winners: DataFrame, columns: list[str]) -> DataFrame:
-        sides = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old"))
-        signed = winners.select(*self.order.keys, sides.alias("sign", "side"))
-        visible = signed.where(~F.col("side")[DELETED])
-        return visible.select(*self.order.unpacked(F.col("side"), columns), "sign")
+        return self.table.replace(self._state(base).where(expired.eqNullSafe(False)), base=base)
+
+    def _state(self, version: Version | None) -> DataFrame:
+        """The last stored change of each key."""
+        version = version or self.table.current()
+        parts = by_size(version.parts)
+        if len(parts) < 2:
+            return self.table.read(version)
+        if _outgrown(parts) == parts or not self._has_few_keys(parts[1:]):
+            return latest_changes(self.table.read(version), self.order)
+        # Most keys are in the largest part alone, and their rows need no shuffle.
+        bulk, rest = self.table.read(version, parts[:1]), self.table.read(version, parts[1:])
+        keys = F.broadcast(rest.select(*self.order.keys))
+        contested = bulk.join(keys, keys.columns, "left_semi").unionByName(rest)
+        alone = bulk.join(keys, keys.columns, "left_anti")
+        return alone.unionByName(latest_changes(contested, self.order))
+
+    def _has_few_keys(self, parts: Sequence[Part]) -> bool:
+        schema, keys = self.table.current().schema(), self.order.keys
+        whole = all(isinstance(schema[key].dataType, IntegralType) for key in keys)
+        return whole and len(keys) * sum(part.rows for part in parts) <= MAX_BROADCAST_VALUES
+
+    def _visible(self, state: DataFrame) -> DataFrame:
+        return state.where(~self.order.is_delete()).drop(MERGED_IN)
+
+    def _reduce(self, rows: DataFrame, base: Version, replaced: Sequence[Part]) -> DataFrame:
+        """What to store in place of the ``replaced`` parts of ``base``."""
+        return latest_changes(rows, self.order)
+
+    def _fold(self, base: Version, parts: Sequence[Part]) -> Version:
+        if len(parts) < 2:
+            return base
+        rows = self._reduce(self.table.read(base, parts), base, parts)
+        return self.table.rewrite("compact", base, parts, rows)
+
+
+def by_size(parts: Sequence[Part]) -> list[Part]:
+    """Parts from the largest to the smallest."""
+    return sorted(parts, key=lambda part: part.rows, reverse=True)
 
 
-def _tally(is_delete: Column) -> dict[str, Column]:
-    return {"upserted": F.count_if(~is_delete), "deleted": F.count_if(is_delete)}
+def _outgrown(parts: Sequence[Part]) -> list[Part]:
+    """The largest part that is not much larger than all smaller ones together, and those."""
+    parts = by_size(parts)
+    while parts and parts[0].rows > _SIZE_RATIO * sum(part.rows for part in parts[1:]):
+        parts.pop(0)
+    return parts

@@ -6,9 +6,9 @@ is staged in a hidden folder and published by one rename::
     <table>/_version=7/commit.json
     <table>/_version=7/_origin=load-0/country_part=Norway/part-00000.parquet
 
-``commit.json`` lists the segments that make up the table from then on. Published files never
-change, so readers, cached plans and retried tasks always find what they started with. The file
-system has to rename folders atomically, as HDFS and hierarchical object stores do.
+``commit.json`` lists the folders that make up the table from then on. Published files never change,
+so readers, cached plans and retried tasks always find what they started with. The file system has
+to rename folders atomically, as HDFS and hierarchical object stores do.
 """
 
 import time
@@ -16,21 +16,18 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from rowtide.operators.tally import Tally
 from rowtide.sources.file_stream import file_stream
 from rowtide.storage.files import Folder
-from rowtide.storage.probe import Probe
-from rowtide.storage.versions import Batch, Segment, Version, version_folder
+from rowtide.storage.versions import Batch, Part, Version, version_folder
 
 RESET_ALLOWED = "reset.allowed"
 COMPACT_BELOW_ROWS = 50_000_000
 
-# Numbers to store with a commit: known ones, or aggregates measured on the rows as they are written.
-Counts = Mapping[str, int | Column]
-
 _RECORD = "commit.json"
 _REWRITE = "rewrite"
 _HISTORY = (
@@ -56,16 +53,20 @@ def partition_label(value: Column) -> Column:
     return F.substring(F.translate(F.url_encode(value), "%+*", "~_-"), 1, 64)
 
 
-def _now_ms() -> int:
+def now_ms() -> int:
+    """The wall clock in epoch milliseconds."""
     return time.time_ns() // 1_000_000
 
 
 class Table:
     """A table that is appended to or replaced, exactly once per batch.
 
-    ``partition_by`` names a text column that splits the files into folders. ``range_by`` names a
-    whole-number column by which files are sorted and lookups skip data. Rewritten segments that
-    this object wrote are removed ``retention_ms`` after they were superseded.
+    ``partition_by`` names a text column that splits the files into folders, and ``sort_by`` a
+    whole-number column that orders each file. Rewritten folders that this object wrote itself are
+    removed ``retention_ms`` after they were superseded.
+
+    The writing methods store counts with the commit: the ``measures``, which are aggregates over
+    the written rows, and the result of a ``tally`` that was taken further upstream.
     """
 
     def __init__(
@@ -75,21 +76,21 @@ class Table:
         schema: StructType | str,
         *,
         partition_by: str | None = None,
-        range_by: str | None = None,
+        sort_by: str | None = None,
         properties: Mapping[str, str] | None = None,
         retention_ms: int = 24 * 3_600_000,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
-        self.range_by = range_by
+        self.sort_by = sort_by
         self.retention_ms = retention_ms
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._empty = Version(
             schemas=(declared.toNullable().json(),), properties=dict(properties or {})
         )
         self._latest = self._empty
-        self._retired: list[tuple[int, Segment]] = []
+        self._retired: list[tuple[int, Part]] = []
 
     def version(self, number: int) -> Version:
         """The record of one commit; 0 is the table before any."""
@@ -99,19 +100,16 @@ class Table:
 
     def current(self) -> Version:
         """The record of the latest commit, found without listing the table's whole past."""
-        number, step = self._latest.number, 1
+        latest = self._latest
+        number, step = latest.number, 1
         while step:
             if self.folder.exists(version_folder(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if number != self._latest.number:
-            self._latest = self.version(number)
-        return self._latest
-
-    def schema(self, version: Version | None = None) -> StructType:
-        """The table's columns."""
-        return (version or self.current()).struct_types()[-1]
+        if number != latest.number:
+            latest = self._latest = self.version(number)
+        return latest
 
     def folder_columns(self) -> list[StructField]:
         """The helper columns that Spark derives from the folder names."""
@@ -139,71 +137,76 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version no longer uses, for a retention job to clear."""
         latest = self.current()
-        past = {s for number in range(1, latest.number) for s in self.version(number).segments}
-        return sorted(f"{self.folder.path}/{s.folder}" for s in past - set(latest.segments))
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the latest version, or of an earlier one."""
-        version = version or self.current()
-        return self._rows(version).select(self.schema(version).names)
+        past = {part for number in range(1, latest.number) for part in self.version(number).parts}
+        return sorted(f"{self.folder.path}/{part.folder}" for part in past - set(latest.parts))
 
-    def select_sql(self, version: Version | None = None) -> str:
-        """``read`` as a SQL query over the files, for use in a catalog view."""
+    def read(
+        self, version: Version | None = None, parts: Sequence[Part] | None = None
+    ) -> DataFrame:
+        """The rows of the latest version or of an earlier one, or only of some of its parts."""
         version = version or self.current()
-        names = ", ".join(f"`{name}`" for name in self.schema(version).names)
-        return f"SELECT {names} FROM ({self._rows_sql(version)})"
+        rows = self._scan(version, version.parts if parts is None else parts)
+        return rows.select(version.schema().names)
 
     def read_partition(self, value: str) -> DataFrame:
         """The rows with one value of ``partition_by``, read from its folders alone."""
         version = self.current()
         label = F.nullif(partition_label(F.lit(value)), F.lit(""))
-        rows = self._rows(version).where(F.col(self.label_column).eqNullSafe(label))
-        return rows.where(F.col(self.partition_by) == value).select(self.schema(version).names)
+        rows = self._scan(version, version.parts).where(F.col(self.label_column).eqNullSafe(label))
+        return rows.where(F.col(self.partition_by) == value).select(version.schema().names)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream. It sees only committed loads and never a compaction."""
-        loads = f"{version_folder('*')}/_origin={_load_origin(self.current())}"
-        reader = file_stream(self.spark, self.schema(), files_per_batch)
+        version = self.current()
+        loads = f"{version_folder('*')}/_origin={_load_origin(version)}"
+        reader = file_stream(self.spark, version.schema(), files_per_batch)
         return reader.parquet(f"{self.folder.path}/{loads}")
 
-    def matching(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in all of its columns."""
-        version = version or self.current()
-        probe = Probe(wanted, self.range_by, version.segments) if version.segments else None
-        return self._rows(version, probe).select(self.schema(version).names)
-
     def create(self) -> Version:
         """Store the empty table with its schema and properties, unless it exists."""
         base = self.current()
         return base if base.number else self._commit("create", base)
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, counts: Counts | None = None
-    ) -> Version:
+    def append(self, rows: DataFrame, batch: Batch | None = None, **counting) -> Version:
         """Add rows. A batch that is already in the table changes nothing."""
-        return self._commit("append", self.current(), rows, batch=batch, counts=counts, alone=False)
+        return self._commit("append", self.current(), (), rows, batch, alone=False, **counting)
 
     def replace(
+        self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None, **counting
+    ) -> Version:
+        """Swap all rows at once. Pass ``base`` if they were derived from that version."""
+        base = base or self.current()
+        swapped = {"replaced_in": base.number + 1}
+        return self._commit("replace", base, base.parts, rows, batch, amend=swapped, **counting)
+
+    def rewrite(
         self,
+        operation: str,
+        base: Version,
+        parts: Sequence[Part],
         rows: DataFrame,
         batch: Batch | None = None,
-        counts: Counts | None = None,
-        base: Version | None = None,
+        **counting,
     ) -> Version:
-        """Swap all rows at once. Pass ``base`` if they were derived from that version."""
-        base = base or self.current()
-        return self._commit("replace", base, rows, base.segments, batch=batch, counts=counts)
+        """Swap some parts of ``base`` for ``rows``, and log that under the name ``operation``."""
+        return self._commit(operation, base, parts, rows, batch, **counting)
 
-    def compact(self, below_rows: int = COMPACT_BELOW_ROWS) -> Version:
-        """Rewrite the small segments as one, while appends and streams carry on."""
+    def compact(self, below_rows: int = COMPACT_BELOW_ROWS, min_parts: int = 2) -> Version:
+        """Rewrite the small parts as one if there are enough, while appends and streams go on."""
         base = self.current()
-        return self._compact(base, [s for s in base.segments if s.rows < below_rows])
+        small = [part for part in base.parts if part.rows < below_rows]
+        if len(small) < min_parts:
+            return base
+        rows = self.read(base, small)
+        if not self.partition_by:
+            rows = rows.hint("rebalance")
+        return self._commit("compact", base, small, rows, alone=False)
 
     def alter(self, schema: StructType) -> Version:
         """Add or widen columns. No file is rewritten; older rows are adapted when read."""
         base = self.current()
         schemas = (*base.schemas, schema.toNullable().json())
-        return self._commit("alter", base, amend=lambda new: replace(new, schemas=schemas))
+        return self._commit("alter", base, amend={"schemas": schemas})
 
     def check_resettable(self) -> None:
         """Raise ``ResetRefusedError`` if the stored properties protect the table."""
@@ -217,139 +220,119 @@ class Table:
         """Start a new generation without rows, stream progress or schema changes."""
         self.check_resettable()
         base = self.current()
-        fresh = {"generation": base.generation + 1, "progress": {}, "schemas": self._empty.schemas}
-        return self._commit(
-            "reset", base, replaced=base.segments, amend=lambda new: replace(new, **fresh)
-        )
-
-    def _compact(self, base: Version, segments: Sequence[Segment]) -> Version:
-        if len(segments) < 2:
-            return base
-        return self._commit("compact", base, self._scan(base, segments), segments, alone=False)
-
-    def _stored_fields(self, schema: StructType) -> list[StructField]:
-        return schema.fields
-
-    def _rows(self, version: Version, probe: Probe | None = None) -> DataFrame:
-        return self._scan(version, version.segments, probe)
-
-    def _rows_sql(self, version: Version) -> str:
-        return self._scan_sql(version, version.segments)
-
-    def _scan_sql(self, version: Version, segments: Sequence[Segment]) -> str:
-        schemas = [StructType(self._stored_fields(schema)) for schema in version.struct_types()]
-        parts = [
-            f"SELECT {', '.join(_casts(schemas[segment.schema_index].names, schemas[-1]))}, "
-            f"{segment.number} AS _version FROM parquet.`{self.folder.path}/{segment.folder}`"
-            for segment in segments
-        ]
-        nothing = f"SELECT {', '.join(_casts([], schemas[-1]))}, 0 AS _version WHERE false"
-        return " UNION ALL ".join(parts) or nothing
-
-    def _scan(
-        self, version: Version, segments: Sequence[Segment], probe: Probe | None = None
-    ) -> DataFrame:
-        """Read segments in the version's schema, with the helper columns."""
-        fields = [*self._stored_fields(self.schema(version)), *self.folder_columns()]
+        fresh = {
+            "generation": base.generation + 1,
+            "replaced_in": base.number + 1,
+            "progress": {},
+            "schemas": self._empty.schemas,
+        }
+        return self._commit("reset", base, base.parts, amend=fresh)
+
+    def _scan(self, version: Version, parts: Sequence[Part]) -> DataFrame:
+        """Read parts in the version's schema, with the helper columns."""
+        fields = [*version.schema(), *self.folder_columns()]
         folders: dict[int, list[str]] = {}
-        for segment in segments:
-            if probe is None or probe.may_match(segment):
-                path = f"{self.folder.path}/{segment.folder}"
-                folders.setdefault(segment.schema_index, []).append(path)
+        for part in parts:
+            folders.setdefault(part.schema_index, []).append(f"{self.folder.path}/{part.folder}")
         if not folders:
             return _aligned(self.spark.range(1).limit(0).select(), fields)
 
-        parts = []
+        scans = []
         for index, paths in folders.items():
-            written = self._stored_fields(version.struct_types()[index])
-            reader = self.spark.read.schema(StructType([*written, *self.folder_columns()]))
-            part = reader.option("basePath", self.folder.path).parquet(*paths)
-            parts.append(part if index == len(version.schemas) - 1 else _aligned(part, fields))
-        rows = reduce(DataFrame.unionByName, parts)
-        return probe.narrow(rows) if probe else rows
-
-    def _write(self, rows: DataFrame, schema: StructType, folder: str, counts: Counts) -> dict:
-        """Write rows in well-sized, sorted files and return what was measured on the way."""
-        labels = [self.label_column] if self.partition_by else []
+            written = StructType([*version.schema(index), *self.folder_columns()])
+            scan = self.spark.read.schema(written).option("basePath", self.folder.path)
+            rows = scan.parquet(*paths)
+            scans.append(rows if index == len(version.schemas) - 1 else _aligned(rows, fields))
+        return reduce(DataFrame.unionByName, scans)
+
+    def _write(
+        self, rows: DataFrame, schema: StructType, folder: str, measures: Mapping[str, Column]
+    ) -> dict:
+        """Write rows in sorted files and return what was measured on the way."""
+        labels = []
         if self.partition_by:
+            labels = [self.label_column]
             rows = rows.withColumn(self.label_column, partition_label(F.col(self.partition_by)))
-        # Unlike repartition, rebalance splits a partition value that holds most of the rows.
-        rows = rows.hint("rebalance", *labels)
-
-        measures = {name: value for name, value in counts.items() if isinstance(value, Column)}
-        measures["written"] = F.count("*")
-        if self.range_by:
-            measures.update(low=F.min(self.range_by), high=F.max(self.range_by))
-        measured = Observation()
-        rows = rows.observe(measured, *(value.alias(name) for name, value in measures.items()))
-
-        rows = _aligned(rows, self._stored_fields(schema), *labels)
-        if self.range_by:
-            rows = rows.sortWithinPartitions(*labels, self.range_by)
+            # Unlike repartition, rebalance splits a partition value that holds most of the rows.
+            rows = rows.hint("rebalance", self.label_column)
+
+        measures = {**measures, "written": F.count("*")}
+        if self.sort_by:
+            measures.update(low=F.min(self.sort_by), high=F.max(self.sort_by))
+        measured = Tally(rows, measures)
+        rows = _aligned(measured.rows, schema, *labels)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*labels, self.sort_by)
         rows.write.partitionBy(*labels).parquet(folder)
-        return {**counts, **measured.get}
+        return measured.result()
 
     def _commit(
         self,
         operation: str,
         base: Version,
+        replaced: Sequence[Part] = (),
         rows: DataFrame | None = None,
-        replaced: Sequence[Segment] = (),
-        *,
         batch: Batch | None = None,
-        counts: Counts | None = None,
+        *,
+        measures: Mapping[str, Column] | None = None,
+        tally: Tally | None = None,
         alone: bool = True,
-        amend: Callable[[Version], Version] = lambda version: version,
+        amend: Mapping[str, object] | None = None,
     ) -> Version:
-        """Publish ``rows`` in place of the ``replaced`` segments of ``base``.
+        """Publish ``rows`` in place of the ``replaced`` parts of ``base``.
 
         Unless the commit has to be ``alone``, it may follow others that were made in the meantime.
         """
         if base.includes(batch):
             return base
-        started_ms = batch.started_ms if batch and batch.started_ms else _now_ms()
+        started_ms = batch.started_ms if batch and batch.started_ms else now_ms()
         origin = _load_origin(base) if operation == "append" else _REWRITE
-        counts = dict(counts or {})
         with self.folder.staging() as staged:
+            counts = {}
             if rows is not None:
                 target = f"{self.folder.path}/{staged}/_origin={origin}"
-                counts = self._write(rows, self.schema(base), target, counts)
+                counts = self._write(rows, base.schema(), target, measures or {})
+            if tally:
+                counts |= tally.result()
             bounds = counts.pop("low", None), counts.pop("high", None)
-            while True:
-                latest = self.current()
-                if latest.number != base.number and (
-                    alone or _interferes(latest, base, replaced, batch)
-                ):
+
+            def successor(latest: Version) -> Version:
+                if latest != base and (alone or _interferes(latest, base, replaced, batch)):
                     raise WriteConflictError(f"{self.folder.path} changed during the {operation}.")
                 number = latest.number + 1
-                segments = [segment for segment in latest.segments if segment not in replaced]
+                parts = [part for part in latest.parts if part not in replaced]
                 if written := counts.get("written"):
-                    segments.append(
-                        Segment(number, origin, written, *bounds, len(base.schemas) - 1)
-                    )
+                    parts.append(Part(number, origin, written, *bounds, len(base.schemas) - 1))
                 version = replace(
                     latest,
                     number=number,
-                    segments=tuple(segments),
+                    parts=tuple(parts),
                     progress=latest.progress | ({batch.writer: batch.number} if batch else {}),
                     operation=operation,
                     batch=batch.number if batch else None,
                     counts=counts,
                     started_ms=started_ms,
-                    committed_ms=_now_ms(),
+                    committed_ms=now_ms(),
                 )
-                version = amend(version)
-                self.folder.write_text(f"{staged}/{_RECORD}", version.to_json())
-                if self.folder.publish(staged, version_folder(number)):
-                    break
-        self._latest = version
+                return replace(version, **(amend or {}))
+
+            version = self._publish(staged, successor)
         self._retire(replaced)
         return version
 
-    def _retire(self, replaced: Sequence[Segment]) -> None:
+    def _publish(self, staged: str, successor: Callable[[Version], Version]) -> Version:
+        """Give a staged commit the next number, trying again if another writer takes it first."""
+        while True:
+            version = successor(self.current())
+            self.folder.write_text(f"{staged}/{_RECORD}", version.to_json())
+            if self.folder.publish(staged, version_folder(version.number)):
+                self._latest = version
+                return version
+
+    def _retire(self, replaced: Sequence[Part]) -> None:
         """Clear this object's own rewrites once their retention is over. Streams may need loads."""
-        now = _now_ms()
-        self._retired += [(now, segment) for segment in replaced if segment.origin == _REWRITE]
+        now = now_ms()
+        self._retired += [(now, part) for part in replaced if part.origin == _REWRITE]
         while self._retired and now - self._retired[0][0] > self.retention_ms:
             self.folder.discard(self._retired.pop(0)[1].folder)
 
@@ -359,16 +342,16 @@ def _load_origin(version: Version) -> str:
 
 
 def _interferes(
-    latest: Version, base: Version, replaced: Sequence[Segment], batch: Batch | None
+    latest: Version, base: Version, replaced: Sequence[Part], batch: Batch | None
 ) -> bool:
     return (
         latest.generation != base.generation
         or latest.includes(batch)
-        or not set(replaced) <= set(latest.segments)
+        or not set(replaced) <= set(latest.parts)
     )
 
 
-def _casts(present: Sequence[str], fields: Iterable[StructField]) -> list[str]:
+def casts(present: Sequence[str], fields: Iterable[StructField]) -> list[str]:
     """SQL for the named fields in their types, with nulls for those that are not ``present``."""
     return [
         f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
@@ -378,4 +361,4 @@ def _casts(present: Sequence[str], fields: Iterable[StructField]) -> list[str]:
 
 
 def _aligned(rows: DataFrame, fields: Iterable[StructField], *also: str) -> DataFrame:
-    return rows.selectExpr(*_casts(rows.columns, fields), *also)
+    return rows.selectExpr(*casts(rows.columns, fields), *also)

@@ -17,13 +17,13 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Segment:
+class Part:
     """The Parquet files that one commit wrote."""
 
     number: int
     origin: str
     rows: int
-    # The least and greatest value of the table's range column, if it has one.
+    # The least and greatest value of the table's sort column, if it has one.
     low: int | None
     high: int | None
     # Which of the table's successive schemas the files have.
@@ -42,7 +42,9 @@ class Version:
     number: int = 0
     # Counts the table's resets. Streams and checkpoints belong to one generation.
     generation: int = 0
-    segments: tuple[Segment, ...] = ()
+    # The last commit that swapped or discarded all rows.
+    replaced_in: int = 0
+    parts: tuple[Part, ...] = ()
     # Every schema that the table has had in this generation, as JSON, the current one last.
     schemas: tuple[str, ...] = ()
     properties: dict[str, str] = field(default_factory=dict)
@@ -59,9 +61,9 @@ class Version:
         """Whether ``batch`` has already been committed."""
         return batch is not None and self.progress.get(batch.writer, -1) >= batch.number
 
-    def struct_types(self) -> list[StructType]:
-        """The table's successive schemas."""
-        return [StructType.fromJson(json.loads(schema)) for schema in self.schemas]
+    def schema(self, index: int = -1) -> StructType:
+        """The table's columns, now or in one of its earlier schemas."""
+        return StructType.fromJson(json.loads(self.schemas[index]))
 
     def to_json(self) -> str:
         """The record as one line of JSON."""
@@ -71,7 +73,7 @@ class Version:
     def from_json(cls, text: str) -> "Version":
         """Read a record written by ``to_json``."""
         record = json.loads(text)
-        record["segments"] = tuple(Segment(**segment) for segment in record["segments"])
+        record["parts"] = tuple(Part(**part) for part in record["parts"])
         record["schemas"] = tuple(record["schemas"])
         return cls(**record)
 

@@ -18,11 +18,11 @@ class DistinctChanges:
     """A table that holds each change once, however late it is delivered again.
 
     The table is its own memory, so no second copy of it grows in a state store. A redelivery has
-    the commit time of its original, which confines each batch's search to a few segments.
+    the commit time of its original, which confines each batch's search to a stretch of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Ledger(spark, path, silver.CHANGE, range_by="source_ts_ms")
+        self.table = Ledger(spark, path, silver.CHANGE, sort_by="source_ts_ms")
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append the changes of a stream that have not been seen before."""

@@ -8,7 +8,7 @@ from rowtide.functions.clock import MINUTE_MS, floor_to, utc_time
 from rowtide.functions.columns import filled
 from rowtide.layers import bronze
 from rowtide.operators.joins import lookup
-from rowtide.session import cached
+from rowtide.session import scratch
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
@@ -60,18 +60,18 @@ class EditSessions:
     A batch regroups an order's edits only from the first session that it can reach.
     """
 
-    def __init__(self, spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS):
+    def __init__(self, spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS, **layout):
         edit = ", ".join(f"{name} bigint" for name in _EDIT)
-        self._edits = Ledger(spark, f"{root}/edits", edit, range_by=_ORDER)
+        self._edits = Ledger(spark, f"{root}/edits", edit, sort_by="source_ts_ms")
         self._sessions = KeyedTable(
-            spark, f"{root}/sessions", _SESSION, [_ORDER, "first_ms"], range_by=_ORDER
+            spark, f"{root}/sessions", _SESSION, [_ORDER, "first_ms"], **layout
         )
         self._gap_ms = gap_ms
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of change records."""
-        checkpoint = self._sessions.checkpoint("edits")
-        return runner.start(edits_of(envelopes), checkpoint, self.merge, interval)
+        checkpoint = self._sessions.table.checkpoint("edits")
+        return runner.start(edits_of(envelopes), checkpoint, self._merge, interval)
 
     def read(self) -> DataFrame:
         """The sessions with their first and last edit as UTC times."""
@@ -83,20 +83,20 @@ class EditSessions:
             "lines",
         )
 
-    def merge(self, edits: DataFrame, batch: Batch) -> None:
-        """Merge one batch of edits."""
-        self._edits.append(self._edits.unseen(edits, _EDIT, near=(_ORDER, "source_ts_ms")), batch)
-        if self._sessions.current().includes(batch):
+    def _merge(self, edits: DataFrame, batch: Batch) -> None:
+        if self._sessions.table.current().includes(batch):
             return
+        self._edits.append(edits.distinct(), batch)
+        with scratch(self._reopened(edits)) as reopened:
+            starts = reopened.groupBy(_ORDER).agg(F.min("first_ms").alias("since_ms"))
+            regrouped = lookup(self._edits.since(reopened, "first_ms"), starts, _ORDER)
+            regrouped = regrouped.where(F.col("source_ts_ms") >= F.col("since_ms")).select(*_EDIT)
+            sessions = sessions_of(regrouped.distinct(), self._gap_ms)
+            self._sessions.exchange(reopened, sessions, batch)
+
+    def _reopened(self, edits: DataFrame) -> DataFrame:
+        """Each order's earliest new edit, and the starts of its sessions that reach up to it."""
         touched = edits.groupBy(_ORDER).agg(F.min("source_ts_ms").alias("since_ms"))
-        with cached(touched), cached(self._reachable(touched)) as reopened:
-            starts = touched.union(reopened).groupBy(_ORDER).agg(F.min("since_ms").alias("since_ms"))
-            regrouped = lookup(self._edits.matching(touched.select(_ORDER)), starts, _ORDER)
-            regrouped = regrouped.where(F.col("source_ts_ms") >= F.col("since_ms"))
-            self._sessions.exchange(reopened, sessions_of(regrouped, self._gap_ms), batch)
-
-    def _reachable(self, touched: DataFrame) -> DataFrame:
-        """The keys of the sessions that had not timed out at their order's earliest new edit."""
-        sessions = lookup(self._sessions.matching(touched.select(_ORDER)), touched, _ORDER)
         open_then = F.col("last_ms") >= F.col("since_ms") - self._gap_ms
-        return sessions.where(open_then).select(_ORDER, "first_ms")
+        sessions = self._sessions.joined(touched, _ORDER).where(open_then)
+        return sessions.select(_ORDER, "first_ms").union(touched)

@@ -34,7 +34,7 @@ _COLUMN_TYPES = {
 
 
 def common_type(first: DataType, second: DataType) -> DataType:
-    """The narrowest type for the values of both: whole numbers widen to double, the rest to text."""
+    """The narrowest type for the values of both: whole numbers widen to double, others to text."""
     if first == second:
         return first
     return REAL if {first, second} == {WHOLE, REAL} else TEXT
@@ -84,15 +84,16 @@ class EvolvingBronze:
 
     def column(self, source_field: str, data_type: str) -> Column:
         """A learned field of the table in the wanted type; null if it has never appeared."""
-        schema = self.table.schema()
+        schema = self.table.current().schema()
         names = [f.name for f in schema if f.metadata.get(_SOURCE_FIELD) == source_field]
         return (F.col(names[0]) if names else F.lit(None)).try_cast(data_type).alias(source_field)
 
     def schema_changes(self) -> DataFrame:
         """One row per column that was added or widened, numbered by the schema that did it."""
+        version = self.table.current()
         schemas = [
-            {field.name: field.dataType.simpleString() for field in schema}
-            for schema in self.table.current().struct_types()
+            {field.name: field.dataType.simpleString() for field in version.schema(index)}
+            for index in range(len(version.schemas))
         ]
         changes = [
             (number, name, old.get(name), new_type)
@@ -105,7 +106,7 @@ class EvolvingBronze:
 
     def _load(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            schema = self.table.schema()
+            schema = self.table.current().schema()
             reserved = [*rows.columns, *(field.name for field in self.table.folder_columns())]
             wider = widened(schema, _found_fields(rows), reserved)
             if len(wider) - len(_DECLARED) > MAX_LEARNED_COLUMNS:
@@ -117,7 +118,7 @@ class EvolvingBronze:
                 for f in wider
                 if _SOURCE_FIELD in f.metadata
             }
-            bronze.load_cached(self.table, rows.withColumns(values), batch)
+            bronze.load(self.table, rows.withColumns(values), batch)
 
 
 def _found_fields(rows: DataFrame) -> list[tuple[str, str]]:

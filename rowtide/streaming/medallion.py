@@ -12,7 +12,7 @@ from rowtide.operators.expectations import Gate
 from rowtide.sources.landing import LandingZone
 from rowtide.sources.topic import ORDER_LINES
 from rowtide.storage.ledger import Ledger
-from rowtide.storage.replica import Effect, Replica
+from rowtide.storage.replica import Replica
 from rowtide.storage.table import Table
 from rowtide.storage.versions import Batch
 from rowtide.streaming import relay, runner
@@ -39,7 +39,8 @@ def start_cleaning(
     """
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        cleaned.append(gate.keep(rows), batch, gate.count(rows))
+        tally = gate.tally(rows)
+        cleaned.append(gate.keep(tally.rows), batch, tally=tally)
 
     return runner.start(source.read_stream(), cleaned.checkpoint("bronze"), append, interval)
 
@@ -51,13 +52,18 @@ def start_silver(
     *,
     source_name: str = "changes",
     gate: Gate = quality.VALID_CHANGE,
-    then: Callable[[Effect], object] | None = None,
+    then: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Merge a stream of flattened or bronze rows into silver; ``then`` gets each batch's effect."""
+    """Merge a stream of flattened or bronze rows into silver, and call ``then`` after each batch.
+
+    A batch ends only when ``then`` has returned, so a stop in between repeats the call.
+    """
     replica.table.create()
 
     def merge(batch_rows: DataFrame, batch: Batch) -> None:
-        silver.merge(replica, batch_rows, batch, gate, then)
+        silver.merge(replica, batch_rows, batch, gate)
+        if then:
+            then()
 
     changes = rows.select(silver.CHANGE.names)
     return runner.start(changes, replica.table.checkpoint(source_name), merge, interval)
@@ -139,16 +145,13 @@ class Medallion:
     def _start_silver_and_gold(self, interval: str | None) -> StreamingQuery:
         return self._start_silver(interval, self._update_gold)
 
-    def _update_gold(self, effect: Effect | None = None) -> None:
-        if effect:
-            self.warehouse.gold.follow(effect)
-        else:
-            self.warehouse.gold.refresh()
+    def _update_gold(self) -> None:
+        self.warehouse.gold.update()
         if self.database:
             self.warehouse.publish_views(self.database)
 
     def _start_silver(
-        self, interval: str | None, then: Callable[[Effect], object] | None = None
+        self, interval: str | None, then: Callable[[], object] | None = None
     ) -> StreamingQuery:
         source = self.warehouse.bronze
         return start_silver(

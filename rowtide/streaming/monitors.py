@@ -12,7 +12,8 @@ from rowtide.functions.clock import HOUR_MS, floor_to, utc_day, utc_time
 from rowtide.functions.columns import filled
 from rowtide.layers import bronze, quality
 from rowtide.schemas import OPERATIONS
-from rowtide.storage.keyed import REMOVED, KeyedTable
+from rowtide.storage.keyed import KeyedTable
+from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
 
@@ -21,11 +22,11 @@ class HourlyChanges:
 
     def __init__(self, spark: SparkSession, path: str):
         counts = ", ".join(f"{name} bigint" for name in (*OPERATIONS.values(), "other"))
-        self.table = KeyedTable(spark, path, f"hour_start timestamp_ntz, {counts}", ["hour_start"])
+        self._hours = KeyedTable(spark, path, f"hour_start timestamp_ntz, {counts}", ["hour_start"])
 
     def read(self) -> DataFrame:
         """The counts of every hour that has a record."""
-        return self.table.read()
+        return self._hours.read()
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Upsert the hours that each batch touches."""
@@ -37,8 +38,8 @@ class HourlyChanges:
                 F.count_if(quality.KNOWN_OP.fails()).alias("other"),
             )
         )
-        checkpoint = self.table.checkpoint("counts")
-        return runner.start(counts, checkpoint, self.table.upsert, interval, "update")
+        checkpoint = self._hours.table.checkpoint("counts")
+        return runner.start(counts, checkpoint, self._hours.upsert, interval, "update")
 
 
 class QualityAlerts:
@@ -50,23 +51,24 @@ class QualityAlerts:
 
     def __init__(self, spark: SparkSession, path: str, min_failures: int = 2, max_percent: int = 5):
         schema = "day date, rule string, checked bigint, failed bigint"
-        self.table = KeyedTable(spark, path, schema, ["day", "rule"])
+        self._alerts = KeyedTable(spark, path, schema, ["day", "rule"])
         self._min_failures = min_failures
         self._max_percent = max_percent
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        return self.table.read()
+        return self._alerts.read()
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Raise and withdraw alerts for the days that each batch touches."""
         rows = bronze.flatten(envelopes, after_only=True)
         written = rows.where(F.col("op").isin("r", "c", "u") & filled("source_ts_ms"))
         by_day = written.withColumn("day", utc_day("source_ts_ms"))
-        failed = F.col("failed")
-        alarming = (failed >= self._min_failures) & (
-            100 * failed > self._max_percent * F.col("checked")
-        )
-        results = quality.COMPLETE_ROW.report(by_day, "day").withColumn(REMOVED, ~alarming)
-        checkpoint = self.table.checkpoint("counts")
-        return runner.start(results, checkpoint, self.table.upsert, interval, "update")
+        results = quality.COMPLETE_ROW.report(by_day, "day")
+        checkpoint = self._alerts.table.checkpoint("counts")
+        return runner.start(results, checkpoint, self._judge, interval, "update")
+
+    def _judge(self, results: DataFrame, batch: Batch) -> None:
+        checked, failed = F.col("checked"), F.col("failed")
+        alarming = (failed >= self._min_failures) & (100 * failed > self._max_percent * checked)
+        self._alerts.upsert(results, batch, keep=alarming)

@@ -6,20 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.money import line_value, to_cents
 from rowtide.layers import bronze, silver
-from rowtide.session import cached
+from rowtide.operators.joins import lookup
+from rowtide.session import scratch
 from rowtide.storage.keyed import KeyedTable
-from rowtide.storage.replica import Effect, Replica
+from rowtide.storage.replica import Replica
 from rowtide.storage.versions import Batch
 from rowtide.streaming.medallion import start_silver
 
 _TOTALS = (
     "transactionno bigint, line_count bigint, products bigint, order_value double, max_price double"
 )
+_ORDER = "transactionno"
+# The totals' commits note the version of the lines that they reflect as this writer's progress.
+_LINES = "lines"
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
     """Each order's number of lines and of products, its value and its highest price."""
-    return lines.groupBy("transactionno").agg(
+    return lines.groupBy(_ORDER).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("productno").alias("products"),
         to_cents(F.sum(line_value())).alias("order_value"),
@@ -34,22 +38,31 @@ class OrderTotals:
     touches are summed again from their current lines. All other orders are left alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.lines = Replica(spark, f"{root}/lines", silver.CHANGE, silver.ORDER, range_by="id")
-        self.table = KeyedTable(
-            spark, f"{root}/totals", _TOTALS, ["transactionno"], range_by="transactionno"
-        )
+    def __init__(self, spark: SparkSession, root: str, **layout):
+        self._lines = Replica(spark, f"{root}/lines", silver.CHANGE, silver.ORDER, **layout)
+        self._totals = KeyedTable(spark, f"{root}/totals", _TOTALS, [_ORDER], **layout)
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of change records."""
-        return start_silver(bronze.flatten(envelopes), self.lines, interval, then=self.follow)
+        return start_silver(bronze.flatten(envelopes), self._lines, interval, then=self._update)
 
     def read(self) -> DataFrame:
         """The totals of every order that has lines."""
-        return self.table.read()
+        return self._totals.read()
 
-    def follow(self, effect: Effect) -> None:
-        """Update the orders that lines joined or left in one merge; emptied orders are removed."""
-        with cached(effect.rows.select("transactionno").distinct()) as orders:
-            totals = order_totals(self.lines.matching(orders, effect.version))
-            self.table.exchange(orders, totals, Batch("lines", effect.version.number))
+    def _update(self) -> None:
+        """Sum the orders that lines have joined or left again; emptied orders are removed."""
+        version, stored = self._lines.table.current(), self._totals.table.current()
+        reflects = Batch(_LINES, version.number)
+        if stored.includes(reflects):
+            return
+        changes = self._lines.changes_between(stored.progress.get(_LINES, 0), version)
+        if changes is None or not stored.parts:
+            self._totals.exchange(self.read(), order_totals(self._lines.read(version)), reflects)
+            return
+        with scratch(changes.select(_ORDER).distinct()) as orders:
+            # A stored row may be outdated, so it only nominates its line for a lookup by id.
+            nominated = lookup(self._lines.table.read(version), orders, _ORDER, "left_semi")
+            with scratch(nominated.select("id").distinct()) as ids:
+                lines = lookup(self._lines.joined(ids, "id", version), orders, _ORDER, "left_semi")
+                self._totals.exchange(orders, order_totals(lines), reflects)

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.functions.clock import utc_time
+from rowtide.functions.columns import filled
 from rowtide.layers import silver
 from rowtide.layers.timeline import along_timeline
 from rowtide.operators.joins import lookup
 from rowtide.operators.ordered import following, previous, running_sum
-from rowtide.session import cached
+from rowtide.session import scratch
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
@@ -31,18 +32,19 @@ def _offer() -> Column:
 
 def _turns(changes: DataFrame) -> DataFrame:
     """The distinct changes that start or end a run of one product and price."""
-    compared = along_timeline(changes, earlier=previous(_offer()))
-    return compared.where(~F.col("earlier").eqNullSafe(_offer())).drop("earlier")
+    compared = along_timeline(changes.distinct(), changes, earlier=previous(_offer()))
+    turns = compared.where(~F.col("earlier").eqNullSafe(_offer()))
+    return turns.drop("earlier")
 
 
 def _periods(turns: DataFrame) -> DataFrame:
-    """The runs between an id's turns, numbered from 1."""
+    """The runs between an id's turns, numbered on from those that were ``closed`` before."""
     opens = _offer().isNotNull()
     periods = along_timeline(
-        turns, period_no=running_sum(opens.cast("bigint")), to_ms=following("source_ts_ms")
+        turns, opened=running_sum(opens.cast("bigint")), to_ms=following("source_ts_ms")
     )
-    return periods.where(opens).select(
-        "id", "period_no", "productno", "price", F.col("source_ts_ms").alias("from_ms"), "to_ms"
+    return periods.where(opens).withColumns(
+        {"period_no": F.col("closed") + F.col("opened"), "from_ms": F.col("source_ts_ms")}
     )
 
 
@@ -54,16 +56,15 @@ class PriceHistory:
     of periods, so the redrawn ones overwrite all that they replace.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._changes = Ledger(spark, f"{root}/changes", _POINT, range_by="id")
-        self._periods = KeyedTable(
-            spark, f"{root}/periods", _PERIOD, ["id", "period_no"], range_by="id"
-        )
+    def __init__(self, spark: SparkSession, root: str, **layout):
+        self._changes = Ledger(spark, f"{root}/changes", _POINT, sort_by="source_ts_ms")
+        self._periods = KeyedTable(spark, f"{root}/periods", _PERIOD, ["id", "period_no"], **layout)
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of change records."""
         changes = silver.valid_changes(envelopes).select(_POINT.names)
-        return runner.start(changes, self._periods.checkpoint("changes"), self.merge, interval)
+        checkpoint = self._periods.table.checkpoint("changes")
+        return runner.start(changes, checkpoint, self._merge, interval)
 
     def read(self) -> DataFrame:
         """The periods with their bounds as UTC times; ``valid_to`` is null while one lasts."""
@@ -71,36 +72,35 @@ class PriceHistory:
         bounds = {"valid_from": utc_time("from_ms"), "valid_to": utc_time("to_ms")}
         return periods.withColumns(bounds).drop("from_ms", "to_ms")
 
-    def merge(self, changes: DataFrame, batch: Batch) -> None:
-        """Merge one batch of valid changes."""
-        changes = changes.select(_POINT.names)
-        self._changes.append(changes.distinct(), batch)
-        if self._periods.current().includes(batch):
+    def _merge(self, changes: DataFrame, batch: Batch) -> None:
+        if self._periods.table.current().includes(batch):
             return
-        touched = changes.groupBy("id").agg(F.min("source_ts_ms").alias("since_ms"))
+        self._changes.append(changes.distinct(), batch)
         with (
-            cached(touched),
-            cached(self._resume_points(touched)) as resume,
-            cached(self._changes_to_replay(touched, resume)) as replayed,
-            cached(_turns(replayed)) as turns,
+            scratch(self._resume_points(changes)) as resume,
+            scratch(_turns(self._changes_to_replay(resume))) as turns,
         ):
-            redrawn = lookup(_periods(turns), resume.select("id", "closed"), "id", "left")
-            numbered = F.col("period_no") + F.zeroifnull("closed")
-            self._periods.upsert(redrawn.withColumn("period_no", numbered), batch, size=turns.count())
+            self._periods.upsert(_periods(turns), batch)
 
-    def _changes_to_replay(self, touched: DataFrame, resume: DataFrame) -> DataFrame:
-        """Each id's changes since the batch's earliest; the running period stands for the rest."""
-        changes = lookup(self._changes.matching(touched.select("id")), touched, "id")
-        since = changes.where(F.col("source_ts_ms") >= F.col("since_ms")).drop("since_ms")
-        running = resume.where(F.col("running").isNotNull()).select("id", "running.*")
-        return since.unionByName(running, allowMissingColumns=True).distinct()
-
-    def _resume_points(self, touched: DataFrame) -> DataFrame:
-        """Per id, the number of periods ``closed`` before the batch, and the one then ``running``."""
-        earlier = lookup(self._periods.matching(touched.select("id")), touched, "id")
-        earlier = earlier.where(F.col("from_ms") < F.col("since_ms"))
-        closed = F.coalesce(F.col("to_ms") < F.col("since_ms"), F.lit(False))
+    def _resume_points(self, changes: DataFrame) -> DataFrame:
+        """Per id: its earliest new change, the periods ``closed`` before it, the one ``running``."""
+        touched = changes.groupBy("id").agg(F.min("source_ts_ms").alias("since_ms"))
+        since = F.col("since_ms")
+        earlier = self._periods.joined(touched, "id").where(F.col("from_ms") < since)
+        closed = (F.col("to_ms") < since).eqNullSafe(True)
         start = F.struct(F.col("from_ms").alias("source_ts_ms"), "productno", "price")
-        return earlier.groupBy("id").agg(
-            F.count_if(closed).alias("closed"), F.max(F.when(~closed, start)).alias("running")
+        return (
+            earlier.unionByName(touched, allowMissingColumns=True)
+            .groupBy("id", "since_ms")
+            .agg(
+                F.count_if(closed).alias("closed"),
+                F.max(F.when(filled("from_ms") & ~closed, start)).alias("running"),
+            )
         )
+
+    def _changes_to_replay(self, resume: DataFrame) -> DataFrame:
+        """Each id's changes since the batch's earliest; the running period stands for the rest."""
+        since = lookup(self._changes.since(resume, "since_ms"), resume.drop("running"), "id")
+        since = since.where(F.col("source_ts_ms") >= F.col("since_ms")).drop("since_ms")
+        running = resume.where(filled("running")).select("id", "closed", "running.*")
+        return since.unionByName(running, allowMissingColumns=True)

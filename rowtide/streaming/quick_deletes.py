@@ -25,7 +25,7 @@ class QuickDeletes:
 
     def __init__(self, spark: SparkSession, root: str, within_ms: int = DAY_MS):
         mark = "id bigint, slot bigint, op string, source_ts_ms bigint"
-        self._marks = Ledger(spark, f"{root}/marks-{within_ms}", mark, range_by="slot")
+        self._marks = Ledger(spark, f"{root}/marks-{within_ms}", mark, sort_by="slot")
         self.table = Ledger(spark, f"{root}/pairs-{within_ms}", _PAIR)
         self._within_ms = within_ms
 

@@ -2,7 +2,7 @@
 
 Both jobs keep a log of the positions they have taken and of the route that each record took. The
 log is what recognizes a record that is read again, however much later, and it accounts for every
-record that was left out. Offsets rise, so a batch reads little more than the log's newest part.
+record that was left out. A batch reads only the stretch of the log in which its records arrived.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.functions import json_values
-from rowtide.functions.clock import iso_text, utc_time
+from rowtide.functions.clock import epoch_seconds, iso_text, utc_time
 from rowtide.functions.columns import any_of
 from rowtide.schemas import ENVELOPE, TOPIC_RECORD
 from rowtide.session import cached
@@ -27,12 +27,16 @@ from rowtide.streaming import runner
 # JSON landing files are read whole, so none may grow without bound.
 RECORDS_PER_JSON_FILE = 50_000
 
-_LOG = "topic string, partition_id bigint, log_offset bigint, route string, source_table string"
+_LOG = (
+    "topic string, partition_id bigint, log_offset bigint, enqueued_s bigint, route string, "
+    "source_table string"
+)
+_IDENTITY = (*topic.POSITION, "enqueued_s")
 
 
 def topic_log(spark: SparkSession, path: str) -> Ledger:
     """The log of one job's topic records: their position, route and source table."""
-    return Ledger(spark, path, _LOG, range_by="log_offset")
+    return Ledger(spark, path, _LOG, sort_by="enqueued_s")
 
 
 def start_landing(
@@ -97,11 +101,12 @@ def _start(
     def take(batch_records: DataFrame, batch: Batch) -> None:
         if log.current().includes(batch):
             return
-        unseen = log.unseen(batch_records, topic.POSITION, near=topic.POSITION)
+        timed = batch_records.withColumn("enqueued_s", epoch_seconds("enqueued_at"))
+        unseen = log.unseen(timed, _IDENTITY, near=_IDENTITY)
         # The log is written last: after a stop in between, the same records are unseen again.
         with cached(topic.routed(topic.decoded(unseen, schema), included)) as fresh:
             deliver(fresh, batch)
-            log.append(fresh, batch, topic.route_counts())
+            log.append(fresh, batch, measures=topic.route_counts())
 
     return runner.start(records, log.checkpoint("topic"), take, interval)
 

@@ -1,12 +1,12 @@
 """Starting a stream whose batches are written by a function."""
 
-import time
 from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.storage.table import now_ms
 from rowtide.storage.versions import Batch
 
 
@@ -28,7 +28,7 @@ def start(
     query_id: Future[str] = Future()
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        write(rows, Batch(query_id.result(), number, time.time_ns() // 1_000_000))
+        write(rows, Batch(query_id.result(), number, now_ms()))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
