@@ -1,7 +1,7 @@
 """Strict JSON parsing, and conforming of JSON values to declared types.
 
 Spark's parsers stop after the first value and ignore whatever follows it. So every text is parsed
-together with a mark that comes after it; finding the mark proves that the text was one whole value.
+together with a mark that comes after it; finding the mark proves that it was one whole value.
 """
 
 import re
@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from rowtide.functions.columns import as_column
+from rowtide.schemas import TEXT
 
 _MARK = "rowtide:end-of-text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -44,7 +45,7 @@ def decode_object(column: str, schema: StructType) -> Column:
     """
     text = F.col(column)
     marked = F.concat(F.lit('{"values":['), text, F.lit(f'],"mark":"{_MARK}"}}'))
-    layout = StructType().add("values", ArrayType(schema)).add("mark", "string").add("bad", "string")
+    layout = StructType().add("values", ArrayType(schema)).add("mark", TEXT).add("bad", TEXT)
     typed = F.from_json(marked, layout, {**_STRICT, "columnNameOfCorruptRecord": "bad"})
 
     def only_value(read: Column) -> Column:
@@ -54,7 +55,7 @@ def decode_object(column: str, schema: StructType) -> Column:
     fitting = _using(typed, only_value)
     # The typed reader would take any value for a text field, so those misfits are looked for here.
     if names := "|".join(map(re.escape, dict.fromkeys(_text_fields(schema)))):
-        fitting = F.when(~text.rlike(rf'"(?:{names})"\s*:\s*[^"n\s]'), fitting)
+        fitting = F.when(~text.rlike(rf'[{{,\s]"(?:{names})"\s*+:\s*+[^"n]'), fitting)
     return F.coalesce(fitting, _using(parse_object(text), lambda value: conform(value, schema)))
 
 

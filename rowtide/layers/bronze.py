@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.clock import utc_time
 from rowtide.operators.tally import Tally
-from rowtide.schemas import BRONZE, ROW_FIELDS, TEXT, WHOLE, commented
+from rowtide.schemas import BRONZE, LOADED_ENVELOPE, ROW_FIELDS, TEXT, WHOLE, commented
 from rowtide.sources import landing
 from rowtide.sources.landing import LandingZone
 from rowtide.storage.table import Table
@@ -84,7 +84,7 @@ def backfill(table: Table, zone: LandingZone, after_only: bool = False) -> Versi
     loaded = table.read().select("path").distinct()
     if zone.file_format == "json":
         new_files = zone.files(table.spark).join(loaded, "path", "left_anti")
-        envelopes = landing.json_envelopes(new_files)
+        envelopes = landing.json_envelopes(new_files, LOADED_ENVELOPE)
     else:
         envelopes = zone.envelopes(table.spark).join(loaded, "path", "left_anti")
     return load(table, bronze_rows(envelopes, after_only=after_only))

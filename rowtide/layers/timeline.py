@@ -1,21 +1,28 @@
 """Walking each order line's changes in commit order."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from rowtide.functions.clock import MINUTE_MS, floor_to
+from rowtide.layers import bronze
 from rowtide.layers.silver import ORDER
-from rowtide.operators.ordered import Measure, for_hot_keys, with_measures
+from rowtide.operators.ordered import Measure, hot_keys, with_key_measures
+
+
+def hot_ids(envelopes: DataFrame) -> list[int]:
+    """The ids with too many records for one task, found from the id columns alone."""
+    return hot_keys(envelopes.select(bronze.row_field("id")).dropna(), "id")
+
 
+def commit_minute() -> Column:
+    """How a hot id is split: the source serializes a row's writes, so a minute holds few enough."""
+    return floor_to("source_ts_ms", MINUTE_MS)
 
-def along_timeline(
-    changes: DataFrame, sized_by: DataFrame | None = None, **measures: Measure
-) -> DataFrame:
-    """Add measures over each id's distinct changes, in the order in which silver applies them.
 
-    A hot id is split by minute of commit: the source serializes the writes to one row, so a minute
-    holds a bounded number of them. Hot ids are counted in ``sized_by`` if that is cheaper to read.
-    """
-    counted = changes if sized_by is None else sized_by
-    minute = for_hot_keys(counted, ORDER.keys, floor_to("source_ts_ms", MINUTE_MS))
+def along_timeline(changes: DataFrame, hot: Sequence[int], **measures: Measure) -> DataFrame:
+    """Each id's distinct changes with measures, taken in the order in which silver applies them."""
     order = ORDER.sort_columns(changes.columns)
-    return with_measures(changes, ORDER.keys, order, minute, **measures)
+    return with_key_measures(
+        changes, "id", hot, lambda rows: rows.distinct(), order, commit_minute(), **measures
+    )

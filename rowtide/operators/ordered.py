@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import as_column
+from rowtide.functions.columns import as_column, filled
 
 HOT_KEY_ROWS = 10_000
-_MAX_LISTED_HOT_KEYS = 256
+
+_HOT_KEYS_PER_PARTITION = 4
 _SLICES_PER_DOUBLING = 256
 _SLICE = "_slice"
 
@@ -96,11 +97,12 @@ def with_measures(
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows in ascending ``order``.
 
-    Keys must be filled and ``order`` must be free of ties. ``slice_by`` must never decrease along
-    the order; it may be null for all rows of a key, which is then handled in one piece.
+    Keys must be filled and ``order`` must be free of ties. ``slice_by`` must be filled and must
+    never decrease along the order. ``rows`` is read twice, so store it first if it is costly.
     """
     group = [*keys, _SLICE]
-    sliced = rows.withColumn(_SLICE, slice_by)
+    # The join implies this filter for one side. Having it on both lets them share a shuffle.
+    sliced = rows.withColumn(_SLICE, slice_by).where(filled(*group))
     within_slice = Window.partitionBy(*group).orderBy(*order)
     across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
 
@@ -112,24 +114,45 @@ def with_measures(
         near = measure.scan(measure.value, within_slice)
         results.append(measure.combine(measure.value, near, F.col(carried)).alias(name))
 
-    slices = sliced.where(F.col(_SLICE).isNotNull()).groupBy(*group).agg(*summaries)
-    joined = sliced.join(slices.select(*group, *carries), group, "left")
-    return joined.select(*rows.columns, *results)
+    slices = sliced.groupBy(*group).agg(*summaries).select(*group, *carries)
+    return sliced.join(slices, group).select(*rows.columns, *results)
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """The values of a filled key that are too frequent for one task.
+
+    Only a few per shuffle partition can be: any other is small beside an average partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = rows.groupBy(key).count().where(F.col("count") > min_rows).orderBy(F.desc("count"))
+    return [row[key] for row in large.take(_HOT_KEYS_PER_PARTITION * partitions)]
 
 
-def for_hot_keys(
-    rows: DataFrame, keys: Sequence[str], slice_by: Column, hot_key_rows: int = HOT_KEY_ROWS
-) -> Column:
-    """Restrict ``slice_by`` to the keys with more than ``hot_key_rows`` rows.
+def with_key_measures(
+    rows: DataFrame,
+    key: str,
+    hot: Sequence,
+    collapse: Callable[[DataFrame], DataFrame],
+    order: Sequence[Column | str],
+    slice_by: Column,
+    **measures: Measure,
+) -> DataFrame:
+    """``with_measures`` where most keys have a handful of rows, so only ``hot`` ones are sliced.
 
-    Where most keys have a handful of rows, their summaries would be as large as the rows
-    themselves. If there are too many hot keys to list, every key is sliced.
+    ``collapse`` first removes ties from the order, by aggregating groups that lie within a key.
+    For ordinary keys it shares the window's shuffle; for hot ones it reduces before a shuffle.
     """
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    hot = sizes.where(F.col("count") > hot_key_rows).limit(_MAX_LISTED_HOT_KEYS + 1)
-    listed = hot.agg(F.when(F.count("*") <= _MAX_LISTED_HOT_KEYS, F.collect_list("key_hash")))
-    return F.when(F.coalesce(F.array_contains(listed.scalar(), key_hash), F.lit(True)), slice_by)
+    is_hot = F.col(key).isin(*hot)
+    window = Window.partitionBy(key).orderBy(*order)
+    results = {
+        name: measure.combine(measure.value, measure.scan(measure.value, window), F.lit(None))
+        for name, measure in measures.items()
+    }
+    measured = collapse(rows.where(~is_hot).repartition(key)).withColumns(results)
+    if not hot:
+        return measured
+    sliced = with_measures(collapse(rows.where(is_hot)), [key], order, slice_by, **measures)
+    return measured.unionByName(sliced)
 
 
 def magnitude(value: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.layers import bronze
 from rowtide.plans.results import stored
 from rowtide.reports import topics
+from rowtide.schemas import ENVELOPE, narrowed
 from rowtide.session import new_workspace
 from rowtide.sources.archive import SEVERAL_BATCHES, Archive
 from rowtide.sources.landing import LandingZone
@@ -22,9 +23,9 @@ def topic_to_landing(spark: SparkSession, data_dir: str, file_format: str = "jso
     zone = LandingZone(f"{root}/landing", file_format)
     records = Archive(spark, data_dir).topic_stream().where(F.col("topic") == ORDER_LINES_TOPIC)
     relay.start_landing(records, zone, relay.topic_log(spark, f"{root}/log")).awaitTermination()
-    return zone.envelopes(spark).select(
-        "PartitionId", "EventEnqueuedUtcTime", "op", "ts_ms", "source.lsn", bronze.row_field("id")
-    )
+    shown = ("PartitionId", "EventEnqueuedUtcTime", "op", "ts_ms", "source.lsn")
+    landed = zone.envelopes(spark, schema=narrowed(ENVELOPE, *shown, "before.id", "after.id"))
+    return landed.select(*shown, bronze.row_field("id"))
 
 
 def topic_routing(

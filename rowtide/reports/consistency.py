@@ -7,17 +7,17 @@ from rowtide.functions.clock import utc_time
 from rowtide.functions.columns import any_of, differing_fields, filled
 from rowtide.layers import silver
 from rowtide.layers.silver import ORDER
-from rowtide.layers.timeline import along_timeline
-from rowtide.operators.changes import ChangeOrder, latest_changes
+from rowtide.layers.timeline import along_timeline, commit_minute, hot_ids
+from rowtide.operators.changes import DELETED
 from rowtide.operators.components import connected_components
 from rowtide.operators.joins import lookup
-from rowtide.operators.ordered import previous
+from rowtide.operators.ordered import previous, running_max, with_key_measures
 from rowtide.schemas import ROW_FIELDS, VALUE_FIELDS
 from rowtide.session import cut_lineage
 
 
 def sequence_conflicts(envelopes: DataFrame) -> DataFrame:
-    """The commit times at which an id has several distinct changes, and whether lsn settles them."""
+    """The commit times at which an id has several distinct changes, and if lsn settles them."""
     at_position = (
         silver.keyed_changes(envelopes)
         .distinct()
@@ -35,7 +35,7 @@ def sequence_conflicts(envelopes: DataFrame) -> DataFrame:
 def lifecycle_anomalies(envelopes: DataFrame) -> DataFrame:
     """Inserts of rows that exist, and updates and deletes of rows that do not, counted per id."""
     changes = silver.keyed_changes(envelopes)
-    timeline = along_timeline(changes.distinct(), changes, live=previous(~ORDER.is_delete()))
+    timeline = along_timeline(changes, hot_ids(envelopes), live=previous(~ORDER.is_delete()))
     op, live = F.col("op"), F.col("live").eqNullSafe(True)
     anomaly = (
         F.when((op == "c") & live, "insert_over_row")
@@ -51,25 +51,35 @@ def lifecycle_anomalies(envelopes: DataFrame) -> DataFrame:
 
 
 def before_image_gaps(envelopes: DataFrame) -> DataFrame:
-    """Changes whose logged old row is not the row that the feed last delivered for their id."""
-    changes = silver.keyed_changes(envelopes)
-    position = (*ORDER.keys, *ORDER.sequence_by)
-    last_at_position = latest_changes(changes, ChangeOrder(position, (), ORDER.delete_when))
-    delivered = previous(F.when(~ORDER.is_delete(), F.struct(*ROW_FIELDS)))
-    expected = along_timeline(last_at_position, changes, delivered=delivered)
+    """Changes whose logged old row is not the row that the feed last delivered for their id.
 
-    has_values = any_of(filled(f"before.{name}") for name in VALUE_FIELDS)
-    logged = silver.keyed_changes(envelopes.where(F.col("op").isin("u", "d") & has_values), "before")
-    # Structs compare null as equal to null, which a missing lsn needs.
-    place = F.struct(*position).alias("place")
-    compared = logged.select(place, "before").distinct().join(expected.select(place, "delivered"), "place")
-    before, delivered_row = F.col("before"), F.col("delivered")
-    fields = differing_fields(before, delivered_row, ROW_FIELDS).alias("fields")
-    return compared.where(before != delivered_row).select("place.*", fields).distinct()
+    A record becomes up to two steps: the check of its old row, and the change itself. At one log
+    position all checks come first, so the greatest change that a check has seen is its predecessor.
+    """
+    before = F.col("before")
+    checked = F.col("op").isin("u", "d") & any_of(before[n].isNotNull() for n in VALUE_FIELDS)
+    change = ORDER.ranked(silver.CHANGE.names)
+    both = F.stack(F.lit(2), F.when(checked, before), F.lit(None), F.lit(None), change)
+    steps = silver.keyed_changes(envelopes, "before").select(
+        "id", *ORDER.sequence_by, both.alias("before", "change")
+    )
+    seen = with_key_measures(
+        steps.where(filled("before") | filled("change")),
+        "id",
+        hot_ids(envelopes),
+        lambda rows: rows.distinct(),
+        [*ORDER.sequence_by, "change", "before"],
+        commit_minute(),
+        last=running_max("change"),
+    )
+    delivered = F.struct(*ORDER.unpacked(F.col("last"), ROW_FIELDS))
+    gaps = seen.where(~F.col("last")[DELETED] & (before != delivered))
+    fields = differing_fields(before, delivered, ROW_FIELDS).alias("fields")
+    return gaps.select("id", *ORDER.sequence_by, fields).distinct()
 
 
 def key_changes(envelopes: DataFrame) -> DataFrame:
-    """The log positions at which exactly one ``old_id`` was deleted and another ``new_id`` inserted."""
+    """The log positions at which just one ``old_id`` was deleted and one ``new_id`` inserted."""
     old_id = F.when(F.col("op") == "d", F.col("before.id"))
     new_id = F.when(F.col("op") == "c", F.col("after.id"))
     positions = (

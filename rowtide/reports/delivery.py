@@ -16,8 +16,10 @@ from rowtide.functions.clock import (
 )
 from rowtide.functions.columns import filled
 from rowtide.layers import silver
+from rowtide.layers.timeline import hot_ids
 from rowtide.operators import ordered
 from rowtide.schemas import OPERATIONS
+from rowtide.session import cut_lineage
 
 PERCENTILES = (50, 95, 99)
 
@@ -47,7 +49,7 @@ def lag_percentiles(envelopes: DataFrame, percents: Sequence[int] = PERCENTILES)
     ).unpivot("day", None, "stage", "lag_ms")
     histogram = lags.where(filled("lag_ms")).groupBy("day", "stage", "lag_ms").count()
     ranked = ordered.with_measures(
-        histogram,
+        cut_lineage(histogram),
         ["day", "stage"],
         ["lag_ms"],
         ordered.magnitude("lag_ms"),
@@ -82,24 +84,30 @@ def backlog(envelopes: DataFrame) -> DataFrame:
         )
     )
     waiting = ordered.running_sum(F.col("committed") - F.col("delivered"))
-    hours = ordered.with_measures(hours, [], ["hour_ms"], floor_to("hour_ms", DAY_MS), backlog=waiting)
-    return hours.select(utc_time("hour_ms").alias("hour_start"), "committed", "delivered", "backlog")
+    day = floor_to("hour_ms", DAY_MS)
+    hours = ordered.with_measures(cut_lineage(hours), [], ["hour_ms"], day, backlog=waiting)
+    hour_start = utc_time("hour_ms").alias("hour_start")
+    return hours.select(hour_start, "committed", "delivered", "backlog")
 
 
 def overtaking(envelopes: DataFrame) -> DataFrame:
-    """Per day of arrival, how many changes came after a newer change of their id, and by how much."""
+    """Per day of arrival, how many changes came after a newer one of their id, and by how much."""
     changes = _arrivals(envelopes).where(filled("arrived_ms"))
-    moments = changes.groupBy("id", "arrived_ms", "source_ts_ms").agg(
-        F.count("*").alias("copies"), F.bool_or(silver.ORDER.is_delete()).alias("deletes")
-    )
-    # Changes that arrive together are taken oldest first, so none of them overtakes another.
     own = F.col("source_ts_ms")
-    minute = floor_to("arrived_ms", MINUTE_MS)
-    seen = ordered.with_measures(
+
+    def moments(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id", "arrived_ms", "source_ts_ms").agg(
+            F.count("*").alias("copies"), F.bool_or(silver.ORDER.is_delete()).alias("deletes")
+        )
+
+    # Changes that arrive together are taken oldest first, so none of them overtakes another.
+    seen = ordered.with_key_measures(
+        changes.select("id", "arrived_ms", "source_ts_ms", "op"),
+        "id",
+        hot_ids(envelopes),
         moments,
-        ["id"],
         ["arrived_ms", "source_ts_ms"],
-        ordered.for_hot_keys(silver.keyed_changes(envelopes), ["id"], minute),
+        floor_to("arrived_ms", MINUTE_MS),
         newest=ordered.running_max(own),
         newest_delete=ordered.running_max(F.when(F.col("deletes"), own)),
     )
@@ -132,7 +140,7 @@ def redeliveries(envelopes: DataFrame) -> DataFrame:
 
 
 def transactions(envelopes: DataFrame) -> DataFrame:
-    """The source's transactions: their distinct changes by op, and how long they took to arrive."""
+    """The source's transactions: their distinct changes by op, and the spread of their arrival."""
     changes = (
         _arrivals(envelopes, F.col("source.txId").alias("tx_id"))
         .where(filled("tx_id"))

@@ -8,7 +8,7 @@ from rowtide.functions.columns import any_of
 from rowtide.functions.money import line_value
 from rowtide.layers import bronze, silver
 from rowtide.layers.silver import ORDER
-from rowtide.layers.timeline import along_timeline
+from rowtide.layers.timeline import along_timeline, hot_ids
 from rowtide.operators.changes import DELETED, last_and_last_where, latest_changes
 from rowtide.operators.diff import side_by_side
 from rowtide.operators.ordered import following, previous, running_sum
@@ -43,10 +43,9 @@ def with_soft_deletes(envelopes: DataFrame) -> DataFrame:
 
 def versions(envelopes: DataFrame) -> DataFrame:
     """Every version of every line with its period of validity: a type 2 history."""
-    changes = silver.valid_changes(envelopes)
     timeline = along_timeline(
-        changes.distinct(),
-        sized_by=silver.keyed_changes(envelopes),
+        silver.valid_changes(envelopes),
+        hot_ids(envelopes),
         version=running_sum((~ORDER.is_delete()).cast("bigint")),
         next_ms=following("source_ts_ms"),
     )
@@ -63,8 +62,8 @@ def field_changes(envelopes: DataFrame) -> DataFrame:
     """One row per field that differs between two successive versions of a line."""
     written = F.when(~ORDER.is_delete(), F.struct(*VALUE_FIELDS))
     timeline = along_timeline(
-        silver.valid_changes(envelopes).distinct(),
-        sized_by=silver.keyed_changes(envelopes),
+        silver.valid_changes(envelopes),
+        hot_ids(envelopes),
         change_no=running_sum(F.lit(1)),
         old=previous(written),
     )
@@ -103,7 +102,8 @@ def daily_change_feed(envelopes: DataFrame) -> DataFrame:
         .groupBy("id", "load_day")
         .agg(F.max(ORDER.ranked(silver.CHANGE.names)).alias("new"))
     )
-    earlier = Window.partitionBy("id").orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
+    by_load = Window.partitionBy("id").orderBy("load_day")
+    earlier = by_load.rowsBetween(Window.unboundedPreceding, -1)
     old, new = F.col("old"), F.col("new")
     applied = loads.withColumn("old", F.max(new).over(earlier)).where(old.isNull() | (new > old))
 

@@ -53,7 +53,7 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     value = F.col("value")
     products = lines.groupBy("productno").agg(F.round(F.sum(line_value()), 2).alias("value"))
     ranked = with_measures(
-        products.where(value > 0),
+        cut_lineage(products.where(value > 0)),
         [],
         [-value, "productno"],
         magnitude(-value),
@@ -81,7 +81,9 @@ def product_daily_trend(lines: DataFrame) -> DataFrame:
         lines.withColumn("day", order_day())
         .where(filled("day"))
         .groupBy("productno", "day")
-        .agg(F.sum("quantity").alias("quantity"), to_cents(F.sum(line_value())).alias("sales_value"))
+        .agg(
+            F.sum("quantity").alias("quantity"), to_cents(F.sum(line_value())).alias("sales_value")
+        )
     )
     # One row per product and day is left, so the calendar bounds these windows.
     calendar = Window.partitionBy("productno").orderBy(F.unix_date("day"))

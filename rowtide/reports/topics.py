@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.functions import json_values
 from rowtide.functions.clock import DAY_MS, floor_to, utc_time
@@ -9,25 +10,27 @@ from rowtide.functions.columns import all_of, filled
 from rowtide.layers import bronze, quality
 from rowtide.operators.changes import ChangeOrder, apply_changes, latest_changes
 from rowtide.operators.ordered import previous, with_measures
-from rowtide.schemas import ENVELOPE, ROW_FIELDS, STOCK_ENVELOPE
+from rowtide.schemas import ENVELOPE, ROW_FIELDS, STOCK_ENVELOPE, narrowed
 from rowtide.sources import topic
 
 HEARTBEAT_INTERVAL_MS = 5000
 
 _OFFSETS_PER_SLICE = 65_536
 _PARTITION = ("topic", "partition_id")
+_JUDGED = ("op", "before", "after", "source.ts_ms")
 _STOCK_ORDER = ChangeOrder(("warehouse", "productno"), ("source_ts_ms", "lsn"), "op = 'd'")
 
 
-def _values_of(records: DataFrame, name: str) -> DataFrame:
+def _values_of(records: DataFrame, name: str, schema: StructType) -> DataFrame:
     """One topic's distinct records without the tombstones, parsed and typed."""
     values = records.where((F.col("topic") == name) & filled("record_value"))
-    return topic.decoded(values.distinct(), ENVELOPE).select("*", "record.*")
+    return topic.decoded(values.distinct(), schema).select("*", "record.*")
 
 
 def decode(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> DataFrame:
-    """A topic's values as typed, flat changes; ``readable`` is false where one is no JSON object."""
-    return _values_of(records, name).select(
+    """A topic's values as typed, flat changes; ``readable`` tells whether one is a JSON object."""
+    schema = narrowed(ENVELOPE, *_JUDGED, "ts_ms", "source.lsn", "source.txId", "source.snapshot")
+    return _values_of(records, name, schema).select(
         "partition_id",
         "log_offset",
         "op",
@@ -57,7 +60,7 @@ def dead_letters(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> Dat
         .when(F.col("source.ts_ms").isNull(), "no_time")
         .when(bronze.row_field("id").isNull(), "no_key")
     )
-    judged = _values_of(records, name).select(
+    judged = _values_of(records, name, narrowed(ENVELOPE, *_JUDGED)).select(
         "partition_id", "log_offset", reason.alias("reason"), "record_key", "record_value"
     )
     return judged.where(filled("reason"))
@@ -105,8 +108,9 @@ def stalls(
         .select("partition_id", F.col("beat").cast("bigint").alias("beat_ms"))
         .distinct()
     )
+    day = floor_to("beat_ms", DAY_MS)
     neighbours = with_measures(
-        beats, ["partition_id"], ["beat_ms"], floor_to("beat_ms", DAY_MS), last_ms=previous("beat_ms")
+        beats, ["partition_id"], ["beat_ms"], day, last_ms=previous("beat_ms")
     )
     gap = F.col("beat_ms") - F.col("last_ms")
     return neighbours.where(gap > 2 * interval_ms).select(
@@ -120,7 +124,9 @@ def stalls(
 
 def stock_levels(records: DataFrame) -> DataFrame:
     """The replica of the stock table, whose key is the pair of warehouse and product."""
-    stock = topic.decoded(records, STOCK_ENVELOPE).where(topic.source_table() == topic.STOCK_LEVELS)
+    schema = narrowed(STOCK_ENVELOPE, *_JUDGED, "source.lsn", *topic.ORIGIN_FIELDS)
+    stock = topic.decoded(topic.possibly_of(records, topic.STOCK_LEVELS), schema)
+    stock = stock.where(topic.source_table() == topic.STOCK_LEVELS)
     rows = stock.select("record.*").select(
         *(bronze.row_field(name) for name in (*_STOCK_ORDER.keys, "on_hand")),
         "op",

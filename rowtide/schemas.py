@@ -94,7 +94,23 @@ def envelope_of(row: StructType) -> StructType:
     )
 
 
+def narrowed(schema: StructType, *paths: str) -> StructType:
+    """Keep only the fields at paths such as ``source.lsn``. JSON is much cheaper to parse so."""
+    fields = []
+    for field in schema:
+        inner = [path.partition(".")[2] for path in paths if path.startswith(f"{field.name}.")]
+        if field.name in paths:
+            fields.append(field)
+        elif inner:
+            fields.append(StructField(field.name, narrowed(field.dataType, *inner)))
+    return StructType(fields)
+
+
 ENVELOPE = envelope_of(ROW)
+# As much of an envelope as the layers use.
+LOADED_ENVELOPE = narrowed(
+    ENVELOPE, "op", "before", "after", "source.ts_ms", "source.lsn", "EventEnqueuedUtcTime"
+)
 STOCK_ENVELOPE = envelope_of(_struct(warehouse=WHOLE, productno=WHOLE, on_hand=WHOLE))
 
 # The connector's operation codes, and the names under which reports count them.

@@ -11,19 +11,9 @@ from rowtide.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these settings; they only make the jobs faster.
-_RECOMMENDED = {
-    # Split a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A micro-batch is often a few megabytes, and should still use all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Listing a table's few dozen country folders is not worth a Spark job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
-}
-# Left at its default, Spark starts one task per file just to list the files of a batch.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_MIN_LISTING_TASKS = 8
+_MIB = 1 << 20
+_DEFAULT_PARTITION_MIB = 64
+_MIN_CORES = 8
 
 # These can only be chosen when a session starts.
 _AT_START = {
@@ -48,11 +38,29 @@ def build_session(
 
 
 def tune(spark: SparkSession) -> None:
-    """Fill in the recommended settings that a running session has not chosen for itself."""
-    listing_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
-    for name, value in {**_RECOMMENDED, _LISTING_TASKS: str(listing_tasks)}.items():
+    """Fill in the recommended settings that a running session has not chosen for itself.
+
+    Results never depend on them; they only make the jobs faster.
+    """
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
+    # Few cores mean little data, in which a hot key would never reach Spark's usual thresholds.
+    partition_bytes = min(cores, _DEFAULT_PARTITION_MIB) * _MIB
+    recommended = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 4 * partition_bytes,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A micro-batch is often a few megabytes, and should still use all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": _MIB // 8,
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Landing files are small and many. By default Spark lists each in a task of its own, and
+        # reads only 32 per task.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 64,
+        "spark.sql.files.openCostInBytes": _MIB // 2,
+    }
+    for name, value in recommended.items():
         if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+            spark.conf.set(name, str(value))
 
 
 def shared_folder(spark: SparkSession) -> str:

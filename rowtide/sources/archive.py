@@ -48,8 +48,9 @@ class Archive:
         return self._read("change_envelopes", ENVELOPE)
 
     def landing_files(self) -> DataFrame:
-        """The JSON landing zone: one row per file, with its path, time and content."""
-        return _spread(self._read("landing_files", _LANDING_FILE))
+        """The JSON landing zone: one row per file, with its path, time, size and content."""
+        files = _spread(self._read("landing_files", _LANDING_FILE))
+        return files.withColumn("size", F.octet_length("content"))
 
     def topic_records(self) -> DataFrame:
         """The connector's topics as a consumer read them."""

@@ -2,10 +2,10 @@
 
 A JSON file is either one array of records or one record per line, and a folder may mix the two.
 Spark's JSON reader needs to know the layout in advance, so files are read whole and split here.
-A file is thus one task's work and must fit in its memory; the topic relay bounds the files it writes.
+A file must thus fit in one task's memory; the topic relay bounds the files that it writes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,8 @@ from rowtide.storage.files import Folder
 
 FORMATS = ("json", "parquet")
 FAULTS = ("broken_array", "bad_element", "bad_line")
+# Splitting a file is cheap and parsing is not, so the entries of a larger file are spread first.
+SPREAD_ABOVE_BYTES = 8 << 20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -37,23 +39,26 @@ class LandingZone:
             raise ValueError(f"The landing format must be in {FORMATS}, not {self.file_format!r}.")
 
     def files(self, spark: SparkSession, stream: bool = False) -> DataFrame:
-        """The non-empty JSON files: relative ``path``, ``modified_at`` and text ``content``."""
+        """The non-empty JSON files: relative ``path``, ``modified_at``, ``size`` and ``content``."""
         files = self._load(spark, "binaryFile", _BINARY_FILE, stream)
         return files.select(
             self._relative_path(spark).alias("path"),
             utc_time(F.unix_millis("modificationTime")).alias("modified_at"),
+            F.col("_metadata.file_size").alias("size"),
             F.col("content").cast("string"),
         )
 
-    def envelopes(self, spark: SparkSession, stream: bool = False) -> DataFrame:
-        """The typed records with their file's ``path``.
+    def envelopes(
+        self, spark: SparkSession, stream: bool = False, schema: StructType = ENVELOPE
+    ) -> DataFrame:
+        """The typed records, or those of their fields that ``schema`` has, with their ``path``.
 
         JSON adds a ``fault`` column, which is set on a row for each thing that is not a record.
         """
         if self.file_format == "parquet":
-            records = self._load(spark, "parquet", ENVELOPE, stream)
+            records = self._load(spark, "parquet", schema, stream)
             return records.withColumn("path", self._relative_path(spark))
-        return json_envelopes(self.files(spark, stream))
+        return json_envelopes(self.files(spark, stream), schema)
 
     def _load(self, spark: SparkSession, file_format: str, schema, stream: bool) -> DataFrame:
         Folder(spark, self.folder).create()
@@ -81,7 +86,7 @@ def layout() -> Column:
 def entries(
     files: DataFrame, parse: Callable[[str], Column], keep_blank: bool = False
 ) -> DataFrame:
-    """Split each file's ``content`` into its array elements or non-blank lines.
+    """Split each file's ``content``, of ``size`` bytes, into its array elements or non-blank lines.
 
     Every entry keeps the file's other columns, and has its ``text`` and a ``position`` counted from
     1. ``parse`` turns the text into a ``record``; where that is null, ``fault`` says what the entry
@@ -89,17 +94,12 @@ def entries(
 
     With ``keep_blank``, blank lines and empty arrays give entries with neither, so no file is lost.
     """
-    kept = [name for name in files.columns if name != "content"]
+    kept = [name for name in files.columns if name not in ("size", "content")]
     in_array, broken, text = F.col("in_array"), F.col("broken"), F.col("text")
-    parts = F.when(in_array, json_values.array_elements("content"))
-    split = (
-        files.withColumn("in_array", layout() == "array")
-        .withColumn("parts", parts.otherwise(F.split("content", r"\r?\n")))
-        .withColumns(
-            {"broken": F.col("parts").isNull(), "parts": F.coalesce("parts", F.array("content"))}
-        )
-        .select(*kept, in_array, broken, F.posexplode_outer("parts").alias("index", "text"))
-    )
+    large = F.col("size") > SPREAD_ABOVE_BYTES
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    spread = _split(files.where(large), kept).repartition(cores, "index")
+    split = _split(files.where(~large), kept).union(spread)
     filled = F.when(in_array, F.col("index").isNotNull()).otherwise(text.rlike(r"\S"))
     if not keep_blank:
         split = split.where(filled)
@@ -113,11 +113,23 @@ def entries(
     )
 
 
+def _split(files: DataFrame, kept: Sequence[str]) -> DataFrame:
+    parts = F.when(F.col("in_array"), json_values.array_elements("content"))
+    return (
+        files.withColumn("in_array", layout() == "array")
+        .withColumn("parts", parts.otherwise(F.split("content", r"\r?\n")))
+        .withColumns(
+            {"broken": F.col("parts").isNull(), "parts": F.coalesce("parts", F.array("content"))}
+        )
+        .select(*kept, "in_array", "broken", F.posexplode_outer("parts").alias("index", "text"))
+    )
+
+
 def typed_entries(files: DataFrame, schema: StructType, keep_blank: bool = False) -> DataFrame:
-    """``entries`` whose records are conformed to a schema. An empty schema only checks the syntax."""
+    """``entries`` whose records are conformed to a schema. An empty one only checks the syntax."""
     return entries(files, lambda text: json_values.decode_object(text, schema), keep_blank)
 
 
-def json_envelopes(files: DataFrame) -> DataFrame:
+def json_envelopes(files: DataFrame, schema: StructType = ENVELOPE) -> DataFrame:
     """One row per entry: the typed record, or nulls and a ``fault``, and the file's ``path``."""
-    return typed_entries(files, ENVELOPE).select("record.*", "path", "fault")
+    return typed_entries(files, schema).select("record.*", "path", "fault")

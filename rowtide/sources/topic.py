@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions import json_values
 from rowtide.functions.clock import utc_time
-from rowtide.schemas import TEXT
+from rowtide.schemas import ENVELOPE, narrowed
 
 # A record's identity. A consumer may read the same position more than once.
 POSITION = ("topic", "partition_id", "log_offset")
@@ -22,7 +22,8 @@ SIGNAL_TABLE = "public.capture_signals"
 ROUTES = ("tombstone", "unreadable", "heartbeat", "signal", "included", "excluded")
 
 # As much of a record as routing needs.
-ORIGIN = StructType().add("source", StructType().add("schema", TEXT).add("table", TEXT))
+ORIGIN_FIELDS = ("source.schema", "source.table")
+ORIGIN = narrowed(ENVELOPE, *ORIGIN_FIELDS)
 
 
 def read_broker(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
@@ -53,6 +54,15 @@ def decoded(records: DataFrame, schema: StructType) -> DataFrame:
     return json_values.with_parsed(records, "record", record)
 
 
+def possibly_of(records: DataFrame, table: str) -> DataFrame:
+    """Skip, without parsing them, the values that cannot come from a ``schema.table``.
+
+    A value has to spell the table's name, either plainly or with escapes.
+    """
+    value = F.col("record_value")
+    return records.where(value.contains(table.rpartition(".")[2]) | value.contains("\\"))
+
+
 def source_table() -> Column:
     """The ``schema.table`` that a decoded record comes from; null if it does not say."""
     return F.concat("record.source.schema", F.lit("."), "record.source.table")

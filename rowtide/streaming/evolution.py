@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
 from rowtide.functions import json_values
 from rowtide.layers import bronze
-from rowtide.schemas import ENVELOPE, REAL, ROW_FIELDS, TEXT, WHOLE
+from rowtide.schemas import LOADED_ENVELOPE, REAL, ROW_FIELDS, TEXT, WHOLE
 from rowtide.session import cached
 from rowtide.sources import landing
 from rowtide.sources.landing import LandingZone
@@ -72,7 +72,8 @@ class EvolvingBronze:
 
     def start(self, zone: LandingZone, interval: str | None = None) -> StreamingQuery:
         """Load a JSON landing zone as its files arrive."""
-        entries = landing.typed_entries(zone.files(self.table.spark, stream=True), ENVELOPE)
+        files = zone.files(self.table.spark, stream=True)
+        entries = landing.typed_entries(files, LOADED_ENVELOPE)
         undeclared = F.map_filter(
             json_values.fields_at(json_values.parse_object("text"), "$.after"),
             lambda name, value: ~name.isin(*ROW_FIELDS) & json_values.is_present(value),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.layers import bronze, quality, silver
 from rowtide.layers.warehouse import LAYERS, Warehouse
 from rowtide.operators.expectations import Gate
+from rowtide.schemas import LOADED_ENVELOPE
 from rowtide.sources.landing import LandingZone
 from rowtide.sources.topic import ORDER_LINES
 from rowtide.storage.ledger import Ledger
@@ -22,7 +23,8 @@ def start_bronze(
     zone: LandingZone, table: Table, interval: str | None = None, after_only: bool = False
 ) -> StreamingQuery:
     """Append the records of every landing file to bronze, exactly once."""
-    rows = bronze.bronze_rows(zone.envelopes(table.spark, stream=True), after_only=after_only)
+    envelopes = zone.envelopes(table.spark, stream=True, schema=LOADED_ENVELOPE)
+    rows = bronze.bronze_rows(envelopes, after_only=after_only)
 
     def load(batch_rows: DataFrame, batch: Batch) -> None:
         bronze.load(table, batch_rows, batch)

@@ -10,7 +10,7 @@ from rowtide.functions.columns import filled
 from rowtide.layers import silver
 from rowtide.layers.timeline import along_timeline
 from rowtide.operators.joins import lookup
-from rowtide.operators.ordered import following, previous, running_sum
+from rowtide.operators.ordered import following, hot_keys, previous, running_sum
 from rowtide.session import scratch
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.ledger import Ledger
@@ -30,18 +30,26 @@ def _offer() -> Column:
     return F.when(~silver.ORDER.is_delete(), F.struct("productno", "price"))
 
 
-def _turns(changes: DataFrame) -> DataFrame:
+def _replay(changes: DataFrame, resume: DataFrame) -> DataFrame:
+    """Each id's changes from its resume point on; the running period stands for all before."""
+    since = lookup(changes, resume.drop("running"), "id")
+    since = since.where(F.col("source_ts_ms") >= F.col("since_ms")).drop("since_ms")
+    running = resume.where(filled("running")).select("id", "closed", "running.*")
+    return since.unionByName(running, allowMissingColumns=True)
+
+
+def _turns(changes: DataFrame, hot: list[int]) -> DataFrame:
     """The distinct changes that start or end a run of one product and price."""
-    compared = along_timeline(changes.distinct(), changes, earlier=previous(_offer()))
+    compared = along_timeline(changes, hot, earlier=previous(_offer()))
     turns = compared.where(~F.col("earlier").eqNullSafe(_offer()))
     return turns.drop("earlier")
 
 
-def _periods(turns: DataFrame) -> DataFrame:
+def _periods(turns: DataFrame, hot: list[int]) -> DataFrame:
     """The runs between an id's turns, numbered on from those that were ``closed`` before."""
     opens = _offer().isNotNull()
     periods = along_timeline(
-        turns, opened=running_sum(opens.cast("bigint")), to_ms=following("source_ts_ms")
+        turns, hot, opened=running_sum(opens.cast("bigint")), to_ms=following("source_ts_ms")
     )
     return periods.where(opens).withColumns(
         {"period_no": F.col("closed") + F.col("opened"), "from_ms": F.col("source_ts_ms")}
@@ -76,14 +84,14 @@ class PriceHistory:
         if self._periods.table.current().includes(batch):
             return
         self._changes.append(changes.distinct(), batch)
-        with (
-            scratch(self._resume_points(changes)) as resume,
-            scratch(_turns(self._changes_to_replay(resume))) as turns,
-        ):
-            self._periods.upsert(_periods(turns), batch)
+        with scratch(self._resume_points(changes)) as resume:
+            recent = self._changes.since(resume, "since_ms")
+            hot = hot_keys(recent, "id")
+            with scratch(_turns(_replay(recent, resume), hot)) as turns:
+                self._periods.upsert(_periods(turns, hot), batch)
 
     def _resume_points(self, changes: DataFrame) -> DataFrame:
-        """Per id: its earliest new change, the periods ``closed`` before it, the one ``running``."""
+        """Per id: its earliest new change, the periods ``closed`` by then, the one ``running``."""
         touched = changes.groupBy("id").agg(F.min("source_ts_ms").alias("since_ms"))
         since = F.col("since_ms")
         earlier = self._periods.joined(touched, "id").where(F.col("from_ms") < since)
@@ -97,10 +105,3 @@ class PriceHistory:
                 F.max(F.when(filled("from_ms") & ~closed, start)).alias("running"),
             )
         )
-
-    def _changes_to_replay(self, resume: DataFrame) -> DataFrame:
-        """Each id's changes since the batch's earliest; the running period stands for the rest."""
-        since = lookup(self._changes.since(resume, "since_ms"), resume.drop("running"), "id")
-        since = since.where(F.col("source_ts_ms") >= F.col("since_ms")).drop("since_ms")
-        running = resume.where(filled("running")).select("id", "closed", "running.*")
-        return since.unionByName(running, allowMissingColumns=True)

@@ -6,19 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import VariantType
 
 from rowtide.functions.columns import filled
 from rowtide.functions.json_values import is_present
 from rowtide.operators.changes import ChangeOrder
-from rowtide.schemas import OPERATIONS, SOURCE, TEXT
+from rowtide.schemas import ENVELOPE, OPERATIONS, narrowed
 from rowtide.session import cached
 from rowtide.sources import topic
 from rowtide.storage.replica import Replica
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
-_RECORD = StructType().add("op", TEXT).add("source", SOURCE).add("after", VariantType())
+_HEADER = ("op", "source.ts_ms", "source.lsn", *topic.ORIGIN_FIELDS)
+_RECORD = narrowed(ENVELOPE, *_HEADER).add("after", VariantType())
 _ORDER = ChangeOrder(("record_key",), ("source_ts_ms", "lsn"), delete_when="op = 'd'")
 
 # The position comes before the payload, so that it settles ties.
