@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import plans
+from rowtide.functions.clock import DAY_MS
 from rowtide.layers import bronze
 from rowtide.layers.warehouse import LAYERS, TableNames, Warehouse
 from rowtide.session import build_session
@@ -42,6 +43,10 @@ def _zone(spark: SparkSession, args: argparse.Namespace) -> LandingZone:
     return LandingZone(folder, args.format, args.files_per_batch)
 
 
+def _flattening(args: argparse.Namespace) -> dict:
+    return {"after_only": args.after_only, "clock_zone": args.clock_zone}
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take what has landed through bronze and silver to gold, once or continuously."""
     broker = dict(option.split("=", 1) for option in args.kafka)
@@ -50,8 +55,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         _warehouse(spark, args),
         topic=topic.read_broker(spark, broker) if broker else None,
         source_table=args.source_table,
-        after_only=args.after_only,
         database=args.database,
+        **_flattening(args),
     )
     if args.interval:
         flow.run_continuously(args.interval)
@@ -61,13 +66,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild layers from the landing folder. Gold is protected and refuses."""
-    flow = Medallion(_zone(spark, args), _warehouse(spark, args), after_only=args.after_only)
+    flow = Medallion(_zone(spark, args), _warehouse(spark, args), **_flattening(args))
     flow.full_refresh(*args.layers)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder that the flow does not watch into bronze; safe to repeat."""
-    print(bronze.backfill(_warehouse(spark, args).bronze, _zone(spark, args), args.after_only).counts)
+    table = _warehouse(spark, args).bronze
+    print(bronze.backfill(table, _zone(spark, args), **_flattening(args)).counts)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,6 +81,15 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _warehouse(spark, args).bronze.compact()
 
 
+def _fold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite silver with each id once, and purge old deletes if asked. Stop the flow first."""
+    replica = _warehouse(spark, args).silver
+    if args.purge_days is None:
+        replica.compact()
+    else:
+        replica.purge_tombstones(args.purge_days * DAY_MS)
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the data folders that no current version uses."""
     for table in _warehouse(spark, args).tables.values():
@@ -113,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--format", choices=FORMATS, default="json", help="of the landing files")
     files.add_argument("--files-per-batch", type=int, help="default: all new files")
     files.add_argument("--after-only", action="store_true", help="ignore old rows; loses deletes")
+    files.add_argument("--clock-zone", default="UTC", help="of the source's commit times")
 
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="number of rows to show")
@@ -134,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, tables, files).add_argument("layers", nargs="+", choices=LAYERS)
     command(_backfill, tables, files)
     command(_compact, tables)
+    command(_fold, tables).add_argument("--purge-days", type=int, help="how long to keep deletes")
     command(_superseded, tables)
     command(_publish, tables).add_argument("database")
     command(_log, tables, shown)

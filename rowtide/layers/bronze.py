@@ -54,14 +54,17 @@ def with_text_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("string") for name in keys})
 
 
-def bronze_rows(envelopes: DataFrame, *extra: Column | str, after_only: bool = False) -> DataFrame:
-    """Bronze rows for a table or stream of records. ``path`` and ``fault`` pass through."""
+def bronze_rows(
+    envelopes: DataFrame, *extra: Column | str, after_only: bool = False, clock_zone: str = "UTC"
+) -> DataFrame:
+    """Bronze rows for a table or stream of records. ``path`` and ``fault`` pass through.
+
+    Name a ``clock_zone`` if the source counts its commit times from 1970 in local time.
+    """
     noted = [name for name in ("path", "fault") if name in envelopes.columns]
-    operation_date = F.timestamp_millis("source.ts_ms").alias("operation_date")
-    rows = flatten(
-        envelopes, operation_date, "EventEnqueuedUtcTime", *noted, *extra, after_only=after_only
-    )
-    return with_text_keys(rows)
+    committed = F.to_utc_timestamp(F.timestamp_millis("source.ts_ms"), clock_zone)
+    added = (committed.alias("operation_date"), "EventEnqueuedUtcTime", *noted, *extra)
+    return with_text_keys(flatten(envelopes, *added, after_only=after_only))
 
 
 def as_declared(rows: DataFrame, *extra: str) -> DataFrame:
@@ -79,15 +82,18 @@ def load(table: Table, rows: DataFrame, batch: Batch | None = None) -> Version:
     return table.append(tally.rows.where(F.col("fault").isNull()), batch, tally=tally)
 
 
-def backfill(table: Table, zone: LandingZone, after_only: bool = False) -> Version:
-    """Load a whole landing folder in one commit, leaving out the files that bronze already has."""
+def backfill(table: Table, zone: LandingZone, **flattening) -> Version:
+    """Load a whole landing folder in one commit, leaving out the files that bronze already has.
+
+    The keywords are those of ``bronze_rows``.
+    """
     loaded = table.read().select("path").distinct()
     if zone.file_format == "json":
         new_files = zone.files(table.spark).join(loaded, "path", "left_anti")
         envelopes = landing.json_envelopes(new_files, LOADED_ENVELOPE)
     else:
         envelopes = zone.envelopes(table.spark).join(loaded, "path", "left_anti")
-    return load(table, bronze_rows(envelopes, after_only=after_only))
+    return load(table, bronze_rows(envelopes, **flattening))
 
 
 def partition_counts(rows: DataFrame) -> DataFrame:

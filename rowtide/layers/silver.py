@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import filled
 from rowtide.layers import bronze, quality
 from rowtide.operators.changes import ChangeOrder, apply_changes
+from rowtide.operators.diff import side_by_side
 from rowtide.operators.expectations import Gate
-from rowtide.schemas import ROW, SILVER, TEXT, WHOLE, commented
+from rowtide.schemas import ROW, SILVER, TEXT, VALUE_FIELDS, WHOLE, commented
 from rowtide.storage.replica import Replica
 from rowtide.storage.table import casts
 from rowtide.storage.versions import Batch, Version
@@ -61,12 +63,27 @@ def merge(
 
 
 def seed(replica: Replica, export: DataFrame, exported_ms: int) -> Version:
-    """Merge a full export of everything committed before ``exported_ms`` as snapshot reads.
+    """Merge a full export of everything committed before ``exported_ms`` as snapshot reads."""
+    return merge(replica, _at_export(export.withColumn("op", F.lit("r")), exported_ms))
 
-    The reads are placed at the very end of the last millisecond that the export covers, so they
-    beat every change that it already contains and lose to every later one.
+
+def resync(replica: Replica, export: DataFrame, exported_ms: int) -> Version:
+    """Repair the replica from a full export, without undoing any change committed after it.
+
+    Only rows that differ are written: as snapshot reads, or as deletes if the export lacks them.
     """
-    reads = export.withColumns(
-        {"op": F.lit("r"), "source_ts_ms": F.lit(exported_ms - 1), "lsn": F.lit(2**63 - 1)}
+    differing = side_by_side(replica.read().select(ROW.names), export, ["id"]).where(filled("op"))
+    corrections = differing.select(
+        "id",
+        *(f"new.{name}" for name in VALUE_FIELDS),
+        F.when(F.col("new").isNull(), "d").otherwise("r").alias("op"),
     )
-    return merge(replica, reads)
+    return merge(replica, _at_export(corrections, exported_ms))
+
+
+def _at_export(changes: DataFrame, exported_ms: int) -> DataFrame:
+    """Place changes at the very end of the last millisecond that an export covers.
+
+    They then beat every change that the export already contains and lose to every later one.
+    """
+    return changes.withColumns({"source_ts_ms": F.lit(exported_ms - 1), "lsn": F.lit(2**63 - 1)})

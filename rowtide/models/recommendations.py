@@ -1,46 +1,60 @@
-"""Recommending products from what is bought together, backed up by what is popular.
+"""Recommending products by association rules, backed up by what is popular.
 
-A product's score for a customer is the average chance that it joins a shopping trip with one of the
-customer's own products, plus a share of its popularity. Customers meet only the neighbours of their
-products and the head of the popularity list, never the whole range.
+A rule says that orders with one product hold another with some confidence. A product's score for a
+customer is the mean confidence of the rules that lead to it from the customer's purchases, plus a
+share of its popularity. Products that no rule leads to rank by popularity alone, so the best ones
+are found exactly without scoring the whole range for every customer.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.clock import order_day
+from rowtide.functions.columns import filled
 from rowtide.operators.joins import lookup
 from rowtide.operators.ordered import magnitude, running_sum, total, with_measures
-from rowtide.reports.baskets import pairs_with_baskets
+from rowtide.reports.baskets import basket_members, pairs_with_baskets
 from rowtide.session import cut_lineage
 
-NEIGHBOURS = 20
+MIN_CONFIDENCE = 0.05
 
 # Pseudo-counts that weaken the evidence of rarely bought products and of new customers.
-_PRODUCT_PRIOR_TRIPS = 10
+_PRODUCT_PRIOR_ORDERS = 10
 _CUSTOMER_PRIOR_PURCHASES = 3
 _POPULARITY_WEIGHT = 0.5
 
 
 def purchases_of(lines: DataFrame) -> DataFrame:
-    """The distinct combinations of ``customerno``, ``day`` and ``productno`` bought."""
+    """The lines on which a known customer bought a product, with their readable ``day``."""
     dated = lines.where(F.col("quantity") > 0).withColumn("day", order_day())
-    return dated.select("customerno", "day", "productno").dropna().distinct()
+    return dated.where(filled("customerno", "productno", "day"))
 
 
-def recommend(purchases: DataFrame, count: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
+def association_rules(purchases: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The ``confidence`` with which an order of ``productno`` also holds the ``consequent``."""
+    both_ways = F.stack(
+        F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b"
+    )
+    pairs = pairs_with_baskets(basket_members(purchases))
+    rules = pairs.select("together", both_ways.alias("productno", "consequent", "orders"))
+    confidence = F.col("together") / (F.col("orders") + _PRODUCT_PRIOR_ORDERS)
+    rules = rules.select("productno", "consequent", confidence.alias("confidence"))
+    return rules.where(F.col("confidence") >= min_confidence)
+
+
+def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best products for each customer among those not bought yet, ranked by score."""
-    purchases = cut_lineage(purchases)
-    owned = cut_lineage(purchases.groupBy("customerno", "productno").agg(F.count("*").alias("trips")))
+    days = F.count_distinct("day").alias("days")
+    owned = cut_lineage(purchases.groupBy("customerno", "productno").agg(days))
     customers = owned.groupBy("customerno").agg(
-        F.count("*").alias("products"), F.sum("trips").alias("purchases")
+        F.count("*").alias("products"), F.sum("days").alias("purchases")
     )
     popularity = cut_lineage(_popularity(owned))
 
-    related = lookup(owned, _neighbours(purchases, neighbours), "productno").select(
+    related = lookup(owned, cut_lineage(association_rules(purchases)), "productno").select(
         "customerno",
-        F.col("neighbour").alias("productno"),
-        (F.col("trips") * F.col("chance")).alias("evidence"),
+        F.col("consequent").alias("productno"),
+        (F.col("days") * F.col("confidence")).alias("evidence"),
     )
     # However many popular products a customer owns, this many places hold enough others.
     places = F.explode(F.sequence(F.lit(1), F.col("products") + count))
@@ -72,20 +86,3 @@ def _popularity(owned: DataFrame) -> DataFrame:
         everyone=total(buyers),
     )
     return ranked.select("productno", "place", (buyers / F.col("everyone")).alias("share"))
-
-
-def _neighbours(purchases: DataFrame, neighbours: int) -> DataFrame:
-    """For each product, the others with the greatest ``chance`` of joining a trip that has it."""
-    trips = purchases.select(
-        F.concat_ws("/", "customerno", "day").alias("basket"), F.col("productno").alias("item")
-    )
-    both_ways = F.stack(
-        F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b"
-    )
-    pairs = pairs_with_baskets(trips).select("together", both_ways.alias("productno", "neighbour", "seen"))
-    closest_first = Window.partitionBy("productno").orderBy(F.desc("together"), "neighbour")
-    closest = pairs.withColumn("place", F.row_number().over(closest_first))
-    chance = F.col("together") / (F.col("seen") + _PRODUCT_PRIOR_TRIPS)
-    return closest.where(F.col("place") <= neighbours).select(
-        "productno", "neighbour", chance.alias("chance")
-    )

@@ -29,6 +29,18 @@ def dump_bootstrap_catchup(
     return silver.as_declared(warehouse.silver.read())
 
 
+def silver_resync_from_export(
+    spark: SparkSession, data_dir: str, exported_on: str = EXPORT_DAY
+) -> DataFrame:
+    """Repair stored silver from an export without undoing later changes, and list the repairs."""
+    archive, warehouse = Archive(spark, data_dir), new_warehouse(spark)
+    warehouse.merge_log(archive.envelopes())
+    unrepaired = warehouse.silver.read()
+    silver.resync(warehouse.silver, archive.export(), epoch_ms(exported_on))
+    repairs = reconciliation.replica_differences(unrepaired, warehouse.silver.read())
+    return repairs.drop("source_valid")
+
+
 def dump_diff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive inserts, updates and deletes from two exports, for periods without change capture."""
     archive = Archive(spark, data_dir)

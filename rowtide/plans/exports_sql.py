@@ -5,6 +5,7 @@ from rowtide.plans.common_sql import (
     CHANGES,
     COMPLETE,
     DECLARED_ROW,
+    SILVER,
     differing,
     last_changes,
     replica,
@@ -19,6 +20,18 @@ UNION ALL
 SELECT {DECLARED_ROW}, 'r' FROM source_dump_prior ANTI JOIN since USING (id) WHERE {COMPLETE}
 """
 
+SILVER_RESYNC_FROM_EXPORT = f"""
+WITH {SILVER},
+changed_since AS (SELECT id FROM valid WHERE source_ts_ms >= epoch_ms(TIMESTAMP '2024-05-20')),
+incomplete AS (SELECT id FROM source_dump WHERE NOT ({COMPLETE}))
+SELECT id,
+    CASE WHEN silver.id IS NULL THEN 'missing' WHEN exported.id IS NULL THEN 'extra'
+        ELSE 'different' END AS status,
+    IF(status = 'different', {differing("silver", "exported")}, NULL) AS fields
+FROM silver FULL JOIN source_dump exported USING (id)
+WHERE fields IS DISTINCT FROM '' AND id NOT IN (FROM changed_since UNION ALL FROM incomplete)
+"""
+
 DUMP_DIFF_CHANGES = f"""
 SELECT now.*, 'u' AS op, {differing("was", "now")} AS changed_fields
 FROM source_dump_prior was JOIN source_dump now USING (id) WHERE changed_fields <> ''

@@ -51,7 +51,7 @@ def multi_table_replicas(
 
 
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the order-line topic's values as typed changes; the commit counts the unparsable ones."""
+    """Store the order-line topic's values as typed changes, counting the unparsable ones."""
     decoded = topics.decode(Archive(spark, data_dir).topic_records())
     counts = {"unparsable": F.count_if(~F.col("readable"))}
     return stored(decoded, "decoded", counts).where("readable").drop("readable")
@@ -67,6 +67,11 @@ def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.compacted(Archive(spark, data_dir).topic_records())
 
 
+def topic_compaction_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the order lines that would be wrong in a replica rebuilt from the compacted topic."""
+    return topics.compaction_losses(Archive(spark, data_dir).topic_records())
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offsets that compaction or retention removed before they were read."""
     return topics.offset_gaps(Archive(spark, data_dir).topic_records())

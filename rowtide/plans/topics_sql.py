@@ -1,6 +1,6 @@
 """The results of the topic jobs, stated in DuckDB SQL."""
 
-from rowtide.plans.common_sql import MESSAGES, json_whole
+from rowtide.plans.common_sql import MESSAGES, changes_from, differing, json_whole, replica
 
 _ORDER_LINES = "topic = 'shopdb.public.order_lines'"
 _INCLUDED = "source_table IN ('public.order_lines', 'public.stock_levels')"
@@ -68,6 +68,22 @@ WINDOW same_key AS (PARTITION BY topic, partition_id, record_key)
 QUALIFY log_offset = max(log_offset) OVER same_key
 """
 
+TOPIC_COMPACTION_LOSSES = f"""
+WITH {MESSAGES},
+marked AS (
+    SELECT *, record_key IS NOT NULL
+        AND log_offset = max(log_offset) OVER (PARTITION BY partition_id, record_key) AS survives
+    FROM messages WHERE {_ORDER_LINES}
+),
+{changes_from("marked")}
+SELECT id,
+    CASE WHEN rebuilt.id IS NULL THEN 'missing' WHEN whole.id IS NULL THEN 'extra'
+        ELSE 'different' END AS status,
+    IF(status = 'different', {differing("rebuilt", "whole")}, NULL) AS fields
+FROM {replica("survives")} rebuilt FULL JOIN {replica()} whole USING (id)
+WHERE fields IS DISTINCT FROM ''
+"""
+
 TOPIC_OFFSET_GAPS = """
 SELECT topic, partition_id, lag(log_offset) OVER log + 1 AS first_missing,
     log_offset - 1 AS last_missing, log_offset - first_missing AS missing,

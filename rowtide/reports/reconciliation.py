@@ -21,17 +21,18 @@ def export_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return rows.select("row.*", "op", "changed_fields")
 
 
-def replica_differences(lines: DataFrame, export: DataFrame) -> DataFrame:
+def replica_differences(lines: DataFrame, source: DataFrame) -> DataFrame:
     """The ids that are ``missing`` from the replica, ``extra`` in it, or ``different``.
 
-    ``source_valid`` tells whether the exported row would have passed the quality gate.
+    ``source_valid`` tells whether the source's row would have passed the quality gate.
     """
-    paired = side_by_side(lines.select(*ROW_FIELDS), export, ["id"]).where(filled("op"))
+    paired = side_by_side(lines.select(*ROW_FIELDS), source.select(*ROW_FIELDS), ["id"])
     op = F.col("op")
+    status = F.when(op == "c", "missing").when(op == "d", "extra").otherwise("different")
     complete = filled(*(f"new.{name}" for name in quality.REQUIRED_FIELDS))
-    return paired.select(
+    return paired.where(filled("op")).select(
         "id",
-        F.when(op == "c", "missing").when(op == "d", "extra").otherwise("different").alias("status"),
+        status.alias("status"),
         F.col("changed_fields").alias("fields"),
         F.when(op != "d", complete).alias("source_valid"),
     )

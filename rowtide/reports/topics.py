@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 from rowtide.functions import json_values
 from rowtide.functions.clock import DAY_MS, floor_to, utc_time
 from rowtide.functions.columns import all_of, filled
-from rowtide.layers import bronze, quality
+from rowtide.layers import bronze, quality, silver
 from rowtide.operators.changes import ChangeOrder, apply_changes, latest_changes
 from rowtide.operators.ordered import previous, with_measures
-from rowtide.schemas import ENVELOPE, ROW_FIELDS, STOCK_ENVELOPE, narrowed
+from rowtide.reports.reconciliation import replica_differences
+from rowtide.schemas import ENVELOPE, LOADED_ENVELOPE, ROW_FIELDS, STOCK_ENVELOPE, narrowed
 from rowtide.sources import topic
 
 HEARTBEAT_INTERVAL_MS = 5000
@@ -18,6 +19,7 @@ HEARTBEAT_INTERVAL_MS = 5000
 _OFFSETS_PER_SLICE = 65_536
 _PARTITION = ("topic", "partition_id")
 _JUDGED = ("op", "before", "after", "source.ts_ms")
+_BROKER_ORDER = ChangeOrder((*_PARTITION, "record_key"), ("log_offset",))
 _STOCK_ORDER = ChangeOrder(("warehouse", "productno"), ("source_ts_ms", "lsn"), "op = 'd'")
 
 
@@ -68,12 +70,28 @@ def dead_letters(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> Dat
 
 def compacted(records: DataFrame) -> DataFrame:
     """The last record of each key within its partition, and how many it has ``superseded``."""
-    order = ChangeOrder((*_PARTITION, "record_key"), ("log_offset",))
-    keyed = records.where(filled("record_key"))
     # Counting apart from the values keeps superseded values out of the shuffle.
     superseded = (F.count_distinct("log_offset") - 1).alias("superseded")
-    counts = keyed.groupBy(*order.keys).agg(superseded)
-    return latest_changes(keyed, order).join(counts, list(order.keys))
+    counts = records.where(filled("record_key")).groupBy(*_BROKER_ORDER.keys).agg(superseded)
+    return _survivors(records).join(counts, list(_BROKER_ORDER.keys))
+
+
+def _survivors(records: DataFrame) -> DataFrame:
+    return latest_changes(records.where(filled("record_key")), _BROKER_ORDER)
+
+
+def compaction_losses(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> DataFrame:
+    """The ids that a replica would get wrong if it were rebuilt from the topic once compacted.
+
+    The broker keeps each key's last record by offset. That may be a late, invalid or unreadable
+    one, in which case the change that should have won is gone for good.
+    """
+
+    def replica(kept: DataFrame) -> DataFrame:
+        return silver.current_rows(topic.decoded(kept, LOADED_ENVELOPE).select("record.*"))
+
+    whole = records.where(F.col("topic") == name)
+    return replica_differences(replica(_survivors(whole)), replica(whole)).drop("source_valid")
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.schemas import ENVELOPE, ROW, TOPIC_RECORD
 from rowtide.session import new_workspace, tune
-from rowtide.sources.file_stream import as_glob, file_stream
+from rowtide.sources.file_stream import file_stream
 from rowtide.sources.landing import LandingZone
 from rowtide.storage.files import Folder
 
@@ -83,7 +83,7 @@ class Archive:
         """The archived topic records as a stream."""
         path, files = _replayable(self.topic_records(), self._path("topic_records"), batches)
         reader = file_stream(self.spark, TOPIC_RECORD, _files_per_batch(files, batches))
-        return reader.parquet(as_glob(path))
+        return reader.parquet(path)
 
 
 def _files_per_batch(files: int, batches: int) -> int:

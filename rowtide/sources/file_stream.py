@@ -1,7 +1,5 @@
 """The settings with which every job follows a growing folder."""
 
-import re
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -18,8 +16,3 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def as_glob(path: str) -> str:
-    """A pattern for just this path. Spark streams a single file only if it is named by one."""
-    return re.sub(r"([A-Za-z0-9])\Z", r"[\1]", path.rstrip("/"))

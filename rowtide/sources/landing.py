@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from rowtide.functions import json_values
 from rowtide.functions.clock import utc_time
 from rowtide.schemas import ENVELOPE
-from rowtide.sources.file_stream import as_glob, file_stream
+from rowtide.sources.file_stream import file_stream
 from rowtide.storage.files import Folder
 
 FORMATS = ("json", "parquet")
@@ -63,8 +63,7 @@ class LandingZone:
     def _load(self, spark: SparkSession, file_format: str, schema, stream: bool) -> DataFrame:
         Folder(spark, self.folder).create()
         if stream:
-            reader = file_stream(spark, schema, self.files_per_batch)
-            return reader.load(as_glob(self.folder), file_format)
+            return file_stream(spark, schema, self.files_per_batch).load(self.folder, file_format)
         return spark.read.load(self.folder, file_format, schema, recursiveFileLookup=True)
 
     def _relative_path(self, spark: SparkSession) -> Column:

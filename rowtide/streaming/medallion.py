@@ -20,11 +20,14 @@ from rowtide.streaming import relay, runner
 
 
 def start_bronze(
-    zone: LandingZone, table: Table, interval: str | None = None, after_only: bool = False
+    zone: LandingZone, table: Table, interval: str | None = None, **flattening
 ) -> StreamingQuery:
-    """Append the records of every landing file to bronze, exactly once."""
+    """Append the records of every landing file to bronze, exactly once.
+
+    The keywords are those of ``bronze.bronze_rows``.
+    """
     envelopes = zone.envelopes(table.spark, stream=True, schema=LOADED_ENVELOPE)
-    rows = bronze.bronze_rows(envelopes, after_only=after_only)
+    rows = bronze.bronze_rows(envelopes, **flattening)
 
     def load(batch_rows: DataFrame, batch: Batch) -> None:
         bronze.load(table, batch_rows, batch)
@@ -86,6 +89,7 @@ class Medallion:
     topic: DataFrame | None = None
     source_table: str = ORDER_LINES
     after_only: bool = False
+    clock_zone: str = "UTC"
     database: str | None = None
     bronze_files_per_batch: int | None = None
 
@@ -142,7 +146,8 @@ class Medallion:
         )
 
     def _start_bronze(self, interval: str | None) -> StreamingQuery:
-        return start_bronze(self.zone, self.warehouse.bronze, interval, self.after_only)
+        flattening = {"after_only": self.after_only, "clock_zone": self.clock_zone}
+        return start_bronze(self.zone, self.warehouse.bronze, interval, **flattening)
 
     def _start_silver_and_gold(self, interval: str | None) -> StreamingQuery:
         return self._start_silver(interval, self._update_gold)

@@ -4,7 +4,7 @@ These aggregate in Spark's state store. They set no watermark, because a late re
 however late it is; their state is one row per hour or day, whatever the volume.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,21 @@ from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
 
+def _start_upserting(
+    totals: DataFrame, target: KeyedTable, interval: str | None, keep: Column | bool = True
+) -> StreamingQuery:
+    """Upsert the rows of a streaming aggregate that each batch has changed."""
+
+    def upsert(changed: DataFrame, batch: Batch) -> None:
+        if target.table.current().includes(batch):
+            # Spark saves the aggregate's state as the batch is read, so a repeat is read as well.
+            changed.write.format("noop").mode("append").save()
+        else:
+            target.upsert(changed, batch, keep)
+
+    return runner.start(totals, target.table.checkpoint("counts"), upsert, interval, "update")
+
+
 class HourlyChanges:
     """The number of records per UTC hour of commit and per operation."""
 
@@ -38,8 +53,7 @@ class HourlyChanges:
                 F.count_if(quality.KNOWN_OP.fails()).alias("other"),
             )
         )
-        checkpoint = self._hours.table.checkpoint("counts")
-        return runner.start(counts, checkpoint, self._hours.upsert, interval, "update")
+        return _start_upserting(counts, self._hours, interval)
 
 
 class QualityAlerts:
@@ -65,10 +79,6 @@ class QualityAlerts:
         written = rows.where(F.col("op").isin("r", "c", "u") & filled("source_ts_ms"))
         by_day = written.withColumn("day", utc_day("source_ts_ms"))
         results = quality.COMPLETE_ROW.report(by_day, "day")
-        checkpoint = self._alerts.table.checkpoint("counts")
-        return runner.start(results, checkpoint, self._judge, interval, "update")
-
-    def _judge(self, results: DataFrame, batch: Batch) -> None:
         checked, failed = F.col("checked"), F.col("failed")
         alarming = (failed >= self._min_failures) & (100 * failed > self._max_percent * checked)
-        self._alerts.upsert(results, batch, keep=alarming)
+        return _start_upserting(results, self._alerts, interval, keep=alarming)

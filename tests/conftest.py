@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rowtide.session import build_session
+from rowtide.session import SHARED_FOLDER_SETTING, build_session
 from tests import odd_archive
 
 
@@ -15,6 +15,7 @@ from tests import odd_archive
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "2",
+        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -47,3 +48,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_archive.write(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The folder whose fixture an indirect parameter names."""
+    return request.getfixturevalue(request.param)

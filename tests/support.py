@@ -2,25 +2,31 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowtide.functions.clock import epoch_ms
+from rowtide.operators.changes import ChangeOrder
 from rowtide.schemas import ENVELOPE
 
 TABLES = ("change_envelopes", "landing_files", "topic_records", "source_dump", "source_dump_prior")
 START_MS = epoch_ms("2024-03-01")
 
+# A minimal change log for the operators that know no particular table.
+CHANGE_SCHEMA = "key bigint, tick bigint, op string, place string"
+CHANGE_ORDER = ChangeOrder(("key",), ("tick",), delete_when="op = 'd'")
+
 
 def utc(ms: int) -> datetime:
     return datetime(1970, 1, 1) + timedelta(milliseconds=ms)
@@ -46,7 +52,7 @@ def line(line_id: int | None, **fields) -> dict:
     return usual | fields
 
 
-def change(op: str | None, line_id: int | None, second: int, lsn: int | None = 1, **fields) -> dict:
+def change(op: str | None, line_id: int | None, second: int, lsn: int = 1, **fields) -> dict:
     """A change record committed some seconds after the start. A delete carries only its id."""
     committed = START_MS + 1000 * second
     return {
@@ -78,7 +84,40 @@ def land(folder: Path, name: str, *records: dict) -> None:
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as tuples, sorted with nulls first."""
     collected = result.select(*columns or result.columns).collect()
-    return sorted(map(tuple, collected), key=lambda row: [(v is not None, v) for v in row])
+    return sorted(map(tuple, collected), key=_nulls_first)
+
+
+def _nulls_first(row: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in row]
+
+
+def evaluated(
+    spark: SparkSession, values: Iterable, data_type: str, function: Callable[[str], Column]
+) -> dict:
+    """What a column function makes of each of some values."""
+    table = frame(spark, zip(values), f"value {data_type}")
+    return dict(table.select("value", function("value")).collect())
+
+
+def random_changes(random: Random, count: int) -> list[tuple]:
+    """Changes that are full of ties and nulls, a third of them for one key."""
+    return [
+        (
+            0 if random.random() < 0.33 else random.randrange(80),
+            random.choice((None, *range(6))),
+            random.choice(("u", "u", "c", "d", None)),
+            random.choice((None, "", "north", "South", "süd")),
+        )
+        for _ in range(count)
+    ]
+
+
+def replayed(changes: list[tuple]) -> list[tuple]:
+    """The table that results from applying ``random_changes`` one by one in their order."""
+    table = {}
+    for row in sorted(changes, key=lambda c: _nulls_first((c[1], c[2] == "d", *c[2:]))):
+        table[row[0]] = row
+    return sorted(row for row in table.values() if row[2] != "d")
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
