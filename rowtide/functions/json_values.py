@@ -10,15 +10,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
 
 from rowtide.functions.columns import as_column
 from rowtide.schemas import TEXT
@@ -151,8 +143,6 @@ def conform(value: Column, declared: DataType) -> Column:
             for field in declared
         )
         return F.when(is_object(value), F.struct(*fields))
-    if isinstance(declared, VariantType):
-        return value
 
     spark_type, text = F.schema_of_variant(value), value.try_cast("string")
     if isinstance(declared, StringType):

@@ -44,8 +44,10 @@ def tune(spark: SparkSession) -> None:
     """
     cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
     # Few cores mean little data, in which a hot key would never reach Spark's usual thresholds.
+    # From 64 cores on, the three sizes are Spark's own defaults.
     partition_bytes = min(cores, _DEFAULT_PARTITION_MIB) * _MIB
     recommended = {
+        "spark.sql.files.maxPartitionBytes": 2 * partition_bytes,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 4 * partition_bytes,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -93,7 +95,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch(rows: DataFrame) -> Iterator[DataFrame]:
-    """``cut_lineage`` for the length of a ``with`` block, so that a stream leaves nothing behind."""
+    """``cut_lineage`` for the length of a ``with`` block, so that streams leave no litter."""
     folder = Folder(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/rowtide")
     with folder.staging() as staged:
         yield _written(rows, f"{folder.path}/{staged}/rows")

@@ -9,7 +9,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.schemas import ENVELOPE, ROW, TOPIC_RECORD
+from rowtide.schemas import ENVELOPE, LOADED_ENVELOPE, ROW, TOPIC_RECORD
 from rowtide.session import new_workspace, tune
 from rowtide.sources.file_stream import file_stream
 from rowtide.sources.landing import LandingZone
@@ -65,13 +65,15 @@ class Archive:
         return self._read("source_dump_prior", ROW)
 
     def parquet_landing(self, batches: int = 1) -> LandingZone:
-        """The archived envelopes as a landing zone."""
-        path, files = _replayable(self.envelopes(), self._path("change_envelopes"), batches)
+        """The archived envelopes as a landing zone, with at least the fields that layers use."""
+        loaded = self._read("change_envelopes", LOADED_ENVELOPE)
+        path, files = _replayable(loaded, self._path("change_envelopes"), batches)
         return LandingZone(path, "parquet", _files_per_batch(files, batches))
 
     def envelope_stream(self, batches: int = SEVERAL_BATCHES) -> DataFrame:
         """The archived envelopes as a stream."""
-        return self.parquet_landing(batches).envelopes(self.spark, stream=True)
+        zone = self.parquet_landing(batches)
+        return zone.envelopes(self.spark, stream=True, schema=LOADED_ENVELOPE)
 
     def json_landing(self, batches: int = 1) -> LandingZone:
         """Restore the archived JSON files to a new landing zone."""

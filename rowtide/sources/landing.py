@@ -39,7 +39,7 @@ class LandingZone:
             raise ValueError(f"The landing format must be in {FORMATS}, not {self.file_format!r}.")
 
     def files(self, spark: SparkSession, stream: bool = False) -> DataFrame:
-        """The non-empty JSON files: relative ``path``, ``modified_at``, ``size`` and ``content``."""
+        """The non-empty files: relative ``path``, ``modified_at``, ``size`` and ``content``."""
         files = self._load(spark, "binaryFile", _BINARY_FILE, stream)
         return files.select(
             self._relative_path(spark).alias("path"),

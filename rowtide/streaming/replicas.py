@@ -6,10 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import VariantType
 
 from rowtide.functions.columns import filled
-from rowtide.functions.json_values import is_present
 from rowtide.operators.changes import ChangeOrder
 from rowtide.schemas import ENVELOPE, OPERATIONS, narrowed
 from rowtide.session import cached
@@ -18,8 +16,7 @@ from rowtide.storage.replica import Replica
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
-_HEADER = ("op", "source.ts_ms", "source.lsn", *topic.ORIGIN_FIELDS)
-_RECORD = narrowed(ENVELOPE, *_HEADER).add("after", VariantType())
+_HEADER = narrowed(ENVELOPE, "op", "source.ts_ms", "source.lsn", *topic.ORIGIN_FIELDS)
 _ORDER = ChangeOrder(("record_key",), ("source_ts_ms", "lsn"), delete_when="op = 'd'")
 
 # The position comes before the payload, so that it settles ties.
@@ -51,15 +48,16 @@ class TableReplicas:
         return reduce(DataFrame.unionByName, tables)
 
     def _changes(self, records: DataFrame) -> DataFrame:
-        after = F.col("record.after")
-        changes = topic.decoded(records.where(filled("record_key")), _RECORD).select(
+        # Read as a string, an object keeps its JSON text.
+        after = F.from_json("record_value", "after string")["after"]
+        changes = topic.decoded(records.where(filled("record_key")), _HEADER).select(
             *topic.POSITION,
             "record_key",
             topic.source_table().alias("source_table"),
             "record.op",
             F.col("record.source.ts_ms").alias("source_ts_ms"),
             "record.source.lsn",
-            F.when(is_present(after), F.to_json(after)).alias("row_json"),
+            after.alias("row_json"),
         )
         included = F.col("source_table").isin(*self.replicas)
         return changes.where(included & F.col("op").isin(*OPERATIONS) & filled("source_ts_ms"))
