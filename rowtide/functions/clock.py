@@ -1,6 +1,7 @@
 """Times. Jobs compute in epoch milliseconds and report UTC, whatever the session's time zone."""
 
 from datetime import UTC, datetime
+from time import time_ns
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _MONTH_DAY_YEAR = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 
 
+def now_ms() -> int:
+    """The wall clock in epoch milliseconds."""
+    return time_ns() // 1_000_000
+
+
 def epoch_ms(utc_text: str) -> int:
     """Convert a UTC day or time such as ``2024-03-15 12:00`` to epoch milliseconds."""
     moment = datetime.fromisoformat(utc_text)

@@ -1,11 +1,40 @@
-"""Small helpers for combining and comparing columns."""
+"""Small helpers for naming, casting, combining and comparing columns."""
 
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+
+def quoted(*names: str) -> str:
+    """A name, or the parts of a qualified one, as SQL."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def casts(present: Iterable[StructField], wanted: Iterable[StructField]) -> list[str]:
+    """SQL for the ``wanted`` fields in their types, with nulls for those that are not ``present``.
+
+    A field that has its type already is left alone. Every alias doubles the variants of a filter
+    that the optimizer keeps track of, which takes seconds for a filter over many columns.
+    """
+    types = {field.name: field.dataType for field in present}
+
+    def cast(field: StructField) -> str:
+        name, found = quoted(field.name), types.get(field.name)
+        if found == field.dataType:
+            return name
+        value = "NULL" if found is None else name
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {name}"
+
+    return [cast(field) for field in wanted]
+
+
+def aligned(rows: DataFrame, wanted: Iterable[StructField], *also: str) -> DataFrame:
+    """The rows with just the ``wanted`` fields, as ``casts`` gives them, and ``also`` some more."""
+    return rows.selectExpr(*casts(rows.schema, wanted), *also)
 
 
 def as_column(column: Column | str) -> Column:

@@ -4,8 +4,10 @@ Spark's parsers stop after the first value and ignore whatever follows it. So ev
 together with a mark that comes after it; finding the mark proves that it was one whole value.
 """
 
+import json
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -91,6 +93,20 @@ def array_elements(text: Column | str) -> Column:
     return F.transform(texts, lambda element: F.when(element.startswith("{"), element))
 
 
+def closed_array(text: Column | str) -> Column:
+    """Text that opens a JSON array, closed after the last element that it holds in full."""
+
+    def close(array: str) -> str:
+        decoder, end = json.JSONDecoder(), array.index("[") + 1
+        gap, comma = re.compile(r"\s*", re.ASCII), re.compile(r"\s*,\s*", re.ASCII)
+        with suppress(ValueError, RecursionError):
+            while separator := gap.match(array, end):
+                end, gap = decoder.raw_decode(array, separator.end())[1], comma
+        return array[:end] + "]"
+
+    return F.udf(close, TEXT, useArrow=True)(text)
+
+
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add a parsed column that is computed once per row.
 

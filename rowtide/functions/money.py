@@ -12,9 +12,9 @@ PRICE = DecimalType(18, 6)
 VALUE = DecimalType(38, 6)
 
 
-def line_value() -> Column:
-    """``price`` times ``quantity`` as an exact decimal."""
-    return F.col("price").cast(PRICE) * F.col("quantity").cast(DecimalType(19, 0))
+def line_value(price: str = "price") -> Column:
+    """A price times ``quantity`` as an exact decimal."""
+    return F.col(price).cast(PRICE) * F.col("quantity").cast(DecimalType(19, 0))
 
 
 def to_cents(value: Column | str) -> Column:

@@ -15,6 +15,8 @@ from rowtide.storage.versions import Batch, Version
 # The declared columns, then each record's place in the source's log and in the landing zone.
 STORED = StructType([*BRONZE, *commented(source_ts_ms=WHOLE, lsn=WHOLE, path=TEXT)])
 
+MAX_SMALL_LOADS = 32
+
 _PROPERTIES = {
     "quality": "bronze",
     "comment": "Every change of an order line as it landed, repeats and faults included",
@@ -34,7 +36,7 @@ def row_field(name: str, after_only: bool = False) -> Column:
     """
     if after_only:
         return F.col(f"after.{name}")
-    return F.expr(f"IF(after IS NULL, before.{name}, after.{name})").alias(name)
+    return F.expr(f"IF(after IS NULL, before.{name}, after.{name}) AS {name}")
 
 
 def flatten(envelopes: DataFrame, *extra: Column | str, after_only: bool = False) -> DataFrame:
@@ -74,12 +76,18 @@ def as_declared(rows: DataFrame, *extra: str) -> DataFrame:
 
 
 def load(table: Table, rows: DataFrame, batch: Batch | None = None) -> Version:
-    """Append bronze rows. Rows that stand for a fault are counted in the commit instead."""
-    if "fault" not in rows.columns:
-        return table.append(rows, batch, measures={"read": F.count("*"), "dropped": F.lit(0)})
-    faults = {fault: F.count_if(F.col("fault") == fault) for fault in landing.FAULTS}
-    tally = Tally(rows, {"read": F.count("*"), "dropped": F.count("fault"), **faults})
-    return table.append(tally.rows.where(F.col("fault").isNull()), batch, tally=tally)
+    """Append bronze rows, and compact the table whenever enough small loads have gathered.
+
+    Rows that stand for a fault are counted in the commit instead of being stored.
+    """
+    if "fault" in rows.columns:
+        faults = {fault: f"count_if(fault = '{fault}')" for fault in landing.FAULTS}
+        tally = Tally(rows, {"read": "count(*)", "dropped": "count(fault)", **faults})
+        loaded = table.append(tally.rows.where("fault IS NULL"), batch, tally=tally)
+    else:
+        loaded = table.append(rows, batch, measures={"read": "count(*)", "dropped": "0"})
+    table.compact(min_parts=MAX_SMALL_LOADS)
+    return loaded
 
 
 def backfill(table: Table, zone: LandingZone, **flattening) -> Version:

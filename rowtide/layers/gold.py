@@ -66,7 +66,7 @@ class SalesReport:
         return self.table.replace(
             product_sales(lines),
             Batch(_SILVER, silver_version.number),
-            measures={"read": F.zeroifnull(F.sum("line_count"))},
+            measures={"read": "zeroifnull(sum(line_count))"},
         )
 
     def update(self) -> Version:
@@ -82,7 +82,7 @@ class SalesReport:
         changes = self._silver.changes_between(base.progress.get(_SILVER, 0), silver_version)
         if changes is None or not base.parts:
             return self.refresh()
-        tally = Tally(changes, {"read": F.count("*")})
+        tally = Tally(changes, {"read": "count(*)"})
         corrections = _contributions(tally.rows)
         stored = self.table.read(base).select(corrections.columns)
         totals = _totals(corrections.unionByName(stored))

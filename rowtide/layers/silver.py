@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import filled
+from rowtide.functions.columns import aligned, filled
 from rowtide.layers import bronze, quality
 from rowtide.operators.changes import ChangeOrder, apply_changes
 from rowtide.operators.diff import side_by_side
 from rowtide.operators.expectations import Gate
 from rowtide.schemas import ROW, SILVER, TEXT, VALUE_FIELDS, WHOLE, commented
 from rowtide.storage.replica import Replica
-from rowtide.storage.table import casts
 from rowtide.storage.versions import Batch, Version
 
 ORDER = ChangeOrder(keys=("id",), sequence_by=("source_ts_ms", "lsn"), delete_when="op = 'd'")
@@ -58,8 +57,7 @@ def merge(
 ) -> Version:
     """Merge flattened or bronze rows that pass the gate; the commit counts those that do not."""
     tally = gate.tally(rows)
-    changes = gate.keep(tally.rows).selectExpr(*casts(CHANGE.names, CHANGE))
-    return replica.merge(changes, batch, tally)
+    return replica.merge(aligned(gate.keep(tally.rows), CHANGE), batch, tally)
 
 
 def seed(replica: Replica, export: DataFrame, exported_ms: int) -> Version:

@@ -58,9 +58,10 @@ def flag_hours(hours: DataFrame, threshold: float = 5.0) -> DataFrame:
     that they should have brought, and are an ``outage``.
     """
     names = list(_SURGES)
-    slotted = hours.withColumns({"hour": F.hour("hour_start"), "weekend": F.weekday("hour_start") > 4})
+    slot = {"hour": F.hour("hour_start"), "weekend": F.weekday("hour_start") > 4}
+    slotted = hours.withColumns(slot)
     # There is one row per hour, so the calendar bounds these windows.
-    alike = Window.partitionBy("hour", "weekend")
+    alike = Window.partitionBy(*slot)
     usual = slotted.withColumns({f"usual_{name}": F.median(name).over(alike) for name in names})
     excess = {name: _stabilized(name) - _stabilized(f"usual_{name}") for name in names}
     scores = {
@@ -84,6 +85,5 @@ def flag_hours(hours: DataFrame, threshold: float = 5.0) -> DataFrame:
     anomaly = anomaly.when(2 * F.col("held_back") > F.col("records"), "catch_up")
     for name, label in _SURGES.items():
         anomaly = anomaly.when(F.col(f"{name}_score") == surge, label)
-    return judged.withColumn("score", score).select(
-        "hour_start", *_COUNTED.values(), "records", "expected_records", "score", anomaly.alias("anomaly")
-    )
+    shown = ("hour_start", *_COUNTED.values(), "records", "expected_records", "score")
+    return judged.withColumn("score", score).select(*shown, anomaly.alias("anomaly"))

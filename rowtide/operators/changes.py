@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import filled, names_where
+
 DELETED = "_deleted"
 
 _PLACE = "_place"
@@ -70,6 +72,36 @@ def apply_changes(
     return latest_changes(changes, order).where(~order.is_delete()).drop(*except_columns)
 
 
+def apply_partial_changes(changes: DataFrame, order: ChangeOrder) -> DataFrame:
+    """``apply_changes`` for a log in which null means that a column was left as it was.
+
+    Each column has the last value that it was given since the key's last delete; of changes with
+    the same sequence, the one with the greater value decides. ``carried_fields`` names the columns
+    whose value is older than the key's last change.
+    """
+    values, place = order.tie_breakers(changes.columns), F.struct(*order.sequence_by)
+
+    def last_given(name: str) -> Column:
+        given = F.struct(place.alias("place"), F.col(name).alias("value"))
+        return F.max(F.when(~order.is_delete() & filled(name), given)).alias(name)
+
+    def survives(written: Column) -> Column:
+        return written.isNotNull() & (F.col(DELETED).isNull() | (written > F.col(DELETED)))
+
+    rows = changes.groupBy(*order.keys).agg(
+        F.max(place).alias(_PLACE),
+        F.max(F.when(order.is_delete(), place)).alias(DELETED),
+        *map(last_given, values),
+    )
+    places = {name: F.col(name)["place"] for name in values}
+    carried = {name: survives(at) & (at < F.col(_PLACE)) for name, at in places.items()}
+    return rows.where(survives(F.col(_PLACE))).select(
+        *order.keys,
+        *(F.when(survives(at), F.col(name)["value"]).alias(name) for name, at in places.items()),
+        names_where(carried).alias("carried_fields"),
+    )
+
+
 def last_and_last_where(changes: DataFrame, order: ChangeOrder, condition: Column) -> DataFrame:
     """Per key, as ranked structs, its ``last`` change and the ``last_where`` a condition holds."""
     ranked = order.ranked(changes.columns)

@@ -5,23 +5,49 @@ shorten geometrically, the number of edges never grows, and every step is an agg
 so no component is ever gathered in one task.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.joins import lookup
 from rowtide.session import cut_lineage
 
+# A million links with Spark's usual size of Arrow batches.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """Map every ``node`` that has an edge to another node to the least node of its ``component``."""
+    """Map every ``node`` with an edge to another node to the least node of its ``component``."""
     links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = cut_lineage(links.where(F.col("high") != F.col("low")).distinct())
+    links = cut_lineage(_contracted(links.where(F.col("high") != F.col("low")).distinct()))
     while not _only_stars(links):
         links = cut_lineage(_small_star(_large_star(links)))
     members = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
     return members.distinct().withColumnRenamed("low", "component")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Turn the links that happen to share a task into stars, which saves steps over the cluster."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            table = pa.Table.from_batches(some)
+            nodes, ends = np.unique(np.concatenate(table.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while ((roots := root[ends])[0] != roots[1]).any():
+                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            leaves = nodes != nodes[root]
+            yield pa.record_batch([nodes[leaves], nodes[root][leaves]], schema=table.schema)
+
+    return links.mapInArrow(contract, links.schema)
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 

@@ -24,8 +24,9 @@ def pair_counts(members: DataFrame, min_together: int, tile_items: int = TILE_IT
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_together)
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") > tile_items)
     members = lookup(members, frequent, "item", "left_semi")
-    members = cut_lineage(lookup(members, sizes.where(F.col("size") > tile_items), "basket", "left"))
+    members = cut_lineage(lookup(members, large, "basket", "left"))
 
     oversized = members.where(F.col("size").isNotNull())
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
@@ -81,7 +82,8 @@ def _pairs_by_tile(members: DataFrame, tile_items: int) -> DataFrame:
     across = couples.select(F.explode("items").alias("one"), "others").select(
         "one", F.explode("others").alias("two")
     )
-    return _pairs_inside(tiles).union(across.select(F.least("one", "two"), F.greatest("one", "two")))
+    in_order = across.select(F.least("one", "two"), F.greatest("one", "two"))
+    return _pairs_inside(tiles).union(in_order)
 
 
 def _confirmations(

@@ -22,13 +22,14 @@ class Rule:
         """True for a row that meets the rule or is exempt; false or null for one that breaks it."""
         return f"(({self.expects}) OR ({self.applies_to}) IS NOT TRUE)"
 
-    def checks(self) -> Column:
-        """Whether the rule applies to a row."""
-        return F.expr(f"({self.applies_to}) IS TRUE")
+    @property
+    def fails_sql(self) -> str:
+        """``fails`` as SQL."""
+        return f"{self.satisfied_sql} IS NOT TRUE"
 
     def fails(self) -> Column:
         """Whether a row breaks the rule. An expectation that is null counts as broken."""
-        return F.expr(f"{self.satisfied_sql} IS NOT TRUE")
+        return F.expr(self.fails_sql)
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ class Gate:
         results = [
             F.struct(
                 F.lit(rule.name).alias("rule"),
-                F.count_if(rule.checks()).alias("checked"),
-                F.count_if(rule.fails()).alias("failed"),
+                F.expr(f"count_if({rule.applies_to}) AS checked"),
+                F.expr(f"count_if({rule.fails_sql}) AS failed"),
             )
             for rule in self.rules
         ]
@@ -65,8 +66,9 @@ class Gate:
 
     def tally(self, rows: DataFrame) -> Tally:
         """Count in passing the rows ``read`` and ``dropped``, and each rule's violations."""
-        totals = {"read": F.count("*"), "dropped": F.count_if(~self.passes())}
-        return Tally(rows, totals | {rule.name: F.count_if(rule.fails()) for rule in self.rules})
+        dropped = f"count_if(({self._satisfied_sql()}) IS NOT TRUE)"
+        violations = {rule.name: f"count_if({rule.fails_sql})" for rule in self.rules}
+        return Tally(rows, {"read": "count(*)", "dropped": dropped, **violations})
 
     def _satisfied_sql(self) -> str:
         return " AND ".join(rule.satisfied_sql for rule in self.rules) or "true"

@@ -1,10 +1,17 @@
-"""Joining rows to per-key results when one key may hold most of the rows."""
+"""Joining rows to per-key results: splitting a hot key, and skipping rows far from any key."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import filled
+from rowtide.operators.ordered import magnitude
+
+MAX_RANGES = 16
+
 _KEY_HASH = "_key_hash"
 
 
@@ -20,3 +27,18 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     left, right = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (rows, results))
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def covering_ranges(keys: DataFrame, column: str, most: int = MAX_RANGES) -> list[tuple[int, int]]:
+    """At ``most`` so many inclusive ranges that together hold all values of a whole-number column.
+
+    As a filter on the other side of a join they let Parquet skip what lies between them. One range
+    would not do: a batch of new keys that also touches a single old one would span everything.
+    """
+    cells = keys.where(filled(column)).groupBy(magnitude(column)).agg(F.min(column), F.max(column))
+    # There are some 32,000 magnitudes of 64-bit numbers, whatever the number of keys.
+    spans = sorted((low, high) for _, low, high in cells.collect())
+    if not spans:
+        return []
+    cuts = sorted(nlargest(most - 1, range(1, len(spans)), lambda i: spans[i][0] - spans[i - 1][1]))
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([0, *cuts, len(spans)])]

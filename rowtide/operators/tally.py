@@ -3,25 +3,31 @@
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+# Whole-number aggregates as SQL, by name, such as ``{"guests": "count_if(customerno IS NULL)"}``.
+Measures = Mapping[str, str]
 
 
 class Tally:
-    """Aggregates that are observed while an action consumes ``rows``.
+    """Measures that are observed while an action consumes ``rows``.
 
     They are meant for monitoring: before a shuffle, a task that is run again counts again.
     """
 
-    def __init__(self, rows: DataFrame, aggregates: Mapping[str, Column]):
+    def __init__(self, rows: DataFrame, measures: Measures):
         self._source = rows
-        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._names = list(measures)
+        self._values = F.expr(f"array({', '.join(measures.values())}) AS measured")
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, *self._aggregates)
+        self.rows = rows.observe(self._observation, self._values)
 
     def result(self) -> dict[str, int]:
-        """The aggregates by name, once the action has finished."""
+        """The measures by name, once the action has finished."""
         try:
-            return self._observation.get
+            observed = self._observation.get
         except Py4JJavaError:
             # Spark drops a stage that lets no row through from the plan, with all it observed.
-            return self._source.agg(*self._aggregates).first().asDict()
+            observed = self._source.agg(self._values).first()
+        return dict(zip(self._names, observed["measured"]))

@@ -92,7 +92,7 @@ def json_real(path: str) -> str:
 
 
 def _json_row(side: str) -> str:
-    readers = {"date": json_text, "productname": json_text, "price": json_real, "country": json_text}
+    readers = dict.fromkeys(("date", "productname", "country"), json_text) | {"price": json_real}
     fields = (f"'{name}': {readers.get(name, json_whole)(f'{side}.{name}')}" for name in FIELDS)
     return f"IF(json_type(record, '$.{side}') = 'OBJECT', {{{', '.join(fields)}}}, NULL)"
 
@@ -113,15 +113,18 @@ def _object_in(text: str) -> str:
 LANDED = rf"""
 files AS (SELECT *, regexp_matches(content, '^\s*\[') AS is_array FROM landing_files),
 pieces AS (
-    SELECT path, modified_at, is_array, unnest(parts) AS text, generate_subscripts(parts, 1) AS place
+    SELECT path, modified_at, is_array, unnest(parts) AS text,
+        generate_subscripts(parts, 1) AS place
     FROM (
-        SELECT *, IF(is_array, json_extract(IF(json_valid(content), content, '[]'), '$[*]')::VARCHAR[],
+        SELECT *, IF(is_array,
+            json_extract(IF(json_valid(content), content, '[]'), '$[*]')::VARCHAR[],
             regexp_split_to_array(content, '\r?\n')) AS parts
         FROM files
     )
 ),
 entries AS (
-    SELECT *, {_object_in("text")} AS record FROM pieces WHERE is_array OR regexp_matches(text, '\S')
+    SELECT *, {_object_in("text")} AS record
+    FROM pieces WHERE is_array OR regexp_matches(text, '\S')
 ),
 landed AS (SELECT path, modified_at, record, {_TYPED} FROM entries WHERE record IS NOT NULL)"""
 

@@ -8,7 +8,7 @@ from rowtide.sources.archive import Archive
 
 
 def approx_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch of changed ids per day, and estimate days, months and the total from them."""
+    """Store a sketch of each day's changed ids, and estimate longer periods from the sketches."""
     daily = sketches.daily_id_sketches(Archive(spark, data_dir).envelopes())
     return sketches.changed_rows(stored(daily, "daily_sketches"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.layers import bronze
 from rowtide.layers.warehouse import LAYERS, Warehouse
 from rowtide.plans.results import new_warehouse
+from rowtide.schemas import LOADED_ENVELOPE
 from rowtide.session import new_workspace
 from rowtide.sources.archive import Archive
 from rowtide.sources.landing import LandingZone
@@ -25,8 +26,8 @@ def _empty_flow(spark: SparkSession, topic: DataFrame | None = None) -> Medallio
     return Medallion(zone, new_warehouse(spark), topic)
 
 
-def _split_by_arrival(envelopes: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
-    early = F.col("EventEnqueuedUtcTime") < day
+def _split_by_arrival(archive: Archive, day: str) -> tuple[DataFrame, DataFrame]:
+    envelopes, early = archive.envelopes(LOADED_ENVELOPE), F.col("EventEnqueuedUtcTime") < day
     return envelopes.where(early), envelopes.where(~early)
 
 
@@ -52,7 +53,7 @@ def medallion_restart(spark: SparkSession, data_dir: str, day: str = INTERRUPTED
     """Stop the flow on a day, restart it when the rest has landed, and show gold after each run."""
     flow = _empty_flow(spark)
     reports = []
-    for run, arrivals in enumerate(_split_by_arrival(Archive(spark, data_dir).envelopes(), day), 1):
+    for run, arrivals in enumerate(_split_by_arrival(Archive(spark, data_dir), day), 1):
         _land(arrivals, flow)
         restarted = Medallion(flow.zone, Warehouse(spark, flow.warehouse.root))
         restarted.run()
@@ -64,7 +65,7 @@ def medallion_full_refresh(
     spark: SparkSession, data_dir: str, day: str = INTERRUPTED_ON
 ) -> DataFrame:
     """Ask each layer for a full refresh after more files have landed; protected gold refuses."""
-    early, late = _split_by_arrival(Archive(spark, data_dir).envelopes(), day)
+    early, late = _split_by_arrival(Archive(spark, data_dir), day)
     flow = _empty_flow(spark)
     _land(early, flow)
     flow.run()
@@ -84,7 +85,7 @@ def medallion_full_refresh(
 def medallion_run_log(spark: SparkSession, data_dir: str, day: str = INTERRUPTED_ON) -> DataFrame:
     """Run the flow before and after a day, and list what each commit of each layer did."""
     flow = _empty_flow(spark)
-    for arrivals in _split_by_arrival(Archive(spark, data_dir).envelopes(), day):
+    for arrivals in _split_by_arrival(Archive(spark, data_dir), day):
         _land(arrivals, flow)
         flow.run()
     return flow.warehouse.run_log()

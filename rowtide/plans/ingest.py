@@ -36,7 +36,7 @@ def bronze_ingest_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream bronze through the quality gate into a private table, counting each rule's failures."""
+    """Stream bronze through the quality gate into a private table, counting failures by rule."""
     source = _new_bronze(spark)
     bronze.load(source, bronze.bronze_rows(Archive(spark, data_dir).envelopes()))
     cleaned = Table(spark, new_workspace(spark, "cleaned"), BRONZE, partition_by="country")
@@ -59,7 +59,7 @@ def bronze_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the small files of a streamed bronze table, and compare each country before and after."""
+    """Compact a streamed bronze table's small files, and compare each country before and after."""
     table = _streamed_bronze(spark, Archive(spark, data_dir).parquet_landing(SEVERAL_BATCHES))
     before = table.current()
     after = table.compact()

@@ -49,7 +49,8 @@ declared AS (
         WHEN field_path IN ('before', 'after', 'source') THEN ['object']
         WHEN field_path IN ('before.price', 'after.price') THEN ['integer', 'decimal']
         WHEN field_path SIMILAR TO 'ts_ms|PartitionId|source\.(ts_ms|txId|lsn|xmin)'
-            OR field_path SIMILAR TO '(before|after)\.(id|(transaction|product|customer)no|quantity)'
+            OR field_path SIMILAR TO
+                '(before|after)\.(id|(transaction|product|customer)no|quantity)'
             THEN ['integer']
         WHEN field_path SIMILAR TO 'op|transaction|Event(Processed|Enqueued)UtcTime'
             OR field_path SIMILAR TO '(before|after)\.(date|productname|country)'

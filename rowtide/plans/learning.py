@@ -21,16 +21,22 @@ def product_recommendations(
 ) -> DataFrame:
     """Learn from the purchases before a day which ten products to offer each customer next."""
     purchases = recommendations.purchases_of(Archive(spark, data_dir).export())
-    return recommendations.recommend(purchases.where(F.col("day") < date.fromisoformat(learn_before)))
+    past = purchases.where(F.col("day") < date.fromisoformat(learn_before))
+    return recommendations.recommend(past)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, first_week: str = "2024-04-22") -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, first_week: str = "2024-04-22"
+) -> DataFrame:
     """Forecast each product's demand for four weeks from a Monday, beside what was ordered."""
     return demand.forecast_demand(Archive(spark, data_dir).export(), date.fromisoformat(first_week))
 
 
 def line_deletion_model(
-    spark: SparkSession, data_dir: str, score_from: str = "2024-05-01", score_until: str = "2024-05-25"
+    spark: SparkSession,
+    data_dir: str,
+    score_from: str = "2024-05-01",
+    score_until: str = "2024-05-25",
 ) -> DataFrame:
     """Score the lines inserted in a period by how likely they are to be deleted within a week."""
     examples = cut_lineage(deletion.examples(Archive(spark, data_dir).envelopes()))
@@ -43,5 +49,5 @@ def line_deletion_model(
 
 
 def change_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each hour of the feed against its usual volume, and name outages and bulk operations."""
+    """Score each hour of the feed against its usual volume, naming outages and bulk operations."""
     return volume.flag_hours(volume.hourly_volume(Archive(spark, data_dir).envelopes()))

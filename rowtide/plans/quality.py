@@ -38,3 +38,8 @@ def lost_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each silver column, to show the bad values that not-null rules let through."""
     return quality.column_profile(silver.current_rows(Archive(spark, data_dir).envelopes()))
+
+
+def silver_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines priced far from their product's usual price, and how they distort gold."""
+    return quality.price_outliers(silver.current_rows(Archive(spark, data_dir).envelopes()))

@@ -80,6 +80,21 @@ def _profile(name: str) -> str:
 SILVER_COLUMN_PROFILE = f"""
 WITH {SILVER}
 FROM ({" UNION ALL ".join(map(_profile, FIELDS))}) AS profile(
-    column_name, null_count, distinct_count, blank_count, max_length, min_value, max_value, non_positive
+    column_name, null_count, distinct_count, blank_count, max_length,
+    min_value, max_value, non_positive
 )
 """
+
+SILVER_PRICE_OUTLIERS = f"""
+WITH {SILVER},
+usual AS (
+    SELECT productno, price AS usual_price FROM silver WHERE price > 0
+    GROUP BY productno, price HAVING count(*) > 1
+    QUALIFY row_number() OVER (PARTITION BY productno ORDER BY count(*) DESC, price) = 1
+)
+SELECT id, productno, quantity, price, usual_price,
+    round((price::DECIMAL(17, 6) - usual_price::DECIMAL(17, 6)) * quantity::DECIMAL(19, 0), 2)
+        ::DOUBLE AS excess_value
+FROM silver JOIN usual USING (productno)
+WHERE price >= 10 * usual_price OR 10 * price <= usual_price
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.clock import DAY_MS, epoch_ms, utc_time
 from rowtide.layers import bronze, silver
-from rowtide.operators.changes import apply_changes
+from rowtide.operators.changes import apply_changes, apply_partial_changes
 from rowtide.plans.results import new_warehouse, stored
 from rowtide.reports import history
 from rowtide.sources.archive import Archive
@@ -34,8 +34,14 @@ def silver_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.as_declared(warehouse.silver.read())
 
 
+def silver_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a replica that fills a change's null fields from the line's past and drops none."""
+    changes = silver.keyed_changes(Archive(spark, data_dir).envelopes())
+    return silver.as_declared(apply_partial_changes(changes, silver.ORDER), "carried_fields")
+
+
 def silver_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the connector's snapshot, merge the changes on top, and show what became of each row."""
+    """Store the connector's snapshot, merge the changes on top, and show each row's fate."""
     envelopes = Archive(spark, data_dir).envelopes()
     in_snapshot = F.col("op").eqNullSafe("r")
     warehouse = new_warehouse(spark)
@@ -51,7 +57,7 @@ def silver_late_backfill(
     live_from: str = "2024-03-01",
     backfill_until: str = "2024-04-01",
 ) -> DataFrame:
-    """Merge old history into a silver table that holds newer changes, and mark the rows it added."""
+    """Merge old history into a silver table with newer changes, and mark the rows it added."""
     envelopes, committed = Archive(spark, data_dir).envelopes(), F.col("source.ts_ms")
     warehouse = new_warehouse(spark)
     warehouse.merge_log(envelopes.where(committed >= epoch_ms(live_from)))
@@ -61,7 +67,9 @@ def silver_late_backfill(
     return silver.as_declared(rows, "backfilled")
 
 
-def silver_tombstone_purge(spark: SparkSession, data_dir: str, retention_days: int = 30) -> DataFrame:
+def silver_tombstone_purge(
+    spark: SparkSession, data_dir: str, retention_days: int = 30
+) -> DataFrame:
     """Purge silver's delete markers beyond the retention, and tell for each whether it went."""
     warehouse = new_warehouse(spark)
     warehouse.merge_log(Archive(spark, data_dir).envelopes())
@@ -91,7 +99,9 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(history.versions(Archive(spark, data_dir).envelopes()), "history")
 
 
-def silver_as_of(spark: SparkSession, data_dir: str, instant: str = "2024-03-15 12:00") -> DataFrame:
+def silver_as_of(
+    spark: SparkSession, data_dir: str, instant: str = "2024-03-15 12:00"
+) -> DataFrame:
     """Reconstruct the replica as the source stood at a past UTC instant."""
     return history.as_of(Archive(spark, data_dir).envelopes(), epoch_ms(instant))
 

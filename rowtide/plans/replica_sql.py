@@ -97,7 +97,8 @@ steps AS (
 ),
 moves AS (
     SELECT arrived AS load_day, was.place AS old_place, now.place AS new_place
-    FROM steps LEFT JOIN visible was ON was.place = former LEFT JOIN visible now ON now.place = winner
+    FROM steps LEFT JOIN visible was ON was.place = former
+    LEFT JOIN visible now ON now.place = winner
     WHERE {differing("was", "now")} <> ''
 )
 SELECT load_day, IF(new_place IS NULL, 'delete', 'update_before') AS change_type, {DECLARED_ROW}
@@ -128,3 +129,25 @@ written AS (
 )
 {_FIELD_CHANGES}
 """
+
+_LAST_GIVEN = ", ".join(
+    f"last({name} ORDER BY source_ts_ms, lsn NULLS FIRST, {name}) FILTER ({name} IS NOT NULL) "
+    f"AS {name}"
+    for name in (*VALUES, "op")
+)
+_CARRIED = ", ".join(
+    f"IF(min(age) FILTER (living.{name} IS NOT NULL) > 1, '{name}', NULL)" for name in VALUES
+)
+
+SILVER_PARTIAL_UPDATES = f"""
+WITH {CHANGES},
+living AS (
+    SELECT *, rank() OVER newest_first AS age FROM keyed
+    WINDOW newest_first AS (PARTITION BY id ORDER BY source_ts_ms DESC, lsn DESC NULLS LAST)
+    QUALIFY NOT bool_or(op = 'd') OVER newest_first
+)
+SELECT {DECLARED_ROW}, op, carried_fields
+FROM (
+    SELECT id, {_LAST_GIVEN}, concat_ws(',', {_CARRIED}) AS carried_fields FROM living GROUP BY id
+)
+"""

@@ -1,10 +1,9 @@
 """Where jobs keep what they write."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.layers.warehouse import Warehouse
+from rowtide.operators.tally import Measures
 from rowtide.session import new_workspace
 from rowtide.storage.table import Table
 
@@ -14,9 +13,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_workspace(spark, "warehouse"))
 
 
-def stored(
-    rows: DataFrame, name: str, measures: Mapping[str, Column] | None = None, **layout
-) -> DataFrame:
+def stored(rows: DataFrame, name: str, measures: Measures | None = None, **layout) -> DataFrame:
     """Write rows as a table in a new workspace and return them as read back."""
     spark = rows.sparkSession
     table = Table(spark, new_workspace(spark, name), rows.schema, **layout)

@@ -71,7 +71,8 @@ products AS (
     FROM silver GROUP BY country, productno
 )
 SELECT country,
-    (row_number() OVER (PARTITION BY country ORDER BY total_sales_value DESC, productno))::INT AS rank,
+    (row_number() OVER (PARTITION BY country ORDER BY total_sales_value DESC, productno))::INT
+        AS rank,
     * EXCLUDE (country)
 FROM products QUALIFY rank <= 10
 """
@@ -85,7 +86,8 @@ ranked AS (
     WHERE value > 0 WINDOW best_first AS (ORDER BY value DESC, productno)
 )
 SELECT productno, value::DOUBLE AS total_sales_value, rank, reached / overall AS cumulative_share,
-    CASE WHEN reached - value < 0.8 * overall THEN 'A' WHEN reached - value < 0.95 * overall THEN 'B'
+    CASE WHEN reached - value < 0.8 * overall THEN 'A'
+        WHEN reached - value < 0.95 * overall THEN 'B'
         ELSE 'C' END AS abc_class
 FROM ranked
 """
@@ -110,6 +112,7 @@ customers AS (
         {CENTS} AS net_value, min({ORDER_DAY}) AS first_order, max({ORDER_DAY}) AS last_order
     FROM silver WHERE customerno IS NOT NULL GROUP BY ALL
 )
-SELECT *, (1 + 5 * (rank() OVER (ORDER BY net_value) - 1) // count(*) OVER ())::INT AS value_quintile
+SELECT *,
+    (1 + 5 * (rank() OVER (ORDER BY net_value) - 1) // count(*) OVER ())::INT AS value_quintile
 FROM customers
 """

@@ -1,4 +1,4 @@
-"""Jobs that keep a derived table current from the change stream, run until the stream is used up."""
+"""Jobs that keep a derived table current from the change stream, until it is used up."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -53,7 +53,8 @@ timeline AS (
     SELECT *, row_number() OVER line AS place, lead(source_ts_ms) OVER line AS next_ms,
         lag(op, 1, 'd') OVER line = 'd' OR lag(productno) OVER line <> productno
             OR lag(price) OVER line <> price AS opens
-    FROM (SELECT DISTINCT {CHANGE} FROM valid) WINDOW line AS (PARTITION BY id ORDER BY {OLDEST_FIRST})
+    FROM (SELECT DISTINCT {CHANGE} FROM valid)
+    WINDOW line AS (PARTITION BY id ORDER BY {OLDEST_FIRST})
 ),
 runs AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY place) AS period_no
@@ -72,10 +73,12 @@ WITH edited AS (
         AND source.ts_ms IS NOT NULL
 ),
 paused AS (
-    SELECT *, at_ms - lag(at_ms) OVER (PARTITION BY transactionno ORDER BY at_ms) AS pause FROM edited
+    SELECT *, at_ms - lag(at_ms) OVER (PARTITION BY transactionno ORDER BY at_ms) AS pause
+    FROM edited
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY transactionno ORDER BY at_ms) AS n
+    SELECT *, count(*) FILTER (pause > 1800000)
+        OVER (PARTITION BY transactionno ORDER BY at_ms) AS n
     FROM paused
 )
 SELECT transactionno, epoch_ms(min(at_ms)) AS first_edit, epoch_ms(max(at_ms)) AS last_edit,

@@ -53,7 +53,7 @@ def multi_table_replicas(
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order-line topic's values as typed changes, counting the unparsable ones."""
     decoded = topics.decode(Archive(spark, data_dir).topic_records())
-    counts = {"unparsable": F.count_if(~F.col("readable"))}
+    counts = {"unparsable": "count_if(NOT readable)"}
     return stored(decoded, "decoded", counts).where("readable").drop("readable")
 
 

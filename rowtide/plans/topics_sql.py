@@ -96,7 +96,8 @@ QUALIFY missing > 0
 HEARTBEAT_STALLS = f"""
 WITH {MESSAGES},
 beats AS (
-    SELECT partition_id, ts_ms, lag(ts_ms) OVER (PARTITION BY partition_id ORDER BY ts_ms) AS last_ms
+    SELECT partition_id, ts_ms,
+        lag(ts_ms) OVER (PARTITION BY partition_id ORDER BY ts_ms) AS last_ms
     FROM messages WHERE topic = 'heartbeat.shopdb' AND json_type(record, '$.ts_ms') LIKE '%BIGINT'
 )
 SELECT partition_id, epoch_ms(last_ms) AS last_beat, epoch_ms(ts_ms) AS next_beat,

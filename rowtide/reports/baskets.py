@@ -19,7 +19,8 @@ MIN_TOGETHER = 3
 def basket_members(lines: DataFrame) -> DataFrame:
     """One stored row per ``basket`` and ``item`` bought in it."""
     bought = lines.where(filled("transactionno", "productno") & (F.col("quantity") > 0))
-    return cut_lineage(bought.select("transactionno", "productno").toDF("basket", "item").distinct())
+    members = bought.select("transactionno", "productno").toDF("basket", "item")
+    return cut_lineage(members.distinct())
 
 
 def _basket_count(members: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def pair_affinity(lines: DataFrame, min_together: int = MIN_TOGETHER) -> DataFra
     """The pairs that share enough baskets, with their ``lift`` over independent buying."""
     members = basket_members(lines)
     by_chance = F.col("baskets_a") / _basket_count(members).scalar() * F.col("baskets_b")
-    return pairs_with_baskets(members, min_together).withColumn("lift", F.col("together") / by_chance)
+    pairs = pairs_with_baskets(members, min_together)
+    return pairs.withColumn("lift", F.col("together") / by_chance)
 
 
 def affinity_groups(

@@ -10,7 +10,9 @@ from rowtide.layers import bronze, silver
 from rowtide.layers.quality import FIELD_RULES, VALID_CHANGE
 from rowtide.layers.silver import ORDER
 from rowtide.operators.changes import DELETED, last_and_last_where
+from rowtide.operators.joins import lookup
 from rowtide.schemas import REAL, ROW, TEXT, WHOLE
+from rowtide.session import cut_lineage
 
 
 def rule_metrics(envelopes: DataFrame) -> DataFrame:
@@ -74,6 +76,24 @@ def lost_delete_impact(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def price_outliers(lines: DataFrame, factor: int = 10) -> DataFrame:
+    """The lines priced ``factor`` times above or below what is usual for their product.
+
+    The usual price is the positive one on the most lines, at least two, and the lower one in a tie.
+    ``excess_value`` is what the line adds to the sales report beyond its value at that price.
+    """
+    price, usual = F.col("price"), F.col("usual_price")
+    lines = cut_lineage(lines.select("id", "productno", "quantity", "price"))
+    prices = lines.where(price > 0).groupBy("productno", "price").count().where("count > 1")
+    products = prices.groupBy("productno").agg(
+        F.max_by(price, F.struct("count", -price)).alias("usual_price")
+    )
+    far_off = (price >= factor * usual) | (factor * price <= usual)
+    excess = to_cents(line_value() - line_value("usual_price")).alias("excess_value")
+    outliers = lookup(lines, products, "productno").where(far_off)
+    return outliers.select(*lines.columns, usual, excess)
+
+
 def column_profile(lines: DataFrame) -> DataFrame:
     """Null, distinct, blank and range measures for each row field, in one pass over the lines."""
     cells = lines.select(F.inline(F.array(*map(_cell, ROW))))

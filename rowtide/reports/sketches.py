@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer needs a full shuffle."""
+"""Estimates from summaries of bounded size, where an exact answer would need a full shuffle."""
 
 from collections.abc import Sequence
 
@@ -53,7 +53,7 @@ def product_reach(lines: DataFrame) -> DataFrame:
 
 
 def lag_quantiles(envelopes: DataFrame, percents: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimated percentiles of the delay from commit to landing, per topic partition and overall."""
+    """Estimated percentiles of the delay from commit to landing, per partition and overall."""
     lag = parse_iso_ms("EventProcessedUtcTime") - F.col("source.ts_ms")
     scopes = F.explode(F.array(F.col("PartitionId").cast("string"), F.lit("all")))
     lags = envelopes.withColumn("lag_ms", lag).select("lag_ms", scopes.alias("scope"))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.schemas import ENVELOPE, LOADED_ENVELOPE, ROW, TOPIC_RECORD
 from rowtide.session import new_workspace, tune
@@ -19,7 +20,7 @@ from rowtide.storage.files import Folder
 SEVERAL_BATCHES = 3
 
 _MAX_FILES_PER_BATCH = 10_000
-_MIN_FILES_PER_BATCH = 2
+_MIN_FILES_PER_BATCH = 4
 _MAX_FILE_ROWS = 250_000
 _LANDING_FILE = "path string, modified_at timestamp_ntz, content string"
 
@@ -40,12 +41,12 @@ class Archive:
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
-    def _read(self, name: str, schema) -> DataFrame:
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
-    def envelopes(self) -> DataFrame:
-        """The Parquet landing zone: one typed record per delivery of a change."""
-        return self._read("change_envelopes", ENVELOPE)
+    def envelopes(self, schema: StructType = ENVELOPE) -> DataFrame:
+        """The Parquet landing zone: one record, or part of it, per delivery of a change."""
+        return self._read("change_envelopes", schema)
 
     def landing_files(self) -> DataFrame:
         """The JSON landing zone: one row per file, with its path, time, size and content."""
@@ -66,7 +67,7 @@ class Archive:
 
     def parquet_landing(self, batches: int = 1) -> LandingZone:
         """The archived envelopes as a landing zone, with at least the fields that layers use."""
-        loaded = self._read("change_envelopes", LOADED_ENVELOPE)
+        loaded = self.envelopes(LOADED_ENVELOPE)
         path, files = _replayable(loaded, self._path("change_envelopes"), batches)
         return LandingZone(path, "parquet", _files_per_batch(files, batches))
 

@@ -132,3 +132,14 @@ def typed_entries(files: DataFrame, schema: StructType, keep_blank: bool = False
 def json_envelopes(files: DataFrame, schema: StructType = ENVELOPE) -> DataFrame:
     """One row per entry: the typed record, or nulls and a ``fault``, and the file's ``path``."""
     return typed_entries(files, schema).select("record.*", "path", "fault")
+
+
+def mended_arrays(files: DataFrame) -> DataFrame:
+    """The array files that do not parse, each shortened to the elements before its first fault.
+
+    Loading skips such a file as a whole, although an interrupted upload spoils only its end.
+    """
+    broken = (layout() == "array") & json_values.array_elements("content").isNull()
+    return json_values.with_parsed(
+        files.where(broken), "content", json_values.closed_array("content")
+    )

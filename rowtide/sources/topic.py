@@ -82,6 +82,6 @@ def routed(records: DataFrame, included: Sequence[str], signals: str = SIGNAL_TA
     return records.withColumn("source_table", source_table()).withColumn("route", route)
 
 
-def route_counts() -> dict[str, Column]:
-    """Aggregates that count routed records under the name of each route."""
-    return {route: F.count_if(F.col("route") == route) for route in ROUTES}
+def route_counts() -> dict[str, str]:
+    """Measures that count routed records under the name of each route."""
+    return {route: f"count_if(route = '{route}')" for route in ROUTES}

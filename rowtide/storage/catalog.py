@@ -1,28 +1,32 @@
 """Making stored tables readable by qualified name."""
 
+import json
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from rowtide.functions.columns import casts, quoted
 from rowtide.storage.replica import Replica, by_size
-from rowtide.storage.table import Table, casts
+from rowtide.storage.table import Table, no_rows_sql
 from rowtide.storage.versions import Part, Version
 
 COMMENT = "comment"
 
 _PARTITIONS_PER_STATEMENT = 500
-_DESCRIPTION = (
-    "layer string, column_name string, data_type string, is_partition boolean, "
-    "quality string, comment string"
+_DESCRIPTION = pa.schema(
+    {
+        "layer": pa.string(),
+        "column_name": pa.string(),
+        "data_type": pa.string(),
+        "is_partition": pa.bool_(),
+        "quality": pa.string(),
+        "comment": pa.string(),
+    }
 )
 
 
-def quoted(*names: str) -> str:
-    """A qualified SQL name."""
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -89,7 +93,7 @@ def register_view(source: Table | Replica, database: str, name: str, columns: St
     table.spark.sql(
         f"""
         CREATE OR REPLACE VIEW {target} ({", ".join(commented)}) {_described(version)}
-        AS SELECT {", ".join(casts(columns.names, columns))} FROM ({query})
+        AS SELECT {", ".join(casts(version.schema(), columns))} FROM ({query})
         """
     )
     return target
@@ -99,11 +103,11 @@ def _parts_sql(table: Table, version: Version, parts: Sequence[Part]) -> str:
     """``Table.read`` as a query over the files."""
     schema = version.schema()
     queries = [
-        f"SELECT {', '.join(casts(version.schema(part.schema_index).names, schema))} "
+        f"SELECT {', '.join(casts(version.schema(part.schema_index), schema))} "
         f"FROM parquet.{quoted(f'{table.folder.path}/{part.folder}')}"
         for part in parts
     ]
-    return " UNION ALL ".join(queries) or f"SELECT {', '.join(casts([], schema))} WHERE false"
+    return " UNION ALL ".join(queries) or no_rows_sql(schema)
 
 
 def _replica_sql(replica: Replica, version: Version) -> str:
@@ -157,19 +161,18 @@ def describe(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     """
     rows = []
     for layer, name in tables.items():
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        columns = spark.catalog.listColumns(name)
-        helpers = {column.name for column in columns if column.isPartition}
+        details = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        helpers = details.get("partition_columns", [])
         rows += [
-            (
-                layer,
-                column.name.lower(),
-                column.dataType,
-                f"{column.name}_part" in helpers,
-                properties.get("quality"),
-                column.description,
-            )
-            for column in columns
+            {
+                "layer": layer,
+                "column_name": column.name.lower(),
+                "data_type": column.dataType.simpleString(),
+                "is_partition": f"{column.name}_part" in helpers,
+                "quality": details.get("table_properties", {}).get("quality"),
+                "comment": column.metadata.get(COMMENT),
+            }
+            for column in spark.table(name).schema
             if column.name not in helpers
         ]
-    return spark.createDataFrame(rows, _DESCRIPTION)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _DESCRIPTION))

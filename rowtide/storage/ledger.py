@@ -33,14 +33,7 @@ class Ledger(Table):
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys``, whose columns include the sort column."""
-        version = self.current()
-        if not version.parts:
-            return self.read(version)
-        low, high = keys.agg(F.min(self.sort_by), F.max(self.sort_by)).first()
-        if low is None:
-            return self.read(version, ())
-        near = [part for part in version.parts if part.low <= high and low <= part.high]
-        rows = self.read(version, near).where(F.col(self.sort_by).between(low, high))
+        rows = self.read_near(keys, self.sort_by)
         return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], near: Sequence[str]) -> DataFrame:

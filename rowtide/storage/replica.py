@@ -10,7 +10,7 @@ from rowtide.operators.changes import DELETED, ChangeOrder, last_and_last_where,
 from rowtide.operators.joins import lookup
 from rowtide.operators.tally import Tally
 from rowtide.storage.table import Table
-from rowtide.storage.versions import Batch, Part, Version
+from rowtide.storage.versions import Batch, Commit, Part, Version
 
 # The number of the commit that brought a stored change.
 MERGED_IN = "_merged_in"
@@ -63,9 +63,19 @@ class Replica:
         The join comes first, so only the wanted keys are searched for their last change.
         """
         version = version or self.table.current()
-        rows = lookup(self.table.read(version), wanted, on)
+        rows = lookup(self.stored_near(wanted, on, version), wanted, on)
         return self._visible(latest_changes(rows, self.order) if len(version.parts) > 1 else rows)
 
+    def stored_near(self, wanted: DataFrame, on: str, version: Version) -> DataFrame:
+        """At least the stored changes, outdated ones too, that match ``wanted`` in column ``on``.
+
+        A large table is read only around the wanted values, provided that they are whole numbers.
+        """
+        whole = isinstance(version.schema()[on].dataType, IntegralType)
+        if whole and version.rows >= self._rewrite_below_rows:
+            return self.table.read_near(wanted, on, version)
+        return self.table.read(version)
+
     def tombstones(self, version: Version | None = None) -> DataFrame:
         """The remembered deletes."""
         return self._state(version).where(self.order.is_delete()).select(self.columns)
@@ -80,12 +90,15 @@ class Replica:
         base = self.table.current()
         small = [part for part in base.parts if part.rows < self._rewrite_below_rows]
         rows = changes.select(*self.columns, F.lit(base.number + 1).alias(MERGED_IN))
-        merged = self._reduce(rows.unionByName(self.table.read(base, small)), base, small)
-        new, deletes = F.col(MERGED_IN) > base.number, self.order.is_delete()
-        measures = {"upserted": F.count_if(new & ~deletes), "deleted": F.count_if(new & deletes)}
-        version = self.table.rewrite(
-            "merge", base, small, merged, batch, measures=measures, tally=tally
-        )
+        if small:
+            rows = rows.unionByName(self.table.read(base, small))
+        new, deletes = f"{MERGED_IN} > {base.number}", self.order.is_delete_sql
+        measures = {
+            "upserted": f"count_if({new} AND NOT {deletes})",
+            "deleted": f"count_if({new} AND {deletes})",
+        }
+        merged = self._reduce(rows, base, small)
+        version = self.table.commit(Commit("merge", base, small, batch), merged, measures, tally)
         if len(version.parts) > MAX_PARTS:
             return self._fold(version, _outgrown(version.parts))
         return version
@@ -106,8 +119,8 @@ class Replica:
         keys, is_old = list(self.order.keys), F.col(MERGED_IN) <= earlier
         recent = [part for part in version.parts if part.number > earlier]
         merged = self.table.read(version, recent).where(~is_old)
-        before = self.table.read(self.table.version(earlier))
         merged_keys = merged.select(keys)
+        before = self.stored_near(merged_keys, keys[0], self.table.version(earlier))
         if self._has_few_keys(recent):
             merged_keys = F.broadcast(merged_keys)
         candidates = merged.unionByName(before.join(merged_keys, keys, "left_semi"))
@@ -160,7 +173,7 @@ class Replica:
         if len(parts) < 2:
             return base
         rows = self._reduce(self.table.read(base, parts), base, parts)
-        return self.table.rewrite("compact", base, parts, rows)
+        return self.table.commit(Commit("fold", base, parts), rows)
 
 
 def by_size(parts: Sequence[Part]) -> list[Part]:

@@ -11,25 +11,25 @@ so readers, cached plans and retried tasks always find what they started with. T
 to rename folders atomically, as HDFS and hierarchical object stores do.
 """
 
-import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from rowtide.operators.tally import Tally
+from rowtide.functions.clock import DAY_MS, now_ms
+from rowtide.functions.columns import aligned, casts, quoted
+from rowtide.operators.joins import covering_ranges
+from rowtide.operators.tally import Measures, Tally
 from rowtide.sources.file_stream import file_stream
 from rowtide.storage.files import Folder
-from rowtide.storage.versions import Batch, Part, Version, version_folder
+from rowtide.storage.versions import REWRITE, Batch, Commit, Part, Version, version_folder
 
 RESET_ALLOWED = "reset.allowed"
 COMPACT_BELOW_ROWS = 50_000_000
 
 _RECORD = "commit.json"
-_REWRITE = "rewrite"
 _HISTORY = (
     "number int, generation int, operation string, batch bigint, counts map<string,bigint>, "
     "started_ms bigint, committed_ms bigint"
@@ -53,11 +53,6 @@ def partition_label(value: Column) -> Column:
     return F.substring(F.translate(F.url_encode(value), "%+*", "~_-"), 1, 64)
 
 
-def now_ms() -> int:
-    """The wall clock in epoch milliseconds."""
-    return time.time_ns() // 1_000_000
-
-
 class Table:
     """A table that is appended to or replaced, exactly once per batch.
 
@@ -78,7 +73,7 @@ class Table:
         partition_by: str | None = None,
         sort_by: str | None = None,
         properties: Mapping[str, str] | None = None,
-        retention_ms: int = 24 * 3_600_000,
+        retention_ms: int = DAY_MS,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -136,9 +131,12 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version no longer uses, for a retention job to clear."""
-        latest = self.current()
-        past = {part for number in range(1, latest.number) for part in self.version(number).parts}
-        return sorted(f"{self.folder.path}/{part.folder}" for part in past - set(latest.parts))
+        return sorted(f"{self.folder.path}/{part.folder}" for part in self._superseded())
+
+    def keeps_all_loads(self) -> bool:
+        """Whether a new stream would see every row, because no compacted load has been cleared."""
+        origin = self.current().load_origin
+        return all(self.folder.exists(p.folder) for p in self._superseded() if p.origin == origin)
 
     def read(
         self, version: Version | None = None, parts: Sequence[Part] | None = None
@@ -148,6 +146,22 @@ class Table:
         rows = self._scan(version, version.parts if parts is None else parts)
         return rows.select(version.schema().names)
 
+    def read_near(self, keys: DataFrame, column: str, version: Version | None = None) -> DataFrame:
+        """At least the rows that share a value of the whole-number ``column`` with ``keys``.
+
+        Parts, row groups and pages that lie far from all keys are not read. That works best for
+        the sort column, and for columns that rise along with it.
+        """
+        version = version or self.current()
+        ranges = covering_ranges(keys, column) if version.parts else []
+
+        def is_near(part: Part) -> bool:
+            bounded = column == self.sort_by and part.low is not None
+            return any(not bounded or part.low <= high and low <= part.high for low, high in ranges)
+
+        within = " OR ".join(f"{quoted(column)} BETWEEN {low} AND {high}" for low, high in ranges)
+        return self.read(version, list(filter(is_near, version.parts))).where(within or "false")
+
     def read_partition(self, value: str) -> DataFrame:
         """The rows with one value of ``partition_by``, read from its folders alone."""
         version = self.current()
@@ -158,38 +172,26 @@ class Table:
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream. It sees only committed loads and never a compaction."""
         version = self.current()
-        loads = f"{version_folder('*')}/_origin={_load_origin(version)}"
+        loads = f"{version_folder('*')}/_origin={version.load_origin}"
         reader = file_stream(self.spark, version.schema(), files_per_batch)
         return reader.parquet(f"{self.folder.path}/{loads}")
 
     def create(self) -> Version:
         """Store the empty table with its schema and properties, unless it exists."""
         base = self.current()
-        return base if base.number else self._commit("create", base)
+        return base if base.number else self.commit(Commit("create", base))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **counting) -> Version:
         """Add rows. A batch that is already in the table changes nothing."""
-        return self._commit("append", self.current(), (), rows, batch, alone=False, **counting)
+        return self.commit(Commit("append", self.current(), batch=batch), rows, **counting)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None, **counting
     ) -> Version:
         """Swap all rows at once. Pass ``base`` if they were derived from that version."""
         base = base or self.current()
-        swapped = {"replaced_in": base.number + 1}
-        return self._commit("replace", base, base.parts, rows, batch, amend=swapped, **counting)
-
-    def rewrite(
-        self,
-        operation: str,
-        base: Version,
-        parts: Sequence[Part],
-        rows: DataFrame,
-        batch: Batch | None = None,
-        **counting,
-    ) -> Version:
-        """Swap some parts of ``base`` for ``rows``, and log that under the name ``operation``."""
-        return self._commit(operation, base, parts, rows, batch, **counting)
+        swap = Commit("replace", base, base.parts, batch, sets={"replaced_in": base.number + 1})
+        return self.commit(swap, rows, **counting)
 
     def compact(self, below_rows: int = COMPACT_BELOW_ROWS, min_parts: int = 2) -> Version:
         """Rewrite the small parts as one if there are enough, while appends and streams go on."""
@@ -200,13 +202,13 @@ class Table:
         rows = self.read(base, small)
         if not self.partition_by:
             rows = rows.hint("rebalance")
-        return self._commit("compact", base, small, rows, alone=False)
+        return self.commit(Commit("compact", base, small), rows)
 
     def alter(self, schema: StructType) -> Version:
         """Add or widen columns. No file is rewritten; older rows are adapted when read."""
         base = self.current()
         schemas = (*base.schemas, schema.toNullable().json())
-        return self._commit("alter", base, amend={"schemas": schemas})
+        return self.commit(Commit("alter", base, sets={"schemas": schemas}))
 
     def check_resettable(self) -> None:
         """Raise ``ResetRefusedError`` if the stored properties protect the table."""
@@ -226,7 +228,33 @@ class Table:
             "progress": {},
             "schemas": self._empty.schemas,
         }
-        return self._commit("reset", base, base.parts, amend=fresh)
+        return self.commit(Commit("reset", base, base.parts, sets=fresh))
+
+    def commit(
+        self,
+        commit: Commit,
+        rows: DataFrame | None = None,
+        measures: Measures | None = None,
+        tally: Tally | None = None,
+    ) -> Version:
+        """Write a commit's rows and publish them, unless its batch is in the table already."""
+        if commit.base.includes(commit.batch):
+            return commit.base
+        with self.folder.staging() as staged:
+            measured = {}
+            if rows is not None:
+                target = f"{self.folder.path}/{staged}/_origin={commit.origin}"
+                measured = self._write(rows, commit.base.schema(), target, measures or {})
+            if tally:
+                measured |= tally.result()
+            version = self._publish(staged, commit, measured)
+        self._retire(commit.replaced)
+        return version
+
+    def _superseded(self) -> set[Part]:
+        latest = self.current()
+        past = {part for number in range(1, latest.number) for part in self.version(number).parts}
+        return past - set(latest.parts)
 
     def _scan(self, version: Version, parts: Sequence[Part]) -> DataFrame:
         """Read parts in the version's schema, with the helper columns."""
@@ -235,19 +263,17 @@ class Table:
         for part in parts:
             folders.setdefault(part.schema_index, []).append(f"{self.folder.path}/{part.folder}")
         if not folders:
-            return _aligned(self.spark.range(1).limit(0).select(), fields)
+            return self.spark.sql(no_rows_sql(fields))
 
         scans = []
         for index, paths in folders.items():
             written = StructType([*version.schema(index), *self.folder_columns()])
             scan = self.spark.read.schema(written).option("basePath", self.folder.path)
             rows = scan.parquet(*paths)
-            scans.append(rows if index == len(version.schemas) - 1 else _aligned(rows, fields))
+            scans.append(rows if index == len(version.schemas) - 1 else aligned(rows, fields))
         return reduce(DataFrame.unionByName, scans)
 
-    def _write(
-        self, rows: DataFrame, schema: StructType, folder: str, measures: Mapping[str, Column]
-    ) -> dict:
+    def _write(self, rows: DataFrame, schema: StructType, folder: str, measures: Measures) -> dict:
         """Write rows in sorted files and return what was measured on the way."""
         labels = []
         if self.partition_by:
@@ -256,109 +282,34 @@ class Table:
             # Unlike repartition, rebalance splits a partition value that holds most of the rows.
             rows = rows.hint("rebalance", self.label_column)
 
-        measures = {**measures, "written": F.count("*")}
+        measures = {**measures, "written": "count(*)"}
         if self.sort_by:
-            measures.update(low=F.min(self.sort_by), high=F.max(self.sort_by))
+            measures.update(low=f"min({quoted(self.sort_by)})", high=f"max({quoted(self.sort_by)})")
         measured = Tally(rows, measures)
-        rows = _aligned(measured.rows, schema, *labels)
+        rows = aligned(measured.rows, schema, *labels)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*labels, self.sort_by)
         rows.write.partitionBy(*labels).parquet(folder)
         return measured.result()
 
-    def _commit(
-        self,
-        operation: str,
-        base: Version,
-        replaced: Sequence[Part] = (),
-        rows: DataFrame | None = None,
-        batch: Batch | None = None,
-        *,
-        measures: Mapping[str, Column] | None = None,
-        tally: Tally | None = None,
-        alone: bool = True,
-        amend: Mapping[str, object] | None = None,
-    ) -> Version:
-        """Publish ``rows`` in place of the ``replaced`` parts of ``base``.
-
-        Unless the commit has to be ``alone``, it may follow others that were made in the meantime.
-        """
-        if base.includes(batch):
-            return base
-        started_ms = batch.started_ms if batch and batch.started_ms else now_ms()
-        origin = _load_origin(base) if operation == "append" else _REWRITE
-        with self.folder.staging() as staged:
-            counts = {}
-            if rows is not None:
-                target = f"{self.folder.path}/{staged}/_origin={origin}"
-                counts = self._write(rows, base.schema(), target, measures or {})
-            if tally:
-                counts |= tally.result()
-            bounds = counts.pop("low", None), counts.pop("high", None)
-
-            def successor(latest: Version) -> Version:
-                if latest != base and (alone or _interferes(latest, base, replaced, batch)):
-                    raise WriteConflictError(f"{self.folder.path} changed during the {operation}.")
-                number = latest.number + 1
-                parts = [part for part in latest.parts if part not in replaced]
-                if written := counts.get("written"):
-                    parts.append(Part(number, origin, written, *bounds, len(base.schemas) - 1))
-                version = replace(
-                    latest,
-                    number=number,
-                    parts=tuple(parts),
-                    progress=latest.progress | ({batch.writer: batch.number} if batch else {}),
-                    operation=operation,
-                    batch=batch.number if batch else None,
-                    counts=counts,
-                    started_ms=started_ms,
-                    committed_ms=now_ms(),
-                )
-                return replace(version, **(amend or {}))
-
-            version = self._publish(staged, successor)
-        self._retire(replaced)
-        return version
-
-    def _publish(self, staged: str, successor: Callable[[Version], Version]) -> Version:
+    def _publish(self, staged: str, commit: Commit, measured: Mapping[str, int]) -> Version:
         """Give a staged commit the next number, trying again if another writer takes it first."""
-        while True:
-            version = successor(self.current())
+        while commit.can_follow(latest := self.current()):
+            version = commit.applied_to(latest, measured)
             self.folder.write_text(f"{staged}/{_RECORD}", version.to_json())
             if self.folder.publish(staged, version_folder(version.number)):
                 self._latest = version
                 return version
+        raise WriteConflictError(f"{self.folder.path} changed during the {commit.operation}.")
 
     def _retire(self, replaced: Sequence[Part]) -> None:
         """Clear this object's own rewrites once their retention is over. Streams may need loads."""
         now = now_ms()
-        self._retired += [(now, part) for part in replaced if part.origin == _REWRITE]
+        self._retired += [(now, part) for part in replaced if part.origin == REWRITE]
         while self._retired and now - self._retired[0][0] > self.retention_ms:
             self.folder.discard(self._retired.pop(0)[1].folder)
 
 
-def _load_origin(version: Version) -> str:
-    return f"load-{version.generation}"
-
-
-def _interferes(
-    latest: Version, base: Version, replaced: Sequence[Part], batch: Batch | None
-) -> bool:
-    return (
-        latest.generation != base.generation
-        or latest.includes(batch)
-        or not set(replaced) <= set(latest.parts)
-    )
-
-
-def casts(present: Sequence[str], fields: Iterable[StructField]) -> list[str]:
-    """SQL for the named fields in their types, with nulls for those that are not ``present``."""
-    return [
-        f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
-        f"AS {field.dataType.simpleString()}) AS `{field.name}`"
-        for field in fields
-    ]
-
-
-def _aligned(rows: DataFrame, fields: Iterable[StructField], *also: str) -> DataFrame:
-    return rows.selectExpr(*casts(rows.columns, fields), *also)
+def no_rows_sql(fields: Sequence[StructField]) -> str:
+    """A query for an empty table with the given columns."""
+    return f"SELECT {', '.join(casts([], fields))} WHERE false"

@@ -1,11 +1,17 @@
-"""The commit record that describes one version of a table."""
+"""The record that describes one version of a table, and the commit that leads to the next."""
 
 import json
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
+from rowtide.functions.clock import now_ms
+
+# The origin of files that rearrange or replace rows. Streams read only loads, which add rows.
+REWRITE = "rewrite"
+
 
 class Batch(NamedTuple):
     """One numbered unit of work from one writer, such as a micro-batch of a streaming query."""
@@ -57,6 +63,16 @@ class Version:
     started_ms: int | None = None
     committed_ms: int | None = None
 
+    @property
+    def rows(self) -> int:
+        """The number of stored rows."""
+        return sum(part.rows for part in self.parts)
+
+    @property
+    def load_origin(self) -> str:
+        """The origin of the files that are appended in this generation."""
+        return f"load-{self.generation}"
+
     def includes(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has already been committed."""
         return batch is not None and self.progress.get(batch.writer, -1) >= batch.number
@@ -78,6 +94,53 @@ class Version:
         return cls(**record)
 
 
+@dataclass(frozen=True)
+class Commit:
+    """An ``operation`` that was prepared from ``base`` and takes the place of some of its parts."""
+
+    operation: str
+    base: Version
+    replaced: Sequence[Part] = ()
+    batch: Batch | None = None
+    # Further fields of the version that the commit sets.
+    sets: Mapping[str, object] = field(default_factory=dict)
+    prepared_ms: int = field(default_factory=now_ms)
+
+    @property
+    def origin(self) -> str:
+        """The origin of the files that the commit writes."""
+        return self.base.load_origin if self.operation == "append" else REWRITE
+
+    def can_follow(self, latest: Version) -> bool:
+        """Whether it still holds. Only appends and compactions survive other writers' commits."""
+        return latest == self.base or (
+            self.operation in ("append", "compact")
+            and latest.generation == self.base.generation
+            and not latest.includes(self.batch)
+            and set(self.replaced) <= set(latest.parts)
+        )
+
+    def applied_to(self, latest: Version, measured: Mapping[str, int]) -> Version:
+        """The next version, given what was ``measured`` while the commit's files were written."""
+        counts, batch, number = dict(measured), self.batch, latest.number + 1
+        bounds = counts.pop("low", None), counts.pop("high", None)
+        parts = [part for part in latest.parts if part not in self.replaced]
+        if written := counts.get("written"):
+            parts.append(Part(number, self.origin, written, *bounds, len(self.base.schemas) - 1))
+        version = replace(
+            latest,
+            number=number,
+            parts=tuple(parts),
+            progress=latest.progress | ({batch.writer: batch.number} if batch else {}),
+            operation=self.operation,
+            batch=batch.number if batch else None,
+            counts=counts,
+            started_ms=batch.started_ms if batch and batch.started_ms else self.prepared_ms,
+            committed_ms=now_ms(),
+        )
+        return replace(version, **self.sets)
+
+
 def version_folder(number: int | str) -> str:
     """The folder of a commit, named so that Spark reads its number as the column ``_version``."""
     return f"_version={number}"

@@ -64,7 +64,7 @@ class EditSessions:
         edit = ", ".join(f"{name} bigint" for name in _EDIT)
         self._edits = Ledger(spark, f"{root}/edits", edit, sort_by="source_ts_ms")
         self._sessions = KeyedTable(
-            spark, f"{root}/sessions", _SESSION, [_ORDER, "first_ms"], **layout
+            spark, f"{root}/sessions", _SESSION, [_ORDER, "first_ms"], sort_by=_ORDER, **layout
         )
         self._gap_ms = gap_ms
 

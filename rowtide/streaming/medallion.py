@@ -160,12 +160,11 @@ class Medallion:
     def _start_silver(
         self, interval: str | None, then: Callable[[], object] | None = None
     ) -> StreamingQuery:
-        source = self.warehouse.bronze
-        return start_silver(
-            source.read_stream(self.bronze_files_per_batch),
-            self.warehouse.silver,
-            interval,
-            source_name=f"bronze-{source.current().generation}",
-            gate=quality.silver_gate(self.after_only),
-            then=then,
-        )
+        source, replica = self.warehouse.bronze, self.warehouse.silver
+        gate = quality.silver_gate(self.after_only)
+        if not replica.table.current().progress and not source.keeps_all_loads():
+            # A stream never reads compacted files, which by now are the only copy of some rows.
+            silver.merge(replica, source.read(), gate=gate)
+        name = f"bronze-{source.current().generation}"
+        rows = source.read_stream(self.bronze_files_per_batch)
+        return start_silver(rows, replica, interval, source_name=name, gate=gate, then=then)

@@ -39,7 +39,9 @@ class OrderTotals:
     """
 
     def __init__(self, spark: SparkSession, root: str, **layout):
-        self._lines = Replica(spark, f"{root}/lines", silver.CHANGE, silver.ORDER, **layout)
+        self._lines = Replica(
+            spark, f"{root}/lines", silver.CHANGE, silver.ORDER, sort_by="id", **layout
+        )
         self._totals = KeyedTable(spark, f"{root}/totals", _TOTALS, [_ORDER], **layout)
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -62,7 +64,8 @@ class OrderTotals:
             return
         with scratch(changes.select(_ORDER).distinct()) as orders:
             # A stored row may be outdated, so it only nominates its line for a lookup by id.
-            nominated = lookup(self._lines.table.read(version), orders, _ORDER, "left_semi")
+            near = self._lines.stored_near(orders, _ORDER, version)
+            nominated = lookup(near, orders, _ORDER, "left_semi")
             with scratch(nominated.select("id").distinct()) as ids:
                 lines = lookup(self._lines.joined(ids, "id", version), orders, _ORDER, "left_semi")
                 self._totals.exchange(orders, order_totals(lines), reflects)

@@ -66,7 +66,9 @@ class PriceHistory:
 
     def __init__(self, spark: SparkSession, root: str, **layout):
         self._changes = Ledger(spark, f"{root}/changes", _POINT, sort_by="source_ts_ms")
-        self._periods = KeyedTable(spark, f"{root}/periods", _PERIOD, ["id", "period_no"], **layout)
+        self._periods = KeyedTable(
+            spark, f"{root}/periods", _PERIOD, ["id", "period_no"], sort_by="id", **layout
+        )
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of change records."""

@@ -24,8 +24,8 @@ from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
-# JSON landing files are read whole, so none may grow without bound.
-RECORDS_PER_JSON_FILE = 50_000
+# JSON landing files are read whole. At a few megabytes, each is parsed where it is read.
+RECORDS_PER_JSON_FILE = 10_000
 
 _LOG = (
     "topic string, partition_id bigint, log_offset bigint, enqueued_s bigint, route string, "

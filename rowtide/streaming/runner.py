@@ -6,7 +6,7 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.storage.table import now_ms
+from rowtide.functions.clock import now_ms
 from rowtide.storage.versions import Batch
 
 

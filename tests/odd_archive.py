@@ -131,7 +131,8 @@ def _message(random: Random) -> tuple[str, str | None, str | None]:
     key = random.choice((json.dumps({"id": random.choice(_IDS[:25])}), '{"id":1}', None))
     table = random.choice(("order_lines",) * 6 + ("stock_levels",) * 2 + ("capture_signals", "log"))
     if table == "stock_levels":
-        stock = {name: random.choice((1, 2, 3, None)) for name in ("warehouse", "productno", "on_hand")}
+        fields = ("warehouse", "productno", "on_hand")
+        stock = {name: random.choice((1, 2, 3, None)) for name in fields}
         record |= {side: record[side] and stock for side in ("before", "after")}
     if record["source"]:
         record["source"]["table"] = table

@@ -59,7 +59,8 @@ def test_lag_quantiles(spark, data_dir):
         ) WHERE lag IS NOT NULL GROUP BY scope
         """,
     )
-    for scope, records, highest, *found in estimates.approx_lag_quantiles(spark, data_dir).collect():
+    quantiles = estimates.approx_lag_quantiles(spark, data_dir)
+    for scope, records, highest, *found in quantiles.collect():
         (lags,) = exact.pop(scope)
         assert (records, highest) == (len(lags), lags[-1])
         for share, lag in zip((0.5, 0.95, 0.99), found, strict=True):

@@ -1,7 +1,9 @@
 """The flow from landing files to gold, on a handful of made-up order lines."""
 
+import shutil
 import time
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
@@ -40,8 +42,8 @@ def new_flow(spark, tmp_path, landing):
     """Builds the flow afresh on the same folders, as a restart does."""
 
     def build(**options) -> Medallion:
-        names = TableNames("changes", "lines", "sales")
-        return Medallion(LandingZone(str(landing)), Warehouse(spark, str(tmp_path), names), **options)
+        warehouse = Warehouse(spark, str(tmp_path), TableNames("changes", "lines", "sales"))
+        return Medallion(LandingZone(str(landing)), warehouse, **options)
 
     return build
 
@@ -116,6 +118,22 @@ def test_a_full_refresh_forgets_deletes_and_gold_refuses_it(new_flow, landing):
     assert rows(flow.warehouse.gold.read()) == FIRST_GOLD[1:]
 
 
+def test_bronze_compacts_itself_and_silver_is_rebuilt_after_its_loads_are_cleared(
+    new_flow, landing
+):
+    with mock.patch.object(bronze, "MAX_SMALL_LOADS", 2):
+        new_flow().run()
+        land(landing, "second.json", *SECOND_FILE)
+        new_flow().run()
+    flow = new_flow()
+    assert [part.rows for part in flow.warehouse.bronze.current().parts] == [8]
+    for folder in flow.warehouse.bronze.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    expected = rows(flow.warehouse.silver.read())
+    flow.full_refresh("silver")
+    assert rows(flow.warehouse.silver.read()) == expected != []
+
+
 def test_gold_catches_up_with_several_merges_at_once(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.merge_log(envelopes(spark, *FIRST_FILE))

@@ -58,7 +58,8 @@ def test_records_land_as_parquet_too(spark, odd_dir):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_replicas_hold_each_keys_last_message(request, spark, folder):
     def by_key(table) -> dict:
-        parsed = [row | {"row_json": json.loads(row["row_json"] or "null")} for row in table.to_pylist()]
+        found = table.to_pylist()
+        parsed = [row | {"row_json": json.loads(row["row_json"] or "null")} for row in found]
         return {(row["source_table"], row["record_key"]): row for row in parsed}
 
     data_dir = request.getfixturevalue(folder)

@@ -7,12 +7,17 @@ from random import Random
 import pytest
 
 from rowtide.functions.clock import floor_to
-from rowtide.operators import ordered
-from rowtide.operators.changes import ChangeOrder, apply_changes, latest_changes
-from rowtide.operators.components import connected_components
+from rowtide.operators import components, ordered
+from rowtide.operators.changes import (
+    ChangeOrder,
+    apply_changes,
+    apply_partial_changes,
+    latest_changes,
+)
 from rowtide.operators.cooccurrence import pair_counts
 from rowtide.operators.diff import side_by_side
 from rowtide.operators.expectations import Gate, Rule
+from rowtide.operators.joins import covering_ranges
 from tests.support import CHANGE_ORDER, CHANGE_SCHEMA, frame, random_changes, replayed, rows
 
 
@@ -36,6 +41,33 @@ def test_keys_sequence_delete_condition_and_columns_are_parameters(spark):
     assert rows(apply_changes(changes, order, except_columns=["tick"])) == [(1, 2, 7), (2, 1, None)]
 
 
+def test_partial_changes_carry_values_forward_but_not_across_a_delete(spark):
+    log = [
+        *((1, 1, "c", "north"), (1, 2, "u", None)),
+        *((2, 1, "c", "north"), (2, 2, "d", "north"), (2, 3, "c", None)),
+        *((3, 1, "c", "north"), (3, 1, "d", None)),
+        *((4, None, "c", "north"), (4, 1, "u", "")),
+    ]
+    assert rows(apply_partial_changes(frame(spark, log, CHANGE_SCHEMA), CHANGE_ORDER)) == [
+        (1, "u", "north", "place"),
+        (2, "c", None, ""),
+        (4, "u", "", ""),
+    ]
+
+
+@pytest.mark.parametrize(
+    "most, expected",
+    [
+        (1, [(-(2**62), 2**62)]),
+        (4, [(-(2**62), -(2**62)), (1, 3), (9000, 9100), (2**62, 2**62)]),
+    ],
+)
+def test_covering_ranges_leave_out_the_widest_gaps(spark, most, expected):
+    keys = frame(spark, zip([None, -(2**62), 1, 3, 3, *range(9000, 9101), 2**62]), "key bigint")
+    assert covering_ranges(keys, "key", most) == expected
+    assert covering_ranges(keys.where("key IS NULL"), "key", most) == []
+
+
 def _measures() -> dict[str, ordered.Measure]:
     return {
         "before": ordered.previous("value"),
@@ -91,13 +123,16 @@ def test_magnitude_never_decreases(spark):
     assert [number for _, number in slices] == sorted({number for _, number in slices})
 
 
-def test_components_follow_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("links_share_tasks", [True, False])
+def test_components_follow_long_chains_stars_and_cycles(spark, monkeypatch, links_share_tasks):
+    if not links_share_tasks:
+        monkeypatch.setattr(components, "_contracted", lambda links: links)
     chain = Random(4).sample(range(100, 170), 70)
     groups = [chain, list(range(1, 30)), [50, 51, 52]]
     edges = [*zip(chain, chain[1:]), *((29, n) for n in range(1, 29)), (50, 51), (51, 52), (52, 50)]
     table = frame(spark, [*edges, *edges[:5], (90, 90), (91, None)], "a bigint, b bigint")
     expected = sorted((node, min(group)) for group in groups for node in group)
-    assert rows(connected_components(table, "a", "b")) == expected
+    assert rows(components.connected_components(table, "a", "b")) == expected
 
 
 @pytest.mark.parametrize("tile_items", [4, 256])

@@ -72,6 +72,15 @@ def test_a_merge_into_a_large_table_writes_only_the_batch(spark, tmp_path):
     assert replica.read().count() == 99
 
 
+def test_the_effect_of_a_merge_is_found_without_reading_parts_far_from_its_keys(spark, tmp_path):
+    replica = Replica(spark, str(tmp_path), CHANGE_SCHEMA, CHANGE_ORDER, 0, sort_by="key")
+    for first in (0, 1000, 2000):
+        _merge(replica, [(key, 1, "c", "north") for key in range(first, first + 10)])
+    changes = replica.changes_between(3, _merge(replica, [(1, 2, "d", ""), (2001, 2, "u", "")]))
+    assert rows(changes, "key", "sign") == [(1, -1), (2001, -1), (2001, 1)]
+    assert not any("_version=2" in name for name in changes.inputFiles())
+
+
 def test_parts_are_folded_when_there_are_too_many(spark, tmp_path):
     replica, random = _replica(spark, tmp_path, rewrite_below_rows=0), Random(2)
     batches = [random_changes(random, size) for size in (300, 2, 2, 2)]

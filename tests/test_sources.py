@@ -33,6 +33,18 @@ def test_large_files_are_spread_without_changing_their_entries(spark, odd_dir):
     assert_same_rows(faults.toArrow(), run_sql(odd_dir, landing_sql.LANDING_QUARANTINE))
 
 
+def test_an_array_cut_anywhere_gives_back_exactly_its_whole_records(spark):
+    names = ('a"}, {"', "🎁\\", "]")
+    texts = [json.dumps({"after": {"productname": n}}, indent=1, ensure_ascii=False) for n in names]
+    whole = f" [ {texts[0]} ,\r\n7, {texts[1]},{texts[2]}]"
+    contents = [whole[:length] for length in range(len(whole))] + [f"{whole} and more"]
+    files = [(content, len(content), content) for content in (*contents, whole, texts[0])]
+    mended = landing.mended_arrays(frame(spark, files, "path string, size int, content string"))
+    records = landing.json_envelopes(mended).where("fault IS NULL")
+    expected = [(c, name) for c in contents for name, text in zip(names, texts) if text in c]
+    assert rows(records, "path", "after.productname") == sorted(expected)
+
+
 def test_a_stream_takes_a_file_that_is_copied_in_with_an_old_time(spark, tmp_path):
     zone, seen = LandingZone(str(tmp_path / "landing")), []
     for line_id in (1, 2):
@@ -64,7 +76,9 @@ def test_new_fields_become_columns_that_widen_and_survive_restarts(spark, tmp_pa
 
 
 def test_kafka_rows_become_topic_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     arrived = datetime(2024, 3, 10, 2, 30)
     consumed = [(b'{"id":7}', None, "lines", 3, 41, arrived.replace(tzinfo=UTC))]
     records = topic.from_kafka_rows(frame(spark, consumed, schema))

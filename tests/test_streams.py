@@ -74,7 +74,8 @@ def _routing(archive: Archive, root: str) -> Callable[[], DataFrame]:
         for table in INCLUDED:
             written = archive.spark.read.parquet(f"{root}/{table}", recursiveFileLookup=True)
             assert written.count() == log.read().where(F.col("source_table") == table).count()
-        return log.read().groupBy("topic", "route", "source_table").agg(F.count("*").alias("records"))
+        routes = log.read().groupBy("topic", "route", "source_table")
+        return routes.agg(F.count("*").alias("records"))
 
     return run
 
@@ -130,7 +131,7 @@ SCENARIOS: dict[str, tuple[Scenario, str]] = {
         _following_envelopes(EditSessions, rewrite_below_rows=0),
         streams_sql.STREAM_EDIT_SESSIONS,
     ),
-    "distinct_changes": (_following_envelopes(DistinctChanges), streams_sql.STREAM_DEDUP_DELIVERIES),
+    "deliveries": (_following_envelopes(DistinctChanges), streams_sql.STREAM_DEDUP_DELIVERIES),
     "hourly_changes": (_following_envelopes(HourlyChanges), streams_sql.STREAM_HOURLY_CHANGES),
     "quality_alerts": (_following_envelopes(QualityAlerts), streams_sql.STREAM_QUALITY_ALERTS),
     "sliding_demand": (_following_envelopes(SlidingDemand), streams_sql.STREAM_SLIDING_DEMAND),

@@ -4,7 +4,6 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.storage import ledger
@@ -90,8 +89,8 @@ def test_compaction_does_not_disturb_a_stream(spark, table, tmp_path):
     seen = []
 
     def follow() -> None:
-        checkpoint = str(tmp_path / "checkpoint")
-        query = runner.start(table.read_stream(), checkpoint, lambda b, _: seen.extend(rows(b, "n")))
+        stream, checkpoint = table.read_stream(), str(tmp_path / "checkpoint")
+        query = runner.start(stream, checkpoint, lambda b, _: seen.extend(rows(b, "n")))
         query.awaitTermination()
 
     table.append(_numbers(spark, 1))
@@ -137,7 +136,7 @@ def test_a_writer_clears_only_the_rewrites_that_it_made_itself(spark, table):
 
 
 def test_a_commit_stores_what_was_measured(spark, table):
-    version = table.append(_numbers(spark, 1, 5), measures={"total": F.sum("n")})
+    version = table.append(_numbers(spark, 1, 5), measures={"total": "sum(n)"})
     assert _reopened(table).current().counts == version.counts == {"total": 6, "written": 2}
 
 
