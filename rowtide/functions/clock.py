@@ -69,5 +69,6 @@ def iso_text(time: Column | str) -> Column:
 def order_day(text: Column | str = "date") -> Column:
     """A real day written month/day/four-digit year as a date; null for any other text."""
     text = as_column(text)
-    month, day, year = (F.split_part(text, F.lit("/"), F.lit(part)) for part in (1, 2, 3))
-    return F.when(text.rlike(_MONTH_DAY_YEAR), F.concat_ws("-", year, month, day).try_cast("date"))
+    year, month_and_day = F.substring_index(text, "/", -1), F.substring_index(text, "/", 2)
+    year_first = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-")))
+    return F.when(text.rlike(_MONTH_DAY_YEAR), year_first.try_cast("date"))

@@ -22,6 +22,8 @@ _AT_START = {
     # Lets successive streams and batches share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every expression costs each micro-batch thousands of JVM calls.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -58,7 +60,7 @@ def tune(spark: SparkSession) -> None:
         # reads only 32 per task.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.sources.parallelPartitionDiscovery.threshold": 64,
-        "spark.sql.files.openCostInBytes": _MIB // 2,
+        "spark.sql.files.openCostInBytes": partition_bytes // 64,
     }
     for name, value in recommended.items():
         if spark.conf.get(name, None) is None:

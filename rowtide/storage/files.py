@@ -1,5 +1,6 @@
 """The few file operations that the tables need, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -16,7 +17,8 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         qualified = self._fs.makeQualified(root)
         self.path: str = qualified.toString()
-        self.uri: str = qualified.toUri().toASCIIString()
+        # The folder as Arrow names it, for tasks that work on files themselves.
+        self.uri = re.sub(r"^s3[an]:", "s3:", qualified.toUri().toASCIIString())
         self._published: set[str] = set()
 
     def _at(self, name: str):

@@ -50,7 +50,10 @@ def partition_label(value: Column) -> Column:
     Folder names cannot tell empty text from null and are limited in length and alphabet, so the
     exact value stays in the files and folders get a short ASCII label.
     """
-    return F.substring(F.translate(F.url_encode(value), "%+*", "~_-"), 1, 64)
+    label = F.url_encode(value)
+    for special, plain in zip("%+*", "~_-"):
+        label = F.replace(label, F.lit(special), F.lit(plain))
+    return F.substring(label, 1, 64)
 
 
 class Table:

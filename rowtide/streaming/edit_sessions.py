@@ -55,7 +55,7 @@ def sessions_of(edits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 class EditSessions:
-    """The sessions, and the distinct edits from which they can be regrouped.
+    """The sessions, and the edits from which they can be regrouped.
 
     A batch regroups an order's edits only from the first session that it can reach.
     """
@@ -86,7 +86,7 @@ class EditSessions:
     def _merge(self, edits: DataFrame, batch: Batch) -> None:
         if self._sessions.table.current().includes(batch):
             return
-        self._edits.append(edits.distinct(), batch)
+        self._edits.append(edits, batch)
         with scratch(self._reopened(edits)) as reopened:
             starts = reopened.groupBy(_ORDER).agg(F.min("first_ms").alias("since_ms"))
             regrouped = lookup(self._edits.since(reopened, "first_ms"), starts, _ORDER)

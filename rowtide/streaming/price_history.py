@@ -85,7 +85,7 @@ class PriceHistory:
     def _merge(self, changes: DataFrame, batch: Batch) -> None:
         if self._periods.table.current().includes(batch):
             return
-        self._changes.append(changes.distinct(), batch)
+        self._changes.append(changes, batch)
         with scratch(self._resume_points(changes)) as resume:
             recent = self._changes.since(resume, "since_ms")
             hot = hot_keys(recent, "id")

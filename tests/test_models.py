@@ -75,7 +75,8 @@ def test_recommendations_are_new_products_and_beat_the_bestsellers(spark, data_d
 def test_the_forecast_beats_repeating_the_last_week(spark, larger_dir):
     found = learning.demand_forecast(spark, larger_dir).toPandas()
     sales = _sales(larger_dir).dropna(subset=["productno", "day"])
-    last_week = sales.query("'2024-04-15' <= day < '2024-04-22'").groupby("productno").quantity.sum()
+    recent = sales.query("'2024-04-15' <= day < '2024-04-22'")
+    last_week = recent.groupby("productno").quantity.sum()
     known = set(sales.query("day < '2024-04-22'").productno)
     ahead = sales[sales.productno.isin(known)].query("'2024-04-22' <= day < '2024-05-20'")
     assert len(found) == 4 * len(known) and found.actual_quantity.sum() == ahead.quantity.sum()
