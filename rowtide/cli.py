@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -168,4 +169,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, job in sorted(ready_made_jobs().items()):
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("rowtide").setLevel(logging.INFO)
         args.action(spark or build_session(), args)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.joins import lookup
 from rowtide.storage.table import Table
 from rowtide.storage.versions import Batch, Version
 
@@ -31,17 +30,13 @@ class Ledger(Table):
         earliest = rows.agg(F.min(start)).scalar()
         return self.read().where(F.col(self.sort_by) >= earliest)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``keys``, whose columns include the sort column."""
-        rows = self.read_near(keys, self.sort_by)
-        return lookup(rows, keys.distinct(), keys.columns, "left_semi")
-
     def unseen(self, rows: DataFrame, identity: Sequence[str], near: Sequence[str]) -> DataFrame:
         """One copy of each of ``rows`` whose ``identity`` is not stored yet; null matches null.
 
-        ``near`` names some filled identity columns by which to look for stored copies.
+        ``near`` names some filled identity columns by which to look for stored copies, the sort
+        column first.
         """
-        stored = self.matching(rows.select(*near)).select(*identity, F.lit(False).alias(_NEW))
+        stored = self.lookup(rows.select(*near), near).select(*identity, F.lit(False).alias(_NEW))
         both = rows.withColumn(_NEW, F.lit(True)).unionByName(stored, allowMissingColumns=True)
         payload = (F.first(name).alias(name) for name in rows.columns if name not in identity)
         copies = both.groupBy(*identity).agg(F.bool_and(_NEW).alias(_NEW), *payload)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 from rowtide.operators.changes import DELETED, ChangeOrder, last_and_last_where, latest_changes
-from rowtide.operators.joins import lookup
+from rowtide.operators.joins import fits_broadcast, lookup
 from rowtide.operators.tally import Tally
 from rowtide.storage.table import Table
 from rowtide.storage.versions import Batch, Commit, Part, Version
@@ -17,8 +17,6 @@ MERGED_IN = "_merged_in"
 
 REWRITE_BELOW_ROWS = 1_000_000
 MAX_PARTS = 12
-# Whole-number keys are broadcast only if the commit records prove that there are no more values.
-MAX_BROADCAST_VALUES = 2_000_000
 
 # A part is worth rewriting together with at least a quarter as many other rows.
 _SIZE_RATIO = 4
@@ -58,23 +56,19 @@ class Replica:
         return self._visible(self._state(version))
 
     def joined(self, wanted: DataFrame, on: str, version: Version | None = None) -> DataFrame:
-        """The visible rows joined to ``wanted``, which is unique on the key column ``on``.
+        """The visible rows joined to ``wanted``, which is unique on the column ``on``.
 
-        The join comes first, so only the wanted keys are searched for their last change.
+        The join comes first, so only the keys that it finds are searched for their last change.
         """
-        version = version or self.table.current()
-        rows = lookup(self.stored_near(wanted, on, version), wanted, on)
-        return self._visible(latest_changes(rows, self.order) if len(version.parts) > 1 else rows)
-
-    def stored_near(self, wanted: DataFrame, on: str, version: Version) -> DataFrame:
-        """At least the stored changes, outdated ones too, that match ``wanted`` in column ``on``.
-
-        A large table is read only around the wanted values, provided that they are whole numbers.
-        """
-        whole = isinstance(version.schema()[on].dataType, IntegralType)
-        if whole and version.rows >= self._rewrite_below_rows:
-            return self.table.read_near(wanted, on, version)
-        return self.table.read(version)
+        version, keys = version or self.table.current(), list(self.order.keys)
+        rows = self._stored(version, wanted, [on], "inner")
+        if len(version.parts) < 2:
+            return self._visible(rows)
+        if on in keys:
+            return self._visible(latest_changes(rows, self.order))
+        # A stored row may be outdated, so it only nominates its key for a second lookup.
+        nominated = self._stored(version, rows.select(keys), keys, "left_semi")
+        return lookup(self._visible(latest_changes(nominated, self.order)), wanted, on)
 
     def tombstones(self, version: Version | None = None) -> DataFrame:
         """The remembered deletes."""
@@ -119,12 +113,8 @@ class Replica:
         keys, is_old = list(self.order.keys), F.col(MERGED_IN) <= earlier
         recent = [part for part in version.parts if part.number > earlier]
         merged = self.table.read(version, recent).where(~is_old)
-        merged_keys = merged.select(keys)
-        before = self.stored_near(merged_keys, keys[0], self.table.version(earlier))
-        if self._has_few_keys(recent):
-            merged_keys = F.broadcast(merged_keys)
-        candidates = merged.unionByName(before.join(merged_keys, keys, "left_semi"))
-        winners = last_and_last_where(candidates, self.order, is_old)
+        before = self._stored(self.table.version(earlier), merged.select(keys), keys, "left_semi")
+        winners = last_and_last_where(merged.unionByName(before), self.order, is_old)
         sides = F.stack(F.lit(2), F.lit(1), "last", F.lit(-1), "last_where").alias("sign", "side")
         signed = winners.where(F.col("last")[MERGED_IN] > earlier).select(*keys, sides)
         visible = signed.where(~F.col("side")[DELETED])
@@ -148,19 +138,21 @@ class Replica:
         parts = by_size(version.parts)
         if len(parts) < 2:
             return self.table.read(version)
-        if _outgrown(parts) == parts or not self._has_few_keys(parts[1:]):
-            return latest_changes(self.table.read(version), self.order)
-        # Most keys are in the largest part alone, and their rows need no shuffle.
         bulk, rest = self.table.read(version, parts[:1]), self.table.read(version, parts[1:])
-        keys = F.broadcast(rest.select(*self.order.keys))
-        contested = bulk.join(keys, keys.columns, "left_semi").unionByName(rest)
-        alone = bulk.join(keys, keys.columns, "left_anti")
+        keys = rest.select(*self.order.keys)
+        if _outgrown(parts) == parts or not fits_broadcast(keys, version.rows - parts[0].rows):
+            return latest_changes(bulk.unionByName(rest), self.order)
+        # Most keys are in the largest part alone, and their rows need no shuffle.
+        contested = bulk.join(F.broadcast(keys), keys.columns, "left_semi").unionByName(rest)
+        alone = bulk.join(F.broadcast(keys), keys.columns, "left_anti")
         return alone.unionByName(latest_changes(contested, self.order))
 
-    def _has_few_keys(self, parts: Sequence[Part]) -> bool:
-        schema, keys = self.table.current().schema(), self.order.keys
-        whole = all(isinstance(schema[key].dataType, IntegralType) for key in keys)
-        return whole and len(keys) * sum(part.rows for part in parts) <= MAX_BROADCAST_VALUES
+    def _stored(self, version: Version, wanted: DataFrame, on: list[str], how: str) -> DataFrame:
+        """The stored changes, outdated ones too, joined to ``wanted``."""
+        whole = isinstance(wanted.schema[on[0]].dataType, IntegralType)
+        if whole and version.rows >= self._rewrite_below_rows:
+            return self.table.lookup(wanted, on, how, version)
+        return lookup(self.table.read(version), wanted, on, how)
 
     def _visible(self, state: DataFrame) -> DataFrame:
         return state.where(~self.order.is_delete()).drop(MERGED_IN)

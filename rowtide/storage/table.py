@@ -11,6 +11,7 @@ so readers, cached plans and retried tasks always find what they started with. T
 to rename folders atomically, as HDFS and hierarchical object stores do.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from rowtide.functions.clock import DAY_MS, now_ms
 from rowtide.functions.columns import aligned, casts, quoted
-from rowtide.operators.joins import covering_ranges
+from rowtide.operators.joins import Coverage, counted_lookup
 from rowtide.operators.tally import Measures, Tally
 from rowtide.sources.file_stream import file_stream
 from rowtide.storage.files import Folder
@@ -29,6 +30,7 @@ from rowtide.storage.versions import REWRITE, Batch, Commit, Part, Version, vers
 RESET_ALLOWED = "reset.allowed"
 COMPACT_BELOW_ROWS = 50_000_000
 
+_LOG = logging.getLogger(__name__)
 _RECORD = "commit.json"
 _HISTORY = (
     "number int, generation int, operation string, batch bigint, counts map<string,bigint>, "
@@ -149,21 +151,27 @@ class Table:
         rows = self._scan(version, version.parts if parts is None else parts)
         return rows.select(version.schema().names)
 
-    def read_near(self, keys: DataFrame, column: str, version: Version | None = None) -> DataFrame:
-        """At least the rows that share a value of the whole-number ``column`` with ``keys``.
+    def lookup(
+        self,
+        wanted: DataFrame,
+        keys: Sequence[str],
+        how: str = "left_semi",
+        version: Version | None = None,
+    ) -> DataFrame:
+        """Join or semi-join the rows to ``wanted``, at a cost that depends mostly on the latter.
 
-        Parts, row groups and pages that lie far from all keys are not read. That works best for
-        the sort column, and for columns that rise along with it.
+        The first key has to be a whole number. Parts, row groups and pages that lie far from its
+        wanted values are not read, which works best if it is the sort column or rises with it.
         """
         version = version or self.current()
-        ranges = covering_ranges(keys, column) if version.parts else []
-
-        def is_near(part: Part) -> bool:
-            bounded = column == self.sort_by and part.low is not None
-            return any(not bounded or part.low <= high and low <= part.high for low, high in ranges)
-
-        within = " OR ".join(f"{quoted(column)} BETWEEN {low} AND {high}" for low, high in ranges)
-        return self.read(version, list(filter(is_near, version.parts))).where(within or "false")
+        coverage = Coverage.of(wanted, keys[0]) if version.parts else Coverage(keys[0], 0, [])
+        near = [
+            part
+            for part in version.parts
+            if keys[0] != self.sort_by or part.low is None or coverage.overlaps(part.low, part.high)
+        ]
+        rows = self.read(version, near).where(coverage.sql)
+        return counted_lookup(rows, wanted, coverage.count, keys, how)
 
     def read_partition(self, value: str) -> DataFrame:
         """The rows with one value of ``partition_by``, read from its folders alone."""
@@ -251,6 +259,7 @@ class Table:
             if tally:
                 measured |= tally.result()
             version = self._publish(staged, commit, measured)
+        _LOG.info("%s: %s %s", self.folder.path, commit.operation, version.counts)
         self._retire(commit.replaced)
         return version
 

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.money import line_value, to_cents
 from rowtide.layers import bronze, silver
-from rowtide.operators.joins import lookup
 from rowtide.session import scratch
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.replica import Replica
@@ -63,9 +62,5 @@ class OrderTotals:
             self._totals.exchange(self.read(), order_totals(self._lines.read(version)), reflects)
             return
         with scratch(changes.select(_ORDER).distinct()) as orders:
-            # A stored row may be outdated, so it only nominates its line for a lookup by id.
-            near = self._lines.stored_near(orders, _ORDER, version)
-            nominated = lookup(near, orders, _ORDER, "left_semi")
-            with scratch(nominated.select("id").distinct()) as ids:
-                lines = lookup(self._lines.joined(ids, "id", version), orders, _ORDER, "left_semi")
-                self._totals.exchange(orders, order_totals(lines), reflects)
+            lines = self._lines.joined(orders, _ORDER, version)
+            self._totals.exchange(orders, order_totals(lines), reflects)

@@ -87,9 +87,9 @@ class PriceHistory:
             return
         self._changes.append(changes, batch)
         with scratch(self._resume_points(changes)) as resume:
-            recent = self._changes.since(resume, "since_ms")
-            hot = hot_keys(recent, "id")
-            with scratch(_turns(_replay(recent, resume), hot)) as turns:
+            replayed = _replay(self._changes.since(resume, "since_ms"), resume)
+            hot = hot_keys(replayed, "id")
+            with scratch(_turns(replayed, hot)) as turns:
                 self._periods.upsert(_periods(turns, hot), batch)
 
     def _resume_points(self, changes: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ class QuickDeletes:
         """Append the pairs that one batch of changes completes."""
         marks = changes.where(F.col("op").isin("c", "d"))
         marks = marks.withColumn("slot", floor_to("source_ts_ms", self._within_ms)).select(*_MARK)
-        stored = self._marks.matching(self._reach(marks).select("id", "slot"))
+        place = ["slot", "id"]
+        stored = self._marks.lookup(self._reach(marks).select(place), place).select(*_MARK)
         both = marks.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
         with cached(both.groupBy(*_MARK).agg(F.bool_and("new").alias("new"))) as known:
             # The marks are stored last: after a stop in between they are new again.

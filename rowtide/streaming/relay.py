@@ -102,7 +102,7 @@ def _start(
         if log.current().includes(batch):
             return
         timed = batch_records.withColumn("enqueued_s", epoch_seconds("enqueued_at"))
-        unseen = log.unseen(timed, _IDENTITY, near=_IDENTITY)
+        unseen = log.unseen(timed, _IDENTITY, near=("enqueued_s", "log_offset"))
         # The log is written last: after a stop in between, the same records are unseen again.
         with cached(topic.routed(topic.decoded(unseen, schema), included)) as fresh:
             deliver(fresh, batch)

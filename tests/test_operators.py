@@ -17,7 +17,7 @@ from rowtide.operators.changes import (
 from rowtide.operators.cooccurrence import pair_counts
 from rowtide.operators.diff import side_by_side
 from rowtide.operators.expectations import Gate, Rule
-from rowtide.operators.joins import covering_ranges
+from rowtide.operators.joins import Coverage
 from tests.support import CHANGE_ORDER, CHANGE_SCHEMA, frame, random_changes, replayed, rows
 
 
@@ -64,8 +64,8 @@ def test_partial_changes_carry_values_forward_but_not_across_a_delete(spark):
 )
 def test_covering_ranges_leave_out_the_widest_gaps(spark, most, expected):
     keys = frame(spark, zip([None, -(2**62), 1, 3, 3, *range(9000, 9101), 2**62]), "key bigint")
-    assert covering_ranges(keys, "key", most) == expected
-    assert covering_ranges(keys.where("key IS NULL"), "key", most) == []
+    assert Coverage.of(keys, "key", most) == Coverage("key", 107, expected)
+    assert Coverage.of(keys.where("key IS NULL"), "key", most) == Coverage("key", 1, [])
 
 
 def _measures() -> dict[str, ordered.Measure]:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from rowtide.layers import timeline
 from rowtide.layers.warehouse import Warehouse
-from rowtide.operators.joins import lookup
+from rowtide.operators import joins
 from rowtide.plans import feed, feed_sql, replica, replica_sql, sales
 from rowtide.sources.archive import Archive
-from tests.support import assert_same_rows, run_sql
+from rowtide.storage.table import Table
+from tests.support import assert_same_rows, frame, rows, run_sql
 
 
 def _plan(result: DataFrame, mode: str = "simple") -> str:
@@ -60,11 +61,25 @@ def test_a_lookup_splits_a_hot_key(spark):
         session.conf.set(name, value)
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 500)
     lines = session.range(40_000, numPartitions=8).withColumn("key", key)
-    joined = lookup(lines, lines.groupBy("key").count(), "key")
+    joined = joins.lookup(lines, lines.groupBy("key").count(), "key")
     assert len(joined.collect()) == 40_000
     assert "skew=true" in _plan(joined)
 
 
+@pytest.mark.parametrize("max_values, join", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_a_table_skips_to_wanted_keys_and_broadcasts_only_few(spark, tmp_path, max_values, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = Table(session, str(tmp_path), "id bigint", sort_by="id")
+    table.append(session.range(1000))
+    with mock.patch.object(joins, "MAX_BROADCAST_VALUES", max_values):
+        found = table.lookup(frame(session, [(1,), (900,), (900,)], "id bigint"), ["id"])
+    plan = _plan(found, "formatted")
+    assert join in plan
+    assert re.search(r"PushedFilters:.*LessThanOrEqual\(id,1\).*GreaterThanOrEqual\(id,900\)", plan)
+    assert rows(found) == [(1,), (900,)]
+
+
 @pytest.mark.parametrize(
     "job, statement",
     [

@@ -146,7 +146,7 @@ def test_a_ledger_finds_unseen_rows_in_the_stretch_that_they_fall_in(spark, tmp_
     memory.append(frame(spark, [(8, None), (9, "a")], SCHEMA))
     offered = frame(spark, [(8, None), (9, "b"), (9, "b"), (10, None)], SCHEMA)
     assert rows(memory.unseen(offered, ["n", "place"], near=["n"])) == [(9, "b"), (10, None)]
-    assert all("_version=2" in name for name in memory.matching(offered.select("n")).inputFiles())
+    assert all("_version=2" in name for name in memory.lookup(offered, ["n"]).inputFiles())
 
 
 def test_a_ledger_compacts_itself(spark, tmp_path):
