@@ -16,7 +16,7 @@ from rowtide.layers.warehouse import LAYERS, TableNames, Warehouse
 from rowtide.session import build_session
 from rowtide.sources import topic
 from rowtide.sources.landing import FORMATS, LandingZone
-from rowtide.streaming.medallion import Medallion
+from rowtide.streaming.medallion import Medallion, topic_log
 
 # The session setting that names the landing folder if the command line does not.
 LANDING_SETTING = "spark.source"
@@ -104,8 +104,9 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _log(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the latest commits of all layers."""
-    log = _warehouse(spark, args).run_log()
+    """Show what the latest batches of every stage read, dropped and changed."""
+    warehouse = _warehouse(spark, args)
+    log = warehouse.run_log(topic=topic_log(warehouse))
     log.orderBy("started_at", ascending=False).show(args.rows, truncate=False)
 
 

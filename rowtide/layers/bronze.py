@@ -93,7 +93,7 @@ def load(table: Table, rows: DataFrame, batch: Batch | None = None) -> Version:
 def backfill(table: Table, zone: LandingZone, **flattening) -> Version:
     """Load a whole landing folder in one commit, leaving out the files that bronze already has.
 
-    The keywords are those of ``bronze_rows``.
+    A file is known by its path within the folder. The keywords are those of ``bronze_rows``.
     """
     loaded = table.read().select("path").distinct()
     if zone.file_format == "json":

@@ -89,13 +89,14 @@ class Warehouse:
         )
         return reduce(DataFrame.union, counts)
 
-    def run_log(self) -> DataFrame:
+    def run_log(self, **other_stages: Table) -> DataFrame:
         """One row per commit of each layer: what it read, dropped and changed, and its duration.
 
         ``dropped_for`` breaks the dropped rows down by rule or fault. Counts that do not apply to
         a layer are null.
         """
-        histories = (t.history().withColumn("layer", F.lit(n)) for n, t in self.tables.items())
+        tables = self.tables | other_stages
+        histories = (table.history().withColumn("layer", F.lit(n)) for n, table in tables.items())
         reasons = F.map_filter("counts", lambda name, n: ~name.isin(*_LOGGED_COUNTS) & (n > 0))
         return reduce(DataFrame.unionByName, histories).select(
             "layer",

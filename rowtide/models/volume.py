@@ -54,7 +54,7 @@ def flag_hours(hours: DataFrame, threshold: float = 5.0) -> DataFrame:
 
     What is normal is the median for the same hour of a weekday or of a weekend day, and a score is
     a distance from it in robust standard deviations. A surge is named after its operation, or is a
-    ``catch_up`` if most of it was held back. Silent hours are judged together, by all the changes
+    ``catch_up`` if most of it was held back. Silent hours are scored together, by all the changes
     that they should have brought, and are an ``outage``.
     """
     names = list(_SURGES)
@@ -69,7 +69,7 @@ def flag_hours(hours: DataFrame, threshold: float = 5.0) -> DataFrame:
         / F.greatest(F.lit(1.0), _MAD_TO_DEVIATION * F.median(F.abs(distance)).over(alike))
         for name, distance in excess.items()
     }
-    judged = usual.withColumns(
+    scored = usual.withColumns(
         {
             **scores,
             "records": sum(map(F.col, names)),
@@ -86,4 +86,4 @@ def flag_hours(hours: DataFrame, threshold: float = 5.0) -> DataFrame:
     for name, label in _SURGES.items():
         anomaly = anomaly.when(F.col(f"{name}_score") == surge, label)
     shown = ("hour_start", *_COUNTED.values(), "records", "expected_records", "score")
-    return judged.withColumn("score", score).select(*shown, anomaly.alias("anomaly"))
+    return scored.withColumn("score", score).select(*shown, anomaly.alias("anomaly"))

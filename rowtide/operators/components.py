@@ -23,17 +23,17 @@ _BATCHES_AT_ONCE = 100
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Map every ``node`` with an edge to another node to the least node of its ``component``."""
     links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = cut_lineage(_contracted(links.where(F.col("high") != F.col("low")).distinct()))
+    links = cut_lineage(_local_stars(links.where(F.col("high") != F.col("low")).distinct()))
     while not _only_stars(links):
         links = cut_lineage(_small_star(_large_star(links)))
     members = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
     return members.distinct().withColumnRenamed("low", "component")
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _local_stars(links: DataFrame) -> DataFrame:
     """Turn the links that happen to share a task into stars, which saves steps over the cluster."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _BATCHES_AT_ONCE):
             table = pa.Table.from_batches(some)
             nodes, ends = np.unique(np.concatenate(table.columns), return_inverse=True)
@@ -45,7 +45,7 @@ def _contracted(links: DataFrame) -> DataFrame:
             leaves = nodes != nodes[root]
             yield pa.record_batch([nodes[leaves], nodes[root][leaves]], schema=table.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(to_stars, links.schema)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

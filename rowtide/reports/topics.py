@@ -18,7 +18,7 @@ HEARTBEAT_INTERVAL_MS = 5000
 
 _OFFSETS_PER_SLICE = 65_536
 _PARTITION = ("topic", "partition_id")
-_JUDGED = ("op", "before", "after", "source.ts_ms")
+_CHANGE = ("op", "before", "after", "source.ts_ms")
 _BROKER_ORDER = ChangeOrder((*_PARTITION, "record_key"), ("log_offset",))
 _STOCK_ORDER = ChangeOrder(("warehouse", "productno"), ("source_ts_ms", "lsn"), "op = 'd'")
 
@@ -31,7 +31,7 @@ def _values_of(records: DataFrame, name: str, schema: StructType) -> DataFrame:
 
 def decode(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> DataFrame:
     """A topic's values as typed, flat changes; ``readable`` tells whether one is a JSON object."""
-    schema = narrowed(ENVELOPE, *_JUDGED, "ts_ms", "source.lsn", "source.txId", "source.snapshot")
+    schema = narrowed(ENVELOPE, *_CHANGE, "ts_ms", "source.lsn", "source.txId", "source.snapshot")
     return _values_of(records, name, schema).select(
         "partition_id",
         "log_offset",
@@ -62,10 +62,10 @@ def dead_letters(records: DataFrame, name: str = topic.ORDER_LINES_TOPIC) -> Dat
         .when(F.col("source.ts_ms").isNull(), "no_time")
         .when(bronze.row_field("id").isNull(), "no_key")
     )
-    judged = _values_of(records, name, narrowed(ENVELOPE, *_JUDGED)).select(
+    checked = _values_of(records, name, narrowed(ENVELOPE, *_CHANGE)).select(
         "partition_id", "log_offset", reason.alias("reason"), "record_key", "record_value"
     )
-    return judged.where(filled("reason"))
+    return checked.where(filled("reason"))
 
 
 def compacted(records: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def stalls(
 
 def stock_levels(records: DataFrame) -> DataFrame:
     """The replica of the stock table, whose key is the pair of warehouse and product."""
-    schema = narrowed(STOCK_ENVELOPE, *_JUDGED, "source.lsn", *topic.ORIGIN_FIELDS)
+    schema = narrowed(STOCK_ENVELOPE, *_CHANGE, "source.lsn", *topic.ORIGIN_FIELDS)
     stock = topic.decoded(topic.possibly_of(records, topic.STOCK_LEVELS), schema)
     stock = stock.where(topic.source_table() == topic.STOCK_LEVELS)
     rows = stock.select("record.*").select(

@@ -1,6 +1,7 @@
 """The Spark session, and working space in the folder that the whole cluster shares."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MIB = 1 << 20
 _DEFAULT_PARTITION_MIB = 64
 _MIN_CORES = 8
+_CHANGING_SETTING = threading.RLock()
 
 # These can only be chosen when a session starts.
 _AT_START = {
@@ -67,6 +69,18 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, str(value))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting for the length of a ``with`` block. A stream started inside keeps it."""
+    with _CHANGING_SETTING:
+        previous = spark.conf.get(name)
+        spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(name, previous)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

@@ -19,7 +19,7 @@ def list_files(
     """Every file below a folder: its relative ``path``, ``modified_at`` and ``size_bytes``.
 
     A task walks a limited number of folders and hands back those it has not reached, which are
-    spread over the cluster for the next pass.
+    spread over the cluster for the next pass. Like Spark's readers, it passes over hidden names.
     """
     root_uri = Folder(spark, folder).uri
     layout = pa.schema(
@@ -40,6 +40,8 @@ def list_files(
             walked += 1
             found = []
             for entry in file_system.get_file_info(selector):
+                if entry.base_name.startswith((".", "_")) and "=" not in entry.base_name:
+                    continue
                 path = entry.path[len(base) + 1 :]
                 if entry.is_file:
                     found.append((path, entry.mtime_ns // 1000, entry.size, False))

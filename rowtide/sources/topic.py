@@ -19,7 +19,9 @@ ORDER_LINES = "public.order_lines"
 STOCK_LEVELS = "public.stock_levels"
 SIGNAL_TABLE = "public.capture_signals"
 
-ROUTES = ("tombstone", "unreadable", "heartbeat", "signal", "included", "excluded")
+# The routes of values that are no JSON object, and of all that are no change of an included table.
+NO_RECORD = ("tombstone", "unreadable")
+NOT_INCLUDED = (*NO_RECORD, "heartbeat", "signal", "excluded")
 
 # As much of a record as routing needs.
 ORIGIN_FIELDS = ("source.schema", "source.table")
@@ -80,8 +82,3 @@ def routed(records: DataFrame, included: Sequence[str], signals: str = SIGNAL_TA
         .otherwise("excluded")
     )
     return records.withColumn("source_table", source_table()).withColumn("route", route)
-
-
-def route_counts() -> dict[str, str]:
-    """Measures that count routed records under the name of each route."""
-    return {route: f"count_if(route = '{route}')" for route in ROUTES}

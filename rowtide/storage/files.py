@@ -33,10 +33,6 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._at(name))
 
-    def size_bytes(self) -> int:
-        """The size of all files below the folder."""
-        return self._fs.getContentSummary(self._at("")).getLength()
-
     def children(self, name: str = "") -> list[str]:
         """The sorted names directly inside a subfolder."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))

@@ -20,6 +20,7 @@ MAX_PARTS = 12
 
 # A part is worth rewriting together with at least a quarter as many other rows.
 _SIZE_RATIO = 4
+_AGE = "_age"
 
 
 class Replica:
@@ -159,7 +160,9 @@ class Replica:
 
     def _reduce(self, rows: DataFrame, base: Version, replaced: Sequence[Part]) -> DataFrame:
         """What to store in place of the ``replaced`` parts of ``base``."""
-        return latest_changes(rows, self.order)
+        # Of equal changes the one merged first stays, so that a redelivery is no news.
+        aged = rows.select(*self.columns, (-F.col(MERGED_IN)).alias(_AGE), MERGED_IN)
+        return latest_changes(aged, self.order).drop(_AGE)
 
     def _fold(self, base: Version, parts: Sequence[Part]) -> Version:
         if len(parts) < 2:

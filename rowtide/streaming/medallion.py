@@ -74,6 +74,11 @@ def start_silver(
     return runner.start(changes, replica.table.checkpoint(source_name), merge, interval)
 
 
+def topic_log(warehouse: Warehouse) -> Ledger:
+    """The log of the topic records that a warehouse's flow has taken, and of their routes."""
+    return relay.topic_log(warehouse.spark, f"{warehouse.root}/topic_log")
+
+
 @dataclass(frozen=True)
 class Medallion:
     """The whole flow. All progress is stored with the tables, so any new instance resumes it.
@@ -132,17 +137,13 @@ class Medallion:
                 self.warehouse.tables[layer].reset()
                 start(None).awaitTermination()
 
-    def topic_log(self) -> Ledger:
-        """The log of the topic records taken so far and of the route that each took."""
-        return relay.topic_log(self.warehouse.spark, f"{self.warehouse.root}/topic_log")
-
     def _stages(self) -> list[Callable[[str | None], StreamingQuery]]:
         stages = [self._start_bronze, self._start_silver_and_gold]
         return stages if self.topic is None else [self._start_landing, *stages]
 
     def _start_landing(self, interval: str | None) -> StreamingQuery:
         return relay.start_landing(
-            self.topic, self.zone, self.topic_log(), self.source_table, interval
+            self.topic, self.zone, topic_log(self.warehouse), self.source_table, interval
         )
 
     def _start_bronze(self, interval: str | None) -> StreamingQuery:

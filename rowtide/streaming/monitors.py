@@ -12,10 +12,14 @@ from rowtide.functions.clock import HOUR_MS, floor_to, utc_day, utc_time
 from rowtide.functions.columns import filled
 from rowtide.layers import bronze, quality
 from rowtide.schemas import OPERATIONS
+from rowtide.session import setting
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
+# Every partition saves a state file per batch, and tasks send only their partial counts to them.
+_STATE_PARTITIONS = 2
+
 
 def _start_upserting(
     totals: DataFrame, target: KeyedTable, interval: str | None, keep: Column | bool = True
@@ -29,7 +33,9 @@ def _start_upserting(
         else:
             target.upsert(changed, batch, keep)
 
-    return runner.start(totals, target.table.checkpoint("counts"), upsert, interval, "update")
+    checkpoint = target.table.checkpoint("counts")
+    with setting(totals.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return runner.start(totals, checkpoint, upsert, interval, "update")
 
 
 class HourlyChanges:

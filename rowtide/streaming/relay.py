@@ -50,7 +50,6 @@ def start_landing(
 
     Each record gains its partition, its enqueue time and the time at which it was processed.
     """
-    lands = F.col("route") == "included" if source_table else F.col("record").isNotNull()
     added = {
         "EventProcessedUtcTime": iso_text(utc_time(F.unix_millis(F.current_timestamp()))),
         "PartitionId": F.col("partition_id"),
@@ -58,8 +57,7 @@ def start_landing(
     }
     typed = zone.file_format == "parquet"
 
-    def land(fresh: DataFrame, batch: Batch) -> None:
-        landed = fresh.where(lands)
+    def land(landed: DataFrame, batch: Batch) -> None:
         if typed:
             rows = landed.select("record.*", "partition_id", "enqueued_at").withColumns(added)
             writer = rows.drop("partition_id", "enqueued_at").write.format("parquet")
@@ -69,7 +67,10 @@ def start_landing(
         _write_once(Folder(log.spark, zone.folder), batch, writer.save)
 
     schema = ENVELOPE if typed else topic.ORIGIN
-    return _start(records, schema, log, [source_table or topic.ORDER_LINES], land, interval)
+    included, left_out = [source_table], topic.NOT_INCLUDED
+    if source_table is None:
+        included, left_out = [topic.ORDER_LINES], topic.NO_RECORD
+    return _start(records, schema, log, included, left_out, land, interval)
 
 
 def start_routing(
@@ -81,13 +82,12 @@ def start_routing(
 ) -> StreamingQuery:
     """Write the records of each included source table to ``<folder>/<source table>``."""
 
-    def split(fresh: DataFrame, batch: Batch) -> None:
+    def split(changes: DataFrame, batch: Batch) -> None:
         for table in included:
-            rows = fresh.where((F.col("route") == "included") & (F.col("source_table") == table))
-            writer = rows.select(TOPIC_RECORD.names).write
+            writer = changes.where(F.col("source_table") == table).select(TOPIC_RECORD.names).write
             _write_once(Folder(log.spark, f"{folder}/{table}"), batch, writer.parquet)
 
-    return _start(records, topic.ORIGIN, log, included, split, interval)
+    return _start(records, topic.ORIGIN, log, included, topic.NOT_INCLUDED, split, interval)
 
 
 def _start(
@@ -95,9 +95,14 @@ def _start(
     schema: StructType,
     log: Ledger,
     included: Sequence[str],
+    left_out: Sequence[str],
     deliver: Callable[[DataFrame, Batch], None],
     interval: str | None,
 ) -> StreamingQuery:
+    """Log every new record, and ``deliver`` it unless its route is to be ``left_out``."""
+    by_route = {route: f"count_if(route = '{route}')" for route in left_out}
+    measures = {"read": "count(*)", "dropped": " + ".join(by_route.values()), **by_route}
+
     def take(batch_records: DataFrame, batch: Batch) -> None:
         if log.current().includes(batch):
             return
@@ -105,8 +110,8 @@ def _start(
         unseen = log.unseen(timed, _IDENTITY, near=("enqueued_s", "log_offset"))
         # The log is written last: after a stop in between, the same records are unseen again.
         with cached(topic.routed(topic.decoded(unseen, schema), included)) as fresh:
-            deliver(fresh, batch)
-            log.append(fresh, batch, measures=topic.route_counts())
+            deliver(fresh.where(~F.col("route").isin(*left_out)), batch)
+            log.append(fresh, batch, measures=measures)
 
     return runner.start(records, log.checkpoint("topic"), take, interval)
 
@@ -128,8 +133,9 @@ def _json_line(added: dict[str, Column]) -> Column:
     may_clash = any_of(value.contains(f'"{name}"') for name in added)
     value = F.coalesce(F.when(may_clash, others), value)
     # Valid JSON has line breaks and tabs only between its tokens.
-    value = F.trim(F.regexp_replace(value, r"[\r\n\t]", " "))
-    own_fields = F.ltrim(F.substr(value, F.lit(2)))
+    for blank in "\r\n\t":
+        value = F.replace(value, F.lit(blank), F.lit(" "))
+    own_fields = F.substr(F.trim(value), F.lit(2))
     new = F.to_json(F.struct(*(column.alias(name) for name, column in added.items())))
-    separator = F.when(own_fields == "}", "").otherwise(",")
+    separator = F.when(F.ltrim(own_fields) == "}", "").otherwise(",")
     return F.concat(F.left(new, F.length(new) - 1), separator, own_fields)

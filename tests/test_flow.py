@@ -1,5 +1,6 @@
 """The flow from landing files to gold, on a handful of made-up order lines."""
 
+import json
 import shutil
 import time
 from datetime import datetime
@@ -9,11 +10,13 @@ import pytest
 
 from rowtide.layers import bronze, silver
 from rowtide.layers.warehouse import TableNames, Warehouse
+from rowtide.schemas import TOPIC_RECORD
+from rowtide.sources.file_stream import file_stream
 from rowtide.sources.landing import LandingZone
 from rowtide.storage import catalog
 from rowtide.storage.table import ResetRefusedError
-from rowtide.streaming.medallion import Medallion
-from tests.support import change, envelopes, land, rows
+from rowtide.streaming.medallion import Medallion, topic_log
+from tests.support import change, envelopes, frame, land, rows
 
 FIRST_FILE = (
     change("r", 1, 0),
@@ -94,6 +97,21 @@ def test_the_continuous_flow_keeps_the_catalogs_views_current(spark, new_flow, l
     assert rows(spark.table("live_shop.lines"), "id", "country")[0] == ("1", "Lemuria")
 
 
+def test_the_log_of_a_flow_from_the_topic_tells_what_did_not_land(spark, tmp_path):
+    other_table = change("d", 1, 9) | {"source": {"schema": "audit", "table": "order_lines"}}
+    values = (*map(json.dumps, (*FIRST_FILE, other_table, {"ts_ms": 1})), None, '{"op":')
+    consumed = [("lines", 0, n, datetime(2024, 3, 1), None, text) for n, text in enumerate(values)]
+    frame(spark, consumed * 2, TOPIC_RECORD).write.parquet(str(tmp_path / "topic"))
+    records = file_stream(spark, TOPIC_RECORD).parquet(str(tmp_path / "topic"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    Medallion(LandingZone(str(tmp_path / "landing")), warehouse, records).run()
+    assert rows(warehouse.gold.read()) == FIRST_GOLD
+    log = warehouse.run_log(topic=topic_log(warehouse)).where("layer = 'topic'")
+    assert rows(log, "rows_read", "rows_dropped", "dropped_for") == [
+        (8, 4, '{"tombstone":1,"unreadable":1,"heartbeat":1,"excluded":1}')
+    ]
+
+
 def test_the_after_only_flow_loses_deletes(new_flow, landing):
     land(landing, "second.json", *SECOND_FILE)
     flow = new_flow(after_only=True)

@@ -1,4 +1,4 @@
-"""The models, judged on held-out data and on made-up cases whose answer is known."""
+"""The models, scored on held-out data and on made-up cases whose answer is known."""
 
 from datetime import date
 

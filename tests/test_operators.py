@@ -126,7 +126,7 @@ def test_magnitude_never_decreases(spark):
 @pytest.mark.parametrize("links_share_tasks", [True, False])
 def test_components_follow_long_chains_stars_and_cycles(spark, monkeypatch, links_share_tasks):
     if not links_share_tasks:
-        monkeypatch.setattr(components, "_contracted", lambda links: links)
+        monkeypatch.setattr(components, "_local_stars", lambda links: links)
     chain = Random(4).sample(range(100, 170), 70)
     groups = [chain, list(range(1, 30)), [50, 51, 52]]
     edges = [*zip(chain, chain[1:]), *((29, n) for n in range(1, 29)), (50, 51), (51, 52), (52, 50)]

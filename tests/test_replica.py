@@ -56,6 +56,14 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path, rewrite_b
     assert rows(replica.tombstones(), "key") == [(2,)]
 
 
+def test_merging_the_same_changes_again_changes_nothing(spark, tmp_path):
+    replica, changes = _replica(spark, tmp_path), random_changes(Random(4), 100)
+    first, again = _merge(replica, changes), _merge(replica, changes)
+    assert (again.counts["upserted"], again.counts["deleted"]) == (0, 0)
+    assert rows(replica.table.read(again)) == rows(replica.table.read(first))
+    assert replica.changes_between(first.number, again).isEmpty()
+
+
 def test_a_row_that_moves_leaves_no_copy_in_its_old_partition(spark, tmp_path):
     replica = _replica(spark, tmp_path)
     _merge(replica, [(1, 1, "u", "north")])

@@ -23,6 +23,8 @@ def test_listing_finds_empty_files_in_nested_folders(spark, tmp_path):
     expected = [(f"{a}/{b}/c.json", 3 * b) for a in "xy" for b in range(2)]
     for name, size in expected:
         land(tmp_path, name, *[{}] * (size // 3))
+    for hidden in ("x/.c.json.crc", "_uploading/c.json"):
+        land(tmp_path, hidden, {})
     listed = list_files(spark, str(tmp_path), folders_per_task=2)
     assert rows(listed, "path", "size_bytes") == expected
 
