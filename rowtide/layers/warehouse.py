@@ -116,5 +116,5 @@ class Warehouse:
         )
         version = self.silver.table.current()
         rows = silver.as_declared(self.silver.read(version))
-        export.replace(rows, Batch("silver", version.number))
+        export.replace(rows, Batch("silver", version.number), grouped=len(version.parts) == 1)
         return export

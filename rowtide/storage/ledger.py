@@ -20,9 +20,9 @@ class Ledger(Table):
     in Parquet. If it is sorted by a time, each batch reads only the stretch that its rows fall in.
     """
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **counting) -> Version:
+    def append(self, rows: DataFrame, batch: Batch | None = None, **writing) -> Version:
         """Add rows, and compact whenever enough small batches have gathered."""
-        super().append(rows, batch, **counting)
+        super().append(rows, batch, **writing)
         return self.compact(min_parts=MAX_SMALL_PARTS)
 
     def since(self, rows: DataFrame, start: str) -> DataFrame:

@@ -114,7 +114,12 @@ class Replica:
         keys, is_old = list(self.order.keys), F.col(MERGED_IN) <= earlier
         recent = [part for part in version.parts if part.number > earlier]
         merged = self.table.read(version, recent).where(~is_old)
-        before = self._stored(self.table.version(earlier), merged.select(keys), keys, "left_semi")
+        past = self.table.version(earlier)
+        before = self._stored(past, merged.select(keys), keys, "left_semi")
+        if len(past.parts) == len(version.parts) == 1:
+            # Both versions hold each key once, so every merged change has already won.
+            came, went = self._visible(merged), self._visible(before)
+            return came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)))
         winners = last_and_last_where(merged.unionByName(before), self.order, is_old)
         sides = F.stack(F.lit(2), F.lit(1), "last", F.lit(-1), "last_where").alias("sign", "side")
         signed = winners.where(F.col("last")[MERGED_IN] > earlier).select(*keys, sides)
@@ -131,7 +136,8 @@ class Replica:
         time = F.col(self.order.sequence_by[0])
         newest = self.table.read(base).agg(F.max(time)).scalar()
         expired = self.order.is_delete() & (time < newest - retention)
-        return self.table.replace(self._state(base).where(expired.eqNullSafe(False)), base=base)
+        kept = self._state(base).where(expired.eqNullSafe(False))
+        return self.table.replace(kept, base=base, grouped=len(base.parts) == 1)
 
     def _state(self, version: Version | None) -> DataFrame:
         """The last stored change of each key."""

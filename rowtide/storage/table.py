@@ -65,8 +65,7 @@ class Table:
     whole-number column that orders each file. Rewritten folders that this object wrote itself are
     removed ``retention_ms`` after they were superseded.
 
-    The writing methods store counts with the commit: the ``measures``, which are aggregates over
-    the written rows, and the result of a ``tally`` that was taken further upstream.
+    The further keywords of ``append`` and ``replace`` are those of ``commit``.
     """
 
     def __init__(
@@ -192,17 +191,17 @@ class Table:
         base = self.current()
         return base if base.number else self.commit(Commit("create", base))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **counting) -> Version:
+    def append(self, rows: DataFrame, batch: Batch | None = None, **writing) -> Version:
         """Add rows. A batch that is already in the table changes nothing."""
-        return self.commit(Commit("append", self.current(), batch=batch), rows, **counting)
+        return self.commit(Commit("append", self.current(), batch=batch), rows, **writing)
 
     def replace(
-        self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None, **counting
+        self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None, **writing
     ) -> Version:
         """Swap all rows at once. Pass ``base`` if they were derived from that version."""
         base = base or self.current()
         swap = Commit("replace", base, base.parts, batch, sets={"replaced_in": base.number + 1})
-        return self.commit(swap, rows, **counting)
+        return self.commit(swap, rows, **writing)
 
     def compact(self, below_rows: int = COMPACT_BELOW_ROWS, min_parts: int = 2) -> Version:
         """Rewrite the small parts as one if there are enough, while appends and streams go on."""
@@ -247,15 +246,22 @@ class Table:
         rows: DataFrame | None = None,
         measures: Measures | None = None,
         tally: Tally | None = None,
+        grouped: bool = False,
     ) -> Version:
-        """Write a commit's rows and publish them, unless its batch is in the table already."""
+        """Write a commit's rows and publish them, unless its batch is in the table already.
+
+        The commit stores the ``measures`` of the written rows and the result of a ``tally`` taken
+        further upstream. Rows that come straight from a table with the same partitioning are
+        ``grouped`` and need no shuffle.
+        """
         if commit.base.includes(commit.batch):
             return commit.base
         with self.folder.staging() as staged:
             measured = {}
             if rows is not None:
                 target = f"{self.folder.path}/{staged}/_origin={commit.origin}"
-                measured = self._write(rows, commit.base.schema(), target, measures or {})
+                labelled = self._labelled(rows, grouped)
+                measured = self._write(labelled, commit.base.schema(), target, measures or {})
             if tally:
                 measured |= tally.result()
             version = self._publish(staged, commit, measured)
@@ -285,15 +291,17 @@ class Table:
             scans.append(rows if index == len(version.schemas) - 1 else aligned(rows, fields))
         return reduce(DataFrame.unionByName, scans)
 
+    def _labelled(self, rows: DataFrame, grouped: bool) -> DataFrame:
+        """The rows with their folder's label, if any, gathered so that a folder gets few files."""
+        if not self.partition_by:
+            return rows
+        rows = rows.withColumn(self.label_column, partition_label(F.col(self.partition_by)))
+        # Unlike repartition, rebalance splits a partition value that holds most of the rows.
+        return rows if grouped else rows.hint("rebalance", self.label_column)
+
     def _write(self, rows: DataFrame, schema: StructType, folder: str, measures: Measures) -> dict:
         """Write rows in sorted files and return what was measured on the way."""
-        labels = []
-        if self.partition_by:
-            labels = [self.label_column]
-            rows = rows.withColumn(self.label_column, partition_label(F.col(self.partition_by)))
-            # Unlike repartition, rebalance splits a partition value that holds most of the rows.
-            rows = rows.hint("rebalance", self.label_column)
-
+        labels = [self.label_column] if self.partition_by else []
         measures = {**measures, "written": "count(*)"}
         if self.sort_by:
             measures.update(low=f"min({quoted(self.sort_by)})", high=f"max({quoted(self.sort_by)})")

@@ -74,8 +74,9 @@ class EvolvingBronze:
         """Load a JSON landing zone as its files arrive."""
         files = zone.files(self.table.spark, stream=True)
         entries = landing.typed_entries(files, LOADED_ENVELOPE)
+        after = F.from_json("text", "after map<string,variant>")["after"]
         undeclared = F.map_filter(
-            json_values.fields_at(json_values.parse_object("text"), "$.after"),
+            F.when(F.col("record.after").isNotNull(), after),
             lambda name, value: ~name.isin(*ROW_FIELDS) & json_values.is_present(value),
         )
         envelopes = entries.select("record.*", "path", "fault", undeclared.alias(_UNDECLARED))

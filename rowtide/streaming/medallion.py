@@ -45,7 +45,8 @@ def start_cleaning(
 
     def append(rows: DataFrame, batch: Batch) -> None:
         tally = gate.tally(rows)
-        cleaned.append(gate.keep(tally.rows), batch, tally=tally)
+        alike = cleaned.partition_by == source.partition_by
+        cleaned.append(gate.keep(tally.rows), batch, tally=tally, grouped=alike)
 
     return runner.start(source.read_stream(), cleaned.checkpoint("bronze"), append, interval)
 

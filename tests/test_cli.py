@@ -1,5 +1,8 @@
 """The command line, driven as an operator would."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from rowtide import cli
@@ -43,3 +46,10 @@ def test_a_ready_made_job_is_listed_and_stores_its_result(spark, tmp_path, odd_d
     assert "expectation_metrics" in capsys.readouterr().out
     cli.main(["job", "expectation_metrics", odd_dir, "--output", str(tmp_path / "out")], spark)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 8
+
+
+def test_the_documented_jobs_are_those_that_exist():
+    page = (Path(__file__).parent.parent / "docs/jobs.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE))
+    jobs = cli.ready_made_jobs()
+    assert documented == {name: job.__doc__.splitlines()[0] for name, job in jobs.items()}
