@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from rowtide.functions.clock import utc_time
 from rowtide.operators.tally import Tally
 from rowtide.schemas import BRONZE, LOADED_ENVELOPE, ROW_FIELDS, TEXT, WHOLE, commented
+from rowtide.session import cut_lineage
 from rowtide.sources import landing
 from rowtide.sources.landing import LandingZone
 from rowtide.storage.table import Table
@@ -95,12 +96,12 @@ def backfill(table: Table, zone: LandingZone, **flattening) -> Version:
 
     A file is known by its path within the folder. The keywords are those of ``bronze_rows``.
     """
-    loaded = table.read().select("path").distinct()
-    if zone.file_format == "json":
-        new_files = zone.files(table.spark).join(loaded, "path", "left_anti")
-        envelopes = landing.json_envelopes(new_files, LOADED_ENVELOPE)
-    else:
-        envelopes = zone.envelopes(table.spark).join(loaded, "path", "left_anti")
+    new_files = None
+    if table.current().parts:
+        # Only names are compared here, so a rerun shuffles and parses nothing that it has loaded.
+        loaded, listed = table.read().select("path").distinct(), zone.files(table.spark)
+        new_files = cut_lineage(listed.select("path").join(loaded, "path", "left_anti"))
+    envelopes = zone.envelopes(table.spark, schema=LOADED_ENVELOPE, only=new_files)
     return load(table, bronze_rows(envelopes, **flattening))
 
 

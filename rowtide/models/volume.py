@@ -8,6 +8,9 @@ from rowtide.functions.columns import filled
 from rowtide.operators.ordered import following, with_measures
 from rowtide.session import cut_lineage
 
+# A longer silence is no outage: the feed was not running, or a record has a wildly wrong time.
+MAX_OUTAGE_MS = 90 * DAY_MS
+
 _COUNTED = {"c": "inserts", "u": "updates", "d": "deletes"}
 _SURGES = {"deletes": "mass_delete", "updates": "bulk_edit", "inserts": "bulk_load"}
 # The median absolute deviation times this estimates a normal distribution's standard deviation.
@@ -34,7 +37,8 @@ def hourly_volume(envelopes: DataFrame) -> DataFrame:
     spans = with_measures(
         cut_lineage(busy), [], [start], floor_to(start, DAY_MS), next_ms=following(start)
     )
-    until = F.coalesce(F.col("next_ms") - HOUR_MS, start)
+    next_start = F.col("next_ms")
+    until = F.when(next_start - start <= MAX_OUTAGE_MS, next_start - HOUR_MS).otherwise(start)
     hours = spans.withColumn("hour_ms", F.explode(F.sequence(start, until, F.lit(HOUR_MS))))
     silent = F.col("hour_ms") > start
     return hours.select(

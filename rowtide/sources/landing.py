@@ -49,16 +49,25 @@ class LandingZone:
         )
 
     def envelopes(
-        self, spark: SparkSession, stream: bool = False, schema: StructType = ENVELOPE
+        self,
+        spark: SparkSession,
+        stream: bool = False,
+        schema: StructType = ENVELOPE,
+        only: DataFrame | None = None,
     ) -> DataFrame:
         """The typed records, or those of their fields that ``schema`` has, with their ``path``.
 
         JSON adds a ``fault`` column, which is set on a row for each thing that is not a record.
+        ``only`` narrows the files to those in its column ``path``.
         """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, "path", "left_semi")
+
         if self.file_format == "parquet":
             records = self._load(spark, "parquet", schema, stream)
-            return records.withColumn("path", self._relative_path(spark))
-        return json_envelopes(self.files(spark, stream), schema)
+            return wanted(records.withColumn("path", self._relative_path(spark)))
+        return json_envelopes(wanted(self.files(spark, stream)), schema)
 
     def _load(self, spark: SparkSession, file_format: str, schema, stream: bool) -> DataFrame:
         Folder(spark, self.folder).create()

@@ -172,6 +172,15 @@ def test_a_backfill_never_doubles_a_file(spark, tmp_path, landing):
     assert rows(files) == [("a+b 100%/copy.json", 4), ("first.json", 4)]
 
 
+def test_a_parquet_backfill_takes_only_the_new_files(spark, tmp_path):
+    table = bronze.bronze_table(spark, str(tmp_path / "bronze"))
+    zone = LandingZone(str(tmp_path / "landing"), "parquet")
+    for records in (FIRST_FILE, SECOND_FILE[:1], ()):
+        envelopes(spark, *records).write.mode("append").parquet(zone.folder)
+        assert bronze.backfill(table, zone).counts["written"] == len(records)
+    assert table.read().count() == 5
+
+
 def test_a_source_clock_in_local_time_is_converted(spark):
     loaded = bronze.bronze_rows(envelopes(spark, change("c", 1, 0)), clock_zone="Asia/Tokyo")
     assert rows(bronze.as_declared(loaded), "operation_date") == [(datetime(2024, 2, 29, 15),)]

@@ -132,3 +132,10 @@ def test_planted_outages_and_surges_are_the_only_anomalies(spark):
     assert rows(flagged.dropna(subset="anomaly"), "hour_start", "anomaly") == [
         (utc(START_MS + hour * HOUR_MS), anomaly) for hour, anomaly in expected.items()
     ]
+
+
+def test_a_record_with_a_wild_time_adds_only_its_own_hour(spark):
+    arrivals = (iso(START_MS), iso(START_MS + 2 * HOUR_MS), "9999-01-01T00:00:00.0000000Z")
+    records = (change("c", 1, 0) | {"EventEnqueuedUtcTime": arrived} for arrived in arrivals)
+    hours = volume.hourly_volume(envelopes(spark, *records))
+    assert [inserts for _, inserts in rows(hours, "hour_start", "inserts")] == [1, 0, 1, 1]
