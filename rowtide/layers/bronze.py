@@ -1,5 +1,7 @@
 """Bronze: every landed record, flattened to one row and otherwise untouched."""
 
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +12,7 @@ from rowtide.schemas import BRONZE, LOADED_ENVELOPE, ROW_FIELDS, TEXT, WHOLE, co
 from rowtide.session import cut_lineage
 from rowtide.sources import landing
 from rowtide.sources.landing import LandingZone
-from rowtide.storage.table import Table
+from rowtide.storage.table import Table, WriteConflictError
 from rowtide.storage.versions import Batch, Version
 
 # The declared columns, then each record's place in the source's log and in the landing zone.
@@ -87,7 +89,9 @@ def load(table: Table, rows: DataFrame, batch: Batch | None = None) -> Version:
         loaded = table.append(tally.rows.where("fault IS NULL"), batch, tally=tally)
     else:
         loaded = table.append(rows, batch, measures={"read": "count(*)", "dropped": "0"})
-    table.compact(min_parts=MAX_SMALL_LOADS)
+    # If another writer compacts the same loads first, there is nothing left to do.
+    with suppress(WriteConflictError):
+        table.compact(min_parts=MAX_SMALL_LOADS)
     return loaded
 
 

@@ -12,9 +12,6 @@ from rowtide.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_MIB = 1 << 20
-_DEFAULT_PARTITION_MIB = 64
-_MIN_CORES = 8
 _CHANGING_SETTING = threading.RLock()
 
 # These can only be chosen when a session starts.
@@ -27,6 +24,23 @@ _AT_START = {
     # Noting the Python line of every expression costs each micro-batch thousands of JVM calls.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_EVERYWHERE = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A micro-batch is often a few megabytes, and should still use many cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Landing files are small and many. By default Spark reads only 32 per task.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+}
+# One machine means little data, in which a hot key would never reach Spark's usual thresholds.
+_ON_ONE_MACHINE = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+}
 
 
 def build_session(
@@ -46,27 +60,14 @@ def tune(spark: SparkSession) -> None:
 
     Results never depend on them; they only make the jobs faster.
     """
-    cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
-    # Few cores mean little data, in which a hot key would never reach Spark's usual thresholds.
-    # From 64 cores on, the three sizes are Spark's own defaults.
-    partition_bytes = min(cores, _DEFAULT_PARTITION_MIB) * _MIB
-    recommended = {
-        "spark.sql.files.maxPartitionBytes": 2 * partition_bytes,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 4 * partition_bytes,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # A micro-batch is often a few megabytes, and should still use all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": _MIB // 8,
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-        # Landing files are small and many. By default Spark lists each in a task of its own, and
-        # reads only 32 per task.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": 64,
-        "spark.sql.files.openCostInBytes": partition_bytes // 64,
-    }
+    recommended = _EVERYWHERE | (_ON_ONE_MACHINE if _is_local(spark) else {})
     for name, value in recommended.items():
         if spark.conf.get(name, None) is None:
-            spark.conf.set(name, str(value))
+            spark.conf.set(name, value)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
@@ -90,7 +91,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
     return context.getCheckpointDir()

@@ -14,7 +14,7 @@ from rowtide.schemas import TOPIC_RECORD
 from rowtide.sources.file_stream import file_stream
 from rowtide.sources.landing import LandingZone
 from rowtide.storage import catalog
-from rowtide.storage.table import ResetRefusedError
+from rowtide.storage.table import ResetRefusedError, WriteConflictError
 from rowtide.streaming.medallion import Medallion, topic_log
 from tests.support import change, envelopes, frame, land, rows
 
@@ -152,6 +152,13 @@ def test_bronze_compacts_itself_and_silver_is_rebuilt_after_its_loads_are_cleare
     assert rows(flow.warehouse.silver.read()) == expected != []
 
 
+def test_a_load_survives_losing_its_compaction_to_another_writer(spark, tmp_path):
+    table = bronze.bronze_table(spark, str(tmp_path))
+    with mock.patch.object(table, "compact", side_effect=WriteConflictError):
+        loaded = bronze.load(table, bronze.bronze_rows(envelopes(spark, *FIRST_FILE)))
+    assert loaded.rows == len(FIRST_FILE)
+
+
 def test_gold_catches_up_with_several_merges_at_once(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.merge_log(envelopes(spark, *FIRST_FILE))

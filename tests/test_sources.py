@@ -124,3 +124,11 @@ def test_tuning_keeps_what_a_session_has_chosen(spark):
     session.conf.set(setting, "256m")
     tune(session)
     assert session.conf.get(setting) == "256m"
+
+
+def test_tuning_leaves_a_cluster_its_partition_sizes():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value, cluster.sparkContext.master = None, "yarn"
+    tune(cluster)
+    changed = [call.args[0] for call in cluster.conf.set.call_args_list]
+    assert changed and "spark.sql.files.maxPartitionBytes" not in changed
