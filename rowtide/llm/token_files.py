@@ -30,7 +30,7 @@ _TRAILER_BYTES = struct.calcsize(_TRAILER)
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, vocabulary: Vocabulary, shard_ids: int = MAX_IDS // 2
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, shard_ids: int = MAX_IDS
 ) -> None:
     """Encode every text, add the end id, and write the ids to a new folder in order of ``doc_id``.
 

@@ -35,6 +35,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     vocabulary, draw = Vocabulary.load(name, end_id=2), random.Random(1)
     parts = [*"aZs.,'! \n\t\x1c\u00a0\u2003\u0301éΣİ7😀\0", "...", "'re", "<|endoftext|>", "word"]
     texts = [None, "", " ", "a", ".", *("".join(draw.choices(parts, k=30)) for _ in range(500))]
+    letters = [*map(chr, range(0x41, 0x520)), *" " * 300]
+    texts += ["".join(draw.choices(letters, k=200)) for _ in range(100)]
     encoder = Encoder(vocabulary)
     for some in (texts[:3], texts, texts[::-1]):
         ids, bounds = encoder.encode(pa.array(some))
