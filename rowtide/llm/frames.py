@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from rowtide.operators.tally import Tally
 from rowtide.session import cut_lineage, shared_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -32,9 +33,10 @@ def attach(rows: DataFrame, results: DataFrame, how: str = "left", **keys: Colum
     that the rows stay where they are. Beyond that both sides are shuffled, and adaptive execution
     can split a hot key. A result column replaces a row's column of the same name.
     """
-    results = cut_lineage(results)
-    size = sum(_bytes(results[field.name], field.dataType) for field in results.schema)
-    if results.agg(F.zeroifnull(F.sum(size))).first()[0] <= MAX_BROADCAST_BYTES:
+    size = " + ".join(_bytes(field.name, field.dataType) for field in results.schema)
+    tally = Tally(results, {"bytes": f"zeroifnull(sum({size}))"})
+    results = cut_lineage(tally.rows)
+    if tally.result()["bytes"] <= MAX_BROADCAST_BYTES:
         results = F.broadcast(results)
     mark = "_" * (1 + max(name.count("_") for name in rows.columns))
     marked = results.toDF(*(mark + name for name in results.columns))
@@ -43,18 +45,16 @@ def attach(rows: DataFrame, results: DataFrame, how: str = "left", **keys: Colum
     return joined.drop(*added.values(), *(mark + name for name in keys)).withColumnsRenamed(added)
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """About the room that a value takes in one of Spark's rows."""
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for about the room that a value takes in one of Spark's rows."""
+    extra = "0"
     if isinstance(kind, StringType | BinaryType):
-        extra = F.octet_length(value)
+        extra = f"octet_length({value})"
     elif isinstance(kind, StructType):
-        extra = sum(_bytes(value[field.name], field.dataType) for field in kind)
+        extra = " + ".join(_bytes(f"{value}.{field.name}", field.dataType) for field in kind)
     elif isinstance(kind, ArrayType):
-        zero = F.lit(0).cast("long")
-        extra = F.aggregate(value, zero, lambda total, item: total + _bytes(item, kind.elementType))
-    else:
-        extra = F.lit(0)
-    return F.zeroifnull(extra).cast("long") + 8
+        extra = f"aggregate({value}, 0L, (sum, item) -> sum + {_bytes('item', kind.elementType)})"
+    return f"(8L + coalesce({extra}, 0))"
 
 
 def grouped(rows: DataFrame, *keys: str) -> DataFrame:
