@@ -5,8 +5,8 @@ shorten geometrically, the number of edges never grows, and every step is an agg
 so no component is ever gathered in one task.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +16,36 @@ from pyspark.sql import functions as F
 from rowtide.operators.joins import lookup
 from rowtide.session import cut_lineage
 
-# A million links with Spark's usual size of Arrow batches.
-_BATCHES_AT_ONCE = 100
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Map every ``node`` with an edge to another node to the least node of its ``component``."""
-    links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = cut_lineage(_local_stars(links.where(F.col("high") != F.col("low")).distinct()))
-    while not _only_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+    links = stars(cut_lineage(edges.select(a, b).distinct()), a, b)
     members = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
     return members.distinct().withColumnRenamed("low", "component")
 
 
+def stars(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Link each node (``high``) of stored edges to the least of its component (``low``), if other."""
+    links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    links = links.where(F.col("high") != F.col("low"))
+    tasks = max(math.ceil(links.count() / LINKS_PER_TASK), 1)
+    links = cut_lineage(_local_stars(links.coalesce(tasks)))
+    while tasks > 1 and not _only_stars(links):
+        links = cut_lineage(_small_star(_large_star(links)))
+    return links
+
+
 def _local_stars(links: DataFrame) -> DataFrame:
     """Turn the links that happen to share a task into stars, which saves steps over the cluster."""
+    limit = LINKS_PER_TASK
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _BATCHES_AT_ONCE):
+        for first in batches:
+            some = [first]
+            while sum(map(len, some)) < limit and (more := next(batches, None)) is not None:
+                some.append(more)
             table = pa.Table.from_batches(some)
             nodes, ends = np.unique(np.concatenate(table.columns), return_inverse=True)
             ends, root = ends.reshape(2, -1), np.arange(len(nodes))
