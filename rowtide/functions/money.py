@@ -1,20 +1,63 @@
-"""Sales values, summed as decimals.
+"""Sales values: sums of price times quantity.
 
 A sum of doubles depends on the order of its terms, so it would change with the partitioning and
-drift as a stream adds and retracts lines. Decimal sums are exact and become doubles only on output.
+drift as a stream adds and retracts lines. Values are therefore summed as decimals with twelve
+places. The rare value that is too large for that, or not finite, is summed apart as a double.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, LongType
+
+VALUE = DecimalType(38, 12)
+# The sums from which a value can be had while lines come and go. NaN counts as both infinities.
+RUNNING_PARTS = {
+    "exact_value": VALUE,
+    "outsized_value": DoubleType(),
+    "outsized_lines": LongType(),
+    "infinite_gains": LongType(),
+    "infinite_losses": LongType(),
+}
+
+# This leaves room in a decimal for the sum of ten billion such lines.
+_OUTSIZED = 1e16
 
-PRICE = DecimalType(18, 6)
-VALUE = DecimalType(38, 6)
+
+def _product(price: str) -> Column:
+    return F.col(price) * F.col("quantity")
 
 
 def line_value(price: str = "price") -> Column:
-    """A price times ``quantity`` as an exact decimal."""
-    return F.col(price).cast(PRICE) * F.col("quantity").cast(DecimalType(19, 0))
+    """A price times ``quantity`` as a decimal, or 0 if that is outsized.
+
+    It is exact for a price of up to six places. Any other product is rounded to twelve.
+    """
+    millionths = F.rint(F.col(price) * 1e6)
+    ordinary = (millionths / 1e6 == F.col(price)) & (F.abs(price) < 1e9)
+    whole = millionths.cast("bigint").cast("decimal(16,0)") * F.col("quantity").cast("decimal(19,0)")
+    return (
+        F.when(F.abs(_product(price)) >= _OUTSIZED, F.lit(0).cast(VALUE))
+        .when(ordinary, (whole * F.expr("0.000001")).cast(VALUE))
+        .otherwise(_product(price).cast(VALUE))
+    )
+
+
+def outsized_value(price: str = "price") -> Column:
+    """A price times ``quantity`` as a double where ``line_value`` cannot hold it, otherwise 0."""
+    return F.when(F.abs(_product(price)) >= _OUTSIZED, _product(price)).otherwise(0.0)
+
+
+def total_value() -> Column:
+    """The aggregate of price times quantity, as a double."""
+    return F.sum(line_value()).cast("double") + F.sum(outsized_value())
+
+
+def total_cents(where: Column | bool = True) -> Column:
+    """The aggregate of price times quantity over some lines, rounded to cents at the end."""
+    exact, outsized = (F.when(F.lit(where), part) for part in (line_value(), outsized_value()))
+    return to_cents(F.sum(exact)) + F.sum(outsized)
 
 
 def to_cents(value: Column | str) -> Column:
@@ -22,6 +65,32 @@ def to_cents(value: Column | str) -> Column:
     return F.round(value, 2).cast("double")
 
 
+def running_parts(sign: Column) -> list[Column]:
+    """What a line adds to each of the ``RUNNING_PARTS`` or, with ``sign`` -1, takes away."""
+    product = _product("price")
+    outsized = (F.abs(product) >= _OUTSIZED) & (F.abs(product) < math.inf)
+    parts = (
+        F.when(sign > 0, line_value()).otherwise(-line_value()),
+        F.when(outsized, sign * product).otherwise(0),
+        F.when(outsized, sign).otherwise(0),
+        F.when(F.isnan(product) | (product == math.inf), sign).otherwise(0),
+        F.when(F.isnan(product) | (product == -math.inf), sign).otherwise(0),
+    )
+    return [part.cast(kind).alias(name) for part, (name, kind) in zip(parts, RUNNING_PARTS.items())]
+
+
+def settled_outsized_value() -> Column:
+    """The summed ``outsized_value``, rid of any rounding once its last line has gone."""
+    return F.when(F.col("outsized_lines") > 0, F.col("outsized_value")).otherwise(0.0)
+
+
+def running_value() -> Column:
+    """The value, as a double, that the summed ``RUNNING_PARTS`` stand for."""
+    gain = F.when(F.col("infinite_gains") > 0, math.inf).otherwise(0.0)
+    loss = F.when(F.col("infinite_losses") > 0, math.inf).otherwise(0.0)
+    return F.col("exact_value").cast("double") + settled_outsized_value() + gain - loss
+
+
 def checked_sum(name: str) -> Column:
     """Sum a filled whole-number column, failing on overflow even where ANSI mode is off."""
     return F.coalesce(F.try_sum(name), F.raise_error(f"The sum of {name} overflows 64 bits."))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.clock import order_day
 from rowtide.functions.columns import filled
 from rowtide.operators.joins import lookup
-from rowtide.operators.ordered import magnitude, running_sum, total, with_measures
+from rowtide.operators.ordered import running_sum, total, with_overall_measures
 from rowtide.reports.baskets import basket_members, pairs_with_baskets
 from rowtide.session import cut_lineage
 
@@ -77,11 +77,9 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's ``place`` by distinct buyers and its ``share`` of all of them."""
     buyers = F.col("count")
-    ranked = with_measures(
+    ranked = with_overall_measures(
         owned.groupBy("productno").count(),
-        [],
         [-buyers, "productno"],
-        magnitude(-buyers),
         place=running_sum(F.lit(1)),
         everyone=total(buyers),
     )

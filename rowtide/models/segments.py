@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import filled
-from rowtide.functions.money import line_value
+from rowtide.functions.money import total_value
 from rowtide.session import cached, cut_lineage
 
 _MEASURES = ("orders", "units", "spend")
@@ -21,7 +21,7 @@ def customer_measures(lines: DataFrame) -> DataFrame:
     return purchases.groupBy("customerno").agg(
         F.count_distinct("transactionno").alias("orders"),
         F.sum("quantity").alias("units"),
-        F.sum(line_value()).cast("double").alias("spend"),
+        total_value().alias("spend"),
     )
 
 

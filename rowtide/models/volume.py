@@ -8,9 +8,7 @@ from rowtide.functions.columns import filled
 from rowtide.operators.ordered import following, with_measures
 from rowtide.session import cut_lineage
 
-# A longer silence is no outage: the feed was not running, or a record has a wildly wrong time.
-MAX_OUTAGE_MS = 90 * DAY_MS
-
+_WEEK_HOURS = 7 * 24
 _COUNTED = {"c": "inserts", "u": "updates", "d": "deletes"}
 _SURGES = {"deletes": "mass_delete", "updates": "bulk_edit", "inserts": "bulk_load"}
 # The median absolute deviation times this estimates a normal distribution's standard deviation.
@@ -21,7 +19,8 @@ def hourly_volume(envelopes: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that reached the topic in each hour, silent hours included.
 
     ``held_back`` counts those that were committed over an hour before they arrived, and
-    ``silent_since`` names the unbroken silence that an empty hour belongs to.
+    ``silent_since`` names the unbroken silence that an empty hour belongs to. A silence has a
+    row per hour of the week at most, and ``hours`` says how many of its hours each stands for.
     """
     arrived = parse_iso_ms("EventEnqueuedUtcTime")
     busy = (
@@ -37,14 +36,16 @@ def hourly_volume(envelopes: DataFrame) -> DataFrame:
     spans = with_measures(
         cut_lineage(busy), [], [start], floor_to(start, DAY_MS), next_ms=following(start)
     )
-    next_start = F.col("next_ms")
-    until = F.when(next_start - start <= MAX_OUTAGE_MS, next_start - HOUR_MS).otherwise(start)
-    hours = spans.withColumn("hour_ms", F.explode(F.sequence(start, until, F.lit(HOUR_MS))))
-    silent = F.col("hour_ms") > start
+    length = F.expr(f"coalesce((next_ms - busy_ms) DIV {HOUR_MS} - 1, 0)")
+    steps = F.explode(F.sequence(F.lit(0), F.least(length, F.lit(_WEEK_HOURS))))
+    hours = spans.withColumn("step", steps).withColumn("hour_ms", start + F.col("step") * HOUR_MS)
+    silent = F.col("step") > 0
+    weeks = F.floor((length - F.col("step")) / _WEEK_HOURS) + 1
     return hours.select(
         utc_time("hour_ms").alias("hour_start"),
         *(F.when(silent, 0).otherwise(F.col(name)).alias(name) for name in busy.columns[1:]),
         F.when(silent, start).alias("silent_since"),
+        F.when(silent, weeks).otherwise(1).alias("hours"),
     )
 
 
@@ -54,12 +55,12 @@ def _stabilized(count: Column | str) -> Column:
 
 
 def flag_hours(hours: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Give every hour its expected volume, a ``score`` and, above the threshold, an ``anomaly``.
+    """Give each busy hour and each silence its expected volume, a ``score`` and any ``anomaly``.
 
     What is normal is the median for the same hour of a weekday or of a weekend day, and a score is
     a distance from it in robust standard deviations. A surge is named after its operation, or is a
-    ``catch_up`` if most of it was held back. Silent hours are scored together, by all the changes
-    that they should have brought, and are an ``outage``.
+    ``catch_up`` if most of it was held back. A silence of any length is one row, is scored by all
+    the changes that it should have brought, and is an ``outage``.
     """
     names = list(_SURGES)
     slot = {"hour": F.hour("hour_start"), "weekend": F.weekday("hour_start") > 4}
@@ -81,13 +82,18 @@ def flag_hours(hours: DataFrame, threshold: float = 5.0) -> DataFrame:
         }
     )
 
-    silent = filled("silent_since")
-    silence = Window.partitionBy("silent_since", F.when(~silent, F.col("hour_start")))
+    silent, hour_count = filled("silent_since"), F.col("hours")
+    periods = scored.groupBy("silent_since", F.when(~silent, F.col("hour_start"))).agg(
+        F.min("hour_start").alias("hour_start"),
+        F.timestamp_add("HOUR", F.sum(hour_count), F.min("hour_start")).alias("period_end"),
+        F.sum(hour_count * F.col("expected_records")).alias("expected_records"),
+        *(F.max(name).alias(name) for name in (*names, *scores, "records", "held_back")),
+    )
     surge = F.greatest(*scores)
-    score = F.when(silent, F.sqrt(F.sum("expected_records").over(silence))).otherwise(surge)
+    score = F.when(silent, F.sqrt("expected_records")).otherwise(surge)
     anomaly = F.when(F.col("score") < threshold, None).when(silent, "outage")
     anomaly = anomaly.when(2 * F.col("held_back") > F.col("records"), "catch_up")
     for name, label in _SURGES.items():
         anomaly = anomaly.when(F.col(f"{name}_score") == surge, label)
-    shown = ("hour_start", *_COUNTED.values(), "records", "expected_records", "score")
-    return scored.withColumn("score", score).select(*shown, anomaly.alias("anomaly"))
+    shown = ("hour_start", "period_end", *_COUNTED.values(), "records", "expected_records", "score")
+    return periods.withColumn("score", score).select(*shown, anomaly.alias("anomaly"))

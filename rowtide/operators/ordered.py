@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import as_column, filled
+from rowtide.session import cut_lineage
 
 HOT_KEY_ROWS = 10_000
 
@@ -118,6 +119,21 @@ def with_measures(
     return sliced.join(slices, group).select(*rows.columns, *results)
 
 
+def with_overall_measures(
+    rows: DataFrame, order: Sequence[Column | str], **measures: Measure
+) -> DataFrame:
+    """``with_measures`` along all rows. The slices are even, however many rows share a value."""
+    measured = with_measures(even_slices(rows, order), [], order, F.col("range"), **measures)
+    return measured.drop("range")
+
+
+def even_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Store the rows with the number of their ``range``, one of Spark's ranges of the order."""
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartitionByRange(ranges, *order)
+    return cut_lineage(dealt.withColumn("range", F.spark_partition_id()))
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The values of a filled key that are too frequent for one task.
 

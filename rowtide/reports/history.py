@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.clock import utc_day, utc_time
 from rowtide.functions.columns import any_of
-from rowtide.functions.money import line_value
+from rowtide.functions.money import RUNNING_PARTS, running_parts, running_value
 from rowtide.layers import bronze, silver
 from rowtide.layers.silver import ORDER
 from rowtide.layers.timeline import along_timeline, hot_ids
@@ -142,27 +142,22 @@ def daily_product_totals(envelopes: DataFrame) -> DataFrame:
         .agg(F.max(ORDER.ranked(silver.CHANGE.names)).alias("last"))
         .select("id", "day", "last.*")
     )
-    sale = F.struct("productno", "quantity", F.round(line_value(), 2).alias("value"))
+    sale = F.struct("productno", "quantity", "price")
     states = closing.select("id", "day", F.when(~F.col(DELETED), sale).alias("new"))
     states = states.withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy("day")))
     sides = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("sale", "sign")
     sign = F.col("sign")
-    differences = (
-        states.select("day", sides)
-        .where(F.col("sale").isNotNull())
-        .groupBy("sale.productno", "day")
-        .agg(
-            F.sum(sign).alias("lines"),
-            F.sum(sign * F.col("sale.quantity")).alias("quantity"),
-            F.sum(sign * F.col("sale.value")).alias("value"),
-        )
-        .where(any_of(F.col(name) != 0 for name in ("lines", "quantity", "value")))
-    )
-    calendar = Window.partitionBy("productno").orderBy("day")
-    return differences.select(
+    steps = states.select("day", sides).where(F.col("sale").isNotNull())
+    steps = steps.select("day", "sign", "sale.*").select(
         "productno",
         "day",
-        F.sum("lines").over(calendar).alias("line_count"),
-        F.sum("quantity").over(calendar).alias("total_quantity_sold"),
-        F.sum("value").over(calendar).cast("double").alias("total_sales_value"),
+        sign.alias("line_count"),
+        (sign * F.col("quantity")).alias("total_quantity_sold"),
+        *running_parts(sign),
     )
+    steps, sums = steps.withColumn("exact_value", F.round("exact_value", 2)), steps.columns[2:]
+    differences = steps.groupBy("productno", "day").agg(*(F.sum(n).alias(n) for n in sums))
+    differences = differences.where(any_of(F.col(name) != 0 for name in sums))
+    calendar = Window.partitionBy("productno").orderBy("day")
+    totals = differences.withColumns({name: F.sum(name).over(calendar) for name in sums})
+    return totals.withColumn("total_sales_value", running_value()).drop(*RUNNING_PARTS)

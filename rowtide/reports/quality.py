@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from rowtide.functions.clock import utc_time
-from rowtide.functions.money import line_value, to_cents
+from rowtide.functions.money import line_value, outsized_value, to_cents, total_cents
 from rowtide.layers import bronze, silver
 from rowtide.layers.quality import FIELD_RULES, VALID_CHANGE
 from rowtide.layers.silver import ORDER
@@ -71,7 +71,7 @@ def lost_delete_impact(envelopes: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("ghost_rows"),
             F.sum("quantity").alias("excess_quantity"),
-            to_cents(F.sum(line_value())).alias("excess_value"),
+            total_cents().alias("excess_value"),
         )
     )
 
@@ -89,7 +89,8 @@ def price_outliers(lines: DataFrame, factor: int = 10) -> DataFrame:
         F.max_by(price, F.struct("count", -price)).alias("usual_price")
     )
     far_off = (price >= factor * usual) | (factor * price <= usual)
-    excess = to_cents(line_value() - line_value("usual_price")).alias("excess_value")
+    excess = to_cents(line_value() - line_value("usual_price"))
+    excess = (excess + outsized_value() - outsized_value("usual_price")).alias("excess_value")
     outliers = lookup(lines, products, "productno").where(far_off)
     return outliers.select(*lines.columns, usual, excess)
 

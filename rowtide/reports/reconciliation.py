@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.clock import epoch_ms
 from rowtide.functions.columns import filled
-from rowtide.functions.money import line_value, to_cents
+from rowtide.functions.money import total_cents
 from rowtide.layers import quality, silver
 from rowtide.operators.changes import DELETED, last_and_last_where
 from rowtide.operators.diff import side_by_side
@@ -62,12 +62,15 @@ def restatements(envelopes: DataFrame, cut_off_day: str) -> DataFrame:
 
 
 def _totals_by_side(lines: DataFrame, left: str, right: str) -> DataFrame:
-    def total(side: str, value: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("side") == side, value)))
+    def quantity(side: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("side") == side, F.col("quantity"))))
+
+    def value(side: str) -> Column:
+        return F.zeroifnull(total_cents(F.col("side") == side))
 
     totals = lines.groupBy("productno").agg(
-        *(total(side, F.col("quantity")).alias(f"{side}_quantity") for side in (left, right)),
-        *(to_cents(total(side, line_value())).alias(f"{side}_value") for side in (left, right)),
+        *(quantity(side).alias(f"{side}_quantity") for side in (left, right)),
+        *(value(side).alias(f"{side}_value") for side in (left, right)),
     )
     same_quantity = F.col(f"{left}_quantity") == F.col(f"{right}_quantity")
     same_value = F.col(f"{left}_value") == F.col(f"{right}_value")

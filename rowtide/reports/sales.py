@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.clock import order_day
 from rowtide.functions.columns import filled
-from rowtide.functions.money import line_value, to_cents
+from rowtide.functions.money import line_value, outsized_value, to_cents, total_cents
 from rowtide.operators.joins import lookup
-from rowtide.operators.ordered import magnitude, running_sum, total, with_measures
+from rowtide.operators.ordered import running_sum, total, with_overall_measures
 from rowtide.session import cut_lineage
 
 
@@ -19,6 +19,7 @@ def country_month_rollup(lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("quantity"),
         F.sum(line_value()).alias("value"),
+        F.sum(outsized_value()).alias("outsized"),
     )
     level = F.lit(["month", "country", "total"])[F.grouping("country") + F.grouping("month")]
     rolled = orders.rollup("country", "month").agg(
@@ -26,7 +27,7 @@ def country_month_rollup(lines: DataFrame) -> DataFrame:
         F.sum("line_count").alias("line_count"),
         F.count_distinct("transactionno").alias("orders"),
         F.sum("quantity").alias("total_quantity_sold"),
-        to_cents(F.sum("value")).alias("total_sales_value"),
+        (to_cents(F.sum("value")) + F.sum("outsized")).alias("total_sales_value"),
     )
     # A rollup of nothing has no rows, but the report always has its total.
     keys = ["level", "country", "month"]
@@ -40,7 +41,7 @@ def top_products_by_country(lines: DataFrame, count: int = 10) -> DataFrame:
     products = lines.groupBy("country", "productno").agg(
         F.max_by("productname", "id").alias("productname"),
         F.sum("quantity").alias("total_quantity_sold"),
-        to_cents(F.sum(line_value())).alias("total_sales_value"),
+        total_cents().alias("total_sales_value"),
     )
     # Spark applies this limit in every task before the shuffle, so a large country is no burden.
     by_value = Window.partitionBy("country").orderBy(F.desc("total_sales_value"), "productno")
@@ -50,27 +51,34 @@ def top_products_by_country(lines: DataFrame, count: int = 10) -> DataFrame:
 
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank the products of positive value, and class each by the share of those above it."""
-    value = F.col("value")
-    products = lines.groupBy("productno").agg(F.round(F.sum(line_value()), 2).alias("value"))
-    ranked = with_measures(
-        cut_lineage(products.where(value > 0)),
-        [],
+    cents, outsized, value = F.col("cents"), F.col("outsized"), F.col("total_sales_value")
+    products = lines.groupBy("productno").agg(
+        F.round(F.sum(line_value()), 2).alias("cents"),
+        F.sum(outsized_value()).alias("outsized"),
+        total_cents().alias("total_sales_value"),
+    )
+    ranked = with_overall_measures(
+        products.where((value > 0) & ~F.isnan(value)),
         [-value, "productno"],
-        magnitude(-value),
         rank=running_sum(F.lit(1)),
-        reached=running_sum(value),
-        overall=total(value),
+        reached=running_sum(cents),
+        overall=total(cents),
+        outsized_reached=running_sum(outsized),
+        outsized_overall=total(outsized),
     )
+    reached, overall = (F.col(name) + F.col(f"outsized_{name}") for name in ("reached", "overall"))
 
     def starts_under(percent: int) -> Column:
-        return 100 * (F.col("reached") - value) < percent * F.col("overall")
+        exact = 100 * (F.col("reached") - cents) - percent * F.col("overall")
+        rest = 100 * (F.col("outsized_reached") - outsized) - percent * F.col("outsized_overall")
+        return exact + rest < 0
 
     abc_class = F.when(starts_under(a_percent), "A").when(starts_under(b_percent), "B")
     return ranked.select(
         "productno",
-        value.cast("double").alias("total_sales_value"),
+        value,
         "rank",
-        (F.col("reached").cast("double") / F.col("overall")).alias("cumulative_share"),
+        (reached / overall).alias("cumulative_share"),
         abc_class.otherwise("C").alias("abc_class"),
     )
 
@@ -81,9 +89,7 @@ def product_daily_trend(lines: DataFrame) -> DataFrame:
         lines.withColumn("day", order_day())
         .where(filled("day"))
         .groupBy("productno", "day")
-        .agg(
-            F.sum("quantity").alias("quantity"), to_cents(F.sum(line_value())).alias("sales_value")
-        )
+        .agg(F.sum("quantity").alias("quantity"), total_cents().alias("sales_value"))
     )
     # One row per product and day is left, so the calendar bounds these windows.
     calendar = Window.partitionBy("productno").orderBy(F.unix_date("day"))
@@ -102,16 +108,14 @@ def customer_value(lines: DataFrame) -> DataFrame:
         .groupBy(F.col("customerno").cast("string").alias("customerno"))
         .agg(
             F.count_distinct("transactionno").alias("orders"),
-            to_cents(F.sum(line_value())).alias("net_value"),
+            total_cents().alias("net_value"),
             F.min(order_day()).alias("first_order"),
             F.max(order_day()).alias("last_order"),
         )
     )
-    values = with_measures(
+    values = with_overall_measures(
         customers.groupBy("net_value").count(),
-        [],
         ["net_value"],
-        magnitude("net_value"),
         reached=running_sum("count"),
         everyone=total("count"),
     )

@@ -127,15 +127,22 @@ def test_planted_outages_and_surges_are_the_only_anomalies(spark):
         arrived = iso(START_MS + HOUR_MS * (outage.stop if hour in outage else hour) + 5000)
         records += [change(op, 1, 3600 * hour) | {"EventEnqueuedUtcTime": arrived} for op in ops]
     flagged = volume.flag_hours(volume.hourly_volume(envelopes(spark, *records)))
-    expected = dict.fromkeys(outage, "outage")
-    expected |= {outage.stop: "catch_up", mass_delete: "mass_delete", bulk_edit: "bulk_edit"}
-    assert rows(flagged.dropna(subset="anomaly"), "hour_start", "anomaly") == [
-        (utc(START_MS + hour * HOUR_MS), anomaly) for hour, anomaly in expected.items()
+    surges = {outage.stop: "catch_up", mass_delete: "mass_delete", bulk_edit: "bulk_edit"}
+    expected = [(outage.start, outage.stop, "outage"), *((h, h + 1, n) for h, n in surges.items())]
+    assert rows(flagged.dropna(subset="anomaly"), "hour_start", "period_end", "anomaly") == [
+        (utc(START_MS + start * HOUR_MS), utc(START_MS + end * HOUR_MS), anomaly)
+        for start, end, anomaly in expected
     ]
 
 
-def test_a_record_with_a_wild_time_adds_only_its_own_hour(spark):
-    arrivals = (iso(START_MS), iso(START_MS + 2 * HOUR_MS), "9999-01-01T00:00:00.0000000Z")
-    records = (change("c", 1, 0) | {"EventEnqueuedUtcTime": arrived} for arrived in arrivals)
-    hours = volume.hourly_volume(envelopes(spark, *records))
-    assert [inserts for _, inserts in rows(hours, "hour_start", "inserts")] == [1, 0, 1, 1]
+@pytest.mark.parametrize("days", [100, 2_000_000])
+def test_a_silence_of_any_length_is_one_flagged_row(spark, days):
+    busy = [*range(21 * 24), (21 + days) * 24]
+    arrivals = (iso(START_MS + hour * HOUR_MS) for hour in busy)
+    records = ({"op": "c", "EventEnqueuedUtcTime": arrived} for arrived in arrivals)
+    flagged = volume.flag_hours(volume.hourly_volume(envelopes(spark, *records))).collect()
+    assert len(flagged) == len(busy) + 1
+    (silence,) = (row for row in flagged if row.anomaly)
+    assert (silence.anomaly, silence.expected_records) == ("outage", 24 * days)
+    assert silence.hour_start == utc(START_MS + 21 * 24 * HOUR_MS)
+    assert silence.period_end == utc(START_MS + busy[-1] * HOUR_MS)
