@@ -13,9 +13,13 @@ from rowtide import plans
 from rowtide.functions.clock import DAY_MS
 from rowtide.layers import bronze
 from rowtide.layers.warehouse import LAYERS, TableNames, Warehouse
+from rowtide.plans.results import counts_of
 from rowtide.session import build_session
 from rowtide.sources import topic
+from rowtide.sources.file_stream import ANY_AGE
 from rowtide.sources.landing import FORMATS, LandingZone
+from rowtide.storage.buckets import KEYS_PER_BUCKET
+from rowtide.streaming.evolution import schema_changes
 from rowtide.streaming.medallion import Medallion, topic_log
 
 # The session setting that names the landing folder if the command line does not.
@@ -34,31 +38,31 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, TableNames(args.bronze, args.silver, args.gold))
+    names = TableNames(args.bronze, args.silver, args.gold)
+    return Warehouse(spark, args.warehouse, names, args.bucket_width)
 
 
 def _zone(spark: SparkSession, args: argparse.Namespace) -> LandingZone:
     folder = args.landing or spark.conf.get(LANDING_SETTING, None)
     if not folder:
         raise SystemExit(f"Name the landing folder with --landing or in {LANDING_SETTING}.")
-    return LandingZone(folder, args.format, args.files_per_batch)
+    return LandingZone(folder, args.format, args.files_per_batch, args.max_file_age)
 
 
 def _flattening(args: argparse.Namespace) -> dict:
     return {"after_only": args.after_only, "clock_zone": args.clock_zone}
 
 
+def _flow(spark: SparkSession, args: argparse.Namespace, **options) -> Medallion:
+    chosen = ("source_table", "database", "learn_schema", "apply_truncates", "keep_cleaned")
+    options |= _flattening(args) | {name: getattr(args, name) for name in chosen}
+    return Medallion(_zone(spark, args), _warehouse(spark, args), **options)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take what has landed through bronze and silver to gold, once or continuously."""
     broker = dict(option.split("=", 1) for option in args.kafka)
-    flow = Medallion(
-        _zone(spark, args),
-        _warehouse(spark, args),
-        topic=topic.read_broker(spark, broker) if broker else None,
-        source_table=args.source_table,
-        database=args.database,
-        **_flattening(args),
-    )
+    flow = _flow(spark, args, topic=topic.read_broker(spark, broker) if broker else None)
     if args.interval:
         flow.run_continuously(args.interval)
     else:
@@ -67,8 +71,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild layers from the landing folder. Gold is protected and refuses."""
-    flow = Medallion(_zone(spark, args), _warehouse(spark, args), **_flattening(args))
-    flow.full_refresh(*args.layers)
+    _flow(spark, args).full_refresh(*args.layers)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo the records whose enqueue time starts with a prefix. Stop the flow first."""
+    _flow(spark, args).withdraw_load(args.prefix)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase customers, and list the older folders that are left to delete. Stop the flow first."""
+    for folder in _flow(spark, args).erase_customers(args.customers):
+        print(folder)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,17 +96,29 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _warehouse(spark, args).bronze.compact()
 
 
-def _fold(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite silver with each id once, and purge old deletes if asked. Stop the flow first."""
-    replica = _warehouse(spark, args).silver
-    if args.purge_days is None:
-        replica.compact()
-    else:
-        replica.purge_tombstones(args.purge_days * DAY_MS)
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make silver forget the deletes that are older than some days. Stop the flow first."""
+    _warehouse(spark, args).silver.purge_tombstones(args.days * DAY_MS)
+
+
+def _hidden(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the landing files that are not loaded because of their names."""
+    _zone(spark, args).listing(spark).where("hidden").drop("hidden").show(args.rows, truncate=False)
+
+
+def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the columns that bronze has learned or widened."""
+    schema_changes(_warehouse(spark, args).bronze).show(args.rows, truncate=False)
+
+
+def _counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what all commits of any table have counted, such as the rows dropped per rule."""
+    for name, count in counts_of(spark, args.table).items():
+        print(f"{name:30} {count}")
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the data folders that no current version uses."""
+    """List the data folders that neither the current version nor any reader needs."""
     for table in _warehouse(spark, args).tables.values():
         for folder in table.superseded_folders():
             print(folder)
@@ -124,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--warehouse", required=True, help="folder that holds the three layers")
     for layer in LAYERS:
         tables.add_argument(f"--{layer}", default=getattr(TableNames, layer), help="table name")
+    tables.add_argument(
+        "--bucket-width", type=int, default=KEYS_PER_BUCKET, help="ids per bucket of a new silver"
+    )
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--landing", help=f"landing folder; default: the setting {LANDING_SETTING}")
@@ -131,6 +160,14 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--files-per-batch", type=int, help="default: all new files")
     files.add_argument("--after-only", action="store_true", help="ignore old rows; loses deletes")
     files.add_argument("--clock-zone", default="UTC", help="of the source's commit times")
+    files.add_argument("--max-file-age", default=ANY_AGE, help="of the files to watch, such as 30d")
+
+    flow = argparse.ArgumentParser(add_help=False, parents=[tables, files])
+    flow.add_argument("--database", help="catalog database in which to keep the layers current")
+    flow.add_argument("--source-table", default=topic.ORDER_LINES, help="to replicate")
+    flow.add_argument("--learn-schema", action="store_true", help="add columns for new fields")
+    flow.add_argument("--apply-truncates", action="store_true", help="default: drop and count them")
+    flow.add_argument("--keep-cleaned", action="store_true", help="store the valid changes too")
 
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="number of rows to show")
@@ -144,15 +181,18 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    run = command(_run, tables, files)
+    run = command(_run, flow)
     run.add_argument("--interval", help='keep running, with a batch every, say, "30 seconds"')
-    run.add_argument("--database", help="catalog database in which to keep views of the layers")
     run.add_argument("--kafka", action="append", default=[], metavar="OPTION=VALUE")
-    run.add_argument("--source-table", default=topic.ORDER_LINES, help="to take from the topics")
-    command(_refresh, tables, files).add_argument("layers", nargs="+", choices=LAYERS)
+    command(_refresh, flow).add_argument("layers", nargs="+", choices=LAYERS)
+    command(_withdraw, flow).add_argument("prefix", help="such as 2024-04-04")
+    command(_erase, flow).add_argument("customers", type=int, nargs="+")
     command(_backfill, tables, files)
     command(_compact, tables)
-    command(_fold, tables).add_argument("--purge-days", type=int, help="how long to keep deletes")
+    command(_purge, tables).add_argument("days", type=int, help="how long to keep deletes")
+    command(_hidden, files, shown)
+    command(_schema, tables, shown)
+    command(_counts).add_argument("table", help="folder of the table")
     command(_superseded, tables)
     command(_publish, tables).add_argument("database")
     command(_log, tables, shown)

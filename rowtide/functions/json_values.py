@@ -2,6 +2,7 @@
 
 Spark's parsers stop after the first value and ignore whatever follows it. So every text is parsed
 together with a mark that comes after it; finding the mark proves that it was one whole value.
+Where an object repeats a key, the last value counts.
 """
 
 import json
@@ -12,7 +13,15 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from rowtide.functions.columns import as_column
 from rowtide.schemas import TEXT
@@ -29,6 +38,28 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda item: body(item))[0]
 
 
+def _typed(text: Column, schema: StructType) -> Column:
+    """Text that is exactly one JSON object, if all its values fit ``schema``; otherwise null."""
+    marked = F.concat(F.lit('{"values":['), text, F.lit(f'],"mark":"{_MARK}"}}'))
+    layout = StructType().add("values", ArrayType(schema)).add("mark", TEXT).add("bad", TEXT)
+    typed = F.from_json(marked, layout, {**_STRICT, "columnNameOfCorruptRecord": "bad"})
+
+    def only_value(read: Column) -> Column:
+        whole = read["bad"].isNull() & (read["mark"] == _MARK) & (F.size(read["values"]) == 1)
+        return F.when(whole, read["values"][0])
+
+    return _using(typed, only_value)
+
+
+def _with_unique_keys(valid_json: Column) -> Column:
+    """The same JSON with only the last value of each repeated key.
+
+    A variant refuses repeated keys unless a session-wide setting allows them, so the few such texts
+    are rewritten by the JSON library that comes with Spark.
+    """
+    return F.try_reflect(F.lit("com.google.gson.JsonParser"), F.lit("parseString"), valid_json)
+
+
 @cache
 def decode_object(column: str, schema: StructType) -> Column:
     """Text that is exactly one JSON object as a struct of ``schema``; null for any other text.
@@ -38,15 +69,7 @@ def decode_object(column: str, schema: StructType) -> Column:
     the rest are conformed field by field, which is several times slower.
     """
     text = F.col(column)
-    marked = F.concat(F.lit('{"values":['), text, F.lit(f'],"mark":"{_MARK}"}}'))
-    layout = StructType().add("values", ArrayType(schema)).add("mark", TEXT).add("bad", TEXT)
-    typed = F.from_json(marked, layout, {**_STRICT, "columnNameOfCorruptRecord": "bad"})
-
-    def only_value(read: Column) -> Column:
-        whole = read["bad"].isNull() & (read["mark"] == _MARK) & (F.size(read["values"]) == 1)
-        return F.when(whole, read["values"][0])
-
-    fitting = _using(typed, only_value)
+    fitting = _typed(text, schema)
     # The typed reader would take any value for a text field, so those misfits are looked for here.
     if names := "|".join(map(re.escape, dict.fromkeys(_text_fields(schema)))):
         fitting = F.when(~text.rlike(rf'[{{,\s]"(?:{names})"\s*+:\s*+[^"n]'), fitting)
@@ -69,7 +92,9 @@ def parse_object(text: Column | str) -> Column:
     def first(pair: Column) -> Column:
         return F.when(value_at(pair, "$[1]").try_cast("string") == _MARK, value_at(pair, "$[0]"))
 
-    return F.when(text.rlike(r"^\s*\{"), _using(marked, first))
+    is_valid = _typed(text, StructType()).isNotNull()
+    rewritten = F.when(is_valid, F.try_parse_json(_with_unique_keys(text)))
+    return F.when(text.rlike(r"^\s*\{"), F.coalesce(_using(marked, first), rewritten))
 
 
 def array_elements(text: Column | str) -> Column:
@@ -80,16 +105,17 @@ def array_elements(text: Column | str) -> Column:
     text = as_column(text)
     marked = F.concat(F.lit("["), text, F.lit(f',["{_MARK}"]]'))
 
-    def elements(kind: str) -> Column:
-        def first(pair: Column) -> Column:
-            return F.when(F.get(F.get(pair, 1), 0).try_cast("string") == _MARK, F.get(pair, 0))
+    def first(pair: Column) -> Column:
+        return F.when(F.get(F.get(pair, 1), 0) == _MARK, F.get(pair, 0))
 
-        return _using(F.from_json(marked, f"array<array<{kind}>>", _STRICT), first)
+    def exact(texts: Column) -> Column:
+        # Read as a string, a text element loses its quotes and could pass for an object.
+        may_spell_object = text.contains('"{') | text.contains(r'"\u007')
+        values = F.from_json(_with_unique_keys(text), "array<variant>")
+        quoted = F.transform(values, lambda value: F.to_json(value))
+        return F.when(texts.isNotNull() & may_spell_object, quoted).otherwise(texts)
 
-    # Read as strings, a text element loses its quotes and could pass for the object that it spells.
-    may_spell_object = text.contains('"{') | text.contains(r'"\u007')
-    quoted = F.transform(elements("variant"), lambda element: F.to_json(element))
-    texts = F.when(may_spell_object, quoted).otherwise(elements("string"))
+    texts = _using(_using(F.from_json(marked, "array<array<string>>", _STRICT), first), exact)
     return F.transform(texts, lambda element: F.when(element.startswith("{"), element))
 
 
@@ -153,6 +179,8 @@ def json_type(value: Column) -> Column:
 
 def conform(value: Column, declared: DataType) -> Column:
     """A variant in its declared type: numbers written as text convert, other misfits are null."""
+    if isinstance(declared, VariantType):
+        return value
     if isinstance(declared, StructType):
         fields = (
             conform(value_at(value, f"$.{field.name}"), field.dataType).alias(field.name)

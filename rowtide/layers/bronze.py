@@ -1,34 +1,48 @@
 """Bronze: every landed record, flattened to one row and otherwise untouched."""
 
-from contextlib import suppress
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.clock import utc_time
-from rowtide.operators.tally import Tally
+from rowtide.layers.exclusions import Exclusions
+from rowtide.operators.tally import Measures
 from rowtide.schemas import BRONZE, LOADED_ENVELOPE, ROW_FIELDS, TEXT, WHOLE, commented
 from rowtide.session import cut_lineage
 from rowtide.sources import landing
 from rowtide.sources.landing import LandingZone
-from rowtide.storage.table import Table, WriteConflictError
-from rowtide.storage.versions import Batch, Version
+from rowtide.storage.table import Table
+from rowtide.storage.versions import Batch, Commit, Version
 
 # The declared columns, then each record's place in the source's log and in the landing zone.
-STORED = StructType([*BRONZE, *commented(source_ts_ms=WHOLE, lsn=WHOLE, path=TEXT)])
+STORED = StructType(
+    [*BRONZE, *commented(source_ts_ms=WHOLE, lsn=WHOLE, source_table=TEXT, path=TEXT)]
+)
 
 MAX_SMALL_LOADS = 32
 
+_LOG = logging.getLogger(__name__)
 _PROPERTIES = {
     "quality": "bronze",
     "comment": "Every change of an order line as it landed, repeats and faults included",
 }
+_CLEANED_PROPERTIES = {
+    "quality": "silver",
+    "comment": "The landed changes that meet all quality rules, repeats included",
+}
 
 
-def bronze_table(spark: SparkSession, path: str, schema: StructType = STORED) -> Table:
+def bronze_table(spark: SparkSession, path: str, **layout) -> Table:
     """The append-only bronze table at a path, partitioned by country."""
-    return Table(spark, path, schema, partition_by="country", properties=_PROPERTIES)
+    return Table(spark, path, STORED, partition_by="country", properties=_PROPERTIES, **layout)
+
+
+def cleaned_table(spark: SparkSession, path: str, **layout) -> Table:
+    """The private table of the bronze rows that pass the quality gate."""
+    properties = _CLEANED_PROPERTIES
+    return Table(spark, path, STORED, partition_by="country", properties=properties, **layout)
 
 
 def row_field(name: str, after_only: bool = False) -> Column:
@@ -68,7 +82,8 @@ def bronze_rows(
     """
     noted = [name for name in ("path", "fault") if name in envelopes.columns]
     committed = F.to_utc_timestamp(F.timestamp_millis("source.ts_ms"), clock_zone)
-    added = (committed.alias("operation_date"), "EventEnqueuedUtcTime", *noted, *extra)
+    table = F.concat("source.schema", F.lit("."), "source.table").alias("source_table")
+    added = (committed.alias("operation_date"), "EventEnqueuedUtcTime", table, *noted, *extra)
     return with_text_keys(flatten(envelopes, *added, after_only=after_only))
 
 
@@ -78,21 +93,27 @@ def as_declared(rows: DataFrame, *extra: str) -> DataFrame:
     return in_utc.select(*BRONZE.names, *extra)
 
 
-def load(table: Table, rows: DataFrame, batch: Batch | None = None) -> Version:
-    """Append bronze rows, and compact the table whenever enough small loads have gathered.
-
-    Rows that stand for a fault are counted in the commit instead of being stored.
-    """
+def load(
+    table: Table, rows: DataFrame, batch: Batch | None = None, measures: Measures | None = None
+) -> Version:
+    """Append bronze rows. Faults and excluded records are counted in the commit, not stored."""
+    reasons = {"excluded": "excluded"}
     if "fault" in rows.columns:
-        faults = {fault: f"count_if(fault = '{fault}')" for fault in landing.FAULTS}
-        tally = Tally(rows, {"read": "count(*)", "dropped": "count(fault)", **faults})
-        loaded = table.append(tally.rows.where("fault IS NULL"), batch, tally=tally)
-    else:
-        loaded = table.append(rows, batch, measures={"read": "count(*)", "dropped": "0"})
-    # If another writer compacts the same loads first, there is nothing left to do.
-    with suppress(WriteConflictError):
-        table.compact(min_parts=MAX_SMALL_LOADS)
-    return loaded
+        reasons |= {fault: f"fault <=> '{fault}'" for fault in landing.FAULTS}
+    dropped = " OR ".join(reasons.values())
+    counted = {"read": "true", "dropped": dropped, **reasons}
+    measures = {name: f"count_if({when})" for name, when in counted.items()} | dict(measures or {})
+    marked = Exclusions(table).marked(rows)
+    return table.append(marked, batch, measures=measures, keep=f"NOT ({dropped})")
+
+
+def count_hidden_files(table: Table, zone: LandingZone) -> int:
+    """Put on bronze's record how many landing files are not loaded because of their names."""
+    hidden = 0 if zone.escaped else zone.listing(table.spark).where("hidden").count()
+    if hidden:
+        _LOG.warning("%d files in %s have hidden names and are not loaded.", hidden, zone.folder)
+        table.commit(Commit("inspect", table.current(), counts={"hidden_files": hidden}))
+    return hidden
 
 
 def backfill(table: Table, zone: LandingZone, **flattening) -> Version:
@@ -103,8 +124,9 @@ def backfill(table: Table, zone: LandingZone, **flattening) -> Version:
     new_files = None
     if table.current().parts:
         # Only names are compared here, so a rerun shuffles and parses nothing that it has loaded.
-        loaded, listed = table.read().select("path").distinct(), zone.files(table.spark)
-        new_files = cut_lineage(listed.select("path").join(loaded, "path", "left_anti"))
+        loaded = table.read().select("path").distinct()
+        new_files = cut_lineage(zone.paths(table.spark).join(loaded, "path", "left_anti"))
+    count_hidden_files(table, zone)
     envelopes = zone.envelopes(table.spark, schema=LOADED_ENVELOPE, only=new_files)
     return load(table, bronze_rows(envelopes, **flattening))
 

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.money import VALUE, checked_sum, line_value
-from rowtide.operators.tally import Tally
+from rowtide.functions import money
 from rowtide.schemas import GOLD, WHOLE, commented
 from rowtide.storage.replica import Replica
 from rowtide.storage.table import RESET_ALLOWED, Table
 from rowtide.storage.versions import Batch, Version
 
-STORED = StructType([*GOLD, *commented(line_count=WHOLE, exact_value=VALUE)])
+STORED = StructType([*GOLD, *commented(line_count=WHOLE, **money.RUNNING_PARTS)])
 
 _PROPERTIES = {
     RESET_ALLOWED: "false",
@@ -19,11 +18,7 @@ _PROPERTIES = {
 }
 # Gold's commits note the version of silver that they reflect as this writer's progress.
 _SILVER = "silver"
-
-
-def product_sales(lines: DataFrame) -> DataFrame:
-    """The report for a table of order lines, with each product's ``line_count``."""
-    return _totals(_contributions(lines.withColumn("sign", F.lit(1))))
+_LINES_READ = "lines_read"
 
 
 def _contributions(signed_lines: DataFrame) -> DataFrame:
@@ -33,26 +28,31 @@ def _contributions(signed_lines: DataFrame) -> DataFrame:
         "productno",
         (sign * F.col("quantity")).alias("total_quantity_sold"),
         sign.cast("bigint").alias("line_count"),
-        F.when(sign > 0, line_value()).otherwise(-line_value()).alias("exact_value"),
+        *money.running_parts(sign),
+        F.lit(1).alias(_LINES_READ),
     )
 
 
 def _totals(contributions: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("line_count", *money.RUNNING_PARTS, _LINES_READ))
     totals = contributions.groupBy("productno").agg(
-        checked_sum("total_quantity_sold").alias("total_quantity_sold"),
-        F.sum("exact_value").cast("double").alias("total_sales_value"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("exact_value").alias("exact_value"),
+        money.checked_sum("total_quantity_sold").alias("total_quantity_sold"), *sums
+    )
+    return totals.withColumns(
+        {
+            "total_sales_value": money.running_value(),
+            "outsized_value": money.settled_outsized_value(),
+        }
     )
-    # A product leaves with its last line, not when its sums happen to reach zero.
-    return totals.where(F.col("line_count") > 0)
 
 
 class SalesReport:
     """The stored report on one silver replica. Each update replaces it as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, silver: Replica):
-        self.table = Table(spark, path, STORED, sort_by="productno", properties=_PROPERTIES)
+    def __init__(self, spark: SparkSession, path: str, silver: Replica, **layout):
+        self.table = Table(
+            spark, path, STORED, sort_by="productno", properties=_PROPERTIES, **layout
+        )
         self._silver = silver
 
     def read(self, *extra: str) -> DataFrame:
@@ -61,29 +61,33 @@ class SalesReport:
 
     def refresh(self) -> Version:
         """Recompute the report from all of silver, unless it already reflects silver."""
-        silver_version = self._silver.table.current()
-        lines = self._silver.read(silver_version)
-        return self.table.replace(
-            product_sales(lines),
-            Batch(_SILVER, silver_version.number),
-            measures={"read": "zeroifnull(sum(line_count))"},
-        )
+        reflected, base = self._silver.table.current(), self.table.current()
+        lines = self._silver.read(reflected).withColumn("sign", F.lit(1))
+        return self._replace(_contributions(lines), base, reflected)
 
     def update(self) -> Version:
         """Correct the stored totals by the lines that came and went since they were written.
 
         The report notes which version of silver it reflects, so nothing counts twice and nothing
-        is missed after a stop. If there is no report yet or silver was rebuilt, it is recomputed.
+        is missed after a stop. If there is no report yet, it is computed.
         """
-        silver_version, base = self._silver.table.current(), self.table.current()
-        reflects = Batch(_SILVER, silver_version.number)
-        if base.includes(reflects):
+        reflected, base = self._silver.table.current(), self.table.current()
+        if base.includes(Batch(_SILVER, reflected.number)):
+            self._silver.table.readers.note(self.table.folder.name, reflected.number)
             return base
-        changes = self._silver.changes_between(base.progress.get(_SILVER, 0), silver_version)
-        if changes is None or not base.parts:
+        if not base.parts:
             return self.refresh()
-        tally = Tally(changes, {"read": "count(*)"})
-        corrections = _contributions(tally.rows)
-        stored = self.table.read(base).select(corrections.columns)
-        totals = _totals(corrections.unionByName(stored))
-        return self.table.replace(totals, reflects, base, tally=tally)
+        corrections = _contributions(self._silver.changes_between(base.progress[_SILVER], reflected))
+        stored = self.table.read(base).withColumn(_LINES_READ, F.lit(0))
+        return self._replace(corrections.union(stored.select(corrections.columns)), base, reflected)
+
+    def _replace(self, contributions: DataFrame, base: Version, reflected: Version) -> Version:
+        readers, name = self._silver.table.readers, self.table.folder.name
+        readers.note(name, base.progress.get(_SILVER, 0))
+        measures = {"read": f"zeroifnull(sum({_LINES_READ}))"}
+        batch = Batch(_SILVER, reflected.number)
+        # A product leaves with its last line, not when its sums happen to reach zero.
+        totals, has_lines = _totals(contributions), "line_count > 0"
+        version = self.table.replace(totals, batch, base, measures=measures, keep=has_lines)
+        readers.note(name, reflected.number)
+        return version

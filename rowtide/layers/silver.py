@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import aligned, filled
+from rowtide.functions.columns import filled
 from rowtide.layers import bronze, quality
 from rowtide.operators.changes import ChangeOrder, apply_changes
 from rowtide.operators.diff import side_by_side
 from rowtide.operators.expectations import Gate
 from rowtide.schemas import ROW, SILVER, TEXT, VALUE_FIELDS, WHOLE, commented
+from rowtide.storage.buckets import KEYS_PER_BUCKET, key_ranges
 from rowtide.storage.replica import Replica
 from rowtide.storage.versions import Batch, Version
 
 ORDER = ChangeOrder(keys=("id",), sequence_by=("source_ts_ms", "lsn"), delete_when="op = 'd'")
 
-# A change as it is ordered and stored. Keys stay numbers, so that they sort and range as numbers.
+# A change as it is ordered. Keys are numbers here, so that they sort and range as numbers.
 CHANGE = commented(
     **{field.name: field.dataType for field in ROW}, op=TEXT, source_ts_ms=WHOLE, lsn=WHOLE
 )
@@ -25,11 +26,16 @@ PROPERTIES = {
 }
 
 
-def silver_replica(spark: SparkSession, path: str) -> Replica:
-    """The stored silver table at a path, partitioned by country."""
-    return Replica(
-        spark, path, CHANGE, ORDER, partition_by="country", sort_by="id", properties=PROPERTIES
-    )
+def silver_replica(
+    spark: SparkSession, path: str, bucket_width: int = KEYS_PER_BUCKET, **layout
+) -> Replica:
+    """The stored silver table at a path, in buckets of ids that are partitioned by country.
+
+    Its files have the declared types, so that the catalog can name them where they lie.
+    """
+    layout |= {"partition_by": "country", "sort_by": "id", "properties": PROPERTIES}
+    declared = {"id": TEXT, "customerno": TEXT}
+    return Replica(spark, path, CHANGE, ORDER, key_ranges("id", bucket_width), declared, **layout)
 
 
 def keyed_changes(envelopes: DataFrame, *extra: Column | str) -> DataFrame:
@@ -53,11 +59,20 @@ def as_declared(rows: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def merge(
-    replica: Replica, rows: DataFrame, batch: Batch | None = None, gate: Gate = quality.VALID_CHANGE
+    replica: Replica,
+    rows: DataFrame,
+    batch: Batch | None = None,
+    gate: Gate = quality.VALID_CHANGE,
+    truncated_table: str | None = None,
 ) -> Version:
-    """Merge flattened or bronze rows that pass the gate; the commit counts those that do not."""
-    tally = gate.tally(rows)
-    return replica.merge(aligned(gate.keep(tally.rows), CHANGE), batch, tally)
+    """Merge flattened or bronze rows that pass the gate; the commit counts those that do not.
+
+    Name a ``truncated_table`` to let its truncates among bronze rows void all earlier changes.
+    """
+    truncates = "false"
+    if truncated_table:
+        truncates = f"op = 't' AND source_ts_ms IS NOT NULL AND source_table = {truncated_table!r}"
+    return replica.merge(rows, batch, gate, truncates)
 
 
 def seed(replica: Replica, export: DataFrame, exported_ms: int) -> Version:

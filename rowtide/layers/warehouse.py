@@ -7,18 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.clock import utc_time
+from rowtide.functions.clock import DAY_MS, utc_time
 from rowtide.layers import bronze, quality, silver
 from rowtide.layers.gold import SalesReport
 from rowtide.schemas import BRONZE, GOLD, SILVER
 from rowtide.storage import catalog
+from rowtide.storage.buckets import KEYS_PER_BUCKET
 from rowtide.storage.table import Table
-from rowtide.storage.versions import Batch
 
 LAYERS = ("bronze", "silver", "gold")
 
 _DECLARED = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
-_LOGGED_COUNTS = ("read", "dropped", "upserted", "deleted", "written")
+_LOGGED_COUNTS = ("read", "dropped", "upserted", "deleted", "removed", "written")
 
 
 @dataclass(frozen=True)
@@ -31,15 +31,28 @@ class TableNames:
 
 
 class Warehouse:
-    """The bronze, silver and gold tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, names: TableNames = TableNames()):
+    """The bronze, silver and gold tables under one root folder.
+
+    ``bucket_width`` is the number of consecutive ids that silver rewrites together, and
+    ``retention_ms`` how long a query may go on reading a version that has been superseded.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        names: TableNames = TableNames(),
+        bucket_width: int = KEYS_PER_BUCKET,
+        retention_ms: int = DAY_MS,
+    ):
         self.spark = spark
         self.root = root
         self.names = names
-        self.bronze = bronze.bronze_table(spark, f"{root}/{names.bronze}")
-        self.silver = silver.silver_replica(spark, f"{root}/{names.silver}")
-        self.gold = SalesReport(spark, f"{root}/{names.gold}", self.silver)
+        kept = {"retention_ms": retention_ms}
+        self.bronze = bronze.bronze_table(spark, f"{root}/{names.bronze}", **kept)
+        self.cleaned = bronze.cleaned_table(spark, f"{root}/{names.bronze}_cleaned", **kept)
+        self.silver = silver.silver_replica(spark, f"{root}/{names.silver}", bucket_width, **kept)
+        self.gold = SalesReport(spark, f"{root}/{names.gold}", self.silver, **kept)
         self.tables = dict(zip(LAYERS, (self.bronze, self.silver.table, self.gold.table)))
 
     def create(self) -> None:
@@ -53,29 +66,14 @@ class Warehouse:
         silver.merge(self.silver, rows, gate=quality.silver_gate(after_only))
 
     def publish(self, database: str, layers: Sequence[str] = LAYERS) -> dict[str, str]:
-        """Register the layers as they are now and return their qualified names.
+        """Register the layers where they lie and return their qualified names.
 
-        Bronze and gold are registered where they lie. Silver is exported first, because its own
-        files also hold tombstones and superseded rows that a plain reader would show.
+        From then on the names follow every commit that this object makes.
         """
         catalog.create_database(self.spark, database, f"{self.root}/_catalog")
-        published = {}
-        for layer in layers:
-            table = self._export_silver() if layer == "silver" else self.tables[layer]
-            name = getattr(self.names, layer)
-            published[layer] = catalog.register(table, database, name, _DECLARED[layer])
-        return published
-
-    def publish_views(self, database: str, layers: Sequence[str] = LAYERS) -> dict[str, str]:
-        """Register the layers as views of their current versions, cheaply enough for every batch.
-
-        Unlike the tables of ``publish``, views do not tell the catalog how they are partitioned.
-        """
-        catalog.create_database(self.spark, database, f"{self.root}/_catalog")
-        sources = {**self.tables, "silver": self.silver}
         return {
-            layer: catalog.register_view(
-                sources[layer], database, getattr(self.names, layer), _DECLARED[layer]
+            layer: catalog.register(
+                self.tables[layer], database, getattr(self.names, layer), _DECLARED[layer]
             )
             for layer in layers
         }
@@ -108,13 +106,3 @@ class Warehouse:
             utc_time("started_ms").alias("started_at"),
             (F.col("committed_ms") - F.col("started_ms")).alias("duration_ms"),
         )
-
-    def _export_silver(self) -> Table:
-        path = f"{self.root}/{self.names.silver}_published"
-        export = Table(
-            self.spark, path, SILVER, partition_by="country", properties=silver.PROPERTIES
-        )
-        version = self.silver.table.current()
-        rows = silver.as_declared(self.silver.read(version))
-        export.replace(rows, Batch("silver", version.number), grouped=len(version.parts) == 1)
-        return export

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import names_where
-from rowtide.operators.tally import Tally
+from rowtide.operators.tally import Measures
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,18 @@ class Gate:
 
     rules: tuple[Rule, ...]
 
+    @property
+    def satisfied_sql(self) -> str:
+        """True for a row that breaks no rule; false or null for any other."""
+        return " AND ".join(rule.satisfied_sql for rule in self.rules) or "true"
+
     def passes(self) -> Column:
         """Whether a row breaks no rule."""
-        return F.expr(f"({self._satisfied_sql()}) IS TRUE")
+        return F.expr(f"({self.satisfied_sql}) IS TRUE")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows of a table or stream that pass. Simple rules are pushed down to the scan."""
-        return rows.where(self._satisfied_sql())
+        return rows.where(self.satisfied_sql)
 
     def quarantine(self, rows: DataFrame) -> DataFrame:
         """The rows that do not pass, with the names of the rules they break in ``failed_rules``."""
@@ -64,11 +69,9 @@ class Gate:
         totals = rows.groupBy(*by).agg(F.array(*results).alias("results"))
         return totals.select(*by, F.inline("results"))
 
-    def tally(self, rows: DataFrame) -> Tally:
-        """Count in passing the rows ``read`` and ``dropped``, and each rule's violations."""
-        dropped = f"count_if(({self._satisfied_sql()}) IS NOT TRUE)"
-        violations = {rule.name: f"count_if({rule.fails_sql})" for rule in self.rules}
-        return Tally(rows, {"read": "count(*)", "dropped": dropped, **violations})
-
-    def _satisfied_sql(self) -> str:
-        return " AND ".join(rule.satisfied_sql for rule in self.rules) or "true"
+    def measures(self, among: str = "true") -> Measures:
+        """Counts of the rows ``read`` and, ``among`` some, of those ``dropped`` and each rule's."""
+        failing = {"dropped": f"({self.satisfied_sql}) IS NOT TRUE"}
+        failing |= {rule.name: rule.fails_sql for rule in self.rules}
+        counts = {name: f"count_if(({among}) AND {fails})" for name, fails in failing.items()}
+        return {"read": "count(*)", **counts}

@@ -1,19 +1,11 @@
-"""Joining many rows to per-key results without a hot task and without needless reading."""
+"""Joins in which a hot key does not end up in one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from heapq import nlargest
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from rowtide.functions.columns import quoted
-from rowtide.operators.ordered import magnitude
-
-MAX_BROADCAST_VALUES = 2_000_000
-MAX_RANGES = 16
+ROWS_PER_SALT = 1000
 
 _KEY_HASH = "_key_hash"
 
@@ -32,54 +24,20 @@ def lookup(
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
-def fits_broadcast(rows: DataFrame, count: int) -> bool:
-    """Whether at most ``count`` such rows are sure to be small. Text could be of any size."""
-    whole = all(isinstance(field.dataType, IntegralType) for field in rows.schema)
-    return whole and count * len(rows.columns) <= MAX_BROADCAST_VALUES
-
-
-def counted_lookup(
-    rows: DataFrame, wanted: DataFrame, count: int, keys: Sequence[str], how: str
+def pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """``lookup`` of at most ``count`` wanted rows. If those are few, ``rows`` is not shuffled.
+    """Join two sides that may both have many rows of a key.
 
-    For a semi-join, ``wanted`` may repeat its keys any number of times.
+    Such a join is small on its way in, so adaptive execution sees no skew. Here a key's left rows
+    are dealt over as many salts as they need, and its right rows are repeated for each.
     """
-    if fits_broadcast(wanted, count):
-        return rows.join(F.broadcast(wanted), list(keys), how)
-    return lookup(rows, wanted.distinct() if how == "left_semi" else wanted, keys, how)
-
-
-@dataclass(frozen=True)
-class Coverage:
-    """The ``count`` of some rows, and inclusive ``ranges`` that hold all their ``column`` values.
-
-    As a filter on the other side of a join, the ranges let Parquet skip what lies between them. One
-    range would not do: a batch of new keys that also touches a single old one would span them all.
-    """
-
-    column: str
-    count: int
-    ranges: list[tuple[int, int]]
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str, max_ranges: int = MAX_RANGES) -> "Coverage":
-        """Measure a whole-number column, leaving the widest gaps between its values uncovered."""
-        # There are some 32,000 magnitudes of 64-bit numbers, however many rows there are.
-        bounds = F.min(column).alias("low"), F.max(column).alias("high")
-        cells = rows.groupBy(magnitude(column)).agg(*bounds, F.count("*").alias("rows")).collect()
-        spans = sorted((cell.low, cell.high) for cell in cells if cell.low is not None)
-        gaps = {index: spans[index][0] - spans[index - 1][1] for index in range(1, len(spans))}
-        edges = sorted({0, *nlargest(max_ranges - 1, gaps, gaps.get), len(spans)})
-        ranges = [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(edges)]
-        return cls(column, sum(cell.rows for cell in cells), ranges)
-
-    @property
-    def sql(self) -> str:
-        """A predicate that is true within the ranges."""
-        tests = (f"{quoted(self.column)} BETWEEN {low} AND {high}" for low, high in self.ranges)
-        return " OR ".join(tests) or "false"
-
-    def overlaps(self, low: int, high: int) -> bool:
-        """Whether any value from ``low`` to ``high`` is covered."""
-        return any(low <= last and first <= high for first, last in self.ranges)
+    needed = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    salts, own = left.groupBy(*keys).agg(needed), F.xxhash64(*left.columns)
+    left = lookup(left, salts, keys).withColumn("_salt", F.pmod(own, "_salts"))
+    right = lookup(right, salts, keys).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    # Naming the number of partitions keeps Spark from merging them again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    on = [*keys, "_salt"]
+    left, right = (side.drop("_salts").repartition(partitions, *on) for side in (left, right))
+    return left.join(right, on).drop("_salt")

@@ -13,7 +13,7 @@ Measures = Mapping[str, str]
 class Tally:
     """Measures that are observed while an action consumes ``rows``.
 
-    They are meant for monitoring: before a shuffle, a task that is run again counts again.
+    They are exact if no shuffle follows, because Spark counts each final task only once.
     """
 
     def __init__(self, rows: DataFrame, measures: Measures):

@@ -1,29 +1,34 @@
 """Jobs that run the whole flow, and that publish and preview its tables."""
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.layers import bronze
+from rowtide.layers import bronze, silver
 from rowtide.layers.warehouse import LAYERS, Warehouse
+from rowtide.operators.diff import side_by_side
+from rowtide.plans.ingest import GAINED_FIELDS
 from rowtide.plans.results import new_warehouse
 from rowtide.schemas import LOADED_ENVELOPE
-from rowtide.session import new_workspace
-from rowtide.sources.archive import Archive
+from rowtide.session import cut_lineage, new_workspace
+from rowtide.sources.archive import SEVERAL_BATCHES, Archive
 from rowtide.sources.landing import LandingZone
 from rowtide.storage import catalog
 from rowtide.storage.table import ResetRefusedError
-from rowtide.streaming.medallion import Medallion
+from rowtide.streaming.evolution import learned_field
+from rowtide.streaming.medallion import Medallion, start_bronze
 
 # The day on which the restart and refresh drills interrupt the feed.
 INTERRUPTED_ON = "2024-04-01"
 PREVIEW_ROWS = 100
 
 
-def _empty_flow(spark: SparkSession, topic: DataFrame | None = None) -> Medallion:
+def _empty_flow(spark: SparkSession, topic: DataFrame | None = None, **options) -> Medallion:
     zone = LandingZone(new_workspace(spark, "landing"), "parquet")
-    return Medallion(zone, new_warehouse(spark), topic)
+    return Medallion(zone, new_warehouse(spark), topic, **options)
 
 
 def _split_by_arrival(archive: Archive, day: str) -> tuple[DataFrame, DataFrame]:
@@ -35,9 +40,9 @@ def _land(envelopes: DataFrame, flow: Medallion) -> None:
     envelopes.write.mode("append").parquet(flow.zone.folder)
 
 
-def medallion_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_continuous(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the flow from the JSON landing files to the gold report until the files are used up."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, root)
     Medallion(Archive(spark, data_dir).json_landing(), warehouse).run()
     return warehouse.gold.read()
 
@@ -91,6 +96,96 @@ def medallion_run_log(spark: SparkSession, data_dir: str, day: str = INTERRUPTED
     return flow.warehouse.run_log()
 
 
+def medallion_inferred_schema(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Run the flow on a learned schema, and show silver with three fields that it has gained."""
+    warehouse = new_warehouse(spark, root)
+    zone = Archive(spark, data_dir).json_landing(SEVERAL_BATCHES)
+    Medallion(zone, warehouse, learn_schema=True).run()
+    lines = warehouse.silver.read()
+    gained = (learned_field(lines.schema, name, kind) for name, kind in GAINED_FIELDS.items())
+    return silver.as_declared(lines, *gained)
+
+
+def medallion_live_catalog(
+    spark: SparkSession, data_dir: str, day: str = INTERRUPTED_ON
+) -> DataFrame:
+    """Register the layers once, and read them by name before and after a day's files have landed."""
+    flow, totals = _empty_flow(spark, keep_cleaned=True), []
+    names = flow.warehouse.publish(_new_database())
+    for run, arrivals in enumerate(_split_by_arrival(Archive(spark, data_dir), day), 1):
+        _land(arrivals, flow)
+        flow.run()
+        layers = reduce(DataFrame.union, (_by_country(spark, *named) for named in names.items()))
+        totals.append(cut_lineage(layers.select(F.lit(run).alias("run"), "*")))
+    return DataFrame.union(*totals)
+
+
+def _by_country(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    rows = catalog.read(spark, name)
+    if layer == "gold":
+        rows = rows.selectExpr("string(NULL) AS country", "total_quantity_sold AS quantity")
+    return rows.groupBy(F.lit(layer).alias("layer"), "country").agg(
+        F.count("*").alias("row_count"),
+        F.sum("quantity").alias("total_quantity"),
+        F.lit("country" in catalog.partition_columns(spark, name)).alias("is_partitioned"),
+    )
+
+
+def silver_truncate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the flow on a source that is emptied now and then, and show silver and gold."""
+    zone = Archive(spark, data_dir).parquet_landing(SEVERAL_BATCHES, "truncate_envelopes")
+    warehouse = new_warehouse(spark, root)
+    start_bronze(zone, warehouse.bronze).awaitTermination()
+    # Silver is to get the loads one after the other too, as it would in a running flow.
+    files = warehouse.bronze.read().select(F.input_file_name()).distinct().count()
+    per_batch = files // SEVERAL_BATCHES + 1
+    Medallion(zone, warehouse, apply_truncates=True, bronze_files_per_batch=per_batch).run()
+    lines = silver.as_declared(warehouse.silver.read()).select(F.lit("silver").alias("layer"), "*")
+    report = warehouse.gold.read().withColumn("layer", F.lit("gold"))
+    return lines.unionByName(report, allowMissingColumns=True)
+
+
+def _finished_flow(spark: SparkSession, data_dir: str, root: str | None) -> Medallion:
+    flow = Medallion(Archive(spark, data_dir).parquet_landing(), new_warehouse(spark, root))
+    flow.run()
+    return flow
+
+
+def medallion_load_rollback(
+    spark: SparkSession, data_dir: str, load: str = "2024-04-04", root: str | None = None
+) -> DataFrame:
+    """Withdraw one day's load from all layers, and list what that did to silver's rows."""
+    flow = _finished_flow(spark, data_dir, root)
+    before = silver.as_declared(flow.warehouse.silver.read())
+    flow.withdraw_load(load)
+    after = silver.as_declared(flow.warehouse.silver.read())
+    changed = side_by_side(before, after, ["id"]).dropna(subset="op")
+    action = F.expr("CASE op WHEN 'd' THEN 'removed' WHEN 'c' THEN 'restored' ELSE 'reverted' END")
+    rows = changed.select(action.alias("action"), F.coalesce("new", "old").alias("row"))
+    return rows.select("action", "row.*")
+
+
+def medallion_customer_erasure(
+    spark: SparkSession, data_dir: str, customers: Sequence[int] = (40000,), root: str | None = None
+) -> DataFrame:
+    """Erase customers and their lines' history from all layers, and count what is left."""
+    flow = _finished_flow(spark, data_dir, root)
+    flow.erase_customers(customers)
+    warehouse = flow.warehouse
+    layers = (
+        warehouse.bronze.read().select("productno", F.lit(1).alias("bronze_rows")),
+        warehouse.silver.read().select("productno", F.lit(1).alias("silver_rows")),
+        warehouse.gold.read(),
+    )
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), layers)
+    return rows.groupBy("productno").agg(
+        *(F.count(name).alias(name) for name in ("bronze_rows", "silver_rows")),
+        *(F.max(name).alias(name) for name in ("total_quantity_sold", "total_sales_value")),
+    )
+
+
 def _built(spark: SparkSession, data_dir: str, *layers: str) -> Warehouse:
     """Build silver, and any of bronze and gold that are named, in one batch."""
     envelopes = Archive(spark, data_dir).envelopes()
@@ -108,8 +203,8 @@ def _new_database() -> str:
 
 
 def _catalogued(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    names = _built(spark, data_dir, layer).publish_views(_new_database(), [layer])
-    return spark.table(names[layer])
+    names = _built(spark, data_dir, layer).publish(_new_database(), [layer])
+    return catalog.read(spark, names[layer])
 
 
 def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +214,8 @@ def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the catalogued silver table's rows with the smallest ids."""
-    return _catalogued(spark, data_dir, "silver").orderBy(F.col("id").cast("bigint")).limit(rows)
+    lines = silver.as_declared(_catalogued(spark, data_dir, "silver"))
+    return lines.orderBy(F.col("id").cast("bigint")).limit(rows)
 
 
 def gold_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:

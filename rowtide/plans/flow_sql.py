@@ -5,8 +5,11 @@ from rowtide.plans.common_sql import (
     GOLD_COLUMNS,
     LANDED,
     MESSAGES,
+    NEWEST_FIRST,
+    ROW,
     SILVER,
     changes_from,
+    json_real,
     replica,
 )
 
@@ -39,3 +42,74 @@ SELECT 'gold', false, count(DISTINCT productno), count(DISTINCT productno) FROM
 SILVER_PREVIEW = f"WITH {SILVER} SELECT {DECLARED_ROW}, op FROM (FROM silver ORDER BY id LIMIT 100)"
 
 GOLD_PREVIEW = f"WITH {SILVER} {_GOLD} ORDER BY productno LIMIT 100"
+
+MEDALLION_INFERRED_SCHEMA = f"""
+WITH {LANDED}, {changes_from("landed")}
+SELECT {DECLARED_ROW}, op, discount, channel, giftwrap
+FROM (
+    SELECT *, {json_real("after.discount")} AS discount, record ->> '$.after.channel' AS channel,
+        try_cast(record ->> '$.after.giftwrap' AS BOOLEAN) AS giftwrap
+    FROM valid
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY id ORDER BY {NEWEST_FIRST},
+            discount DESC NULLS LAST, channel DESC NULLS LAST, giftwrap DESC NULLS LAST
+    )
+)
+WHERE op <> 'd'
+"""
+
+MEDALLION_LIVE_CATALOG = f"""
+WITH {SILVER},
+bronze AS (SELECT 1 AS run, * FROM records WHERE {_EARLY} UNION ALL SELECT 2, * FROM records),
+lines AS (SELECT 1 AS run, * FROM {replica(_EARLY)} UNION ALL SELECT 2, * FROM silver)
+SELECT run, 'bronze' AS layer, country, count(*) AS row_count,
+    sum(quantity)::BIGINT AS total_quantity, true AS is_partitioned
+FROM bronze GROUP BY run, country
+UNION ALL
+SELECT run, 'silver', country, count(*), sum(quantity)::BIGINT, true
+FROM lines GROUP BY run, country
+UNION ALL
+SELECT run, 'gold', NULL, count(DISTINCT productno), sum(quantity)::BIGINT, false
+FROM lines GROUP BY run
+"""
+
+_NOT_VOIDED = """NOT EXISTS (
+    FROM records AS emptied
+    WHERE emptied.op = 't' AND emptied.source.schema = 'public'
+        AND emptied.source.table = 'order_lines'
+        AND (emptied.source_ts_ms > valid.source_ts_ms OR emptied.source_ts_ms = valid.source_ts_ms
+            AND (valid.lsn IS NULL OR emptied.lsn >= valid.lsn))
+)"""
+
+SILVER_TRUNCATE = f"""
+WITH {changes_from("truncate_envelopes")}, silver AS {replica(_NOT_VOIDED)}
+SELECT 'silver' AS layer, {DECLARED_ROW}, op FROM silver
+UNION ALL BY NAME
+SELECT 'gold' AS layer, {GOLD_COLUMNS} FROM silver GROUP BY productno
+"""
+
+MEDALLION_LOAD_ROLLBACK = f"""
+WITH {SILVER}, repaired AS {replica("NOT starts_with(EventEnqueuedUtcTime, '2024-04-04')")}
+SELECT IF(id IN (SELECT id FROM silver), 'reverted', 'restored') AS action, {DECLARED_ROW}, op
+FROM (SELECT {ROW}, op FROM repaired EXCEPT SELECT {ROW}, op FROM silver)
+UNION ALL
+SELECT 'removed', {DECLARED_ROW}, op FROM silver ANTI JOIN repaired USING (id)
+"""
+
+MEDALLION_CUSTOMER_ERASURE = f"""
+WITH {SILVER},
+erased AS (
+    SELECT id FROM records WHERE customerno = 40000
+    EXCEPT SELECT id FROM silver WHERE customerno <> 40000
+),
+bronze AS (
+    SELECT productno, count(*) AS bronze_rows FROM records ANTI JOIN erased USING (id)
+    WHERE customerno IS DISTINCT FROM 40000 GROUP BY productno
+),
+gold AS (
+    SELECT count(*) AS lines, {GOLD_COLUMNS} FROM silver ANTI JOIN erased USING (id)
+    GROUP BY productno
+)
+SELECT bronze.*, coalesce(lines, 0) AS silver_rows, total_quantity_sold, total_sales_value
+FROM bronze LEFT JOIN gold USING (productno)
+"""

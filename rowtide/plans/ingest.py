@@ -1,52 +1,59 @@
-"""Jobs that load bronze and look after it."""
+"""Jobs that load bronze and look after it.
+
+A job that is given a ``target`` keeps its table there, where ``results.counts_of`` tells what it
+has counted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.layers import bronze
-from rowtide.schemas import BRONZE
-from rowtide.session import new_workspace
+from rowtide.session import cut_lineage, new_workspace
 from rowtide.sources.archive import SEVERAL_BATCHES, Archive
 from rowtide.sources.landing import LandingZone
 from rowtide.storage.table import Table
-from rowtide.streaming.evolution import EvolvingBronze
+from rowtide.streaming import evolution
 from rowtide.streaming.medallion import start_bronze, start_cleaning
 
+# The fields that the order lines have gained, as the jobs show them.
+GAINED_FIELDS = {"discount": "double", "channel": "string", "giftwrap": "boolean"}
 
-def _new_bronze(spark: SparkSession) -> Table:
-    return bronze.bronze_table(spark, new_workspace(spark, "bronze"))
 
+def _new_bronze(spark: SparkSession, target: str | None = None) -> Table:
+    return bronze.bronze_table(spark, target or new_workspace(spark, "bronze"))
 
-def _streamed_bronze(spark: SparkSession, zone: LandingZone) -> Table:
-    table = _new_bronze(spark)
+
+def _streamed_bronze(spark: SparkSession, zone: LandingZone, target: str | None) -> Table:
+    table = _new_bronze(spark, target)
     start_bronze(zone, table).awaitTermination()
     return table
 
 
-def bronze_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_json(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the JSON landing files into bronze, counting what is not a record."""
-    table = _streamed_bronze(spark, Archive(spark, data_dir).json_landing())
+    table = _streamed_bronze(spark, Archive(spark, data_dir).json_landing(), target)
     return bronze.as_declared(table.read())
 
 
-def bronze_ingest_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_parquet(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stream the Parquet landing files into bronze, one row per record."""
-    table = _streamed_bronze(spark, Archive(spark, data_dir).parquet_landing())
+    table = _streamed_bronze(spark, Archive(spark, data_dir).parquet_landing(), target)
     return bronze.as_declared(table.read())
 
 
-def bronze_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_clean_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream bronze through the quality gate into a private table, counting failures by rule."""
     source = _new_bronze(spark)
     bronze.load(source, bronze.bronze_rows(Archive(spark, data_dir).envelopes()))
-    cleaned = Table(spark, new_workspace(spark, "cleaned"), BRONZE, partition_by="country")
+    cleaned = bronze.cleaned_table(spark, target or new_workspace(spark, "cleaned"))
     start_cleaning(source, cleaned).awaitTermination()
     return bronze.as_declared(cleaned.read())
 
 
-def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the whole JSON landing folder in one batch, noting each row's file for safe reruns."""
-    table = _new_bronze(spark)
+    table = _new_bronze(spark, target)
     bronze.backfill(table, Archive(spark, data_dir).json_landing())
     return bronze.as_declared(table.read(), "path")
 
@@ -58,19 +65,25 @@ def bronze_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.partition_counts(table.read())
 
 
-def bronze_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_file_compaction(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Compact a streamed bronze table's small files, and compare each country before and after."""
-    table = _streamed_bronze(spark, Archive(spark, data_dir).parquet_landing(SEVERAL_BATCHES))
-    before = table.current()
-    after = table.compact()
-    return bronze.compaction_report(table.read(before), table.read(after))
+    zone = Archive(spark, data_dir).parquet_landing(SEVERAL_BATCHES)
+    table = _streamed_bronze(spark, zone, target)
+    before = table.read()
+    report = cut_lineage(bronze.compaction_report(before, table.read(table.compact())))
+    table.clear(retention_ms=0)
+    return report
 
 
-def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_schema_evolution(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stream the JSON files into a bronze table that learns new columns, and show three of them."""
-    evolving = EvolvingBronze(spark, new_workspace(spark, "bronze"))
-    evolving.start(Archive(spark, data_dir).json_landing(SEVERAL_BATCHES)).awaitTermination()
-    shown = {"discount": "double", "channel": "string", "giftwrap": "boolean"}
-    rows = evolving.table.read().where(F.col("has_after"))
-    rows = rows.withColumns({name: evolving.column(name, kind) for name, kind in shown.items()})
-    return bronze.as_declared(rows, *shown).select("id", "op", "operation_date", *shown)
+    table, zone = _new_bronze(spark, target), Archive(spark, data_dir).json_landing(SEVERAL_BATCHES)
+    evolution.start_learning(zone, table).awaitTermination()
+    rows = table.read().where("has_after")
+    gained = {n: evolution.learned_field(rows.schema, n, kind) for n, kind in GAINED_FIELDS.items()}
+    rows = bronze.as_declared(rows.withColumns(gained), *gained)
+    return rows.select("id", "op", "operation_date", *gained)

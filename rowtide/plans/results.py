@@ -1,6 +1,8 @@
 """Where jobs keep what they write."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.layers.warehouse import Warehouse
 from rowtide.operators.tally import Measures
@@ -8,13 +10,26 @@ from rowtide.session import new_workspace
 from rowtide.storage.table import Table
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """Empty bronze, silver and gold tables in a new workspace."""
-    return Warehouse(spark, new_workspace(spark, "warehouse"))
+def new_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """The bronze, silver and gold tables under a folder, by default a new workspace."""
+    return Warehouse(spark, root or new_workspace(spark, "warehouse"))
 
 
-def stored(rows: DataFrame, name: str, measures: Measures | None = None, **layout) -> DataFrame:
-    """Write rows as a table in a new workspace and return them as read back."""
+def stored(
+    rows: DataFrame,
+    name: str,
+    target: str | None = None,
+    measures: Measures | None = None,
+    keep: str = "true",
+    **layout,
+) -> DataFrame:
+    """Write rows as a table at ``target``, by default a new workspace, and read them back."""
     spark = rows.sparkSession
-    table = Table(spark, new_workspace(spark, name), rows.schema, **layout)
-    return table.read(table.replace(rows, measures=measures))
+    table = Table(spark, target or new_workspace(spark, name), rows.schema, **layout)
+    return table.read(table.replace(rows, measures=measures, keep=keep))
+
+
+def counts_of(spark: SparkSession, target: str) -> dict[str, int]:
+    """What all commits of the table at a path have counted, such as the rows dropped per rule."""
+    counts = Table(spark, target, StructType()).history().select(F.explode("counts"))
+    return dict(counts.groupBy("key").sum("value").orderBy("key").collect())

@@ -13,6 +13,7 @@ from rowtide.sources.landing import LandingZone
 from rowtide.sources.topic import ORDER_LINES, ORDER_LINES_TOPIC, STOCK_LEVELS
 from rowtide.streaming import relay
 from rowtide.streaming.replicas import TableReplicas
+from rowtide.streaming.sales_and_stock import SalesAndStock
 
 INCLUDED_TABLES = (ORDER_LINES, STOCK_LEVELS)
 
@@ -50,11 +51,11 @@ def multi_table_replicas(
     )
 
 
-def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_decode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the order-line topic's values as typed changes, counting the unparsable ones."""
     decoded = topics.decode(Archive(spark, data_dir).topic_records())
     counts = {"unparsable": "count_if(NOT readable)"}
-    return stored(decoded, "decoded", counts).where("readable").drop("readable")
+    return stored(decoded, "decoded", target, counts, keep="readable").drop("readable")
 
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,10 @@ def heartbeat_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the stock table, whose rows are keyed by warehouse and product together."""
     return topics.stock_levels(Archive(spark, data_dir).topic_records())
+
+
+def gold_sales_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one report current over two replicas: each product's units sold beside its stock."""
+    report = SalesAndStock(spark, new_workspace(spark, "sales_and_stock"))
+    report.start(Archive(spark, data_dir).topic_stream(SEVERAL_BATCHES)).awaitTermination()
+    return report.read()

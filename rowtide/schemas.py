@@ -29,10 +29,15 @@ COLUMN_COMMENTS = {
     "source_ts_ms": "Commit time in epoch milliseconds; orders the changes of a row",
     "lsn": "Position in the source's log; orders changes with the same commit time",
     "path": "Landing file that the record came from, relative to the landing folder",
+    "source_table": "The schema and table at the source that the record is about",
     "total_quantity_sold": "Units of the product on all current order lines, net of returns",
     "total_sales_value": "Price times quantity over the product's current order lines",
     "line_count": "Number of the product's current order lines",
     "exact_value": "The sales value as a decimal, so that corrections cancel exactly",
+    "outsized_value": "The value of the lines that are too large for that decimal",
+    "outsized_lines": "Number of those lines",
+    "infinite_gains": "Number of lines whose value is infinite or not a number",
+    "infinite_losses": "Number of lines whose value is minus infinity or not a number",
 }
 
 
@@ -108,8 +113,9 @@ def narrowed(schema: StructType, *paths: str) -> StructType:
 
 ENVELOPE = envelope_of(ROW)
 # As much of an envelope as the layers use.
+_LOADED_SOURCE = ("source.ts_ms", "source.lsn", "source.schema", "source.table")
 LOADED_ENVELOPE = narrowed(
-    ENVELOPE, "op", "before", "after", "source.ts_ms", "source.lsn", "EventEnqueuedUtcTime"
+    ENVELOPE, "op", "before", "after", *_LOADED_SOURCE, "EventEnqueuedUtcTime"
 )
 STOCK_ENVELOPE = envelope_of(_struct(warehouse=WHOLE, productno=WHOLE, on_hand=WHOLE))
 

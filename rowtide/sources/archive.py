@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.schemas import ENVELOPE, LOADED_ENVELOPE, ROW, TOPIC_RECORD
-from rowtide.session import new_workspace, tune
+from rowtide.session import new_workspace
 from rowtide.sources.file_stream import file_stream
 from rowtide.sources.landing import LandingZone
+from rowtide.sources.names import UNSAFE
 from rowtide.storage.files import Folder
 
 # A replay that is to show a job carrying its state from batch to batch asks for this many.
@@ -35,9 +37,6 @@ class Archive:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
@@ -65,10 +64,9 @@ class Archive:
         """The full export before the latest one."""
         return self._read("source_dump_prior", ROW)
 
-    def parquet_landing(self, batches: int = 1) -> LandingZone:
-        """The archived envelopes as a landing zone, with at least the fields that layers use."""
-        loaded = self.envelopes(LOADED_ENVELOPE)
-        path, files = _replayable(loaded, self._path("change_envelopes"), batches)
+    def parquet_landing(self, batches: int = 1, name: str = "change_envelopes") -> LandingZone:
+        """Archived envelopes as a landing zone, with at least the fields that the layers use."""
+        path, files = _replayable(self._read(name, LOADED_ENVELOPE), self._path(name), batches)
         return LandingZone(path, "parquet", _files_per_batch(files, batches))
 
     def envelope_stream(self, batches: int = SEVERAL_BATCHES) -> DataFrame:
@@ -80,7 +78,7 @@ class Archive:
         """Restore the archived JSON files to a new landing zone."""
         folder = new_workspace(self.spark, "landing")
         files = restore_files(self.landing_files(), folder)
-        return LandingZone(folder, "json", _files_per_batch(files, batches))
+        return LandingZone(folder, "json", _files_per_batch(files, batches), escaped=True)
 
     def topic_stream(self, batches: int = 1) -> DataFrame:
         """The archived topic records as a stream."""
@@ -124,6 +122,7 @@ def _replayable(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
 def restore_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``path`` under a folder and return the number of files.
 
+    The folder is an ``escaped`` landing zone: characters that would hide a file are percent-encoded.
     Executors do the writing, and a retried task writes the same bytes again. Files get their
     ``modified_at`` back where the file system lets it be set.
     """
@@ -138,7 +137,7 @@ def restore_files(files: DataFrame, folder: str) -> int:
             for path, content, time in zip(batch["path"].to_pylist(), batch["content"], times):
                 if path.startswith("/") or ".." in path.split("/"):
                     raise ValueError(f"The path {path!r} leaves the landing folder.")
-                target = f"{base}/{path}"
+                target = f"{base}/{re.sub(UNSAFE, lambda found: f'%{ord(found[0]):02X}', path)}"
                 file_system.create_dir(target.rpartition("/")[0])
                 with file_system.open_output_stream(target, compression=None) as stream:
                     stream.write(content.as_buffer())

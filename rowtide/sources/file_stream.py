@@ -6,13 +6,19 @@ from pyspark.sql.types import StructType
 
 # By default Spark silently skips a new file that is a week older than the newest one it has seen,
 # as files are that were copied in with their original times.
-_MAX_FILE_AGE = "36500d"
+ANY_AGE = "36500d"
 
 
 def file_stream(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataStreamReader:
-    """A reader that takes every file of a nested folder once, oldest first."""
+    """A reader that takes every file of a nested folder once, oldest first.
+
+    It keeps in memory the names of the files within ``max_file_age`` of the newest one.
+    """
     reader = spark.readStream.schema(schema)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=max_file_age)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -1,8 +1,8 @@
 """The landing zone: a nested folder of Parquet or JSON files of change records.
 
 A JSON file is either one array of records or one record per line, and a folder may mix the two.
-Spark's JSON reader needs to know the layout in advance, so files are read whole and split here.
-A file must thus fit in one task's memory; the topic relay bounds the files that it writes.
+Spark's JSON reader needs to know the layout in advance, so small files are read whole and split
+here. Large ones are first cut into pieces, which are then treated like small files.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 from rowtide.functions import json_values
 from rowtide.functions.clock import utc_time
 from rowtide.schemas import ENVELOPE
-from rowtide.sources.file_stream import file_stream
+from rowtide.sources.file_stream import ANY_AGE, file_stream
+from rowtide.sources.large_files import read_in_pieces
+from rowtide.sources.listing import list_files
 from rowtide.storage.files import Folder
 
 FORMATS = ("json", "parquet")
 FAULTS = ("broken_array", "bad_element", "bad_line")
-# Splitting a file is cheap and parsing is not, so the entries of a larger file are spread first.
+# A larger file is not read and parsed as one value by one task.
 SPREAD_ABOVE_BYTES = 8 << 20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -28,25 +30,56 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 @dataclass(frozen=True)
 class LandingZone:
-    """Where change files land, their format, and how many a stream takes per batch."""
+    """Where change files land, their format, and how many a stream takes per batch.
+
+    A stream remembers the names of the files within ``max_file_age`` of the newest, and passes over
+    older ones. Like all of Spark's readers, it takes a name that starts with ``.`` or ``_`` for an
+    upload in progress. In an ``escaped`` zone the names are percent-encoded, so none is hidden.
+    """
 
     folder: str
     file_format: str = "json"
     files_per_batch: int | None = None
+    max_file_age: str = ANY_AGE
+    escaped: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
             raise ValueError(f"The landing format must be in {FORMATS}, not {self.file_format!r}.")
 
-    def files(self, spark: SparkSession, stream: bool = False) -> DataFrame:
-        """The non-empty files: relative ``path``, ``modified_at``, ``size`` and ``content``."""
-        files = self._load(spark, "binaryFile", _BINARY_FILE, stream)
-        return files.select(
-            self._relative_path(spark).alias("path"),
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """Every file: its ``path``, ``modified_at``, ``size_bytes`` and whether it is ``hidden``."""
+        Folder(spark, self.folder).create()
+        return list_files(spark, self.folder).withColumn("path", self._given(F.col("path")))
+
+    def paths(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of every file that can be loaded. No file is opened."""
+        return self._load(spark, "binaryFile", _BINARY_FILE).select("path")
+
+    def files(
+        self,
+        spark: SparkSession,
+        stream: bool = False,
+        only: DataFrame | None = None,
+        numbered: bool = False,
+    ) -> DataFrame:
+        """The non-empty files as pieces, in the form of ``large_files.read_in_pieces``.
+
+        Each has its file's relative ``path`` and ``modified_at``. A small file is one piece.
+        """
+        files = self._load(spark, "binaryFile", _BINARY_FILE, stream, only).select(
+            "path",
+            "stored_path",
             utc_time(F.unix_millis("modificationTime")).alias("modified_at"),
-            F.col("_metadata.file_size").alias("size"),
+            "size",
             F.col("content").cast("string"),
         )
+        # Hadoop's local file system cannot open a name with a colon.
+        apart = (F.col("size") > SPREAD_ABOVE_BYTES) | F.col("stored_path").contains(":")
+        large = files.where(apart).drop("content")
+        pieces = read_in_pieces(large, Folder(spark, self.folder).uri, numbered)
+        whole = {"layout": layout(), "start": F.lit(0), "skipped": F.lit(0)}
+        return files.where(~apart).withColumns(whole).unionByName(pieces).drop("stored_path", "size")
 
     def envelopes(
         self,
@@ -60,25 +93,34 @@ class LandingZone:
         JSON adds a ``fault`` column, which is set on a row for each thing that is not a record.
         ``only`` narrows the files to those in its column ``path``.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, "path", "left_semi")
-
         if self.file_format == "parquet":
-            records = self._load(spark, "parquet", schema, stream)
-            return wanted(records.withColumn("path", self._relative_path(spark)))
-        return json_envelopes(wanted(self.files(spark, stream)), schema)
+            return self._load(spark, "parquet", schema, stream, only).drop("stored_path", "size")
+        return json_envelopes(self.files(spark, stream, only), schema)
 
-    def _load(self, spark: SparkSession, file_format: str, schema, stream: bool) -> DataFrame:
-        Folder(spark, self.folder).create()
+    def _load(
+        self,
+        spark: SparkSession,
+        file_format: str,
+        schema: StructType | str,
+        stream: bool = False,
+        only: DataFrame | None = None,
+    ) -> DataFrame:
+        """The rows with their file's ``path``, its ``stored_path`` and its ``size``."""
+        root = Folder(spark, self.folder)
+        root.create()
         if stream:
-            return file_stream(spark, schema, self.files_per_batch).load(self.folder, file_format)
-        return spark.read.load(self.folder, file_format, schema, recursiveFileLookup=True)
+            reader = file_stream(spark, schema, self.files_per_batch, self.max_file_age)
+            rows = reader.load(self.folder, file_format)
+        else:
+            rows = spark.read.load(self.folder, file_format, schema, recursiveFileLookup=True)
+        full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        stored = F.substr(_without_scheme(full), F.length(_without_scheme(F.lit(root.path))) + 2)
+        about = {"path": self._given(stored), "stored_path": stored}
+        rows = rows.withColumns(about | {"size": F.col("_metadata.file_size")})
+        return rows if only is None else rows.join(only, "path", "left_semi")
 
-    def _relative_path(self, spark: SparkSession) -> Column:
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        root = F.lit(Folder(spark, self.folder).path)
-        return F.substr(_without_scheme(path), F.length(_without_scheme(root)) + 2)
+    def _given(self, stored_path: Column) -> Column:
+        return F.url_decode(stored_path) if self.escaped else stored_path
 
 
 def _without_scheme(uri: Column) -> Column:
@@ -94,27 +136,34 @@ def layout() -> Column:
 def entries(
     files: DataFrame, parse: Callable[[str], Column], keep_blank: bool = False
 ) -> DataFrame:
-    """Split each file's ``content``, of ``size`` bytes, into its array elements or non-blank lines.
+    """Split the ``content`` of each file or piece into its array elements or non-blank lines.
 
+    Whole files that tell their ``size`` are spread over tasks before parsing if they are large.
     Every entry keeps the file's other columns, and has its ``text`` and a ``position`` counted from
     1. ``parse`` turns the text into a ``record``; where that is null, ``fault`` says what the entry
     is instead. An array that does not parse is a single entry at position 0.
 
     With ``keep_blank``, blank lines and empty arrays give entries with neither, so no file is lost.
     """
+    if "layout" not in files.columns:
+        files = files.withColumns({"layout": layout(), "skipped": F.lit(0)})
     kept = [name for name in files.columns if name not in ("size", "content")]
+    if "size" in files.columns:
+        large = F.col("size") > SPREAD_ABOVE_BYTES
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        spread = _split(files.where(large), kept).repartition(cores, "index")
+        split = _split(files.where(~large), kept).union(spread)
+    else:
+        split = _split(files, kept)
     in_array, broken, text = F.col("in_array"), F.col("broken"), F.col("text")
-    large = F.col("size") > SPREAD_ABOVE_BYTES
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    spread = _split(files.where(large), kept).repartition(cores, "index")
-    split = _split(files.where(~large), kept).union(spread)
     filled = F.when(in_array, F.col("index").isNotNull()).otherwise(text.rlike(r"\S"))
     if not keep_blank:
         split = split.where(filled)
     fault = F.when(broken, "broken_array").when(in_array, "bad_element").otherwise("bad_line")
+    position = F.when(broken, 0).otherwise(F.col("skipped") + F.col("index") + 1)
     return json_values.with_parsed(split, "record", parse("text")).select(
         *kept,
-        F.when(broken, 0).otherwise(F.col("index") + 1).cast("bigint").alias("position"),
+        position.cast("bigint").alias("position"),
         "text",
         "record",
         F.when(F.col("record").isNull() & filled, fault).alias("fault"),
@@ -124,7 +173,7 @@ def entries(
 def _split(files: DataFrame, kept: Sequence[str]) -> DataFrame:
     parts = F.when(F.col("in_array"), json_values.array_elements("content"))
     return (
-        files.withColumn("in_array", layout() == "array")
+        files.withColumn("in_array", F.col("layout") == "array")
         .withColumn("parts", parts.otherwise(F.split("content", r"\r?\n")))
         .withColumns(
             {"broken": F.col("parts").isNull(), "parts": F.coalesce("parts", F.array("content"))}

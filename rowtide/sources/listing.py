@@ -1,11 +1,14 @@
 """Listing a large nested folder on the executors. Spark's own readers leave out empty files."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.session import cut_lineage
+from rowtide.sources.names import HIDDEN, MARKER
 from rowtide.storage.files import Folder
 
 FOLDERS_PER_TASK = 1000
@@ -18,8 +21,9 @@ def list_files(
 ) -> DataFrame:
     """Every file below a folder: its relative ``path``, ``modified_at`` and ``size_bytes``.
 
+    ``hidden`` marks those that Spark's readers pass over. Only writers' own markers are left out.
     A task walks a limited number of folders and hands back those it has not reached, which are
-    spread over the cluster for the next pass. Like Spark's readers, it passes over hidden names.
+    spread over the cluster for the next pass.
     """
     root_uri = Folder(spark, folder).uri
     layout = pa.schema(
@@ -35,12 +39,15 @@ def list_files(
         file_system, base = pyarrow.fs.FileSystem.from_uri(root_uri)
         pending = [path for batch in batches for path in batch["path"].to_pylist()]
         walked = 0
+        # A landing zone that is a single file has nothing below it.
+        if file_system.get_file_info(base).is_file:
+            pending = []
         while walked < min(len(pending), folders_per_task):
             selector = pyarrow.fs.FileSelector(f"{base}/{pending[walked]}".rstrip("/"))
             walked += 1
             found = []
             for entry in file_system.get_file_info(selector):
-                if entry.base_name.startswith((".", "_")) and "=" not in entry.base_name:
+                if re.fullmatch(MARKER, entry.base_name):
                     continue
                 path = entry.path[len(base) + 1 :]
                 if entry.is_file:
@@ -59,5 +66,6 @@ def list_files(
         listed = entries if listed is None else listed.unionByName(entries)
         folders = entries.where("is_folder").select("path")
         if folders.isEmpty():
-            return listed.where(~F.col("is_folder")).drop("is_folder")
+            files = listed.where(~F.col("is_folder")).drop("is_folder")
+            return files.withColumn("hidden", F.col("path").rlike(HIDDEN))
         folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")

@@ -1,20 +1,33 @@
-"""Making stored tables readable by qualified name."""
+"""Making stored tables readable by qualified name, and keeping those names current."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rowtide.functions.columns import casts, quoted
-from rowtide.storage.replica import Replica, by_size
-from rowtide.storage.table import Table, no_rows_sql
-from rowtide.storage.versions import Part, Version
+from rowtide.functions.columns import quoted
+from rowtide.storage import labels
+from rowtide.storage.table import Table
+from rowtide.storage.versions import Version
 
 COMMENT = "comment"
 
 _PARTITIONS_PER_STATEMENT = 500
+# What the catalog calls a null partition value.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+_NO_FILES = "_no_files"
+_HELPERS = (
+    StructField(
+        "_is_empty",
+        BooleanType(),
+        metadata={COMMENT: "Whether the partition value is empty text, which shows as null"},
+    ),
+    StructField("_part", LongType(), metadata={COMMENT: "The bucket or load that holds the row"}),
+)
 _DESCRIPTION = pa.schema(
     {
         "layer": pa.string(),
@@ -26,14 +39,12 @@ _DESCRIPTION = pa.schema(
     }
 )
 
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+# A partition's value and those of the helper columns, as text.
+_Key = tuple[str, str, str]
 
 
-def _declaration(field: StructField) -> str:
-    comment = field.metadata.get(COMMENT, "Helper column that names the row's folder")
-    return f"{quoted(field.name)} {field.dataType.simpleString()} COMMENT {_literal(comment)}"
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -42,137 +53,161 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register(table: Table, database: str, name: str, columns: StructType) -> str:
-    """Register ``columns`` of the table's current version as an external table, copying nothing.
+    """Register ``columns`` of a table where its files lie, and return the qualified name.
 
-    Registering again moves the name to the newer version. Returns the qualified name.
+    The entry moves on with every commit of this ``Table`` object, and whenever it is registered
+    again. Each move is one step, and no folder is cleared while the entry names it. A table without
+    ``partition_by`` has to be one that is replaced as a whole.
     """
-    spark, version, target = table.spark, table.current(), quoted(database, name)
-    if spark.catalog.tableExists(target):
-        # Dropping a managed table would delete its files.
-        if spark.catalog.getTable(target).tableType != "EXTERNAL":
-            raise ValueError(f"{target} exists and is not an external table.")
-        spark.sql(f"DROP TABLE {target}")
-
-    helpers = table.folder_columns()
-    spark.sql(
-        f"""
-        CREATE TABLE {target} ({", ".join(map(_declaration, [*columns, *helpers]))})
-        USING parquet
-        PARTITIONED BY ({", ".join(quoted(helper.name) for helper in helpers)})
-        LOCATION {_literal(table.folder.path)}
-        {_described(version)}
+    entry = _Entry(table, database, name)
+    entry.create(columns)
+    entry.advance()
+    table.listeners[entry.name] = entry.advance
+    return entry.name
+
+
+class _Entry:
+    """An external catalog table whose location or partitions are those of a stored version."""
+
+    def __init__(self, table: Table, database: str, name: str):
+        self.name = quoted(database, name)
+        self._table, self._spark = table, table.spark
+        self._reader = f"catalog {database}.{name}"
+        self._catalog = self._spark._jsparkSession.sessionState().catalog()
+        parser = self._spark._jsparkSession.sessionState().sqlParser()
+        self._identifier = parser.parseTableIdentifier(self.name)
+        self._levels = [table.partition_by, *(helper.name for helper in _HELPERS)]
+
+    def create(self, columns: StructType) -> None:
+        """Add the table to the catalog, unless it is there."""
+        table, folder = self._table, self._table.folder
+        table.readers.note(self._reader, 0)
+        if self._spark.catalog.tableExists(self.name):
+            if _details(self._spark, self.name)["table_properties"].get("folder") != folder.path:
+                raise ValueError(f"{self.name} exists and is not the table at {folder.path}.")
+            return
+        folder.create(_NO_FILES)
+        properties = {**table.current().properties, "folder": folder.path}
+        comment = properties.pop(COMMENT, "")
+        pairs = (f"{_literal(name)} = {_literal(value)}" for name, value in properties.items())
+        fields = [*columns, *_HELPERS] if table.partition_by else columns
+        declared = (
+            f"{quoted(f.name)} {f.dataType.simpleString()} COMMENT {_literal(f.metadata[COMMENT])}"
+            for f in fields
+        )
+        partitioning = ""
+        if table.partition_by:
+            partitioning = f"PARTITIONED BY ({', '.join(map(quoted, self._levels))})"
+        self._spark.sql(
+            f"""
+            CREATE TABLE {self.name} ({", ".join(declared)}) USING parquet {partitioning}
+            LOCATION {self._location(_NO_FILES)}
+            COMMENT {_literal(comment)} TBLPROPERTIES ({", ".join(pairs)})
+            """
+        )
+
+    def advance(self) -> None:
+        """Point the entry at the table's latest version."""
+        version = self._table.current()
+        if self._table.partition_by:
+            self._move_partitions(self._partitions(version))
+        else:
+            (folder,) = [part.folder for part in version.parts] or [_NO_FILES]
+            self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {self._location(folder)}")
+        self._spark.catalog.refreshTable(self.name)
+        self._table.readers.note(self._reader, version.number)
+
+    def _partitions(self, version: Version) -> dict[_Key, str]:
+        """The folder of each partition of a version."""
+        found, folder = {}, self._table.folder
+        for part in version.parts:
+            number = part.number if part.bucket is None else part.bucket
+            for child in folder.matching(f"{part.folder}/{self._table.label_column}=*"):
+                if (label := child.rpartition("=")[2]) == labels.HIDDEN:
+                    continue
+                if labels.is_shortened(label):
+                    rows = self._spark.read.parquet(f"{folder.path}/{child}")
+                    value = rows.first()[self._table.partition_by]
+                else:
+                    value = labels.value_of(label)
+                found[value or _NULL, json.dumps(value == ""), str(number)] = child
+        return found
+
+    def _move_partitions(self, wanted: dict[_Key, str]) -> None:
+        """Give all partitions their new folders in one call, which SQL has no statement for.
+
+        New partitions are added beforehand and old ones dropped afterwards, both while they point
+        at no files. A reader thus sees either the old version or the new one.
         """
-    )
-
-    folders = [part.folder for part in version.parts]
-    if table.partition_by:
-        folders = [
-            f"{folder}/{child}"
-            for folder in folders
-            for child in table.folder.children(folder)
-            if child.startswith(f"{table.label_column}=")
-        ]
-    for start in range(0, len(folders), _PARTITIONS_PER_STATEMENT):
-        added = _partitions(table, folders[start : start + _PARTITIONS_PER_STATEMENT])
-        spark.sql(f"ALTER TABLE {target} ADD {added}")
-    return target
+        missing = wanted.keys() - self._listed().keys()
+        for keys in batched(missing, _PARTITIONS_PER_STATEMENT):
+            added = (f"{self._clause(key)} LOCATION {self._location(_NO_FILES)}" for key in keys)
+            self._spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+        listed, jvm, moved = self._listed(), self._spark._jvm, []
+        for key, partition in listed.items():
+            location = self._table.folder.java_uri(wanted.get(key, _NO_FILES))
+            if partition.location().getPath() != location.getPath():
+                moved.append(_relocated(partition, jvm.scala.Some(location)))
+        self._catalog.alterPartitions(self._identifier, jvm.PythonUtils.toSeq(moved))
+        for keys in batched(listed.keys() - wanted.keys(), _PARTITIONS_PER_STATEMENT):
+            self._spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(self._clause, keys))}")
 
+    def _listed(self) -> dict[_Key, object]:
+        """The catalog's own record of each partition."""
+        scala = self._spark._jvm.scala
+        partitions = self._catalog.listPartitions(self._identifier, scala.Option.empty())
+        partitions = scala.jdk.javaapi.CollectionConverters.asJava(partitions)
+        return {tuple(map(one.spec().apply, self._levels)): one for one in partitions}
 
-def register_view(source: Table | Replica, database: str, name: str, columns: StructType) -> str:
-    """Point a view at the current version of a table or replica, in one atomic step.
+    def _clause(self, key: _Key) -> str:
+        values = (f"{quoted(name)} = {_literal(value)}" for name, value in zip(self._levels, key))
+        return f"PARTITION ({', '.join(values)})"
 
-    This reads and copies no rows, so a running flow can do it after every batch.
-    """
-    table = source.table if isinstance(source, Replica) else source
-    version, target = table.current(), quoted(database, name)
-    if isinstance(source, Replica):
-        query = _replica_sql(source, version)
-    else:
-        query = _parts_sql(table, version, version.parts)
-    commented = (f"{quoted(f.name)} COMMENT {_literal(f.metadata[COMMENT])}" for f in columns)
-    table.spark.sql(
-        f"""
-        CREATE OR REPLACE VIEW {target} ({", ".join(commented)}) {_described(version)}
-        AS SELECT {", ".join(casts(version.schema(), columns))} FROM ({query})
-        """
-    )
-    return target
-
-
-def _parts_sql(table: Table, version: Version, parts: Sequence[Part]) -> str:
-    """``Table.read`` as a query over the files."""
-    schema = version.schema()
-    queries = [
-        f"SELECT {', '.join(casts(version.schema(part.schema_index), schema))} "
-        f"FROM parquet.{quoted(f'{table.folder.path}/{part.folder}')}"
-        for part in parts
-    ]
-    return " UNION ALL ".join(queries) or no_rows_sql(schema)
-
-
-def _replica_sql(replica: Replica, version: Version) -> str:
-    """``Replica.read`` as a query over the files."""
-    order, parts = replica.order, by_size(version.parts)
-    keys = ", ".join(map(quoted, order.keys))
-    sort_terms = [
-        *map(quoted, order.sequence_by),
-        order.is_delete_sql,
-        *map(quoted, order.tie_breakers(replica.columns)),
-    ]
-    return f"""
-        WITH bulk AS ({_parts_sql(replica.table, version, parts[:1])}),
-        rest AS ({_parts_sql(replica.table, version, parts[1:])}),
-        contested AS (
-            SELECT *, row_number() OVER (
-                PARTITION BY {keys} ORDER BY {", ".join(f"{term} DESC" for term in sort_terms)}
-            ) AS _place
-            FROM (
-                SELECT * FROM bulk LEFT SEMI JOIN rest USING ({keys}) UNION ALL SELECT * FROM rest
-            )
-        )
-        SELECT * FROM (
-            SELECT * FROM bulk LEFT ANTI JOIN rest USING ({keys})
-            UNION ALL SELECT * EXCEPT (_place) FROM contested WHERE _place = 1
-        )
-        WHERE NOT {order.is_delete_sql}
-    """
+    def _location(self, folder: str) -> str:
+        return _literal(f"{self._table.folder.path}/{folder}")
 
 
-def _described(version: Version) -> str:
-    properties = {**version.properties, "version": str(version.number)}
-    comment = _literal(properties.pop(COMMENT, ""))
-    pairs = (f"{_literal(name)} = {_literal(value)}" for name, value in properties.items())
-    return f"COMMENT {comment} TBLPROPERTIES ({', '.join(pairs)})"
+def _relocated(partition, location):
+    """A copy of a catalog partition with another location."""
+    old = partition.storage()
+    formats = old.inputFormat(), old.outputFormat(), old.serde(), old.compressed(), old.properties()
+    facts = partition.parameters(), partition.createTime(), partition.lastAccessTime()
+    return partition.copy(partition.spec(), old.copy(location, *formats), *facts, partition.stats())
 
 
-def _partitions(table: Table, folders: Sequence[str]) -> str:
-    clauses = []
-    for folder in folders:
-        levels = (level.partition("=") for level in folder.split("/"))
-        values = ", ".join(f"{quoted(name)} = {_literal(value)}" for name, _, value in levels)
-        clauses.append(f"PARTITION ({values}) LOCATION {_literal(f'{table.folder.path}/{folder}')}")
-    return " ".join(clauses)
+def _details(spark: SparkSession, name: str) -> dict:
+    described = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]
+    return {"table_properties": {}, "partition_columns": []} | json.loads(described)
 
 
-def describe(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
-    """What the catalog says about each column of the given layers' tables.
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns by which the catalog says that a table is partitioned."""
+    return _details(spark, name)["partition_columns"]
 
-    Helper columns are left out. A column is a partition column if its folder label is one.
-    """
+
+def read(spark: SparkSession, name: str) -> DataFrame:
+    """A registered table without its helper columns, and with empty text where it belongs."""
+    rows = spark.table(name)
+    for column in partition_columns(spark, name)[:1]:
+        rows = rows.withColumn(column, F.when(F.col("_is_empty"), "").otherwise(F.col(column)))
+    return rows.drop(*(helper.name for helper in _HELPERS))
+
+
+def describe(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
+    """What the catalog says about each column of the given layers' tables, helpers apart."""
     rows = []
     for layer, name in tables.items():
-        details = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
-        helpers = details.get("partition_columns", [])
+        details = _details(spark, name)
         rows += [
             {
                 "layer": layer,
                 "column_name": column.name.lower(),
                 "data_type": column.dataType.simpleString(),
-                "is_partition": f"{column.name}_part" in helpers,
-                "quality": details.get("table_properties", {}).get("quality"),
+                "is_partition": column.name in details["partition_columns"],
+                "quality": details["table_properties"].get("quality"),
                 "comment": column.metadata.get(COMMENT),
             }
             for column in spark.table(name).schema
-            if column.name not in helpers
+            if column.name not in (helper.name for helper in _HELPERS)
         ]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _DESCRIPTION))

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -24,10 +25,19 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def create(self) -> None:
-        """Make the folder if it is missing."""
-        if not self.exists(""):
-            self._fs.mkdirs(self._at(""))
+    @property
+    def name(self) -> str:
+        """A short name that tells this folder from all others."""
+        return f"{self.path.rpartition('/')[2]}-{zlib.crc32(self.path.encode()):08x}"
+
+    def java_uri(self, name: str):
+        """A subfolder as Spark's catalog names it."""
+        return self._at(name).toUri()
+
+    def create(self, name: str = "") -> None:
+        """Make the folder or a subfolder if it is missing."""
+        if not self.exists(name):
+            self._fs.mkdirs(self._at(name))
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -37,6 +47,21 @@ class Folder:
         """The sorted names directly inside a subfolder."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names that fit a pattern in which ``*`` ends any number of levels."""
+        found = [""] if self.exists("") else []
+        for level in pattern.split("/"):
+            if level.endswith("*"):
+                listed = ((name, child) for name in found for child in self.children(name))
+                found = [f"{name}/{child}" for name, child in listed if child.startswith(level[:-1])]
+            else:
+                found = list(filter(self.exists, (f"{name}/{level}" for name in found)))
+        return [name[1:] for name in found]
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         with closing(self._fs.open(self._at(name))) as stream:
@@ -47,6 +72,11 @@ class Folder:
         with closing(self._fs.create(self._at(name))) as stream:
             stream.write(text.encode())
 
+    def mark(self, name: str) -> None:
+        """Make an empty file, which this object may discard again."""
+        self.write_text(name, "")
+        self._published.add(name)
+
     def set_modified(self, name: str, epoch_ms: int) -> None:
         """Set a file's modification time."""
         self._fs.setTimes(self._at(name), epoch_ms, -1)
@@ -73,7 +103,12 @@ class Folder:
         self._published.add(name)
         return True
 
-    def discard(self, name: str) -> None:
-        """Remove a subfolder, but only if this very object published it or the folder it is in."""
-        if name.partition("/")[0] in self._published:
-            self._fs.delete(self._at(name), True)
+    def discard(self, name: str) -> bool:
+        """Remove something, but only if this very object made it or the folder it is in."""
+        is_own = not self._published.isdisjoint((name, name.partition("/")[0]))
+        return is_own and self._fs.delete(self._at(name), True)
+
+    def move(self, name: str, into: str) -> None:
+        """Move a subfolder into another."""
+        self.create(into)
+        self._fs.rename(self._at(name), self._at(f"{into}/{name}"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.changes import ChangeOrder
 from rowtide.storage.replica import MERGED_IN, Replica
-from rowtide.storage.versions import Batch, Part, Version
+from rowtide.storage.versions import Batch, Commit, Version
 
 _KEPT = "_kept"
 
@@ -20,21 +20,33 @@ class KeyedTable(Replica):
         super().__init__(spark, path, f"{schema}, {_KEPT} boolean", order, **layout)
 
     def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, keep: Column | bool = True
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        keep: Column | bool = True,
+        near: DataFrame | None = None,
     ) -> Version:
-        """Set one row per key, but remove the keys of the rows for which ``keep`` is false."""
-        return self.merge(rows.withColumn(_KEPT, F.lit(keep)), batch)
+        """Set one row per key, but remove the keys that have only rows for which ``keep`` is false.
+
+        To have costly rows computed only once, pass cheaper ones that fall in the same buckets as
+        ``near``.
+        """
+        base = self.table.current()
+        if base.includes(batch):
+            return base
+        touched = self.table.parts_near(rows if near is None else near, base)
+        marked = rows.withColumn(_KEPT, F.lit(keep))
+        return self._rewrite(Commit("merge", base, touched, batch), marked)
 
     def exchange(self, old: DataFrame, new: DataFrame, batch: Batch | None = None) -> Version:
-        """Upsert the ``new`` rows and remove the keys of ``old`` that are not among them."""
+        """Remove the keys of ``old`` and upsert ``new`` rows, which must fall in its buckets."""
         removals = old.select(*self.order.keys, F.lit(False).alias(_KEPT))
         rows = new.withColumn(_KEPT, F.lit(True)).unionByName(removals, allowMissingColumns=True)
-        return self.merge(rows, batch)
+        return self.upsert(rows, batch, F.col(_KEPT), near=old)
 
     def _visible(self, state: DataFrame) -> DataFrame:
         return super()._visible(state).drop(_KEPT)
 
-    def _reduce(self, rows: DataFrame, base: Version, replaced: Sequence[Part]) -> DataFrame:
-        """No write comes late, so a removal is kept only while it may hide another part's row."""
-        latest = super()._reduce(rows, base, replaced)
-        return latest.where(_KEPT) if len(replaced) == len(base.parts) else latest
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        """No write comes late, so a removal need not be remembered."""
+        return super()._reduce(rows).where(_KEPT)

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.joins import lookup
 from rowtide.storage.table import Table
 from rowtide.storage.versions import Batch, Version
 
 MAX_SMALL_PARTS = 16
+SMALL_PART_BYTES = 64 << 20
 
 _NEW = "_new"
 
@@ -17,26 +19,24 @@ class Ledger(Table):
     """Memory for streams whose records may be late by any amount.
 
     A state store would have to keep such a stream's whole past on the executors. A ledger keeps it
-    in Parquet. If it is sorted by a time, each batch reads only the stretch that its rows fall in.
+    in Parquet, in buckets of time or of keys, and a batch reads only the buckets that it falls in.
     """
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **writing) -> Version:
-        """Add rows, and compact whenever enough small batches have gathered."""
+        """Add rows, and compact the buckets in which enough small batches have gathered."""
         super().append(rows, batch, **writing)
-        return self.compact(min_parts=MAX_SMALL_PARTS)
+        return self.compact(SMALL_PART_BYTES, MAX_SMALL_PARTS)
 
-    def since(self, rows: DataFrame, start: str) -> DataFrame:
-        """The stored rows from the least value that the column ``start`` has in ``rows``."""
-        earliest = rows.agg(F.min(start)).scalar()
-        return self.read().where(F.col(self.sort_by) >= earliest)
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with any of ``rows`` in keys that determine the bucket."""
+        return lookup(self.read_near(rows), rows.select(*keys).distinct(), keys, "left_semi")
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], near: Sequence[str]) -> DataFrame:
         """One copy of each of ``rows`` whose ``identity`` is not stored yet; null matches null.
 
-        ``near`` names some filled identity columns by which to look for stored copies, the sort
-        column first.
+        ``near`` names some filled identity columns by which to look for stored copies.
         """
-        stored = self.lookup(rows.select(*near), near).select(*identity, F.lit(False).alias(_NEW))
+        stored = self.matching(rows, near).select(*identity, F.lit(False).alias(_NEW))
         both = rows.withColumn(_NEW, F.lit(True)).unionByName(stored, allowMissingColumns=True)
         payload = (F.first(name).alias(name) for name in rows.columns if name not in identity)
         copies = both.groupBy(*identity).agg(F.bool_and(_NEW).alias(_NEW), *payload)

@@ -1,25 +1,22 @@
 """A stored replica of a source table, kept current by merging batches of its changes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-from rowtide.operators.changes import DELETED, ChangeOrder, last_and_last_where, latest_changes
-from rowtide.operators.joins import fits_broadcast, lookup
-from rowtide.operators.tally import Tally
+from rowtide.functions.columns import aligned
+from rowtide.operators.changes import ChangeOrder, latest_changes
+from rowtide.operators.expectations import Gate
+from rowtide.operators.joins import lookup
+from rowtide.storage.buckets import SINGLE
 from rowtide.storage.table import Table
 from rowtide.storage.versions import Batch, Commit, Part, Version
 
 # The number of the commit that brought a stored change.
 MERGED_IN = "_merged_in"
 
-REWRITE_BELOW_ROWS = 1_000_000
-MAX_PARTS = 12
-
-# A part is worth rewriting together with at least a quarter as many other rows.
-_SIZE_RATIO = 4
 _AGE = "_age"
 
 
@@ -27,13 +24,13 @@ class Replica:
     """Stores the last change of every key, and shows the keys whose last change is no delete.
 
     Deletes stay as tombstones with their sequence, so an older change never overwrites or revives
-    a row, however late it comes. Keys are matched across partitions: a row that moves to another
-    partition is shown only there.
+    a row, however late it comes.
+
+    The rows lie in buckets, by an expression of their key. A merge rewrites the buckets that its
+    batch touches and no others, at every size. Each key is therefore stored exactly once, a row
+    that moves to another partition leaves no copy, and reading is a plain scan.
 
-    Changes scatter over all files of a large table, so rewriting the files that a batch touches
-    would mean rewriting everything. A merge therefore rewrites only the part of the table that has
-    fewer than ``rewrite_below_rows`` rows, and its cost does not grow with the table. Where a key
-    is in several parts, reading takes its last change, and the parts are folded from time to time.
+    ``stored_as`` gives some columns another type in the files, for those who read them directly.
     """
 
     def __init__(
@@ -42,89 +39,96 @@ class Replica:
         path: str,
         schema: StructType | str,
         order: ChangeOrder,
-        rewrite_below_rows: int = REWRITE_BELOW_ROWS,
+        bucket_by: str = SINGLE,
+        stored_as: Mapping[str, DataType] | None = None,
         **layout,
     ):
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stored = StructType([*declared, StructField(MERGED_IN, IntegerType())])
-        self.table = Table(spark, path, stored, **layout)
+        stored = StructType([*_retyped(declared, stored_as or {})]).add(MERGED_IN, IntegerType())
+        self.table = Table(
+            spark, path, stored, bucket_by=bucket_by, hidden_when=order.is_delete_sql, **layout
+        )
         self.order = order
-        self.columns = declared.names
-        self._rewrite_below_rows = rewrite_below_rows
+        self._read_as = {name: declared[name].dataType for name in stored_as or ()}
+
+    def schema(self, version: Version | None = None) -> StructType:
+        """The columns of a change, with any that the table has gained."""
+        stored = (version or self.table.current()).schema()
+        return StructType([f for f in _retyped(stored, self._read_as) if f.name != MERGED_IN])
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The visible rows."""
-        return self._visible(self._state(version))
+        return self._visible(self._state(version or self.table.current()))
 
-    def joined(self, wanted: DataFrame, on: str, version: Version | None = None) -> DataFrame:
-        """The visible rows joined to ``wanted``, which is unique on the column ``on``.
-
-        The join comes first, so only the keys that it finds are searched for their last change.
-        """
-        version, keys = version or self.table.current(), list(self.order.keys)
-        rows = self._stored(version, wanted, [on], "inner")
-        if len(version.parts) < 2:
-            return self._visible(rows)
-        if on in keys:
-            return self._visible(latest_changes(rows, self.order))
-        # A stored row may be outdated, so it only nominates its key for a second lookup.
-        nominated = self._stored(version, rows.select(keys), keys, "left_semi")
-        return lookup(self._visible(latest_changes(nominated, self.order)), wanted, on)
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The visible rows of the buckets that some rows fall in."""
+        version = self.table.current()
+        return self._visible(self._state(version, self.table.parts_near(rows, version)))
 
     def tombstones(self, version: Version | None = None) -> DataFrame:
         """The remembered deletes."""
-        return self._state(version).where(self.order.is_delete()).select(self.columns)
+        state = self._state(version or self.table.current())
+        return state.where(self.order.is_delete()).drop(MERGED_IN)
 
     def merge(
-        self, changes: DataFrame, batch: Batch | None = None, tally: Tally | None = None
+        self,
+        changes: DataFrame,
+        batch: Batch | None = None,
+        gate: Gate | None = None,
+        truncate_when: str = "false",
     ) -> Version:
         """Merge changes as one commit. A batch that is already merged changes nothing.
 
-        The commit counts the keys for which it stored an upsert or a delete.
+        The commit counts the keys for which it stored an upsert or a delete, and the rows that a
+        ``gate`` dropped. Behind a gate, a row that meets ``truncate_when`` is no change: it voids
+        all changes up to its own sequence, whenever they arrive.
         """
         base = self.table.current()
-        small = [part for part in base.parts if part.rows < self._rewrite_below_rows]
-        rows = changes.select(*self.columns, F.lit(base.number + 1).alias(MERGED_IN))
-        if small:
-            rows = rows.unionByName(self.table.read(base, small))
-        new, deletes = f"{MERGED_IN} > {base.number}", self.order.is_delete_sql
-        measures = {
-            "upserted": f"count_if({new} AND NOT {deletes})",
-            "deleted": f"count_if({new} AND {deletes})",
-        }
-        merged = self._reduce(rows, base, small)
-        version = self.table.commit(Commit("merge", base, small, batch), merged, measures, tally)
-        if len(version.parts) > MAX_PARTS:
-            return self._fold(version, _outgrown(version.parts))
-        return version
-
-    def compact(self) -> Version:
-        """Fold all parts into one, so that the files hold each key once."""
-        base = self.table.current()
-        return self._fold(base, base.parts)
-
-    def changes_between(self, earlier: int, version: Version) -> DataFrame | None:
+        if base.includes(batch):
+            return base
+        if gate is None:
+            touched = self.table.parts_near(changes, base)
+            return self._rewrite(Commit("merge", base, touched, batch), changes)
+
+        ordinary = f"({truncate_when}) IS NOT TRUE"
+        buckets, truncate, counts = self._inspect(changes, base, gate, ordinary)
+        touched, sets = base.parts_of(buckets), {}
+        if truncate and _nulls_first(truncate) > _nulls_first(base.void_through or []):
+            touched, sets = base.parts, {"void_through": truncate, "removed_in": base.number + 1}
+        commit = Commit("merge", base, touched, batch, counts, sets)
+        return self._rewrite(commit, gate.keep(changes.where(ordinary)))
+
+    def restate(self, keys: DataFrame, changes: DataFrame, operation: str) -> Version:
+        """Forget all about some keys, deletes too, and store the last of their ``changes``.
+
+        The commit counts the visible rows that were ``removed`` first.
+        """
+        base, names = self.table.current(), list(self.order.keys)
+        touched = self.table.parts_near(keys, base)
+        stored = self._state(base, touched)
+        counts = {"removed": self._visible(lookup(stored, keys, names, "left_semi")).count()}
+        commit = Commit(operation, base, touched, None, counts, {"removed_in": base.number + 1})
+        return self._rewrite(commit, changes, lookup(stored, keys, names, "left_anti"))
+
+    def changes_between(self, earlier: int, version: Version) -> DataFrame:
         """How the visible rows changed since an earlier version, for tables derived from them.
 
-        Rows that came have ``sign`` 1, and those that they replaced or deleted -1. Only the keys
-        that were merged since are looked at. None if the table was reset or purged in between.
+        Rows that came have ``sign`` 1 and rows that went -1. Only the rewritten buckets are read.
         """
-        if version.replaced_in > earlier:
-            return None
-        keys, is_old = list(self.order.keys), F.col(MERGED_IN) <= earlier
-        recent = [part for part in version.parts if part.number > earlier]
-        merged = self.table.read(version, recent).where(~is_old)
-        past = self.table.version(earlier)
-        before = self._stored(past, merged.select(keys), keys, "left_semi")
-        if len(past.parts) == len(version.parts) == 1:
-            # Both versions hold each key once, so every merged change has already won.
-            came, went = self._visible(merged), self._visible(before)
-            return came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)))
-        winners = last_and_last_where(merged.unionByName(before), self.order, is_old)
-        sides = F.stack(F.lit(2), F.lit(1), "last", F.lit(-1), "last_where").alias("sign", "side")
-        signed = winners.where(F.col("last")[MERGED_IN] > earlier).select(*keys, sides)
-        visible = signed.where(~F.col("side")[DELETED])
-        return visible.select(*self.order.unpacked(F.col("side"), self.columns), "sign")
+        past, keys = self.table.version(earlier), list(self.order.keys)
+        unchanged = set(past.parts) & set(version.parts)
+        old, new = (
+            self._state(side, [part for part in side.parts if part not in unchanged])
+            for side in (past, version)
+        )
+        came = new.where(F.col(MERGED_IN) > earlier)
+        if version.removed_in > earlier:
+            went = old.join(new.where(F.col(MERGED_IN) <= earlier), keys, "left_anti")
+        else:
+            went = old.join(came, keys, "left_semi")
+        went = aligned(went, new.schema)
+        came, went = (self._visible(rows) for rows in (came, went))
+        return came.withColumn("sign", F.lit(1)).union(went.withColumn("sign", F.lit(-1)))
 
     def purge_tombstones(self, retention: int) -> Version:
         """Forget the deletes that lie more than ``retention`` behind the newest change.
@@ -133,58 +137,62 @@ class Replica:
         than that can revive a purged key, so choose it well above the worst delay seen.
         """
         base = self.table.current()
-        time = F.col(self.order.sequence_by[0])
-        newest = self.table.read(base).agg(F.max(time)).scalar()
-        expired = self.order.is_delete() & (time < newest - retention)
-        kept = self._state(base).where(expired.eqNullSafe(False))
-        return self.table.replace(kept, base=base, grouped=len(base.parts) == 1)
-
-    def _state(self, version: Version | None) -> DataFrame:
-        """The last stored change of each key."""
-        version = version or self.table.current()
-        parts = by_size(version.parts)
-        if len(parts) < 2:
-            return self.table.read(version)
-        bulk, rest = self.table.read(version, parts[:1]), self.table.read(version, parts[1:])
-        keys = rest.select(*self.order.keys)
-        if _outgrown(parts) == parts or not fits_broadcast(keys, version.rows - parts[0].rows):
-            return latest_changes(bulk.unionByName(rest), self.order)
-        # Most keys are in the largest part alone, and their rows need no shuffle.
-        contested = bulk.join(F.broadcast(keys), keys.columns, "left_semi").unionByName(rest)
-        alone = bulk.join(F.broadcast(keys), keys.columns, "left_anti")
-        return alone.unionByName(latest_changes(contested, self.order))
-
-    def _stored(self, version: Version, wanted: DataFrame, on: list[str], how: str) -> DataFrame:
-        """The stored changes, outdated ones too, joined to ``wanted``."""
-        whole = isinstance(wanted.schema[on[0]].dataType, IntegralType)
-        if whole and version.rows >= self._rewrite_below_rows:
-            return self.table.lookup(wanted, on, how, version)
-        return lookup(self.table.read(version), wanted, on, how)
+        state, time = self._state(base), F.col(self.order.sequence_by[0])
+        expired = self.order.is_delete() & (time < state.agg(F.max(time)).scalar() - retention)
+        return self.table.replace(state.where(expired.eqNullSafe(False)), base=base, grouped=True)
+
+    def _inspect(
+        self, rows: DataFrame, base: Version, gate: Gate, ordinary: str
+    ) -> tuple[set[int], list, dict[str, int]]:
+        """In one pass over a batch: the buckets that it touches, its last truncate, its counts."""
+        measures = gate.measures(among=ordinary)
+        keys = {name: F.col(name).cast(kind) for name, kind in self._read_as.items()}
+        buckets, truncate, counts = rows.withColumns(keys).agg(
+            F.collect_set(F.when(gate.passes(), F.expr(base.bucket_by))),
+            F.max(F.when(~F.expr(ordinary), F.struct(*self.order.sequence_by))),
+            F.expr(f"array({', '.join(measures.values())})"),
+        ).first()
+        return set(buckets), list(truncate or ()), dict(zip(measures, counts))
+
+    def _rewrite(
+        self, commit: Commit, changes: DataFrame, stored: DataFrame | None = None
+    ) -> Version:
+        """Write the last of the new and the ``stored`` changes in place of the commit's parts."""
+        base = commit.base
+        stored = self._state(base, commit.replaced) if stored is None else stored
+        schema = self.schema(base)
+        rows = aligned(changes, schema).withColumn(MERGED_IN, F.lit(base.number + 1))
+        rows = rows.unionByName(stored)
+        if void_through := commit.sets.get("void_through", base.void_through):
+            rows = rows.where(self._is_after(void_through, schema))
+        new, deletes = f"{MERGED_IN} > {base.number}", self.order.is_delete_sql
+        measures = {
+            "upserted": f"count_if({new} AND NOT {deletes})",
+            "deleted": f"count_if({new} AND {deletes})",
+        }
+        return self.table.commit(commit, self._reduce(rows), measures)
+
+    def _is_after(self, place: list, schema: StructType) -> Column:
+        names = self.order.sequence_by
+        bound = (F.lit(at).cast(schema[name].dataType).alias(name) for name, at in zip(names, place))
+        return F.struct(*names) > F.struct(*bound)
+
+    def _state(self, version: Version, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The stored change of each key."""
+        return aligned(self.table.read(version, parts), self.schema(version), MERGED_IN)
 
     def _visible(self, state: DataFrame) -> DataFrame:
         return state.where(~self.order.is_delete()).drop(MERGED_IN)
 
-    def _reduce(self, rows: DataFrame, base: Version, replaced: Sequence[Part]) -> DataFrame:
-        """What to store in place of the ``replaced`` parts of ``base``."""
+    def _reduce(self, rows: DataFrame) -> DataFrame:
         # Of equal changes the one merged first stays, so that a redelivery is no news.
-        aged = rows.select(*self.columns, (-F.col(MERGED_IN)).alias(_AGE), MERGED_IN)
+        aged = rows.select(*rows.columns[:-1], (-F.col(MERGED_IN)).alias(_AGE), MERGED_IN)
         return latest_changes(aged, self.order).drop(_AGE)
 
-    def _fold(self, base: Version, parts: Sequence[Part]) -> Version:
-        if len(parts) < 2:
-            return base
-        rows = self._reduce(self.table.read(base, parts), base, parts)
-        return self.table.commit(Commit("fold", base, parts), rows)
-
 
-def by_size(parts: Sequence[Part]) -> list[Part]:
-    """Parts from the largest to the smallest."""
-    return sorted(parts, key=lambda part: part.rows, reverse=True)
+def _retyped(schema: StructType, types: Mapping[str, DataType]) -> list[StructField]:
+    return [StructField(f.name, types.get(f.name, f.dataType), True, f.metadata) for f in schema]
 
 
-def _outgrown(parts: Sequence[Part]) -> list[Part]:
-    """The largest part that is not much larger than all smaller ones together, and those."""
-    parts = by_size(parts)
-    while parts and parts[0].rows > _SIZE_RATIO * sum(part.rows for part in parts[1:]):
-        parts.pop(0)
-    return parts
+def _nulls_first(place: list) -> list[tuple]:
+    return [(value is not None, value) for value in place]

@@ -4,34 +4,41 @@ Plain Parquet folders show half-written batches and forget which batches they ho
 is staged in a hidden folder and published by one rename::
 
     <table>/_version=7/commit.json
-    <table>/_version=7/_origin=load-0/country_part=Norway/part-00000.parquet
+    <table>/_version=7/_origin=rewrite/_bucket=3/country_part=Norway/part-00000.parquet
 
-``commit.json`` lists the folders that make up the table from then on. Published files never change,
-so readers, cached plans and retried tasks always find what they started with. The file system has
-to rename folders atomically, as HDFS and hierarchical object stores do.
+``commit.json`` lists the folders that make up the table from then on, and reading is a plain scan of
+them. Published files never change, so readers and retried tasks find what they started with. The
+file system has to rename folders atomically, as HDFS and hierarchical object stores do.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from rowtide.functions.clock import DAY_MS, now_ms
-from rowtide.functions.columns import aligned, casts, quoted
-from rowtide.operators.joins import Coverage, counted_lookup
+from rowtide.functions.columns import aligned, casts
 from rowtide.operators.tally import Measures, Tally
 from rowtide.sources.file_stream import file_stream
+from rowtide.storage import labels
+from rowtide.storage.buckets import SINGLE
 from rowtide.storage.files import Folder
-from rowtide.storage.versions import REWRITE, Batch, Commit, Part, Version, version_folder
+from rowtide.storage.readers import Readers
+from rowtide.storage.versions import BUCKET, Batch, Commit, Part, Version, version_folder
 
 RESET_ALLOWED = "reset.allowed"
-COMPACT_BELOW_ROWS = 50_000_000
+COMPACT_BELOW_BYTES = 1 << 30
+# A stream forgets a file's name this long after it was written. No load takes that long to commit.
+LOAD_MEMORY = "7d"
 
 _LOG = logging.getLogger(__name__)
 _RECORD = "commit.json"
+_PAST = "_past"
 _HISTORY = (
     "number int, generation int, operation string, batch bigint, counts map<string,bigint>, "
     "started_ms bigint, committed_ms bigint"
@@ -46,26 +53,16 @@ class WriteConflictError(RuntimeError):
     """Another writer changed the table in a way that this commit did not allow for."""
 
 
-def partition_label(value: Column) -> Column:
-    """The name of the folder for a partition value.
-
-    Folder names cannot tell empty text from null and are limited in length and alphabet, so the
-    exact value stays in the files and folders get a short ASCII label.
-    """
-    label = F.url_encode(value)
-    for special, plain in zip("%+*", "~_-"):
-        label = F.replace(label, F.lit(special), F.lit(plain))
-    return F.substring(label, 1, 64)
-
-
 class Table:
-    """A table that is appended to or replaced, exactly once per batch.
+    """A table that is appended to or rewritten, exactly once per batch.
 
-    ``partition_by`` names a text column that splits the files into folders, and ``sort_by`` a
-    whole-number column that orders each file. Rewritten folders that this object wrote itself are
-    removed ``retention_ms`` after they were superseded.
+    Files are split into folders by a ``bucket_by`` expression and then by the text column
+    ``partition_by``, where the rows that meet ``hidden_when`` get a folder of their own. Each file
+    is ordered by ``sort_by``.
 
-    The further keywords of ``append`` and ``replace`` are those of ``commit``.
+    A superseded folder is removed after ``retention_ms``, if this object wrote it and none of the
+    table's ``readers`` still needs it. The further keywords of ``append`` and ``replace`` are those
+    of ``commit``.
     """
 
     def __init__(
@@ -74,35 +71,44 @@ class Table:
         path: str,
         schema: StructType | str,
         *,
+        bucket_by: str | None = None,
         partition_by: str | None = None,
+        hidden_when: str = "false",
         sort_by: str | None = None,
         properties: Mapping[str, str] | None = None,
         retention_ms: int = DAY_MS,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.readers = Readers(self.folder)
+        # Called, under their names, after every commit of this object.
+        self.listeners: dict[str, Callable[[], object]] = {}
         self.partition_by = partition_by
-        self.sort_by = sort_by
         self.retention_ms = retention_ms
+        self._hidden_when = hidden_when
+        self._sort_by = sort_by
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._empty = Version(
-            schemas=(declared.toNullable().json(),), properties=dict(properties or {})
+            bucket_by=bucket_by,
+            schemas=(declared.toNullable().json(),),
+            properties=dict(properties or {}),
         )
         self._latest = self._empty
-        self._retired: list[tuple[int, Part]] = []
+        self._superseded: list[tuple[int, int, Part]] = []
+        self._clearing = threading.RLock()
 
     def version(self, number: int) -> Version:
         """The record of one commit; 0 is the table before any."""
         if number == 0:
             return self._empty
-        return Version.from_json(self.folder.read_text(f"{version_folder(number)}/{_RECORD}"))
+        return Version.from_json(self.folder.read_text(f"{self._found(number)}/{_RECORD}"))
 
     def current(self) -> Version:
         """The record of the latest commit, found without listing the table's whole past."""
         latest = self._latest
         number, step = latest.number, 1
         while step:
-            if self.folder.exists(version_folder(number + step)):
+            if self._found(number + step):
                 number, step = number + step, step * 2
             else:
                 step //= 2
@@ -110,16 +116,9 @@ class Table:
             latest = self._latest = self.version(number)
         return latest
 
-    def folder_columns(self) -> list[StructField]:
-        """The helper columns that Spark derives from the folder names."""
-        columns = [StructField("_version", IntegerType()), StructField("_origin", StringType())]
-        if self.partition_by:
-            columns.append(StructField(self.label_column, StringType()))
-        return columns
-
     @property
     def label_column(self) -> str:
-        """The helper column that holds the folder label of ``partition_by``."""
+        """The name under which folders carry the label of ``partition_by``."""
         return f"{self.partition_by}_part"
 
     def checkpoint(self, name: str) -> str:
@@ -130,60 +129,45 @@ class Table:
         """One row per commit: its operation, batch, counts and times."""
         if self.current().number == 0:
             return self.spark.createDataFrame([], _HISTORY)
-        records = f"{self.folder.path}/{version_folder('*')}/{_RECORD}"
+        places = ["", f"{_PAST}/"] if self.folder.exists(_PAST) else [""]
+        records = [f"{self.folder.path}/{at}{version_folder('*')}/{_RECORD}" for at in places]
         return self.spark.read.schema(_HISTORY).json(records)
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current version no longer uses, for a retention job to clear."""
-        return sorted(f"{self.folder.path}/{part.folder}" for part in self._superseded())
-
-    def keeps_all_loads(self) -> bool:
-        """Whether a new stream would see every row, because no compacted load has been cleared."""
-        origin = self.current().load_origin
-        return all(self.folder.exists(p.folder) for p in self._superseded() if p.origin == origin)
-
     def read(
         self, version: Version | None = None, parts: Sequence[Part] | None = None
     ) -> DataFrame:
         """The rows of the latest version or of an earlier one, or only of some of its parts."""
         version = version or self.current()
-        rows = self._scan(version, version.parts if parts is None else parts)
-        return rows.select(version.schema().names)
+        return self._scan(version, version.parts if parts is None else parts, "")
 
-    def lookup(
-        self,
-        wanted: DataFrame,
-        keys: Sequence[str],
-        how: str = "left_semi",
-        version: Version | None = None,
-    ) -> DataFrame:
-        """Join or semi-join the rows to ``wanted``, at a cost that depends mostly on the latter.
+    def read_partition(self, value: str | None) -> DataFrame:
+        """The rows with one value of ``partition_by``, read from its folders alone."""
+        version = self.current()
+        label = self.spark.range(1).select(labels.label_of(F.lit(value))).first()[0]
+        below = f"/{self.label_column}={label}"
+        parts = [part for part in version.parts if self.folder.exists(part.folder + below)]
+        return self._scan(version, parts, below)
 
-        The first key has to be a whole number. Parts, row groups and pages that lie far from its
-        wanted values are not read, which works best if it is the sort column or rises with it.
-        """
+    def parts_near(self, rows: DataFrame, version: Version | None = None) -> list[Part]:
+        """The parts of the buckets that some rows fall in."""
         version = version or self.current()
-        coverage = Coverage.of(wanted, keys[0]) if version.parts else Coverage(keys[0], 0, [])
-        near = [
-            part
-            for part in version.parts
-            if keys[0] != self.sort_by or part.low is None or coverage.overlaps(part.low, part.high)
-        ]
-        rows = self.read(version, near).where(coverage.sql)
-        return counted_lookup(rows, wanted, coverage.count, keys, how)
-
-    def read_partition(self, value: str) -> DataFrame:
-        """The rows with one value of ``partition_by``, read from its folders alone."""
+        if not version.parts or version.bucket_by in (None, SINGLE):
+            return list(version.parts)
+        touched = rows.select(F.expr(version.bucket_by)).distinct().collect()
+        return version.parts_of({bucket for (bucket,) in touched})
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that some rows fall in."""
         version = self.current()
-        label = F.nullif(partition_label(F.lit(value)), F.lit(""))
-        rows = self._scan(version, version.parts).where(F.col(self.label_column).eqNullSafe(label))
-        return rows.where(F.col(self.partition_by) == value).select(version.schema().names)
+        return self.read(version, self.parts_near(rows, version))
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(
+        self, files_per_batch: int | None = None, schema: StructType | None = None
+    ) -> DataFrame:
         """The appended rows as a stream. It sees only committed loads and never a compaction."""
         version = self.current()
         loads = f"{version_folder('*')}/_origin={version.load_origin}"
-        reader = file_stream(self.spark, version.schema(), files_per_batch)
+        reader = file_stream(self.spark, schema or version.schema(), files_per_batch, LOAD_MEMORY)
         return reader.parquet(f"{self.folder.path}/{loads}")
 
     def create(self) -> Version:
@@ -200,19 +184,19 @@ class Table:
     ) -> Version:
         """Swap all rows at once. Pass ``base`` if they were derived from that version."""
         base = base or self.current()
-        swap = Commit("replace", base, base.parts, batch, sets={"replaced_in": base.number + 1})
+        swap = Commit("replace", base, base.parts, batch, sets={"removed_in": base.number + 1})
         return self.commit(swap, rows, **writing)
 
-    def compact(self, below_rows: int = COMPACT_BELOW_ROWS, min_parts: int = 2) -> Version:
-        """Rewrite the small parts as one if there are enough, while appends and streams go on."""
-        base = self.current()
-        small = [part for part in base.parts if part.rows < below_rows]
-        if len(small) < min_parts:
+    def compact(self, below_bytes: int = COMPACT_BELOW_BYTES, min_parts: int = 2) -> Version:
+        """Rewrite each bucket's small parts as one if it has enough. Appends and streams go on."""
+        base, small = self.current(), defaultdict(list)
+        for part in base.parts:
+            if part.size_bytes < below_bytes:
+                small[part.bucket].append(part)
+        parts = [part for found in small.values() if len(found) >= min_parts for part in found]
+        if not parts:
             return base
-        rows = self.read(base, small)
-        if not self.partition_by:
-            rows = rows.hint("rebalance")
-        return self.commit(Commit("compact", base, small), rows)
+        return self.commit(Commit("compact", base, parts), self.read(base, parts).hint("rebalance"))
 
     def alter(self, schema: StructType) -> Version:
         """Add or widen columns. No file is rewritten; older rows are adapted when read."""
@@ -229,15 +213,15 @@ class Table:
             )
 
     def reset(self) -> Version:
-        """Start a new generation without rows, stream progress or schema changes."""
+        """Start a new generation without rows, stream progress or schema changes.
+
+        It has the buckets that this object was given, so a rebuild is the way to change them.
+        """
         self.check_resettable()
         base = self.current()
-        fresh = {
-            "generation": base.generation + 1,
-            "replaced_in": base.number + 1,
-            "progress": {},
-            "schemas": self._empty.schemas,
-        }
+        blank = ("rewritten_in", "bucket_by", "schemas", "progress", "void_through")
+        fresh = {name: getattr(self._empty, name) for name in blank}
+        fresh |= {"generation": base.generation + 1, "removed_in": base.number + 1}
         return self.commit(Commit("reset", base, base.parts, sets=fresh))
 
     def commit(
@@ -245,91 +229,121 @@ class Table:
         commit: Commit,
         rows: DataFrame | None = None,
         measures: Measures | None = None,
-        tally: Tally | None = None,
+        keep: str = "true",
         grouped: bool = False,
     ) -> Version:
-        """Write a commit's rows and publish them, unless its batch is in the table already.
+        """Write the rows that meet ``keep`` and publish them, unless the batch is in the table.
 
-        The commit stores the ``measures`` of the written rows and the result of a ``tally`` taken
-        further upstream. Rows that come straight from a table with the same partitioning are
-        ``grouped`` and need no shuffle.
+        The commit stores the ``measures`` of all the rows, kept or not. Rows that come straight
+        from a table with the same folders are ``grouped`` and need no shuffle.
         """
         if commit.base.includes(commit.batch):
             return commit.base
         with self.folder.staging() as staged:
-            measured = {}
+            target, measured, sizes = f"{staged}/_origin={commit.origin}", {}, {}
             if rows is not None:
-                target = f"{self.folder.path}/{staged}/_origin={commit.origin}"
-                labelled = self._labelled(rows, grouped)
-                measured = self._write(labelled, commit.base.schema(), target, measures or {})
-            if tally:
-                measured |= tally.result()
-            version = self._publish(staged, commit, measured)
+                measured = self._write(rows, commit.base, target, measures or {}, keep, grouped)
+                sizes = self._sizes(target, commit.base) if measured["written"] else {}
+            version = self._publish(staged, commit, sizes, measured)
         _LOG.info("%s: %s %s", self.folder.path, commit.operation, version.counts)
-        self._retire(commit.replaced)
+        with self._clearing:
+            self._superseded += [(version.number, now_ms(), part) for part in commit.replaced]
+            for listener in self.listeners.values():
+                listener()
+            self.clear()
         return version
 
-    def _superseded(self) -> set[Part]:
-        latest = self.current()
-        past = {part for number in range(1, latest.number) for part in self.version(number).parts}
-        return past - set(latest.parts)
+    def clear(self, retention_ms: int | None = None) -> None:
+        """Remove this object's own superseded folders that have served their retention.
+
+        A commit without folders moves aside, so that streams do not list the table's whole past.
+        """
+        latest_ms = now_ms() - (self.retention_ms if retention_ms is None else retention_ms)
+        with self._clearing:
+            if not self._superseded or self._superseded[0][1] > latest_ms:
+                return
+            oldest, waiting = self.readers.oldest(self.current().number), []
+            for number, superseded_ms, part in self._superseded:
+                if number > oldest or superseded_ms > latest_ms:
+                    waiting.append((number, superseded_ms, part))
+                elif self.folder.discard(part.folder) and not self._data_folders(part.number):
+                    self.folder.move(version_folder(part.number), _PAST)
+            self._superseded = waiting
+
+    def superseded_folders(self, for_all_readers: bool = True) -> list[str]:
+        """The data folders that are out of use, for a retention job to clear."""
+        oldest = self.current()
+        if for_all_readers:
+            oldest = self.version(self.readers.oldest(oldest.number))
+        needed = {part.folder for part in oldest.parts}
+        return sorted(
+            f"{self.folder.path}/{folder}"
+            for folder in self._data_folders("*")
+            if folder not in needed and int(folder.split("/")[0].split("=")[1]) <= oldest.number
+        )
+
+    def _found(self, number: int) -> str | None:
+        """Where a commit's folder lies, if there is such a commit."""
+        places = version_folder(number), f"{_PAST}/{version_folder(number)}"
+        return next(filter(self.folder.exists, places), None)
+
+    def _data_folders(self, number: int | str) -> list[str]:
+        buckets = f"/{BUCKET}=*" if self.current().bucket_by else ""
+        return self.folder.matching(f"{version_folder(number)}/_origin=*{buckets}")
 
-    def _scan(self, version: Version, parts: Sequence[Part]) -> DataFrame:
-        """Read parts in the version's schema, with the helper columns."""
-        fields = [*version.schema(), *self.folder_columns()]
-        folders: dict[int, list[str]] = {}
+    def _scan(self, version: Version, parts: Sequence[Part], below: str) -> DataFrame:
+        """Read parts, or a folder below each, in the version's schema."""
+        schema, folders = version.schema(), defaultdict(list)
         for part in parts:
-            folders.setdefault(part.schema_index, []).append(f"{self.folder.path}/{part.folder}")
+            folders[part.schema_index].append(f"{self.folder.path}/{part.folder}{below}")
         if not folders:
-            return self.spark.sql(no_rows_sql(fields))
-
-        scans = []
-        for index, paths in folders.items():
-            written = StructType([*version.schema(index), *self.folder_columns()])
-            scan = self.spark.read.schema(written).option("basePath", self.folder.path)
-            rows = scan.parquet(*paths)
-            scans.append(rows if index == len(version.schemas) - 1 else aligned(rows, fields))
-        return reduce(DataFrame.unionByName, scans)
-
-    def _labelled(self, rows: DataFrame, grouped: bool) -> DataFrame:
-        """The rows with their folder's label, if any, gathered so that a folder gets few files."""
-        if not self.partition_by:
-            return rows
-        rows = rows.withColumn(self.label_column, partition_label(F.col(self.partition_by)))
-        # Unlike repartition, rebalance splits a partition value that holds most of the rows.
-        return rows if grouped else rows.hint("rebalance", self.label_column)
-
-    def _write(self, rows: DataFrame, schema: StructType, folder: str, measures: Measures) -> dict:
-        """Write rows in sorted files and return what was measured on the way."""
-        labels = [self.label_column] if self.partition_by else []
-        measures = {**measures, "written": "count(*)"}
-        if self.sort_by:
-            measures.update(low=f"min({quoted(self.sort_by)})", high=f"max({quoted(self.sort_by)})")
-        measured = Tally(rows, measures)
-        rows = aligned(measured.rows, schema, *labels)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*labels, self.sort_by)
-        rows.write.partitionBy(*labels).parquet(folder)
-        return measured.result()
-
-    def _publish(self, staged: str, commit: Commit, measured: Mapping[str, int]) -> Version:
+            return self.spark.sql(f"SELECT {', '.join(casts([], schema))} WHERE false")
+        scans = (
+            self.spark.read.schema(version.schema(index)).parquet(*paths, recursiveFileLookup=True)
+            for index, paths in folders.items()
+        )
+        return reduce(DataFrame.union, (aligned(scan, schema) for scan in scans))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        base: Version,
+        target: str,
+        measures: Measures,
+        keep: str,
+        grouped: bool,
+    ) -> dict[str, int]:
+        """Write rows to their folders and return what was measured on the way."""
+        levels = {BUCKET: F.expr(base.bucket_by)} if base.bucket_by else {}
+        if self.partition_by:
+            label = labels.label_of(F.col(self.partition_by))
+            hidden = F.when(F.expr(self._hidden_when), labels.HIDDEN)
+            levels[self.label_column] = hidden.otherwise(label)
+        rows = rows.withColumns(levels)
+        if levels and not grouped:
+            # Unlike repartition, rebalance splits a folder that gets most of the rows.
+            rows = rows.hint("rebalance", *levels)
+        tally = Tally(rows, {**measures, "written": f"count_if({keep})"})
+        rows = tally.rows.where(keep)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*levels, self._sort_by)
+        writer = aligned(rows, base.schema(), *levels).write.partitionBy(*levels)
+        writer.parquet(f"{self.folder.path}/{target}")
+        return tally.result()
+
+    def _sizes(self, target: str, base: Version) -> dict[int | None, int]:
+        """The bytes that were written to each bucket."""
+        if not base.bucket_by:
+            return {None: self.folder.size(target)}
+        folders = self.folder.matching(f"{target}/{BUCKET}=*")
+        return {int(folder.rpartition("=")[2]): self.folder.size(folder) for folder in folders}
+
+    def _publish(self, staged: str, commit: Commit, sizes: dict, measured: dict) -> Version:
         """Give a staged commit the next number, trying again if another writer takes it first."""
         while commit.can_follow(latest := self.current()):
-            version = commit.applied_to(latest, measured)
+            version = commit.applied_to(latest, sizes, measured)
             self.folder.write_text(f"{staged}/{_RECORD}", version.to_json())
             if self.folder.publish(staged, version_folder(version.number)):
                 self._latest = version
                 return version
         raise WriteConflictError(f"{self.folder.path} changed during the {commit.operation}.")
-
-    def _retire(self, replaced: Sequence[Part]) -> None:
-        """Clear this object's own rewrites once their retention is over. Streams may need loads."""
-        now = now_ms()
-        self._retired += [(now, part) for part in replaced if part.origin == REWRITE]
-        while self._retired and now - self._retired[0][0] > self.retention_ms:
-            self.folder.discard(self._retired.pop(0)[1].folder)
-
-
-def no_rows_sql(fields: Sequence[StructField]) -> str:
-    """A query for an empty table with the given columns."""
-    return f"SELECT {', '.join(casts([], fields))} WHERE false"

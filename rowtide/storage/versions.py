@@ -1,7 +1,7 @@
 """The record that describes one version of a table, and the commit that leads to the next."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from rowtide.functions.clock import now_ms
 
 # The origin of files that rearrange or replace rows. Streams read only loads, which add rows.
 REWRITE = "rewrite"
+BUCKET = "_bucket"
 
 
 class Batch(NamedTuple):
@@ -24,21 +25,20 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Part:
-    """The Parquet files that one commit wrote."""
+    """The Parquet files that one commit wrote, or those of them that belong to one bucket."""
 
     number: int
     origin: str
-    rows: int
-    # The least and greatest value of the table's sort column, if it has one.
-    low: int | None
-    high: int | None
+    bucket: int | None
+    size_bytes: int
     # Which of the table's successive schemas the files have.
     schema_index: int
 
     @property
     def folder(self) -> str:
         """Where the files lie, relative to the table."""
-        return f"{version_folder(self.number)}/_origin={self.origin}"
+        folder = f"{version_folder(self.number)}/_origin={self.origin}"
+        return folder if self.bucket is None else f"{folder}/{BUCKET}={self.bucket}"
 
 
 @dataclass(frozen=True)
@@ -48,14 +48,21 @@ class Version:
     number: int = 0
     # Counts the table's resets. Streams and checkpoints belong to one generation.
     generation: int = 0
-    # The last commit that swapped or discarded all rows.
-    replaced_in: int = 0
+    # The last commit of this generation that took the place of any part.
+    rewritten_in: int = 0
+    # The last commit that let rows go without putting newer ones in their place.
+    removed_in: int = 0
     parts: tuple[Part, ...] = ()
+    bucket_by: str | None = None
     # Every schema that the table has had in this generation, as JSON, the current one last.
     schemas: tuple[str, ...] = ()
     properties: dict[str, str] = field(default_factory=dict)
     # The last batch taken from each writer.
     progress: dict[str, int] = field(default_factory=dict)
+    # For a replica, the place in the source's log up to which all changes are void.
+    void_through: list | None = None
+    # What the table's owner has to remember, even through a reset.
+    notes: dict[str, list] = field(default_factory=dict)
 
     operation: str | None = None
     batch: int | None = None
@@ -63,11 +70,6 @@ class Version:
     started_ms: int | None = None
     committed_ms: int | None = None
 
-    @property
-    def rows(self) -> int:
-        """The number of stored rows."""
-        return sum(part.rows for part in self.parts)
-
     @property
     def load_origin(self) -> str:
         """The origin of the files that are appended in this generation."""
@@ -77,6 +79,10 @@ class Version:
         """Whether ``batch`` has already been committed."""
         return batch is not None and self.progress.get(batch.writer, -1) >= batch.number
 
+    def parts_of(self, buckets: Collection[int]) -> list[Part]:
+        """The parts that hold some buckets."""
+        return [part for part in self.parts if part.bucket in buckets]
+
     def schema(self, index: int = -1) -> StructType:
         """The table's columns, now or in one of its earlier schemas."""
         return StructType.fromJson(json.loads(self.schemas[index]))
@@ -102,6 +108,8 @@ class Commit:
     base: Version
     replaced: Sequence[Part] = ()
     batch: Batch | None = None
+    # What was counted before the write.
+    counts: Mapping[str, int] = field(default_factory=dict)
     # Further fields of the version that the commit sets.
     sets: Mapping[str, object] = field(default_factory=dict)
     prepared_ms: int = field(default_factory=now_ms)
@@ -112,29 +120,32 @@ class Commit:
         return self.base.load_origin if self.operation == "append" else REWRITE
 
     def can_follow(self, latest: Version) -> bool:
-        """Whether it still holds. Only appends and compactions survive other writers' commits."""
+        """Whether it still holds. A commit that is derived from the rows survives no other."""
         return latest == self.base or (
-            self.operation in ("append", "compact")
+            self.operation in ("append", "compact", "alter", "inspect")
             and latest.generation == self.base.generation
+            and latest.notes == self.base.notes
+            and (self.operation != "alter" or latest.schemas == self.base.schemas)
             and not latest.includes(self.batch)
             and set(self.replaced) <= set(latest.parts)
         )
 
-    def applied_to(self, latest: Version, measured: Mapping[str, int]) -> Version:
-        """The next version, given what was ``measured`` while the commit's files were written."""
-        counts, batch, number = dict(measured), self.batch, latest.number + 1
-        bounds = counts.pop("low", None), counts.pop("high", None)
-        parts = [part for part in latest.parts if part not in self.replaced]
-        if written := counts.get("written"):
-            parts.append(Part(number, self.origin, written, *bounds, len(self.base.schemas) - 1))
+    def applied_to(
+        self, latest: Version, sizes: Mapping[int | None, int], measured: Mapping[str, int]
+    ) -> Version:
+        """The next version, given the bytes written per bucket and what was measured meanwhile."""
+        batch, number, replaced = self.batch, latest.number + 1, set(self.replaced)
+        schema_index = len(self.base.schemas) - 1
+        added = (Part(number, self.origin, *written, schema_index) for written in sizes.items())
         version = replace(
             latest,
             number=number,
-            parts=tuple(parts),
+            rewritten_in=number if replaced else latest.rewritten_in,
+            parts=(*(part for part in latest.parts if part not in replaced), *added),
             progress=latest.progress | ({batch.writer: batch.number} if batch else {}),
             operation=self.operation,
             batch=batch.number if batch else None,
-            counts=counts,
+            counts={**self.counts, **measured},
             started_ms=batch.started_ms if batch and batch.started_ms else self.prepared_ms,
             committed_ms=now_ms(),
         )
@@ -142,5 +153,5 @@ class Commit:
 
 
 def version_folder(number: int | str) -> str:
-    """The folder of a commit, named so that Spark reads its number as the column ``_version``."""
+    """The folder of a commit. Spark's readers enter a name like this in spite of its ``_``."""
     return f"_version={number}"

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions.clock import utc_time
-from rowtide.functions.money import line_value, to_cents
+from rowtide.functions.clock import DAY_MS, utc_time
+from rowtide.functions.money import VALUE, line_value, outsized_value, to_cents
 from rowtide.layers import bronze, quality, silver
 from rowtide.session import cached
+from rowtide.storage.buckets import spans
 from rowtide.storage.ledger import Ledger
 from rowtide.storage.table import Table
 from rowtide.storage.versions import Batch
@@ -18,11 +19,11 @@ class DistinctChanges:
     """A table that holds each change once, however late it is delivered again.
 
     The table is its own memory, so no second copy of it grows in a state store. A redelivery has
-    the commit time of its original, which confines each batch's search to a stretch of the table.
+    the commit time of its original, so a batch reads only the spans of ``bucket_ms`` it falls in.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Ledger(spark, path, silver.CHANGE, sort_by="source_ts_ms")
+    def __init__(self, spark: SparkSession, path: str, bucket_ms: int = DAY_MS):
+        self.table = Ledger(spark, path, silver.CHANGE, bucket_by=spans("source_ts_ms", bucket_ms))
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append the changes of a stream that have not been seen before."""
@@ -53,7 +54,7 @@ class SlidingDemand:
             spark,
             f"{root}/windows",
             "window_start timestamp_ntz, country string, line_count bigint, quantity bigint, "
-            "sales_value decimal(38,6)",
+            f"sales_value {VALUE.simpleString()}, outsized_value double",
         )
         self._length = length
         self._slide = slide
@@ -66,7 +67,8 @@ class SlidingDemand:
 
     def read(self) -> DataFrame:
         """The windows, with their value rounded to cents."""
-        return self._windows.read().withColumn("sales_value", to_cents("sales_value"))
+        value = to_cents("sales_value") + F.col("outsized_value")
+        return self._windows.read().withColumn("sales_value", value).drop("outsized_value")
 
     def add(self, inserts: DataFrame, batch: Batch) -> None:
         """Count one batch. The totals have a row per window and country, so they stay small."""
@@ -78,8 +80,9 @@ class SlidingDemand:
                 F.lit(1).alias("line_count"),
                 "quantity",
                 line_value().alias("sales_value"),
+                outsized_value().alias("outsized_value"),
             )
-            sums = (F.sum(name).alias(name) for name in ("line_count", "quantity", "sales_value"))
+            sums = (F.sum(name).alias(name) for name in added.columns[2:])
             totals = added.unionByName(self._windows.read()).groupBy("window_start", "country")
             # The inserts are remembered last: after a stop in between they are unseen again.
             self._windows.replace(totals.agg(*sums), batch)

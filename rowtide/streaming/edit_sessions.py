@@ -9,6 +9,7 @@ from rowtide.functions.columns import filled
 from rowtide.layers import bronze
 from rowtide.operators.joins import lookup
 from rowtide.session import scratch
+from rowtide.storage.buckets import KEYS_PER_BUCKET, key_ranges
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
@@ -57,15 +58,21 @@ def sessions_of(edits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 class EditSessions:
     """The sessions, and the edits from which they can be regrouped.
 
-    A batch regroups an order's edits only from the first session that it can reach.
+    Both lie in buckets of orders. A batch reads the buckets of its own orders, and regroups an
+    order's edits only from the first session that it can reach.
     """
 
-    def __init__(self, spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS, **layout):
-        edit = ", ".join(f"{name} bigint" for name in _EDIT)
-        self._edits = Ledger(spark, f"{root}/edits", edit, sort_by="source_ts_ms")
-        self._sessions = KeyedTable(
-            spark, f"{root}/sessions", _SESSION, [_ORDER, "first_ms"], sort_by=_ORDER, **layout
-        )
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        gap_ms: int = SESSION_GAP_MS,
+        bucket_width: int = KEYS_PER_BUCKET,
+    ):
+        edit, keys = ", ".join(f"{name} bigint" for name in _EDIT), [_ORDER, "first_ms"]
+        by_order = key_ranges(_ORDER, bucket_width)
+        self._edits = Ledger(spark, f"{root}/edits", edit, bucket_by=by_order)
+        self._sessions = KeyedTable(spark, f"{root}/sessions", _SESSION, keys, bucket_by=by_order)
         self._gap_ms = gap_ms
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -89,7 +96,7 @@ class EditSessions:
         self._edits.append(edits, batch)
         with scratch(self._reopened(edits)) as reopened:
             starts = reopened.groupBy(_ORDER).agg(F.min("first_ms").alias("since_ms"))
-            regrouped = lookup(self._edits.since(reopened, "first_ms"), starts, _ORDER)
+            regrouped = lookup(self._edits.read_near(reopened), starts, _ORDER)
             regrouped = regrouped.where(F.col("source_ts_ms") >= F.col("since_ms")).select(*_EDIT)
             sessions = sessions_of(regrouped.distinct(), self._gap_ms)
             self._sessions.exchange(reopened, sessions, batch)
@@ -98,5 +105,5 @@ class EditSessions:
         """Each order's earliest new edit, and the starts of its sessions that reach up to it."""
         touched = edits.groupBy(_ORDER).agg(F.min("source_ts_ms").alias("since_ms"))
         open_then = F.col("last_ms") >= F.col("since_ms") - self._gap_ms
-        sessions = self._sessions.joined(touched, _ORDER).where(open_then)
+        sessions = lookup(self._sessions.read_near(edits), touched, _ORDER).where(open_then)
         return sessions.select(_ORDER, "first_ms").union(touched)

@@ -1,28 +1,37 @@
-"""A bronze table that gains a column whenever the source table does."""
+"""Layers that gain a column whenever the source table does.
+
+The learned schema is part of a table's commits, so it survives restarts and every change of it is
+on record. Older files are never rewritten: they read as nulls or are widened on the fly.
+
+Bronze also keeps every undeclared field as text in one map. That is where silver takes them from,
+whichever schema a load had, and it holds the fields for which there are no columns left.
+"""
 
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DataType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, MapType, StructField, StructType, VariantType
 
 from rowtide.functions import json_values
 from rowtide.layers import bronze
-from rowtide.schemas import LOADED_ENVELOPE, REAL, ROW_FIELDS, TEXT, WHOLE
+from rowtide.schemas import LOADED_ENVELOPE, REAL, ROW, ROW_FIELDS, TEXT, WHOLE
 from rowtide.session import cached
-from rowtide.sources import landing
 from rowtide.sources.landing import LandingZone
+from rowtide.storage.replica import MERGED_IN, Replica
+from rowtide.storage.table import Table
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
-MAX_LEARNED_COLUMNS = 1000
+MAX_LEARNED_COLUMNS = 200
 
-# ``has_after`` tells a learned field that is null from one that the record had no place for.
-_DECLARED = StructType([*bronze.STORED, StructField("has_after", BooleanType())])
+EXTRA_FIELDS = StructField("extra_fields", MapType(TEXT, TEXT))
+
+_HAS_AFTER = StructField("has_after", BooleanType())
 _SOURCE_FIELD = "source_field"
-_UNDECLARED = "_undeclared"
+_FOUND = "_found"
 _COLUMN_TYPES = {
     "integer": WHOLE,
     "decimal": REAL,
@@ -40,94 +49,140 @@ def common_type(first: DataType, second: DataType) -> DataType:
     return REAL if {first, second} == {WHOLE, REAL} else TEXT
 
 
+def learned_columns(schema: StructType) -> dict[str, StructField]:
+    """The columns that a schema has gained, by the name of their field at the source."""
+    return {f.metadata[_SOURCE_FIELD]: f for f in schema if _SOURCE_FIELD in f.metadata}
+
+
 def widened(
     schema: StructType, found: Iterable[tuple[str, str]], reserved: Iterable[str] = ()
 ) -> StructType:
-    """Extend a schema by the ``found`` pairs of field name and JSON type."""
+    """Extend a schema by the ``found`` pairs of field name and JSON type, while there is room."""
     declared = [field for field in schema if _SOURCE_FIELD not in field.metadata]
-    learned = {f.metadata[_SOURCE_FIELD]: f for f in schema if _SOURCE_FIELD in f.metadata}
-    taken = {name.lower() for name in (*schema.names, *reserved)}
-    for source_field, json_type in sorted(found):
+    learned, taken = learned_columns(schema), {name.lower() for name in (*schema.names, *reserved)}
+    for source_field, json_type in found:
         data_type = _COLUMN_TYPES[json_type]
         if known := learned.get(source_field):
             name, data_type = known.name, common_type(known.dataType, data_type)
-        else:
-            name = re.sub(r"\W", "_", source_field, flags=re.ASCII) or "_"
+        elif len(learned) < MAX_LEARNED_COLUMNS:
+            # Names that start with an underscore are the tables' own.
+            name = re.sub(r"\W", "_", source_field, flags=re.ASCII).lstrip("_") or "field"
             while name.lower() in taken:
                 name += "_"
             taken.add(name.lower())
+        else:
+            continue
         learned[source_field] = StructField(name, data_type, True, {_SOURCE_FIELD: source_field})
-    return StructType([*declared, *learned.values()])
+    return StructType([*declared, *(learned[name] for name in sorted(learned))])
 
 
-class EvolvingBronze:
-    """Bronze with one more column for every field of ``after`` beyond the declared ones.
+def with_learned(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Bronze rows with the learned columns of a schema, filled from their ``extra_fields``."""
+    extra = F.col(EXTRA_FIELDS.name)
+    learned = learned_columns(schema).items()
+    return rows.withColumns({f.name: extra[name].try_cast(f.dataType) for name, f in learned})
 
-    The learned schema is part of the table's commits, so it survives restarts and every change of
-    it is on record. Older files are never rewritten: they read as nulls or are widened on the fly.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = bronze.bronze_table(spark, path, _DECLARED)
-
-    def start(self, zone: LandingZone, interval: str | None = None) -> StreamingQuery:
-        """Load a JSON landing zone as its files arrive."""
-        files = zone.files(self.table.spark, stream=True)
-        entries = landing.typed_entries(files, LOADED_ENVELOPE)
-        after = F.from_json("text", "after map<string,variant>")["after"]
-        undeclared = F.map_filter(
-            F.when(F.col("record.after").isNotNull(), after),
-            lambda name, value: ~name.isin(*ROW_FIELDS) & json_values.is_present(value),
-        )
-        envelopes = entries.select("record.*", "path", "fault", undeclared.alias(_UNDECLARED))
-        has_after = F.col("after").isNotNull().alias("has_after")
-        rows = bronze.bronze_rows(envelopes, has_after, _UNDECLARED)
-        return runner.start(rows, self.table.checkpoint("landing"), self._load, interval)
-
-    def column(self, source_field: str, data_type: str) -> Column:
-        """A learned field of the table in the wanted type; null if it has never appeared."""
-        schema = self.table.current().schema()
-        names = [f.name for f in schema if f.metadata.get(_SOURCE_FIELD) == source_field]
-        return (F.col(names[0]) if names else F.lit(None)).try_cast(data_type).alias(source_field)
-
-    def schema_changes(self) -> DataFrame:
-        """One row per column that was added or widened, numbered by the schema that did it."""
-        version = self.table.current()
-        schemas = [
-            {field.name: field.dataType.simpleString() for field in version.schema(index)}
-            for index in range(len(version.schemas))
-        ]
-        changes = [
-            (number, name, old.get(name), new_type)
-            for number, (old, new) in enumerate(zip(schemas, schemas[1:]), start=1)
-            for name, new_type in new.items()
-            if old.get(name) != new_type
-        ]
-        columns = "schema_number int, column_name string, old_type string, new_type string"
-        return self.table.spark.createDataFrame(changes, columns)
-
-    def _load(self, rows: DataFrame, batch: Batch) -> None:
+def learned_field(schema: StructType, source_field: str, data_type: str) -> Column:
+    """A learned field in the wanted type; null if it has never appeared."""
+    field = learned_columns(schema).get(source_field)
+    return (F.col(field.name) if field else F.lit(None)).try_cast(data_type).alias(source_field)
+
+
+def start_learning(
+    zone: LandingZone, table: Table, interval: str | None = None, **flattening
+) -> StreamingQuery:
+    """Load a JSON landing zone into bronze, with a column for each further field of the rows.
+
+    The commits count as ``rescued`` the rows with a field that got no column. The keywords are
+    those of ``bronze.bronze_rows``.
+    """
+    if zone.file_format != "json":
+        raise ValueError("A schema can be learned only from JSON files.")
+    if EXTRA_FIELDS.name not in (declared := table.current().schema()).names:
+        table.alter(StructType([*declared, _HAS_AFTER, EXTRA_FIELDS]))
+
+    def load(rows: DataFrame, batch: Batch) -> None:
+        if table.current().includes(batch):
+            return
         with cached(rows):
-            schema = self.table.current().schema()
-            reserved = [*rows.columns, *(field.name for field in self.table.folder_columns())]
-            wider = widened(schema, _found_fields(rows), reserved)
-            if len(wider) - len(_DECLARED) > MAX_LEARNED_COLUMNS:
-                raise ValueError(f"The feed has over {MAX_LEARNED_COLUMNS} undeclared fields.")
-            if wider != schema:
-                self.table.alter(wider)
-            values = {
-                f.name: F.col(_UNDECLARED)[f.metadata[_SOURCE_FIELD]].try_cast(f.dataType)
-                for f in wider
-                if _SOURCE_FIELD in f.metadata
-            }
-            bronze.load(self.table, rows.withColumns(values), batch)
-
-
-def _found_fields(rows: DataFrame) -> list[tuple[str, str]]:
-    """The distinct names and JSON types of a batch's undeclared fields, up to one name too many."""
-    fields = rows.select(F.explode(_UNDECLARED).alias("name", "value"))
-    value = F.col("value")
+            stored = table.current().schema()
+            reserved = [*rows.columns, table.label_column, "excluded", "sign"]
+            schema = widened(stored, _found_fields(rows, stored), reserved)
+            if schema != stored:
+                table.alter(schema)
+            known = F.lit(list(learned_columns(schema))).cast("array<string>")
+            rescued = F.size(F.array_except(F.map_keys(EXTRA_FIELDS.name), known)) > 0
+            rows = with_learned(rows, schema).withColumn("_rescued", rescued)
+            bronze.load(table, rows, batch, {"rescued": "count_if(_rescued)"})
+
+    rows = _open_rows(zone, table, **flattening)
+    return runner.start(rows, table.checkpoint("landing"), load, interval)
+
+
+def pass_on(source: Table, replica: Replica) -> StructType:
+    """Give silver the columns that bronze has learned, and return the schema of its changes."""
+    stored = replica.table.current().schema()
+    learned = learned_columns(stored)
+    for name, field in learned_columns(source.current().schema()).items():
+        kind = common_type(field.dataType, learned.get(name, field).dataType)
+        learned[name] = StructField(field.name, kind, True, field.metadata)
+    declared = [f for f in stored if _SOURCE_FIELD not in f.metadata and f.name != MERGED_IN]
+    schema = StructType([*declared, *(learned[n] for n in sorted(learned)), stored[MERGED_IN]])
+    if schema != stored:
+        replica.table.alter(schema)
+    return replica.schema()
+
+
+def schema_changes(table: Table) -> DataFrame:
+    """One row per column that was learned or widened, numbered by the schema that did it."""
+    version = table.current()
+    schemas = [
+        {f.name: f.dataType.simpleString() for f in learned_columns(version.schema(index)).values()}
+        for index in range(len(version.schemas))
+    ]
+    steps = (pair for pair in zip(schemas, schemas[1:]) if pair[0] != pair[1])
+    changes = [
+        (number, name, old.get(name), new_type)
+        for number, (old, new) in enumerate(steps, start=1)
+        for name, new_type in new.items()
+        if old.get(name) != new_type
+    ]
+    columns = "schema_number int, column_name string, old_type string, new_type string"
+    return table.spark.createDataFrame(changes, columns)
+
+
+def _open_rows(zone: LandingZone, table: Table, after_only: bool = False, **flattening) -> DataFrame:
+    """A stream of bronze rows with their undeclared fields, from one parse of each record."""
+    sides = ("before", "after")
+    untyped = [StructField(f.name, VariantType()) if f.name in sides else f for f in LOADED_ENVELOPE]
+    records = zone.envelopes(table.spark, stream=True, schema=StructType(untyped))
+    has_after = json_values.is_object("after")
+    row = F.when(has_after | F.lit(after_only), F.col("after")).otherwise(F.col("before"))
+    records = records.withColumns({_HAS_AFTER.name: has_after, "row": row})
+    extra = F.map_filter(
+        json_values.fields_at("row"),
+        lambda name, value: ~name.isin(*ROW_FIELDS) & json_values.is_present(value),
+    )
+    records = records.withColumns({"after": json_values.conform(F.col("row"), ROW), "extra": extra})
+    texts = F.transform_values("extra", lambda _, value: value.try_cast("string"))
+    types = F.transform_values("extra", lambda _, value: _column_kind(value))
+    added = _HAS_AFTER.name, texts.alias(EXTRA_FIELDS.name), types.alias(_FOUND)
+    return bronze.bronze_rows(records, *added, after_only=True, **flattening)
+
+
+def _column_kind(value: Column) -> Column:
     json_type = json_values.json_type(value)
-    too_long = (json_type == "integer") & value.try_cast("bigint").isNull()
-    found = fields.select("name", F.when(too_long, "string").otherwise(json_type)).distinct()
-    return [tuple(row) for row in found.take(len(_COLUMN_TYPES) * MAX_LEARNED_COLUMNS + 1)]
+    too_long = value.try_cast("bigint").isNull() & (json_type == "integer")
+    return F.when(too_long, "string").otherwise(json_type)
+
+
+def _found_fields(rows: DataFrame, schema: StructType) -> list[tuple[str, str]]:
+    """The names and JSON types of a batch's fields that have a column or can still get one.
+
+    The most frequent ones come first.
+    """
+    fields = rows.select(F.explode(_FOUND).alias("name", "type")).groupBy("name")
+    counted = fields.agg(F.collect_set("type").alias("types"), F.count("*").alias("rows"))
+    ranked = counted.orderBy(~F.col("name").isin(*learned_columns(schema)), F.desc("rows"), "name")
+    return [(row.name, kind) for row in ranked.take(MAX_LEARNED_COLUMNS) for kind in row.types]

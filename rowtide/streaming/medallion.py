@@ -1,12 +1,15 @@
 """The flow from landing files through bronze and silver to the gold report."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rowtide.layers import bronze, quality, silver
+from rowtide.layers import bronze, corrections, quality, silver
 from rowtide.layers.warehouse import LAYERS, Warehouse
 from rowtide.operators.expectations import Gate
 from rowtide.schemas import LOADED_ENVELOPE
@@ -14,9 +17,12 @@ from rowtide.sources.landing import LandingZone
 from rowtide.sources.topic import ORDER_LINES
 from rowtide.storage.ledger import Ledger
 from rowtide.storage.replica import Replica
-from rowtide.storage.table import Table
+from rowtide.storage.table import Table, WriteConflictError
 from rowtide.storage.versions import Batch
-from rowtide.streaming import relay, runner
+from rowtide.streaming import evolution, relay, runner
+from rowtide.streaming.following import follow
+
+MAINTENANCE_SECONDS = 300
 
 
 def start_bronze(
@@ -38,41 +44,34 @@ def start_bronze(
 def start_cleaning(
     source: Table, cleaned: Table, interval: str | None = None, gate: Gate = quality.VALID_CHANGE
 ) -> StreamingQuery:
-    """Append the bronze rows that pass the gate to another table, whose commits count the rest.
-
-    The flow itself does not store this step; it is for consumers that want the clean log.
-    """
+    """Append the bronze rows that pass the gate to another table, whose commits count the rest."""
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        tally = gate.tally(rows)
         alike = cleaned.partition_by == source.partition_by
-        cleaned.append(gate.keep(tally.rows), batch, tally=tally, grouped=alike)
+        cleaned.append(rows, batch, measures=gate.measures(), keep=gate.satisfied_sql, grouped=alike)
 
-    return runner.start(source.read_stream(), cleaned.checkpoint("bronze"), append, interval)
+    return follow(source, bronze.STORED, cleaned, append, interval)
 
 
 def start_silver(
     rows: DataFrame,
     replica: Replica,
     interval: str | None = None,
-    *,
-    source_name: str = "changes",
-    gate: Gate = quality.VALID_CHANGE,
     then: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Merge a stream of flattened or bronze rows into silver, and call ``then`` after each batch.
+    """Merge a stream of flattened records into silver, and call ``then`` after each batch.
 
     A batch ends only when ``then`` has returned, so a stop in between repeats the call.
     """
     replica.table.create()
 
     def merge(batch_rows: DataFrame, batch: Batch) -> None:
-        silver.merge(replica, batch_rows, batch, gate)
+        silver.merge(replica, batch_rows, batch)
         if then:
             then()
 
     changes = rows.select(silver.CHANGE.names)
-    return runner.start(changes, replica.table.checkpoint(source_name), merge, interval)
+    return runner.start(changes, replica.table.checkpoint("changes"), merge, interval)
 
 
 def topic_log(warehouse: Warehouse) -> Ledger:
@@ -82,46 +81,59 @@ def topic_log(warehouse: Warehouse) -> Ledger:
 
 @dataclass(frozen=True)
 class Medallion:
-    """The whole flow. All progress is stored with the tables, so any new instance resumes it.
-
-    With a ``topic`` stream, the flow first writes the changes of ``source_table`` to the landing
-    zone. With ``after_only``, bronze reads only each record's new row and all rules apply to every
-    op, so ordinary deletes are dropped; use it to match a system that behaves so. With a
-    ``database``, the catalog gets a view of each layer, which moves on with every batch.
-    """
+    """The whole flow. All progress is stored with the tables, so any new instance resumes it."""
 
     zone: LandingZone
     warehouse: Warehouse
+    # A stream whose changes of ``source_table`` are first written to the landing zone.
     topic: DataFrame | None = None
     source_table: str = ORDER_LINES
+    # Reads only each record's new row and so loses deletes, to match a system that does.
     after_only: bool = False
     clock_zone: str = "UTC"
+    # The catalog database in which the layers' names follow every commit.
     database: str | None = None
     bronze_files_per_batch: int | None = None
+    # Gives bronze and silver a column for each field that the rows of a JSON zone gain.
+    learn_schema: bool = False
+    # Lets a truncate of ``source_table`` void all earlier changes, rather than be dropped.
+    apply_truncates: bool = False
+    # Also stores the bronze rows that pass the gate, in a table that stays out of the catalog.
+    keep_cleaned: bool = False
 
     def run(self) -> None:
         """Take everything that has arrived through all layers, then return."""
-        self.warehouse.create()
-        for start in self._stages():
-            start(None).awaitTermination()
-        self._update_gold()
+        self._prepare()
+        self._drain([*self._loading_stages(), *self._refining_stages()])
+        self.maintain()
 
     def start(self, interval: str) -> list[StreamingQuery]:
         """Start all stages side by side, each looking for new input once per ``interval``."""
-        self.warehouse.create()
-        self._update_gold()
-        return [start(interval) for start in self._stages()]
+        self._prepare()
+        self.warehouse.gold.update()
+        return [start(interval) for start in (*self._loading_stages(), *self._refining_stages())]
 
     def run_continuously(self, interval: str) -> None:
-        """Run until any stage fails or is stopped, then stop the others too."""
-        queries = self.start(interval)
+        """Run and maintain the flow until any stage fails or is stopped, then stop the others."""
+        queries, due = self.start(interval), time.monotonic()
         try:
             while not any(query.awaitTermination(1) for query in queries):
-                pass
+                if time.monotonic() >= due:
+                    self.maintain()
+                    due = time.monotonic() + MAINTENANCE_SECONDS
         finally:
             for query in queries:
                 query.stop()
 
+    def maintain(self) -> None:
+        """Compact and clear bronze's small loads, and count hidden files. Loading can go on."""
+        table = self.warehouse.bronze
+        # If another writer compacts the same loads first, there is nothing left to do.
+        with suppress(WriteConflictError):
+            table.compact(min_parts=bronze.MAX_SMALL_LOADS)
+        table.clear()
+        bronze.count_hidden_files(table, self.zone)
+
     def full_refresh(self, *layers: str) -> None:
         """Discard the rows, tombstones and progress of the named layers and rebuild them.
 
@@ -133,14 +145,44 @@ class Medallion:
         self.warehouse.create()
         for layer in layers:
             self.warehouse.tables[layer].check_resettable()
+        if "bronze" in layers and self.warehouse.cleaned.current().parts:
+            self.warehouse.cleaned.reset()
         for layer, start in (("bronze", self._start_bronze), ("silver", self._start_silver)):
             if layer in layers:
                 self.warehouse.tables[layer].reset()
                 start(None).awaitTermination()
 
-    def _stages(self) -> list[Callable[[str | None], StreamingQuery]]:
-        stages = [self._start_bronze, self._start_silver_and_gold]
-        return stages if self.topic is None else [self._start_landing, *stages]
+    def withdraw_load(self, prefix: str) -> None:
+        """Undo the records whose enqueue time starts with ``prefix``. Stop the flow first."""
+        self._prepare()
+        self._drain(self._refining_stages())
+        corrections.withdraw_load(self.warehouse, prefix, self._gate)
+
+    def erase_customers(self, customers: Sequence[int]) -> list[str]:
+        """Erase customers as ``corrections.erase_customers`` does. Stop the flow first."""
+        self._prepare()
+        self._drain(self._refining_stages())
+        return corrections.erase_customers(self.warehouse, customers)
+
+    @property
+    def _gate(self) -> Gate:
+        return quality.silver_gate(self.after_only)
+
+    def _prepare(self) -> None:
+        self.warehouse.create()
+        if self.database:
+            self.warehouse.publish(self.database)
+
+    def _drain(self, stages: list[Callable[[None], StreamingQuery]]) -> None:
+        for start in stages:
+            start(None).awaitTermination()
+        self.warehouse.gold.update()
+
+    def _loading_stages(self) -> list[Callable[[str | None], StreamingQuery]]:
+        return [self._start_landing] * (self.topic is not None) + [self._start_bronze]
+
+    def _refining_stages(self) -> list[Callable[[str | None], StreamingQuery]]:
+        return [self._start_cleaning] * self.keep_cleaned + [self._start_silver_and_gold]
 
     def _start_landing(self, interval: str | None) -> StreamingQuery:
         return relay.start_landing(
@@ -148,25 +190,28 @@ class Medallion:
         )
 
     def _start_bronze(self, interval: str | None) -> StreamingQuery:
+        start = evolution.start_learning if self.learn_schema else start_bronze
         flattening = {"after_only": self.after_only, "clock_zone": self.clock_zone}
-        return start_bronze(self.zone, self.warehouse.bronze, interval, **flattening)
+        return start(self.zone, self.warehouse.bronze, interval, **flattening)
 
-    def _start_silver_and_gold(self, interval: str | None) -> StreamingQuery:
-        return self._start_silver(interval, self._update_gold)
+    def _start_cleaning(self, interval: str | None) -> StreamingQuery:
+        return start_cleaning(self.warehouse.bronze, self.warehouse.cleaned, interval, self._gate)
 
-    def _update_gold(self) -> None:
-        self.warehouse.gold.update()
-        if self.database:
-            self.warehouse.publish_views(self.database)
+    def _start_silver_and_gold(self, interval: str | None) -> StreamingQuery:
+        return self._start_silver(interval, self.warehouse.gold.update)
 
     def _start_silver(
         self, interval: str | None, then: Callable[[], object] | None = None
     ) -> StreamingQuery:
         source, replica = self.warehouse.bronze, self.warehouse.silver
-        gate = quality.silver_gate(self.after_only)
-        if not replica.table.current().progress and not source.keeps_all_loads():
-            # A stream never reads compacted files, which by now are the only copy of some rows.
-            silver.merge(replica, source.read(), gate=gate)
-        name = f"bronze-{source.current().generation}"
-        rows = source.read_stream(self.bronze_files_per_batch)
-        return start_silver(rows, replica, interval, source_name=name, gate=gate, then=then)
+        truncated = self.source_table if self.apply_truncates else None
+
+        def merge(rows: DataFrame, batch: Batch) -> None:
+            rows = evolution.with_learned(rows, evolution.pass_on(source, replica))
+            silver.merge(replica, rows, batch, self._gate, truncated)
+            if then:
+                then()
+
+        wanted = (*silver.CHANGE.names, "source_table")
+        schema = StructType([*(bronze.STORED[name] for name in wanted), evolution.EXTRA_FIELDS])
+        return follow(source, schema, replica.table, merge, interval, self.bronze_files_per_batch)

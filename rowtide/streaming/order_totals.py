@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions.money import line_value, to_cents
+from rowtide.functions.money import total_cents
 from rowtide.layers import bronze, silver
+from rowtide.operators.joins import lookup
 from rowtide.session import scratch
+from rowtide.storage.buckets import KEYS_PER_BUCKET, key_ranges
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.replica import Replica
 from rowtide.storage.versions import Batch
@@ -15,6 +17,7 @@ from rowtide.streaming.medallion import start_silver
 _TOTALS = (
     "transactionno bigint, line_count bigint, products bigint, order_value double, max_price double"
 )
+_LINE = "transactionno bigint, id bigint, productno bigint, price double, quantity bigint"
 _ORDER = "transactionno"
 # The totals' commits note the version of the lines that they reflect as this writer's progress.
 _LINES = "lines"
@@ -25,26 +28,27 @@ def order_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(_ORDER).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("productno").alias("products"),
-        to_cents(F.sum(line_value())).alias("order_value"),
+        total_cents().alias("order_value"),
         F.max("price").alias("max_price"),
     )
 
 
 class OrderTotals:
-    """The totals of every order, and the replica of the lines that they are taken from.
+    """The totals of every order, the replica of the lines, and those lines again by order.
 
     A maximum or a distinct count cannot be corrected by subtraction, so the orders that a batch
     touches are summed again from their current lines. All other orders are left alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **layout):
-        self._lines = Replica(
-            spark, f"{root}/lines", silver.CHANGE, silver.ORDER, sort_by="id", **layout
-        )
-        self._totals = KeyedTable(spark, f"{root}/totals", _TOTALS, [_ORDER], **layout)
+    def __init__(self, spark: SparkSession, root: str, bucket_width: int = KEYS_PER_BUCKET):
+        by_id, by_order = (key_ranges(key, bucket_width) for key in ("id", _ORDER))
+        self._lines = Replica(spark, f"{root}/lines", silver.CHANGE, silver.ORDER, by_id)
+        self._orders = KeyedTable(spark, f"{root}/orders", _LINE, [_ORDER, "id"], bucket_by=by_order)
+        self._totals = KeyedTable(spark, f"{root}/totals", _TOTALS, [_ORDER], bucket_by=by_order)
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of change records."""
+        self._lines.table.readers.note("totals", 0)
         return start_silver(bronze.flatten(envelopes), self._lines, interval, then=self._update)
 
     def read(self) -> DataFrame:
@@ -57,10 +61,10 @@ class OrderTotals:
         reflects = Batch(_LINES, version.number)
         if stored.includes(reflects):
             return
-        changes = self._lines.changes_between(stored.progress.get(_LINES, 0), version)
-        if changes is None or not stored.parts:
-            self._totals.exchange(self.read(), order_totals(self._lines.read(version)), reflects)
-            return
-        with scratch(changes.select(_ORDER).distinct()) as orders:
-            lines = self._lines.joined(orders, _ORDER, version)
-            self._totals.exchange(orders, order_totals(lines), reflects)
+        signed = self._lines.changes_between(stored.progress.get(_LINES, 0), version)
+        with scratch(signed.select(*self._orders.read().columns, "sign")) as changes:
+            self._orders.upsert(changes, reflects, keep=F.col("sign") > 0)
+            orders = changes.select(_ORDER).distinct()
+            lines = lookup(self._orders.read_near(changes), orders, _ORDER, "left_semi")
+            self._totals.exchange(changes, order_totals(lines), reflects)
+        self._lines.table.readers.note("totals", version.number)

@@ -12,6 +12,7 @@ from rowtide.layers.timeline import along_timeline
 from rowtide.operators.joins import lookup
 from rowtide.operators.ordered import following, hot_keys, previous, running_sum
 from rowtide.session import scratch
+from rowtide.storage.buckets import KEYS_PER_BUCKET, key_ranges
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
@@ -57,18 +58,17 @@ def _periods(turns: DataFrame, hot: list[int]) -> DataFrame:
 
 
 class PriceHistory:
-    """The periods, and the changes from which they can be repaired.
+    """The periods, and the changes from which they can be repaired, both in buckets of ids.
 
     A batch redraws an id's periods only from its earliest change of that id onwards, so a row that
     is rewritten all day costs no more than its new changes. Further changes never reduce the number
     of periods, so the redrawn ones overwrite all that they replace.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **layout):
-        self._changes = Ledger(spark, f"{root}/changes", _POINT, sort_by="source_ts_ms")
-        self._periods = KeyedTable(
-            spark, f"{root}/periods", _PERIOD, ["id", "period_no"], sort_by="id", **layout
-        )
+    def __init__(self, spark: SparkSession, root: str, bucket_width: int = KEYS_PER_BUCKET):
+        by_id, keys = key_ranges("id", bucket_width), ["id", "period_no"]
+        self._changes = Ledger(spark, f"{root}/changes", _POINT, bucket_by=by_id)
+        self._periods = KeyedTable(spark, f"{root}/periods", _PERIOD, keys, bucket_by=by_id)
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of change records."""
@@ -86,17 +86,20 @@ class PriceHistory:
         if self._periods.table.current().includes(batch):
             return
         self._changes.append(changes, batch)
-        with scratch(self._resume_points(changes)) as resume:
-            replayed = _replay(self._changes.since(resume, "since_ms"), resume)
+        with (
+            scratch(self._resume_points(changes)) as resume,
+            scratch(_replay(self._changes.read_near(resume), resume)) as replayed,
+        ):
             hot = hot_keys(replayed, "id")
             with scratch(_turns(replayed, hot)) as turns:
-                self._periods.upsert(_periods(turns, hot), batch)
+                self._periods.upsert(_periods(turns, hot), batch, near=resume)
 
     def _resume_points(self, changes: DataFrame) -> DataFrame:
         """Per id: its earliest new change, the periods ``closed`` by then, the one ``running``."""
         touched = changes.groupBy("id").agg(F.min("source_ts_ms").alias("since_ms"))
         since = F.col("since_ms")
-        earlier = self._periods.joined(touched, "id").where(F.col("from_ms") < since)
+        periods = lookup(self._periods.read_near(changes), touched, "id")
+        earlier = periods.where(F.col("from_ms") < since)
         closed = (F.col("to_ms") < since).eqNullSafe(True)
         start = F.struct(F.col("from_ms").alias("source_ts_ms"), "productno", "price")
         return (

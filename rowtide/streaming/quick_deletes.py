@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.clock import DAY_MS, floor_to, utc_time
 from rowtide.layers import silver
+from rowtide.operators.joins import pairs
 from rowtide.session import cached
+from rowtide.storage.buckets import spans
 from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
@@ -20,12 +22,14 @@ class QuickDeletes:
 
     Either side may be late by any amount, so no watermark could ever release a stream-stream
     join's state. The marks wait in a table instead. Time is cut into slots as long as the limit,
-    and a mark meets only those of its own and the neighbouring slot, also for a hot id.
+    and a mark meets only those of its own and the neighbouring slot. The pairs of a hot id are
+    spread over many tasks.
     """
 
     def __init__(self, spark: SparkSession, root: str, within_ms: int = DAY_MS):
         mark = "id bigint, slot bigint, op string, source_ts_ms bigint"
-        self._marks = Ledger(spark, f"{root}/marks-{within_ms}", mark, sort_by="slot")
+        by_time = spans("slot", max(within_ms, DAY_MS))
+        self._marks = Ledger(spark, f"{root}/marks-{within_ms}", mark, bucket_by=by_time)
         self.table = Ledger(spark, f"{root}/pairs-{within_ms}", _PAIR)
         self._within_ms = within_ms
 
@@ -42,8 +46,7 @@ class QuickDeletes:
         """Append the pairs that one batch of changes completes."""
         marks = changes.where(F.col("op").isin("c", "d"))
         marks = marks.withColumn("slot", floor_to("source_ts_ms", self._within_ms)).select(*_MARK)
-        place = ["slot", "id"]
-        stored = self._marks.lookup(self._reach(marks).select(place), place).select(*_MARK)
+        stored = self._marks.matching(self._reach(marks), ["slot", "id"]).select(*_MARK)
         both = marks.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
         with cached(both.groupBy(*_MARK).agg(F.bool_and("new").alias("new"))) as known:
             # The marks are stored last: after a stop in between they are new again.
@@ -56,12 +59,15 @@ class QuickDeletes:
         return marks.withColumn("slot", F.explode(F.array("slot", F.col("slot") + step)))
 
     def _new_pairs(self, marks: DataFrame) -> DataFrame:
-        inserts = marks.where(F.col("op") == "c").alias("inserted")
-        deletes = self._reach(marks.where(F.col("op") == "d")).alias("deleted")
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select("id", "slot", F.struct("source_ts_ms", "new").alias(name))
+
+        inserts = side(marks.where(F.col("op") == "c"), "inserted")
+        deletes = side(self._reach(marks.where(F.col("op") == "d")), "deleted")
         lifetime = F.col("deleted.source_ts_ms") - F.col("inserted.source_ts_ms")
         completed = F.col("inserted.new") | F.col("deleted.new")
         return (
-            inserts.join(deletes, ["id", "slot"])
+            pairs(inserts, deletes, ["id", "slot"])
             .where(completed & lifetime.between(0, self._within_ms))
             .select(
                 "id",

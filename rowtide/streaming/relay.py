@@ -2,7 +2,7 @@
 
 Both jobs keep a log of the positions they have taken and of the route that each record took. The
 log is what recognizes a record that is read again, however much later, and it accounts for every
-record that was left out. A batch reads only the stretch of the log in which its records arrived.
+record that was left out. A batch reads only the days of the log on which its records arrived.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,18 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.functions import json_values
-from rowtide.functions.clock import epoch_seconds, iso_text, utc_time
+from rowtide.functions.clock import DAY_MS, epoch_seconds, iso_text, utc_time
 from rowtide.functions.columns import any_of
 from rowtide.schemas import ENVELOPE, TOPIC_RECORD
 from rowtide.session import cached
 from rowtide.sources import topic
 from rowtide.sources.landing import LandingZone
+from rowtide.storage.buckets import spans
 from rowtide.storage.files import Folder
 from rowtide.storage.ledger import Ledger
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
-# JSON landing files are read whole. At a few megabytes, each is parsed where it is read.
+# A JSON landing file of a few megabytes is parsed where it is read.
 RECORDS_PER_JSON_FILE = 10_000
 
 _LOG = (
@@ -34,9 +35,9 @@ _LOG = (
 _IDENTITY = (*topic.POSITION, "enqueued_s")
 
 
-def topic_log(spark: SparkSession, path: str) -> Ledger:
+def topic_log(spark: SparkSession, path: str, bucket_ms: int = DAY_MS) -> Ledger:
     """The log of one job's topic records: their position, route and source table."""
-    return Ledger(spark, path, _LOG, sort_by="enqueued_s")
+    return Ledger(spark, path, _LOG, bucket_by=spans("enqueued_s", bucket_ms // 1000))
 
 
 def start_landing(

@@ -6,17 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType, VariantType
 
+from rowtide.functions import json_values
 from rowtide.functions.columns import filled
 from rowtide.operators.changes import ChangeOrder
 from rowtide.schemas import ENVELOPE, OPERATIONS, narrowed
 from rowtide.session import cached
 from rowtide.sources import topic
+from rowtide.storage.buckets import KEYS_PER_BUCKET, MAX_BUCKETS, key_hashes
 from rowtide.storage.replica import Replica
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
 
 _HEADER = narrowed(ENVELOPE, "op", "source.ts_ms", "source.lsn", *topic.ORIGIN_FIELDS)
+_RECORD = StructType([*_HEADER]).add("after", VariantType())
 _ORDER = ChangeOrder(("record_key",), ("source_ts_ms", "lsn"), delete_when="op = 'd'")
 
 # The position comes before the payload, so that it settles ties.
@@ -27,14 +31,28 @@ _CHANGE = (
 
 
 class TableReplicas:
-    """One stored replica per included table, keyed by message key, with each row kept as JSON."""
+    """One stored replica per included table, keyed by message key, with each row kept as JSON.
 
-    def __init__(self, spark: SparkSession, root: str, included: Sequence[str]):
+    A key that is one whole number falls in a range of ``bucket_width``. Any other key is hashed
+    into one of ``hash_buckets``, so choose those by the size of the largest such table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        included: Sequence[str],
+        bucket_width: int = KEYS_PER_BUCKET,
+        hash_buckets: int = 16,
+    ):
         if not included:
             raise ValueError("Name at least one source table to replicate.")
+        number = """try_cast(regexp_extract(record_key, '^[{]"[^"]*": ?([0-9]+)[}]$') AS bigint)"""
+        ranges = f"pmod({number} DIV {bucket_width}, {MAX_BUCKETS})"
+        by_key = f"coalesce({ranges}, {key_hashes('record_key', hash_buckets)})"
         self._root = root
         self.replicas = {
-            table: Replica(spark, f"{root}/{table}", _CHANGE, _ORDER) for table in included
+            table: Replica(spark, f"{root}/{table}", _CHANGE, _ORDER, by_key) for table in included
         }
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -48,16 +66,15 @@ class TableReplicas:
         return reduce(DataFrame.unionByName, tables)
 
     def _changes(self, records: DataFrame) -> DataFrame:
-        # Read as a string, an object keeps its JSON text.
-        after = F.from_json("record_value", "after string")["after"]
-        changes = topic.decoded(records.where(filled("record_key")), _HEADER).select(
+        after = F.col("record.after")
+        changes = topic.decoded(records.where(filled("record_key")), _RECORD).select(
             *topic.POSITION,
             "record_key",
             topic.source_table().alias("source_table"),
             "record.op",
             F.col("record.source.ts_ms").alias("source_ts_ms"),
             "record.source.lsn",
-            after.alias("row_json"),
+            F.when(json_values.is_present(after), F.to_json(after)).alias("row_json"),
         )
         included = F.col("source_table").isin(*self.replicas)
         return changes.where(included & F.col("op").isin(*OPERATIONS) & filled("source_ts_ms"))

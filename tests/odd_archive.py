@@ -33,6 +33,8 @@ _VALUES = {
     "country": ("Atlantis", "Atlantis", "ATLANTIS", "", " ", "007", "a/b=c%2F'", "Новь", "x" * 300),
 }
 _MISFITS = ("12", "-7", "4.95", "48213K", "4,95", "", " 3", "NaN", 1.5, True, [1], {"n": 1})
+_FOLDERS = ("day=1", "_retry", ".a[1]%5F")
+_NAMES = ("é", "_", ".", "T10:00:")
 _NON_RECORDS = ("42", "timed out", "null", '{"op":"c","after":{"id":', "{'op':'c'}", "{} {}", "{}x")
 
 
@@ -118,7 +120,7 @@ def _landing_files(random: Random) -> list[dict]:
     contents += [contents[-1], contents[-1][:-40], ""]
     return [
         {
-            "path": f"day={number % 3}/a+b 100%/é{number}.json",
+            "path": f"{_FOLDERS[number % 3]}/a+b 100%/{_NAMES[number % 4]}{number}.json",
             "modified_at": utc(_MOMENTS[0] + number * 9 * DAY_MS).replace(microsecond=123456),
             "content": content,
         }
@@ -167,6 +169,15 @@ def change_records(seed: int = 1, count: int = 400) -> list[dict]:
     return _delivered(random, [_change(random) for _ in range(count)] + _key_changes(random))
 
 
+def _with_truncates(random: Random) -> list[dict]:
+    """Changes, truncates that tie with some of them, and later records that only look like one."""
+    source = {"schema": "public", "table": "order_lines", "lsn": 6, "ts_ms": _MOMENTS[4] + DAY_MS}
+    kinds = [("t", {"ts_ms": _MOMENTS[3]}), ("t", {"ts_ms": _MOMENTS[1], "lsn": None}), ("T", {})]
+    kinds += [("t", {"schema": "archive"}), ("t", {"table": "other"}), ("t", {"ts_ms": None})]
+    truncates = [{"op": op, "source": source | fields} for op, fields in kinds]
+    return _delivered(random, [_change(random) for _ in range(400)] + 2 * truncates)
+
+
 def write(folder: Path, empty: bool = False) -> str:
     """Write the archive's tables to a folder, or only their schemas."""
     random = Random(2)
@@ -178,6 +189,7 @@ def write(folder: Path, empty: bool = False) -> str:
         "change_envelopes": (change_records(), to_arrow_schema(ENVELOPE)),
         "landing_files": (_landing_files(random), file_schema),
         "topic_records": (_topic_records(random), to_arrow_schema(TOPIC_RECORD)),
+        "truncate_envelopes": (_with_truncates(random), to_arrow_schema(ENVELOPE)),
         "source_dump": (later, to_arrow_schema(ROW)),
         "source_dump_prior": (prior, to_arrow_schema(ROW)),
     }

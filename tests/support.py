@@ -20,7 +20,14 @@ from rowtide.functions.clock import epoch_ms
 from rowtide.operators.changes import ChangeOrder
 from rowtide.schemas import ENVELOPE
 
-TABLES = ("change_envelopes", "landing_files", "topic_records", "source_dump", "source_dump_prior")
+TABLES = (
+    "change_envelopes",
+    "truncate_envelopes",
+    "landing_files",
+    "topic_records",
+    "source_dump",
+    "source_dump_prior",
+)
 START_MS = epoch_ms("2024-03-01")
 
 # A minimal change log for the operators that know no particular table.

@@ -21,7 +21,7 @@ def test_running_and_looking_after_the_flow(spark, tmp_path, capsys):
     cli.main(["backfill", *tables, "--landing", str(tmp_path / "old")], session)
     cli.main(["run", *tables], session)
     cli.main(["compact", *tables], session)
-    cli.main(["fold", *tables, "--purge-days", "30"], session)
+    cli.main(["purge", *tables, "30"], session)
     cli.main(["publish", *tables, "operated_shop"], session)
     with pytest.raises(ResetRefusedError):
         cli.main(["refresh", *tables, "gold"], session)
@@ -31,7 +31,16 @@ def test_running_and_looking_after_the_flow(spark, tmp_path, capsys):
 
     capsys.readouterr()
     cli.main(["superseded", *tables], session)
-    assert len(capsys.readouterr().out.splitlines()) == 3
+    assert not capsys.readouterr().out, "the flow has not yet passed the rewrites"
+    land(tmp_path / "landing", "later.json", change("c", 4, 0, customerno=71, colour="red"))
+    cli.main(["run", *tables, "--learn-schema", "--database", "operated_shop"], session)
+    cli.main(["superseded", *tables], session)
+    assert len(capsys.readouterr().out.splitlines()) == 5
+    cli.main(["schema", *tables], session)
+    assert "colour" in capsys.readouterr().out
+    cli.main(["erase", *tables, "--database", "operated_shop", "70"], session)
+    assert capsys.readouterr().out, "folders of earlier runs are left to the caller"
+    assert rows(session.table("operated_shop.order_lines"), "id") == [("4",)]
     cli.main(["log", *tables], session)
     assert "compact" in capsys.readouterr().out
 

@@ -1,20 +1,29 @@
 """The flow from landing files to gold, on a handful of made-up order lines."""
 
 import json
-import shutil
+import math
+import re
 import time
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
+from rowtide.functions.clock import DAY_MS
 from rowtide.layers import bronze, silver
 from rowtide.layers.warehouse import TableNames, Warehouse
+from rowtide.plans.results import counts_of
+from rowtide.reports import sales
 from rowtide.schemas import TOPIC_RECORD
 from rowtide.sources.file_stream import file_stream
 from rowtide.sources.landing import LandingZone
 from rowtide.storage import catalog
+from rowtide.storage.files import Folder
 from rowtide.storage.table import ResetRefusedError, WriteConflictError
+from rowtide.streaming.evolution import schema_changes
 from rowtide.streaming.medallion import Medallion, topic_log
 from tests.support import change, envelopes, frame, land, rows
 
@@ -44,8 +53,9 @@ def landing(tmp_path):
 def new_flow(spark, tmp_path, landing):
     """Builds the flow afresh on the same folders, as a restart does."""
 
-    def build(**options) -> Medallion:
-        warehouse = Warehouse(spark, str(tmp_path), TableNames("changes", "lines", "sales"))
+    def build(retention_ms: int = DAY_MS, **options) -> Medallion:
+        names = TableNames("changes", "lines", "sales")
+        warehouse = Warehouse(spark, str(tmp_path), names, 2, retention_ms)
         return Medallion(LandingZone(str(landing)), warehouse, **options)
 
     return build
@@ -78,7 +88,7 @@ def test_a_second_run_takes_only_the_new_files_and_logs_what_it_did(new_flow, la
     assert _versions(flow) == versions
 
 
-def test_the_continuous_flow_keeps_the_catalogs_views_current(spark, new_flow, landing):
+def test_the_continuous_flow_keeps_the_catalogs_tables_current(spark, new_flow, landing):
     def wait_for(expected: list[tuple]) -> None:
         deadline = time.monotonic() + 120
         while rows(spark.table("live_shop.sales")) != expected:
@@ -136,27 +146,138 @@ def test_a_full_refresh_forgets_deletes_and_gold_refuses_it(new_flow, landing):
     assert rows(flow.warehouse.gold.read()) == FIRST_GOLD[1:]
 
 
-def test_bronze_compacts_itself_and_silver_is_rebuilt_after_its_loads_are_cleared(
-    new_flow, landing
+def test_the_flow_compacts_bronze_and_silver_is_rebuilt_after_its_loads_are_cleared(
+    new_flow, landing, tmp_path
 ):
+    flow = new_flow(retention_ms=0)
     with mock.patch.object(bronze, "MAX_SMALL_LOADS", 2):
-        new_flow().run()
+        flow.run()
         land(landing, "second.json", *SECOND_FILE)
-        new_flow().run()
-    flow = new_flow()
-    assert [part.rows for part in flow.warehouse.bronze.current().parts] == [8]
-    for folder in flow.warehouse.bronze.superseded_folders():
-        shutil.rmtree(folder.removeprefix("file:"))
+        flow.run()
+    assert len(flow.warehouse.bronze.current().parts) == 1
+    land(landing, "third.json", change("c", 5, 0))
+    flow.run()
+    assert len(list((tmp_path / "changes").glob("*/_origin=load-0"))) == 1
     expected = rows(flow.warehouse.silver.read())
-    flow.full_refresh("silver")
+    new_flow().full_refresh("silver")
     assert rows(flow.warehouse.silver.read()) == expected != []
 
 
-def test_a_load_survives_losing_its_compaction_to_another_writer(spark, tmp_path):
-    table = bronze.bronze_table(spark, str(tmp_path))
-    with mock.patch.object(table, "compact", side_effect=WriteConflictError):
-        loaded = bronze.load(table, bronze.bronze_rows(envelopes(spark, *FIRST_FILE)))
-    assert loaded.rows == len(FIRST_FILE)
+def test_the_flow_survives_losing_a_compaction_to_another_writer(new_flow):
+    flow = new_flow()
+    with mock.patch.object(flow.warehouse.bronze, "compact", side_effect=WriteConflictError):
+        flow.run()
+    assert flow.warehouse.bronze.read().count() == len(FIRST_FILE)
+
+
+def test_the_cleaned_table_is_tagged_and_counts_exactly_through_a_restart(spark, new_flow, landing):
+    new_flow(keep_cleaned=True).run()
+    land(landing, "second.json", *SECOND_FILE, change("U", None, 0))
+    flow = new_flow(keep_cleaned=True, database="clean_shop")
+    flow.run()
+    cleaned = flow.warehouse.cleaned
+    counts = {name: n for name, n in counts_of(spark, cleaned.folder.path).items() if n}
+    rules = {"valid_price": 1, "valid_id": 1, "known_op": 1}
+    assert counts == {"read": 9, "dropped": 2, "written": 7, **rules}
+    assert cleaned.read().count() == 7
+    assert cleaned.current().properties["quality"] == "silver"
+    assert cleaned.current().properties["comment"]
+    assert len(spark.catalog.listTables("clean_shop")) == 3
+
+
+def test_new_fields_reach_bronze_and_silver_and_widen_across_restarts(new_flow, landing):
+    for number, fields in enumerate(({"discount": 5}, {"discount": 0.5, "gift wrap": True})):
+        land(landing, f"{number}.json", change("u", 1 + number, 9, **fields))
+        (flow := new_flow(learn_schema=True)).run()
+    learned = [(1, 5.0, None), (2, 0.5, True), (3, None, None), (4, None, None)]
+    assert rows(flow.warehouse.silver.read(), "id", "discount", "gift_wrap") == learned
+    assert rows(flow.warehouse.gold.read()) == [(10, 8, 20.0), (30, 0, 0.0)]
+    for table in (flow.warehouse.bronze, flow.warehouse.silver.table):
+        assert (2, "discount", "bigint", "double") in rows(schema_changes(table))
+
+
+def _finished_despite_stops(correct: Callable[[], object]) -> None:
+    """Call a correction again and again, while each commit that it makes is followed by a stop."""
+    publish, stopped = Folder.publish, set()
+
+    def publish_and_stop(folder: Folder, staged: str, name: str) -> bool:
+        published = publish(folder, staged, name)
+        step = folder.path, json.loads(folder.read_text(f"{name}/commit.json"))["operation"]
+        if step not in stopped:
+            stopped.add(step)
+            raise InterruptedError
+        return published
+
+    with mock.patch.object(Folder, "publish", publish_and_stop):
+        while True:
+            with suppress(InterruptedError):
+                correct()
+                assert len(stopped) >= 4
+                return
+
+
+def test_a_withdrawn_load_is_undone_for_good(new_flow, landing):
+    bad = [record | {"EventEnqueuedUtcTime": "2024-04-04T10:00"} for record in SECOND_FILE]
+    land(landing, "bad.json", *bad, change("c", 7, 5) | {"EventEnqueuedUtcTime": "2024-04-04T11:00"})
+    new_flow().run()
+    _finished_despite_stops(lambda: new_flow().withdraw_load("2024-04-04"))
+    flow, versions = new_flow(), _versions(new_flow())
+    flow.withdraw_load("2024-04-04")
+    assert _versions(flow) == versions
+    land(landing, "again.json", *bad)
+    flow.run()
+    assert flow.warehouse.bronze.current().counts["excluded"] == 4
+    assert rows(flow.warehouse.row_counts()) == [("bronze", 4), ("gold", 3), ("silver", 4)]
+    assert rows(flow.warehouse.gold.read()) == FIRST_GOLD
+    assert flow.warehouse.silver.tombstones().isEmpty()
+
+
+def test_an_erased_customer_is_in_no_file_and_does_not_come_back(spark, new_flow, landing, tmp_path):
+    theirs = [change("c", line_id, 0, customerno=9, productno=50) for line_id in (7, 8, None)]
+    later = change("u", 7, 1, customerno=None, productno=50), change("u", 8, 1, productno=60)
+    land(landing, "theirs.json", *theirs, *later)
+    flow = new_flow(keep_cleaned=True, database="erasing_shop")
+    flow.run()
+    assert flow.erase_customers([9]) == []
+    tables = flow.warehouse.bronze, flow.warehouse.silver.table
+    assert [table.current().counts["removed"] for table in tables] == [4, 1]
+    for file in tmp_path.rglob("*.parquet"):
+        assert 50 not in pq.ParquetFile(file).read().to_pydict().get("productno", ())
+
+    versions = _versions(flow)
+    flow.erase_customers([9])
+    assert _versions(flow) == versions
+    land(landing, "again.json", *theirs, later[0], change("c", 7, 99, productno=70))
+    new_flow().run()
+    assert rows(flow.warehouse.gold.read()) == [*FIRST_GOLD, (60, 4, 10.0), (70, 4, 10.0)]
+    assert flow.warehouse.bronze.read().count() == 6
+
+
+def test_an_erasure_is_finished_after_stops(new_flow, landing):
+    land(landing, "theirs.json", change("c", 7, 0, customerno=9), change("u", 7, 1, customerno=None))
+    new_flow().run()
+    _finished_despite_stops(lambda: new_flow().erase_customers([9]))
+    assert rows(new_flow().warehouse.gold.read()) == FIRST_GOLD
+    assert new_flow().warehouse.bronze.read().count() == 4
+
+
+def test_gold_takes_any_price_and_retracts_it_exactly(spark, tmp_path):
+    prices = [(0.1234564, 10**6), (4e-7, 10**7), (1e12, 3), (1e300, 2), (-math.inf, 1), (math.nan, 1)]
+    sold = [change("c", n, 0, productno=n, price=p, quantity=q) for n, (p, q) in enumerate(prices)]
+    usual = [change("c", 100 + n, 0, productno=n) for n in range(len(prices))]
+    expected = pytest.approx([123466.4, 14, 3e12 + 10, 2e300, -math.inf, math.nan], 1e-15, nan_ok=True)
+    warehouse = Warehouse(spark, str(tmp_path), retention_ms=0)
+
+    def values_after(*records: dict) -> list[float]:
+        warehouse.merge_log(envelopes(spark, *records))
+        warehouse.gold.update()
+        return [value for _, _, value in rows(warehouse.gold.read())]
+
+    values_after(*usual)
+    assert values_after(*sold) == expected
+    best = sales.top_products_by_country(warehouse.silver.read())
+    assert [value for _, value in rows(best, "productno", "total_sales_value")] == expected
+    assert values_after(*(change("d", n, 1) for n in range(len(prices)))) == [10.0] * len(prices)
 
 
 def test_gold_catches_up_with_several_merges_at_once(spark, tmp_path):
@@ -193,14 +314,21 @@ def test_a_source_clock_in_local_time_is_converted(spark):
     assert rows(bronze.as_declared(loaded), "operation_date") == [(datetime(2024, 2, 29, 15),)]
 
 
-def test_publishing_again_moves_the_names_to_the_new_rows(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
+def test_published_names_follow_the_commits_while_old_files_are_cleared(spark, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path), retention_ms=0)
     for records in (FIRST_FILE, SECOND_FILE):
+        names = warehouse.publish("published_shop")
         bronze.load(warehouse.bronze, bronze.bronze_rows(envelopes(spark, *records)))
         warehouse.merge_log(envelopes(spark, *records))
         warehouse.gold.update()
-        names = warehouse.publish("published_shop")
-
+    assert len(list(tmp_path.glob("product_sales/*/_origin=*"))) == 1
+
+    columns = spark.catalog.listColumns(names["silver"])
+    assert [c.name for c in columns if c.isPartition and c.name[0] != "_"] == ["country"]
+    moved = spark.table(names["silver"]).where("country = 'Lemuria'")
+    moved.explain("formatted")
+    assert re.search(r"PartitionFilters:.*country#\d+ = Lemuria", capsys.readouterr().out)
+    assert rows(moved, "id") == [("1",)]
     assert len(spark.catalog.listTables("published_shop")) == 3
     assert spark.table(names["bronze"]).count() == 8
     assert rows(spark.table(names["silver"]), "id") == [("1",), ("3",), ("4",)]
@@ -215,3 +343,14 @@ def test_publishing_again_moves_the_names_to_the_new_rows(spark, tmp_path):
         ("silver", "silver", 10),
     ]
     assert rows(described.where("is_partition"), "column_name") == [("country",), ("country",)]
+
+
+def test_a_folder_that_the_catalog_names_is_never_cleared(spark, tmp_path):
+    writer = Warehouse(spark, str(tmp_path), retention_ms=0)
+    for records in (FIRST_FILE, SECOND_FILE):
+        writer.merge_log(envelopes(spark, *records))
+        writer.gold.update()
+        if records is FIRST_FILE:
+            names = Warehouse(spark, str(tmp_path)).publish("frozen_shop")
+    assert rows(spark.table(names["gold"])) == FIRST_GOLD
+    assert spark.table(names["silver"]).count() == 4

@@ -9,7 +9,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from rowtide.cli import ready_made_jobs
-from rowtide.plans import topics, topics_sql
+from rowtide.plans import common_sql, ingest, topics, topics_sql
+from rowtide.plans.results import counts_of
 from tests.support import assert_same_rows, run_sql
 
 JOBS = ready_made_jobs()
@@ -50,6 +51,28 @@ def test_job_matches_its_statement(request, results, name, folder):
     assert_same_rows(results[name, folder].result(), expected)
 
 
+def test_decoding_counts_the_unparsable_values(spark, odd_dir, tmp_path):
+    topics.topic_decode(spark, odd_dir, str(tmp_path))
+    statement = f"""
+        WITH {common_sql.MESSAGES}
+        SELECT count(record_value) - count(record) AS unparsable, count(record) AS written
+        FROM messages WHERE topic = 'shopdb.public.order_lines'
+    """
+    assert [counts_of(spark, str(tmp_path))] == run_sql(odd_dir, statement).to_pylist()
+
+
+def test_the_compaction_report_tells_what_lies_on_disk(spark, odd_dir, tmp_path):
+    report = ingest.bronze_file_compaction(spark, odd_dir, str(tmp_path))
+    statement = f"""
+        WITH {common_sql.CHANGES}
+        SELECT country, 3::BIGINT AS files_before, 1::BIGINT AS files_after,
+            count(*) AS rows_before, count(*) AS rows_after, true AS rows_unchanged
+        FROM records GROUP BY country
+    """
+    assert_same_rows(report.toArrow(), run_sql(odd_dir, statement))
+    assert len(list(tmp_path.rglob("*.parquet"))) == report.count()
+
+
 def test_records_land_as_parquet_too(spark, odd_dir):
     landed = topics.topic_to_landing(spark, odd_dir, file_format="parquet")
     assert_same_rows(landed.toArrow(), run_sql(odd_dir, topics_sql.TOPIC_TO_LANDING))

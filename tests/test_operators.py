@@ -17,7 +17,7 @@ from rowtide.operators.changes import (
 from rowtide.operators.cooccurrence import pair_counts
 from rowtide.operators.diff import side_by_side
 from rowtide.operators.expectations import Gate, Rule
-from rowtide.operators.joins import Coverage
+from rowtide.operators.tally import Tally
 from tests.support import CHANGE_ORDER, CHANGE_SCHEMA, frame, random_changes, replayed, rows
 
 
@@ -55,19 +55,6 @@ def test_partial_changes_carry_values_forward_but_not_across_a_delete(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    "most, expected",
-    [
-        (1, [(-(2**62), 2**62)]),
-        (4, [(-(2**62), -(2**62)), (1, 3), (9000, 9100), (2**62, 2**62)]),
-    ],
-)
-def test_covering_ranges_leave_out_the_widest_gaps(spark, most, expected):
-    keys = frame(spark, zip([None, -(2**62), 1, 3, 3, *range(9000, 9101), 2**62]), "key bigint")
-    assert Coverage.of(keys, "key", most) == Coverage("key", 107, expected)
-    assert Coverage.of(keys.where("key IS NULL"), "key", most) == Coverage("key", 1, [])
-
-
 def _measures() -> dict[str, ordered.Measure]:
     return {
         "before": ordered.previous("value"),
@@ -176,6 +163,6 @@ def test_a_gate_splits_rows_into_kept_and_quarantined(spark):
 @pytest.mark.parametrize("passing", [3, 0])
 def test_a_gate_counts_in_passing_even_if_no_row_gets_through(spark, passing):
     goods = frame(spark, GOODS if passing else [GOODS[1], GOODS[4]], GOODS_SCHEMA)
-    tally = GATE.tally(goods)
+    tally = Tally(goods, GATE.measures())
     GATE.keep(tally.rows).groupBy("kind").count().collect()
     assert tally.result() == {"read": passing + 2, "dropped": 2, "named": 1, "priced": 2}

@@ -2,26 +2,25 @@
 
 from collections import Counter
 from random import Random
-from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
 
 from rowtide.storage import catalog
-from rowtide.storage import replica as replica_module
+from rowtide.storage.buckets import SINGLE, key_hashes, key_ranges
 from rowtide.storage.keyed import KeyedTable
 from rowtide.storage.replica import Replica
 from rowtide.storage.versions import Batch
 from tests.support import CHANGE_ORDER, CHANGE_SCHEMA, frame, random_changes, replayed, rows
 
-# Limits under which every merge rewrites the table, and under which none does.
-LAYOUTS = pytest.mark.parametrize("rewrite_below_rows", [1000, 0], ids=["one_part", "many_parts"])
+LAYOUTS = pytest.mark.parametrize(
+    "bucket_by", [key_ranges("key", 2, 5), key_hashes("key", 3)], ids=["ranges", "hashes"]
+)
 
 
-def _replica(spark, path, rewrite_below_rows: int = 1000) -> Replica:
-    return Replica(
-        spark, str(path), CHANGE_SCHEMA, CHANGE_ORDER, rewrite_below_rows, partition_by="place"
-    )
+def _replica(spark, path, bucket_by: str = SINGLE, **layout) -> Replica:
+    layout["partition_by"] = "place"
+    return Replica(spark, str(path), CHANGE_SCHEMA, CHANGE_ORDER, bucket_by, **layout)
 
 
 def _merge(replica: Replica, changes: list[tuple], batch: Batch | None = None):
@@ -30,11 +29,11 @@ def _merge(replica: Replica, changes: list[tuple], batch: Batch | None = None):
 
 @LAYOUTS
 def test_batches_in_any_order_give_the_replayed_log_and_report_their_effect(
-    spark, tmp_path, rewrite_below_rows
+    spark, tmp_path, bucket_by
 ):
     random, log = Random(1), []
     for size in (200, 6, 3, 60):
-        replica = _replica(spark, tmp_path, rewrite_below_rows)
+        replica = _replica(spark, tmp_path, bucket_by)
         earlier, before = replica.table.current().number, replayed(log)
         changes = random_changes(random, size) + log[:2]
         version = _merge(replica, changes)
@@ -48,8 +47,8 @@ def test_batches_in_any_order_give_the_replayed_log_and_report_their_effect(
 
 
 @LAYOUTS
-def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path, rewrite_below_rows):
-    replica = _replica(spark, tmp_path, rewrite_below_rows)
+def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path, bucket_by):
+    replica = _replica(spark, tmp_path, bucket_by)
     _merge(replica, [(1, 5, "u", "north"), (2, 5, "d", None), (3, 5, "d", None)])
     _merge(replica, [(1, 4, "u", "south"), (2, 4, "u", "south"), (3, 6, "u", "south")])
     assert rows(replica.read()) == [(1, 5, "u", "north"), (3, 6, "u", "south")]
@@ -64,38 +63,32 @@ def test_merging_the_same_changes_again_changes_nothing(spark, tmp_path):
     assert replica.changes_between(first.number, again).isEmpty()
 
 
-def test_a_row_that_moves_leaves_no_copy_in_its_old_partition(spark, tmp_path):
-    replica = _replica(spark, tmp_path)
-    _merge(replica, [(1, 1, "u", "north")])
-    _merge(replica, [(1, 2, "u", "south")])
-    assert rows(replica.table.read(), "key", "place") == [(1, "south")]
-
-
-def test_a_merge_into_a_large_table_writes_only_the_batch(spark, tmp_path):
-    replica = _replica(spark, tmp_path, rewrite_below_rows=50)
-    _merge(replica, [(key, 1, "u", "north") for key in range(100)])
-    version = _merge(replica, [(1, 2, "u", "south"), (2, 2, "d", None)], Batch("writer", 0))
-    assert version.counts == {"upserted": 1, "deleted": 1, "written": 2}
-    assert _merge(replica, [(3, 2, "d", None)], Batch("writer", 0)) == version
-    assert replica.read().count() == 99
+@pytest.mark.parametrize("size", [2, 1_000_001])
+def test_a_row_that_moves_rewrites_one_bucket_and_leaves_no_copy(spark, tmp_path, size):
+    replica = _replica(spark, tmp_path, key_ranges("key", 250_000))
+    first = replica.merge(spark.range(size).selectExpr("id key", "1 tick", "'c' op", "'north' place"))
+    version = _merge(replica, [(1, 2, "u", "south")], Batch("writer", 0))
+    assert version.counts == {"upserted": 1, "deleted": 0, "written": min(size, 250_000)}
+    assert len(set(version.parts) - set(first.parts)) == 1
+    assert rows(replica.table.read().where("key = 1"), "place") == [("south",)]
+    assert replica.table.read_partition("north").count() == size - 1
+    assert "Exchange" not in replica.read()._jdf.queryExecution().executedPlan().toString()
+    assert _merge(replica, [(0, 2, "d", None)], Batch("writer", 0)) == version
 
 
-def test_the_effect_of_a_merge_is_found_without_reading_parts_far_from_its_keys(spark, tmp_path):
-    replica = Replica(spark, str(tmp_path), CHANGE_SCHEMA, CHANGE_ORDER, 0, sort_by="key")
-    for first in (0, 1000, 2000):
-        _merge(replica, [(key, 1, "c", "north") for key in range(first, first + 10)])
-    changes = replica.changes_between(3, _merge(replica, [(1, 2, "d", ""), (2001, 2, "u", "")]))
+def test_the_effect_of_a_merge_is_found_in_the_buckets_that_it_touched(spark, tmp_path):
+    replica = _replica(spark, tmp_path, key_ranges("key", 1000))
+    _merge(replica, [(key, 1, "c", "north") for key in range(1, 3000, 100)])
+    changes = replica.changes_between(1, _merge(replica, [(1, 2, "d", ""), (2001, 2, "u", "")]))
     assert rows(changes, "key", "sign") == [(1, -1), (2001, -1), (2001, 1)]
-    assert not any("_version=2" in name for name in changes.inputFiles())
+    assert not any("_bucket=1" in name for name in changes.inputFiles())
 
 
-def test_parts_are_folded_when_there_are_too_many(spark, tmp_path):
-    replica, random = _replica(spark, tmp_path, rewrite_below_rows=0), Random(2)
-    batches = [random_changes(random, size) for size in (300, 2, 2, 2)]
-    with mock.patch.object(replica_module, "MAX_PARTS", 3):
-        assert [len(_merge(replica, changes).parts) for changes in batches] == [1, 2, 3, 2]
-    assert len(replica.compact().parts) == 1
-    assert rows(replica.read()) == replayed(sum(batches, []))
+def test_a_table_keeps_the_buckets_that_it_was_created_with(spark, tmp_path):
+    _merge(_replica(spark, tmp_path, key_ranges("key", 2)), [(5, 1, "c", "north")])
+    reopened = _replica(spark, tmp_path, key_ranges("key", 1000))
+    _merge(reopened, [(5, 2, "u", "south")])
+    assert rows(reopened.read()) == [(5, 2, "u", "south")]
 
 
 def test_purging_forgets_only_old_deletes(spark, tmp_path):
@@ -104,33 +97,30 @@ def test_purging_forgets_only_old_deletes(spark, tmp_path):
     after = replica.purge_tombstones(retention=5)
     assert rows(replica.tombstones(), "key") == [(3,)]
     assert rows(replica.read()) == rows(replica.read(before))
-    assert replica.changes_between(before.number, after) is None
+    assert replica.changes_between(before.number, after).isEmpty()
 
 
-def test_a_view_shows_the_same_rows(spark, tmp_path):
-    replica, random = _replica(spark, tmp_path / "replica", rewrite_below_rows=0), Random(3)
-    fields = StructType.fromDDL(CHANGE_SCHEMA)
-    columns = StructType()
-    for field in fields:
+def test_the_catalog_shows_the_same_rows_after_every_merge(spark, tmp_path):
+    replica = _replica(spark, tmp_path / "replica", key_hashes("key", 2), retention_ms=0)
+    columns, random, log = StructType(), Random(3), []
+    for field in StructType.fromDDL(CHANGE_SCHEMA):
         columns.add(field.name, field.dataType, metadata={catalog.COMMENT: "Part of a change"})
-    catalog.create_database(spark, "replica_views", str(tmp_path / "catalog"))
-    log = []
+    catalog.create_database(spark, "replicas", str(tmp_path / "catalog"))
+    name = catalog.register(replica.table, "replicas", "current", columns)
     for size in (0, 200, 20, 20):
         log += (changes := random_changes(random, size))
         _merge(replica, changes)
-        view = catalog.register_view(replica, "replica_views", "current", columns)
-        assert rows(spark.table(view)) == replayed(log)
+        shown = spark.table(name).selectExpr("key", "tick", "op", "IF(_is_empty, '', place) place")
+        assert rows(shown) == replayed(log)
 
 
 @LAYOUTS
-def test_a_keyed_table_takes_the_last_write(spark, tmp_path, rewrite_below_rows):
+def test_a_keyed_table_takes_the_last_write(spark, tmp_path, bucket_by):
     schema = "key bigint, value bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], rewrite_below_rows=rewrite_below_rows)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], bucket_by=bucket_by)
     table.upsert(frame(spark, [(1, 9), (2, 9), (3, 9), (4, 9)], schema))
     table.exchange(frame(spark, [(1,), (2,)], "key bigint"), frame(spark, [(2, 0)], schema))
     table.upsert(frame(spark, [(3, 0)], schema), keep=False)
     assert rows(table.read()) == [(2, 0), (4, 9)]
-    wanted = frame(spark, [(1, "a"), (2, "b")], "key bigint, tag string")
-    assert rows(table.joined(wanted, "key"), "key", "value", "tag") == [(2, 0, "b")]
-    table.compact()
+    assert (2, 0) in rows(table.read_near(frame(spark, [(2,)], "key bigint")))
     assert table.table.read().count() == 2

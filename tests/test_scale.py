@@ -3,19 +3,20 @@
 import contextlib
 import io
 import re
+from collections import Counter
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.layers import timeline
+from rowtide.layers import silver, timeline
 from rowtide.layers.warehouse import Warehouse
-from rowtide.operators import joins
+from rowtide.operators import joins, ordered
 from rowtide.plans import feed, feed_sql, replica, replica_sql, sales
 from rowtide.sources.archive import Archive
-from rowtide.storage.table import Table
-from tests.support import assert_same_rows, frame, rows, run_sql
+from rowtide.streaming.deliveries import DistinctChanges
+from tests.support import assert_same_rows, change, envelopes, rows, run_sql
 
 
 def _plan(result: DataFrame, mode: str = "simple") -> str:
@@ -66,18 +67,37 @@ def test_a_lookup_splits_a_hot_key(spark):
     assert "skew=true" in _plan(joined)
 
 
-@pytest.mark.parametrize("max_values, join", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_a_table_skips_to_wanted_keys_and_broadcasts_only_few(spark, tmp_path, max_values, join):
+def test_a_late_record_does_not_pull_in_the_days_between(spark, tmp_path):
+    def changes(*days: int):
+        return silver.keyed_changes(envelopes(spark, *(change("u", 1, 86_400 * d) for d in days)))
+
+    distinct = DistinctChanges(spark, str(tmp_path))
+    distinct.table.append(changes(*range(21)))
+    batch = changes(0, 20, 21)
+    assert len(distinct.table.read().inputFiles()) == 21
+    assert len(distinct.unseen(batch).inputFiles()) == 2
+    assert rows(distinct.unseen(batch)) == rows(changes(21))
+
+
+def test_the_pairs_of_one_key_are_made_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    left, right = (session.range(200).selectExpr("1 AS key", f"id AS {name}") for name in "ab")
+    paired = joins.pairs(left, right, ["key"], rows_per_salt=5)
+    tasks = paired.select("a", "b", F.spark_partition_id().alias("task")).collect()
+    assert len({(a, b) for a, b, _ in tasks}) == len(tasks) == 200 * 200
+    assert max(Counter(task for _, _, task in tasks).values()) < len(tasks) / 3
+
+
+def test_a_long_tail_of_equal_values_is_ranked_in_many_slices(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    table = Table(session, str(tmp_path), "id bigint", sort_by="id")
-    table.append(session.range(1000))
-    with mock.patch.object(joins, "MAX_BROADCAST_VALUES", max_values):
-        found = table.lookup(frame(session, [(1,), (900,), (900,)], "id bigint"), ["id"])
-    plan = _plan(found, "formatted")
-    assert join in plan
-    assert re.search(r"PushedFilters:.*LessThanOrEqual\(id,1\).*GreaterThanOrEqual\(id,900\)", plan)
-    assert rows(found) == [(1,), (900,)]
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    products = session.range(4000).selectExpr("id + 1000000000000 AS id", "IF(id = 9, 5, 1) AS n")
+    order = [-F.col("n"), "id"]
+    sizes = ordered.even_slices(products, order).groupBy("range").count()
+    assert max(rows(sizes, "count")) < (1000,)
+    ranked = ordered.with_overall_measures(products, order, rank=ordered.running_sum(F.lit(1)))
+    assert [rank for _, rank in rows(ranked, "id", "rank")] == [*range(2, 11), 1, *range(11, 4001)]
 
 
 @pytest.mark.parametrize(

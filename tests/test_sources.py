@@ -6,18 +6,30 @@ from datetime import UTC, datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from rowtide.layers import bronze
 from rowtide.plans import landing_sql
+from rowtide.plans.results import counts_of
 from rowtide.reports import landing as landing_reports
 from rowtide.session import SHARED_FOLDER_SETTING, new_workspace, scratch, shared_folder, tune
-from rowtide.sources import landing, topic
+from rowtide.sources import landing, large_files, topic
 from rowtide.sources.archive import Archive, restore_files
 from rowtide.sources.landing import LandingZone
 from rowtide.sources.listing import list_files
-from rowtide.streaming import runner
-from rowtide.streaming.evolution import EvolvingBronze
+from rowtide.streaming import evolution, runner
 from tests.support import assert_same_rows, change, frame, land, rows, run_sql
 
+FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
+
+
+@pytest.fixture
+def tiny_pieces(monkeypatch) -> None:
+    """Makes every file a large one."""
+    monkeypatch.setattr(landing, "SPREAD_ABOVE_BYTES", 0)
+    monkeypatch.setattr(large_files, "PIECE_BYTES", 7)
+    monkeypatch.setattr(large_files, "RANGE_BYTES", 333)
+
 
 def test_listing_finds_empty_files_in_nested_folders(spark, tmp_path):
     expected = [(f"{a}/{b}/c.json", 3 * b) for a in "xy" for b in range(2)]
@@ -26,13 +38,54 @@ def test_listing_finds_empty_files_in_nested_folders(spark, tmp_path):
     for hidden in ("x/.c.json.crc", "_uploading/c.json"):
         land(tmp_path, hidden, {})
     listed = list_files(spark, str(tmp_path), folders_per_task=2)
-    assert rows(listed, "path", "size_bytes") == expected
-
-
-def test_large_files_are_spread_without_changing_their_entries(spark, odd_dir):
-    with mock.patch.object(landing, "SPREAD_ABOVE_BYTES", 100):
-        faults = landing_reports.faults(Archive(spark, odd_dir).json_landing().files(spark))
-    assert_same_rows(faults.toArrow(), run_sql(odd_dir, landing_sql.LANDING_QUARANTINE))
+    assert rows(listed.where("NOT hidden"), "path", "size_bytes") == expected
+    assert rows(listed.where("hidden"), "path") == [("_uploading/c.json",)]
+
+
+def test_no_restored_file_or_record_is_lost_to_its_name_or_a_repeated_key(spark, tmp_path):
+    paths = ["_x.json", ".x.json", "_dir/x.json", "a/2024-03-01T10:00:00.json", "%5F+._COPYING_"]
+    twice = '{"op": "u", "op": "c", "after": {"id": 1, "id": 2, "quantity": "12", "date": "{"}}'
+    contents = [twice, f"[{twice}]", twice.replace('"12"', "12"), twice, twice]
+    given = [(path, datetime(2024, 3, 1), content) for path, content in zip(paths, contents)]
+    zone = LandingZone(str(tmp_path / "landing"), escaped=True)
+    restore_files(frame(spark, given, FILE_SCHEMA), zone.folder)
+    table = bronze.bronze_table(spark, str(tmp_path / "bronze"))
+    bronze.backfill(table, zone)
+    loaded = rows(table.read(), "path", "op", "id", "quantity")
+    assert loaded == [(path, "c", "2", 12) for path in sorted(paths)]
+    inventory = landing_reports.inventory(zone.listing(spark), zone.files(spark))
+    assert rows(inventory, "path", "records") == rows(table.read().groupBy("path").count())
+    losses = landing_reports.conform_losses(zone.files(spark)).where("field = 'quantity'")
+    assert rows(losses, "native", "converted") == [(1, 4)]
+
+
+def test_hidden_files_of_a_plain_folder_are_listed_and_counted(spark, tmp_path):
+    for name in ("a/10:00.json", "a/_late.json", "_retry/x.json", "a/.y.json", "_SUCCESS"):
+        land(tmp_path / "landing", name, change("c", 1, 0))
+    zone, target = LandingZone(str(tmp_path / "landing")), str(tmp_path / "bronze")
+    bronze.backfill(bronze.bronze_table(spark, target), zone)
+    assert counts_of(spark, target).items() >= {"written": 1, "hidden_files": 3}.items()
+    inventory = landing_reports.inventory(zone.listing(spark), zone.files(spark))
+    assert rows(inventory.groupBy("layout").count()) == [("hidden", 3), ("lines", 1)]
+
+
+def test_large_files_are_spread_without_changing_their_entries(spark, odd_dir, tiny_pieces):
+    archive = Archive(spark, odd_dir)
+    zone = archive.json_landing()
+    for files in (zone.files(spark, numbered=True), archive.landing_files()):
+        faults = landing_reports.faults(files).where("reason <> 'broken_array'")
+        statement = f"FROM ({landing_sql.LANDING_QUARANTINE}) WHERE reason <> 'broken_array'"
+        assert_same_rows(faults.toArrow(), run_sql(odd_dir, statement))
+    inventory = landing_reports.inventory(zone.listing(spark), zone.files(spark))
+    expected = run_sql(odd_dir, landing_sql.LANDING_INVENTORY).drop_columns("modified_at")
+    assert_same_rows(inventory.drop("modified_at").toArrow(), expected)
+
+
+def test_a_large_file_of_lines_is_read_by_several_tasks(spark, tmp_path, tiny_pieces):
+    land(tmp_path, "large.json", *(change("c", line_id, 0) for line_id in range(50)))
+    read = LandingZone(str(tmp_path)).envelopes(spark).withColumn("task", F.spark_partition_id())
+    ids, tasks = zip(*rows(read, "after.id", "task"))
+    assert ids == tuple(range(50)) and len(set(tasks)) > 3
 
 
 def test_an_array_cut_anywhere_gives_back_exactly_its_whole_records(spark):
@@ -63,20 +116,30 @@ def test_new_fields_become_columns_that_widen_and_survive_restarts(spark, tmp_pa
     zone = LandingZone(str(tmp_path / "landing"))
     for number, fields in enumerate(({}, {"discount": 5}, {"discount": 0.5, "OP": True})):
         land(tmp_path / "landing", f"{number}.json", change("c", number, 0, **fields))
-        evolving = EvolvingBronze(spark, str(tmp_path / "bronze"))
-        evolving.start(zone).awaitTermination()
-    assert rows(evolving.table.read(), "id", "op", "discount", "OP_") == [
+        table = bronze.bronze_table(spark, str(tmp_path / "bronze"))
+        evolution.start_learning(zone, table).awaitTermination()
+    assert rows(table.read(), "id", "op", "discount", "OP_") == [
         ("0", "c", None, None),
         ("1", "c", 5.0, None),
         ("2", "c", 0.5, True),
     ]
-    assert rows(evolving.schema_changes()) == [
+    assert rows(evolution.schema_changes(table)) == [
         (1, "discount", None, "bigint"),
         (2, "OP_", None, "boolean"),
         (2, "discount", "bigint", "double"),
     ]
 
 
+def test_fields_beyond_the_room_for_columns_are_kept_and_counted(spark, tmp_path):
+    fields = {f"field{number}": number for number in range(1001)}
+    land(tmp_path / "landing", "wide.json", change("c", 1, 0, **fields), change("c", 2, 0, field9=1))
+    table = bronze.bronze_table(spark, str(tmp_path / "bronze"))
+    evolution.start_learning(LandingZone(str(tmp_path / "landing")), table).awaitTermination()
+    assert table.current().counts.items() >= {"written": 2, "rescued": 1}.items()
+    stored = table.read().where("id = '1'").select("extra_fields", "field9").first()
+    assert tuple(stored) == ({name: str(value) for name, value in fields.items()}, 9)
+
+
 def test_kafka_rows_become_topic_records(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -95,8 +158,7 @@ def test_a_table_name_spelled_with_escapes_is_not_skipped(spark):
 
 
 def test_a_restored_path_may_not_leave_the_landing_folder(spark, tmp_path):
-    schema = "path string, modified_at timestamp_ntz, content string"
-    files = frame(spark, [("../outside.json", datetime(2024, 3, 1), "{}")], schema)
+    files = frame(spark, [("../outside.json", datetime(2024, 3, 1), "{}")], FILE_SCHEMA)
     with pytest.raises(Exception, match="leaves the landing folder"):
         restore_files(files, str(tmp_path / "landing"))
     assert not (tmp_path / "outside.json").exists()
@@ -119,6 +181,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
+def test_reading_an_archive_leaves_the_session_as_it_was(spark, odd_dir):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    Archive(session, odd_dir).json_landing()
+    assert session.conf.getAll == settings
+
+
 def test_tuning_keeps_what_a_session_has_chosen(spark):
     session, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     session.conf.set(setting, "256m")

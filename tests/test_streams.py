@@ -17,16 +17,16 @@ from rowtide.sources.archive import SEVERAL_BATCHES, Archive
 from rowtide.sources.landing import LandingZone
 from rowtide.sources.topic import ORDER_LINES, ORDER_LINES_TOPIC, STOCK_LEVELS
 from rowtide.storage.files import Folder
-from rowtide.streaming import price_history, relay
+from rowtide.streaming import evolution, price_history, relay
 from rowtide.streaming.deliveries import DistinctChanges, SlidingDemand
 from rowtide.streaming.edit_sessions import EditSessions
-from rowtide.streaming.evolution import EvolvingBronze
 from rowtide.streaming.medallion import Medallion
 from rowtide.streaming.monitors import HourlyChanges, QualityAlerts
 from rowtide.streaming.order_totals import OrderTotals
 from rowtide.streaming.price_history import PriceHistory
 from rowtide.streaming.quick_deletes import QuickDeletes
 from rowtide.streaming.replicas import TableReplicas
+from rowtide.streaming.sales_and_stock import SalesAndStock
 from tests.support import assert_same_rows, run_sql
 
 STOP = "stopped for the test"
@@ -95,10 +95,31 @@ def _evolution(archive: Archive, root: str) -> Callable[[], DataFrame]:
     zone = archive.json_landing(SEVERAL_BATCHES)
 
     def run() -> DataFrame:
-        evolving = EvolvingBronze(archive.spark, root)
-        evolving.start(zone).awaitTermination()
-        learned = evolving.column("discount", "double"), evolving.column("channel", "string")
-        return evolving.table.read().where("has_after").select("id", *learned)
+        table = bronze.bronze_table(archive.spark, root)
+        evolution.start_learning(zone, table).awaitTermination()
+        return table.read().where("has_after").select("id", "discount", "channel")
+
+    return run
+
+
+def _sales_and_stock(archive: Archive, root: str) -> Callable[[], DataFrame]:
+    stream = archive.topic_stream(SEVERAL_BATCHES)
+
+    def run() -> DataFrame:
+        report = SalesAndStock(archive.spark, root)
+        report.start(stream).awaitTermination()
+        return report.read()
+
+    return run
+
+
+def _truncates(archive: Archive, root: str) -> Callable[[], DataFrame]:
+    zone = archive.parquet_landing(SEVERAL_BATCHES, "truncate_envelopes")
+
+    def run() -> DataFrame:
+        warehouse = Warehouse(archive.spark, root)
+        Medallion(zone, warehouse, bronze_files_per_batch=9, apply_truncates=True).run()
+        return warehouse.gold.read()
 
     return run
 
@@ -115,20 +136,20 @@ def _flow(from_topic: bool, archive: Archive, root: str) -> Callable[[], DataFra
     return run
 
 
-# With ``rewrite_below_rows=0`` small tables are stored in several parts, as large ones are.
+# With narrow buckets, small tables are stored in several parts as large ones are.
 SCENARIOS: dict[str, tuple[Scenario, str]] = {
     "flow_from_topic": (partial(_flow, True), flow_sql.MEDALLION_FROM_TOPIC),
     "flow_from_files": (partial(_flow, False), flow_sql.MEDALLION_CONTINUOUS),
     "price_history": (
-        _following_envelopes(PriceHistory, rewrite_below_rows=0),
+        _following_envelopes(PriceHistory, bucket_width=40),
         streams_sql.STREAM_PRICE_HISTORY,
     ),
     "order_totals": (
-        _following_envelopes(OrderTotals, rewrite_below_rows=0),
+        _following_envelopes(OrderTotals, bucket_width=12),
         streams_sql.STREAM_ORDER_TOTALS,
     ),
     "edit_sessions": (
-        _following_envelopes(EditSessions, rewrite_below_rows=0),
+        _following_envelopes(EditSessions, bucket_width=12),
         streams_sql.STREAM_EDIT_SESSIONS,
     ),
     "deliveries": (_following_envelopes(DistinctChanges), streams_sql.STREAM_DEDUP_DELIVERIES),
@@ -136,6 +157,12 @@ SCENARIOS: dict[str, tuple[Scenario, str]] = {
     "quality_alerts": (_following_envelopes(QualityAlerts), streams_sql.STREAM_QUALITY_ALERTS),
     "sliding_demand": (_following_envelopes(SlidingDemand), streams_sql.STREAM_SLIDING_DEMAND),
     "quick_deletes": (_following_envelopes(QuickDeletes), streams_sql.STREAM_QUICK_DELETES),
+    "sales_and_stock": (_sales_and_stock, topics_sql.GOLD_SALES_AND_STOCK),
+    "truncates": (
+        _truncates,
+        "SELECT productno, total_quantity_sold, total_sales_value "
+        f"FROM ({flow_sql.SILVER_TRUNCATE}) WHERE layer = 'gold'",
+    ),
     "landing": (_landing, topics_sql.TOPIC_TO_LANDING),
     "routing": (_routing, topics_sql.TOPIC_ROUTING),
     "replicas": (

@@ -1,17 +1,18 @@
 """Tables change in whole commits, exactly once per batch."""
 
-from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
 
 from rowtide.storage import ledger
+from rowtide.storage.buckets import spans
 from rowtide.storage.files import Folder
 from rowtide.storage.ledger import Ledger
 from rowtide.storage.table import RESET_ALLOWED, ResetRefusedError, Table, WriteConflictError
 from rowtide.storage.versions import Batch
 from rowtide.streaming import runner
+from rowtide.streaming.following import follow
 from tests.support import frame, rows, stopping_at
 
 SCHEMA = "n bigint, place string"
@@ -58,7 +59,7 @@ def test_odd_partition_values_survive_and_can_be_read_alone(spark, table):
     places = [None, "", " ", "007", "7", "a/b=c%2F'", "Новь", "null", "x" * 300, "x" * 301]
     table.append(frame(spark, enumerate(places), SCHEMA))
     assert rows(table.read()) == list(enumerate(places))
-    for place in ("", "007", "x" * 300):
+    for place in (None, "", "007", "x" * 300):
         assert rows(table.read_partition(place)) == [(places.index(place), place)]
 
 
@@ -81,7 +82,7 @@ def test_compaction_keeps_a_batch_that_is_appended_meanwhile(spark, table):
 
     with mock.patch.object(table.folder, "publish", append_first):
         compacted = table.compact()
-    assert sorted(part.rows for part in compacted.parts) == [1, 2]
+    assert sorted(table.read(parts=[part]).count() for part in compacted.parts) == [1, 2]
     assert rows(table.read(), "n") == [(1,), (2,), (3,)]
 
 
@@ -131,8 +132,42 @@ def test_a_writer_clears_only_the_rewrites_that_it_made_itself(spark, table):
     hasty = _reopened(table, retention_ms=-1)
     hasty.replace(_numbers(spark, 2))
     hasty.replace(_numbers(spark, 3))
-    folders = [Path(folder.removeprefix("file:")) for folder in hasty.superseded_folders()]
-    assert [folder.exists() for folder in folders] == [True, False]
+    assert hasty.superseded_folders() == [f"{table.folder.path}/_version=1/_origin=rewrite"]
+    assert rows(_reopened(table).history(), "number") == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 2])
+def test_compacted_loads_are_cleared_once_every_stream_is_past_them(
+    spark, table, tmp_path, files_per_batch
+):
+    source = _reopened(table, retention_ms=0)
+    early, late = (Table(spark, str(tmp_path / name), SCHEMA) for name in ("early", "late"))
+
+    def catch_up(target: Table) -> None:
+        schema = source.current().schema()
+        follow(source, schema, target, target.append, None, files_per_batch).awaitTermination()
+
+    def files() -> int:
+        return len(list((tmp_path / "table").rglob("*.parquet")))
+
+    source.append(_numbers(spark, 0))
+    catch_up(early)
+    for n in range(1, 5):
+        source.append(_numbers(spark, n))
+    source.compact()
+    source.append(_numbers(spark, 5))
+    assert files() == 7
+    catch_up(early)
+    source.clear()
+    assert files() == len(source.folder.matching("_version=*")) == 2
+
+    with mock.patch.object(Table, "version", autospec=True, side_effect=Table.version) as reading:
+        catch_up(late)
+    assert reading.call_count <= 2
+    source.append(_numbers(spark, 6))
+    for target in (early, late):
+        catch_up(target)
+        assert rows(target.read(), "n") == [(n,) for n in range(7)]
 
 
 def test_a_commit_stores_what_was_measured(spark, table):
@@ -140,17 +175,17 @@ def test_a_commit_stores_what_was_measured(spark, table):
     assert _reopened(table).current().counts == version.counts == {"total": 6, "written": 2}
 
 
-def test_a_ledger_finds_unseen_rows_in_the_stretch_that_they_fall_in(spark, tmp_path):
-    memory = Ledger(spark, str(tmp_path), SCHEMA, sort_by="n")
+def test_a_ledger_finds_unseen_rows_in_the_buckets_that_they_fall_in(spark, tmp_path):
+    memory = Ledger(spark, str(tmp_path), SCHEMA, bucket_by=spans("n", 4))
     memory.append(frame(spark, [(1, "old")], SCHEMA))
     memory.append(frame(spark, [(8, None), (9, "a")], SCHEMA))
     offered = frame(spark, [(8, None), (9, "b"), (9, "b"), (10, None)], SCHEMA)
     assert rows(memory.unseen(offered, ["n", "place"], near=["n"])) == [(9, "b"), (10, None)]
-    assert all("_version=2" in name for name in memory.lookup(offered, ["n"]).inputFiles())
+    assert all("_version=2" in name for name in memory.matching(offered, ["n"]).inputFiles())
 
 
 def test_a_ledger_compacts_itself(spark, tmp_path):
-    memory = Ledger(spark, str(tmp_path), SCHEMA, sort_by="n")
+    memory = Ledger(spark, str(tmp_path), SCHEMA, bucket_by=spans("n", 4))
     with mock.patch.object(ledger, "MAX_SMALL_PARTS", 3):
         sizes = [len(memory.append(_numbers(spark, n)).parts) for n in range(4)]
     assert sizes == [1, 2, 1, 2]
