@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import cycle, islice
+from itertools import chain, cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ _OPENING, _CLOSING, _FILLER = b"<<<<", b" ", bytes(24)
 # A longer word, as in a script without spaces, is read in half-overlapping windows of this size.
 _WINDOW_BYTES = 32
 _STEM_BYTES = range(4, 14)
-_FALSE_ALARM_COST = 4
+_FALSE_ALARM_COST = 2
 _LEAST_EVIDENCE = 2
 _MAX_RATIO = 4
 _TEXT_AT_ONCE = 4 << 20
@@ -136,12 +136,13 @@ def _stems(word: bytes) -> set[bytes]:
 def _telling_stems(toxic_words: list[set[bytes]], ordinary_words: Counter) -> tuple[bytes, ...]:
     """The beginnings of words that account for the toxic documents and spare the ordinary ones.
 
-    They are chosen greedily, and a document counts for less each time that it is accounted for.
-    Otherwise every rare word of a much copied toxic document would seem toxic.
+    Each distinct word of a document is evidence for or against its stems. They are chosen greedily,
+    and a document counts for less each time that it is accounted for. Otherwise every rare word of
+    a much copied toxic document would seem toxic.
     """
     holders, alarms = defaultdict(list), Counter()
     for number, words in enumerate(toxic_words):
-        for stem in set().union(*map(_stems, words)):
+        for stem in chain.from_iterable(map(_stems, words)):
             holders[stem].append(number)
     for word, count in ordinary_words.items():
         for stem in holders.keys() & _stems(word):

@@ -66,5 +66,5 @@ def test_held_out_accuracy(spark, larger_dir):
     scores = jobs.toxicity_scores(spark, data_dir).where("held_out")
     outcomes = scores.join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
     counts = rows_of(outcomes, "toxic", "predicted")
-    assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.75
-    assert counts[0, 1] / (counts[0, 1] + counts[0, 0]) < 0.02
+    assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.85
+    assert counts[0, 1] / (counts[0, 1] + counts[0, 0]) < 0.01
