@@ -31,7 +31,7 @@ logger = logging.getLogger(__name__)
 _CLASS_RATIO = 1.5
 _TEXT_AT_ONCE = 8 << 20
 _HASHED_AT_ONCE = 1 << 16
-_LEAK = "doc_id long, item_id long, edits long, item_bytes long, text_hash long"
+_LEAK = ["doc_id", "item_id", "edits", "item_bytes", "text_hash"]
 
 
 def find_leaks(
@@ -59,11 +59,12 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text <> ''")
     size = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     blocks, found = max(math.ceil(size / block_bytes), 1), []
+    schema = ", ".join(f"{name} long" for name in _LEAK)
     for block in range(blocks):
         some = items.where(F.pmod(F.hash("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = BenchmarkIndex(some, edit_share, recall, seed)
         shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
-        found.append(texts.mapInArrow(partial(_search, shared), _LEAK))
+        found.append(texts.mapInArrow(partial(_search, shared), schema))
     return reduce(DataFrame.union, found)
 
 
@@ -162,4 +163,4 @@ def _search(shared: Broadcast, batches: Batches) -> Batches:
         if leaks:
             rows, *found = (pa.array(values, pa.int64()) for values in zip(*leaks))
             columns = [batch["doc_id"].take(rows), *found, batch["text_hash"].take(rows)]
-            yield pa.record_batch(columns, ["doc_id", "item_id", "edits", "item_bytes", "text_hash"])
+            yield pa.record_batch(columns, _LEAK)

@@ -42,8 +42,9 @@ def write_files(
             items = write(chain([first], batches), stream)
         yield pa.record_batch({"name": [name], "items": [items]})
 
+    written = rows.mapInArrow(write_partition, "name string, items long").collect()
     files, start = [], 0
-    for name, items in sorted(rows.mapInArrow(write_partition, "name string, items long").collect()):
+    for name, items in sorted(written):
         files.append({"name": name, "start": start, "items": items})
         start += items
     target.write_text(MANIFEST, json.dumps(files, indent=1))

@@ -4,6 +4,7 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``
 ``<name>.parquet``. Bulky outputs are reported by their sizes and checksums.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ SITE_RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
+_RULE_COLUMNS = ["verdict", "host", "path"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,7 +112,7 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(pages: DataFrame, blocklist: DataFrame | None = None) -> DataFrame:
     """Judge every page by the crawl's site rules and, where none fits, by a blocklist."""
-    rules = pages.sparkSession.createDataFrame(SITE_RULES, "verdict string, host string, path string")
+    rules = pages.sparkSession.createDataFrame(pa.table(list(zip(*SITE_RULES)), _RULE_COLUMNS))
     judged = judge_urls(pages, rules, blocklist)
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 

@@ -108,7 +108,8 @@ def judge_urls(
     entries = cut_lineage(_entries(rules, blocklist))
     url = F.col("url")
     keys = F.explode(F.array_append(_rule_keys(rules), canonical_url(url))).alias("key")
-    parts = pages.select(url, F.split(host_of(url), r"\.").alias("labels"), path_of(url).alias("path"))
+    labels = F.split(host_of(url), r"\.").alias("labels")
+    parts = pages.select(url, labels, path_of(url).alias("path"))
     probes = BlockedBloomFilter.of(entries, bits_per_key).possible(parts.select(url, keys))
     hits = probes.join(entries.hint("shuffle_hash"), "key").groupBy("url")
     ranked = F.struct(F.length("rule"), "verdict", "rule")

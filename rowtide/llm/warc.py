@@ -81,13 +81,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Fill each revisit's ``columns``, by default the payload, from the response it refers to.
 
-    Adds ``refers_to``, that response's ``page_id``. A revisit whose response is missing keeps nulls.
+    Adds ``refers_to``, that response's ``page_id``. A revisit without a response keeps nulls.
     """
     columns = columns or ("payload",)
     responses = records.where("record_type = 'response'")
     original = F.first(F.struct("page_id", *columns)).alias("original")
     originals = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(original)
-    revisits = lookup(records.where("record_type = 'revisit'"), originals, "refers_to_record", "left")
+    revisits = records.where("record_type = 'revisit'")
+    revisits = lookup(revisits, originals, "refers_to_record", "left")
     filled = {name: F.col("original")[name] for name in columns}
     revisits = revisits.withColumns(filled | {"refers_to": F.col("original.page_id")})
     return responses.unionByName(revisits.drop("original"), allowMissingColumns=True)

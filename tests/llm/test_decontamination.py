@@ -90,7 +90,8 @@ def test_empty_tables_have_no_leaks(spark):
 
 
 def test_the_job_finds_the_items_that_a_plain_search_finds(spark, larger_dir):
-    docs, items = (jobs.read_table(spark, larger_dir, n).collect() for n in ("documents", "benchmark"))
+    docs = jobs.read_table(spark, larger_dir, "documents").collect()
+    items = jobs.read_table(spark, larger_dir, "benchmark").collect()
     texts = {doc.doc_id: doc.text.lower() for doc in docs}
     wanted = [(d, i.item_id) for i in items for d, text in texts.items() if i.text.lower() in text]
     assert wanted

@@ -41,7 +41,8 @@ def drifting_copies(count: int, words: int, seed: int) -> list[str]:
 
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_shingle_hashes_agree_exactly_when_the_shingles_do(width):
-    texts = [None, "", " ", "a", "A\x0b", "a b", "a  B c", "É", "é", "a\u00a0b", "a\0", "ab c d e f"]
+    texts = [None, "", " ", "a", "A\x0b", "a b", "a  B c", "É", "é", "a\u00a0b", "a\0"]
+    texts += ["ab c d e f"]
     texts += ["x" * 8, "x" * 9, "x" * 16, "abcdefgh12345678", "12345678abcdefgh", "a b a b a b a"]
     hashes, bounds = shingle_sets(pa.array(texts), width)
     hashed = [set(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
@@ -55,15 +56,16 @@ def test_overlaps_derived_from_the_leaders_are_the_true_ones():
     texts = [*drifting_copies(12, 30, 1), prose(9, 2)]
     hashes, bounds = shingle_sets(pa.array(texts), 2)
     members = pa.record_batch({"size": np.diff(bounds)})
-    left, right = Family.of(members[:6], hashes, bounds[:7]), Family.of(members[6:], hashes, bounds[6:])
+    left = Family.of(members[:6], hashes, bounds[:7])
+    right = Family.of(members[6:], hashes, bounds[6:])
     sets = [shingles(text, 2) for text in texts]
     assert left.overlaps(right).tolist() == [[len(a & b) for b in sets[6:]] for a in sets[:6]]
     assert right.overlaps(right).tolist() == [[len(a & b) for b in sets[6:]] for a in sets[6:]]
 
 
 def test_block_skipping_leaves_just_the_pairs_that_pass_both_filters():
-    draw = random.Random(3)
-    entries = sorted((draw.randrange(3), draw.randint(20, 40), draw.randrange(9)) for _ in range(200))
+    draw = random.Random(3).randint
+    entries = sorted((draw(0, 2), draw(20, 40), draw(0, 8)) for _ in range(200))
     found = candidate_entries(*np.array(entries).T, Fraction(4, 5))
     passing = {
         (b, a)

@@ -63,7 +63,8 @@ def test_spans_match_counting_all_windows(spark, monkeypatch, length, bucket_siz
     texts += ["".join(draw.choices(["ab" * 9, "abc", "a" * 30], k=70)) for _ in range(6)]
     texts += [other[:length], f"#{other[:length]}#", other[-length + 1 :], other[-length + 1 :]]
     texts += [prose(90, 3) * 2, other[600:800], other[800:1000], other[600:1000]]
-    rows = [*enumerate(texts), *odd_documents(), (0, prose(99, 4)), (None, prose(30_000, 77)[65_000:66_000])]
+    rows = [*enumerate(texts), *odd_documents(), (0, prose(99, 4))]
+    rows.append((None, prose(30_000, 77)[65_000:66_000]))
     assert removed(documents(spark, rows), length, bucket_size) == Counter(expected(rows, length))
 
 

@@ -27,7 +27,7 @@ JUDGED = [
     ("a.net/es/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
-    ("https://WWW.bad.org:443/p/?b=2&utm_source=x&a=1#top", "www.bad.org:443", "/p/", None, "block"),
+    ("https://WWW.bad.org:443/p/?b=2&utm_source=x&a=1#t", "www.bad.org:443", "/p/", None, "block"),
     ("http://bad.org/p?a=1", "bad.org", "/p", None, "allow"),
 ] * 2
 BLOCKLIST = [("http://bad.org/p?a=1&b=2",), ("http://a.com/",), ("http://a.com/",), (None,), ("",)]
@@ -59,7 +59,8 @@ def test_verdicts_are_exact_even_behind_a_saturated_filter(spark, bits_per_key):
 
 
 def test_a_rule_comes_before_the_blocklist_and_a_tie_blocks(spark):
-    odd = [("allow", "COM", "/"), ("allow", "org", None), ("block", "org", ""), ("block", None, "/")]
+    odd = [("allow", "COM", "/"), ("allow", "org", None), ("block", "org", "")]
+    odd += [("block", None, "/"), (None, "a.com", "/")]
     urls = pages(spark, ["http://a.com/", "http://b.org"])
     judged = judge_urls(urls, rules(spark, odd), spark.createDataFrame(BLOCKLIST, "url string"))
     wanted = {("com/", True, "allow"), ("org", False, "block")}
