@@ -36,7 +36,8 @@ def line_value(price: str = "price") -> Column:
     """
     millionths = F.rint(F.col(price) * 1e6)
     ordinary = (millionths / 1e6 == F.col(price)) & (F.abs(price) < 1e9)
-    whole = millionths.cast("bigint").cast("decimal(16,0)") * F.col("quantity").cast("decimal(19,0)")
+    units = F.col("quantity").cast("decimal(19,0)")
+    whole = millionths.cast("bigint").cast("decimal(16,0)") * units
     return (
         F.when(F.abs(_product(price)) >= _OUTSIZED, F.lit(0).cast(VALUE))
         .when(ordinary, (whole * F.expr("0.000001")).cast(VALUE))

@@ -58,7 +58,7 @@ def erase_customers(warehouse: Warehouse, customers: Sequence[int]) -> list[str]
     tables = (*warehouse.tables.values(), warehouse.cleaned)
     for table in tables:
         table.clear(retention_ms=0)
-    return [folder for table in tables for folder in table.superseded_folders(for_all_readers=False)]
+    return [path for table in tables for path in table.superseded_folders(for_all_readers=False)]
 
 
 def _last_changed(rows: DataFrame, ids: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ class SalesReport:
             return base
         if not base.parts:
             return self.refresh()
-        corrections = _contributions(self._silver.changes_between(base.progress[_SILVER], reflected))
+        changes = self._silver.changes_between(base.progress[_SILVER], reflected)
+        corrections = _contributions(changes)
         stored = self.table.read(base).withColumn(_LINES_READ, F.lit(0))
         return self._replace(corrections.union(stored.select(corrections.columns)), base, reflected)
 

@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def stars(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """Link each node (``high``) of stored edges to the least of its component (``low``), if other."""
+    """Link the least node (``low``) of each component of stored edges to all others (``high``)."""
     links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     links = links.where(F.col("high") != F.col("low"))
     tasks = max(math.ceil(links.count() / LINKS_PER_TASK), 1)

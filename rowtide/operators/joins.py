@@ -35,7 +35,8 @@ def pairs(
     needed = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
     salts, own = left.groupBy(*keys).agg(needed), F.xxhash64(*left.columns)
     left = lookup(left, salts, keys).withColumn("_salt", F.pmod(own, "_salts"))
-    right = lookup(right, salts, keys).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    each_salt = F.expr("explode(sequence(0, _salts - 1))")
+    right = lookup(right, salts, keys).withColumn("_salt", each_salt)
     # Naming the number of partitions keeps Spark from merging them again.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     on = [*keys, "_salt"]

@@ -111,7 +111,7 @@ def medallion_inferred_schema(
 def medallion_live_catalog(
     spark: SparkSession, data_dir: str, day: str = INTERRUPTED_ON
 ) -> DataFrame:
-    """Register the layers once, and read them by name before and after a day's files have landed."""
+    """Register the layers once, and read them by name after each of two runs of the flow."""
     flow, totals = _empty_flow(spark, keep_cleaned=True), []
     names = flow.warehouse.publish(_new_database())
     for run, arrivals in enumerate(_split_by_arrival(Archive(spark, data_dir), day), 1):

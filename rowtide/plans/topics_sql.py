@@ -124,7 +124,8 @@ QUALIFY op <> 'd' AND 1 = row_number() OVER (
 
 GOLD_SALES_AND_STOCK = f"""
 WITH {MESSAGES}, {changes_from("(FROM messages WHERE source_table = 'public.order_lines')")}
-SELECT productno, count(id) AS line_count, coalesce(sum(quantity), 0)::BIGINT AS total_quantity_sold,
+SELECT productno, count(id) AS line_count,
+    coalesce(sum(quantity), 0)::BIGINT AS total_quantity_sold,
     count(warehouse) AS warehouses, coalesce(sum(on_hand), 0)::BIGINT AS on_hand
 FROM (SELECT id, productno, quantity FROM {replica()} UNION ALL BY NAME ({SILVER_COMPOSITE_KEY}))
 GROUP BY productno

@@ -122,7 +122,7 @@ def _replayable(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
 def restore_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``path`` under a folder and return the number of files.
 
-    The folder is an ``escaped`` landing zone: characters that would hide a file are percent-encoded.
+    The folder is an ``escaped`` landing zone: whatever would hide a file is percent-encoded.
     Executors do the writing, and a retried task writes the same bytes again. Files get their
     ``modified_at`` back where the file system lets it be set.
     """

@@ -48,7 +48,7 @@ class LandingZone:
             raise ValueError(f"The landing format must be in {FORMATS}, not {self.file_format!r}.")
 
     def listing(self, spark: SparkSession) -> DataFrame:
-        """Every file: its ``path``, ``modified_at``, ``size_bytes`` and whether it is ``hidden``."""
+        """Every file, empty and hidden ones too, with the columns of ``list_files``."""
         Folder(spark, self.folder).create()
         return list_files(spark, self.folder).withColumn("path", self._given(F.col("path")))
 
@@ -79,7 +79,8 @@ class LandingZone:
         large = files.where(apart).drop("content")
         pieces = read_in_pieces(large, Folder(spark, self.folder).uri, numbered)
         whole = {"layout": layout(), "start": F.lit(0), "skipped": F.lit(0)}
-        return files.where(~apart).withColumns(whole).unionByName(pieces).drop("stored_path", "size")
+        small = files.where(~apart).withColumns(whole)
+        return small.unionByName(pieces).drop("stored_path", "size")
 
     def envelopes(
         self,

@@ -13,7 +13,7 @@ MAX_BUCKETS = 4096
 
 
 def spans(column: str, width: int) -> str:
-    """A bucket per ``width`` consecutive values of a whole number, such as a day of commit times."""
+    """A bucket per ``width`` consecutive values of a whole number, such as a day of times."""
     return f"{quoted(column)} DIV {width}"
 
 

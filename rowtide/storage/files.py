@@ -52,8 +52,8 @@ class Folder:
         found = [""] if self.exists("") else []
         for level in pattern.split("/"):
             if level.endswith("*"):
-                listed = ((name, child) for name in found for child in self.children(name))
-                found = [f"{name}/{child}" for name, child in listed if child.startswith(level[:-1])]
+                listed = ((at, child) for at in found for child in self.children(at))
+                found = [f"{at}/{child}" for at, child in listed if child.startswith(level[:-1])]
             else:
                 found = list(filter(self.exists, (f"{name}/{level}" for name in found)))
         return [name[1:] for name in found]

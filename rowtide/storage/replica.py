@@ -174,7 +174,7 @@ class Replica:
 
     def _is_after(self, place: list, schema: StructType) -> Column:
         names = self.order.sequence_by
-        bound = (F.lit(at).cast(schema[name].dataType).alias(name) for name, at in zip(names, place))
+        bound = (F.lit(at).cast(schema[n].dataType).alias(n) for n, at in zip(names, place))
         return F.struct(*names) > F.struct(*bound)
 
     def _state(self, version: Version, parts: Sequence[Part] | None = None) -> DataFrame:

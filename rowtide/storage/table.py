@@ -6,8 +6,8 @@ is staged in a hidden folder and published by one rename::
     <table>/_version=7/commit.json
     <table>/_version=7/_origin=rewrite/_bucket=3/country_part=Norway/part-00000.parquet
 
-``commit.json`` lists the folders that make up the table from then on, and reading is a plain scan of
-them. Published files never change, so readers and retried tasks find what they started with. The
+``commit.json`` lists the folders that make up the table from then on, and reading is a plain scan
+of them. Published files never change, so readers and retried tasks find what they started with. The
 file system has to rename folders atomically, as HDFS and hierarchical object stores do.
 """
 

@@ -152,10 +152,12 @@ def schema_changes(table: Table) -> DataFrame:
     return table.spark.createDataFrame(changes, columns)
 
 
-def _open_rows(zone: LandingZone, table: Table, after_only: bool = False, **flattening) -> DataFrame:
+def _open_rows(
+    zone: LandingZone, table: Table, after_only: bool = False, **flattening
+) -> DataFrame:
     """A stream of bronze rows with their undeclared fields, from one parse of each record."""
-    sides = ("before", "after")
-    untyped = [StructField(f.name, VariantType()) if f.name in sides else f for f in LOADED_ENVELOPE]
+    sides = {name: StructField(name, VariantType()) for name in ("before", "after")}
+    untyped = [sides.get(field.name, field) for field in LOADED_ENVELOPE]
     records = zone.envelopes(table.spark, stream=True, schema=StructType(untyped))
     has_after = json_values.is_object("after")
     row = F.when(has_after | F.lit(after_only), F.col("after")).otherwise(F.col("before"))

@@ -36,8 +36,8 @@ def follow(
     name, reader = f"loads-{source.current().generation}", target.folder.name
     checkpoint = target.checkpoint(name)
     source.readers.note(reader, 0)
-    is_new = name not in target.current().progress and not Folder(source.spark, checkpoint).exists("")
-    if is_new and (snapshot := source.current()).rewritten_in:
+    started = name in target.current().progress or Folder(source.spark, checkpoint).exists("")
+    if not started and (snapshot := source.current()).rewritten_in:
         write(aligned(source.read(snapshot), schema), Batch(name, snapshot.number))
     since = target.current().progress.get(name, 0)
     source.readers.note(reader, since)

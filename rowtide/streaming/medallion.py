@@ -48,7 +48,8 @@ def start_cleaning(
 
     def append(rows: DataFrame, batch: Batch) -> None:
         alike = cleaned.partition_by == source.partition_by
-        cleaned.append(rows, batch, measures=gate.measures(), keep=gate.satisfied_sql, grouped=alike)
+        gating = {"measures": gate.measures(), "keep": gate.satisfied_sql}
+        cleaned.append(rows, batch, grouped=alike, **gating)
 
     return follow(source, bronze.STORED, cleaned, append, interval)
 

@@ -43,7 +43,8 @@ class OrderTotals:
     def __init__(self, spark: SparkSession, root: str, bucket_width: int = KEYS_PER_BUCKET):
         by_id, by_order = (key_ranges(key, bucket_width) for key in ("id", _ORDER))
         self._lines = Replica(spark, f"{root}/lines", silver.CHANGE, silver.ORDER, by_id)
-        self._orders = KeyedTable(spark, f"{root}/orders", _LINE, [_ORDER, "id"], bucket_by=by_order)
+        keys = [_ORDER, "id"]
+        self._orders = KeyedTable(spark, f"{root}/orders", _LINE, keys, bucket_by=by_order)
         self._totals = KeyedTable(spark, f"{root}/totals", _TOTALS, [_ORDER], bucket_by=by_order)
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -217,8 +217,9 @@ def _finished_despite_stops(correct: Callable[[], object]) -> None:
 
 
 def test_a_withdrawn_load_is_undone_for_good(new_flow, landing):
-    bad = [record | {"EventEnqueuedUtcTime": "2024-04-04T10:00"} for record in SECOND_FILE]
-    land(landing, "bad.json", *bad, change("c", 7, 5) | {"EventEnqueuedUtcTime": "2024-04-04T11:00"})
+    that_day = {"EventEnqueuedUtcTime": "2024-04-04T10:00"}
+    bad = [record | that_day for record in SECOND_FILE]
+    land(landing, "bad.json", *bad, change("c", 7, 5) | that_day)
     new_flow().run()
     _finished_despite_stops(lambda: new_flow().withdraw_load("2024-04-04"))
     flow, versions = new_flow(), _versions(new_flow())
@@ -232,7 +233,7 @@ def test_a_withdrawn_load_is_undone_for_good(new_flow, landing):
     assert flow.warehouse.silver.tombstones().isEmpty()
 
 
-def test_an_erased_customer_is_in_no_file_and_does_not_come_back(spark, new_flow, landing, tmp_path):
+def test_an_erased_customer_is_in_no_file_and_stays_out(spark, new_flow, landing, tmp_path):
     theirs = [change("c", line_id, 0, customerno=9, productno=50) for line_id in (7, 8, None)]
     later = change("u", 7, 1, customerno=None, productno=50), change("u", 8, 1, productno=60)
     land(landing, "theirs.json", *theirs, *later)
@@ -254,7 +255,8 @@ def test_an_erased_customer_is_in_no_file_and_does_not_come_back(spark, new_flow
 
 
 def test_an_erasure_is_finished_after_stops(new_flow, landing):
-    land(landing, "theirs.json", change("c", 7, 0, customerno=9), change("u", 7, 1, customerno=None))
+    history = change("c", 7, 0, customerno=9), change("u", 7, 1, customerno=None)
+    land(landing, "theirs.json", *history)
     new_flow().run()
     _finished_despite_stops(lambda: new_flow().erase_customers([9]))
     assert rows(new_flow().warehouse.gold.read()) == FIRST_GOLD
@@ -262,10 +264,12 @@ def test_an_erasure_is_finished_after_stops(new_flow, landing):
 
 
 def test_gold_takes_any_price_and_retracts_it_exactly(spark, tmp_path):
-    prices = [(0.1234564, 10**6), (4e-7, 10**7), (1e12, 3), (1e300, 2), (-math.inf, 1), (math.nan, 1)]
+    prices = [(0.1234564, 10**6), (4e-7, 10**7), (1e12, 3), (1e300, 2)]
+    prices += [(-math.inf, 1), (math.nan, 1)]
     sold = [change("c", n, 0, productno=n, price=p, quantity=q) for n, (p, q) in enumerate(prices)]
     usual = [change("c", 100 + n, 0, productno=n) for n in range(len(prices))]
-    expected = pytest.approx([123466.4, 14, 3e12 + 10, 2e300, -math.inf, math.nan], 1e-15, nan_ok=True)
+    totals = [123466.4, 14, 3e12 + 10, 2e300, -math.inf, math.nan]
+    expected = pytest.approx(totals, 1e-15, nan_ok=True)
     warehouse = Warehouse(spark, str(tmp_path), retention_ms=0)
 
     def values_after(*records: dict) -> list[float]:

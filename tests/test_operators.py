@@ -110,9 +110,10 @@ def test_magnitude_never_decreases(spark):
     assert [number for _, number in slices] == sorted({number for _, number in slices})
 
 
-@pytest.mark.parametrize("links_share_tasks", [True, False])
-def test_components_follow_long_chains_stars_and_cycles(spark, monkeypatch, links_share_tasks):
-    if not links_share_tasks:
+@pytest.mark.parametrize("links_per_task", [1000, 50, 1])
+def test_components_follow_long_chains_stars_and_cycles(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    if links_per_task == 1:
         monkeypatch.setattr(components, "_local_stars", lambda links: links)
     chain = Random(4).sample(range(100, 170), 70)
     groups = [chain, list(range(1, 30)), [50, 51, 52]]

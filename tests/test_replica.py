@@ -66,7 +66,8 @@ def test_merging_the_same_changes_again_changes_nothing(spark, tmp_path):
 @pytest.mark.parametrize("size", [2, 1_000_001])
 def test_a_row_that_moves_rewrites_one_bucket_and_leaves_no_copy(spark, tmp_path, size):
     replica = _replica(spark, tmp_path, key_ranges("key", 250_000))
-    first = replica.merge(spark.range(size).selectExpr("id key", "1 tick", "'c' op", "'north' place"))
+    inserts = spark.range(size).selectExpr("id key", "1 tick", "'c' op", "'north' place")
+    first = replica.merge(inserts)
     version = _merge(replica, [(1, 2, "u", "south")], Batch("writer", 0))
     assert version.counts == {"upserted": 1, "deleted": 0, "written": min(size, 250_000)}
     assert len(set(version.parts) - set(first.parts)) == 1

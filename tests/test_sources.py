@@ -132,7 +132,8 @@ def test_new_fields_become_columns_that_widen_and_survive_restarts(spark, tmp_pa
 
 def test_fields_beyond_the_room_for_columns_are_kept_and_counted(spark, tmp_path):
     fields = {f"field{number}": number for number in range(1001)}
-    land(tmp_path / "landing", "wide.json", change("c", 1, 0, **fields), change("c", 2, 0, field9=1))
+    records = change("c", 1, 0, **fields), change("c", 2, 0, field9=1)
+    land(tmp_path / "landing", "wide.json", *records)
     table = bronze.bronze_table(spark, str(tmp_path / "bronze"))
     evolution.start_learning(LandingZone(str(tmp_path / "landing")), table).awaitTermination()
     assert table.current().counts.items() >= {"written": 2, "rescued": 1}.items()
