@@ -5,8 +5,9 @@ neighbouring windows with one anchor form a segment, and the bytes at the anchor
 Equal windows therefore meet in one bucket, and a segment that is alone in its bucket never moves.
 
 A bucket's suffixes are sorted deep-shallow, and a suffix that shares ``length`` bytes or more with
-a neighbour starts a repeat. Copies of a segment are counted and sorted once. A bucket that is still
-crowded is cut into shorter segments with longer names, until a name is a whole window.
+a neighbour starts a repeat. A crowded bucket is sorted in parts. To find the repeats between those,
+their distinct segments are searched again as shorter segments with longer names, which ends at the
+latest when a name is a whole window.
 """
 
 import math
@@ -37,8 +38,9 @@ _NAME_BYTES = 100
 _REFINEMENT = 20
 _TEXT_AT_ONCE = 1 << 16
 _SORTED_AT_ONCE = 1 << 20
-_SPAN = "doc long, tag int, start long, stop long"
-_SEGMENT = "doc long, tag int, start long, lead long, bucket long, digest binary, data binary"
+_SEGMENT = "doc long, tag int, start long, lead long, bucket long, parts long, data binary"
+# A repeated span has a stop, and a segment that is to be searched again has its data.
+_FINDING = "doc long, tag int, start long, stop long, data binary"
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, bucket_size: int = 512) -> DataFrame:
@@ -51,9 +53,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_size: int = 512) -
     Null text is empty, and a text shorter than ``length`` loses nothing. Ids may be null or repeat;
     a repeated row is a repeat like any other. An empty table gives no rows.
     """
-    found = _with_spans(docs, length, bucket_size)
-    whole = F.coalesce("text", F.lit("")).cast("binary")
-    return found.withColumn("kept", F.coalesce(_cut(as_text=False), whole))
+    text = F.coalesce("text", F.lit(""))
+    found = _with_spans(docs, F.col("doc_id"), text, length, bucket_size)
+    return found.withColumn("kept", F.coalesce(_cut(text, as_text=False), text.cast("binary")))
 
 
 def drop_repeats(docs: DataFrame, length: int = 400, bucket_size: int = 512) -> DataFrame:
@@ -62,67 +64,58 @@ def drop_repeats(docs: DataFrame, length: int = 400, bucket_size: int = 512) ->
     A character that a span covers in part goes too, and so does a document that loses all its text.
     All other rows and columns stay as they are.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("original"))
-    rows = _with_spans(rows, length, bucket_size).withColumn("rest", _cut(as_text=True))
-    changed = F.col("original").withField("text", F.coalesce("rest", "text")).alias("changed")
+    rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
+    rows = _with_spans(rows, F.col("row.doc_id"), text, length, bucket_size)
+    rows = rows.withColumn("rest", _cut(text, as_text=True))
+    changed = F.col("row").withField("text", F.coalesce("rest", text)).alias("changed")
     return rows.where("rest IS DISTINCT FROM ''").select(changed).select("changed.*")
 
 
-def _with_spans(docs: DataFrame, length: int, bucket_size: int) -> DataFrame:
-    if length < 1 or bucket_size < 1:
-        raise ValueError("The length of a repeat and the size of a bucket must be positive.")
-    doc, tag = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.hash("text")
-    pieces = docs.where(F.octet_length("text") >= length).select(
+def _with_spans(
+    docs: DataFrame, doc_id: Column, text: Column, length: int, bucket_size: int
+) -> DataFrame:
+    if length < 1 or bucket_size < 4:
+        raise ValueError("A repeat needs at least one byte, and a bucket room for four segments.")
+    doc, tag = F.coalesce(doc_id.cast("long"), F.xxhash64(text)), F.hash(text)
+    pieces = docs.where(F.octet_length(text) >= length).select(
         doc.alias("doc"),
         tag.alias("tag"),
         F.lit(0).cast("long").alias("start"),
-        F.col("text").cast("binary").alias("data"),
+        text.cast("binary").alias("data"),
     )
     # An anchor is one of the first ``reach`` positions of its window.
     reach = max(length - min(max(length // 2, 8), _NAME_BYTES) + 1, 1)
     found = []
-    while pieces is not None:
-        spans, pieces = _search(pieces, length, reach, bucket_size)
-        found.append(spans)
+    while not found or not pieces.isEmpty():
+        segments = _shared_segments(pieces, length, reach, bucket_size)
+        buckets = segments.withColumn("part", F.pmod(F.hash("doc", "start"), "parts"))
+        buckets = grouped(buckets, "bucket", "part")
+        findings = cut_lineage(buckets.mapInArrow(partial(_findings, length), _FINDING))
+        found.append(findings.where("stop IS NOT NULL").drop("data"))
+        pieces = findings.where("stop IS NULL").drop("stop")
         reach = math.ceil(reach / _REFINEMENT)
     rows = attach(docs, _merged(reduce(DataFrame.union, found)), doc=doc, tag=tag)
     return rows.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _search(
-    pieces: DataFrame, length: int, reach: int, bucket_size: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The repeats in pieces of text, and the segments of crowded buckets, if there are any."""
-    with scratch(_shared_segments(pieces, length, reach)) as segments:
-        counted = F.min("number").alias("number"), F.count("*").alias("copies")
-        distinct = cut_lineage(segments.groupBy("bucket", "digest").agg(*counted))
-        copied = distinct.where("copies > 1").select("digest")
-        copies = lookup(segments, copied, "digest", "left_semi")
-        sizes = distinct.groupBy("bucket").count().where("count > 1")
-        crowded = (F.col("count") > bucket_size).alias("crowded")
-        wanted = lookup(distinct, sizes, "bucket").select("number", crowded)
-        compared = attach(segments, wanted, "inner", number=F.col("number"))
-        buckets = compared.where("NOT crowded").drop("digest", "number", "stop", "crowded")
-        matches = grouped(buckets, "bucket").mapInArrow(partial(_matches, length), _SPAN)
-        spans = cut_lineage(matches.union(copies.select(matches.columns)))
-        rest = cut_lineage(compared.where("crowded").select(pieces.columns))
-    return spans, None if rest.isEmpty() else rest
-
-
-def _shared_segments(pieces: DataFrame, length: int, reach: int) -> DataFrame:
-    """The segments that are not alone in their buckets. Only names are shuffled to find them."""
+def _shared_segments(pieces: DataFrame, length: int, reach: int, bucket_size: int) -> DataFrame:
+    """The segments that are not alone in their buckets, and how many ``parts`` each bucket needs.
+
+    Only names are shuffled to find them.
+    """
     # Pieces that happen to get the same key merely learn of each other's shared buckets.
     pieces = pieces.withColumn("piece", F.col("doc").bitwiseXOR(F.shiftleft("start", 32)))
-    named = pieces.select("piece", "start", "data")
+    named = pieces.select("piece", "data")
     named = named.mapInArrow(partial(_names, length, reach), "piece long, bucket long")
     with scratch(named) as names:
-        shared = names.groupBy("bucket").count().where("count > 1").select("bucket")
-        wanted = attach(names, shared, "left_semi", bucket=F.col("bucket")).groupBy("piece")
-        wanted = wanted.agg(F.collect_set("bucket").alias("wanted"))
+        shared = names.groupBy("bucket").count().where("count > 1")
+        parts = F.ceil(F.col("count") / bucket_size).alias("parts")
+        wanted = lookup(names, shared, "bucket").groupBy("piece").agg(
+            F.collect_set("bucket").alias("wanted"),
+            F.collect_set(F.when(parts > 1, F.struct("bucket", parts))).alias("crowded"),
+        )
         pieces = attach(pieces, wanted, "inner", piece=F.col("piece"))
-    segments = pieces.mapInArrow(partial(_wanted_segments, length, reach), _SEGMENT)
-    stop = F.col("start") + F.octet_length("data")
-    return segments.withColumns({"stop": stop, "number": F.monotonically_increasing_id()})
+    return pieces.mapInArrow(partial(_wanted_segments, length, reach), _SEGMENT)
 
 
 def _segments(column: pa.Array, length: int, reach: int):
@@ -170,6 +163,7 @@ def _wanted_segments(length: int, reach: int, batches: Batches) -> Batches:
     for batch in small_batches(batches, "data", _SORTED_AT_ONCE):
         data, bounds = flat_bytes(batch["data"])
         text, wanted = data.tobytes(), np.sort(batch["wanted"].flatten())
+        parts = {crowd["bucket"]: crowd["parts"] for crowd in batch["crowded"].flatten().tolist()}
         shifts = batch["start"].to_numpy() - bounds[:-1]
         for found in _segments(batch["data"], length, reach):
             is_wanted = wanted.take(np.searchsorted(wanted, found[-1]), mode="clip") == found[-1]
@@ -182,15 +176,16 @@ def _wanted_segments(length: int, reach: int, batches: Batches) -> Batches:
                     "start": starts + shifts[rows],
                     "lead": anchors - starts,
                     "bucket": buckets,
-                    "digest": pa.array(map(xxhash.xxh3_128_digest, segments), pa.binary()),
+                    "parts": np.array([parts.get(name, 1) for name in buckets.tolist()], int),
                     "data": pa.array(segments, pa.binary()),
                 }
             )
 
 
-def _matches(length: int, batches: Batches) -> Batches:
-    """The spans of ``length`` bytes or more that a segment shares with another of its bucket."""
-    for rows, groups in whole_groups(small_batches(batches, "data", _SORTED_AT_ONCE), "bucket"):
+def _findings(length: int, batches: Batches) -> Batches:
+    """The spans that segments share within a bucket, and the distinct segments of crowded ones."""
+    batches = small_batches(batches, "data", _SORTED_AT_ONCE)
+    for rows, groups in whole_groups(batches, "bucket", "part"):
         data, bounds = flat_bytes(rows["data"])
         buckets, anchors = owners(np.diff(groups)), bounds[:-1] + rows["lead"].to_numpy()
         segment, lead = _match_starts(data, bounds[:-1], anchors, buckets)
@@ -203,7 +198,14 @@ def _matches(length: int, batches: Batches) -> Batches:
         segment = segment[order]
         starts = starts[order] - bounds[segment] + rows["start"].to_numpy()[segment]
         owner = {name: rows[name].take(segment) for name in ("doc", "tag")}
-        yield pa.record_batch(owner | {"start": starts, "stop": starts + longest})
+        no_data = pa.nulls(len(segment), pa.binary())
+        yield pa.record_batch(owner | {"start": starts, "stop": starts + longest, "data": no_data})
+
+        crowded = np.flatnonzero(rows["parts"].to_numpy() > 1)
+        contents = rows["data"].take(crowded).dictionary_encode().indices.to_numpy()
+        distinct = crowded[np.unique(buckets[crowded] << 32 | contents, return_index=True)[1]]
+        again = rows.select(["doc", "tag", "start", "data"]).take(distinct)
+        yield again.add_column(3, "stop", pa.nulls(len(again), pa.int64()))
 
 
 def _match_starts(
@@ -239,7 +241,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     return runs.agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def _cut(as_text: bool) -> Column:
+def _cut(text: Column, as_text: bool) -> Column:
     """What ``spans`` leave of ``text``, or null if there are none. Other texts stay in the JVM."""
 
     def rest(data: bytes, spans: list[dict]) -> bytes | str:
@@ -255,4 +257,6 @@ def _cut(as_text: bool) -> Column:
         kind = pa.string() if as_text else pa.binary()
         return pa.array([rest(data, runs) if runs else None for data, runs in rows], kind)
 
-    return cut(F.when(F.size("spans") > 0, F.col("text").cast("binary")), F.col("spans"))
+    # The optimizer would run a deterministic function again for each filter on its result.
+    once = cut.asNondeterministic()
+    return once(F.when(F.size("spans") > 0, text.cast("binary")), F.col("spans"))
