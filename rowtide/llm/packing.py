@@ -2,7 +2,7 @@
 
 The first pass encodes the texts and totals each partition's ids. Prefix sums of the totals tell
 every partition where it starts in the one long stream, so the second pass cuts it where it lies.
-Only the few sequences that straddle two batches are shuffled.
+Only the few sequences that straddle two stretches of it are shuffled.
 """
 
 from functools import partial
@@ -17,6 +17,7 @@ from rowtide.llm.arrays import (
     Batches,
     binary_column,
     bounds_of,
+    each_group,
     flat_bytes,
     list_column,
     small_batches,
@@ -25,6 +26,7 @@ from rowtide.llm.frames import id_and_text, partition_totals, pinned, text_tasks
 from rowtide.llm.tokens import TEXT_AT_ONCE, Encoder, Vocabulary
 
 _ID_BYTES = 4
+_IDS_AT_ONCE = 1 << 21
 _SEQUENCE = (
     "sequence_id long, n_tokens long, ids binary, boundaries array<"
     "struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
@@ -73,14 +75,21 @@ def _encode(vocabulary: Vocabulary, batches: Batches) -> Batches:
         yield pa.record_batch(counted | {"ids": binary_column(ids, bounds)})
 
 
-def _cut(origins: Broadcast, length: int, full: bool, batches: Batches) -> Batches:
-    """Cut a partition at the multiples of ``length``, and give the full windows or the others."""
+def _placed(origins: np.ndarray, batches: Batches) -> Batches:
+    """A partition's documents with their ``origin`` in the stream, and the ``stretch`` it is in."""
     done = 0
-    for batch in small_batches(batches, "ids", TEXT_AT_ONCE):
-        origin = origins.value[batch["part"][0].as_py()] + done
-        docs = bounds_of(batch["n_tokens"].to_numpy())
+    for batch in batches:
+        bounds = done + bounds_of(batch["n_tokens"].to_numpy())
+        starts, done = origins[batch["part"][0].as_py()] + bounds[:-1], bounds[-1]
+        batch = batch.append_column("origin", pa.array(starts))
+        yield batch.append_column("stretch", pa.array(starts // _IDS_AT_ONCE))
+
+
+def _cut(origins: Broadcast, length: int, full: bool, batches: Batches) -> Batches:
+    """Cut each stretch at the multiples of ``length``, and give the full windows or the others."""
+    for batch in each_group(_placed(origins.value, batches), "stretch"):
+        origin, docs = batch["origin"][0].as_py(), bounds_of(batch["n_tokens"].to_numpy())
         data, total = flat_bytes(batch["ids"])[0], docs[-1]
-        done += total
         ids = data.view(f"<u{len(data) // total}").astype("<u4")
         windows = np.union1d([0, total], np.arange(-origin % length, total, length))
         edges = np.union1d(windows, docs)

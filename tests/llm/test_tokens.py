@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from rowtide.llm import jobs
+from rowtide.llm import jobs, packing
 from rowtide.llm.grammar import Grammar
 from rowtide.llm.packing import pack_sequences
 from rowtide.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -92,7 +92,8 @@ def test_a_cut_token_file_is_refused():
         TokenFile(pa.BufferReader(b"too short"))
 
 
-def test_sequences_are_full_and_their_boundaries_rebuild_the_documents(spark, vocabulary):
+def test_sequences_are_full_and_boundaries_rebuild_the_documents(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "_IDS_AT_ONCE", 1000)
     rows = [(n, prose(n * 3, n)) for n in range(40)] + odd_documents()
     packed = pack_sequences(documents(spark, rows), vocabulary, length=128, pad_id=9)
     *full, last = sequences = packed.orderBy("sequence_id").collect()
