@@ -11,6 +11,7 @@ latest when a name is a whole window.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -55,18 +56,22 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_size: int = 512) -
     """
     text = F.coalesce("text", F.lit(""))
     found = _with_spans(docs, F.col("doc_id"), text, length, bucket_size)
-    return found.withColumn("kept", F.coalesce(_cut(text, as_text=False), text.cast("binary")))
+    rest = _cut(text, _other_bytes, pa.binary())
+    return found.withColumn("kept", F.coalesce(rest, text.cast("binary")))
 
 
-def drop_repeats(docs: DataFrame, length: int = 400, bucket_size: int = 512) -> DataFrame:
+def drop_repeats(
+    docs: DataFrame, length: int = 400, min_words: int = 0, bucket_size: int = 512
+) -> DataFrame:
     """The documents with the spans of ``remove_repeats`` cut from their ``text``.
 
     A character that a span covers in part goes too, and so does a document that loses all its text.
-    All other rows and columns stay as they are.
+    A span of fewer than ``min_words`` words stays, unless it has twice the ``length``, as text
+    without spaces may. All other rows and columns stay as they are.
     """
     rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
     rows = _with_spans(rows, F.col("row.doc_id"), text, length, bucket_size)
-    rows = rows.withColumn("rest", _cut(text, as_text=True))
+    rows = rows.withColumn("rest", _cut(text, partial(_other_text, length, min_words), pa.string()))
     changed = F.col("row").withField("text", F.coalesce("rest", text)).alias("changed")
     return rows.where("rest IS DISTINCT FROM ''").select(changed).select("changed.*")
 
@@ -118,7 +123,7 @@ def _shared_segments(pieces: DataFrame, length: int, reach: int, bucket_size: in
     return pieces.mapInArrow(partial(_wanted_segments, length, reach), _SEGMENT)
 
 
-def _segments(column: pa.Array, length: int, reach: int):
+def _segments(column: pa.Array, length: int, reach: int) -> Iterator[np.ndarray]:
     """Yield the row, start, anchor, stop and bucket of the segments of a binary column.
 
     Positions count from the start of the column, and a long text is taken a stretch at a time.
@@ -241,21 +246,28 @@ def _merged(spans: DataFrame) -> DataFrame:
     return runs.agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def _cut(text: Column, as_text: bool) -> Column:
-    """What ``spans`` leave of ``text``, or null if there are none. Other texts stay in the JVM."""
+def _around(data: bytes, spans: list[tuple]) -> list[bytes]:
+    edges = [0, *(edge for span in spans for edge in span), len(data)]
+    return [data[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
+
+
+def _other_bytes(data: bytes, spans: list[tuple]) -> bytes:
+    return b"".join(_around(data, spans))
+
+
+def _other_text(length: int, min_words: int, data: bytes, spans: list[tuple]) -> str:
+    long = [(a, b) for a, b in spans if b - a >= 2 * length or len(data[a:b].split()) >= min_words]
+    return "".join(part.decode(errors="ignore") for part in _around(data, long))
+
 
-    def rest(data: bytes, spans: list[dict]) -> bytes | str:
-        edges = [0, *(edge for span in spans for edge in span.values()), len(data)]
-        parts = [data[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
-        if as_text:
-            return "".join(part.decode(errors="ignore") for part in parts)
-        return b"".join(parts)
+def _cut(text: Column, rest: Callable[[bytes, list[tuple]], object], kind: pa.DataType) -> Column:
+    """The ``rest`` of a text and its ``spans``, or null if it has none and can stay in the JVM."""
 
-    @F.arrow_udf("string" if as_text else "binary")
+    @F.arrow_udf(str(kind))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        kind = pa.string() if as_text else pa.binary()
-        return pa.array([rest(data, runs) if runs else None for data, runs in rows], kind)
+        pairs = ([(span["start"], span["stop"]) for span in own] for own in spans.to_pylist())
+        rows = zip(texts.to_pylist(), pairs)
+        return pa.array([rest(data, own) if own else None for data, own in rows], kind)
 
     # The optimizer would run a deterministic function again for each filter on its result.
     once = cut.asNondeterministic()

@@ -12,7 +12,8 @@ from tests.llm.support import documents, odd_documents, prose, rows_of
 # This stands in for abuse, and is made up for the test.
 INSULT = "grumblewit"
 PASSAGE, ITEM = prose(51, 1), prose(25, 2)
-CLEAN = [(n, prose(100, 100 + n)) for n in range(60)]
+# Some clean documents share a notice that is too short to count as a passage.
+CLEAN = [(n, f"{prose(100, 100 + n)} {prose(40 * (n > 50), 6)}") for n in range(60)]
 TOXIC = [(n, f"{prose(60, 100 + n)} {INSULT} {prose(40, 900 + n)}") for n in range(60, 80)]
 COPIES = [(200, CLEAN[0][1]), (201, f"{CLEAN[1][1]} and more")]
 REPEATING = [(300, f"{prose(70, 3)}!{PASSAGE}"), (301, f"{PASSAGE}?{prose(70, 4)}")]
