@@ -18,7 +18,8 @@ from rowtide.llm.repeats import drop_repeats
 from rowtide.llm.toxicity import drop_toxic
 from rowtide.session import cut_lineage
 
-# Even fifty short words take this many bytes.
+# A passage has at least this many words, which even if they are short take this many bytes.
+PASSAGE_WORDS = 50
 PASSAGE_BYTES = 200
 
 
@@ -34,7 +35,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur more than once, and count ``n_chars`` again."""
-    rest = drop_repeats(docs, PASSAGE_BYTES)
+    rest = drop_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return rest
     return rest.withColumn("n_chars", F.length("text").cast("long"))
