@@ -9,12 +9,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
 # The odd constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Maps ASCII characters other than letters and digits to spaces.
+_WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -74,6 +77,12 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``flat_bytes`` in lower case, with a space for any ASCII sign that is no letter or digit."""
+    data, bounds = flat_bytes(pc.utf8_lower(texts))
+    return _WORD_BYTES[data], bounds
+
+
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column with the bytes of each list."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]

@@ -11,16 +11,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from rowtide.llm.arrays import GOLDEN, bounds_of, flat_bytes, mix, owners, ranges
+from rowtide.llm.arrays import GOLDEN, bounds_of, mix, owners, plain_words, ranges
 
 MAX_WIDTH = 256
 MAX_WALKS = 64
 
 _SPACE = ord(" ")
-# Maps ASCII characters other than letters and digits to spaces.
-_WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _TABLES = 16
 _SAMPLED_SYMBOLS = 8
 _TRIALS = 400
@@ -29,8 +26,8 @@ _WINDOWS_AT_ONCE = 4096
 
 def normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Texts as lower-case words, each followed by one space, and their bounds."""
-    data, bounds = flat_bytes(pc.utf8_lower(texts))
-    data = np.insert(_WORD_BYTES[data], bounds, _SPACE)
+    data, bounds = plain_words(texts)
+    data = np.insert(data, bounds, _SPACE)
     blank = data == _SPACE
     surplus = blank[1:] & blank[:-1]
     bounds = bounds + np.arange(len(bounds))

@@ -20,8 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import Batches, binary_column, flat_bytes, owners, small_batches
-from rowtide.llm.frames import attach, id_and_text, text_tasks
+from rowtide.llm.arrays import Batches, binary_column, owners, plain_words, small_batches
+from rowtide.llm.frames import attach, id_and_text
 from rowtide.session import cut_lineage
 
 FEATURES = ("first_ratio", "second_ratio", "third_ratio", "log_windows")
@@ -40,8 +40,6 @@ _LEAST_EVIDENCE = 2
 _MAX_RATIO = 4
 _TEXT_AT_ONCE = 4 << 20
 _REMEMBERED_WINDOWS = 1 << 19
-# Maps ASCII characters other than letters and digits to spaces.
-_WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
@@ -83,13 +81,14 @@ def score_toxicity(
 ) -> tuple[DataFrame, ToxicityModel]:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and score every document's whole text.
 
-    Returns ``doc_id``, ``score`` and ``predicted`` (1 from a score of 0.5) for every row, and the
-    model. The dictionaries are trained on about ``sample_bytes`` of labelled text at most, chosen
-    by hash. The thresholds are calibrated on all labelled documents.
+    Returns the model, after ``doc_id``, ``score``, ``predicted`` (1 from a score of 0.5) and
+    ``text_hash`` for every row. The dictionaries are trained on about ``sample_bytes`` of labelled
+    text at most, chosen by hash. The thresholds are calibrated on all labelled documents.
 
-    A score depends on the text alone, and null text is empty. Null labels and ids teach nothing,
-    and an id with both labels counts as toxic. With no labels nothing is toxic, and with one class
-    everything is of that class. Other columns are ignored, and an empty table gives no rows.
+    A score depends on the text alone, so repeated rows score alike; null text is empty. Null labels
+    and ids teach nothing, and an id with both labels counts as toxic. With no labels nothing is
+    toxic, and with one class everything is of that class. Other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = id_and_text(docs)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
@@ -124,8 +123,7 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> pa.Table:
 
 def _words(texts: pa.Array) -> pa.Array:
     """The words of each text in lower case, as bytes. Every text has at least an empty one."""
-    data, bounds = flat_bytes(pc.utf8_lower(texts))
-    spaced = binary_column(_WORD_BYTES[data], bounds).view(pa.string())
+    spaced = binary_column(*plain_words(texts)).view(pa.string())
     return pc.ascii_split_whitespace(spaced).cast(pa.list_(pa.binary()))
 
 
@@ -187,7 +185,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def _measured(texts: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     schema = ", ".join(["doc_id long, text_hash long", *(f"{name} double" for name in FEATURES)])
-    hashed = texts.coalesce(text_tasks(texts)).withColumn("text_hash", F.xxhash64("text"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     return hashed.mapInArrow(partial(_measure, dictionaries), schema)
 
 

@@ -62,8 +62,8 @@ def write_archives(
     # SHA-1 names a payload in the format, but two payloads can be made to share one.
     digest = F.unhex(F.sha2("payload", 256))
     headers = rows.where(F.octet_length("payload") >= min_bytes).groupBy(digest.alias("digest"))
-    originals = headers.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*"))
-    repeated = originals.where(F.col("count(1)") > 1).select("digest", "original")
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    repeated = headers.agg(original, F.count("*").alias("pages")).where("pages > 1").drop("pages")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write_files(attach(rows, repeated, digest=digest), folder, ".warc.gz", partial(_write, date))
 
