@@ -103,7 +103,7 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _hidden(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the landing files that are not loaded because of their names."""
-    _zone(spark, args).listing(spark).where("hidden").drop("hidden").show(args.rows, truncate=False)
+    _zone(spark, args).listing(spark, only_hidden=True).show(args.rows, truncate=False)
 
 
 def _schema(spark: SparkSession, args: argparse.Namespace) -> None:

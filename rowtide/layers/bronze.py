@@ -109,7 +109,7 @@ def load(
 
 def count_hidden_files(table: Table, zone: LandingZone) -> int:
     """Put on bronze's record how many landing files are not loaded because of their names."""
-    hidden = 0 if zone.escaped else zone.listing(table.spark).where("hidden").count()
+    hidden = 0 if zone.escaped else zone.listing(table.spark, only_hidden=True).count()
     if hidden:
         _LOG.warning("%d files in %s have hidden names and are not loaded.", hidden, zone.folder)
         table.commit(Commit("inspect", table.current(), counts={"hidden_files": hidden}))

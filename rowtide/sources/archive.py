@@ -95,10 +95,15 @@ def _files_per_batch(files: int, batches: int) -> int:
     return min(max(most, 1), _MAX_FILES_PER_BATCH)
 
 
+def _file_count(rows: DataFrame) -> int:
+    """How many files a scan reads. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """Use all cores on rows that are costly to parse, even if they come from few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    return rows if _file_count(rows) >= cores else rows.repartition(cores)
 
 
 def _replayable(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
@@ -108,7 +113,7 @@ def _replayable(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
     files, which are dated so that a stream takes them in the archive's order.
     """
     spark = rows.sparkSession
-    if (files := len(rows.inputFiles())) >= batches:
+    if (files := _file_count(rows)) >= batches:
         return path, files
     rows_per_file = min(math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH)), _MAX_FILE_ROWS)
     staged = Folder(spark, new_workspace(spark, "replay"))

@@ -47,10 +47,11 @@ class LandingZone:
         if self.file_format not in FORMATS:
             raise ValueError(f"The landing format must be in {FORMATS}, not {self.file_format!r}.")
 
-    def listing(self, spark: SparkSession) -> DataFrame:
+    def listing(self, spark: SparkSession, only_hidden: bool = False) -> DataFrame:
         """Every file, empty and hidden ones too, with the columns of ``list_files``."""
         Folder(spark, self.folder).create()
-        return list_files(spark, self.folder).withColumn("path", self._given(F.col("path")))
+        files = list_files(spark, self.folder, only_hidden=only_hidden)
+        return files.withColumn("path", self._given(F.col("path")))
 
     def paths(self, spark: SparkSession) -> DataFrame:
         """The ``path`` of every file that can be loaded. No file is opened."""

@@ -17,7 +17,10 @@ _ENTRY = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder b
 
 
 def list_files(
-    spark: SparkSession, folder: str, folders_per_task: int = FOLDERS_PER_TASK
+    spark: SparkSession,
+    folder: str,
+    folders_per_task: int = FOLDERS_PER_TASK,
+    only_hidden: bool = False,
 ) -> DataFrame:
     """Every file below a folder: its relative ``path``, ``modified_at`` and ``size_bytes``.
 
@@ -62,10 +65,10 @@ def list_files(
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     listed = None
     while True:
-        entries = cut_lineage(folders.mapInArrow(walk, _ENTRY))
+        entries = folders.mapInArrow(walk, _ENTRY).withColumn("hidden", F.col("path").rlike(HIDDEN))
+        entries = cut_lineage(entries.where("is_folder OR hidden") if only_hidden else entries)
         listed = entries if listed is None else listed.unionByName(entries)
         folders = entries.where("is_folder").select("path")
         if folders.isEmpty():
-            files = listed.where(~F.col("is_folder")).drop("is_folder")
-            return files.withColumn("hidden", F.col("path").rlike(HIDDEN))
+            return listed.where(~F.col("is_folder")).drop("is_folder")
         folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")

@@ -1,7 +1,7 @@
 """Making stored tables readable by qualified name, and keeping those names current."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import batched
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from rowtide.functions.columns import quoted
 from rowtide.storage import labels
 from rowtide.storage.table import Table
-from rowtide.storage.versions import Version
+from rowtide.storage.versions import Part
 
 COMMENT = "comment"
 
@@ -77,6 +77,7 @@ class _Entry:
         parser = self._spark._jsparkSession.sessionState().sqlParser()
         self._identifier = parser.parseTableIdentifier(self.name)
         self._levels = [table.partition_by, *(helper.name for helper in _HELPERS)]
+        self._shown: set[Part] | None = None
 
     def create(self, columns: StructType) -> None:
         """Add the table to the catalog, unless it is there."""
@@ -110,18 +111,17 @@ class _Entry:
         """Point the entry at the table's latest version."""
         version = self._table.current()
         if self._table.partition_by:
-            self._move_partitions(self._partitions(version))
+            self._move_partitions(set(version.parts))
         else:
             (folder,) = [part.folder for part in version.parts] or [_NO_FILES]
             self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {self._location(folder)}")
         self._spark.catalog.refreshTable(self.name)
         self._table.readers.note(self._reader, version.number)
 
-    def _partitions(self, version: Version) -> dict[_Key, str]:
-        """The folder of each partition of a version."""
+    def _partitions(self, parts: Iterable[Part]) -> dict[_Key, str]:
+        """The folder of each partition of some parts."""
         found, folder = {}, self._table.folder
-        for part in version.parts:
-            number = part.number if part.bucket is None else part.bucket
+        for part in parts:
             for child in folder.matching(f"{part.folder}/{self._table.label_column}=*"):
                 if (label := child.rpartition("=")[2]) == labels.HIDDEN:
                     continue
@@ -130,20 +130,23 @@ class _Entry:
                     value = rows.first()[self._table.partition_by]
                 else:
                     value = labels.value_of(label)
-                found[value or _NULL, json.dumps(value == ""), str(number)] = child
+                found[value or _NULL, json.dumps(value == ""), _number(part)] = child
         return found
 
-    def _move_partitions(self, wanted: dict[_Key, str]) -> None:
+    def _move_partitions(self, parts: set[Part]) -> None:
         """Give all partitions their new folders in one call, which SQL has no statement for.
 
         New partitions are added beforehand and old ones dropped afterwards, both while they point
-        at no files. A reader thus sees either the old version or the new one.
+        at no files. A reader thus sees either the old version or the new one. After the first
+        move, only the parts that came or went are looked at.
         """
-        missing = wanted.keys() - self._listed().keys()
+        numbers = None if self._shown is None else set(map(_number, parts ^ self._shown))
+        wanted, self._shown = self._partitions(parts - (self._shown or set())), None
+        missing = wanted.keys() - self._listed(numbers).keys()
         for keys in batched(missing, _PARTITIONS_PER_STATEMENT):
             added = (f"{self._clause(key)} LOCATION {self._location(_NO_FILES)}" for key in keys)
             self._spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
-        listed, jvm, moved = self._listed(), self._spark._jvm, []
+        listed, jvm, moved = self._listed(numbers), self._spark._jvm, []
         for key, partition in listed.items():
             location = self._table.folder.java_uri(wanted.get(key, _NO_FILES))
             if partition.location().getPath() != location.getPath():
@@ -151,13 +154,17 @@ class _Entry:
         self._catalog.alterPartitions(self._identifier, jvm.PythonUtils.toSeq(moved))
         for keys in batched(listed.keys() - wanted.keys(), _PARTITIONS_PER_STATEMENT):
             self._spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(self._clause, keys))}")
-
-    def _listed(self) -> dict[_Key, object]:
-        """The catalog's own record of each partition."""
-        scala = self._spark._jvm.scala
-        partitions = self._catalog.listPartitions(self._identifier, scala.Option.empty())
-        partitions = scala.jdk.javaapi.CollectionConverters.asJava(partitions)
-        return {tuple(map(one.spec().apply, self._levels)): one for one in partitions}
+        self._shown = parts
+
+    def _listed(self, numbers: set[str] | None) -> dict[_Key, object]:
+        """The catalog's own record of each partition, or of those of some buckets or loads."""
+        jvm, found = self._spark._jvm, {}
+        specs = (jvm.PythonUtils.toScalaMap({"_part": number}) for number in numbers or ())
+        for spec in [None] if numbers is None else specs:
+            listed = self._catalog.listPartitions(self._identifier, jvm.scala.Option.apply(spec))
+            for partition in jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed):
+                found[tuple(map(partition.spec().apply, self._levels))] = partition
+        return found
 
     def _clause(self, key: _Key) -> str:
         values = (f"{quoted(name)} = {_literal(value)}" for name, value in zip(self._levels, key))
@@ -167,6 +174,10 @@ class _Entry:
         return _literal(f"{self._table.folder.path}/{folder}")
 
 
+def _number(part: Part) -> str:
+    return str(part.number if part.bucket is None else part.bucket)
+
+
 def _relocated(partition, location):
     """A copy of a catalog partition with another location."""
     old = partition.storage()

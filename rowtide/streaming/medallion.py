@@ -100,6 +100,7 @@ class Medallion:
     # Lets a truncate of ``source_table`` void all earlier changes, rather than be dropped.
     apply_truncates: bool = False
     # Also stores the bronze rows that pass the gate, in a table that stays out of the catalog.
+    # Once that table exists, every run keeps it current.
     keep_cleaned: bool = False
 
     def run(self) -> None:
@@ -127,13 +128,13 @@ class Medallion:
                 query.stop()
 
     def maintain(self) -> None:
-        """Compact and clear bronze's small loads, and count hidden files. Loading can go on."""
-        table = self.warehouse.bronze
-        # If another writer compacts the same loads first, there is nothing left to do.
-        with suppress(WriteConflictError):
-            table.compact(min_parts=bronze.MAX_SMALL_LOADS)
-        table.clear()
-        bronze.count_hidden_files(table, self.zone)
+        """Compact and clear small loads, and count hidden files. Loading can go on meanwhile."""
+        for table in (self.warehouse.bronze, self.warehouse.cleaned):
+            # If another writer compacts the same loads first, there is nothing left to do.
+            with suppress(WriteConflictError):
+                table.compact(min_parts=bronze.MAX_SMALL_LOADS)
+            table.clear()
+        bronze.count_hidden_files(self.warehouse.bronze, self.zone)
 
     def full_refresh(self, *layers: str) -> None:
         """Discard the rows, tombstones and progress of the named layers and rebuild them.
@@ -183,7 +184,8 @@ class Medallion:
         return [self._start_landing] * (self.topic is not None) + [self._start_bronze]
 
     def _refining_stages(self) -> list[Callable[[str | None], StreamingQuery]]:
-        return [self._start_cleaning] * self.keep_cleaned + [self._start_silver_and_gold]
+        cleans = self.keep_cleaned or self.warehouse.cleaned.current().number > 0
+        return [self._start_cleaning] * cleans + [self._start_silver_and_gold]
 
     def _start_landing(self, interval: str | None) -> StreamingQuery:
         return relay.start_landing(
