@@ -7,16 +7,27 @@ points, so one task reads it element by element.
 import io
 import json
 import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO, TextIO
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 4 << 20
 RANGE_BYTES = 32 << 20
 
-_PIECE = "layout string, start bigint, skipped bigint, content string"
+_PIECE = {"layout": "string", "start": "bigint", "skipped": "bigint", "content": "string"}
+_BLANKS = re.compile(r"[ \t\r\n]*")
+# An error this close to the end of what has been read may be no more than a cut word or escape.
+_LONGEST_TOKEN = 16
+
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_in_pieces(files: DataFrame, root_uri: str, numbered: bool = False) -> DataFrame:
@@ -27,105 +38,125 @@ def read_in_pieces(files: DataFrame, root_uri: str, numbered: bool = False) -> D
     piece: its beginning. If the pieces are to be ``numbered``, each file is read by one task, and
     ``skipped`` counts the lines or elements before each.
     """
-    piece_bytes, range_bytes = PIECE_BYTES, 2**62 if numbered else RANGE_BYTES
-    names = [field.split()[0] for field in _PIECE.split(", ")]
-
-    def layout_of(stream) -> str:
-        while block := stream.read(4096):
-            if first := block.lstrip()[:1]:
-                return "array" if first == b"[" else "lines"
-        return "empty"
-
-    def line_pieces(stream, start: int):
-        """The lines that begin in a range."""
-        stream.seek(max(start - 1, 0))
-        if start:
-            stream.readline()
-        stop, skipped = start + range_bytes, 0
-        while (at := stream.tell()) < stop and (block := stream.read(min(piece_bytes, stop - at))):
-            block += b"" if block.endswith(b"\n") else stream.readline()
-            yield at, skipped, block.decode(errors="replace")
-            skipped += block.count(b"\n")
-
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON.")
-
-    def elements(text):
-        """The text of each element of an array; a ``ValueError`` where it stops being one."""
-        decoder, blanks = json.JSONDecoder(parse_constant=refuse), re.compile(r"[ \t\r\n]*")
-        text.seek(0)
-        buffer, at = "", 0
-
-        def read_on() -> bool:
-            nonlocal buffer, at
-            more = text.read(max(piece_bytes, len(buffer) - at))
-            buffer, at = buffer[at:] + more, 0
-            return bool(more)
-
-        def next_mark() -> str:
-            nonlocal at
-            while (at := blanks.match(buffer, at).end()) == len(buffer) and read_on():
-                pass
-            return buffer[at : at + 1]
-
-        def element_length() -> int:
-            while True:
-                try:
-                    length = decoder.raw_decode(buffer, at)[1] - at
-                    # A number that reaches nearly to the end of the buffer may go on.
-                    if at + length + 2 < len(buffer) or not read_on():
-                        return length
-                except json.JSONDecodeError as error:
-                    cut_off = error.pos > len(buffer) - 16 or error.msg.startswith("Unterminated")
-                    if not (cut_off and read_on()):
-                        raise
-
-        expected = "["
-        while next_mark() == expected:
-            at += 1
-            if next_mark() == "]" and expected == "[":
-                break
-            length, expected = element_length(), ","
-            yield buffer[at : at + length]
-            at += length
-        closed = next_mark() == "]"
-        at += closed
-        if not closed or next_mark():
-            raise ValueError("The array is not closed, or something follows it.")
-
-    def array_pieces(stream):
-        text = io.TextIOWrapper(stream, "utf-8", "replace", newline="")
-        try:
-            count = sum(1 for _ in elements(text))
-        except (ValueError, RecursionError):
-            text.seek(0)
-            # The dots keep a shortened beginning from passing for a whole array.
-            yield 0, 0, text.read(piece_bytes) + "..." * len(text.read(1))
-            return
-        held, size = [], 0
-        for number, element in enumerate(elements(text)):
-            if size >= piece_bytes:
-                yield number - len(held), number - len(held), f"[{','.join(held)}]"
-                held, size = [], 0
-            held.append(element)
-            size += len(element)
-        yield count - len(held), count - len(held), f"[{','.join(held)}]"
-
-    def read(batches):
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            file_system, base = pyarrow.fs.FileSystem.from_uri(root_uri)
-            start, file = row["start"][0].as_py(), row.drop_columns("start")
-            path = f"{base}/{row['stored_path'][0]}"
-            with io.BufferedReader(file_system.open_input_file(path)) as stream:
-                if (layout := layout_of(stream)) == "array":
-                    pieces = [] if start else array_pieces(stream)
-                else:
-                    pieces = line_pieces(stream, start)
-                for piece in pieces:
-                    values = [pa.array([value]) for value in (layout, *piece)]
-                    yield pa.record_batch(file.columns + values, file.column_names + names)
-
+    range_bytes = 2**62 if numbered else RANGE_BYTES
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(range_bytes))
     cores = files.sparkSession.sparkContext.defaultParallelism
     ranges = files.withColumn("start", F.explode(starts)).repartition(cores, "stored_path", "start")
-    return ranges.mapInArrow(read, f"{files.schema.toNullable().toDDL()}, {_PIECE}")
+    schema = ", ".join([files.schema.toNullable().toDDL(), *map(" ".join, _PIECE.items())])
+    return ranges.mapInArrow(partial(_read, root_uri, range_bytes, PIECE_BYTES), schema)
+
+
+def _read(
+    root_uri: str, range_bytes: int, piece_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        file_system, base = pyarrow.fs.FileSystem.from_uri(root_uri)
+        start, file = row["start"][0].as_py(), row.drop_columns("start")
+        path = f"{base}/{row['stored_path'][0]}"
+        with io.BufferedReader(file_system.open_input_file(path)) as stream:
+            if (layout := _layout(stream)) == "array":
+                pieces = [] if start else _array_pieces(stream, piece_bytes)
+            else:
+                pieces = _line_pieces(stream, start, start + range_bytes, piece_bytes)
+            for piece in pieces:
+                values = [pa.array([value]) for value in (layout, *piece)]
+                yield pa.record_batch(file.columns + values, [*file.column_names, *_PIECE])
+
+
+def _layout(stream: BinaryIO) -> str:
+    while block := stream.read(io.DEFAULT_BUFFER_SIZE):
+        if first := block.lstrip()[:1]:
+            return "array" if first == b"[" else "lines"
+    return "empty"
+
+
+def _line_pieces(stream: BinaryIO, start: int, stop: int, size: int) -> Iterator[tuple]:
+    """The lines that begin in a range of bytes."""
+    stream.seek(max(start - 1, 0))
+    if start:
+        stream.readline()
+    skipped = 0
+    while (at := stream.tell()) < stop and (block := stream.read(min(size, stop - at))):
+        block += b"" if block.endswith(b"\n") else stream.readline()
+        yield at, skipped, block.decode(errors="replace")
+        skipped += block.count(b"\n")
+
+
+def _array_pieces(stream: BinaryIO, size: int) -> Iterator[tuple]:
+    """An array is read twice, because none of it may be loaded unless all of it parses."""
+    text = io.TextIOWrapper(stream, "utf-8", "replace", newline="")
+    try:
+        for _ in _Elements(text, size):
+            pass
+    except (ValueError, RecursionError):
+        text.seek(0)
+        # The dots keep a shortened beginning from passing for a whole array.
+        yield 0, 0, text.read(size) + "..." * len(text.read(1))
+        return
+    skipped, held, length = 0, [], 0
+    for element in _Elements(text, size):
+        if length >= size:
+            yield skipped, skipped, f"[{','.join(held)}]"
+            skipped, held, length = skipped + len(held), [], 0
+        held.append(element)
+        length += len(element)
+    yield skipped, skipped, f"[{','.join(held)}]"
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON.")
+
+
+class _Elements:
+    """The text of each element of an array, and a ``ValueError`` where it stops being one."""
+
+    def __init__(self, text: TextIO, read_size: int):
+        text.seek(0)
+        self._text, self._read_size = text, read_size
+        self._decoder = json.JSONDecoder(parse_constant=_refuse)
+        self._buffer, self._at = "", 0
+
+    def __iter__(self) -> Iterator[str]:
+        self._expect("[")
+        if not self._skip("]"):
+            yield self._element()
+            while self._skip(","):
+                yield self._element()
+            self._expect("]")
+        self._expect("")
+
+    def _read_on(self) -> bool:
+        rest = self._buffer[self._at :]
+        self._buffer, self._at = rest + self._text.read(max(self._read_size, len(rest))), 0
+        return len(self._buffer) > len(rest)
+
+    def _peek(self) -> str:
+        """Move on to the next character that is not blank and return it; nothing at the end."""
+        while True:
+            self._at = _BLANKS.match(self._buffer, self._at).end()
+            if self._at < len(self._buffer) or not self._read_on():
+                return self._buffer[self._at : self._at + 1]
+
+    def _skip(self, mark: str) -> bool:
+        found = self._peek() == mark
+        self._at += found
+        return found
+
+    def _expect(self, mark: str) -> None:
+        if not self._skip(mark):
+            raise ValueError(f"Expected {mark or 'the end'}, but found {self._peek()!r}.")
+
+    def _element(self) -> str:
+        self._peek()
+        while True:
+            try:
+                length = self._decoder.raw_decode(self._buffer, self._at)[1] - self._at
+            except json.JSONDecodeError as error:
+                near_end = error.pos + _LONGEST_TOKEN > len(self._buffer)
+                if not ((near_end or error.msg.startswith("Unterminated")) and self._read_on()):
+                    raise
+                continue
+            # A number that reaches nearly to the end of the buffer may go on.
+            if self._at + length + _LONGEST_TOKEN < len(self._buffer) or not self._read_on():
+                self._at += length
+                return self._buffer[self._at - length : self._at]

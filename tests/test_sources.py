@@ -18,6 +18,7 @@ from rowtide.sources.archive import Archive, restore_files
 from rowtide.sources.landing import LandingZone
 from rowtide.sources.listing import list_files
 from rowtide.streaming import evolution, runner
+from rowtide.streaming.medallion import start_bronze
 from tests.support import assert_same_rows, change, frame, land, rows, run_sql
 
 FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
@@ -88,6 +89,19 @@ def test_a_large_file_of_lines_is_read_by_several_tasks(spark, tmp_path, tiny_pi
     assert ids == tuple(range(50)) and len(set(tasks)) > 3
 
 
+def test_a_stream_never_reads_a_large_file_as_one_value(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "SPREAD_ABOVE_BYTES", 1000)
+    session, records = spark.newSession(), [change("c", line_id, 0) for line_id in range(20)]
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    land(tmp_path / "landing", "lines.json", *records)
+    land(tmp_path / "landing", "array.json", records)
+    land(tmp_path / "landing", "10:00.json", records[0])
+    table = bronze.bronze_table(session, str(tmp_path / "bronze"))
+    start_bronze(LandingZone(str(tmp_path / "landing")), table).awaitTermination()
+    files = table.read().groupBy("path").count()
+    assert rows(files) == [("10:00.json", 1), ("array.json", 20), ("lines.json", 20)]
+
+
 def test_an_array_cut_anywhere_gives_back_exactly_its_whole_records(spark):
     names = ('a"}, {"', "🎁\\", "]")
     texts = [json.dumps({"after": {"productname": n}}, indent=1, ensure_ascii=False) for n in names]
