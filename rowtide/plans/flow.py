@@ -103,9 +103,9 @@ def medallion_inferred_schema(
     warehouse = new_warehouse(spark, root)
     zone = Archive(spark, data_dir).json_landing(SEVERAL_BATCHES)
     Medallion(zone, warehouse, learn_schema=True).run()
-    lines = warehouse.silver.read()
-    gained = (learned_field(lines.schema, name, kind) for name, kind in GAINED_FIELDS.items())
-    return silver.as_declared(lines, *gained)
+    schema = warehouse.silver.schema()
+    gained = (learned_field(schema, name, kind) for name, kind in GAINED_FIELDS.items())
+    return silver.as_declared(warehouse.silver.read(), *gained)
 
 
 def medallion_live_catalog(

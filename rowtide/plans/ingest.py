@@ -83,7 +83,7 @@ def bronze_schema_evolution(
     """Stream the JSON files into a bronze table that learns new columns, and show three of them."""
     table, zone = _new_bronze(spark, target), Archive(spark, data_dir).json_landing(SEVERAL_BATCHES)
     evolution.start_learning(zone, table).awaitTermination()
-    rows = table.read().where("has_after")
-    gained = {n: evolution.learned_field(rows.schema, n, kind) for n, kind in GAINED_FIELDS.items()}
+    rows, schema = table.read().where("has_after"), table.current().schema()
+    gained = {n: evolution.learned_field(schema, n, kind) for n, kind in GAINED_FIELDS.items()}
     rows = bronze.as_declared(rows.withColumns(gained), *gained)
     return rows.select("id", "op", "operation_date", *gained)

@@ -84,7 +84,7 @@ def with_learned(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def learned_field(schema: StructType, source_field: str, data_type: str) -> Column:
-    """A learned field in the wanted type; null if it has never appeared."""
+    """A field that a table's stored schema has learned, in the wanted type; otherwise null."""
     field = learned_columns(schema).get(source_field)
     return (F.col(field.name) if field else F.lit(None)).try_cast(data_type).alias(source_field)
 
