@@ -8,7 +8,7 @@ words of abuse must not drown in a long text.
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import chain, cycle, islice
@@ -28,7 +28,7 @@ FEATURES = ("first_ratio", "second_ratio", "third_ratio", "log_windows")
 
 _DICTIONARY_BYTES = 110_000
 _LEVEL = 6
-_ORDINARY_WINDOWS = 8000
+_TRAINING_WORDS = 8000
 _LEAST_TRAINING_WINDOWS = 64
 # A window is framed so that its start can be matched, and so that it is worth compressing at all.
 _OPENING, _CLOSING, _FILLER = b"<<<<", b" ", bytes(24)
@@ -60,8 +60,7 @@ class Dictionaries:
                 ordinary_words.update(set(words.as_py()))
         stems = _telling_stems(toxic_words, ordinary_words)
         telling = (w for words in toxic_words for w in words if (w + _CLOSING).startswith(stems))
-        common = heapq.nlargest(_ORDINARY_WINDOWS, sorted(ordinary_words), ordinary_words.get)
-        return cls(_train(sorted(telling)), _train(common))
+        return cls(_train(Counter(telling)), _train(ordinary_words))
 
 
 @dataclass(frozen=True)
@@ -165,7 +164,9 @@ def _windows(word: bytes) -> list[bytes]:
     return [_OPENING + word[start : start + _WINDOW_BYTES] + _CLOSING for start in starts]
 
 
-def _train(words: Iterable[bytes]) -> bytes:
+def _train(counts: Mapping[bytes, int]) -> bytes:
+    """Train on the most frequent words, once each: the trainer gives up in a run of repeats."""
+    words = heapq.nlargest(_TRAINING_WORDS, sorted(counts), counts.get)
     windows = [window for word in words for window in _windows(word)]
     if not windows:
         return b""

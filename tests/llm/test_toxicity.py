@@ -51,6 +51,14 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, lessons):
     assert rows_of(renamed, "text_hash", "score") == rows_of(scores, "text_hash", "score")
 
 
+def test_a_very_frequent_insult_does_not_crowd_out_the_others(spark):
+    insults = [INSULTS[0], *[INSULTS[2]] * 40] * 200
+    rows = [(n, f"{text(n, False, 5)} {end}") for n, end in enumerate(insults + [""] * 9000)]
+    marks = [(n, int(n < len(insults))) for n, _ in rows]
+    scores, _ = score_toxicity(documents(spark, rows), labels(spark, marks))
+    assert set(rows_of(scores, "doc_id", "predicted")) == set(marks)
+
+
 @pytest.mark.parametrize("marks, predicted", [([], 0), ([(1, 0)], 0), ([(1, 1), (1, 0)], 1)])
 def test_too_few_labels_give_one_answer_for_all(spark, marks, predicted):
     scores, _ = score_toxicity(documents(spark, [(1, "a"), (2, None)]), labels(spark, marks))
