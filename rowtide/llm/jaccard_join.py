@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from rowtide.llm.arrays import (
     Batches,
     bounds_of,
+    flat_bytes,
     list_column,
     owners,
-    portions,
     ranges,
+    run_bounds,
     small_batches,
     whole_groups,
 )
-from rowtide.llm.frames import attach, grouped, id_and_text, tiled
+from rowtide.llm.frames import attach, id_and_text, tiled
 from rowtide.llm.links import TALLY, tally, with_groups
 from rowtide.llm.set_relations import FAMILY, Family, candidate_entries
 from rowtide.llm.shingles import shingle_sets
@@ -39,9 +40,9 @@ from rowtide.operators.joins import lookup
 from rowtide.session import cut_lineage, scratch
 
 _TEXT_AT_ONCE = 1 << 19
-_SKETCH_SHINGLES = 9
-_FAMILY_SHINGLES = 1 << 20
-_LIST_ENTRIES = 2048
+_SKETCH_SHINGLES = 8
+_FAMILY_TEXT = 2 << 20
+_LIST_ENTRIES = 512
 
 
 def jaccard_join(
@@ -62,14 +63,14 @@ def jaccard_join(
     texts = id_and_text(docs).withColumn("tag", F.hash("text"))
     profile = "id long, tag int, size long, digest binary, sketch array<long>"
     profiles = cut_lineage(texts.mapInArrow(partial(_profiles, words), profile))
-    classes = cut_lineage(_classes(profiles))
-    linkable = cut_lineage(_linkable(classes, profiles, texts, words, share))
-    members = attach(
-        texts, _with_family(linkable, family_size), "inner", id=F.col("doc_id"), tag=F.col("tag")
+    classes = cut_lineage(_classes(profiles, _private_shingles(texts, words, share), share))
+    linkable = classes.where("linkable").drop("linkable")
+    members = attach(texts, linkable, "inner", id=F.col("doc_id"), tag=F.col("tag"))
+    # Ranges keep each kind together, and still spread a crowd of one kind over many tasks.
+    members = members.repartitionByRange("kind", "digest").sortWithinPartitions("kind", "digest")
+    built = members.withColumnRenamed("doc_id", "id").mapInArrow(
+        partial(_families, words, family_size), f"family long, sets struct<{FAMILY}>"
     )
-    members = members.repartition("family").dropDuplicates(["family", "digest"])
-    members = members.withColumnRenamed("doc_id", "id").sortWithinPartitions("family", "digest")
-    built = members.mapInArrow(partial(_families, words), f"family long, sets struct<{FAMILY}>")
     with scratch(built) as families:
         pairs = _family_pairs(families, share)
         tallies = cut_lineage(pairs.mapInArrow(partial(_tallies, share), TALLY))
@@ -85,10 +86,10 @@ def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     with its id and text, one copy stays.
     """
     groups = jaccard_join(docs, words, threshold).where("n_links > 0").groupBy("doc_id")
-    linked = cut_lineage(groups.agg(F.bool_or(F.expr("doc_id = component_id")).alias("stays")))
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
-    repeated = cut_lineage(repeated.join(linked.where("stays"), "doc_id").select("doc_id"))
-    leaving = linked.where("NOT stays").select("doc_id").union(repeated)
+    stays = F.bool_or(F.expr("doc_id = component_id")).alias("stays")
+    linked = cut_lineage(groups.agg(stays, F.count("*").alias("rows")))
+    repeated = linked.where("stays AND rows > 1").select("doc_id")
+    leaving = linked.where("NOT stays OR rows > 1").select("doc_id")
     kept = attach(docs, leaving, "left_anti", doc_id=F.col("doc_id"))
     if repeated.isEmpty():
         return kept
@@ -115,76 +116,67 @@ def _profiles(words: int, batches: Batches) -> Batches:
         )
 
 
-def _classes(profiles: DataFrame) -> DataFrame:
-    """One row per distinct set, with the profile of its first document."""
-    first = F.min(F.struct("id", "tag", "size", "sketch")).alias("first")
-    sets = profiles.where("digest IS NOT NULL").groupBy("digest")
-    return sets.agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*")
+def _private_shingles(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
+    """How many shingles each row is sure to ``own`` alone, and as bits those of its sketch.
 
-
-def _linkable(
-    classes: DataFrame, profiles: DataFrame, texts: DataFrame, words: int, share: Fraction
-) -> DataFrame:
-    """The classes that are not proven to be far from all others.
-
-    A set that reaches the threshold has at most ``1 - share`` of its shingles to itself. Those are
-    counted over the whole corpus, but only in a range of hashes that is twice as wide as that
-    allowance. The count can only be too low, so no link is lost.
+    A set that reaches the threshold has at most ``1 - share`` of its shingles to itself. They are
+    counted over the whole corpus, in a range of hashes that is twice as wide as that allowance.
+    The count can only be too low, so it sets aside no document that has a link.
     """
     limit = int(min(2 * (1 - share), 1) * (2**64 - 1)) - 2**63
 
     def witnesses(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text", _TEXT_AT_ONCE):
             hashes, bounds = shingle_sets(batch["text"], words)
-            low = hashes <= limit
-            ids = batch["doc_id"].take(owners(np.diff(bounds))[low])
-            yield pa.record_batch({"token": hashes[low], "id": ids})
-
-    holders = texts.mapInArrow(witnesses, "token long, id long").groupBy("token")
-    private = holders.agg(F.min("id").alias("id"), F.count("*").alias("rows")).where("rows = 1")
-    single = profiles.groupBy("id").count().where("count = 1")
-    own = private.groupBy("id").agg(F.count("*").alias("own")).join(single, "id", "left_semi")
-    shared = F.col("size") - F.zeroifnull("own")
-    enough = shared * share.denominator >= F.col("size") * share.numerator
-    return classes.join(own, "id", "left").where(enough).drop("own")
+            low = np.flatnonzero(hashes <= limit)
+            rows = owners(np.diff(bounds))[low]
+            bits = (1 << np.minimum(low - bounds[rows], _SKETCH_SHINGLES)).astype(np.int8)
+            holders = {name: batch[name].take(rows) for name in ("doc_id", "tag")}
+            yield pa.record_batch({"token": hashes[low], **holders, "bit": bits})
 
+    entries = texts.mapInArrow(witnesses, "token long, doc_id long, tag int, bit byte")
+    holder = (F.min(name).alias(name) for name in entries.columns[1:])
+    private = entries.groupBy("token").agg(*holder, F.count("*").alias("rows")).where("rows = 1")
+    by_row = private.groupBy(F.col("doc_id").alias("id"), "tag")
+    return by_row.agg(F.count("*").alias("own"), F.bit_or("bit").alias("own_bits"))
 
-def _with_family(classes: DataFrame, family_size: int) -> DataFrame:
-    """Give sets the same ``family`` if their two least hashes agree, as long as it stays small.
 
-    A hash that is much rarer than a set's others comes from an edit, and does not count.
+def _classes(profiles: DataFrame, private: DataFrame, share: Fraction) -> DataFrame:
+    """One row per distinct set: its first document, whether it is ``linkable``, and its ``kind``.
+
+    Sets are of a kind if their two least hashes agree, leaving out those that an edit has made.
     """
-    sketches = classes.select("digest", F.explode("sketch").alias("token"))
-    counted = lookup(sketches, sketches.groupBy("token").count(), "token").groupBy("digest")
-    sketch = F.sort_array(F.collect_list(F.struct("token", "count"))).alias("sketch")
-    counted = counted.agg(sketch, F.median("count").alias("usual"))
-    typical = F.filter("sketch", lambda entry: 2 * entry["count"] > F.col("usual"))["token"]
-    kinds = counted.select("digest", F.xxhash64(F.slice(typical, 1, 2)).alias("kind"))
-    classes = cut_lineage(classes.drop("sketch").join(kinds, "digest"))
-    load = F.greatest(F.count("*") / family_size, F.sum("size") / _FAMILY_SHINGLES)
-    classes = lookup(classes, classes.groupBy("kind").agg(F.ceil(load).alias("parts")), "kind")
-    family = F.xxhash64("kind", F.pmod(F.xxhash64("digest"), "parts")).alias("family")
-    return classes.select("id", "tag", "digest", "copies", "size", family)
-
-
-def _families(words: int, batches: Batches) -> Batches:
-    """One row per family, from its members' texts."""
-    for rows, bounds in whole_groups(batches, "family"):
-        loads = np.add.reduceat(rows["size"].to_numpy(), bounds[:-1])
-        for part in portions(loads, _TEXT_AT_ONCE // 4):
-            edges = bounds[part.start : part.stop + 1]
-            some, edges = rows[edges[0] : edges[-1]], edges - edges[0]
-            members = some.select(["digest", "id", "copies", "size"])
-            hashes, sets = shingle_sets(some["text"], words)
-            spans = pairwise(edges.tolist())
-            fields = [Family.of(members[a:b], hashes, sets[a : b + 1]).fields() for a, b in spans]
-            columns = [
-                list_column(pa.concat_arrays(values), bounds_of([len(value) for value in values]))
-                for values in zip(*fields)
-            ]
-            names = "members", "tokens", "changed_member", "changed_token"
-            packed = pa.StructArray.from_arrays(columns, names)
-            yield pa.record_batch({"family": some["family"].take(edges[:-1]), "sets": packed})
+    rows = profiles.where("digest IS NOT NULL").join(private, ["id", "tag"], "left")
+    shared = F.col("size") - F.zeroifnull("own")
+    linkable = shared * share.denominator >= F.col("size") * share.numerator
+    unedited = F.filter("sketch", lambda _, rank: F.getbit(F.zeroifnull("own_bits"), rank) == 0)
+    kind = F.xxhash64(F.slice(unedited, 1, 2))
+    first = F.min(F.struct("id", "tag", "size", linkable.alias("linkable"), kind.alias("kind")))
+    sets = rows.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
+    return sets.select("digest", "copies", "first.*")
+
+
+def _families(words: int, family_size: int, batches: Batches) -> Batches:
+    """Cut texts that are sorted by kind and digest into families, one per row."""
+    last = None
+    for batch in small_batches(batches, "text", _FAMILY_TEXT):
+        digests = [last, *batch["digest"].to_pylist()]
+        rows, last = batch.filter([a != b for a, b in pairwise(digests)]), digests[-1]
+        if not len(rows):
+            continue
+        kinds = pairwise(run_bounds(rows["kind"].to_numpy()).tolist())
+        starts = [at for start, stop in kinds for at in range(start, stop, family_size)]
+        members = rows.select(["digest", "id", "copies", "size"])
+        hashes, sets = shingle_sets(rows["text"], words)
+        spans = pairwise([*starts, len(rows)])
+        fields = [Family.of(members[a:b], hashes, sets[a : b + 1]).fields() for a, b in spans]
+        columns = [
+            list_column(pa.concat_arrays(values), bounds_of([len(value) for value in values]))
+            for values in zip(*fields)
+        ]
+        packed = pa.StructArray.from_arrays(columns, list(Family.__annotations__))
+        leaders = flat_bytes(rows["digest"].take(starts))[0].view(np.int64)[::2]
+        yield pa.record_batch({"family": leaders, "sets": packed})
 
 
 def _family_pairs(families: DataFrame, share: Fraction) -> DataFrame:
@@ -192,15 +184,14 @@ def _family_pairs(families: DataFrame, share: Fraction) -> DataFrame:
     tokens = families.select("family", F.explode("sets.tokens").alias("token"))
     counts = tokens.groupBy("token").count().where("count > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    shared = attach(tokens, counts, "inner", token=F.col("token")).groupBy("family")
+    shared = lookup(tokens, counts, "token").groupBy("family")
     ordered = families.join(shared.agg(rarest_first.alias("shared")), "family")
     entry = "token long, size long, position long, family long"
     entries = cut_lineage(ordered.mapInArrow(partial(_index_entries, share), entry))
     lists = tiled(entries, "token", F.col("family"), _LIST_ENTRIES)
     pairs = lists.mapInArrow(partial(_candidates, share), "family long, partner long").distinct()
     partners = families.select(F.col("family").alias("partner"), F.col("sets").alias("other"))
-    joined = lookup(lookup(pairs, families, "family"), partners, "partner")
-    across = grouped(joined, "family", "partner").select("sets", "other")
+    across = lookup(lookup(pairs, families, "family"), partners, "partner").select("sets", "other")
     return families.select("sets").unionByName(across, allowMissingColumns=True)
 
 

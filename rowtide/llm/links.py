@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.components import connected_components
+from rowtide.operators.components import stars
 from rowtide.operators.joins import lookup
 
 TALLY = "digest binary, id long, root long, links long"
@@ -44,7 +44,7 @@ def with_groups(rows: DataFrame, classes: DataFrame, tallies: DataFrame) -> Data
     ``classes`` has each digest's least ``id`` and its number of ``copies``. A row without a digest
     is linked with nothing.
     """
-    components = connected_components(tallies, "id", "root").withColumnRenamed("node", "id")
+    components = stars(tallies, "id", "root").toDF("id", "component")
     links = tallies.groupBy("digest").agg(F.sum("links").alias("links"))
     labelled = classes.join(links, "digest", "left").join(components, "id", "left")
     labels = labelled.select(
