@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rowtide.llm.arrays import GOLDEN, run_bounds, run_starts
+from rowtide.llm.arrays import GOLDEN, bounds_of, owners, run_bounds
 
 # Two symbols and a position have to fit in 64 bits.
 MAX_IDS = 1 << 19
@@ -113,26 +113,28 @@ def _replacements(
     Returns the places, the number of the pair at each, and the pairs. Updates ``bounds``.
     """
     at = np.flatnonzero(bounds[:-1] >= floor)
-    pairs = sequence[at].astype(np.uint64) << _SYMBOL_BITS | sequence[at + 1]
-    packed = np.sort(pairs << _POSITION_BITS | at.view(np.uint64))
-    pairs, at = packed >> _POSITION_BITS, (packed & (1 << _POSITION_BITS) - 1).view(np.int64)
-    counts = np.diff(run_bounds(pairs))
-    bounds[at] = counts = np.repeat(counts, counts)
+    packed = sequence[at].astype(np.uint64) << _SYMBOL_BITS
+    packed |= sequence[1:][at]
+    packed <<= _POSITION_BITS
+    packed |= at.view(np.uint64)
+    packed.sort()
+    at = (packed & (1 << _POSITION_BITS) - 1).view(np.int64)
+    packed >>= _POSITION_BITS
+    runs = run_bounds(packed)
+    counts = np.diff(runs).astype(np.int32)
+    bounds[at] = frequencies = np.repeat(counts, counts)
     frequent = np.flatnonzero(counts >= floor)
-    pairs, at, counts = pairs[frequent], at[frequent], counts[frequent]
+    pairs, counts, at = packed[runs[frequent]], counts[frequent], at[frequencies >= floor]
 
     # Of two overlapping pairs the more frequent wins, and a hash settles ties alike everywhere.
-    rank = counts << 40 | (pairs * GOLDEN >> 24).view(np.int64)
+    by_pair = np.argsort(np.lexsort((pairs * GOLDEN, counts))).astype(np.int32) + 1
     # In a run of one symbol all pairs are the same, and every other place wins.
-    rank = rank << 1 | at & 1
-    ranks = np.zeros(len(sequence) + 1, np.int64)
-    ranks[at] = rank
-    wins = np.flatnonzero((rank > ranks[at - 1]) & (rank > ranks[at + 1]))
-    pairs, at = pairs[wins], at[wins]
-
-    uses = np.diff(run_bounds(pairs))
-    worthwhile = np.repeat(uses >= _LEAST_USES, uses)
-    pairs, at = pairs[worthwhile], at[worthwhile]
-    first = run_starts(pairs)
-    rules = np.stack(np.divmod(pairs[first], 1 << _SYMBOL_BITS), axis=1).astype(np.uint32)
-    return at, np.cumsum(first) - 1, rules
+    rank = np.repeat(by_pair << 1, counts) | at.astype(np.int32) & 1
+    ranks = np.zeros(len(sequence) + 1, np.int32)
+    ranks[1:][at] = rank
+    wins = rank > np.maximum(ranks[:-2], ranks[2:])[at]
+
+    uses = np.add.reduceat(wins, bounds_of(counts)[:-1], dtype=np.int32)
+    worthwhile = uses >= _LEAST_USES
+    rules = np.stack(np.divmod(pairs[worthwhile], 1 << _SYMBOL_BITS), axis=1).astype(np.uint32)
+    return at[np.flatnonzero(wins & np.repeat(worthwhile, counts))], owners(uses[worthwhile]), rules
