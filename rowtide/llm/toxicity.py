@@ -8,7 +8,7 @@ words of abuse must not drown in a long text.
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import chain, cycle, islice
@@ -50,17 +50,15 @@ class Dictionaries:
     ordinary: bytes
 
     @classmethod
-    def train(cls, texts: pa.Array, toxic: list[bool]) -> "Dictionaries":
-        """Train on labelled texts."""
-        toxic_words, ordinary_words = [], Counter()
-        for words, is_toxic in zip(_words(texts), toxic):
-            if is_toxic:
-                toxic_words.append(set(words.as_py()))
-            else:
-                ordinary_words.update(set(words.as_py()))
-        stems = _telling_stems(toxic_words, ordinary_words)
-        telling = (w for words in toxic_words for w in words if (w + _CLOSING).startswith(stems))
-        return cls(_train(Counter(telling)), _train(ordinary_words))
+    def train(cls, sample: pa.Table) -> "Dictionaries":
+        """Train on rows of ``text`` and whether it is ``toxic``."""
+        toxic_words, ordinary_words = (
+            Counter(chain.from_iterable(_word_sets(sample, toxic))) for toxic in (True, False)
+        )
+        alarms = _promising_stems(toxic_words, ordinary_words)
+        stems = _telling_stems(_word_sets(sample, True), alarms)
+        telling = {w: count for w, count in toxic_words.items() if (w + _CLOSING).startswith(stems)}
+        return cls(_train(telling), _train(ordinary_words))
 
 
 @dataclass(frozen=True)
@@ -93,7 +91,7 @@ def score_toxicity(
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = _sample(attach(texts, known, "inner", doc_id=F.col("doc_id")), sample_bytes)
-    dictionaries = Dictionaries.train(sample["text"].combine_chunks(), sample["toxic"].to_pylist())
+    dictionaries = Dictionaries.train(sample)
     measured = cut_lineage(_measured(texts, dictionaries))
     # The features are rounded and bounded, so there are only so many cells.
     cells = measured.join(known, "doc_id").groupBy(*FEATURES, "toxic").count().collect()
@@ -126,27 +124,41 @@ def _words(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(spaced).cast(pa.list_(pa.binary()))
 
 
-def _stems(word: bytes) -> set[bytes]:
-    return {(word + _CLOSING)[:size] for size in _STEM_BYTES if size <= len(word) + 1}
+def _word_sets(sample: pa.Table, toxic: bool) -> Iterator[set[bytes]]:
+    for batch in small_batches(sample.to_batches(), "text", _TEXT_AT_ONCE // 8):
+        texts = batch["text"].filter(pc.equal(batch["toxic"], toxic))
+        yield from (set(np.asarray(words.values)) for words in _words(texts))
 
 
-def _telling_stems(toxic_words: list[set[bytes]], ordinary_words: Counter) -> tuple[bytes, ...]:
+def _promising_stems(toxic_words: Counter, ordinary_words: Counter) -> dict[bytes, int]:
+    """The beginnings of words that could be worth their false alarms, and the cost of those."""
+    promising = {}
+    for size in _STEM_BYTES:
+        evidence, costs = Counter(), Counter()
+        for word, count in toxic_words.items():
+            if size <= len(word) + 1:
+                evidence[(word + _CLOSING)[:size]] += count
+        for word, count in ordinary_words.items():
+            if (stem := (word + _CLOSING)[:size]) in evidence:
+                costs[stem] += _FALSE_ALARM_COST * count
+        promising |= {s: costs[s] for s in evidence if evidence[s] - costs[s] >= _LEAST_EVIDENCE}
+    return promising
+
+
+def _telling_stems(toxic_docs: Iterable[set[bytes]], alarms: dict[bytes, int]) -> tuple[bytes, ...]:
     """The beginnings of words that account for the toxic documents and spare the ordinary ones.
 
     Each distinct word of a document is evidence for or against its stems. They are chosen greedily,
     and a document counts for less each time that it is accounted for. Otherwise every rare word of
     a much copied toxic document would seem toxic.
     """
-    holders, alarms = defaultdict(list), Counter()
-    for number, words in enumerate(toxic_words):
-        for stem in chain.from_iterable(map(_stems, words)):
-            holders[stem].append(number)
-    for word, count in ordinary_words.items():
-        for stem in holders.keys() & _stems(word):
-            alarms[stem] += _FALSE_ALARM_COST * count
-    queue = [(alarms[stem] - len(docs), -len(stem), stem) for stem, docs in holders.items()]
-    queue = sorted(entry for entry in queue if -entry[0] >= _LEAST_EVIDENCE)
-    unexplained, chosen = np.ones(len(toxic_words)), []
+    holders, count = defaultdict(list), 0
+    for count, words in enumerate(toxic_docs, start=1):
+        for word in words:
+            for stem in alarms.keys() & {(word + _CLOSING)[:size] for size in _STEM_BYTES}:
+                holders[stem].append(count - 1)
+    queue = sorted((alarms[stem] - len(docs), -len(stem), stem) for stem, docs in holders.items())
+    unexplained, chosen = np.ones(count), []
     while queue:
         stale, rank, stem = heapq.heappop(queue)
         evidence = unexplained[holders[stem]].sum() - alarms[stem]
