@@ -11,8 +11,10 @@ latest when a name is a whole window.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,9 @@ _NAME_BYTES = 100
 _REFINEMENT = 20
 _TEXT_AT_ONCE = 1 << 16
 _SORTED_AT_ONCE = 1 << 20
-_SEGMENT = "doc long, tag int, start long, lead long, bucket long, parts long, data binary"
+_SEGMENT = (
+    "doc long, tag int, start long, lead long, echo long, bucket long, parts long, data binary"
+)
 # A repeated span has a stop, and a segment that is to be searched again has its data.
 _FINDING = "doc long, tag int, start long, stop long, data binary"
 
@@ -124,7 +128,7 @@ def _shared_segments(pieces: DataFrame, length: int, reach: int, bucket_size: in
 
 
 def _segments(column: pa.Array, length: int, reach: int) -> Iterator[np.ndarray]:
-    """Yield the row, start, anchor, stop and bucket of the segments of a binary column.
+    """Yield the row, start, anchor, stop, echo and bucket of the segments of a binary column.
 
     Positions count from the start of the column, and a long text is taken a stretch at a time.
     """
@@ -143,7 +147,24 @@ def _segments(column: pa.Array, length: int, reach: int) -> Iterator[np.ndarray]
         found = np.stack([rows, starts, anchors, np.minimum(stops, bounds[rows + 1])])
         found = found[:, starts + length <= bounds[rows + 1]]
         names = [xxhash.xxh3_64_intdigest(text[at : at + name_bytes]) for at in found[2].tolist()]
-        yield np.vstack([found, np.array(names, np.uint64).view(np.int64)])
+        buckets = np.array(names, np.uint64).view(np.int64)
+        found = np.vstack([found, np.zeros_like(buckets), buckets])
+        yield _with_echoes(text, found) if 2 * len(set(names)) < len(names) else found
+
+
+def _with_echoes(text: memoryview, found: np.ndarray) -> np.ndarray:
+    """Fold the segments of periodic text, which has the same ones again every few bytes.
+
+    The third and later copies of a segment are repeats and add nothing to the sort. Where they
+    follow another copy they are left out, and its ``echo`` says how much further they reach.
+    """
+    rows, starts, _, stops, echoes, _ = found
+    seen = defaultdict(count)
+    spans = zip(starts.tolist(), stops.tolist())
+    earlier = np.array([next(seen[xxhash.xxh3_128_digest(text[a:b])]) for a, b in spans])
+    kept = np.flatnonzero((earlier < 2) | (np.roll(earlier, 1) < 1) | run_starts(rows))
+    echoes[kept] = stops[np.append(kept[1:], len(rows)) - 1] - stops[kept]
+    return found[:, kept]
 
 
 def _least_positions(data: np.ndarray, reach: int) -> np.ndarray:
@@ -172,7 +193,7 @@ def _wanted_segments(length: int, reach: int, batches: Batches) -> Batches:
         shifts = batch["start"].to_numpy() - bounds[:-1]
         for found in _segments(batch["data"], length, reach):
             is_wanted = wanted.take(np.searchsorted(wanted, found[-1]), mode="clip") == found[-1]
-            rows, starts, anchors, stops, buckets = found[:, is_wanted]
+            rows, starts, anchors, stops, echoes, buckets = found[:, is_wanted]
             segments = [text[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
             yield pa.record_batch(
                 {
@@ -180,6 +201,7 @@ def _wanted_segments(length: int, reach: int, batches: Batches) -> Batches:
                     "tag": batch["tag"].take(rows),
                     "start": starts + shifts[rows],
                     "lead": anchors - starts,
+                    "echo": echoes,
                     "bucket": buckets,
                     "parts": np.array([parts.get(name, 1) for name in buckets.tolist()], int),
                     "data": pa.array(segments, pa.binary()),
@@ -188,23 +210,18 @@ def _wanted_segments(length: int, reach: int, batches: Batches) -> Batches:
 
 
 def _findings(length: int, batches: Batches) -> Batches:
-    """The spans that segments share within a bucket, and the distinct segments of crowded ones."""
+    """The repeated spans of each bucket, and the distinct segments of the crowded ones."""
     batches = small_batches(batches, "data", _SORTED_AT_ONCE)
     for rows, groups in whole_groups(batches, "bucket", "part"):
-        data, bounds = flat_bytes(rows["data"])
-        buckets, anchors = owners(np.diff(groups)), bounds[:-1] + rows["lead"].to_numpy()
-        segment, lead = _match_starts(data, bounds[:-1], anchors, buckets)
-        suffixes = np.stack([buckets[segment] * length + lead, segment, anchors[segment] - lead])
-        suffixes = suffixes[:, bounds[segment + 1] - suffixes[2] >= length]
-        alignment, segment, starts = suffixes[:, np.argsort(suffixes[0])]
-        order, common = sort_suffixes(data, starts, bounds[segment + 1], alignment)
-        longest = np.maximum(common, np.roll(common, -1))
-        order, longest = order[longest >= length], longest[longest >= length]
-        segment = segment[order]
-        starts = starts[order] - bounds[segment] + rows["start"].to_numpy()[segment]
+        (data, bounds), buckets = flat_bytes(rows["data"]), owners(np.diff(groups))
+        matches = _matches(data, bounds, bounds[:-1] + rows["lead"].to_numpy(), buckets, length)
+        echoing = np.flatnonzero(echoes := rows["echo"].to_numpy())
+        echoed = [echoing, np.zeros_like(echoing), (np.diff(bounds) + echoes)[echoing]]
+        segment, offsets, sizes = np.hstack([matches, echoed])
+        starts = rows["start"].to_numpy()[segment] + offsets
         owner = {name: rows[name].take(segment) for name in ("doc", "tag")}
         no_data = pa.nulls(len(segment), pa.binary())
-        yield pa.record_batch(owner | {"start": starts, "stop": starts + longest, "data": no_data})
+        yield pa.record_batch(owner | {"start": starts, "stop": starts + sizes, "data": no_data})
 
         crowded = np.flatnonzero(rows["parts"].to_numpy() > 1)
         contents = rows["data"].take(crowded).dictionary_encode().indices.to_numpy()
@@ -213,6 +230,20 @@ def _findings(length: int, batches: Batches) -> Batches:
         yield again.add_column(3, "stop", pa.nulls(len(again), pa.int64()))
 
 
+def _matches(
+    data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray, buckets: np.ndarray, length: int
+) -> np.ndarray:
+    """The segment, offset and size of each match of ``length`` bytes or more within a bucket."""
+    segment, lead = _match_starts(data, bounds[:-1], anchors, buckets)
+    suffixes = np.stack([buckets[segment] * length + lead, segment, anchors[segment] - lead])
+    suffixes = suffixes[:, bounds[segment + 1] - suffixes[2] >= length]
+    alignment, segment, starts = suffixes[:, np.argsort(suffixes[0])]
+    order, common = sort_suffixes(data, starts, bounds[segment + 1], alignment)
+    longest = np.maximum(common, np.roll(common, -1))
+    matches = np.stack([segment[order], (starts - bounds[segment])[order], longest])
+    return matches[:, longest >= length]
+
+
 def _match_starts(
     data: np.ndarray, starts: np.ndarray, anchors: np.ndarray, buckets: np.ndarray
 ) -> np.ndarray:

@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rowtide.llm import frames, jobs
+from rowtide.llm import frames, jobs, repeats
 from rowtide.llm.repeats import drop_repeats, remove_repeats
 from rowtide.llm.suffix_sort import sort_suffixes
 from tests.llm.support import documents, odd_documents, prose, rows_of
@@ -68,6 +69,13 @@ def test_spans_match_counting_all_windows(spark, monkeypatch, length, bucket_siz
     assert removed(documents(spark, rows), length, bucket_size) == Counter(expected(rows, length))
 
 
+def test_long_periodic_text_is_not_sorted_window_by_window(spark):
+    rows = [(1, f"{prose(9, 1)}{'a' * 300_000}!{'aaaaaaaaaaab ' * 9000}{prose(99, 2)}")]
+    segments = repeats._segments(pa.array([rows[0][1]]), 400, 301)
+    assert sum(found.shape[1] for found in segments) < 2000
+    assert removed(documents(spark, rows)) == Counter(expected(rows, 400))
+
+
 def test_the_job_matches_counting_all_windows(spark, sample_dir):
     rows = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     sizes = [len(text.encode()) for _, text in rows]
