@@ -4,6 +4,7 @@ import os
 from array import array
 from dataclasses import dataclass
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ _LONGEST_REMEMBERED_WORD = 40
 # The Latin, Greek and Cyrillic letters, which normalizing never joins to their neighbours.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _PROBE = "It's two words,  or\tthree.\r\nThen 12 3 more... \u0301 École ñu\x0b(x)\x0cend, a.b "
+_PROBE += " ".join(f"word{sign}" for sign in punctuation)
 
 
 @dataclass(frozen=True)
@@ -80,10 +82,14 @@ class Encoder:
         return data.view(self.id_type), bounds[words.offsets.to_numpy()] // self.id_type.itemsize
 
     def _learn(self, word: str) -> bytes:
-        if word and self._letters.issuperset(word):
+        head = word.rstrip(punctuation)
+        if not head or not self._letters.issuperset(head):
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        elif head == word:
             ids = [token.id for token in self._model.tokenize(word.translate(self._spellings))]
         else:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+            known, signs = self._known.get, word[len(head) :]
+            ids = (known(head) or self._learn(head)) + (known(signs) or self._learn(signs))
         data = array(self.id_type.char, ids).tobytes()
         if len(word) <= _LONGEST_REMEMBERED_WORD and len(self._known) < _REMEMBERED_WORDS:
             self._known[word] = data
@@ -93,7 +99,7 @@ class Encoder:
         """What the model sees of each letter that reaches it alike in any place of a word."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if normalizer is None or splitter is None or any(t.content.isalpha() for t in added):
+        if normalizer is None or splitter is None or any(t.content[0].isalpha() for t in added):
             return {}
 
         def pieces(text: str) -> list[str]:
