@@ -79,8 +79,8 @@ class LandingZone:
         apart = (F.col("size") > SPREAD_ABOVE_BYTES) | F.col("stored_path").contains(":")
         large = files.where(apart).drop("content")
         pieces = read_in_pieces(large, Folder(spark, self.folder).uri, numbered)
-        whole = {"layout": layout(), "start": F.lit(0), "skipped": F.lit(0)}
-        small = files.where(~apart).withColumns(whole)
+        digest = F.concat(F.lit("0 "), F.sha2("content", 256))
+        small = _as_one_piece(files.where(~apart)).withColumn("digest", digest)
         return small.unionByName(pieces).drop("stored_path", "size")
 
     def envelopes(
@@ -135,6 +135,12 @@ def layout() -> Column:
     return F.when(first == "", "empty").when(first == "[", "array").otherwise("lines")
 
 
+def _as_one_piece(files: DataFrame) -> DataFrame:
+    return files.withColumns(
+        {"layout": layout(), "start": F.lit(0), "skipped": F.lit(0), "unparsed": F.lit(False)}
+    )
+
+
 def entries(
     files: DataFrame, parse: Callable[[str], Column], keep_blank: bool = False
 ) -> DataFrame:
@@ -143,12 +149,13 @@ def entries(
     Whole files that tell their ``size`` are spread over tasks before parsing if they are large.
     Every entry keeps the file's other columns, and has its ``text`` and a ``position`` counted from
     1. ``parse`` turns the text into a ``record``; where that is null, ``fault`` says what the entry
-    is instead. An array that does not parse is a single entry at position 0.
+    is instead. An array that does not parse is a single entry at position 0, from its first piece.
 
-    With ``keep_blank``, blank lines and empty arrays give entries with neither, so no file is lost.
+    With ``keep_blank``, blank lines, empty arrays and the further pieces of a broken array give
+    entries with neither, so no file and no text is lost.
     """
     if "layout" not in files.columns:
-        files = files.withColumns({"layout": layout(), "skipped": F.lit(0)})
+        files = _as_one_piece(files)
     kept = [name for name in files.columns if name not in ("size", "content")]
     if "size" in files.columns:
         large = F.col("size") > SPREAD_ABOVE_BYTES
@@ -158,7 +165,11 @@ def entries(
     else:
         split = _split(files, kept)
     in_array, broken, text = F.col("in_array"), F.col("broken"), F.col("text")
-    filled = F.when(in_array, F.col("index").isNotNull()).otherwise(text.rlike(r"\S"))
+    filled = (
+        F.when(broken, F.col("start") == 0)
+        .when(in_array, F.col("index").isNotNull())
+        .otherwise(text.rlike(r"\S"))
+    )
     if not keep_blank:
         split = split.where(filled)
     fault = F.when(broken, "broken_array").when(in_array, "bad_element").otherwise("bad_line")
@@ -173,7 +184,9 @@ def entries(
 
 
 def _split(files: DataFrame, kept: Sequence[str]) -> DataFrame:
-    parts = F.when(F.col("in_array"), json_values.array_elements("content"))
+    # A piece of a broken array may happen to look like a whole one.
+    parts = F.when(F.col("unparsed"), None)
+    parts = parts.when(F.col("in_array"), json_values.array_elements("content"))
     return (
         files.withColumn("in_array", F.col("layout") == "array")
         .withColumn("parts", parts.otherwise(F.split("content", r"\r?\n")))

@@ -4,6 +4,7 @@ A file of lines is cut into byte ranges that tasks read side by side. An array h
 points, so one task reads it element by element.
 """
 
+import hashlib
 import io
 import json
 import re
@@ -21,7 +22,14 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 4 << 20
 RANGE_BYTES = 32 << 20
 
-_PIECE = {"layout": "string", "start": "bigint", "skipped": "bigint", "content": "string"}
+_PIECE = {
+    "layout": "string",
+    "start": "bigint",
+    "skipped": "bigint",
+    "content": "string",
+    "unparsed": "boolean",
+    "digest": "string",
+}
 _BLANKS = re.compile(r"[ \t\r\n]*")
 # An error this close to the end of what has been read may be no more than a cut word or escape.
 _LONGEST_TOKEN = 16
@@ -34,9 +42,13 @@ def read_in_pieces(files: DataFrame, root_uri: str, numbered: bool = False) -> D
     """Pieces of the files with a ``size`` and a ``stored_path`` below a folder.
 
     Each piece has its file's columns and ``layout``, a ``start`` that tells it from the others, and
-    as ``content`` whole lines or an array of whole elements. An array that does not parse is one
-    piece: its beginning. If the pieces are to be ``numbered``, each file is read by one task, and
-    ``skipped`` counts the lines or elements before each.
+    as ``content`` whole lines or an array of whole elements. An array that does not parse comes as
+    ``unparsed`` pieces, which in the order of ``start`` are its whole text. If the pieces are to be
+    ``numbered``, each file is read by one task, and ``skipped`` counts the lines or elements before
+    each.
+
+    A ``digest`` is empty, or the start of a range and the SHA-256 of the bytes read for it. Those
+    of a file's pieces together cover all its bytes.
     """
     range_bytes = 2**62 if numbered else RANGE_BYTES
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(range_bytes))
@@ -70,37 +82,42 @@ def _layout(stream: BinaryIO) -> str:
     return "empty"
 
 
-def _line_pieces(stream: BinaryIO, start: int, stop: int, size: int) -> Iterator[tuple]:
+def _line_pieces(stream: io.BufferedReader, start: int, stop: int, size: int) -> Iterator[tuple]:
     """The lines that begin in a range of bytes."""
     stream.seek(max(start - 1, 0))
     if start:
         stream.readline()
-    skipped = 0
+    skipped, hashed = 0, hashlib.sha256()
     while (at := stream.tell()) < stop and (block := stream.read(min(size, stop - at))):
         block += b"" if block.endswith(b"\n") else stream.readline()
-        yield at, skipped, block.decode(errors="replace")
+        hashed.update(block)
+        goes_on = stream.tell() < stop and stream.peek(1)
+        digest = "" if goes_on else f"{start} {hashed.hexdigest()}"
+        yield at, skipped, block.decode(errors="replace"), False, digest
         skipped += block.count(b"\n")
 
 
 def _array_pieces(stream: BinaryIO, size: int) -> Iterator[tuple]:
-    """An array is read twice, because none of it may be loaded unless all of it parses."""
+    """An array is parsed twice, because none of it may be loaded unless all of it parses."""
+    stream.seek(0)
+    digest = f"0 {hashlib.file_digest(stream, 'sha256').hexdigest()}"
     text = io.TextIOWrapper(stream, "utf-8", "replace", newline="")
     try:
         for _ in _Elements(text, size):
             pass
     except (ValueError, RecursionError):
         text.seek(0)
-        # The dots keep a shortened beginning from passing for a whole array.
-        yield 0, 0, text.read(size) + "..." * len(text.read(1))
+        for number, piece in enumerate(iter(partial(text.read, size), "")):
+            yield number * size, 0, piece, True, digest
         return
     skipped, held, length = 0, [], 0
     for element in _Elements(text, size):
         if length >= size:
-            yield skipped, skipped, f"[{','.join(held)}]"
+            yield skipped, skipped, f"[{','.join(held)}]", False, digest
             skipped, held, length = skipped + len(held), [], 0
         held.append(element)
         length += len(element)
-    yield skipped, skipped, f"[{','.join(held)}]"
+    yield skipped, skipped, f"[{','.join(held)}]", False, digest
 
 
 def _refuse(constant: str) -> None:

@@ -74,14 +74,38 @@ def test_large_files_are_spread_without_changing_their_entries(spark, odd_dir, t
     archive = Archive(spark, odd_dir)
     zone = archive.json_landing()
     for files in (zone.files(spark, numbered=True), archive.landing_files()):
-        faults = landing_reports.faults(files).where("reason <> 'broken_array'")
-        statement = f"FROM ({landing_sql.LANDING_QUARANTINE}) WHERE reason <> 'broken_array'"
-        assert_same_rows(faults.toArrow(), run_sql(odd_dir, statement))
+        faults = landing_reports.faults(files)
+        assert_same_rows(faults.toArrow(), run_sql(odd_dir, landing_sql.LANDING_QUARANTINE))
     inventory = landing_reports.inventory(zone.listing(spark), zone.files(spark))
     expected = run_sql(odd_dir, landing_sql.LANDING_INVENTORY).drop_columns("modified_at")
     assert_same_rows(inventory.drop("modified_at").toArrow(), expected)
 
 
+def test_a_large_broken_array_is_one_fault_with_its_whole_text(spark, tmp_path):
+    # One made-up upload, cut off at two places.
+    upload = json.dumps([{"id": n, "note": "é" * 5000} for n in range(1000)], ensure_ascii=False)
+    given = [("a.json", upload[:-9]), ("b.json", upload[:-99])]
+    for name, text in given:
+        assert (tmp_path / name).write_bytes(text.encode()) > landing.SPREAD_ABOVE_BYTES
+    zone = LandingZone(str(tmp_path))
+    faults = rows(landing_reports.faults(zone.files(spark, numbered=True)), "path", "raw_text")
+    assert [found == wanted for found, wanted in zip(faults, given, strict=True)] == [True, True]
+    inventory = landing_reports.inventory(zone.listing(spark), zone.files(spark))
+    assert rows(inventory, "records", "bad_records", "copies") == [(0, 1, 1)] * 2
+    assert rows(zone.envelopes(spark), "fault") == [("broken_array",)] * 2
+
+
+def test_large_files_are_copies_only_if_all_their_bytes_agree(spark, tmp_path, tiny_pieces):
+    # Made-up files that differ in blanks, in undecodable bytes, or after a piece that parses.
+    contents = [b"[{}, {}]", b"[{} ,{}]", b"{}\n\xfe", b"{}\n\xff", b"[{},{}][{}]", b"[{},{}][]"]
+    for number, content in enumerate([*contents, contents[-1]]):
+        (tmp_path / f"{number}.json").write_bytes(content)
+    zone = LandingZone(str(tmp_path))
+    inventory = landing_reports.inventory(zone.listing(spark), zone.files(spark))
+    expected = [(0, 1, 1), *[(0, 1, 2)] * 2, *[(1, 1, 1)] * 2, *[(2, 0, 1)] * 2]
+    assert rows(inventory, "records", "bad_records", "copies") == expected
+
+
 def test_a_large_file_of_lines_is_read_by_several_tasks(spark, tmp_path, tiny_pieces):
     land(tmp_path, "large.json", *(change("c", line_id, 0) for line_id in range(50)))
     read = LandingZone(str(tmp_path)).envelopes(spark).withColumn("task", F.spark_partition_id())
