@@ -1,8 +1,9 @@
 """Finding the documents that hold a benchmark item, word for word or lightly edited.
 
 The benchmark is indexed in blocks of bounded size, and each block is broadcast, so the corpus is
-never shuffled. In a task, item-sized windows at the start of every word are embedded by random
-walks and looked up by sampled symbols, and each collision is verified by its exact edit distance.
+never shuffled. In a task, item-sized windows start at every word, and at every character inside
+long runs without spaces. They are embedded by random walks and looked up by sampled symbols, and
+each collision is verified by its exact edit distance.
 
 Embedding is costly, so windows that cannot be part of any match are skipped: a match with ``k``
 edits keeps all but ``k * q`` of its item's strings of ``q`` bytes. That test loses nothing, and it
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import GOLDEN, Batches, eight_bytes, run_starts, small_batches
-from rowtide.llm.edit_index import SizeClass, least_edits, normalize, word_starts
+from rowtide.llm.edit_index import SizeClass, least_edits, normalize, window_starts
 from rowtide.llm.frames import attach, id_and_text
 
 logger = logging.getLogger(__name__)
@@ -98,10 +99,10 @@ class BenchmarkIndex:
     def search(self, texts: pa.Array) -> dict[tuple[int, bytes], int]:
         """The least edits for each row and item that it holds."""
         data, bounds = normalize(texts)
-        words, known = word_starts(data), self._known_before(data)
-        found = {}
+        starts = {gap: window_starts(data, gap) for gap in {some.gap for some in self.classes}}
+        known, found = self._known_before(data), {}
         for some in self.classes:
-            candidates = some.candidates(data, self._worth_embedding(some, words, known))
+            candidates = some.candidates(data, self._worth_embedding(some, starts[some.gap], known))
             for row, number, start, stop in _stretches(some, candidates, bounds):
                 item = some.items[number]
                 edits = least_edits(item, data[start:stop].tobytes())
@@ -128,13 +129,13 @@ class BenchmarkIndex:
             known[first + 1 :][: len(hashes)] = self._table.take(hashes)
         return np.cumsum(known, out=known)
 
-    def _worth_embedding(self, some: SizeClass, words: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """The words with enough known strings around them to lie in a match with such an item."""
+    def _worth_embedding(self, some: SizeClass, at: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The starts with enough known strings around them to lie in a match with such an item."""
         sizes, allowed = np.array([len(item) for item in some.items]), np.array(some.allowed)
         longest, needed = (sizes + allowed).max(), (sizes + 1 - self._gram * (allowed + 1)).min()
         lead = longest - some.width + allowed.max()
-        around = known.take(words + longest, mode="clip") - known.take(words - lead, mode="clip")
-        return words[around >= needed]
+        around = known.take(at + longest, mode="clip") - known.take(at - lead, mode="clip")
+        return at[around >= needed]
 
 
 def _stretches(some: SizeClass, candidates: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:

@@ -21,6 +21,8 @@ _SPACE = ord(" ")
 _TABLES = 16
 _SAMPLED_SYMBOLS = 8
 _TRIALS = 400
+# Words of spaced text are seldom longer, so it gets few windows besides those at its words.
+_MAX_GAP = 16
 _WINDOWS_AT_ONCE = 4096
 
 
@@ -34,9 +36,14 @@ def normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[1:][~surplus], bounds - np.searchsorted(np.flatnonzero(surplus), bounds)
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """Where the words of normalized text begin."""
-    return np.append(0, np.flatnonzero(data == _SPACE) + 1)[:-1]
+def window_starts(data: np.ndarray, gap: int) -> np.ndarray:
+    """The words of normalized text, then its characters over ``gap`` bytes before the next word."""
+    bounds = np.append(0, np.flatnonzero(data == _SPACE) + 1)
+    words, surplus = bounds[:-1], np.diff(bounds) - (gap + 1)
+    long = np.flatnonzero(surplus > 0)
+    inner = ranges(words[long] + 1, surplus[long])
+    begins_character = (data[inner] & 0xC0 != 0x80) & (data[inner] != _SPACE)
+    return np.concatenate([words, inner[begins_character]])
 
 
 def embed(windows: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -78,14 +85,17 @@ def least_edits(item: bytes, text: bytes) -> int:
 
 @dataclass
 class SizeClass:
-    """Items of about one length, indexed by their windows of ``width`` bytes at each word.
+    """Items of about one length, indexed by their windows of ``width`` bytes at ``window_starts``.
 
+    Every item has ``gap`` bytes or more to spare beside a window, so wherever an exact copy begins,
+    one of the text's windows is also one of the item's.
     ``recall`` is the share of trial copies, each with all the edits allowed, that the walks find.
     """
 
     items: list[bytes]
     allowed: list[int]
     width: int
+    gap: int
     recall: float = 0.0
     _walks: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     _entries: list[np.ndarray] = field(default_factory=list)
@@ -93,14 +103,18 @@ class SizeClass:
     @classmethod
     def of(cls, items: list[bytes], edit_share: float, recall: float, seed: int) -> "SizeClass":
         """Index normalized items with as many walks as ``recall`` needs, up to ``MAX_WALKS``."""
-        width = min(math.ceil(0.8 * min(map(len, items))), MAX_WIDTH)
-        index = cls(items, [int(edit_share * len(item)) for item in items], width)
+        shortest = min(map(len, items))
+        width = min(math.ceil(0.8 * shortest), MAX_WIDTH)
+        gap = min(shortest - width, _MAX_GAP)
+        index = cls(items, [int(edit_share * len(item)) for item in items], width, gap)
         random = np.random.default_rng([seed, width])
-        data, starts, item, offset = _windows_of(items, width)
+        data, starts, item, offset = _windows_of(items, width, gap)
         tried = random.integers(len(items), size=_TRIALS)
         # A long item has only more windows to be found by than its first part has.
         copies = [_edited(items[n][: 2 * MAX_WIDTH], edit_share, random) for n in tried]
-        trial_data, trial_starts, trial, _ = _windows_of(copies, width)
+        # A copy need not begin at a word, so the trial ones follow a letter.
+        copies = [b"x" + copy for copy in copies]
+        trial_data, trial_starts, trial, _ = _windows_of(copies, width, gap)
         missed = np.ones(_TRIALS, bool)
         while index.recall < recall and len(index._walks) < MAX_WALKS:
             moves = random.integers(2, size=(2 * width, 256), dtype=np.uint8)
@@ -133,11 +147,11 @@ class SizeClass:
         return [np.repeat(hits // _TABLES, counts), *entries[1:, ranges(first[hits], counts)]]
 
 
-def _windows_of(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
-    """Texts joined by spaces, and the start, text and offset of each whole window at a word."""
+def _windows_of(texts: list[bytes], width: int, gap: int) -> tuple[np.ndarray, ...]:
+    """Texts joined by spaces, and the start, text and offset of each whole window."""
     data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     sizes = np.array([len(text) + 1 for text in texts])
-    starts, bounds = word_starts(data), bounds_of(sizes)
+    starts, bounds = window_starts(data, gap), bounds_of(sizes)
     text = owners(sizes)[starts]
     fits = starts + width < bounds[text + 1]
     return data, starts[fits], text[fits], (starts - bounds[text])[fits]

@@ -33,6 +33,11 @@ def mistyped(text: str, edits: int, draw: random.Random) -> str:
     return text
 
 
+# Random Chinese characters, made up for the test.
+def unspaced(length: int, draw: random.Random) -> str:
+    return "".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(length))
+
+
 def test_the_bit_parallel_distance_is_the_plain_one():
     draw = random.Random(1)
     for _ in range(300):
@@ -62,6 +67,38 @@ def test_copies_with_all_allowed_edits_reach_the_target_recall():
         assert edits == plain_edits(item, " ".join(texts[row].split()).encode())
 
 
+def test_an_item_is_found_in_the_middle_of_an_unspaced_paragraph(spark):
+    draw = random.Random(3)
+    item, before, after = (unspaced(length, draw) for length in (60, 700, 500))
+    docs = documents(spark, [(1, f"{before}。{item}。{after}"), (2, before + after)])
+    items = benchmark(spark, [(7, item)])
+    assert rows_of(find_leaks(docs, items), "doc_id", "item_id", "edits") == Counter([(1, 7, 0)])
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == Counter([(2,)])
+
+
+def test_an_exact_copy_is_found_wherever_it_begins():
+    draw = random.Random(4)
+    items = [unspaced(n, draw) for n in (1, 2, 5, 30, 200)] + [prose(n, n) for n in (1, 2, 3, 9)]
+    index = BenchmarkIndex(pa.table({"item_id": range(9), "text": items}), 0.06, 0.99, seed=0)
+    sides = ["", "z", "é", "z" * 40, unspaced(3, draw), unspaced(300, draw)]
+    texts = [before + item + after for item in items for before in sides for after in sides]
+    wanted = {(row, i.encode()): 0 for row, text in enumerate(texts) for i in items if i in text}
+    assert index.search(pa.array(texts)) == wanted
+
+
+def test_edited_copies_in_unspaced_text_reach_the_target_recall():
+    draw = random.Random(5)
+    items, texts = [unspaced(length, draw) for length in range(20, 120)], []
+    index = BenchmarkIndex(pa.table({"item_id": range(100), "text": items}), 0.06, 0.99, seed=0)
+    for copy in map(list, items * 3):
+        for at in draw.sample(range(len(copy)), int(0.06 * len(copy))):
+            copy[at] = draw.choice(["", unspaced(1, draw), copy[at] + unspaced(1, draw)])
+        texts.append(unspaced(150, draw) + "".join(copy) + unspaced(50, draw))
+    found = index.search(pa.array(texts))
+    assert set(found) <= {(row, item.encode()) for row, item in enumerate(items * 3)}
+    assert len(found) >= 0.98 * len(texts)
+
+
 def test_odd_rows_and_several_blocks(spark):
     item, long_item = prose(40, 1), prose(900, 2)
     items = [(1, item), (2, long_item), (None, "Äé 😀"), (4, None), (5, ""), (6, "?!"), (7, item)]
