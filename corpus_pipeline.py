@@ -18,9 +18,9 @@ from rowtide.llm.repeats import drop_repeats
 from rowtide.llm.toxicity import drop_toxic
 from rowtide.session import cut_lineage
 
-# A passage has at least this many words, which even if they are short take this many bytes.
+# A passage has at least this many words, which even as single letters take this many bytes.
 PASSAGE_WORDS = 50
-PASSAGE_BYTES = 200
+PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

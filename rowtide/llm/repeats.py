@@ -37,6 +37,8 @@ from rowtide.llm.suffix_sort import sort_suffixes
 from rowtide.operators.joins import lookup
 from rowtide.session import cut_lineage, scratch
 
+UNSPACED_BYTES = 400
+
 _NAME_BYTES = 100
 _REFINEMENT = 20
 _TEXT_AT_ONCE = 1 << 16
@@ -70,12 +72,12 @@ def drop_repeats(
     """The documents with the spans of ``remove_repeats`` cut from their ``text``.
 
     A character that a span covers in part goes too, and so does a document that loses all its text.
-    A span of fewer than ``min_words`` words stays, unless it has twice the ``length``, as text
+    A span of fewer than ``min_words`` words stays, unless it has ``UNSPACED_BYTES``, as text
     without spaces may. All other rows and columns stay as they are.
     """
     rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
     rows = _with_spans(rows, F.col("row.doc_id"), text, length, bucket_size)
-    rows = rows.withColumn("rest", _cut(text, partial(_other_text, length, min_words), pa.string()))
+    rows = rows.withColumn("rest", _cut(text, partial(_other_text, min_words), pa.string()))
     changed = F.col("row").withField("text", F.coalesce("rest", text)).alias("changed")
     return rows.where("rest IS DISTINCT FROM ''").select(changed).select("changed.*")
 
@@ -286,8 +288,10 @@ def _other_bytes(data: bytes, spans: list[tuple]) -> bytes:
     return b"".join(_around(data, spans))
 
 
-def _other_text(length: int, min_words: int, data: bytes, spans: list[tuple]) -> str:
-    long = [(a, b) for a, b in spans if b - a >= 2 * length or len(data[a:b].split()) >= min_words]
+def _other_text(min_words: int, data: bytes, spans: list[tuple]) -> str:
+    long = [
+        (a, b) for a, b in spans if b - a >= UNSPACED_BYTES or len(data[a:b].split()) >= min_words
+    ]
     return "".join(part.decode(errors="ignore") for part in _around(data, long))
 
 

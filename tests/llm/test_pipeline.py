@@ -1,5 +1,6 @@
 """Each stage of the corpus pipeline removes what was planted for it, and nothing else."""
 
+import string
 from collections import Counter
 
 import pytest
@@ -61,6 +62,20 @@ def test_a_filter_changes_just_what_was_planted(outputs, stage, gone, new):
     assert outputs[stage].where("n_chars IS DISTINCT FROM length(text)").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "passage, shorter",
+    [
+        (" ".join(string.ascii_letters[:50]), " ".join(string.ascii_letters[:2:-1]) + "long"),
+        (prose(99, 7).replace(" ", "")[:400], prose(99, 8).replace(" ", "")[:399]),
+    ],
+    ids=["short_words", "unspaced"],
+)
+def test_a_passage_has_fifty_words_of_any_length_or_400_bytes(spark, passage, shorter):
+    rows = [(1, f"({passage})"), (2, f"[{passage}]"), (3, f"({shorter})"), (4, f"[{shorter}]")]
+    kept = corpus_pipeline.without_repeats(spark, documents(spark, rows), "")
+    assert rows_of(kept, "doc_id", "text") == Counter([(1, "()"), (2, "[]"), *rows[2:]])
+
+
 def test_every_document_that_is_left_is_packed(outputs):
     firsts = outputs[-1].selectExpr("inline(boundaries)").where("start = 0")
     assert rows_of(firsts, "doc_id") == rows_of(outputs[-2], "doc_id")
