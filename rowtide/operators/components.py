@@ -1,11 +1,10 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Chains
-shorten geometrically, the number of edges never grows, and every step is an aggregate and a join,
-so no component is ever gathered in one task.
+shorten geometrically, the number of edges never grows, and every step is an aggregate and a join.
+Links are first contracted in the partitions where they lie, so no component has to fit in one task.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +29,8 @@ def stars(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Link the least node (``low``) of each component of stored edges to all others (``high``)."""
     links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     links = links.where(F.col("high") != F.col("low"))
-    tasks = max(math.ceil(links.count() / LINKS_PER_TASK), 1)
-    links = cut_lineage(_local_stars(links.coalesce(tasks)))
-    while tasks > 1 and not _only_stars(links):
+    links = cut_lineage(_local_stars(links))
+    while not _only_stars(links):
         links = cut_lineage(_small_star(_large_star(links)))
     return links
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import accumulate, combinations, groupby
 from random import Random
+from unittest import mock
 
 import pytest
 
@@ -123,6 +124,13 @@ def test_components_follow_long_chains_stars_and_cycles(spark, monkeypatch, link
     assert rows(components.connected_components(table, "a", "b")) == expected
 
 
+def test_a_small_graph_is_joined_across_its_partitions_and_not_in_one_task(spark):
+    chain = spark.range(0, 40, numPartitions=4).selectExpr("id AS a", "id + 1 AS b")
+    with mock.patch.object(components, "_large_star", wraps=components._large_star) as step:
+        found = rows(components.stars(chain, "a", "b"))
+    assert found == [(node, 0) for node in range(1, 41)] and step.called
+
+
 @pytest.mark.parametrize("tile_items", [4, 256])
 def test_pair_counts_are_exact_with_oversized_baskets(spark, tile_items):
     random = Random(5)
