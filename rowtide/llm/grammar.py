@@ -19,7 +19,7 @@ _POSITION_BITS, _SYMBOL_BITS = 20, 22
 # A rule takes the room of four symbols and saves one per use.
 _LEAST_USES = 5
 _FREQUENCY_STEP = 6
-# Passes at one frequency end when they shorten the sequence by less than this share.
+# Passes go on to a lower frequency when they shorten the sequence by less than this share.
 _LEAST_GAIN = 0.02
 _UNCOUNTED = np.iinfo(np.int32).max
 _HEADER = "<III"
@@ -60,9 +60,9 @@ class Grammar:
             stays[places + 1] = False
             stays = np.flatnonzero(stays)
             sequence, bounds = sequence[stays], bounds[stays]
+            if floor == _LEAST_USES and not len(pairs):
+                return cls(terminals, np.concatenate(rules), lengths[terminals:], sequence)
             if len(places) <= _LEAST_GAIN * len(sequence):
-                if floor == _LEAST_USES:
-                    return cls(terminals, np.concatenate(rules), lengths[terminals:], sequence)
                 floor = max(floor // _FREQUENCY_STEP, _LEAST_USES)
 
     def expand(self, start: int, stop: int) -> np.ndarray:

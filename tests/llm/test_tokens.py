@@ -69,6 +69,14 @@ def test_rules_are_made_of_rules():
     assert len(grammar.sequence) < 100 and grammar.lengths.max() >= 64
 
 
+def test_a_passage_that_is_a_small_share_of_the_ids_is_folded_whole():
+    passage, others = np.arange(64), np.arange(100, 50_100).reshape(5, -1)
+    ids = np.concatenate([part for other in others for part in (other, passage)])
+    grammar = Grammar.of(ids)
+    assert len(grammar.sequence) == others.size + 5
+    assert grammar.expand(0, len(ids)).tolist() == ids.tolist()
+
+
 def test_token_files_hold_all_rows_in_order_of_id(spark, vocabulary, tmp_path):
     rows = [(50 - n, prose(n * 9, n)) for n in range(40)] + odd_documents()
     write_token_files(documents(spark, rows), str(tmp_path), vocabulary, shard_ids=4096)
