@@ -5,9 +5,8 @@ never shuffled. In a task, item-sized windows start at every word, and at every
 long runs without spaces. They are embedded by random walks and looked up by sampled symbols, and
 each collision is verified by its exact edit distance.
 
-Embedding is costly, so windows that cannot be part of any match are skipped: a match with ``k``
-edits keeps all but ``k * q`` of its item's strings of ``q`` bytes. That test loses nothing, and it
-says nothing about which item may be there.
+Embedding is costly, so windows that cannot be part of any match are skipped. The test for that, in
+``gram_filter``, loses nothing.
 """
 
 import logging
@@ -23,22 +22,25 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import GOLDEN, Batches, eight_bytes, run_starts, small_batches
+from rowtide.llm.arrays import Batches, run_starts, small_batches
 from rowtide.llm.edit_index import SizeClass, least_edits, normalize, window_starts
 from rowtide.llm.frames import attach, id_and_text
+from rowtide.llm.gram_filter import GramFilter
 
 logger = logging.getLogger(__name__)
 
+# Enough for a few replaced words, or for a copy that lacks its last tenth.
+EDIT_SHARE = 0.15
+
 _CLASS_RATIO = 1.5
 _TEXT_AT_ONCE = 8 << 20
-_HASHED_AT_ONCE = 1 << 16
 _LEAK = ["doc_id", "item_id", "edits", "item_bytes", "text_hash"]
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    edit_share: float = 0.06,
+    edit_share: float = EDIT_SHARE,
     recall: float = 0.99,
     block_bytes: int = 1 << 18,
     seed: int = 0,
@@ -69,7 +71,9 @@ def find_leaks(
     return reduce(DataFrame.union, found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.06) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE
+) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds no item."""
     leaks = find_leaks(docs, benchmark, edit_share)
     leaks = leaks.select(F.zeroifnull("doc_id").alias("doc_id"), "text_hash")
@@ -78,7 +82,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
 
 class BenchmarkIndex:
-    """Some benchmark items by size class, and a table of the short strings that they contain."""
+    """Some benchmark items by size class, each with a filter for the windows worth embedding."""
 
     def __init__(self, items: pa.Table, edit_share: float, recall: float, seed: int):
         data, bounds = normalize(items["text"].combine_chunks())
@@ -91,18 +95,15 @@ class BenchmarkIndex:
         self.classes = [SizeClass.of(some, edit_share, recall, seed) for some in by_size.values()]
         if (reached := min((some.recall for some in self.classes), default=1)) < recall:
             logger.warning("Copies with all edits allowed are found with recall %.3f.", reached)
-        self._gram = int(0.6 / max(edit_share, 0.04))
-        self._table_bits = max(len(data) * 64, 1024).bit_length()
-        self._table = np.zeros(1 << self._table_bits, bool)
-        self._table[self._gram_hashes(data)] = True
+        self._filters = [GramFilter(some.items, some.allowed) for some in self.classes]
 
     def search(self, texts: pa.Array) -> dict[tuple[int, bytes], int]:
         """The least edits for each row and item that it holds."""
         data, bounds = normalize(texts)
         starts = {gap: window_starts(data, gap) for gap in {some.gap for some in self.classes}}
-        known, found = self._known_before(data), {}
-        for some in self.classes:
-            candidates = some.candidates(data, self._worth_embedding(some, starts[some.gap], known))
+        found = {}
+        for some, grams in zip(self.classes, self._filters):
+            candidates = some.candidates(data, grams.passing(data, starts[some.gap], some.width))
             for row, number, start, stop in _stretches(some, candidates, bounds):
                 item = some.items[number]
                 edits = least_edits(item, data[start:stop].tobytes())
@@ -110,33 +111,6 @@ class BenchmarkIndex:
                     found[row, item] = edits
         return found
 
-    def _gram_hashes(self, data: np.ndarray) -> np.ndarray:
-        words, count = eight_bytes(data), max(len(data) - self._gram + 1, 0)
-        if self._gram > 8:
-            hashes = words[:count] * GOLDEN
-            hashes ^= words[self._gram - 8 :][:count]
-        else:
-            hashes = words[:count] & np.uint64(256**self._gram - 1)
-        hashes *= GOLDEN
-        hashes >>= 64 - self._table_bits
-        return hashes.view(np.int64)
-
-    def _known_before(self, data: np.ndarray) -> np.ndarray:
-        """For each position, how many of the strings that start before it are in the table."""
-        known = np.zeros(len(data) + 1, np.int32)
-        for first in range(0, len(data), _HASHED_AT_ONCE):
-            hashes = self._gram_hashes(data[first : first + _HASHED_AT_ONCE + self._gram - 1])
-            known[first + 1 :][: len(hashes)] = self._table.take(hashes)
-        return np.cumsum(known, out=known)
-
-    def _worth_embedding(self, some: SizeClass, at: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """The starts with enough known strings around them to lie in a match with such an item."""
-        sizes, allowed = np.array([len(item) for item in some.items]), np.array(some.allowed)
-        longest, needed = (sizes + allowed).max(), (sizes + 1 - self._gram * (allowed + 1)).min()
-        lead = longest - some.width + allowed.max()
-        around = known.take(at + longest, mode="clip") - known.take(at - lead, mode="clip")
-        return at[around >= needed]
-
 
 def _stretches(some: SizeClass, candidates: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
     """The row, item, start and stop of each stretch to verify; near candidates share one."""

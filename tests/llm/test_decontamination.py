@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from rowtide.llm import jobs
+from rowtide.llm import gram_filter, jobs
 from rowtide.llm.decontamination import BenchmarkIndex, drop_contaminated, find_leaks
 from rowtide.llm.edit_index import embed, least_edits
 from tests.llm.support import documents, odd_documents, prose, rows_of, table
@@ -99,6 +100,32 @@ def test_edited_copies_in_unspaced_text_reach_the_target_recall():
     assert len(found) >= 0.98 * len(texts)
 
 
+def test_copies_with_replaced_words_or_without_their_end_are_found(spark):
+    items, copies = [(n, prose(40, n)) for n in range(20)], []
+    for n, item in items:
+        words = item.split()
+        # The rewording is made up for the test.
+        reworded = ["other" if at in (7, 19, 31) else word for at, word in enumerate(words)]
+        copies += [(n, " ".join(reworded)), (n, " ".join(words[:36]))]
+    leaks = find_leaks(documents(spark, copies), benchmark(spark, items))
+    assert rows_of(leaks, "doc_id", "item_id") == Counter((n, n) for n, _ in copies)
+
+
+@pytest.mark.parametrize("share", [0, 0.06, 0.15, 0.2])
+def test_the_filter_passes_every_window_of_a_copy_with_all_allowed_edits(monkeypatch, share):
+    monkeypatch.setattr(gram_filter, "_HASHED_AT_ONCE", 100)
+    monkeypatch.setattr(gram_filter, "_MOST_HITS", 300)
+    draw = random.Random(6)
+    for n in range(300):
+        items = [prose(1 + n % 60, seed) for seed in (n, 1000 + n)]
+        allowed = [int(share * len(item)) for item in items]
+        before, copy = "7" * draw.randrange(900), mistyped(items[n % 2], allowed[n % 2], draw)
+        data = np.frombuffer((before + copy + "7" * (n % 3)).encode(), np.uint8)
+        grams = gram_filter.GramFilter([item.encode() for item in items], allowed)
+        starts = len(before) + np.arange(len(copy))
+        assert grams.passing(data, starts, 1).tolist() == starts.tolist()
+
+
 def test_odd_rows_and_several_blocks(spark):
     item, long_item = prose(40, 1), prose(900, 2)
     items = [(1, item), (2, long_item), (None, "Äé 😀"), (4, None), (5, ""), (6, "?!"), (7, item)]
