@@ -17,14 +17,14 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.clock import DAY_MS, now_ms
 from rowtide.functions.columns import aligned, casts
 from rowtide.operators.tally import Measures, Tally
-from rowtide.sources.file_stream import file_stream
+from rowtide.sources.file_stream import folder_stream
 from rowtide.storage import labels
 from rowtide.storage.buckets import SINGLE
 from rowtide.storage.files import Folder
@@ -162,13 +162,19 @@ class Table:
         return self.read(version, self.parts_near(rows, version))
 
     def read_stream(
-        self, files_per_batch: int | None = None, schema: StructType | None = None
+        self,
+        files_per_batch: int | None = None,
+        schema: StructType | None = None,
+        extra: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """The appended rows as a stream. It sees only committed loads and never a compaction."""
+        """The appended rows as a stream. It sees only committed loads and never a compaction.
+
+        The ``extra`` columns may use the files' ``_metadata``.
+        """
         version = self.current()
-        loads = f"{version_folder('*')}/_origin={version.load_origin}"
-        reader = file_stream(self.spark, schema or version.schema(), files_per_batch, LOAD_MEMORY)
-        return reader.parquet(f"{self.folder.path}/{loads}")
+        loads = f"{self.folder.path}/{version_folder('*')}/_origin={version.load_origin}"
+        schema, limits = schema or version.schema(), (files_per_batch, LOAD_MEMORY)
+        return folder_stream(self.spark, loads, "parquet", schema, *limits, extra=extra)
 
     def create(self) -> Version:
         """Store the empty table with its schema and properties, unless it exists."""

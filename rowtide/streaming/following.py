@@ -50,8 +50,8 @@ def follow(
             source.readers.note(reader, taken)
 
     file = {"_file": "_metadata.file_path", "_written": "_metadata.file_modification_time"}
-    rows = source.read_stream(files_per_batch, schema)
-    rows = rows.withColumns({name: F.col(field) for name, field in file.items()})
+    about = {name: F.col(field) for name, field in file.items()}
+    rows = source.read_stream(files_per_batch, schema, about)
     if since:
         rows = rows.where(file_version("_file") > since)
     return runner.start(rows, checkpoint, take, interval)
