@@ -54,3 +54,11 @@ def test_a_flow_that_learns_its_schema_starts_no_task_per_file(untuned, most_tas
     Medallion(_small_files(tmp_path / "zone", discount=0.5), warehouse, learn_schema=True).run()
     assert most_tasks() < FILES / 2
     assert rows(warehouse.silver.read(), "id", "discount") == [(n, 0.5) for n in range(FILES)]
+
+
+def test_learning_columns_starts_no_task_per_file(untuned, most_tasks, tmp_path):
+    table = bronze.bronze_table(untuned, str(tmp_path / "bronze"))
+    zone = _small_files(tmp_path / "zone", channel="web")
+    evolution.start_learning(zone, table).awaitTermination()
+    assert most_tasks() < FILES / 2
+    assert rows(table.read(), "channel") == [("web",)] * FILES
