@@ -62,3 +62,13 @@ def test_learning_columns_starts_no_task_per_file(untuned, most_tasks, tmp_path)
     evolution.start_learning(zone, table).awaitTermination()
     assert most_tasks() < FILES / 2
     assert rows(table.read(), "channel") == [("web",)] * FILES
+
+
+def test_a_flow_starts_no_task_per_landing_or_bronze_file(untuned, most_tasks, tmp_path):
+    warehouse = Warehouse(untuned, str(tmp_path / "tables"))
+    zone = _small_files(tmp_path / "zone")
+    moves = [change("u", 0, 1 + n, country=f"land {n}") for n in range(FILES)]
+    land(tmp_path / "zone", "moves.json", *moves)
+    Medallion(zone, warehouse).run()
+    assert most_tasks() < FILES / 2
+    assert rows(warehouse.row_counts()) == [("bronze", 2 * FILES), ("gold", 1), ("silver", FILES)]
