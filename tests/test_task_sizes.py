@@ -72,3 +72,22 @@ def test_a_flow_starts_no_task_per_landing_or_bronze_file(untuned, most_tasks, t
     Medallion(zone, warehouse).run()
     assert most_tasks() < FILES / 2
     assert rows(warehouse.row_counts()) == [("bronze", 2 * FILES), ("gold", 1), ("silver", FILES)]
+
+
+def test_loading_starts_no_task_per_file_and_leaves_the_session(untuned, most_tasks, tmp_path):
+    settings = untuned.conf.getAll
+    table = bronze.bronze_table(untuned, str(tmp_path / "bronze"))
+    zone = _small_files(tmp_path / "zone")
+    start_bronze(zone, table).awaitTermination()
+    assert most_tasks() < FILES / 2
+    assert rows(table.read(), "path") == sorted((f"{n}.json",) for n in range(FILES))
+    assert zone.envelopes(untuned, stream=True).sparkSession is untuned
+    assert untuned.conf.getAll == settings
+    assert not untuned.catalog.listTables("global_temp")
+
+
+def test_loading_keeps_the_listing_tasks_that_a_session_has_chosen(untuned, most_tasks, tmp_path):
+    untuned.conf.set(LISTING_TASKS, "50")
+    table = bronze.bronze_table(untuned, str(tmp_path / "bronze"))
+    start_bronze(_small_files(tmp_path / "zone"), table).awaitTermination()
+    assert most_tasks() == 50
