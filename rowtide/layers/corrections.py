@@ -87,4 +87,4 @@ def _remove_excluded(table: Table, exclusions: Exclusions, operation: str) -> No
     if parts := [part for part in base.parts if part.number in numbers]:
         rows = exclusions.marked(table.read(base, parts))
         measures = {"removed": "count_if(excluded)"}
-        table.commit(Commit(operation, base, parts), rows, measures, "NOT excluded", grouped=True)
+        table.commit(Commit(operation, base, parts), rows, measures, "NOT excluded")

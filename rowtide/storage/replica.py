@@ -139,7 +139,7 @@ class Replica:
         base = self.table.current()
         state, time = self._state(base), F.col(self.order.sequence_by[0])
         expired = self.order.is_delete() & (time < state.agg(F.max(time)).scalar() - retention)
-        return self.table.replace(state.where(expired.eqNullSafe(False)), base=base, grouped=True)
+        return self.table.replace(state.where(expired.eqNullSafe(False)), base=base)
 
     def _inspect(
         self, rows: DataFrame, base: Version, gate: Gate, ordinary: str

@@ -236,19 +236,17 @@ class Table:
         rows: DataFrame | None = None,
         measures: Measures | None = None,
         keep: str = "true",
-        grouped: bool = False,
     ) -> Version:
         """Write the rows that meet ``keep`` and publish them, unless the batch is in the table.
 
-        The commit stores the ``measures`` of all the rows, kept or not. Rows that come straight
-        from a table with the same folders are ``grouped`` and need no shuffle.
+        The commit stores the ``measures`` of all the rows, kept or not.
         """
         if commit.base.includes(commit.batch):
             return commit.base
         with self.folder.staging() as staged:
             target, measured, sizes = f"{staged}/_origin={commit.origin}", {}, {}
             if rows is not None:
-                measured = self._write(rows, commit.base, target, measures or {}, keep, grouped)
+                measured = self._write(rows, commit.base, target, measures or {}, keep)
                 sizes = self._sizes(target, commit.base) if measured["written"] else {}
             version = self._publish(staged, commit, sizes, measured)
         _LOG.info("%s: %s %s", self.folder.path, commit.operation, version.counts)
@@ -311,13 +309,7 @@ class Table:
         return reduce(DataFrame.union, (aligned(scan, schema) for scan in scans))
 
     def _write(
-        self,
-        rows: DataFrame,
-        base: Version,
-        target: str,
-        measures: Measures,
-        keep: str,
-        grouped: bool,
+        self, rows: DataFrame, base: Version, target: str, measures: Measures, keep: str
     ) -> dict[str, int]:
         """Write rows to their folders and return what was measured on the way."""
         levels = {BUCKET: F.expr(base.bucket_by)} if base.bucket_by else {}
@@ -326,8 +318,9 @@ class Table:
             hidden = F.when(F.expr(self._hidden_when), labels.HIDDEN)
             levels[self.label_column] = hidden.otherwise(label)
         rows = rows.withColumns(levels)
-        if levels and not grouped:
-            # Unlike repartition, rebalance splits a folder that gets most of the rows.
+        if levels:
+            # Unlike repartition, rebalance splits a folder that gets most of the rows. It also
+            # bounds what a writer sorts, whereas a scan can hand one task millions of rows.
             rows = rows.hint("rebalance", *levels)
         tally = Tally(rows, {**measures, "written": f"count_if({keep})"})
         rows = tally.rows.where(keep)

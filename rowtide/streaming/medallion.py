@@ -47,9 +47,7 @@ def start_cleaning(
     """Append the bronze rows that pass the gate to another table, whose commits count the rest."""
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        alike = cleaned.partition_by == source.partition_by
-        gating = {"measures": gate.measures(), "keep": gate.satisfied_sql}
-        cleaned.append(rows, batch, grouped=alike, **gating)
+        cleaned.append(rows, batch, measures=gate.measures(), keep=gate.satisfied_sql)
 
     return follow(source, bronze.STORED, cleaned, append, interval)
 

@@ -4,10 +4,11 @@ import contextlib
 import io
 import re
 from collections import Counter
+from collections.abc import Callable
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from rowtide.layers import silver, timeline
@@ -25,6 +26,22 @@ def _plan(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def _steps_on_stored_rows(action: Callable[[], object]) -> list[str]:
+    """What the last write of an action does to silver's rows in the tasks that scan them."""
+    with mock.patch.object(
+        DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet
+    ) as write:
+        action()
+    plan = _plan(write.call_args.args[0]._df)
+    below, steps = None, []
+    for indent, step, details in reversed(re.findall(r"^([ :+-]*)(\w+)(.*)", plan, re.MULTILINE)):
+        if below is None and step == "FileScan" and "_merged_in" in details:
+            below, steps = len(indent), [step]
+        elif below and len(indent) < below and steps[-1] != "Exchange":
+            below, steps = len(indent), [*steps, step]
+    return steps
+
+
 def test_applying_changes_reduces_each_key_before_its_only_shuffle(spark, sample_dir):
     plan = _plan(replica.silver_apply_changes(spark, sample_dir))
     assert plan.count("Exchange") == 1
@@ -50,6 +67,15 @@ def test_gold_reads_only_the_columns_that_it_sums(spark, tmp_path, odd_dir):
     assert "Exchange" not in plan
 
 
+def test_a_purge_sorts_no_rows_in_the_tasks_that_scan_them(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.merge_log(envelopes(spark, change("d", 1, 1), change("d", 2, 8), change("c", 3, 9)))
+    steps = _steps_on_stored_rows(lambda: warehouse.silver.purge_tombstones(5000))
+    assert steps[-1] == "Exchange" and "Sort" not in steps
+    assert rows(warehouse.silver.tombstones(), "id") == [(2,)]
+    assert rows(warehouse.silver.read(), "id") == [(3,)]
+
+
 def test_a_lookup_splits_a_hot_key(spark):
     session = spark.newSession()
     settings = {
