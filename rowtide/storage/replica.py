@@ -162,7 +162,11 @@ class Replica:
         stored = self._state(base, commit.replaced) if stored is None else stored
         schema = self.schema(base)
         rows = aligned(changes, schema).withColumn(MERGED_IN, F.lit(base.number + 1))
-        rows = rows.unionByName(stored)
+        if commit.replaced:
+            # Only the batch is reduced before the shuffle. Stored keys are unique already, and
+            # reducing them there would have a task sort all the rows that it scans.
+            rows = latest_changes(rows, self.order).unionByName(stored)
+            rows = rows.repartition(*self.order.keys)
         if void_through := commit.sets.get("void_through", base.void_through):
             rows = rows.where(self._is_after(void_through, schema))
         new, deletes = f"{MERGED_IN} > {base.number}", self.order.is_delete_sql

@@ -15,9 +15,10 @@ from rowtide.layers import silver, timeline
 from rowtide.layers.warehouse import Warehouse
 from rowtide.operators import joins, ordered
 from rowtide.plans import feed, feed_sql, replica, replica_sql, sales
+from rowtide.schemas import ROW
 from rowtide.sources.archive import Archive
 from rowtide.streaming.deliveries import DistinctChanges
-from tests.support import assert_same_rows, change, envelopes, rows, run_sql
+from tests.support import START_MS, assert_same_rows, change, envelopes, frame, line, rows, run_sql
 
 
 def _plan(result: DataFrame, mode: str = "simple") -> str:
@@ -76,6 +77,15 @@ def test_a_purge_sorts_no_rows_in_the_tasks_that_scan_them(spark, tmp_path):
     assert rows(warehouse.silver.read(), "id") == [(3,)]
 
 
+def test_a_repair_sorts_no_stored_rows_in_the_tasks_that_scan_them(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.merge_log(envelopes(spark, change("c", 1, 1), change("c", 2, 2), change("c", 3, 9)))
+    export = frame(spark, [line(2), line(4)], ROW)
+    steps = _steps_on_stored_rows(lambda: silver.resync(warehouse.silver, export, START_MS + 5000))
+    assert steps[-1] == "Exchange" and "Sort" not in steps
+    assert rows(warehouse.silver.read(), "id", "op") == [(2, "c"), (3, "c"), (4, "r")]
+
+
 def test_a_lookup_splits_a_hot_key(spark):
     session = spark.newSession()
     settings = {
