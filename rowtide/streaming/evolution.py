@@ -106,6 +106,8 @@ def start_learning(
         if table.current().includes(batch):
             return
         with cached(rows):
+            # Parsing needs many tasks. Reading the cache does not, and each task sends a report.
+            rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
             stored = table.current().schema()
             reserved = [*rows.columns, table.label_column, "excluded", "sign"]
             schema = widened(stored, _found_fields(rows, stored), reserved)

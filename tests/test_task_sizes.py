@@ -49,6 +49,15 @@ def _small_files(folder: Path, **fields) -> LandingZone:
     return LandingZone(str(folder))
 
 
+def _stages(spark: SparkSession, query: StreamingQuery) -> list:
+    """Spark's own figures for each stage of a stream that has ended."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = sorted({stage for job in jobs for stage in job.stageIds})
+    return [context.statusStore().lastStageAttempt(s) for s in stages if tracker.getStageInfo(s)]
+
+
 def test_a_flow_that_learns_its_schema_starts_no_task_per_file(untuned, most_tasks, tmp_path):
     warehouse = Warehouse(untuned, str(tmp_path / "tables"))
     Medallion(_small_files(tmp_path / "zone", discount=0.5), warehouse, learn_schema=True).run()
@@ -91,3 +100,13 @@ def test_loading_keeps_the_listing_tasks_that_a_session_has_chosen(untuned, most
     table = bronze.bronze_table(untuned, str(tmp_path / "bronze"))
     start_bronze(_small_files(tmp_path / "zone"), table).awaitTermination()
     assert most_tasks() == 50
+
+
+def test_learning_reads_a_parsed_batch_in_one_task_per_core(untuned, tmp_path):
+    # Each file is parsed in a task of its own, as if it were a large one.
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    table = bronze.bronze_table(untuned, str(tmp_path / "bronze"))
+    query = evolution.start_learning(_small_files(tmp_path / "zone", channel="web"), table)
+    query.awaitTermination()
+    assert sum(stage.numCompleteTasks() >= FILES for stage in _stages(untuned, query)) == 1
+    assert rows(table.read(), "id", "channel") == sorted((str(n), "web") for n in range(FILES))
