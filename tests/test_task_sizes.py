@@ -110,3 +110,24 @@ def test_learning_reads_a_parsed_batch_in_one_task_per_core(untuned, tmp_path):
     query.awaitTermination()
     assert sum(stage.numCompleteTasks() >= FILES for stage in _stages(untuned, query)) == 1
     assert rows(table.read(), "id", "channel") == sorted((str(n), "web") for n in range(FILES))
+
+
+def test_a_flow_locates_no_landing_blocks_unless_the_session_asks(untuned, tmp_path):
+    zone = _small_files(tmp_path / "zone")
+    untuned.conf.set(LISTING_TASKS, "1")
+
+    def lookup_bytes(root: Path) -> int:
+        warehouse = Warehouse(untuned, str(root))
+        queries = Medallion(zone, warehouse).start("1 second")
+        try:
+            for query in queries:
+                query.processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()
+        assert rows(warehouse.bronze.read(), "path") == sorted((f"{n}.json",) for n in range(FILES))
+        return _stages(untuned, queries[0])[0].resultSize()
+
+    unlocated = lookup_bytes(tmp_path / "unlocated")
+    untuned.conf.set("spark.sql.sources.ignoreDataLocality", "false")
+    assert unlocated < lookup_bytes(tmp_path / "located") - 50 * FILES
