@@ -17,7 +17,7 @@ from rowtide.plans.results import counts_of
 from rowtide.session import build_session
 from rowtide.sources import topic
 from rowtide.sources.file_stream import ANY_AGE
-from rowtide.sources.landing import FORMATS, LandingZone
+from rowtide.sources.landing import FILES_PER_BATCH, FORMATS, LandingZone
 from rowtide.storage.buckets import KEYS_PER_BUCKET
 from rowtide.streaming.evolution import schema_changes
 from rowtide.streaming.medallion import Medallion, topic_log
@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--landing", help=f"landing folder; default: the setting {LANDING_SETTING}")
     files.add_argument("--format", choices=FORMATS, default="json", help="of the landing files")
-    files.add_argument("--files-per-batch", type=int, help="default: all new files")
+    files.add_argument("--files-per-batch", type=int, help=f"default: {FILES_PER_BATCH}")
     files.add_argument("--after-only", action="store_true", help="ignore old rows; loses deletes")
     files.add_argument("--clock-zone", default="UTC", help="of the source's commit times")
     files.add_argument("--max-file-age", default=ANY_AGE, help="of the files to watch, such as 30d")

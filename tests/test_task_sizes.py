@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.layers import bronze
 from rowtide.layers.warehouse import Warehouse
+from rowtide.sources import landing
 from rowtide.sources.landing import LandingZone
 from rowtide.streaming import evolution, runner
 from rowtide.streaming.medallion import Medallion, start_bronze
@@ -131,3 +132,13 @@ def test_a_flow_locates_no_landing_blocks_unless_the_session_asks(untuned, tmp_p
     unlocated = lookup_bytes(tmp_path / "unlocated")
     untuned.conf.set("spark.sql.sources.ignoreDataLocality", "false")
     assert unlocated < lookup_bytes(tmp_path / "located") - 50 * FILES
+
+
+@pytest.mark.parametrize(("chosen", "loads"), [(None, [10, 30, 30]), (50, [20, 50])])
+def test_a_backlog_is_loaded_whole_in_bounded_batches(spark, monkeypatch, tmp_path, chosen, loads):
+    monkeypatch.setattr(landing, "FILES_PER_BATCH", 30, raising=False)
+    table = bronze.bronze_table(spark, str(tmp_path / "bronze"))
+    zone = LandingZone(_small_files(tmp_path / "zone").folder, files_per_batch=chosen)
+    start_bronze(zone, table).awaitTermination()
+    assert rows(table.history(), "counts.written") == list(zip(loads))
+    assert rows(table.read(), "path") == sorted((f"{n}.json",) for n in range(FILES))
