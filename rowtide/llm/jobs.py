@@ -99,17 +99,38 @@ def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 400 bytes that occurs twice, and report what each document loses."""
-    zero = F.lit(0).cast("long")
-    removed = F.aggregate("spans", zero, lambda total, span: total + span["stop"] - span["start"])
-    return remove_repeats(read_table(spark, data_dir, "documents"), length=400).select(
+    return _losses(remove_repeats(read_table(spark, data_dir, "documents"), length=400))
+
+
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``repeat_removal``, and the bytes and number of each document's repeated 50-word passages.
+
+    Fifty words often take fewer than 400 bytes, so these show repeats that the removal leaves in.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return _losses(
+        remove_repeats(docs, length=400, passage_words=50),
+        _bytes_in("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
+    )
+
+
+def _losses(found: DataFrame, *more: Column) -> DataFrame:
+    return found.select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _bytes_in("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        *more,
     )
 
 
+def _bytes_in(spans: str) -> Column:
+    zero = F.lit(0).cast("long")
+    return F.aggregate(spans, zero, lambda total, span: total + span["stop"] - span["start"])
+
+
 def url_verdicts(pages: DataFrame, blocklist: DataFrame | None = None) -> DataFrame:
     """Judge every page by the crawl's site rules and, where none fits, by a blocklist."""
     rules = pages.sparkSession.createDataFrame(pa.table(list(zip(*SITE_RULES)), _RULE_COLUMNS))

@@ -8,6 +8,8 @@ A bucket's suffixes are sorted deep-shallow, and a suffix that shares ``length``
 a neighbour starts a repeat. A crowded bucket is sorted in parts. To find the repeats between those,
 their distinct segments are searched again as shorter segments with longer names, which ends at the
 latest when a name is a whole window.
+
+Windows of ``length`` words take the same way, with an anchor at a word and a name of whole words.
 """
 
 import math
@@ -40,6 +42,7 @@ from rowtide.session import cut_lineage, scratch
 UNSPACED_BYTES = 400
 
 _NAME_BYTES = 100
+_NAME_WORDS = 12
 _REFINEMENT = 20
 _TEXT_AT_ONCE = 1 << 16
 _SORTED_AT_ONCE = 1 << 20
@@ -49,19 +52,28 @@ _SEGMENT = (
 # A repeated span has a stop, and a segment that is to be searched again has its data.
 _FINDING = "doc long, tag int, start long, stop long, data binary"
 
+_Split = Callable[..., Iterator[np.ndarray]]
+_Match = Callable[..., np.ndarray]
+
 
-def remove_repeats(docs: DataFrame, length: int = 400, bucket_size: int = 512) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, bucket_size: int = 512, passage_words: int | None = None
+) -> DataFrame:
     """Find every byte that lies in a string of ``length`` bytes that also starts elsewhere.
 
     All occurrences count, also overlapping ones in one document; none reaches across documents.
     Each row gets ``spans``, the maximal runs of such bytes in its UTF-8 text as ``start`` and
     exclusive ``stop``, and ``kept``, the other bytes. These replace columns of the same names.
 
+    With ``passage_words``, each row also gets ``passages``: the maximal spans covered by runs of
+    that many whole words that also start elsewhere, however few bytes they have. Words end at ASCII
+    white space, any byte of which matches any other. Passages do not change ``kept``.
+
     Null text is empty, and a text shorter than ``length`` loses nothing. Ids may be null or repeat;
     a repeated row is a repeat like any other. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    found = _with_spans(docs, F.col("doc_id"), text, length, bucket_size)
+    found = _with_spans(docs, F.col("doc_id"), text, length, bucket_size, passage_words)
     rest = _cut(text, _other_bytes, pa.binary())
     return found.withColumn("kept", F.coalesce(rest, text.cast("binary")))
 
@@ -83,33 +95,66 @@ def drop_repeats(
 
 
 def _with_spans(
-    docs: DataFrame, doc_id: Column, text: Column, length: int, bucket_size: int
+    docs: DataFrame,
+    doc_id: Column,
+    text: Column,
+    length: int,
+    bucket_size: int,
+    passage_words: int | None = None,
 ) -> DataFrame:
     if length < 1 or bucket_size < 4:
         raise ValueError("A repeat needs at least one byte, and a bucket room for four segments.")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("A passage needs at least two words.")
     doc, tag = F.coalesce(doc_id.cast("long"), F.xxhash64(text)), F.hash(text)
-    pieces = docs.where(F.octet_length(text) >= length).select(
-        doc.alias("doc"),
-        tag.alias("tag"),
-        F.lit(0).cast("long").alias("start"),
-        text.cast("binary").alias("data"),
-    )
-    # An anchor is one of the first ``reach`` positions of its window.
+    texts = docs.select(doc.alias("doc"), tag.alias("tag"), text.alias("text"))
+    found = _repeated_bytes(texts, length, bucket_size)
+    if passage_words is not None:
+        passages = _repeated_words(texts, passage_words, bucket_size)
+        found = found.join(passages.withColumnRenamed("spans", "passages"), ["doc", "tag"], "full")
+    or_empty = {name: F.coalesce(name, F.array()) for name in found.drop("doc", "tag").columns}
+    return attach(docs, found, doc=doc, tag=tag).withColumns(or_empty)
+
+
+def _repeated_bytes(texts: DataFrame, length: int, bucket_size: int) -> DataFrame:
+    """The ``spans`` of each text that holds a repeated window of ``length`` bytes."""
+    texts = texts.where(F.octet_length("text") >= length)
     reach = max(length - min(max(length // 2, 8), _NAME_BYTES) + 1, 1)
+    return _merged(_search(texts, _segments, _matches, length, reach, bucket_size))
+
+
+def _repeated_words(texts: DataFrame, length: int, bucket_size: int) -> DataFrame:
+    """The ``spans`` of each text that holds a repeated window of ``length`` words."""
+    # A window includes a space at each end, so that only whole words match.
+    padded = F.concat(F.lit(" "), F.regexp_replace("text", r"[\t-\r]", " "), F.lit(" "))
+    texts = texts.where(F.octet_length("text") >= 2 * length - 1).withColumn("text", padded)
+    reach = max(length - _NAME_WORDS + 1, 1)
+    found = _search(texts, _word_segments, _word_matches, length, reach, bucket_size)
+    return _merged(found.withColumn("stop", F.col("stop") - 2))
+
+
+def _search(
+    texts: DataFrame, split: _Split, match: _Match, length: int, reach: int, bucket_size: int
+) -> DataFrame:
+    """Spans, which may overlap, that together cover just the repeated windows.
+
+    An anchor is one of the first ``reach`` positions of its window.
+    """
+    pieces = texts.selectExpr("doc", "tag", "0L AS start", "CAST(text AS binary) AS data")
+    match = partial(match, length=length)
     found = []
     while not found or not pieces.isEmpty():
-        segments = _shared_segments(pieces, length, reach, bucket_size)
+        segments = _shared_segments(pieces, partial(split, length=length, reach=reach), bucket_size)
         buckets = segments.withColumn("part", F.pmod(F.hash("doc", "start"), "parts"))
         buckets = grouped(buckets, "bucket", "part")
-        findings = cut_lineage(buckets.mapInArrow(partial(_findings, length), _FINDING))
+        findings = cut_lineage(buckets.mapInArrow(partial(_findings, match), _FINDING))
         found.append(findings.where("stop IS NOT NULL").drop("data"))
         pieces = findings.where("stop IS NULL").drop("stop")
         reach = math.ceil(reach / _REFINEMENT)
-    rows = attach(docs, _merged(reduce(DataFrame.union, found)), doc=doc, tag=tag)
-    return rows.withColumn("spans", F.coalesce("spans", F.array()))
+    return reduce(DataFrame.union, found)
 
 
-def _shared_segments(pieces: DataFrame, length: int, reach: int, bucket_size: int) -> DataFrame:
+def _shared_segments(pieces: DataFrame, split: _Split, bucket_size: int) -> DataFrame:
     """The segments that are not alone in their buckets, and how many ``parts`` each bucket needs.
 
     Only names are shuffled to find them.
@@ -117,7 +162,7 @@ def _shared_segments(pieces: DataFrame, length: int, reach: int, bucket_size: in
     # Pieces that happen to get the same key merely learn of each other's shared buckets.
     pieces = pieces.withColumn("piece", F.col("doc").bitwiseXOR(F.shiftleft("start", 32)))
     named = pieces.select("piece", "data")
-    named = named.mapInArrow(partial(_names, length, reach), "piece long, bucket long")
+    named = named.mapInArrow(partial(_names, split), "piece long, bucket long")
     with scratch(named) as names:
         shared = names.groupBy("bucket").count().where("count > 1")
         parts = F.ceil(F.col("count") / bucket_size).alias("parts")
@@ -126,7 +171,7 @@ def _shared_segments(pieces: DataFrame, length: int, reach: int, bucket_size: in
             F.collect_set(F.when(parts > 1, F.struct("bucket", parts))).alias("crowded"),
         )
         pieces = attach(pieces, wanted, "inner", piece=F.col("piece"))
-    return pieces.mapInArrow(partial(_wanted_segments, length, reach), _SEGMENT)
+    return pieces.mapInArrow(partial(_wanted_segments, split), _SEGMENT)
 
 
 def _segments(column: pa.Array, length: int, reach: int) -> Iterator[np.ndarray]:
@@ -137,21 +182,56 @@ def _segments(column: pa.Array, length: int, reach: int) -> Iterator[np.ndarray]
     data, bounds = flat_bytes(column)
     text, name_bytes = memoryview(data), length - reach + 1
     for first in range(0, len(data) - length + 1, _TEXT_AT_ONCE):
-        stretch = data[first : first + _TEXT_AT_ONCE + length - 1]
-        windows = len(stretch) - length + 1
-        anchors = _least_positions(stretch, reach)[:windows]
-        is_first = run_starts(anchors)
-        is_first[bounds[(bounds >= first) & (bounds < first + windows)] - first] = True
-        starts = np.flatnonzero(is_first)
-        anchors, stops = anchors[starts], np.append(starts[1:], windows) + length - 1
-        starts, anchors, stops = starts + first, anchors.astype(np.int64) + first, stops + first
-        rows = np.searchsorted(bounds, starts, side="right") - 1
-        found = np.stack([rows, starts, anchors, np.minimum(stops, bounds[rows + 1])])
-        found = found[:, starts + length <= bounds[rows + 1]]
-        names = [xxhash.xxh3_64_intdigest(text[at : at + name_bytes]) for at in found[2].tolist()]
-        buckets = np.array(names, np.uint64).view(np.int64)
-        found = np.vstack([found, np.zeros_like(buckets), buckets])
-        yield _with_echoes(text, found) if 2 * len(set(names)) < len(names) else found
+        heads = eight_bytes(data[first : first + _TEXT_AT_ONCE + length - 1])[:-1]
+        found = _anchored(heads, first, bounds, length, reach)
+        yield _named(text, found, found[2] + name_bytes)
+
+
+def _word_segments(column: pa.Array, length: int, reach: int) -> Iterator[np.ndarray]:
+    """``_segments`` with ``length`` and ``reach`` in words, for rows with a space at each end."""
+    data, bounds = flat_bytes(column)
+    text, (opens, closes) = memoryview(data), _words(data)
+    heads, bounds = eight_bytes(data)[opens + 1], np.searchsorted(opens, bounds)
+    for first in range(0, len(heads) - length + 1, _TEXT_AT_ONCE):
+        stretch = heads[first : first + _TEXT_AT_ONCE + length - 1]
+        rows, starts, anchors, stops = _anchored(stretch, first, bounds, length, reach)
+        found = np.stack([rows, opens[starts], opens[anchors], closes[stops - 1]])
+        yield _named(text, found, closes[anchors + length - reach])
+
+
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and stop of each word with a space on either side; the data has one at each end."""
+    is_space = data == ord(" ")
+    edges = np.flatnonzero(is_space[:-1] != is_space[1:])
+    return edges[::2], edges[1::2] + 2
+
+
+def _anchored(
+    heads: np.ndarray, first: int, bounds: np.ndarray, length: int, reach: int
+) -> np.ndarray:
+    """The row, start, anchor and stop of the segments of a stretch from position ``first`` on.
+
+    ``heads`` has the next eight bytes at each position of the stretch.
+    """
+    windows = len(heads) - length + 1
+    anchors = _least_positions(heads, reach)[:windows]
+    is_first = run_starts(anchors)
+    is_first[bounds[(bounds >= first) & (bounds < first + windows)] - first] = True
+    starts = np.flatnonzero(is_first)
+    anchors, stops = anchors[starts], np.append(starts[1:], windows) + length - 1
+    starts, anchors, stops = starts + first, anchors.astype(np.int64) + first, stops + first
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    found = np.stack([rows, starts, anchors, np.minimum(stops, bounds[rows + 1])])
+    return found[:, starts + length <= bounds[rows + 1]]
+
+
+def _named(text: memoryview, found: np.ndarray, name_stops: np.ndarray) -> np.ndarray:
+    """Add each segment's echo and bucket, which the text from its anchor to a stop names."""
+    spans = zip(found[2].tolist(), name_stops.tolist())
+    names = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in spans]
+    buckets = np.array(names, np.uint64).view(np.int64)
+    found = np.vstack([found, np.zeros_like(buckets), buckets])
+    return _with_echoes(text, found) if 2 * len(set(names)) < len(names) else found
 
 
 def _with_echoes(text: memoryview, found: np.ndarray) -> np.ndarray:
@@ -169,9 +249,9 @@ def _with_echoes(text: memoryview, found: np.ndarray) -> np.ndarray:
     return found[:, kept]
 
 
-def _least_positions(data: np.ndarray, reach: int) -> np.ndarray:
+def _least_positions(heads: np.ndarray, reach: int) -> np.ndarray:
     """For each position, the first of the next ``reach`` whose eight bytes hash lowest."""
-    keys = eight_bytes(data)[:-1] * GOLDEN
+    keys = heads * GOLDEN
     keys &= np.uint64(0xFFFFFFFF00000000)
     keys |= np.arange(len(keys), dtype=np.uint64)
     covered = 1
@@ -181,19 +261,20 @@ def _least_positions(data: np.ndarray, reach: int) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
-def _names(length: int, reach: int, batches: Batches) -> Batches:
+def _names(split: _Split, batches: Batches) -> Batches:
     for batch in small_batches(batches, "data", _SORTED_AT_ONCE):
-        rows, buckets = np.hstack([x[[0, -1]] for x in _segments(batch["data"], length, reach)])
-        yield pa.record_batch({"piece": batch["piece"].take(rows), "bucket": buckets})
+        if found := [x[[0, -1]] for x in split(batch["data"])]:
+            rows, buckets = np.hstack(found)
+            yield pa.record_batch({"piece": batch["piece"].take(rows), "bucket": buckets})
 
 
-def _wanted_segments(length: int, reach: int, batches: Batches) -> Batches:
+def _wanted_segments(split: _Split, batches: Batches) -> Batches:
     for batch in small_batches(batches, "data", _SORTED_AT_ONCE):
         data, bounds = flat_bytes(batch["data"])
         text, wanted = data.tobytes(), np.sort(batch["wanted"].flatten())
         parts = {crowd["bucket"]: crowd["parts"] for crowd in batch["crowded"].flatten().tolist()}
         shifts = batch["start"].to_numpy() - bounds[:-1]
-        for found in _segments(batch["data"], length, reach):
+        for found in split(batch["data"]):
             is_wanted = wanted.take(np.searchsorted(wanted, found[-1]), mode="clip") == found[-1]
             rows, starts, anchors, stops, echoes, buckets = found[:, is_wanted]
             segments = [text[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
@@ -211,12 +292,12 @@ def _wanted_segments(length: int, reach: int, batches: Batches) -> Batches:
             )
 
 
-def _findings(length: int, batches: Batches) -> Batches:
+def _findings(match: _Match, batches: Batches) -> Batches:
     """The repeated spans of each bucket, and the distinct segments of the crowded ones."""
     batches = small_batches(batches, "data", _SORTED_AT_ONCE)
     for rows, groups in whole_groups(batches, "bucket", "part"):
         (data, bounds), buckets = flat_bytes(rows["data"]), owners(np.diff(groups))
-        matches = _matches(data, bounds, bounds[:-1] + rows["lead"].to_numpy(), buckets, length)
+        matches = match(data, bounds, bounds[:-1] + rows["lead"].to_numpy(), buckets)
         echoing = np.flatnonzero(echoes := rows["echo"].to_numpy())
         echoed = [echoing, np.zeros_like(echoing), (np.diff(bounds) + echoes)[echoing]]
         segment, offsets, sizes = np.hstack([matches, echoed])
@@ -237,7 +318,7 @@ def _matches(
 ) -> np.ndarray:
     """The segment, offset and size of each match of ``length`` bytes or more within a bucket."""
     segment, lead = _match_starts(data, bounds[:-1], anchors, buckets)
-    suffixes = np.stack([buckets[segment] * length + lead, segment, anchors[segment] - lead])
+    suffixes = np.stack([buckets[segment] * len(data) + lead, segment, anchors[segment] - lead])
     suffixes = suffixes[:, bounds[segment + 1] - suffixes[2] >= length]
     alignment, segment, starts = suffixes[:, np.argsort(suffixes[0])]
     order, common = sort_suffixes(data, starts, bounds[segment + 1], alignment)
@@ -246,6 +327,17 @@ def _matches(
     return matches[:, longest >= length]
 
 
+def _word_matches(
+    data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray, buckets: np.ndarray, length: int
+) -> np.ndarray:
+    """The ``_matches`` of ``length`` whole words or more, cut to those and a space at each end."""
+    segment, offsets, sizes = _matches(data, bounds, anchors, buckets, 2 * length + 1)
+    starts, (opens, closes) = bounds[segment] + offsets, _words(data)
+    first, end = np.searchsorted(opens, starts), np.searchsorted(closes, starts + sizes, "right")
+    segment, first, end = np.stack([segment, first, end])[:, end - first >= length]
+    return np.stack([segment, opens[first] - bounds[segment], closes[end - 1] - opens[first]])
+
+
 def _match_starts(
     data: np.ndarray, starts: np.ndarray, anchors: np.ndarray, buckets: np.ndarray
 ) -> np.ndarray:

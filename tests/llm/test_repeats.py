@@ -30,6 +30,21 @@ def expected(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def expected_passages(rows: list[tuple], length: int) -> list[tuple]:
+    texts = [re.sub(rb"\s", b" ", (text or "").encode()) for _, text in rows]
+    words = [list(re.finditer(rb"\S+", text)) for text in texts]
+    windows = [[(a.start(), b.end()) for a, b in zip(own, own[length - 1 :])] for own in words]
+    counts = Counter(text[a:b] for text, own in zip(texts, windows) for a, b in own)
+    results = []
+    for text, own in zip(texts, windows):
+        marks = bytearray(len(text))
+        for a, b in own:
+            if counts[text[a:b]] > 1:
+                marks[a:b] = b"x" * (b - a)
+        results.append(tuple(run.span() for run in re.finditer(b"x+", marks)))
+    return results
+
+
 def removed(docs, *arguments) -> Counter:
     rows = remove_repeats(docs, *arguments).select("doc_id", "spans", "kept").collect()
     return Counter((doc_id, tuple(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in rows)
@@ -85,6 +100,47 @@ def test_the_job_matches_counting_all_windows(spark, sample_dir):
     )
 
 
+@pytest.mark.parametrize("words, bucket_size, shuffled", [(50, 4, False), (3, 512, True)])
+def test_passages_match_counting_all_word_windows(spark, monkeypatch, words, bucket_size, shuffled):
+    if shuffled:
+        monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    draw, passage = random.Random(2), prose(150, 1).split()
+    texts = [
+        draw.choice([" ", " ", "\n", "\t", "\v", "\f", "\r\n"]).join(
+            [prose(draw.randrange(40), 100 + n), *passage[draw.randrange(70) :][:size]]
+        )
+        + "é" * (n % 3)
+        for n, size in enumerate(draw.choices(range(45, 80), k=80))
+    ]
+    texts += [" ".join(draw.choices(["a b " * 9, "a", "a " * 30], k=40)) for _ in range(6)]
+    exact, short, clipped = prose(words, 2), prose(words - 1, 3), prose(words, 4)
+    texts += [exact, f"# {exact} #", short, short, clipped, f"x{clipped}", f"{clipped}\u00a0"]
+    wide, long = " ".join(word * 99 for word in prose(70, 5).split()), prose(70_000, 6)
+    texts += [wide, f"a {wide}", long, " ".join(long.split()[65_500:65_600]), " " * 500]
+    rows = [*enumerate(texts), *odd_documents(), (0, prose(60, 7) * 2), (1, "z " * 9000)]
+    found = remove_repeats(documents(spark, rows), 400, bucket_size, words)
+    assert Counter(
+        (doc_id, tuple(map(tuple, spans)), bytes(kept), tuple(map(tuple, passages)))
+        for doc_id, spans, kept, passages in found["doc_id", "spans", "kept", "passages"].collect()
+    ) == Counter((*a, b) for a, b in zip(expected(rows, 400), expected_passages(rows, words)))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "x" * 500), (2, " " * 500), (3, None)]])
+def test_too_few_words_make_no_passage(spark, rows):
+    found = remove_repeats(documents(spark, rows), passage_words=50).collect()
+    assert [row.passages for row in found] == [[]] * len(rows)
+
+
+def test_the_report_matches_counting_all_windows(spark, sample_dir):
+    rows = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    sizes = [len(text.encode()) for _, text in rows]
+    passages = [(sum(b - a for a, b in own), len(own)) for own in expected_passages(rows, 50)]
+    assert rows_of(jobs.repeat_report(spark, sample_dir)) == Counter(
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), *more)
+        for (doc_id, spans, kept), size, more in zip(expected(rows, 400), sizes, passages)
+    )
+
+
 def test_cut_texts_are_whole_characters_and_emptied_documents_go(spark):
     passage = prose(30, 1)
     rows = [(1, f"a {passage}é b"), (2, f"c{passage}è d"), (3, passage), (4, ""), (None, None)]
